@@ -1,0 +1,375 @@
+"""Exact radius and nearest-neighbour searches on the sphere, written as equi-joins.
+
+Targets are sorted into cubes around the unit sphere. An origin joins only the few cubes that its
+radius touches, so the work follows the local density and not the size of either table.
+
+Two things keep dense places from turning into all pairs. Targets at one spot are merged before any
+join, and so are origins. And a crowded cube is split into smaller ones, as often as needed; each
+is summarised as a *bundle* with a bounding box and totals. A bundle that lies wholly inside or
+outside a radius is settled without being opened.
+
+Bundles of ever larger cubes also lead from the whole Earth down to the targets. That finds the
+nearest target at any distance, by dropping at each level what cannot beat the best bundle.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from walkshed.functions import sphere
+from walkshed.functions.sphere import AXES, CHORD_MARGIN
+from walkshed.operators.frames import attach, broadcast_if_small, task_count, top_per_key, union_all
+from walkshed.sources.scratch import materialize
+
+# Cubes along one edge of the next larger cube. A power of two, so that the levels nest exactly.
+FAN_OUT = 8
+# Targets above which a base cube is split, and above which the smaller ones are split again.
+CROWDED_BASE_CUBE = 2048
+CROWDED_SMALL_CUBE = 64
+MAX_DEPTH = 8
+
+POINT = ("longitude", "latitude")
+_CUBE = tuple(f"_cube{axis}" for axis in AXES)
+_HAS_POINT = "longitude IS NOT NULL AND latitude IS NOT NULL"
+_METERS = sphere.distance(*POINT, "_to_lon", "_to_lat")
+# Straight-line distances from an origin to a target, and to the near and far side of a bundle.
+_CHORD = sphere.length("{axis} - _to{axis}")
+_NEAR = sphere.length("greatest(_low{axis} - {axis}, {axis} - _high{axis}, 0D)")
+_FAR = sphere.length("greatest({axis} - _low{axis}, _high{axis} - {axis})")
+
+
+class Within(NamedTuple):
+    """The sum of a weight over the targets at most so far away; by default, their number."""
+
+    meters: float
+    weight: str = "targets"
+
+
+@dataclass(frozen=True)
+class PointIndex:
+    """Targets prepared for searching. Origins and targets have ``longitude`` and ``latitude``.
+
+    An origin sees only targets that agree with it in the ``by`` columns. Origins are read more
+    than once, so they should be stored or cheap to compute.
+    """
+
+    targets: DataFrame
+    reach_m: float
+    by: tuple[str, ...]
+    details: tuple[str, ...]
+    depth: int = 0
+    size_bytes: int = 0
+
+    @classmethod
+    def of_spots(
+        cls,
+        points: DataFrame,
+        reach_m: float,
+        by: Sequence[str] = (),
+        weights: Mapping[str, str] | None = None,
+        details: Sequence[str] = (),
+    ) -> PointIndex:
+        """Index for totals and for the single nearest target, with one row per distinct spot.
+
+        ``weights`` are named expressions to sum. ``details`` are the columns to report of the
+        nearest target; the first is its id, and the least id wins a tie.
+        """
+        sums = {"targets": "1L", **(weights or {})}
+        merged = [f"sum({value}) AS _weight_{name}" for name, value in sums.items()]
+        if details:
+            merged.append(f"min(struct({', '.join(details)})) AS _first")
+        spots = points.where(_HAS_POINT).groupBy(*by, *POINT).agg(*map(F.expr, merged))
+        spots = spots.selectExpr("*", *(f"_first.{name} AS {name}" for name in details))
+        return cls._build(spots.drop("_first"), reach_m, by, details)
+
+    @classmethod
+    def of_rows(
+        cls,
+        points: DataFrame,
+        reach_m: float,
+        details: Sequence[str],
+        by: Sequence[str] = (),
+        nearest: int | None = None,
+    ) -> PointIndex:
+        """Index for listing targets one by one. The first of ``details`` is their id.
+
+        For a list of the ``nearest`` few, only that many ids of each spot can ever be listed.
+        """
+        points = points.where(_HAS_POINT).select(*by, *POINT, *details)
+        if nearest is not None:
+            points = top_per_key(points, [*by, *POINT], details[:1], nearest, "_no").drop("_no")
+        return cls._build(points, reach_m, by, details)
+
+    @classmethod
+    def _build(
+        cls, points: DataFrame, reach_m: float, by: Sequence[str], details: Sequence[str]
+    ) -> PointIndex:
+        """Store the targets, and move those in crowded cubes one level down until none is left."""
+        targets = materialize(points.withColumns({**sphere.unit_vector(), "_level": F.lit(0)}))
+        index = cls(targets, reach_m, tuple(by), tuple(details))
+        text = (f"coalesce(octet_length(string({name})), 0)" for name in (*by, *details[:1]))
+        row_bytes = " + ".join([f"{8 * (len(targets.columns) + 4)}L", *text])
+        while True:
+            key = [*by, *_CUBE]
+            placed = index.targets.withColumns(index._cube(index.depth))
+            limit = CROWDED_SMALL_CUBE if index.depth else CROWDED_BASE_CUBE
+            can_split = " OR ".join(f"min({axis}) < max({axis})" for axis in AXES)
+            cubes = placed.groupBy(*key).agg(
+                F.expr(f"sum({row_bytes}) AS _bytes"),
+                F.expr(f"count_if(_level = {index.depth}) > {limit} AND ({can_split}) AS _crowded"),
+            )
+            size_bytes, any_crowded = cubes.selectExpr("sum(_bytes)", "bool_or(_crowded)").first()
+            if not any_crowded or index.depth == MAX_DEPTH:
+                return replace(index, size_bytes=size_bytes or 0)
+            lowered = attach(placed, cubes.where("_crowded"), key).withColumn(
+                "_level", F.expr("_level + int(_crowded IS TRUE)")
+            )
+            lowered = materialize(lowered.select(*targets.columns))
+            index = replace(index, targets=lowered, depth=index.depth + 1)
+
+    def restricted_to(self, targets: DataFrame) -> PointIndex:
+        """The index over a subset of the rows of ``self.targets``."""
+        return replace(self, targets=targets)
+
+    def origins_with_targets(self, origins: DataFrame) -> DataFrame:
+        """The origins that have a target to find, however far away."""
+        if self.by:
+            groups = self.targets.select(*self.by).distinct()
+            return attach(origins, groups, self.by, "left_semi")
+        return origins if self.size_bytes else origins.where("false")
+
+    def with_totals(self, origins: DataFrame, totals: Mapping[str, Within]) -> DataFrame:
+        """Add one column per total; 0 for an origin with nothing in reach or with no point."""
+        sums = self._sums(self._spots(origins), totals)
+        return _zero_filled(attach(origins, sums, self._spot_key), totals)
+
+    def with_nearest(
+        self, origins: DataFrame, totals: Mapping[str, Within] | None = None
+    ) -> DataFrame:
+        """Add the details and ``distance_meters`` of the nearest target, and any ``totals``.
+
+        The join that gives the totals also settles most origins. Only those with nothing in reach,
+        or with an unopened bundle in front, go through the search from the top.
+        """
+        totals, key = totals or {}, self._spot_key
+        spots = self._spots(origins)
+        close = materialize(self._sums(spots, totals, best=True))
+        settled = close.where("_best._id IS NOT NULL").select(*key, "_best")
+        remote = (
+            self._candidates(spots.join(settled, key, "left_anti"), 1)
+            .groupBy(*key)
+            .agg(F.expr("min(struct(_meters, _id)) AS _best"))
+        )
+        found = settled.unionByName(remote).select(*key, "_best.*")
+        found = self._with_details(found.join(close.drop("_best"), key, "left"))
+        return _zero_filled(attach(origins, found, key), totals)
+
+    def nearest_list(self, origins: DataFrame, count: int, rank: str) -> DataFrame:
+        """For each origin with a point, rows for its ``count`` nearest targets at any distance."""
+        key, order = self._spot_key, ["_meters", "_id"]
+        spots = self._spots(origins)
+        close = materialize(top_per_key(self._in_reach(spots, {}), key, order, count, rank))
+        settled = close.groupBy(*key).agg(F.count("_id").alias("_n")).where(f"_n = {int(count)}")
+        remote = self._candidates(spots.join(settled, key, "left_anti"), count)
+        found = close.join(settled, key, "left_semi").unionByName(
+            top_per_key(remote, key, order, count, rank)
+        )
+        return attach(origins, self._with_details(found), key, "inner")
+
+    def pairs(self, origins: DataFrame) -> DataFrame:
+        """A row for every origin and target in reach, with the target's id and the distance."""
+        probes = self._probes(self._balanced(origins.where(_HAS_POINT), origins.columns))
+        found = []
+        for level in range(self.depth + 1):
+            found.append(
+                self._meet_targets(probes, level).selectExpr(
+                    *origins.columns, f"_id AS {self.details[0]}", f"{_METERS} AS distance_meters"
+                )
+            )
+            if level < self.depth:
+                probes = _opened(self._meet_bundles(probes, level), probes.columns)
+        return union_all(found)
+
+    @property
+    def _spot_key(self) -> list[str]:
+        return [*POINT, *self.by]
+
+    @property
+    def _reach(self) -> float:
+        return sphere.chord(self.reach_m) + CHORD_MARGIN
+
+    def _edge(self, level: int) -> float:
+        """Base cubes, at level 0, are two radii wide, so a radius touches two along each axis."""
+        return 2 * sphere.chord(max(self.reach_m, 1.0)) / FAN_OUT**level
+
+    def _cube(self, level: int, prefix: str = "_cube") -> dict[str, Column]:
+        return {
+            f"{prefix}{axis}": F.expr(sphere.cube_number(axis, self._edge(level))) for axis in AXES
+        }
+
+    def _spots(self, origins: DataFrame) -> DataFrame:
+        spots = origins.where(_HAS_POINT).select(*self._spot_key).distinct()
+        return self._balanced(spots, self._spot_key)
+
+    def _balanced(self, origins: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Origins near crowded cubes cost far more than their bytes suggest; deal them out."""
+        if self.depth:
+            origins = origins.repartition(task_count(origins.sparkSession), *key)
+        return origins.withColumns(sphere.unit_vector())
+
+    def _probes(self, origins: DataFrame) -> DataFrame:
+        """Each origin once for every base cube that its reach touches."""
+        for axis in AXES:
+            first, last = (
+                sphere.cube_number(f"{axis} {sign} {self._reach!r}D", self._edge(0))
+                for sign in "-+"
+            )
+            origins = origins.selectExpr("*", f"explode(sequence({first}, {last})) AS _cube{axis}")
+        return origins
+
+    def _join(self, probes: DataFrame, contents: DataFrame) -> DataFrame:
+        return probes.join(broadcast_if_small(contents, self.size_bytes), [*self.by, *_CUBE])
+
+    @property
+    def _weights(self) -> list[str]:
+        return [name for name in self.targets.columns if name.startswith("_weight_")]
+
+    def _targets_at(self, level: int) -> DataFrame:
+        """The targets that lie directly in the cubes of a level."""
+        return self.targets.where(f"_level = {level}").selectExpr(
+            *self.by,
+            *(f"{sphere.cube_number(a, self._edge(level))} AS _cube{a}" for a in AXES),
+            *(f"{axis} AS _to{axis}" for axis in AXES),
+            "longitude AS _to_lon",
+            "latitude AS _to_lat",
+            f"{self.details[0] if self.details else 'string(NULL)'} AS _id",
+            *self._weights,
+        )
+
+    def _bundles_at(self, level: int) -> DataFrame:
+        """For the split cubes of a level, one bundle per occupied cube inside them."""
+        return (
+            self.targets.where(f"_level > {level}")
+            .withColumns(self._cube(level + 1, "_inner"))
+            .groupBy(*self.by, *(f"_inner{axis}" for axis in AXES))
+            .agg(
+                F.expr("count(*) AS _rows"),
+                *(F.expr(f"min({axis}) AS _low{axis}") for axis in AXES),
+                *(F.expr(f"max({axis}) AS _high{axis}") for axis in AXES),
+                *(F.expr(f"sum({name}) AS {name}") for name in self._weights),
+            )
+            .selectExpr("*", *(f"_inner{axis} div {FAN_OUT} AS _cube{axis}" for axis in AXES))
+        )
+
+    def _meet_targets(self, probes: DataFrame, level: int) -> DataFrame:
+        return self._join(probes, self._targets_at(level)).where(_target_within(self.reach_m))
+
+    def _meet_bundles(self, probes: DataFrame, level: int) -> DataFrame:
+        return self._join(probes, self._bundles_at(level)).where(f"{_NEAR} <= {self._reach!r}D")
+
+    def _in_reach(self, spots: DataFrame, totals: Mapping[str, Within]) -> DataFrame:
+        """Per spot, the targets and unopened bundles in reach, with their share of each total.
+
+        A bundle has no ``_id``, and its ``_meters`` is less than that of any target in it.
+        """
+        if any(total.meters > self.reach_m for total in totals.values()):
+            raise ValueError(f"this index reaches only {self.reach_m} metres")
+        radii = sorted({self.reach_m, *(total.meters for total in totals.values())})
+        on_a_rim = " OR ".join(
+            f"({_NEAR} <= {sphere.chord(meters) + CHORD_MARGIN!r}D"
+            f" AND NOT {_bundle_within(meters)})"
+            for meters in radii
+        )
+
+        def shares(within) -> list[str]:
+            return [
+                f"IF({within(total.meters)}, _weight_{total.weight}, NULL) AS {name}"
+                for name, total in totals.items()
+            ]
+
+        key, probes, found = self._spot_key, self._probes(spots), []
+        for level in range(self.depth + 1):
+            found.append(
+                self._meet_targets(probes, level).selectExpr(
+                    *key, f"{_METERS} AS _meters", "_id", *shares(_target_within)
+                )
+            )
+            if level < self.depth:
+                bundles = self._meet_bundles(probes, level)
+                at_least = f"({_NEAR} - {CHORD_MARGIN}D) * {sphere.EARTH_RADIUS_M}D"
+                found.append(
+                    bundles.where(f"NOT ({on_a_rim})").selectExpr(
+                        *key, f"{at_least} AS _meters", "NULL AS _id", *shares(_bundle_within)
+                    )
+                )
+                probes = _opened(bundles.where(on_a_rim), probes.columns)
+        return union_all(found)
+
+    def _sums(self, spots: DataFrame, totals: Mapping[str, Within], best: bool = False) -> DataFrame:
+        sums = [f"sum({name}) AS {name}" for name in totals]
+        if best:
+            sums.append("min(struct(_meters, _id)) AS _best")
+        return self._in_reach(spots, totals).groupBy(*self._spot_key).agg(*map(F.expr, sums))
+
+    def _candidates(self, spots: DataFrame, count: int) -> DataFrame:
+        """Per spot, a few targets among which its ``count`` nearest are certain to be.
+
+        ``_bound`` is a distance within which that many targets are known to lie.
+        """
+        key = self._spot_key
+        spot = f"PARTITION BY {', '.join(key)}"
+        enough = "true" if count == 1 else f"sum(_rows) OVER ({spot} ORDER BY _far) >= {count}"
+        top = -math.floor(math.log(2 / self._edge(0), FAN_OUT)) - 1
+        probes = spots.withColumns({**self._cube(top), "_bound": F.lit(math.inf)})
+        found = []
+        for level in range(top, self.depth + 1):
+            if level >= 0:
+                met = self._join(probes, self._targets_at(level)).where(f"{_CHORD} <= _bound")
+                found.append(met.selectExpr(*key, f"{_METERS} AS _meters", "_id"))
+            if level < self.depth:
+                tighter = f"least(_bound, min(_certain) OVER ({spot}) + {CHORD_MARGIN}D)"
+                bundles = (
+                    self._join(probes, self._bundles_at(level))
+                    .selectExpr("*", f"{_NEAR} AS _near", f"{_FAR} AS _far")
+                    .where("_near <= _bound")
+                    .withColumn("_certain", F.expr(f"IF({enough}, _far, NULL)"))
+                    .withColumn("_bound", F.expr(tighter))
+                    .where("_near <= _bound")
+                )
+                probes = _opened(bundles, probes.columns)
+        return union_all(found)
+
+    def _with_details(self, found: DataFrame) -> DataFrame:
+        found = found.withColumnsRenamed({"_id": self.details[0], "_meters": "distance_meters"})
+        if len(self.details) == 1:
+            return found
+        return found.join(self.targets.select(*self.by, *self.details), [*self.by, self.details[0]])
+
+
+def _target_within(meters: float) -> str:
+    """Whether a target is that close. Trigonometry is needed only at the very rim."""
+    limit = sphere.chord(meters)
+    return f"""CASE
+        WHEN {_CHORD} > {limit + CHORD_MARGIN!r}D THEN false
+        WHEN {_CHORD} < {limit - CHORD_MARGIN!r}D THEN true
+        ELSE {_METERS} <= {float(meters)!r}D END"""
+
+
+def _bundle_within(meters: float) -> str:
+    return f"{_FAR} < {sphere.chord(meters) - CHORD_MARGIN!r}D"
+
+
+def _opened(bundles: DataFrame, probe_columns: Sequence[str]) -> DataFrame:
+    """Probes for the contents of the bundles that origins have met."""
+    inner = {f"_cube{axis}": f"_inner{axis} AS _cube{axis}" for axis in AXES}
+    return bundles.selectExpr(*(inner.get(name, name) for name in probe_columns))
+
+
+def _zero_filled(rows: DataFrame, totals: Mapping[str, Within]) -> DataFrame:
+    return rows.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in totals})
