@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 AREA_ID = "census_block_group"
 PLACE_ID = "place_id"
@@ -29,7 +30,8 @@ class Box(NamedTuple):
     max_lat: float
 
 
-class Region(NamedTuple):
+@dataclass(frozen=True)
+class Region:
     """A county, which chooses the areas, and a box, which chooses the places."""
 
     state: str
@@ -109,6 +111,20 @@ class Rules:
         Tier("Low Priority"),
     )
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Any]) -> Rules:
+        """The default rules with some fields changed, as a JSON file would give them."""
+        readers = {
+            "gym_types": lambda types: tuple(types.items()),
+            "ratings": lambda entries: tuple(Rating(**entry) for entry in entries),
+            "tiers": lambda entries: tuple(Tier(**entry) for entry in entries),
+        }
+
+        def plain(value: Any) -> Any:
+            return tuple(value) if isinstance(value, list) else value
+
+        return cls(**{name: readers.get(name, plain)(value) for name, value in settings.items()})
+
     @property
     def gym_type_labels(self) -> tuple[str, ...]:
         """Every type a gym can get."""

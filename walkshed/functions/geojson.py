@@ -43,21 +43,25 @@ def read_shape(text: str) -> str:
     return f"coalesce({_read_as(text, 'Polygon')}, {_read_as(text, 'MultiPolygon')})"
 
 
-def ring_moments(ring: str, origin: str) -> str:
-    """Shoelace sums of a ring: its signed ``size`` and its moments ``x`` and ``y`` about ``origin``.
+def _total(terms: str) -> str:
+    return f"aggregate({terms}, 0D, (total, term) -> total + term)"
 
-    Measuring from a position of the shape keeps the digits that a city block would lose to a
+
+def ring_moments(ring: str) -> str:
+    """Shoelace sums of a ring: its signed ``size``, and moments ``x`` and ``y`` about its start.
+
+    Measuring from a position of the ring keeps the digits that a city block would lose to a
     longitude in the hundreds.
     """
-    cross = "(run.x * p.y - p.x * run.y)"
-    return f"""aggregate(
-        transform({ring}, p -> named_struct('x', p[0] - {origin}[0], 'y', p[1] - {origin}[1])),
-        named_struct('x', 0D, 'y', 0D, 'size', 0D, 'x_sum', 0D, 'y_sum', 0D),
-        (run, p) -> named_struct(
-            'x', p.x, 'y', p.y, 'size', run.size + {cross},
-            'x_sum', run.x_sum + (run.x + p.x) * {cross},
-            'y_sum', run.y_sum + (run.y + p.y) * {cross}),
-        run -> named_struct('size', run.size / 2, 'x', run.x_sum / 6, 'y', run.y_sum / 6))"""
+    x, y = (f"transform(crosses, (c, i) -> c * ({v}[i] + {v}[i + 1]))" for v in ("xs", "ys"))
+    result = f"""named_struct(
+        'size', {_total("crosses")} / 2, 'x', {_total(x)} / 6, 'y', {_total(y)} / 6)"""
+    crosses = "transform(slice(xs, 2, size(xs) - 1), (x, i) -> xs[i] * ys[i + 1] - x * ys[i])"
+    xs, ys = (
+        _let("start", f"{ring}[0][{axis}]", f"transform({ring}, p -> p[{axis}] - start)")
+        for axis in (0, 1)
+    )
+    return f"zip_with(array({xs}), array({ys}), (xs, ys) -> {_let('crosses', crosses, result)})[0]"
 
 
 def _mass(parts: str) -> str:
@@ -68,7 +72,7 @@ def _mass(parts: str) -> str:
         'size', m.size,
         'x', m.x + m.size * (ring[0][0] - {anchor}[0]),
         'y', m.y + m.size * (ring[0][1] - {anchor}[1]))"""
-    ring = _let("m", ring_moments("ring", "ring[0]"), weighed)
+    ring = _let("m", ring_moments("ring"), weighed)
     return f"""aggregate(
         flatten(transform({parts}, part -> transform(part, (ring, ring_no) -> {ring}))),
         named_struct('size', 0D, 'x', 0D, 'y', 0D),

@@ -14,18 +14,19 @@ def parse_object(text: str) -> str:
                     AND {text} RLIKE r'^\\s*[{{]', get(items, 0), NULL))[0]"""
 
 
-def json_type(variant: str) -> str:
-    """``string``, ``number``, ``boolean``, ``array`` or ``object``; null for a JSON null."""
-    return f"""decode(left(schema_of_variant({variant}), 4),
-        NULL, NULL, 'VOID', NULL, 'STRI', 'string', 'BOOL', 'boolean',
+def json_type(schema: str) -> str:
+    """The JSON type for a variant's SQL schema, or its first letters; null for a JSON null."""
+    return f"""decode(left({schema}, 4), 'VOID', NULL, 'STRI', 'string', 'BOOL', 'boolean',
         'ARRA', 'array', 'OBJE', 'object', 'number')"""
 
 
 def typed_field(variant: str, path: str, sql_type: str) -> str:
     """The ``string`` or ``double`` at a path; null if the path is absent or holds another type."""
-    value = f"try_variant_get({variant}, '$.{path}', 'variant')"
-    expected = "string" if sql_type == "string" else "number"
-    return f"IF({json_type(value)} = '{expected}', try_cast({value} AS {sql_type}), NULL)"
+    # Any value can be read as text, but only a JSON string can be read as bytes.
+    as_bytes, as_text = (f"try_variant_get({variant}, '$.{path}', '{t}')" for t in ("binary", "string"))
+    if sql_type == "string":
+        return f"string({as_bytes})"
+    return f"IF({as_bytes} IS NULL, try_cast({as_text} AS {sql_type}), NULL)"
 
 
 def members(variant: str) -> str:

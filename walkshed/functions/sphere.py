@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 EARTH_RADIUS_M = 6_371_008.8
 
 # Straight-line tests on the unit sphere leave this margin, about six micrometres, for rounding.
 # Anything closer to a limit than that is settled by ``distance``.
 CHORD_MARGIN = 1e-12
 
+POINT = ("longitude", "latitude")
+HAS_POINT = "longitude IS NOT NULL AND latitude IS NOT NULL"
+
+# The point on the unit sphere, where the poles and longitude 180 are places like any other.
 AXES = ("_x", "_y", "_z")
+UNIT_VECTOR = (
+    "cos(radians(latitude)) * cos(radians(longitude)) AS _x",
+    "cos(radians(latitude)) * sin(radians(longitude)) AS _y",
+    "sin(radians(latitude)) AS _z",
+)
 
 
 def distance(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> str:
@@ -32,15 +38,6 @@ def chord(meters: float) -> float:
     return 2 * math.sin(min(max(meters, 0) / EARTH_RADIUS_M, math.pi) / 2)
 
 
-def unit_vector(lon: str = "longitude", lat: str = "latitude") -> dict[str, Column]:
-    """A point on the unit sphere, where the poles and longitude 180 are places like any other."""
-    return {
-        "_x": F.expr(f"cos(radians({lat})) * cos(radians({lon}))"),
-        "_y": F.expr(f"cos(radians({lat})) * sin(radians({lon}))"),
-        "_z": F.expr(f"sin(radians({lat}))"),
-    }
-
-
 def length(component: str) -> str:
     """The length of a vector, given its component with ``{axis}`` in place of the axis."""
     parts = (component.format(axis=axis) for axis in AXES)

@@ -2,42 +2,78 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walkshed.functions import geojson
 from walkshed.functions.places import is_located
-from walkshed.operators.frames import broadcast_if_small
+from walkshed.operators import frames
+from walkshed.operators.rings import edges, rings
 from walkshed.sources.scratch import materialize
 
 # Grids start at this many degrees and grow eightfold, so ten of them reach the whole world.
 _FINEST_CELL = 2.0**-19
-# Long rings are cut into horizontal strips of about this many edges.
-_EDGES_PER_STRIP = 48
-_MAX_STRIPS = 64
+# Long rings are cut into runs of this many edges, so a point meets only those at its latitude.
+EDGES_PER_RUN = 64
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, payload_bytes: str = "0") -> DataFrame:
     """A row for every point and every box that holds it, edges included.
 
     Points have ``longitude`` and ``latitude``; boxes have ``min_lon``, ``max_lon``, ``min_lat`` and
-    ``max_lat``, and are read twice. Each box goes on the grid where it spans at most five cells a
-    side, and each point looks up its cell on the grids in use. ``payload_bytes`` is an expression
-    for the size of a box's text and array columns.
+    ``max_lat``, and are read more than once. Each box goes on the grid where it spans at most five
+    cells a side, and each point looks up its cell on the grids in use. ``payload_bytes`` is an
+    expression for the size of a box's text and array columns.
     """
+    gridded = _on_grids(boxes)
+    row_bytes = f"{8 * (len(boxes.columns) + 8)}L + {payload_bytes}"
+    bytes_of = dict(
+        gridded.groupBy("_cell")
+        .agg(F.expr(f"sum(size(_columns) * size(_rows) * ({row_bytes}))"))
+        .collect()
+    )
+
+    def matches(grids: list[float]) -> DataFrame:
+        cells = (
+            gridded.where(F.col("_cell").isin(grids))
+            .selectExpr("*", "explode(_columns) AS _column")
+            .selectExpr(*boxes.columns, "_cell", "_column", "explode(_rows) AS _row")
+        )
+        lookups = (
+            points.where(is_located())
+            .withColumn("_cell", F.explode(F.lit(grids).cast("array<double>")))
+            .withColumn("_column", F.expr("floor(longitude / _cell)"))
+            .withColumn("_row", F.expr("floor(latitude / _cell)"))
+        )
+        key = ["_column", "_row", "_cell"]
+        return (
+            lookups.join(frames.broadcast_if_small(cells, sum(map(bytes_of.get, grids))), key)
+            .where("longitude BETWEEN min_lon AND max_lon AND latitude BETWEEN min_lat AND max_lat")
+            .drop(*key)
+        )
+
+    # Most grids hold just a few odd-sized boxes. Broadcasting those spares a shuffle per point.
+    light, heavy = sorted(bytes_of, key=bytes_of.get), []
+    while sum(map(bytes_of.get, light)) > frames.BROADCAST_BYTES:
+        heavy.append(light.pop())
+    return matches(light).union(matches(heavy)) if light and heavy else matches(light + heavy)
+
+
+def _on_grids(boxes: DataFrame) -> DataFrame:
+    """The boxes that are not empty, with their grid's ``_cell`` size and the cells they cover."""
     on_earth = {
         "_west": "greatest(min_lon, -180D)",
         "_east": "least(max_lon, 180D)",
         "_south": "greatest(min_lat, -90D)",
         "_north": "least(max_lat, 90D)",
     }
-    cells_wide = f"greatest(_east - _west, _north - _south) / {4 * _FINEST_CELL!r}D"
-    gridded = (
+    too_wide = f"greatest(_east - _west, _north - _south) / {4 * _FINEST_CELL!r}D"
+    cell = f"{_FINEST_CELL!r}D * shiftleft(1L, 3 * int(ceil(log(8, greatest({too_wide}, 1)))))"
+    return (
         boxes.selectExpr("*", *(f"{value} AS {name}" for name, value in on_earth.items()))
         .where("_west <= _east AND _south <= _north")
-        .withColumn(
-            "_cell", F.expr(f"{_FINEST_CELL!r}D * pow(8, ceil(log(8, greatest({cells_wide}, 1))))")
-        )
+        .withColumn("_cell", F.expr(cell))
         .selectExpr(
             *boxes.columns,
             "_cell",
@@ -45,58 +81,48 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, payload_bytes: str = "0
             "sequence(floor(_south / _cell), floor(_north / _cell)) AS _rows",
         )
     )
-    row_bytes = f"{8 * (len(boxes.columns) + 8)}L + {payload_bytes}"
-    grids, size_bytes = gridded.selectExpr(
-        "collect_set(_cell)", f"sum(size(_columns) * size(_rows) * ({row_bytes}))"
-    ).first()
-    cells = gridded.selectExpr("*", "explode(_columns) AS _column").selectExpr(
-        *boxes.columns, "_cell", "_column", "explode(_rows) AS _row"
-    )
-    lookups = (
-        points.where(is_located())
-        .withColumn("_cell", F.explode(F.lit(sorted(grids)).cast("array<double>")))
-        .selectExpr("*", "floor(longitude / _cell) AS _column", "floor(latitude / _cell) AS _row")
-    )
-    key = ["_cell", "_column", "_row"]
-    return (
-        lookups.join(broadcast_if_small(cells, size_bytes or 0), key)
-        .where("longitude BETWEEN min_lon AND max_lon AND latitude BETWEEN min_lat AND max_lat")
-        .drop(*key)
-    )
 
 
-def points_in_shapes(points: DataFrame, shapes: DataFrame, shape_id: str) -> DataFrame:
-    """The points, once for each part of a ``geography`` that holds them, with that shape's id."""
-    strip_bytes = f"octet_length(string({shape_id})) + 48 * size(flatten(_edges))"
-    crossings = f"transform(_edges, edges -> {geojson.crossings_at('edges', 'latitude')})"
+def points_in_shapes(
+    points: DataFrame, point_key: Sequence[str], shapes: DataFrame, shape_id: str
+) -> DataFrame:
+    """Each pair of a point and a ``geography`` that holds it. No point key occurs twice.
+
+    A point is inside a ring if a ray to its east crosses an odd number of edges. A part holds it if
+    it is inside the outer ring and no other.
+    """
+    run_bytes = f"octet_length(string({shape_id})) + 16 * size(xs)"
+    runs = materialize(_runs(shapes, shape_id))
+    crosses_ray = """(y1 > latitude) != (y2 > latitude)
+        AND longitude < x1 + try_divide(latitude - y1, y2 - y1) * (x2 - x1)"""
+    pair = [*point_key, shape_id]
     return (
-        points_in_boxes(points, materialize(_strips(shapes, shape_id)), strip_bytes)
-        .where(f"latitude < max_lat AND {geojson.part_holds(crossings, 'longitude')}")
-        .select(*points.columns, shape_id)
+        edges(points_in_boxes(points, runs, run_bytes))
+        .where(crosses_ray)
+        .select(*pair, "part_no", "ring_no")
+        .repartition(*point_key)
+        .groupBy(*pair, "part_no", "ring_no")
+        .count()
+        .where("count & 1 = 1")
+        .groupBy(*pair, "part_no")
+        .agg(F.max("ring_no").alias("last_ring"))
+        .where("last_ring = 0")
+        .select(*pair)
+        .distinct()
     )
 
 
-def _strips(shapes: DataFrame, shape_id: str) -> DataFrame:
-    """Boxes that stack up to each part's bounding box, with the edges of each ring inside them."""
-    count = f"least(ceil(size(flatten(_rings)) / {_EDGES_PER_STRIP}), {_MAX_STRIPS})"
-
-    def floor_of(strip: str) -> str:
-        return f"IF({strip} = _count, max_lat, min_lat + (max_lat - min_lat) * {strip} / _count)"
-
-    touches = "greatest(e.y1, e.y2) >= min_lat AND least(e.y1, e.y2) <= max_lat"
+def _runs(shapes: DataFrame, shape_id: str) -> DataFrame:
+    """Runs of consecutive edges, each with the part of its ring's box from which rays can hit it."""
     return (
-        shapes.selectExpr(shape_id, "explode(geography.coordinates) AS _rings")
-        .withColumns(
-            {
-                **geojson.ring_box("_rings[0]"),
-                "_count": F.expr(count),
-                "_edges": F.expr(f"transform(_rings, ring -> {geojson.ring_edges('ring')})"),
-            }
-        )
-        .withColumn("_strip", F.expr("explode(sequence(0, _count - 1))"))
-        .withColumns(
-            {"min_lat": F.expr(floor_of("_strip")), "max_lat": F.expr(floor_of("(_strip + 1)"))}
+        rings(shapes, shape_id)
+        .selectExpr("*", "array_min(xs) AS min_lon")
+        .selectExpr("*", f"explode(sequence(1, size(xs) - 1, {EDGES_PER_RUN})) AS start")
+        .withColumns({c: F.expr(f"slice({c}, start, {EDGES_PER_RUN + 1})") for c in ("xs", "ys")})
+        .selectExpr(
+            "* EXCEPT (start)",
+            "array_max(xs) AS max_lon",
+            "array_min(ys) AS min_lat",
+            "array_max(ys) AS max_lat",
         )
-        .withColumn("_edges", F.expr(f"transform(_edges, edges -> filter(edges, e -> {touches}))"))
-        .drop("_rings", "_count", "_strip")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from walkshed.sources.scratch import materialize
 
 # A ring of up to this many positions is compared inside its own row, which needs no shuffle.
-SHORT_RING = 128
+SHORT_RING = 512
 
 
 def self_crossings(shapes: DataFrame, shape_id: str) -> DataFrame:

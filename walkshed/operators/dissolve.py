@@ -11,14 +11,15 @@ import cmath
 import json
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walkshed.functions import geojson
 from walkshed.operators.frames import ship_with_tasks
+from walkshed.operators.rings import edges, rings
 
 ship_with_tasks(__name__)
 
@@ -29,45 +30,42 @@ def dissolve(shapes: DataFrame, by: Sequence[str]) -> DataFrame:
     A group's outline becomes one value, so groups must be of a size that fits in a row. Shapes
     that overlap instead of sharing a border stay separate parts.
     """
-    size = f"{geojson.ring_moments('ring', 'ring[0]')}.size"
-    forward = "(e.x1, e.y1) < (e.x2, e.y2)"
+    size = """aggregate(
+        transform(slice(xs, 2, size(xs) - 1), (x, i) -> (xs[i] - x) * (ys[i] + ys[i + 1] - 2 * ys[0])),
+        0D, (total, term) -> total + term)"""
+    # Both walks of a border get the same key: its western end, or else its southern one, first.
+    forward = "x1 < x2 OR (x1 = x2 AND y1 < y2)"
+    ends = {"x1": "x2", "y1": "y2", "x2": "x1", "y2": "y1"}
     outline = (
-        shapes.selectExpr(*by, "explode(geography.coordinates) AS part")
-        .selectExpr(*by, "posexplode(part) AS (ring_no, ring)")
-        .selectExpr(*by, "ring", f"IF(({size} > 0) = (ring_no = 0), 1, -1) AS turn")
-        .selectExpr(*by, "turn", f"explode({geojson.ring_edges('ring')}) AS e")
-        .where("e.x1 != e.x2 OR e.y1 != e.y2")
-        .selectExpr(
-            *by,
-            f"""IF({forward}, array(e.x1, e.y1, e.x2, e.y2), array(e.x2, e.y2, e.x1, e.y1))
-                AS edge""",
-            f"IF({forward}, turn, -turn) AS walks",
-        )
-        .groupBy(*by, "edge")
-        .agg(F.sum("walks").alias("walks"))
+        edges(rings(shapes, *by).withColumn("turn", F.expr(f"IF(({size} > 0) = (ring_no = 0), 1, -1)")))
+        .where("x1 != x2 OR y1 != y2")
+        .groupBy(*by, *(F.expr(f"IF({forward}, {a}, {b}) AS edge_{a}") for a, b in ends.items()))
+        .agg(F.expr(f"double(sum(IF({forward}, turn, -turn))) AS walks"))
         .where("walks != 0")
+        .select(*by, F.struct(*(f"edge_{end}" for end in ends), "walks").alias("edge"))
     )
 
     @F.arrow_udf("parts bigint, vertices bigint, geometry string")
     def assemble(outlines: pa.Array) -> pa.Array:
-        return pa.array([_multipolygon(edges.as_py()) for edges in outlines])
+        return pa.array([_multipolygon(np.array(group.values.flatten())) for group in outlines])
 
     return (
         outline.groupBy(*by)
-        .agg(F.expr("sort_array(collect_list(array_append(edge, double(walks)))) AS edges"))
+        .agg(F.collect_list("edge").alias("edges"))
         .select(*by, assemble("edges").alias("shape"))
         .select(*by, "shape.*")
     )
 
 
-def _multipolygon(edges: list[list[float]]) -> dict[str, int | str]:
+def _multipolygon(outline: np.ndarray) -> dict[str, int | str]:
     """Rings that turn left are outer rings. Each hole goes to the smallest one around it."""
-    rings = sorted(map(np.array, _rings(edges)), key=_size)
-    parts = [[ring] for ring in rings if _size(ring) > 0]
+    loops = map(np.array, _loops(outline[:, np.lexsort(outline)].T.tolist()))
+    sized = sorted(((_size(loop), loop) for loop in loops), key=itemgetter(0))
+    parts = [[loop] for size, loop in sized if size > 0]
     boxes = np.array(
         [(r.real.min(), r.imag.min(), -r.real.max(), -r.imag.max()) for (r,) in parts]
     ).reshape(-1, 4)
-    for hole in (ring for ring in rings if _size(ring) < 0):
+    for hole in (loop for size, loop in sized if size < 0):
         probe = (hole[0] + hole[1]) / 2
         near = (boxes <= (probe.real, probe.imag, -probe.real, -probe.imag)).all(axis=1)
         around = (parts[n] for n in np.flatnonzero(near) if _encloses(parts[n][0], probe))
@@ -85,20 +83,22 @@ def _multipolygon(edges: list[list[float]]) -> dict[str, int | str]:
     }
 
 
-def _rings(edges: list[list[float]]) -> Iterator[list[complex]]:
+def _loops(outline: list[list[float]]) -> Iterator[list[complex]]:
     """Closed rings that use each edge once and visit no position twice.
 
     Taking the sharpest left turn keeps apart two surfaces that touch only at a corner.
     """
     exits = defaultdict(list)
-    for x1, y1, x2, y2, walks in edges:
-        start, end = (complex(x1, y1), complex(x2, y2))[:: 1 if walks > 0 else -1]
-        exits[start] += [end] * int(abs(walks))
+    for x1, y1, x2, y2, walks in outline:
+        if walks > 0:
+            exits[complex(x1, y1)] += [complex(x2, y2)] * int(walks)
+        else:
+            exits[complex(x2, y2)] += [complex(x1, y1)] * int(-walks)
     for start in list(exits):
         path, place, here, heading = [start], {start: 0}, start, 1
-        while exits[here]:
-            turns = [cmath.phase((end - here) / heading) for end in exits[here]]
-            end = exits[here].pop(turns.index(max(turns)))
+        while choices := exits[here]:
+            turns = [cmath.phase((end - here) / heading) for end in choices]
+            end = choices.pop(turns.index(max(turns)))
             here, heading = end, end - here
             if here not in place:
                 place[here] = len(path)

@@ -14,9 +14,9 @@ from pyspark.sql.types import DecimalType
 BROADCAST_BYTES = 64 << 20
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """The rows of all frames, with columns matched by name and, if allowed, missing ones null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allow_missing), frames)
 
 
 def result(rows: DataFrame, *columns: str) -> DataFrame:

@@ -39,7 +39,7 @@ def chain_groups(
     edge = (sphere.chord(meters) - CHORD_MARGIN) / math.sqrt(3)
     if edge <= 0:
         raise ValueError("the step must be a positive distance")
-    placed = points.withColumns(sphere.unit_vector())
+    placed = points.selectExpr("*", *sphere.UNIT_VECTOR)
     cubes = materialize(_summaries(placed, by, edge))
     links = materialize(_links(placed, cubes, by, edge, meters))
 

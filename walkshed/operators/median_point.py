@@ -37,7 +37,7 @@ def median_points(points: DataFrame, by: Sequence[str], weight: str) -> DataFram
     remoteness = sphere.length("{axis} - mean{axis}")
     cell = f"greatest({remoteness} / {_CELLS_PER_DISTANCE}, {_SMALLEST_CELL!r}D)"
     cells = (
-        with_group_totals(points.withColumns(sphere.unit_vector()), by, **means)
+        with_group_totals(points.selectExpr("*", *sphere.UNIT_VECTOR), by, **means)
         .withColumn("cell", F.expr(f"pow(2, floor(log2({cell})))"))
         .groupBy(*by, "cell", *(F.expr(f"floor({axis} / cell)") for axis in AXES))
         .agg(F.array(*means.values(), F.sum(weight).cast("double")).alias("mass"))

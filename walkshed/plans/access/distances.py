@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 from walkshed.config import AREA_ID, CITY, HALF_MILE_M, MILE_M, PLACE_ID, Region
 from walkshed.functions.areas import code
 from walkshed.functions.scoring import REACHABLE, WALKABLE
+from walkshed.functions.sphere import POINT
+from walkshed.operators.concurrency import materialize_while
 from walkshed.operators.distance_matrix import distance_matrix
+from walkshed.operators.nearest import nearest_list, with_nearest
 from walkshed.operators.ordered import running_total
-from walkshed.operators.proximity import POINT, PointIndex
-from walkshed.plans.models.mart import (
-    METERS,
-    MILES,
-    NEAREST_GYM,
-    index_gyms,
-    with_gym_access,
-    with_gym_counts,
-)
+from walkshed.operators.point_index import PointIndex
+from walkshed.operators.radius import pairs_in_reach
+from walkshed.plans.models.mart import METERS, MILES, NEAREST_GYM, index_gyms, with_gym_access
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
@@ -26,8 +23,19 @@ from walkshed.sources.table import Table
 
 def gyms_in_reach(models: Models) -> DataFrame:
     """Each populated area and gym at most a mile apart, with their ``distance_meters``."""
-    gyms = PointIndex.of_rows(models.gyms, MILE_M, [PLACE_ID])
-    return gyms.pairs(models.residents.select(AREA_ID, *POINT)).drop(*POINT)
+    areas, gyms = materialize_while(
+        models.residents.select(AREA_ID, *POINT),
+        lambda: PointIndex.of_rows(models.gyms, MILE_M, [PLACE_ID]),
+    )
+    return pairs_in_reach(areas, gyms).drop(*POINT)
+
+
+def with_nearest_gym_id(areas: DataFrame, gyms: DataFrame) -> DataFrame:
+    """Add the ``place_id`` and ``distance_meters`` of the nearest gym."""
+    areas, index = materialize_while(
+        areas, lambda: PointIndex.of_spots(gyms, MILE_M, details=[PLACE_ID])
+    )
+    return with_nearest(areas, index)
 
 
 def radius_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,7 +47,8 @@ def radius_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 def radius_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the gyms within half a mile and within a mile of every populated area."""
     models = Models(spark, source_dir)
-    return with_gym_counts(models.residents, models.gyms).select(
+    areas, gyms = materialize_while(models.residents, lambda: index_gyms(models.gyms, nearest=False))
+    return with_gym_access(areas, gyms).select(
         AREA_ID, "state", "county", "total_population", WALKABLE, REACHABLE
     )
 
@@ -47,9 +56,10 @@ def radius_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_gym(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the gym closest to every populated area, however far. Ties go to the least id."""
     models = Models(spark, source_dir)
-    return with_gym_access(models.residents, index_gyms(models.gyms)).select(
-        AREA_ID, *NEAREST_GYM.values(), METERS, MILES
+    areas, gyms = materialize_while(
+        models.residents.select(AREA_ID, *POINT), lambda: index_gyms(models.gyms)
     )
+    return with_gym_access(areas, gyms).select(AREA_ID, *NEAREST_GYM.values(), METERS, MILES)
 
 
 def nearest_gyms_list(
@@ -58,15 +68,19 @@ def nearest_gyms_list(
     """Store ``nearest_gyms``, each area's list of its closest gyms, and return it a gym per row."""
     models = Models(spark, source_dir)
     # Most areas find their whole list within two miles; the others are searched without limit.
-    gyms = PointIndex.of_rows(models.gyms, 2 * MILE_M, list(NEAREST_GYM), nearest=count)
-    entry = F.struct("gym_rank", *NEAREST_GYM, "distance_meters")
-    lists = (
-        gyms.nearest_list(models.residents, count, "gym_rank")
-        .groupBy(AREA_ID)
-        .agg(F.sort_array(F.collect_list(entry)).alias("gyms"))
+    areas, gyms = materialize_while(
+        models.residents.select(AREA_ID, *POINT),
+        lambda: PointIndex.of_rows(models.gyms, 2 * MILE_M, list(NEAREST_GYM), nearest=count),
+    )
+    lists = nearest_list(areas, gyms, count, "gyms").where("gyms IS NOT NULL").drop(*POINT)
+    return (
+        Table(spark, output_folder(spark, output_dir), "nearest_gyms")
+        .replace(lists)
+        .read()
+        .selectExpr(AREA_ID, "posexplode(gyms) AS (i, gym)")
+        .selectExpr(AREA_ID, "i + 1L AS gym_rank", "gym.*")
+        .select(AREA_ID, "gym_rank", *NEAREST_GYM, "distance_meters")
     )
-    table = Table(spark, output_folder(spark, output_dir), "nearest_gyms")
-    return table.replace(lists).read().select(AREA_ID, F.inline("gyms"))
 
 
 def city_distance_matrix(spark: SparkSession, source_dir: str, region: Region = CITY) -> DataFrame:
@@ -78,9 +92,8 @@ def city_distance_matrix(spark: SparkSession, source_dir: str, region: Region =
 def county_distance_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report how many of each county's residents live how far from a gym, and their median."""
     models = Models(spark, source_dir)
-    gyms = PointIndex.of_spots(models.gyms, MILE_M, details=[PLACE_ID])
     areas = materialize(
-        gyms.with_nearest(models.residents).select(
+        with_nearest_gym_id(models.residents, models.gyms).select(
             AREA_ID, code("county"), "total_population", F.col("distance_meters").alias("meters")
         )
     )

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkshed.config import HALF_MILE_M, MILE_M, PLACE_ID, RULES
-from walkshed.operators.frames import top_per_key
-from walkshed.operators.proximity import POINT, PointIndex, Within
+from walkshed.functions.sphere import POINT
+from walkshed.operators.concurrency import side_by_side
+from walkshed.operators.nearest import nearest_list
+from walkshed.operators.point_index import PointIndex
+from walkshed.operators.radius import Within, with_totals
+from walkshed.plans.access.distances import with_nearest_gym_id
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import materialize
 
@@ -16,8 +20,7 @@ def gym_catchments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total, for each gym, the areas, residents and demand to which it is the nearest."""
     models = Models(spark, source_dir)
     catchments = (
-        PointIndex.of_spots(models.gyms, MILE_M, details=[PLACE_ID])
-        .with_nearest(models.areas)
+        with_nearest_gym_id(models.areas, models.gyms)
         .groupBy(PLACE_ID)
         .agg(
             F.count("*").alias("areas"),
@@ -41,22 +44,22 @@ def gym_competition(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     types = {f"type_{n}": f"int(type_no = {n})" for n in range(len(RULES.gym_type_labels))}
     totals = {"walkable": Within(HALF_MILE_M), **{name: Within(MILE_M, name) for name in types}}
-    # Every total includes the gym itself.
-    rivals = (
-        PointIndex.of_spots(gyms, MILE_M, weights=types)
-        .with_totals(gyms, totals)
+    to_count, to_list = side_by_side(
+        spark,
+        lambda: PointIndex.of_spots(gyms, MILE_M, weights=types),
+        lambda: PointIndex.of_rows(gyms, HALF_MILE_M, [PLACE_ID], nearest=2),
+    )
+    # Every total includes the gym itself, and so may its two nearest.
+    return (
+        nearest_list(gyms, to_list, 2, "closest")
+        .selectExpr(PLACE_ID, f"get(filter(closest, g -> g.{PLACE_ID} != {PLACE_ID}), 0) AS rival")
+        .join(with_totals(gyms, to_count, totals), PLACE_ID)
         .selectExpr(
             PLACE_ID,
             "walkable - 1 AS rivals_within_half_mile",
             f"{' + '.join(types)} - 1 AS rivals_within_1_mile",
             f"array({', '.join(types)})[type_no] - 1 AS same_type_within_1_mile",
+            f"rival.{PLACE_ID} AS nearest_rival_id",
+            "rival.distance_meters AS nearest_rival_meters",
         )
     )
-    others = gyms.withColumnRenamed(PLACE_ID, "nearest_rival_id")
-    closest_two = PointIndex.of_rows(
-        others, HALF_MILE_M, ["nearest_rival_id"], nearest=2
-    ).nearest_list(gyms, 2, "closeness")
-    closest = top_per_key(
-        closest_two.where(f"nearest_rival_id != {PLACE_ID}"), [PLACE_ID], ["closeness"], 1, "first"
-    ).selectExpr(PLACE_ID, "nearest_rival_id", "distance_meters AS nearest_rival_meters")
-    return rivals.join(closest, PLACE_ID, "left")

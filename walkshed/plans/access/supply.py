@@ -13,9 +13,13 @@ from walkshed.config import AREA_ID, HALF_MILE_M, MILE_M, PLACE_ID, RULES
 from walkshed.functions import places, scoring
 from walkshed.functions.areas import code, enclosing_levels
 from walkshed.functions.scoring import REACHABLE, WALKABLE
+from walkshed.functions.sphere import POINT
+from walkshed.operators.concurrency import materialize_while
 from walkshed.operators.coverage import covered_share
 from walkshed.operators.frames import union_all
-from walkshed.operators.proximity import POINT, PointIndex, Within
+from walkshed.operators.nearest import with_nearest
+from walkshed.operators.point_index import PointIndex
+from walkshed.operators.radius import Within, with_totals
 from walkshed.operators.settings import in_passes
 from walkshed.plans.access.distances import gyms_in_reach
 from walkshed.plans.models.mart import gym_counts
@@ -30,9 +34,12 @@ SKETCH_BITS = 14
 def access_by_gym_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each area and type of gym, count those in reach and measure to the nearest one."""
     models = Models(spark, source_dir)
-    gyms = PointIndex.of_spots(models.gyms, MILE_M, by=["gym_type"], details=[PLACE_ID])
+    areas, gyms = materialize_while(
+        models.residents.select(AREA_ID, *POINT),
+        lambda: PointIndex.of_spots(models.gyms, MILE_M, by=["gym_type"], details=[PLACE_ID]),
+    )
     types = F.explode(F.lit(list(RULES.gym_type_labels))).alias("gym_type")
-    return gyms.with_nearest(models.residents.select(AREA_ID, *POINT, types), gym_counts()).select(
+    return with_nearest(areas.select("*", types), gyms, gym_counts()).select(
         AREA_ID, "gym_type", WALKABLE, REACHABLE, F.col("distance_meters").alias("nearest_meters")
     )
 
@@ -48,12 +55,14 @@ def facility_access(spark: SparkSession, source_dir: str) -> DataFrame:
             F.expr("collect_set(IF(match_type = 'primary_contains', lower(term), NULL)) AS words"),
         )
     )
-    counts = union_all(_count_facilities(models, batch) for batch in in_passes(kinds))
+    areas = materialize(models.residents.select(AREA_ID, *POINT))
+    candidates = models.place_rows.where(places.is_located() & ~places.is_closed())
+    counts = union_all(_count_facilities(areas, candidates, batch) for batch in in_passes(kinds))
     rating = scoring.accessibility_rating(walkable="within_half_mile", reachable="within_1_mile")
     return counts.withColumn("accessibility_rating", rating)
 
 
-def _count_facilities(models: Models, kinds: Sequence[Row]) -> DataFrame:
+def _count_facilities(areas: DataFrame, candidates: DataFrame, kinds: Sequence[Row]) -> DataFrame:
     """One radius join serves all these kinds: each is a weight of 1 or 0 on the same places."""
 
     def is_of(kind: Row) -> Column:
@@ -62,8 +71,7 @@ def _count_facilities(models: Models, kinds: Sequence[Row]) -> DataFrame:
 
     flags = {f"kind_{n}": is_of(kind) for n, kind in enumerate(kinds)}
     facilities = (
-        models.place_rows.where(places.is_located() & ~places.is_closed())
-        .withColumns(flags)
+        candidates.withColumns(flags)
         .where(" OR ".join(["false", *flags]))
         .select(PLACE_ID, *POINT, *flags)
         .distinct()
@@ -73,7 +81,7 @@ def _count_facilities(models: Models, kinds: Sequence[Row]) -> DataFrame:
     totals = {f"{name}_{flag}": Within(m, flag) for name, m in radii.items() for flag in flags}
     names = F.lit([kind.facility_kind for kind in kinds]).cast("array<string>")
     return (
-        index.with_totals(models.residents, totals)
+        with_totals(areas, index, totals)
         .select("*", F.posexplode(names).alias("n", "facility_kind"))
         .selectExpr(
             AREA_ID,
@@ -92,13 +100,15 @@ def shared_supply_access(spark: SparkSession, source_dir: str) -> DataFrame:
     This is the two-step floating catchment area measure (Luo and Wang, 2003).
     """
     models = Models(spark, source_dir)
-    cohorts = PointIndex.of_spots(models.residents, MILE_M, weights={"cohort": "pop_age_18_54"})
-    gyms = cohorts.with_totals(
-        materialize(models.gyms.select(*POINT)), {"users": Within(MILE_M, "cohort")}
+    areas, gyms = materialize_while(
+        models.residents.select(AREA_ID, *POINT, "pop_age_18_54"),
+        lambda: materialize(models.gyms.select(*POINT)),
     )
+    cohorts = PointIndex.of_spots(areas, MILE_M, weights={"cohort": "pop_age_18_54"})
+    gyms = with_totals(gyms, cohorts, {"users": Within(MILE_M, "cohort")})
     shares = PointIndex.of_spots(gyms, MILE_M, weights={"share": "IF(users > 0, 10000 / users, 0)"})
     totals = {REACHABLE: Within(MILE_M), "gyms_per_10000": Within(MILE_M, "share")}
-    return shares.with_totals(models.residents, totals).select(AREA_ID, *totals)
+    return with_totals(areas, shares, totals).select(AREA_ID, *totals)
 
 
 def walkable_area_share(spark: SparkSession, source_dir: str) -> DataFrame:

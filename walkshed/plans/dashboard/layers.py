@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from walkshed.config import AREA_ID, DEFAULT_FILTERS, PLACE_ID, Filters
 from walkshed.functions import colours, geojson, places
 from walkshed.functions.scoring import REACHABLE, WALKABLE
+from walkshed.functions.sphere import POINT
 from walkshed.operators.frames import union_all
 from walkshed.operators.ordered import exact_quantiles
-from walkshed.plans.dashboard.selection import is_shown, shown_areas
-from walkshed.plans.models.mart import MILES, build_mart
-from walkshed.plans.models.staging import Models
+from walkshed.plans.dashboard.selection import shown_areas
+from walkshed.plans.models.mart import MILES
+from walkshed.plans.models.staging import Models, with_geography
 from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
 
@@ -108,13 +109,10 @@ def choropleth_layer(
 ) -> DataFrame:
     """Store ``choropleth_layer``: each shown area's outline and its colour for the three metrics."""
     models = Models(spark, source_dir)
-    areas = materialize(
-        models.demand.withColumn("outline", geojson.outline()).drop("geography", "geometry_json")
-    )
-    mart = build_mart(areas.drop("outline"), models.gyms)
-    shown = materialize(mart.where(is_shown(filters)).select(AREA_ID, *RAMPS))
-    layer = shown.join(areas.select(AREA_ID, "outline"), AREA_ID).select(
-        AREA_ID, "outline", fills(shown, list(RAMPS)).alias("fills")
+    shown = shown_areas(models, filters, distances=True)
+    shown = materialize(shown.select(AREA_ID, *POINT, *RAMPS))
+    layer = with_geography(models.with_boundary_text(shown)).select(
+        AREA_ID, geojson.outline().alias("outline"), fills(shown, list(RAMPS)).alias("fills")
     )
     table = Table(spark, output_folder(spark, output_dir), "choropleth_layer")
     return table.replace(layer).read().select(AREA_ID, F.inline("fills"))

@@ -14,7 +14,7 @@ from walkshed.plans.dashboard.selection import best_areas, filter_choices, is_sh
 from walkshed.plans.dashboard.summaries import headline_figures, summarise_ratings, summarise_tiers
 from walkshed.plans.geometry.boundaries import EXCLUDED_AREAS
 from walkshed.plans.marts.city import CITY_MART
-from walkshed.plans.marts.national import mart_with_boundaries
+from walkshed.plans.models.mart import mart_with_boundaries
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import output_folder
 from walkshed.sources.table import Table

@@ -10,7 +10,7 @@ from walkshed.functions.scoring import WALKABLE
 from walkshed.operators.frames import result, top_per_key
 from walkshed.operators.ordered import with_rank
 from walkshed.plans.marts.markets import MARKET, chosen_markets, market_marts
-from walkshed.plans.models.mart import MILES, best_first, build_mart, rate_areas
+from walkshed.plans.models.mart import MILES, best_first, mart_of
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import materialize
 
@@ -42,8 +42,7 @@ def is_shown(filters: Filters) -> Column:
 
 def mart_for(models: Models, filters: Filters, distances: bool = False) -> DataFrame:
     """The mart, with the nearest gym only if the caller or the filters need ``distances``."""
-    build = build_mart if distances or filters.max_miles is not None else rate_areas
-    return build(models.areas, models.gyms, models.rules)
+    return mart_of(models, nearest=distances or filters.max_miles is not None)
 
 
 def shown_areas(models: Models, filters: Filters, distances: bool = False) -> DataFrame:
@@ -70,8 +69,7 @@ def best_areas(shown: DataFrame, count: int = 10) -> DataFrame:
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
     """Derive the dashboard's tier choices and slider limits from the unfiltered mart."""
-    models = Models(spark, source_dir)
-    return filter_choices(build_mart(models.areas, models.gyms))
+    return filter_choices(mart_of(Models(spark, source_dir)))
 
 
 def filtered_ranking(spark: SparkSession, source_dir: str, filters: Filters = PROSPECTS) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from walkshed.config import AREA_ID
 from walkshed.functions import geojson
 from walkshed.functions.areas import code
+from walkshed.operators.concurrency import materialize_while
 from walkshed.operators.dissolve import dissolve
 from walkshed.operators.ordered import running_total
 from walkshed.operators.simplify import with_thinned_ring
-from walkshed.plans.models.mart import rate_areas
+from walkshed.plans.models.mart import build_mart, index_gyms
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
@@ -56,11 +57,12 @@ def county_outlines_dissolve(spark: SparkSession, source_dir: str) -> DataFrame:
     order of id, which keeps tracts together. Areas without a valid boundary cannot be drawn.
     """
     models = Models(spark, source_dir)
-    areas = materialize(
-        models.demand.drop("geometry_json").withColumn("size", geojson.vertex_count())
+    areas, gyms = materialize_while(
+        models.demand.drop("geometry_json").withColumn("size", geojson.vertex_count()),
+        lambda: index_gyms(models.gyms, nearest=False),
     )
     group = ["county_code", "opportunity_tier"]
-    drawn = rate_areas(areas.where("size > 0"), models.gyms).select(
+    drawn = build_mart(areas.where("size > 0"), gyms).select(
         AREA_ID, code("county"), "opportunity_tier", "total_population", "size"
     )
     sheets = materialize(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from walkshed.functions.areas import state_and_all
 from walkshed.functions.scoring import REACHABLE
 from walkshed.operators.frames import ship_with_tasks
-from walkshed.plans.models.mart import rate_areas
+from walkshed.plans.models.mart import mart_of
 from walkshed.plans.models.staging import Models
 
 MIN_AREAS = 30
@@ -34,8 +34,7 @@ def demand_weight_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     squares. The fit is null for a group that is small, has nothing to explain, or has no single
     best answer.
     """
-    models = Models(spark, source_dir)
-    complete = models.areas.dropna(
+    complete = mart_of(Models(spark, source_dir), nearest=False).dropna(
         subset=["longitude", "median_household_income", "employed_population"]
     )
     variables = [*_INPUTS.values(), REACHABLE]
@@ -52,8 +51,7 @@ def demand_weight_fit(spark: SparkSession, source_dir: str) -> DataFrame:
 
     outputs = ["intercept", *_INPUTS, "r_squared"]
     return (
-        rate_areas(complete, models.gyms)
-        .select("*", state_and_all())
+        complete.select("*", state_and_all())
         .groupBy("state_code")
         .agg(
             F.count("*").alias("areas"),

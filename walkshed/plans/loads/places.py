@@ -60,9 +60,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
 def json_lines(lines: DataFrame) -> DataFrame:
     """Each distinct line with its payload as the variant ``doc``, null if it is not an object."""
     # Behind a generator, the parse is not copied into every later filter on its fields.
-    return lines.dropDuplicates(["line_id"]).selectExpr(
-        "*", f"explode(array({parse_object('payload')})) AS doc"
-    )
+    return lines.distinct().selectExpr("*", f"explode(array({parse_object('payload')})) AS doc")
 
 
 def valid_changes(lines: DataFrame) -> DataFrame:
@@ -109,7 +107,7 @@ def places_merge(spark: SparkSession, source_dir: str, output_dir: str | None =
     models = Models(spark, source_dir)
     changes = valid_changes(spread(models.sources.read("place_feed"), "line_id"))
     if not table.exists():
-        snapshot = models.place_rows.dropDuplicates([PLACE_ID])
+        snapshot = models.place_rows.select(*PLACE_FIELDS).distinct()
         table.replace(snapshot.withColumn("op", F.lit("upsert")).to(changes.schema))
     merge_latest(table, changes, [PLACE_ID], CHANGE_ORDER)
     details = (name for name in PLACE_FIELDS if name != PLACE_ID)

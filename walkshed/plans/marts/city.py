@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from walkshed.config import CITY, RULES, Region, Rules
 from walkshed.operators.checks import ChecksFailed
 from walkshed.operators.frames import result, union_all
-from walkshed.plans.marts.national import mart_with_boundaries
 from walkshed.plans.models.expectations import LAYERS, MODELS, declared_checks
-from walkshed.plans.models.mart import MART_COLUMNS
+from walkshed.plans.models.mart import MART_COLUMNS, mart_with_boundaries
 from walkshed.plans.models.staging import Models
 from walkshed.plans.models.views import publish
 from walkshed.plans.quality.suite import check_models, failed_models

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkshed.config import AREA_ID, RULES, Rules
+from walkshed.operators.concurrency import materialize_while
 from walkshed.operators.frames import union_all
 from walkshed.plans.marts.markets import (
     MARKET,
@@ -17,8 +18,8 @@ from walkshed.plans.marts.markets import (
     in_county_of,
 )
 from walkshed.plans.models.expectations import MODELS, declared_checks
-from walkshed.plans.models.mart import build_mart
-from walkshed.plans.models.staging import Models, score_demand
+from walkshed.plans.models.mart import build_mart, index_gyms
+from walkshed.plans.models.staging import Models, score_demand, select_gyms
 from walkshed.plans.quality.suite import boundaries_for_checks, check_models
 from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
@@ -42,21 +43,19 @@ def gated_market_build(
     markets = chosen_markets(models, market_ids)
     gate = _Gate(markets.select(MARKET), rules)
 
-    boundaries = materialize(in_county_of(markets, boundaries_for_checks(models)))
-    area_ids = boundaries.select(MARKET, AREA_ID).distinct()
-    gate.check(
-        {
-            "boundaries": boundaries,
-            "demographics": area_ids.join(models.demographics, AREA_ID),
-            "places": in_box_of(markets, models.places),
-        }
+    boundaries, places = materialize_while(
+        in_county_of(markets, boundaries_for_checks(models)),
+        lambda: in_box_of(markets, models.places),
     )
-    gyms = materialize(gate.admit("gyms", in_box_of(markets, models.gyms)))
-    demand = materialize(score_demand(gate.admit("demand", boundaries), models.demographics, rules))
-    gate.check({"gyms": gyms, "demand": demand})
-    mart = materialize(
-        build_mart(gate.admit("mart", demand), gate.admit("mart", gyms), rules, by=[MARKET])
+    demographics = boundaries.select(MARKET, AREA_ID).distinct().join(models.demographics, AREA_ID)
+    gate.check({"boundaries": boundaries, "demographics": demographics, "places": places})
+    demand, gyms = materialize_while(
+        score_demand(gate.admit("demand", boundaries), models.demographics, rules),
+        lambda: materialize(gate.admit("gyms", select_gyms(places, rules))),
     )
+    gate.check({"gyms": gyms, "demand": demand})
+    index = index_gyms(gate.admit("mart", gyms), rules, by=[MARKET])
+    mart = materialize(build_mart(gate.admit("mart", demand), index, rules))
     gate.check({"mart": mart})
 
     statuses = materialize(gate.statuses())

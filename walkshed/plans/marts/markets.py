@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from walkshed.config import AREA_ID, RULES, Box, Rules
 from walkshed.functions.scoring import REACHABLE, WALKABLE
+from walkshed.functions.sphere import POINT
+from walkshed.operators.concurrency import materialize_while, side_by_side
 from walkshed.operators.containment import points_in_boxes
 from walkshed.operators.frames import result
-from walkshed.plans.models.mart import METERS, build_mart, rate_areas
+from walkshed.plans.models.mart import METERS, build_mart, index_gyms
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
@@ -91,8 +93,12 @@ def market_marts_build(
 
 def market_marts(markets: DataFrame, models: Models) -> DataFrame:
     """The marts of the given markets."""
-    areas, gyms = in_county_of(markets, models.areas), in_box_of(markets, models.gyms)
-    return build_mart(areas, gyms, models.rules, by=[MARKET])
+    counties = markets.select("state", "county").distinct()
+    areas, gyms = materialize_while(
+        in_county_of(markets, models.in_counties(counties).areas),
+        lambda: index_gyms(in_box_of(markets, models.gyms), models.rules, by=[MARKET]),
+    )
+    return build_mart(areas, gyms, models.rules)
 
 
 def _wave_ends(markets: DataFrame) -> list[int]:
@@ -108,11 +114,16 @@ def market_edge_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the areas that look worse served than they are, because a market's box hides gyms."""
     models = Models(spark, source_dir)
     markets = chosen_markets(models)
-    gyms = materialize(models.gyms.select("longitude", "latitude"))
-    local = rate_areas(in_county_of(markets, models.areas), in_box_of(markets, gyms), by=[MARKET])
+    areas, gyms = materialize_while(models.areas, lambda: materialize(models.gyms.select(*POINT)))
+    local_gyms, all_gyms = side_by_side(
+        spark,
+        lambda: index_gyms(in_box_of(markets, gyms), by=[MARKET], nearest=False),
+        lambda: index_gyms(gyms, nearest=False),
+    )
     return (
-        local.alias("local")
-        .join(rate_areas(models.areas, gyms).alias("national"), AREA_ID)
+        build_mart(in_county_of(markets, areas), local_gyms)
+        .alias("local")
+        .join(build_mart(areas, all_gyms).alias("national"), AREA_ID)
         .selectExpr(
             MARKET,
             AREA_ID,

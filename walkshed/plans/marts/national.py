@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from walkshed.config import AREA_ID, RULES, Rules
 from walkshed.functions import geojson
 from walkshed.operators.frames import result
-from walkshed.plans.models.mart import MART_COLUMNS, NEAREST_GYM, best_first, build_mart
-from walkshed.plans.models.staging import Models
-from walkshed.sources.scratch import materialize, output_folder
+from walkshed.plans.models.mart import (
+    MART_COLUMNS,
+    NEAREST_GYM,
+    best_first,
+    mart_of,
+    mart_with_boundaries,
+)
+from walkshed.plans.models.staging import Models, with_geography
+from walkshed.sources.scratch import output_folder
 from walkshed.sources.table import Table
 
 CLUSTER_KEY = ("state", "county", "opportunity_tier")
 
 
-def mart_with_boundaries(models: Models) -> DataFrame:
-    """The mart as it is stored: with each area's boundary text and parsed boundary."""
-    return build_mart(materialize(models.demand), models.gyms, models.rules)
-
-
 def national_mart(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
@@ -33,18 +34,16 @@ def national_mart(
     return result(table.read(), *MART_COLUMNS)
 
 
-def write_clustered(table: Table, mart: DataFrame) -> Table:
-    """Store a mart in a folder per state, with the files sorted by county and tier.
+def clustered(mart: DataFrame) -> DataFrame:
+    """Arrange a mart for a ``state_folder`` per state, with files sorted by county and tier.
 
     The id ends the sort key, so that a very large county spreads over several files. The state is
     also kept as a column, because a folder name cannot tell empty text from null.
     """
-    rows = mart.withColumn("state_folder", F.col("state"))
-    return table.replace(
-        rows.repartitionByRange(*CLUSTER_KEY, AREA_ID).sortWithinPartitions(
-            "state_folder", *CLUSTER_KEY, AREA_ID
-        ),
-        partition_by=["state_folder"],
+    return (
+        mart.repartitionByRange(*CLUSTER_KEY, AREA_ID)
+        .withColumn("state_folder", F.col("state"))
+        .sortWithinPartitions("state_folder", *CLUSTER_KEY, AREA_ID)
     )
 
 
@@ -63,7 +62,9 @@ def mart_clustered_write(
 ) -> DataFrame:
     """Store the mart as ``clustered_mart``, laid out for regional readers, and list its clusters."""
     table = Table(spark, output_folder(spark, output_dir), "clustered_mart")
-    write_clustered(table, mart_with_boundaries(Models(spark, source_dir, rules=rules)))
+    models = Models(spark, source_dir, rules=rules)
+    arranged = clustered(models.with_boundary_text(mart_of(models)))
+    table.replace(with_geography(arranged), partition_by=["state_folder"])
     return (
         table.read()
         .groupBy(*CLUSTER_KEY)

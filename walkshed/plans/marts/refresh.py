@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from walkshed.config import AREA_ID, MILE_M, PLACE_ID
 from walkshed.functions import scoring
 from walkshed.functions.scoring import REACHABLE, WALKABLE
-from walkshed.operators.frames import latest_per_key, result
-from walkshed.operators.proximity import POINT, PointIndex, Within
+from walkshed.functions.sphere import POINT
+from walkshed.operators.concurrency import materialize_while, side_by_side
+from walkshed.operators.frames import latest_per_key, result, union_all
+from walkshed.operators.point_index import PointIndex
+from walkshed.operators.radius import Within, with_totals
 from walkshed.plans.loads.demographics import newest_revisions
 from walkshed.plans.loads.places import CHANGE_ORDER, valid_changes
 from walkshed.plans.models.mart import (
@@ -19,7 +22,6 @@ from walkshed.plans.models.mart import (
     NEAREST_GYM,
     build_mart,
     index_gyms,
-    rate_areas,
     with_gym_access,
 )
 from walkshed.plans.models.staging import (
@@ -69,13 +71,16 @@ def mart_incremental_refresh(
     models = Models(spark, source_dir)
     mart, gyms = (Table(spark, output_dir, name) for name in ("current_mart", "current_gyms"))
     if not mart.exists():
-        gyms.replace(models.gyms.select(*_GYM_COLUMNS))
-        mart.replace(build_mart(models.areas, gyms.read()), gyms_version=gyms.version)
+        areas, index = materialize_while(
+            models.areas, lambda: index_gyms(gyms.replace(models.gyms.select(*_GYM_COLUMNS)).read())
+        )
+        mart.replace(build_mart(areas, index), gyms_version=gyms.version)
 
     stored, old_gyms = mart.read(), gyms.read(mart.manifest().notes["gyms_version"])
-    new_gyms = gyms.replace(current_gyms(models)).read()
-    figures = materialize(current_demographics(models).where("total_population > 0"))
-
+    figures, new_gyms = materialize_while(
+        current_demographics(models).where("total_population > 0"),
+        lambda: gyms.replace(current_gyms(models)).read(),
+    )
     entering = _locate(models, figures.join(stored, AREA_ID, "left_anti"))
     access = _refreshed_access(stored, entering, old_gyms, new_gyms)
     refreshed = score_demand(access, figures).withColumns(scoring.standing_columns())
@@ -104,15 +109,14 @@ def _refreshed_access(
     """
     moves = _differing(new_gyms, old_gyms, PLACE_ID).union(_differing(old_gyms, new_gyms, PLACE_ID))
     known = stored.select(*_LOCATION_COLUMNS, *_ACCESS_COLUMNS)
-    areas = materialize(
-        PointIndex.of_spots(moves, MILE_M)
-        .with_totals(known, {"moves": Within(MILE_M)})
-        .unionByName(entering, allowMissingColumns=True)
-    )
+
+    def near_moves() -> DataFrame:
+        marked = with_totals(known, PointIndex.of_spots(moves, MILE_M), {"moves": Within(MILE_M)})
+        return materialize(union_all([marked, entering], allow_missing=True))
+
+    areas, index = side_by_side(stored.sparkSession, near_moves, lambda: index_gyms(new_gyms))
     still_valid = F.expr(f"(moves = 0 AND {REACHABLE} > 0) IS TRUE")
-    searched = with_gym_access(
-        areas.where(~still_valid).select(*_LOCATION_COLUMNS), index_gyms(new_gyms)
-    )
+    searched = with_gym_access(areas.where(~still_valid).select(*_LOCATION_COLUMNS), index)
     return areas.where(still_valid).drop("moves").unionByName(searched)
 
 
@@ -127,10 +131,20 @@ def _differing(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 def mart_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the areas that the feeds add, remove, or move to another tier, rating or flag."""
     models = Models(spark, source_dir)
-    centroids = materialize(models.centroids)
-    before = materialize(score_demand(centroids, models.demographics))
-    after = materialize(score_demand(centroids, current_demographics(models)))
-    return compare_marts(rate_areas(before, models.gyms), rate_areas(after, current_gyms(models)))
+    centroids, old_gyms, new_gyms = side_by_side(
+        spark,
+        lambda: materialize(models.centroids),
+        lambda: index_gyms(models.gyms, nearest=False),
+        lambda: index_gyms(current_gyms(models), nearest=False),
+    )
+
+    def mart(gyms: PointIndex, figures: DataFrame) -> DataFrame:
+        counted = with_gym_access(gyms.origins_with_targets(centroids), gyms)
+        return score_demand(counted, figures).withColumns(scoring.standing_columns())
+
+    return compare_marts(
+        mart(old_gyms, models.demographics), mart(new_gyms, current_demographics(models))
+    )
 
 
 def compare_marts(old: DataFrame, new: DataFrame) -> DataFrame:

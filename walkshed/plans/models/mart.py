@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from walkshed.config import AREA_ID, PLACE_ID, RULES, Rules
 from walkshed.functions import scoring
 from walkshed.functions.scoring import REACHABLE, WALKABLE
-from walkshed.operators.proximity import PointIndex, Within
-from walkshed.plans.models.staging import DEMAND_COLUMNS
+from walkshed.operators.concurrency import materialize_while
+from walkshed.operators.nearest import with_nearest
+from walkshed.operators.point_index import PointIndex
+from walkshed.operators.radius import Within, with_totals
+from walkshed.plans.models.staging import DEMAND_COLUMNS, Models, with_geography
 
 METERS = "distance_to_nearest_gym_meters"
 MILES = "distance_to_nearest_gym_miles"
@@ -46,41 +49,45 @@ def gym_counts(rules: Rules = RULES) -> dict[str, Within]:
     return {WALKABLE: Within(rules.walk_m), REACHABLE: Within(rules.reach_m)}
 
 
-def with_gym_counts(areas: DataFrame, gyms: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """Add the numbers of walkable and of reachable gyms."""
-    return PointIndex.of_spots(gyms, rules.reach_m).with_totals(areas, gym_counts(rules))
+def index_gyms(
+    gyms: DataFrame, rules: Rules = RULES, by: Sequence[str] = (), nearest: bool = True
+) -> PointIndex:
+    """The gyms, ready to be counted and, unless declined, to be searched for the ``nearest``.
 
-
-def index_gyms(gyms: DataFrame, rules: Rules = RULES, by: Sequence[str] = ()) -> PointIndex:
-    """The gyms, ready for ``with_gym_access``."""
-    return PointIndex.of_spots(gyms, rules.reach_m, by, details=list(NEAREST_GYM))
+    That search costs the most, and no rating, score or tier depends on it.
+    """
+    return PointIndex.of_spots(gyms, rules.reach_m, by, details=list(NEAREST_GYM) if nearest else ())
 
 
 def with_gym_access(areas: DataFrame, gyms: PointIndex, rules: Rules = RULES) -> DataFrame:
-    """Add the gym counts, and the nearest gym at any distance."""
+    """Add the gym counts to stored areas, and the nearest gym if the index is made for that."""
+    if not gyms.details:
+        return with_totals(areas, gyms, gym_counts(rules))
     return (
-        gyms.with_nearest(areas, gym_counts(rules))
+        with_nearest(areas, gyms, gym_counts(rules))
         .withColumnsRenamed({**NEAREST_GYM, "distance_meters": METERS})
         .withColumn(MILES, scoring.miles(METERS))
     )
 
 
-def build_mart(
-    areas: DataFrame, gyms: DataFrame, rules: Rules = RULES, by: Sequence[str] = ()
-) -> DataFrame:
+def build_mart(areas: DataFrame, gyms: PointIndex, rules: Rules = RULES) -> DataFrame:
     """Add gym access, rating, score and tier to stored, scored areas.
 
-    With ``by``, each group is a mart of its own. A mart without any gym has no rows.
+    If the gyms are indexed by group, each group is a mart of its own. A mart without any gym has
+    no rows.
     """
-    index = index_gyms(gyms, rules, by)
-    with_access = with_gym_access(index.origins_with_targets(areas), index, rules)
+    with_access = with_gym_access(gyms.origins_with_targets(areas), gyms, rules)
     return with_access.withColumns(scoring.standing_columns(rules))
 
 
-def rate_areas(
-    areas: DataFrame, gyms: DataFrame, rules: Rules = RULES, by: Sequence[str] = ()
-) -> DataFrame:
-    """The mart without the nearest gym, which no rating or score needs and which costs the most."""
-    index = PointIndex.of_spots(gyms, rules.reach_m, by)
-    counted = index.with_totals(index.origins_with_targets(areas), gym_counts(rules))
-    return counted.withColumns(scoring.standing_columns(rules))
+def mart_of(models: Models, nearest: bool = True) -> DataFrame:
+    """The mart of the models' areas and gyms, with centroids but no boundaries."""
+    areas, gyms = materialize_while(
+        models.areas, lambda: index_gyms(models.gyms, models.rules, nearest=nearest)
+    )
+    return build_mart(areas, gyms, models.rules)
+
+
+def mart_with_boundaries(models: Models) -> DataFrame:
+    """The mart as it is stored: with each area's boundary text and parsed boundary."""
+    return with_geography(models.with_boundary_text(mart_of(models)))

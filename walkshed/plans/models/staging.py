@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,8 @@ from pyspark.sql import functions as F
 
 from walkshed.config import AREA_ID, PLACE_ID, RULES, Region, Rules
 from walkshed.functions import geojson, places, scoring
-from walkshed.operators.frames import spread
+from walkshed.operators.frames import attach, spread
 from walkshed.sources.reader import Sources
-from walkshed.sources.scratch import materialize
 
 CODE_COLUMNS = ("state_fips", "county_fips", "tract_code", "block_group")
 FIGURE_COLUMNS = (
@@ -58,6 +58,15 @@ def stage_boundaries(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_geography(areas: DataFrame) -> DataFrame:
+    """Add the ``geography`` to areas that have their boundary text and centroid.
+
+    Reading the text again at the end costs less than carrying parsed shapes through the joins.
+    """
+    shape = f"IF(longitude IS NULL, NULL, {geojson.read_shape('geometry_json')})"
+    return areas.withColumn("geography", F.expr(shape))
+
+
 def stage_demographics(
     age: DataFrame, income: DataFrame, employment: DataFrame, rules: Rules = RULES
 ) -> DataFrame:
@@ -95,29 +104,36 @@ def score_demand(boundaries: DataFrame, demographics: DataFrame, rules: Rules =
     return boundaries.join(populated, AREA_ID).withColumns(scoring.demand_columns(rules))
 
 
+@dataclass(frozen=True)
 class Models:
-    """The staged sources, for one region or for everywhere.
+    """The staged sources, for one region or for everywhere. Nothing is computed until it is used.
 
     Repeated source rows count once, unless they are kept so that the checks can find them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source_dir: str,
-        region: Region | None = None,
-        rules: Rules = RULES,
-        keep_repeats: bool = False,
-    ) -> None:
-        self.sources = Sources(spark, source_dir)
-        self.region = region
-        self.rules = rules
-        self.keep_repeats = keep_repeats
+    spark: SparkSession
+    source_dir: str
+    region: Region | None = None
+    rules: Rules = RULES
+    keep_repeats: bool = False
+    counties: DataFrame | None = None
+
+    def in_counties(self, counties: DataFrame) -> Models:
+        """These models with only the areas of a table of ``state`` and ``county``."""
+        return replace(self, counties=counties)
+
+    @cached_property
+    def sources(self) -> Sources:
+        """The source tables."""
+        return Sources(self.spark, self.source_dir)
 
     @cached_property
     def raw_boundaries(self) -> DataFrame:
         """The region's source rows, dealt out for parsing."""
-        return spread(self._boundary_scan, AREA_ID)
+        raw = spread(self._boundary_scan, AREA_ID)
+        if self.counties is None:
+            return raw
+        return attach(raw, self.counties, ["state", "county"], "left_semi")
 
     @cached_property
     def boundaries(self) -> DataFrame:
@@ -171,17 +187,22 @@ class Models:
 
     @cached_property
     def areas(self) -> DataFrame:
-        """The populated areas, scored, with only their centroids; computed once."""
-        return materialize(score_demand(self.centroids, self.demographics, self.rules))
+        """The populated areas, scored, with only their centroids."""
+        return score_demand(self.centroids, self.demographics, self.rules)
 
     @cached_property
     def residents(self) -> DataFrame:
-        """The populated areas with centroid, residents and prime-age cohort; computed once."""
+        """The populated areas with centroid, residents and prime-age cohort."""
         figures = scoring.census_figures(self.rules)
         age = self.sources.read("census_age").select(
             AREA_ID, *(figures[name].alias(name) for name in ("total_population", "pop_age_18_54"))
         )
-        return materialize(self.centroids.join(age.where("total_population > 0"), AREA_ID))
+        return self.centroids.join(age.where("total_population > 0"), AREA_ID)
+
+    def with_boundary_text(self, areas: DataFrame) -> DataFrame:
+        """Add each area's ``geometry_json``."""
+        texts = self.raw_boundaries.selectExpr(AREA_ID, "geometry AS geometry_json")
+        return areas.join(texts.dropDuplicates([AREA_ID]).hint("merge"), AREA_ID)
 
     @cached_property
     def _boundary_scan(self) -> DataFrame:

@@ -84,16 +84,17 @@ def feed_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show when each field of the place feed, two levels deep, was seen with each JSON type."""
 
     def field(path: str, value: str) -> str:
-        return f"named_struct('path', {path}, 'json_type', {json_type(value)})"
+        return f"named_struct('path', {path}, 'schema', schema_of_variant({value}))"
 
     nested = f"transform({members('top.value')}, sub -> {{}})".format(
         field("concat(top.key, '.', sub.key)", "sub.value")
     )
-    fields = f"""array_distinct(flatten(transform({members("doc")},
-        top -> concat(array({field("top.key", "top.value")}), coalesce({nested}, array())))))"""
+    fields = f"""flatten(transform({members("doc")},
+        top -> concat(array({field("top.key", "top.value")}), coalesce({nested}, array()))))"""
+    typed = f"named_struct('path', f.path, 'json_type', {json_type('f.schema')})"
     return (
         json_lines(spread(Sources(spark, source_dir).read("place_feed"), "line_id"))
-        .selectExpr("loaded_at", f"inline({fields})")
+        .selectExpr("loaded_at", f"inline(array_distinct(transform({fields}, f -> {typed})))")
         .where("json_type IS NOT NULL")
         .groupBy("path", "json_type")
         .agg(

@@ -13,7 +13,7 @@ from walkshed.config import PLACE_ID
 from walkshed.operators.checks import Check, ChecksFailed, failing_records, run_checks
 from walkshed.operators.frames import union_all
 from walkshed.plans.models.expectations import MODELS, declared_checks
-from walkshed.plans.models.mart import rate_areas
+from walkshed.plans.models.mart import build_mart, index_gyms
 from walkshed.plans.models.staging import CODE_COLUMNS, Models, score_demand
 from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
@@ -98,12 +98,16 @@ def _build(spark: SparkSession, source_dir: str, names: Collection[str]) -> dict
     models = Models(spark, source_dir, keep_repeats=True)
     boundaries = cache(lambda: materialize(boundaries_for_checks(models)))
     demand = cache(lambda: materialize(score_demand(boundaries(), models.demographics)))
+
+    def mart() -> DataFrame:
+        return build_mart(demand(), index_gyms(models.gyms.dropDuplicates([PLACE_ID]), nearest=False))
+
     builders = {
         "boundaries": boundaries,
         "demographics": lambda: models.demographics,
         "places": lambda: models.places,
         "gyms": lambda: models.gyms,
         "demand": demand,
-        "mart": lambda: rate_areas(demand(), models.gyms.dropDuplicates([PLACE_ID])),
+        "mart": mart,
     }
     return {name: builders[name]() for name in names}

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from walkshed.config import AREA_ID, HALF_MILE_M, HIGH_OPPORTUNITY, PLACE_ID
 from walkshed.functions.places import is_located
+from walkshed.functions.sphere import HAS_POINT, POINT
 from walkshed.operators.components import connected_components
+from walkshed.operators.concurrency import materialize_while
 from walkshed.operators.frames import result, with_group_totals
 from walkshed.operators.linkage import chain_groups
-from walkshed.operators.proximity import POINT
-from walkshed.plans.models.mart import rate_areas
+from walkshed.plans.models.mart import build_mart, index_gyms
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import materialize
 
@@ -21,9 +22,11 @@ SAME_PLACE_M = 50
 def opportunity_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     """Join high-opportunity areas that share a boundary position into zones, and size each zone."""
     models = Models(spark, source_dir)
-    areas = materialize(models.demand.drop("geometry_json"))
+    areas, gyms = materialize_while(
+        models.demand.drop("geometry_json"), lambda: index_gyms(models.gyms, nearest=False)
+    )
     members = materialize(
-        rate_areas(areas.where("longitude IS NOT NULL"), models.gyms)
+        build_mart(areas.where(HAS_POINT), gyms)
         .where(F.col("opportunity_tier") == HIGH_OPPORTUNITY)
         .select(AREA_ID, "total_population", "opportunity_score")
     )

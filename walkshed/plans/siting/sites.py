@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from walkshed.config import AREA_ID, HALF_MILE_M
 from walkshed.functions import sphere
 from walkshed.functions.areas import code
+from walkshed.functions.sphere import HAS_POINT, POINT
+from walkshed.operators.concurrency import materialize_while
 from walkshed.operators.frames import top_per_key, union_all
 from walkshed.operators.median_point import median_points
-from walkshed.operators.proximity import POINT, PointIndex, Within
-from walkshed.plans.models.mart import rate_areas
+from walkshed.operators.point_index import PointIndex
+from walkshed.operators.radius import Within, with_totals
+from walkshed.plans.models.mart import mart_of
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import materialize
 
@@ -27,12 +30,12 @@ def greedy_site_selection(spark: SparkSession, source_dir: str, count: int = 5)
     if count < 1:
         raise ValueError("count must be at least 1")
     models = Models(spark, source_dir)
-    sites = models.residents.where("longitude IS NOT NULL").select(
-        AREA_ID, code("county"), *POINT, "total_population"
+    sites, gyms = materialize_while(
+        models.residents.select(AREA_ID, code("county"), *POINT, "total_population"),
+        lambda: PointIndex.of_spots(models.gyms, HALF_MILE_M),
     )
-    gyms = PointIndex.of_spots(models.gyms, HALF_MILE_M)
     at_first = unserved = PointIndex.of_spots(
-        gyms.with_totals(sites, {"gyms": Within(HALF_MILE_M)}).where("gyms = 0"),
+        with_totals(sites, gyms, {"gyms": Within(HALF_MILE_M)}).where("gyms = 0"),
         HALF_MILE_M,
         by=_COUNTY,
         weights={"residents": "total_population"},
@@ -45,7 +48,7 @@ def greedy_site_selection(spark: SparkSession, source_dir: str, count: int = 5)
     served = F.expr(f"county_code = pick_county AND {to_pick} <= {HALF_MILE_M}")
     picks = []
     for pick_no in range(1, count + 1):
-        offers = unserved.with_totals(sites, gains).where("population_gained > 0")
+        offers = with_totals(sites, unserved, gains).where("population_gained > 0")
         best = top_per_key(offers, _COUNTY, [F.desc("population_gained"), AREA_ID], 1, "pick_no")
         picks.append(materialize(best.withColumn("pick_no", F.lit(pick_no).cast("bigint"))))
         chosen = union_all(picks).selectExpr(
@@ -57,8 +60,7 @@ def greedy_site_selection(spark: SparkSession, source_dir: str, count: int = 5)
 
 def county_best_site(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find in each county the point that is closest on average to its underserved residents."""
-    models = Models(spark, source_dir)
-    candidates = models.areas.where("is_high_demand_area AND longitude IS NOT NULL")
-    underserved = rate_areas(candidates, models.gyms).where("is_underserved")
+    mart = mart_of(Models(spark, source_dir), nearest=False)
+    underserved = mart.where(f"is_underserved AND {HAS_POINT}")
     points = materialize(underserved.select(code("county"), *POINT, "total_population"))
     return median_points(points, _COUNTY, "total_population").withColumnRenamed("points", "areas")

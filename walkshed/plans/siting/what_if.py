@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from walkshed.config import AREA_ID, HALF_MILE_M, MILE_M, RULES
 from walkshed.functions import scoring
 from walkshed.functions.scoring import REACHABLE, WALKABLE
+from walkshed.functions.sphere import HAS_POINT
 from walkshed.operators.frames import union_all
-from walkshed.operators.proximity import PointIndex, Within
+from walkshed.operators.point_index import PointIndex
+from walkshed.operators.radius import Within, with_totals
 from walkshed.operators.settings import as_constant, in_passes
-from walkshed.plans.models.mart import rate_areas
+from walkshed.plans.models.mart import mart_of
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import materialize
 
@@ -20,6 +22,7 @@ def scenario_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how areas move between tiers under each row of ``score_scenarios``."""
     models = Models(spark, source_dir)
     scenarios = models.sources.read("score_scenarios")
+    areas = materialize(models.areas)
 
     def retier(batch: list[Row]) -> DataFrame:
         """One join at the widest radius counts the gyms for all these scenarios."""
@@ -29,7 +32,7 @@ def scenario_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
         gyms = PointIndex.of_spots(models.gyms, radii[-1])
         demand = scoring.demand_score("cohort_weight", "income_weight", "employed_weight")
         return (
-            gyms.with_totals(gyms.origins_with_targets(models.areas), counts)
+            with_totals(gyms.origins_with_targets(areas), gyms, counts)
             .withColumn("base_tier", scoring.opportunity_tier(walkable=f"{by_radius}[{HALF_MILE_M}]"))
             .select("*", F.inline(as_constant(batch, scenarios.schema)))
             .withColumns({"demand": demand, "gyms": F.expr(f"{by_radius}[walk_radius_m]")})
@@ -50,8 +53,7 @@ def scenario_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def new_site_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Work out, for every area alone, whom one new gym at its centroid would serve."""
-    models = Models(spark, source_dir)
-    sites = materialize(rate_areas(models.areas.where("longitude IS NOT NULL"), models.gyms))
+    sites = materialize(mart_of(Models(spark, source_dir), nearest=False).where(HAS_POINT))
     # An underserved area is lifted by a walkable gym, or by any gym that ends its thin supply.
     one_short = f"{REACHABLE} = {RULES.thin_supply_gyms}"
     weights = {
@@ -68,14 +70,10 @@ def new_site_impact(spark: SparkSession, source_dir: str) -> DataFrame:
         "by_walk": Within(HALF_MILE_M, "lifted_by_walk"),
         "by_reach": Within(MILE_M, "lifted_by_reach"),
     }
-    return (
-        PointIndex.of_spots(sites, MILE_M, weights=weights)
-        .with_totals(sites, totals)
-        .selectExpr(
-            AREA_ID,
-            "population_within_1_mile",
-            "newly_walkable_population",
-            "double(demand) AS newly_walkable_demand",
-            "by_walk + by_reach AS underserved_resolved",
-        )
+    return with_totals(sites, PointIndex.of_spots(sites, MILE_M, weights=weights), totals).selectExpr(
+        AREA_ID,
+        "population_within_1_mile",
+        "newly_walkable_population",
+        "double(demand) AS newly_walkable_demand",
+        "by_walk + by_reach AS underserved_resolved",
     )

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from walkshed.config import AREA_ID, HALF_MILE_M, MILE_M, PLACE_ID
 from walkshed.functions import places, scoring
 from walkshed.functions.scoring import REACHABLE, WALKABLE
+from walkshed.functions.sphere import POINT
+from walkshed.operators.concurrency import materialize_while
 from walkshed.operators.merge import newer_rows
 from walkshed.operators.ordered import with_previous
-from walkshed.operators.proximity import POINT, PointIndex, Within
+from walkshed.operators.point_index import PointIndex
+from walkshed.operators.radius import Within, pairs_in_reach, with_totals
 from walkshed.plans.loads.places import CHANGE_ORDER, FeedTables, valid_changes
-from walkshed.plans.models.mart import with_gym_counts
+from walkshed.plans.models.mart import index_gyms, with_gym_access
 from walkshed.plans.models.staging import Models
 from walkshed.sources.reader import Sources
 from walkshed.sources.scratch import materialize, output_folder
@@ -60,7 +63,7 @@ def stream_gym_change_impact(
             .where(F.expr("op = 'upsert'") & places.is_located() & places.is_fitness())
             .select("line_id", PLACE_ID, places.is_closed().alias("is_closed"), *POINT)
         )
-        pairs = areas.pairs(impact.unseen(materialize(changes), ["line_id"]))
+        pairs = pairs_in_reach(impact.unseen(materialize(changes), ["line_id"]), areas)
         impact.append(pairs.select("line_id", AREA_ID, PLACE_ID, "is_closed", "distance_meters"))
 
     follow(models.sources, "place_feed", f"{impact.path}/progress", locate, pace)
@@ -80,8 +83,12 @@ def stream_radius_counts(
     models = Models(spark, source_dir)
     rating = {"accessibility_rating": scoring.accessibility_rating()}
     if not counts.exists():
-        points.replace(models.gyms.selectExpr(PLACE_ID, *_BEFORE_ALL_CHANGES, *POINT))
-        counted = with_gym_counts(models.residents.select(AREA_ID, *POINT), points.read())
+        snapshot = models.gyms.selectExpr(PLACE_ID, *_BEFORE_ALL_CHANGES, *POINT)
+        areas, gyms = materialize_while(
+            models.residents.select(AREA_ID, *POINT),
+            lambda: index_gyms(points.replace(snapshot).read(), nearest=False),
+        )
+        counted = with_gym_access(areas, gyms)
         counts.replace(counted.withColumns(rating), points_version=points.version)
 
     def apply(batch: DataFrame) -> None:
@@ -97,9 +104,9 @@ def stream_radius_counts(
             before.join(winners, PLACE_ID, "left_semi").selectExpr(*POINT, "-1 AS step")
         )
         steps = {"walk_step": Within(HALF_MILE_M, "step"), "reach_step": Within(MILE_M, "step")}
+        index = PointIndex.of_spots(moves, MILE_M, weights={"step": "step"})
         moved = (
-            PointIndex.of_spots(moves, MILE_M, weights={"step": "step"})
-            .with_totals(counts.read(), steps)
+            with_totals(counts.read(), index, steps)
             .where("walk_step != 0 OR reach_step != 0")
             .selectExpr(
                 AREA_ID,
