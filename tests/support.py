@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from walkshed.sources.schemas import SCHEMAS
 
@@ -26,13 +31,27 @@ def run_sql(sql: str, source_dir: str | Path) -> list[dict]:
         return [dict(zip(found.columns, row)) for row in found.fetchall()]
 
 
-def rows_of(frame: DataFrame) -> list[dict]:
-    return [row.asDict(recursive=True) for row in frame.collect()]
+def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    schema = StructType.fromDDL(ddl)
+    table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
 
 
-def keyed(frame: DataFrame, key: str) -> dict:
+def final_plan(rows: DataFrame) -> str:
+    """The plan that the rows were in the end computed with."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+def rows_of(found: DataFrame) -> list[dict]:
+    return [row.asDict(recursive=True) for row in found.collect()]
+
+
+def keyed(found: DataFrame, key: str) -> dict:
     """The rows by a key that must not repeat."""
-    rows = rows_of(frame)
+    rows = rows_of(found)
     by_key = {row[key]: row for row in rows}
     assert len(by_key) == len(rows)
     return by_key
