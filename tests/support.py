@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from walkshed.sources.schemas import SCHEMAS
+from walkshed.sources.table import Table
 
 EARTH_RADIUS_M = 6_371_008.8
 
@@ -45,6 +49,29 @@ def final_plan(rows: DataFrame) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stop_at(table_name: str, write: int = 1) -> Iterator[None]:
+    """Crash the job just before that write to that table would become visible."""
+    publish, writes = Table.publish, count(1)
+
+    def publish_or_stop(table, manifest):
+        if table.path.endswith(f"/{table_name}") and next(writes) == write:
+            raise Stopped(table_name)
+        return publish(table, manifest)
+
+    with patch.object(Table, "publish", publish_or_stop):
+        yield
+
+
+def rows_in_file_order(folder: str) -> list[dict]:
+    files = sorted(Path(folder).glob("*.parquet"))
+    return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+
+
 def rows_of(found: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in found.collect()]
 

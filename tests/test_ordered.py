@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, frame, keyed
 from walkshed.operators.frames import latest_per_key, with_group_totals
-from walkshed.operators.ordered import exact_quantiles, running_total, with_next, with_previous, with_rank
+from walkshed.operators.ordered import (
+    exact_quantiles,
+    running_total,
+    with_next,
+    with_previous,
+    with_rank,
+)
 
 
 @pytest.fixture

@@ -13,7 +13,6 @@ from tests.builders import place
 from tests.support import assert_same_rows, frame
 from walkshed.operators.concurrency import materialize_while
 from walkshed.plans.models.views import gym_directory
-from walkshed.sources import table as table_module
 from walkshed.sources.csv_export import CsvExport
 from walkshed.sources.files import Folder
 from walkshed.sources.reader import Sources

@@ -63,8 +63,8 @@ _FIELD_OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in the given session or a new one, and return the exit status."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("walkshed").setLevel(logging.INFO)
@@ -72,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         for subject, jobs in SUBJECTS.items():
             print(subject, *(f"  {job.__name__:33}{summary(job)}" for job in jobs), sep="\n")
         return 0
-    spark = get_session(options.get("master"))
+    spark = spark or get_session(options.get("master"))
     try:
         with scratch_scope():
             (_maintain if options["command"] == "table" else _run)(spark, options)
