@@ -149,10 +149,10 @@ def _revisions(draw: random.Random, ids: list[str]) -> list[dict]:
         # The first of these times does not exist on clocks that go forward for summer.
         loaded = datetime(2024, 3, 10, 2, 30) + timedelta(days=7 * (n // 4))
         updated = loaded - draw.choice([timedelta(d, microseconds=m) for d in (0, 7, 98) for m in (0, 1)])
-        area_id = draw.choice([ids[0], draw.choice(ids), draw.choice([None, "999999999999", *ids])])
+        area_id = draw.choice([ids[0], draw.choice(ids), draw.choice([None, None, *ids])])
         when = None if n % 31 == 30 else updated.isoformat()
         rows.append(revision(n, area_id, when, loaded.isoformat(), **_figures(draw)))
-    return rows + rows[::11]
+    return [*rows, *rows[::11], revision(900, "999999999999", "2024-06-01")]
 
 
 def _feed(draw: random.Random, places: list[dict]) -> list[dict]:

@@ -29,6 +29,8 @@ Totals = Mapping[str, Within]
 
 def with_totals(origins: DataFrame, index: PointIndex, totals: Totals) -> DataFrame:
     """Add one column per total; 0 for an origin with nothing in reach or with no point."""
+    if not totals:
+        return origins
     found = in_reach(spots_of(origins, index), index, totals)
     per_spot = found.groupBy(*index.spot_key).agg(*sums(totals))
     return zero_filled(attach(origins, per_spot, index.spot_key), totals)
