@@ -120,7 +120,9 @@ def feed_line(line_id: int, payload: str | None, file_name: str = "changes.jsonl
 
 def change(line_id: int, day: int, changed: dict | str) -> dict:
     """A line that upserts a place, or deletes an id, as of a day in January."""
-    body = {"id": changed, "op": "delete"} if isinstance(changed, str) else {**changed, "op": "upsert"}
+    body = {"id": changed, "op": "delete"} if isinstance(changed, str) else {
+        **changed, "op": "upsert"
+    }
     return feed_line(line_id, json.dumps({**body, "updated_at": f"2025-01-{day:02d}T12:00:00Z"}))
 
 

@@ -30,14 +30,18 @@ def run_sql(sql: str, source_dir: str | Path) -> list[dict]:
         for table in SCHEMAS:
             path = Path(source_dir) / f"{table}.parquet"
             if path.exists():
-                db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+                db.read_parquet(
+                    str(path / "*.parquet" if path.is_dir() else path)
+                ).create_view(table)
         found = db.sql(sql)
         return [dict(zip(found.columns, row)) for row in found.fetchall()]
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
     schema = StructType.fromDDL(ddl)
-    table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], to_arrow_schema(schema))
+    table = pa.Table.from_pylist(
+        [dict(zip(schema.names, r)) for r in rows], to_arrow_schema(schema)
+    )
     return spark.createDataFrame(table, schema)
 
 
@@ -107,7 +111,9 @@ def assert_same_rows(
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
         assert list(got) == list(wanted), f"columns {list(got)}, expected {list(wanted)}"
-        wrong = {name: (got[name], wanted[name]) for name in got if not same(got[name], wanted[name])}
+        wrong = {
+            name: (got[name], wanted[name]) for name in got if not same(got[name], wanted[name])
+        }
         assert not wrong, f"(got, expected) {wrong} in {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
@@ -117,7 +123,9 @@ def distances(origins, targets) -> np.ndarray:
     a = np.array(origins, dtype=float).reshape(-1, 1, 2)
     b = np.array(targets, dtype=float).reshape(1, -1, 2)
     half = np.sin(np.radians(b - a) / 2) ** 2
-    spread = half[..., 1] + np.cos(np.radians(a[..., 1])) * np.cos(np.radians(b[..., 1])) * half[..., 0]
+    spread = half[..., 1] + np.cos(np.radians(a[..., 1])) * np.cos(
+        np.radians(b[..., 1])
+    ) * half[..., 0]
     return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(spread, 1)))
 
 

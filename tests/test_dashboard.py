@@ -2,6 +2,7 @@
 
 import csv
 import math
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,13 +10,19 @@ import numpy as np
 import pytest
 
 from tests.builders import area, area_tables, place
-from tests.support import frame, keyed, rows_of, run_sql
-from walkshed.config import Filters
+from tests.support import assert_same_rows, frame, keyed, rows_of, run_sql
+from walkshed.config import CITY, Filters
 from walkshed.plain_sql import statement
 from walkshed.plans.dashboard.export import opportunity_csv_export
 from walkshed.plans.dashboard.layers import area_labels, choropleth_layer
 from walkshed.plans.dashboard.refresh import city_dashboard_refresh
-from walkshed.plans.dashboard.summaries import approx_score_percentiles, summarise_tiers
+from walkshed.plans.dashboard.selection import top_opportunities
+from walkshed.plans.dashboard.summaries import (
+    approx_score_percentiles,
+    summarise_tiers,
+    tier_summary,
+)
+from walkshed.plans.marts.national import national_mart
 from walkshed.sources.csv_export import CsvExport
 from walkshed.sources.table import Table
 
@@ -28,11 +35,22 @@ STOPS = {
 
 
 def test_mean_scores_round_half_to_even_exactly(spark):
-    scores = {"down": ["2", "3"], "up": ["3", "4"], "barely": ["2.50001", *["2.5"] * 40], "minus": ["-1.5"]}
+    scores = {
+        "down": ["2", "3"],
+        "up": ["3", "4"],
+        "barely": ["2.50001", *["2.5"] * 40],
+        "minus": ["-1.5"],
+    }
     rows = [(tier, 1, Decimal(score)) for tier, values in scores.items() for score in values]
-    shown = frame(spark, rows, "opportunity_tier string, total_population long, opportunity_score decimal(31, 5)")
+    shown = frame(
+        spark,
+        rows,
+        "opportunity_tier string, total_population long, opportunity_score decimal(31, 5)",
+    )
 
-    found = {row.opportunity_tier: row.avg_opportunity_score for row in summarise_tiers(shown).collect()}
+    found = {
+        row.opportunity_tier: row.avg_opportunity_score for row in summarise_tiers(shown).collect()
+    }
     assert found == {"down": 2, "up": 4, "barely": 3, "minus": -2}
 
 
@@ -50,9 +68,13 @@ def test_choropleth_blends_the_stops(spark, request, folder, out):
     source = request.getfixturevalue(folder)
     found = rows_of(choropleth_layer(spark, source, out))
     shown = {row[AREA_ID]: row for row in run_sql(statement("shown_areas"), source)}
-    domains = {r["metric"]: (r["vmin"], r["vmax"]) for r in run_sql(statement("colour_domains"), source)}
+    domains = {
+        r["metric"]: (r["vmin"], r["vmax"]) for r in run_sql(statement("colour_domains"), source)
+    }
 
-    assert sorted((r[AREA_ID], r["metric"]) for r in found) == sorted((a, m) for a in shown for m in STOPS)
+    assert sorted((r[AREA_ID], r["metric"]) for r in found) == sorted(
+        (a, m) for a in shown for m in STOPS
+    )
     for row in found:
         assert row["metric_value"] == float(shown[row[AREA_ID]][row["metric"]])
         position = np.interp(row["metric_value"], domains[row["metric"]], (0, 1))
@@ -63,10 +85,14 @@ def test_choropleth_blends_the_stops(spark, request, folder, out):
         assert list(bytes.fromhex(row["fill"][1:])) == pytest.approx(blend, abs=0.51)
     first = next(r for r in run_sql(statement("valid_boundaries"), source) if r[AREA_ID] in shown)
     stored = keyed(Table(spark, out, "choropleth_layer").read(), AREA_ID)
-    assert stored[first[AREA_ID]]["outline"] == [position[::-1] for position in first["parts"][0][0]]
+    assert stored[first[AREA_ID]]["outline"] == [
+        position[::-1] for position in first["parts"][0][0]
+    ]
 
 
-def test_csv_files_each_have_the_header_and_together_the_order(spark, awkward_dir, out, as_if_large):
+def test_csv_files_each_have_the_header_and_together_the_order(
+    spark, awkward_dir, out, as_if_large
+):
     opportunity_csv_export(spark, awkward_dir, out)
     files = sorted(Path(CsvExport(spark, out, "opportunities_csv").folder).glob("*.csv"))
 
@@ -115,10 +141,14 @@ def test_dashboard_tables_follow_the_filters(spark, awkward_dir, out):
     assert CsvExport(spark, f"{out}/dashboard", "opportunities_csv").read().count() == len(expected)
     assert written("gym_markers")
 
-    figures = city_dashboard_refresh(spark, awkward_dir, out, filters=Filters(tiers=()), show_gyms=False)
+    figures = city_dashboard_refresh(
+        spark, awkward_dir, out, filters=Filters(tiers=()), show_gyms=False
+    )
     assert tuple(figures.first()) == (0, -len(mart), 0, None, 0)
     assert written("area_layer") == written("gym_markers") == []
     assert len(written("filter_options")) == len({row["opportunity_tier"] for row in mart})
+    with pytest.raises(ValueError, match="is the mart of San Francisco County, CA"):
+        city_dashboard_refresh(spark, awkward_dir, out, region=replace(CITY, state="NV"))
 
 
 def test_estimated_percentiles_are_close_in_rank(spark, sample_dir):
@@ -127,8 +157,17 @@ def test_estimated_percentiles_are_close_in_rank(spark, sample_dir):
 
     assert set(found) == {"all", *(row[AREA_ID][:2] for row in shown)}
     for state, row in found.items():
-        scores = sorted(float(r["opportunity_score"]) for r in shown if state in ("all", r[AREA_ID][:2]))
+        scores = sorted(
+            float(r["opportunity_score"]) for r in shown if state in ("all", r[AREA_ID][:2])
+        )
         assert row["areas"] == len(scores)
         for name, share in {"p05": 0.05, "p50": 0.5, "p95": 0.95}.items():
             first, last = (share - 0.005) * len(scores), (share + 0.005) * len(scores)
             assert row[name] in scores[max(math.floor(first) - 1, 0) : math.ceil(last) + 1]
+
+
+def test_reports_can_read_a_stored_mart_instead_of_the_sources(spark, awkward_dir, empty_dir, out):
+    national_mart(spark, awkward_dir, out)
+    for report in (tier_summary, top_opportunities):
+        found = report(spark, empty_dir, mart_table=f"{out}/national_mart")
+        assert_same_rows(found, run_sql(statement(report.__name__), awkward_dir))

@@ -174,7 +174,9 @@ def fewest_positions(points: np.ndarray, tolerance: float) -> int:
     counts = [1]
     for end in range(1, len(points)):
         cheapest_first = sorted(range(end), key=counts.__getitem__)
-        counts.append(next(counts[s] + 1 for s in cheapest_first if strays(points, s, end) <= tolerance))
+        counts.append(
+            next(counts[s] + 1 for s in cheapest_first if strays(points, s, end) <= tolerance)
+        )
     return max(counts[-1], 4)
 
 
@@ -212,7 +214,11 @@ def signed_size(ring) -> float:
 def test_dissolve_makes_holes_and_keeps_corner_neighbours_apart(spark, land):
     drawing = ["#####.", "#...#.", "#.#.#.", "#...#.", "#####.", ".....#"]
     areas = [
-        area(f"06075{y:06d}{x}", polygon(square((x, y), 0.5)[:: (-1) ** x]), employed=900 * (c == "#"))
+        area(
+            f"06075{y:06d}{x}",
+            polygon(square((x, y), 0.5)[:: (-1) ** x]),
+            employed=900 * (c == "#"),
+        )
         for y, line in enumerate(drawing)
         for x, c in enumerate(line)
     ]
@@ -256,7 +262,9 @@ def test_dissolved_sheets_cover_the_same_surface(spark, sample_dir, monkeypatch)
 def test_walkable_share_against_dense_sampling(spark, request, folder):
     source = request.getfixturevalue(folder)
     found = keyed(walkable_area_share(spark, source), "census_block_group")
-    gyms = np.array([(g["longitude"], g["latitude"]) for g in run_sql(statement("gym_directory"), source)])
+    gyms = np.array(
+        [(g["longitude"], g["latitude"]) for g in run_sql(statement("gym_directory"), source)]
+    )
     shapes = run_sql(
         f"""FROM ({statement("valid_boundaries")})
             SEMI JOIN ({statement("scored_areas")}) USING (census_block_group)""",

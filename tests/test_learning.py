@@ -19,7 +19,9 @@ INPUTS = ["pop_age_18_54", "median_household_income", "employed_population"]
 
 def test_income_beats_the_median_on_held_out_areas(spark, sample_dir, out):
     found = pd.DataFrame(rows_of(income_imputation(spark, sample_dir, out)))
-    populated = [r for r in run_sql(statement("demographics_staging"), sample_dir) if r["total_population"]]
+    populated = [
+        r for r in run_sql(statement("demographics_staging"), sample_dir) if r["total_population"]
+    ]
     test, train = found[found.split == "test"], found[found.split == "train"]
     error = (test.predicted_income - test.actual_income).abs().mean()
 
@@ -34,23 +36,32 @@ def test_income_beats_the_median_on_held_out_areas(spark, sample_dir, out):
 
 def test_held_out_incomes_do_not_leak_into_the_model(spark, sample_dir, land):
     def predictions(source):
-        return {row[AREA_ID]: row["predicted_income"] for row in rows_of(income_imputation(spark, source))}
-
-    tables = {t: run_sql(f"FROM {t}", sample_dir)[::-1] for t in ("census_age", "census_employment")}
+        return {
+            row[AREA_ID]: row["predicted_income"]
+            for row in rows_of(income_imputation(spark, source))
+        }
+
+    tables = {
+        t: run_sql(f"FROM {t}", sample_dir)[::-1] for t in ("census_age", "census_employment")
+    }
     known = run_sql(f"FROM census_income WHERE {AREA_ID} NOT LIKE '%1'", sample_dir)
     assert predictions(land(**tables, census_income=known)) == predictions(sample_dir)
 
 
 @pytest.mark.parametrize("incomes", [[None, 5], [-7, 0, 40_000]])
 def test_income_is_positive_with_next_to_nothing_to_learn_from(spark, land, incomes):
-    areas = (area(f"06075000000{n}", income=i, cohort=None, employed=0) for n, i in enumerate(incomes))
+    areas = (
+        area(f"06075000000{n}", income=i, cohort=None, employed=0) for n, i in enumerate(incomes)
+    )
     found = rows_of(income_imputation(spark, land(**area_tables(*areas))))
     assert len(found) == len(incomes) and all(0 < row["predicted_income"] < 1e6 for row in found)
 
 
 def test_weights_are_the_least_squares_fit(spark, sample_dir):
     found = keyed(demand_weight_fit(spark, sample_dir), "state_code")
-    areas = pd.DataFrame(run_sql(statement("rated_areas"), sample_dir)).dropna(subset=["longitude", *INPUTS])
+    areas = pd.DataFrame(run_sql(statement("rated_areas"), sample_dir)).dropna(
+        subset=["longitude", *INPUTS]
+    )
 
     groups = {"all": areas, **dict(list(areas.groupby(areas[AREA_ID].str[:2])))}
     assert set(found) == set(groups)
@@ -92,7 +103,9 @@ def test_segments_are_tight_settled_and_repeatable(spark, sample_dir, out, reque
     features = areas[["pct_prime_gym_age", "median_household_income", "employed_share"]].to_numpy()
     scaled = (features - features.mean(axis=0)) / features.std(axis=0)
     labels = np.array([found[key]["segment"] - 1 for key in areas[AREA_ID]])
-    apart = np.linalg.norm(scaled[:, None] - [scaled[labels == n].mean(axis=0) for n in range(5)], axis=2)
+    apart = np.linalg.norm(
+        scaled[:, None] - [scaled[labels == n].mean(axis=0) for n in range(5)], axis=2
+    )
     own = apart[np.arange(len(labels)), labels]
 
     assert len(found) == len(areas)
@@ -105,9 +118,13 @@ def test_segments_are_tight_settled_and_repeatable(spark, sample_dir, out, reque
     assert keyed(area_segments(spark, sample_dir), AREA_ID) == found
 
 
-@pytest.mark.parametrize("incomes, segments", [([1, 2, 3, 4, 4, 250_000], 5), ([7, 7, 9], 2), ([7], 1)])
+@pytest.mark.parametrize(
+    "incomes, segments", [([1, 2, 3, 4, 4, 250_000], 5), ([7, 7, 9], 2), ([7], 1)]
+)
 def test_as_many_segments_are_used_as_the_rows_allow(spark, land, incomes, segments):
-    source = land(**area_tables(*(area(f"06075000000{n}", income=i) for n, i in enumerate(incomes))))
+    source = land(
+        **area_tables(*(area(f"06075000000{n}", income=i) for n, i in enumerate(incomes)))
+    )
     found = rows_of(area_segments(spark, source))
 
     assert {row["segment"] for row in found} == set(range(1, segments + 1))
@@ -132,5 +149,8 @@ def test_names_tell_gyms_from_other_held_out_places(spark, sample_dir, out):
     assert auc > 0.95
     assert Table(spark, out, "gym_name_model_test").read().first().auc == pytest.approx(auc)
     review = Table(spark, out, "gym_candidates")
-    listed = [r["fitness_probability"] for r in rows_in_file_order(f"{review.path}/{review.manifest().folders[0]}")]
+    listed = [
+        r["fitness_probability"]
+        for r in rows_in_file_order(f"{review.path}/{review.manifest().folders[0]}")
+    ]
     assert listed == sorted(places.fitness_probability[unlabelled], reverse=True)

@@ -29,8 +29,12 @@ def test_feed_lines_get_the_first_status_that_applies(spark, land, out):
     statuses = {
         "unreadable": [None, "", "null", '"{}"', f"[{payload()}]", payload()[:-1], "{'id': 'a'}"]
         + [payload() + tail for tail in (" x", "}", "]", "{}", ",{}")],
-        "no_id": ["{}", '{"ID": "a"}', *(payload(id=value, op="x") for value in ("", 7, None, ["a"]))],
-        "bad_op": [payload(op=value, updated_at="x") for value in ("UPSERT", " delete", None, True)],
+        "no_id": [
+            "{}", '{"ID": "a"}', *(payload(id=value, op="x") for value in ("", 7, None, ["a"]))
+        ],
+        "bad_op": [
+            payload(op=value, updated_at="x") for value in ("UPSERT", " delete", None, True)
+        ],
         "bad_time": [payload(updated_at=value) for value in times],
         "ok": [f" \n{payload()}\t", payload(op="delete", id=" ")],
     }
@@ -104,12 +108,16 @@ def test_uploaded_lines(spark, land, out):
     }
     source = land(manual_uploads=upload("a.csv", list(cases)))
     found = manual_upload_load(spark, source, out).orderBy("upload_line_id").collect()
-    assert [row[1:] for row in found] == [(*case, *[None] * (6 - len(case))) for case in cases.values()]
+    assert [row[1:] for row in found] == [
+        (*case, *[None] * (6 - len(case))) for case in cases.values()
+    ]
 
     land(manual_uploads=upload("a.csv", list(cases), 100) + upload("b.csv", [""], 200))
     assert manual_upload_load(spark, source, out).count() == len(cases) + 1
     quarantine = keyed(Table(spark, out, "upload_quarantine").read(), "upload_line_id")
-    assert [quarantine[5][name] for name in ("file_name", "line_no", "raw_line")] == ["a.csv", 6, " "]
+    assert [
+        quarantine[5][name] for name in ("file_name", "line_no", "raw_line")
+    ] == ["a.csv", 6, " "]
 
 
 def test_incremental_loads_skip_late_rows_until_a_full_refresh(spark, land, out):
@@ -130,15 +138,21 @@ def test_incremental_loads_skip_late_rows_until_a_full_refresh(spark, land, out)
     assert stored_ids(Table(spark, out, "current_demographics").read()) == {"a": 1}
 
     for _ in range(2):
-        assert stored_ids(demographics.demographics_incremental_upsert(spark, source, out)) == {"a": 1, "c": 4}
+        assert stored_ids(
+            demographics.demographics_incremental_upsert(spark, source, out)
+        ) == {"a": 1, "c": 4}
     audit = keyed(demographics.skipped_updates_audit(spark, source, out), AREA_ID)
     assert {key: row["problem"] for key, row in audit.items()} == {"a": "stale", "b": "missing"}
-    assert stored_ids(demographics.demographics_full_refresh(spark, source, out)) == {"a": 5, "b": 2, "c": 4}
+    assert stored_ids(demographics.demographics_full_refresh(spark, source, out)) == {
+        "a": 5, "b": 2, "c": 4
+    }
     assert demographics.skipped_updates_audit(spark, source, out).isEmpty()
 
 
 def test_a_change_of_layout_is_applied_and_noted(spark, land, out):
-    source = land(demographic_updates=[revision(1, "a", "2024-09-30"), revision(2, "b", "2024-10-01")])
+    source = land(
+        demographic_updates=[revision(1, "a", "2024-09-30"), revision(2, "b", "2024-10-01")]
+    )
     synced = rows_of(demographics.demographics_schema_sync(spark, source, out))
     table = Table(spark, out, "synced_demographics")
 
@@ -165,7 +179,9 @@ def test_purges_remove_expired_rows_once_and_log_it(spark, land, out):
     assert purge() == {4: (0, 1), 5: (0, 1)}
     assert purge(as_of=datetime(2030, 1, 1)) == {4: (1, 0), 5: (1, 0)}
 
-    archive, log = Table(spark, out, "revision_archive"), rows_of(Table(spark, out, "purge_log").read())
+    archive, log = Table(spark, out, "revision_archive"), rows_of(
+        Table(spark, out, "purge_log").read()
+    )
     assert archive.read().isEmpty() and archive.manifest().notes["expired_folders"]
     assert sum(entry["rows_purged"] for entry in log) == 4
     assert min(entry["cutoff"] for entry in log).date() == date(2024, 4, 15)

@@ -34,7 +34,9 @@ ELSEWHERE = Region("NV", "Other County", Box(9, 11, 9, 11))
 @pytest.fixture
 def two_cities(land):
     return land(
-        **area_tables(area("060750000001"), area("320030000001", (10, 10), state="NV", county="Other County")),
+        **area_tables(
+            area("060750000001"), area("320030000001", (10, 10), state="NV", county="Other County")
+        ),
         places=[place("here", north_of(DOWNTOWN, 900)), place("there", (10, 10))],
         markets=[market(1, (-123, -122, 37, 38)), market(2, ELSEWHERE.box, "Other County", "NV")],
     )
@@ -67,7 +69,9 @@ def test_strict_build_skips_what_depends_on_a_failure_and_keeps_the_old_mart(
     assert report.count() == 23 and report.where("NOT passed").first().column_name == "display_name"
 
 
-def test_market_build_resumes_after_its_last_finished_wave(spark, two_cities, land, out, monkeypatch):
+def test_market_build_resumes_after_its_last_finished_wave(
+    spark, two_cities, land, out, monkeypatch
+):
     monkeypatch.setattr(markets, "MARKETS_PER_WAVE", 1)
     with stop_at("market_marts", write=2), pytest.raises(Stopped):
         markets.market_marts_build(spark, two_cities, out)
@@ -76,9 +80,13 @@ def test_market_build_resumes_after_its_last_finished_wave(spark, two_cities, la
     assert gym_counts(markets.market_marts_build(spark, two_cities, out)) == {1: 1, 2: 2}
 
 
-def test_rebuilding_a_market_replaces_only_its_rows_even_with_none(spark, two_cities, empty_dir, tmp_path, out):
+def test_rebuilding_a_market_replaces_only_its_rows_even_with_none(
+    spark, two_cities, empty_dir, tmp_path, out
+):
     markets.market_marts_build(spark, two_cities, out)
-    deserted = write_sources(tmp_path / "deserted", markets=[market(n, ELSEWHERE.box) for n in (1, 2)])
+    deserted = write_sources(
+        tmp_path / "deserted", markets=[market(n, ELSEWHERE.box) for n in (1, 2)]
+    )
 
     assert gym_counts(markets.market_marts_build(spark, deserted, out, market_ids=[2])) == {1: 1}
     assert gym_counts(markets.market_marts_build(spark, empty_dir, out)) == {}
@@ -91,7 +99,9 @@ def test_gated_build_keeps_the_earlier_mart_of_a_failing_market(spark, two_citie
 
     assert gym_counts(Table(spark, out, "market_marts").read()) == {1: 1, 2: 2}
     failures = Table(spark, out, "market_failed_checks").read().collect()
-    assert [(f.market_id, f.model, f.column_name) for f in failures] == [(1, "gyms", "display_name")]
+    assert [(f.market_id, f.model, f.column_name) for f in failures] == [
+        (1, "gyms", "display_name")
+    ]
 
 
 def test_readers_of_a_clustered_mart_open_only_their_state(spark, awkward_dir, out):
@@ -99,7 +109,10 @@ def test_readers_of_a_clustered_mart_open_only_their_state(spark, awkward_dir, o
     table = Table(spark, out, "clustered_mart")
     folder = f"{table.path}/{table.manifest().folders[0]}"
 
-    alaska = [(r["county"], r["opportunity_tier"]) for r in rows_in_file_order(f"{folder}/state_folder=AK")]
+    alaska = [
+        (r["county"], r["opportunity_tier"])
+        for r in rows_in_file_order(f"{folder}/state_folder=AK")
+    ]
     assert alaska == sorted(alaska)
     # This made-up file cannot be read, so a reader that opened another state's folder would fail.
     with open(f"{folder}/state_folder=CA/unreadable.parquet", "w") as trap:
@@ -122,7 +135,9 @@ def test_geojson_extract_gives_back_the_source_shapes_best_first(spark, awkward_
         row = extract[source[AREA_ID]]
         assert json.loads(row["geometry"] or "null") == json.loads(source["geometry"] or "null")
         assert row["vertices"] == (source["positions"] and len(source["positions"]))
-        assert all(row[c] == source[c] for c in ("geometry_type", "opportunity_score", "opportunity_tier"))
+        assert all(
+            row[c] == source[c] for c in ("geometry_type", "opportunity_score", "opportunity_tier")
+        )
     table = Table(spark, out, "mart_extract")
     stored = rows_in_file_order(f"{table.path}/{table.manifest().folders[0]}")
     assert [row[AREA_ID] for row in stored] == [row[AREA_ID] for row in expected]
@@ -146,4 +161,6 @@ def test_refresh_survives_a_stop_and_writes_only_what_changed(spark, two_cities,
     table = Table(spark, out, "current_mart")
     unchanged, changed = (rows_in_file_order(f"{table.path}/{p}") for p in table.manifest().patches)
     assert unchanged == []
-    assert sorted(row[AREA_ID] for row in changed) == ["320030000001", "990010000001", "990010000002"]
+    assert sorted(row[AREA_ID] for row in changed) == [
+        "320030000001", "990010000001", "990010000002"
+    ]

@@ -42,7 +42,9 @@ def test_rank_over_all_rows(rows):
 
 @pytest.mark.parametrize("operator, function", [(with_previous, "lag"), (with_next, "lead")])
 def test_neighbours(rows, operator, function):
-    expected = rows.selectExpr("*", f"{function}(value) OVER (PARTITION BY key ORDER BY n) AS other")
+    expected = rows.selectExpr(
+        "*", f"{function}(value) OVER (PARTITION BY key ORDER BY n) AS other"
+    )
     assert_same_rows(operator(rows, ["key"], ["n"], "value", "other"), expected)
 
 

@@ -25,7 +25,9 @@ from walkshed.plans.models.staging import Models
         "scenario_sweep",
     ],
 )
-def test_large_inputs_need_no_broadcast_nested_loop_or_python(spark, awkward_dir, as_if_large, name):
+def test_large_inputs_need_no_broadcast_nested_loop_or_python(
+    spark, awkward_dir, as_if_large, name
+):
     rows = JOBS[name](spark, awkward_dir)
 
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", final_plan(rows))

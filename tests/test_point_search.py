@@ -5,7 +5,7 @@ import pytest
 
 from tests.builders import DOWNTOWN, north_of
 from tests.support import distances, frame, groups_of, keyed, rows_of
-from walkshed.operators import components, distance_matrix, linkage, point_index
+from walkshed.operators import components, distance_matrix, linkage, nearest, point_index
 from walkshed.operators.nearest import nearest_list, with_nearest
 from walkshed.operators.point_index import PointIndex
 from walkshed.operators.radius import Within, pairs_in_reach, with_totals
@@ -40,6 +40,7 @@ def layout(request, monkeypatch):
         monkeypatch.setattr(point_index, "CROWDED_BASE_CUBE", 8)
         monkeypatch.setattr(point_index, "CROWDED_SMALL_CUBE", 45)
     if request.param == "shuffled":
+        monkeypatch.setattr(nearest, "FEW_CUBES", 0)
         request.getfixturevalue("as_if_large")
     return request.param
 
@@ -79,7 +80,9 @@ def test_nearest_list(spark, layout):
 
 
 def test_the_only_target_is_found_from_the_far_side_of_the_earth(spark):
-    origins = frame(spark, [(0, 57.58, -37.77), (1, None, None)], "n int, longitude double, latitude double")
+    origins = frame(
+        spark, [(0, 57.58, -37.77), (1, None, None)], "n int, longitude double, latitude double"
+    )
     index = PointIndex.of_rows(points_frame(spark, [DOWNTOWN], "target"), 50, ["target"])
     found = keyed(nearest_list(origins, index, 3, "near"), "n")
 
@@ -88,7 +91,9 @@ def test_the_only_target_is_found_from_the_far_side_of_the_earth(spark):
 
 
 def test_a_radius_is_decided_to_the_micrometre(spark):
-    targets = [north_of(DOWNTOWN, meters) for meters in (803.999999, 804.000001, 1608.999999, 1609.000001)]
+    targets = [
+        north_of(DOWNTOWN, meters) for meters in (803.999999, 804.000001, 1608.999999, 1609.000001)
+    ]
     index = PointIndex.of_spots(points_frame(spark, targets, "target"), 1609)
     origin = points_frame(spark, [DOWNTOWN], "origin")
 
@@ -113,7 +118,9 @@ def test_chains(spark, monkeypatch, direct_comparisons):
 def test_components_of_a_long_path_and_a_hub_take_several_passes(spark, monkeypatch):
     monkeypatch.setattr(components, "EDGES_PER_TASK", 60)
     path = [f"p{n}" for n in np.random.default_rng(8).permutation(400)]
-    links = [*zip(path, path[1:]), *(("hub", f"leaf{n}") for n in range(200)), ("x", "y"), ("y", "x")]
+    links = [
+        *zip(path, path[1:]), *(("hub", f"leaf{n}") for n in range(200)), ("x", "y"), ("y", "x")
+    ]
     found = {}
     edges = frame(spark, [*links, ("alone", "alone")], "a string, b string")
     for node, row in keyed(components.connected_components(edges), "node").items():

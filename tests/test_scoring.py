@@ -22,7 +22,9 @@ def test_demand(spark):
         (0, 2**63 - 1, None, "2767011611056432.7421", False),
     ]
     figures = "pop_age_18_54 long, median_household_income long, employed_population long"
-    scored = frame(spark, [case[:3] for case in cases], figures).withColumns(scoring.demand_columns())
+    scored = frame(spark, [case[:3] for case in cases], figures).withColumns(
+        scoring.demand_columns()
+    )
     assert [row[3:] for row in scored.collect()] == [(Decimal(c[3]), c[4]) for c in cases]
 
 

@@ -19,8 +19,8 @@ AREA_ID = "census_block_group"
 
 def areas_by_county(source: str, condition: str) -> dict[str, list[dict]]:
     counties = defaultdict(list)
-    sql = f"FROM ({statement('rated_areas')}) WHERE longitude IS NOT NULL AND {condition} ORDER BY 1"
-    for row in run_sql(sql, source):
+    sql = f"FROM ({statement('rated_areas')}) WHERE longitude IS NOT NULL AND {condition}"
+    for row in run_sql(f"{sql} ORDER BY {AREA_ID}", source):
         counties[row[AREA_ID][:5]].append({**row, "point": (row["longitude"], row["latitude"])})
     return counties
 
@@ -49,7 +49,9 @@ def test_greedy_picks(spark, request, folder):
     for county, areas in areas_by_county(source, "true").items():
         points = [row["point"] for row in areas]
         walkable = distances(points, points) <= 804
-        waiting = np.array([r["total_population"] * (r["gyms_within_half_mile"] == 0) for r in areas])
+        waiting = np.array(
+            [r["total_population"] * (r["gyms_within_half_mile"] == 0) for r in areas]
+        )
         for pick_no in range(1, 6):
             best = (walkable @ waiting).argmax()
             served = waiting[walkable[best] & (waiting > 0)]
@@ -69,7 +71,9 @@ def test_best_site_of_each_county(spark, request, folder):
     assert found and set(found) == set(counties)
     for county, areas in counties.items():
         weights = [row["total_population"] for row in areas]
-        assert (found[county]["areas"], found[county]["total_population"]) == (len(areas), sum(weights))
+        assert (found[county]["areas"], found[county]["total_population"]) == (
+            len(areas), sum(weights)
+        )
         assert_is_median(found[county], [row["point"] for row in areas], weights)
 
 
@@ -81,10 +85,14 @@ def test_medians_of_hard_cases(spark):
         "longitude 180": ([(179.99, 60.0), (-179.99, 60.01), (-179.98, 59.99)], [1, 1, 1]),
         "around the pole": ([(0.0, 89.9), (120.0, 89.9), (-120.0, 89.9)], [1, 1, 1]),
         "opposite": ([(0.0, 0.0), (180.0, 0.0)], [2, 1]),
-        "far outlier": ([*draw.normal(0, 0.001, (300, 2)).tolist(), (40.0, 9.0)], [50] * 300 + [99]),
+        "far outlier": (
+            [*draw.normal(0, 0.001, (300, 2)).tolist(), (40.0, 9.0)], [50] * 300 + [99]
+        ),
         "whole Earth": ((draw.uniform(-1, 1, (80, 2)) * (180, 70)).tolist(), [1] * 80),
     }
-    rows = [(name, *p, w) for name, (points, weights) in groups.items() for p, w in zip(points, weights)]
+    rows = [
+        (name, *p, w) for name, (points, weights) in groups.items() for p, w in zip(points, weights)
+    ]
     points = frame(spark, rows, "name string, longitude double, latitude double, weight long")
 
     found = keyed(median_points(points, ["name"], "weight"), "name")
@@ -93,7 +101,9 @@ def test_medians_of_hard_cases(spark):
 
 
 def test_reachable_gyms_of_any_set_of_counties(spark, sample_dir, out):
-    found = {(r["level"], r["code"]): r for r in rows_of(approx_reachable_gyms(spark, sample_dir, out))}
+    found = {
+        (r["level"], r["code"]): r for r in rows_of(approx_reachable_gyms(spark, sample_dir, out))
+    }
     reached = defaultdict(list)
     for pair in run_sql(statement("radius_pairs"), sample_dir):
         for key in [("county", pair[AREA_ID][:5]), ("state", pair[AREA_ID][:2]), ("all", "all")]:

@@ -46,7 +46,9 @@ def test_earlier_versions_stay_readable_and_can_be_restored(table, things):
 
 def test_a_write_that_fails_changes_nothing(table, things):
     table.replace(things((1, "old")))
-    doomed = things((1, "new")).repartition(2).withColumn("value", F.raise_error("value").cast("string"))
+    doomed = things((1, "new")).repartition(2).withColumn(
+        "value", F.raise_error("value").cast("string")
+    )
 
     for write in (table.replace, table.append, lambda rows: table.upsert(rows, ["key"])):
         with pytest.raises(PySparkException):
@@ -55,7 +57,7 @@ def test_a_write_that_fails_changes_nothing(table, things):
 
 
 def test_upserts_replace_and_clear_whole_keys_across_compaction(table, things, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PATCHES", 3)
+    monkeypatch.setattr("walkshed.sources.table.MAX_PATCHES", 3)
     table.upsert(things((1, "a"), (1, "b"), (2, "c"), (3, "d")), ["key"], source="first")
     table.upsert(things((1, "e"), (4, "f")), ["key"], clear=things((1, ""), (2, "")))
     table.upsert(things((2, "g"), (2, "h")).select("value", "key"), ["key"], clear=things((4, "")))
@@ -66,10 +68,12 @@ def test_upserts_replace_and_clear_whole_keys_across_compaction(table, things, m
     assert table.manifest().patches == [] and table.manifest().notes == {"source": "first"}
 
 
-def test_append_new_skips_stored_keys(table, things):
+def test_append_new_skips_stored_keys(table, things, monkeypatch):
+    monkeypatch.setattr("walkshed.sources.table.MAX_APPENDS", 2)
     for rows in (things((1, "a"), (5, "b")), things((5, "again"), (3, "c")), things()):
         table.append_new(rows, ["key"])
     assert content(table) == [(1, "a"), (3, "c"), (5, "b")]
+    assert len(table.manifest().folders) == 2
 
 
 def test_writes_that_do_not_fit_the_table_are_refused(table, things):

@@ -33,7 +33,9 @@ def test_shuffled_files_with_a_crash_in_mid_batch(spark, land, out, name, feed,
     source = land(**{feed: rows[40:100]})
     pace = Pace(files_per_batch=1)
 
-    with stop_at(last_table_written, write=2), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stop_at(last_table_written, write=2), pytest.raises(
+        StreamingQueryException, match="Stopped"
+    ):
         JOBS[name](spark, source, out, pace)
     land(**{feed: rows[100:] + rows[:10]})
 
@@ -50,3 +52,8 @@ def test_only_revisions_over_a_week_late_go_to_the_side_table(spark, land, out):
 
     assert [(str(row.week_start), row.updates) for row in weekly.collect()] == [("2024-01-01", 1)]
     assert [row.update_id for row in Table(spark, out, "late_revisions").read().collect()] == [2]
+
+
+def test_a_landing_folder_without_files_gives_an_empty_result(spark, tmp_path, out):
+    (tmp_path / "place_feed.parquet").mkdir()
+    assert JOBS["stream_feed_landing"](spark, str(tmp_path), out).isEmpty()

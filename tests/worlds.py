@@ -104,7 +104,9 @@ def _areas(draw: random.Random) -> list[dict]:
     special = {
         "060750179021": polygon(square((x, y), 0.02), square((x + 0.01, y), 0.004)),
         "060759000001": multipolygon([square((x + 0.01, y), 0.004)], [square((-122.4, 37.8))]),
-        "060759000002": polygon([[x, y], [x + 0.004, y + 0.004], [x + 0.004, y], [x, y + 0.001], [x, y]]),
+        "060759000002": polygon(
+            [[x, y], [x + 0.004, y + 0.004], [x + 0.004, y], [x, y + 0.001], [x, y]]
+        ),
         "060759000003": None,
         "060759000004": polygon(square(DOWNTOWN))[:-9],
         "060759000005": polygon(square(DOWNTOWN)[:-1]),
@@ -148,7 +150,9 @@ def _revisions(draw: random.Random, ids: list[str]) -> list[dict]:
     for n in range(150):
         # The first of these times does not exist on clocks that go forward for summer.
         loaded = datetime(2024, 3, 10, 2, 30) + timedelta(days=7 * (n // 4))
-        updated = loaded - draw.choice([timedelta(d, microseconds=m) for d in (0, 7, 98) for m in (0, 1)])
+        updated = loaded - draw.choice(
+            [timedelta(d, microseconds=m) for d in (0, 7, 98) for m in (0, 1)]
+        )
         area_id = draw.choice([ids[0], draw.choice(ids), draw.choice([None, None, *ids])])
         when = None if n % 31 == 30 else updated.isoformat()
         rows.append(revision(n, area_id, when, loaded.isoformat(), **_figures(draw)))

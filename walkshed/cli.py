@@ -34,6 +34,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "strict": dict(action="store_true", help="exit with status 1 if a check fails"),
     "select": dict(nargs="+", metavar="PATTERN", help="checks to run, like gyms.* or *.unique"),
     "market_ids": dict(nargs="+", type=int, metavar="ID", help="markets to build"),
+    "mart_table": dict(metavar="PATH", help="a stored mart to read instead of building one"),
     "metric": dict(help="mart column that colours the map"),
     "show_gyms": dict(action=argparse.BooleanOptionalAction, help="write the gym markers"),
     "hide_oversized": dict(action="store_true", help="leave out the ids in excluded_areas"),
@@ -94,7 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
     table = commands.add_parser("table", parents=[common], help="look after a stored table")
     table.add_argument("action", choices=["show", "describe", "restore", "compact"])
     table.add_argument("path", help="the table's folder")
-    table.add_argument("--version", type=int, help="default: the newest; to restore, the one before")
+    table.add_argument("--version", type=int, help="default: newest, or to restore, previous")
 
     for name, job in JOBS.items():
         command = commands.add_parser(
@@ -148,8 +149,7 @@ def _run(spark: SparkSession, options: dict[str, Any]) -> None:
 
 
 def _maintain(spark: SparkSession, options: dict[str, Any]) -> None:
-    parent, _, name = options["path"].rstrip("/").rpartition("/")
-    table, version = Table(spark, parent or ".", name), options["version"]
+    table, version = Table(spark, options["path"]), options["version"]
     if options["action"] == "show":
         table.read(version).show(options["show"])
         return

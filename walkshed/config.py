@@ -38,6 +38,9 @@ class Region:
     county: str
     box: Box
 
+    def __str__(self) -> str:
+        return f"{self.county}, {self.state}, box {[float(edge) for edge in self.box]}"
+
 
 CITY = Region("CA", "San Francisco County", Box(-122.52, -122.35, 37.70, 37.84))
 

@@ -23,7 +23,9 @@ def json_type(schema: str) -> str:
 def typed_field(variant: str, path: str, sql_type: str) -> str:
     """The ``string`` or ``double`` at a path; null if the path is absent or holds another type."""
     # Any value can be read as text, but only a JSON string can be read as bytes.
-    as_bytes, as_text = (f"try_variant_get({variant}, '$.{path}', '{t}')" for t in ("binary", "string"))
+    as_bytes, as_text = (
+        f"try_variant_get({variant}, '$.{path}', '{t}')" for t in ("binary", "string")
+    )
     if sql_type == "string":
         return f"string({as_bytes})"
     return f"IF({as_bytes} IS NULL, try_cast({as_text} AS {sql_type}), NULL)"

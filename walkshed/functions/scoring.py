@@ -86,9 +86,8 @@ def standing_columns(rules: Rules = RULES) -> dict[str, Column]:
     """Rating, underserved flag, opportunity score and tier, from demand and the gym counts."""
     unserved = f"is_high_demand_area AND {WALKABLE} = 0"
     thin_supply = f"{REACHABLE} <= {rules.thin_supply_gyms}"
-    factor = (
-        f"IF({unserved}, {rules.unserved_factor}, IF({thin_supply}, {rules.thin_supply_factor}, 1.0))"
-    )
+    factor = f"""IF({unserved}, {rules.unserved_factor},
+                    IF({thin_supply}, {rules.thin_supply_factor}, 1.0))"""
     return {
         "accessibility_rating": accessibility_rating(rules),
         "is_underserved": F.expr(f"{unserved} AND {thin_supply}"),

@@ -40,8 +40,7 @@ def chord(meters: float) -> float:
 
 def length(component: str) -> str:
     """The length of a vector, given its component with ``{axis}`` in place of the axis."""
-    parts = (component.format(axis=axis) for axis in AXES)
-    return "sqrt(" + " + ".join(f"({part}) * ({part})" for part in parts) + ")"
+    return "sqrt(" + " + ".join(f"pow({component.format(axis=a)}, 2)" for a in AXES) + ")"
 
 
 def cube_number(coordinate: str, edge: float) -> str:

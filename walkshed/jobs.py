@@ -90,6 +90,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         groups.opportunity_zones,
         groups.gym_clusters,
         groups.duplicate_places,
+        groups.duplicate_gym_effects,
     ),
     "Loads": (
         demographics.demographics_incremental_upsert,
@@ -97,9 +98,11 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         demographics.demographics_schema_sync,
         demographics.skipped_updates_audit,
         demographics.demographics_history,
+        demographics.demand_as_of,
         places.place_feed_ingest,
         places.places_merge,
         uploads.manual_upload_load,
+        uploads.correction_review,
         retention.retention_purge,
     ),
     "Streams": (

@@ -43,7 +43,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .mapInPandas(partial(_merge_locally, seed=len(passes)), "node string, label string")
         )
         # A node has at most one label per task, so this window is small.
-        labels = materialize(merged.selectExpr("*", "min(label) OVER (PARTITION BY node) AS parent"))
+        labels = materialize(
+            merged.selectExpr("*", "min(label) OVER (PARTITION BY node) AS parent")
+        )
         passes.append(labels.select("node", "parent").distinct())
         if tasks == 1:
             break

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walkshed.functions.places import is_located
+from walkshed.functions.sphere import POINT
 from walkshed.operators import frames
+from walkshed.operators.frames import attach
 from walkshed.operators.rings import edges, rings
 from walkshed.sources.scratch import materialize
 
@@ -83,37 +83,37 @@ def _on_grids(boxes: DataFrame) -> DataFrame:
     )
 
 
-def points_in_shapes(
-    points: DataFrame, point_key: Sequence[str], shapes: DataFrame, shape_id: str
-) -> DataFrame:
-    """Each pair of a point and a ``geography`` that holds it. No point key occurs twice.
+def with_holding_shape(points: DataFrame, shapes: DataFrame, shape_id: str) -> DataFrame:
+    """Add the number of shapes that hold each point, as ``matches``, and their least id.
 
     A point is inside a ring if a ray to its east crosses an odd number of edges. A part holds it if
-    it is inside the outer ring and no other.
+    it is inside the outer ring and no other. ``points`` is read twice.
     """
+    spots = points.select(*POINT).distinct()
     run_bytes = f"octet_length(string({shape_id})) + 16 * size(xs)"
-    runs = materialize(_runs(shapes, shape_id))
     crosses_ray = """(y1 > latitude) != (y2 > latitude)
         AND longitude < x1 + try_divide(latitude - y1, y2 - y1) * (x2 - x1)"""
-    pair = [*point_key, shape_id]
-    return (
-        edges(points_in_boxes(points, runs, run_bytes))
+    holders = (
+        edges(points_in_boxes(spots, materialize(_runs(shapes, shape_id)), run_bytes))
         .where(crosses_ray)
-        .select(*pair, "part_no", "ring_no")
-        .repartition(*point_key)
-        .groupBy(*pair, "part_no", "ring_no")
+        .select(*POINT, shape_id, "part_no", "ring_no")
+        .repartition(*POINT)
+        .groupBy(*POINT, shape_id, "part_no", "ring_no")
         .count()
         .where("count & 1 = 1")
-        .groupBy(*pair, "part_no")
+        .groupBy(*POINT, shape_id, "part_no")
         .agg(F.max("ring_no").alias("last_ring"))
         .where("last_ring = 0")
-        .select(*pair)
+        .select(*POINT, shape_id)
         .distinct()
+        .groupBy(*POINT)
+        .agg(F.min(shape_id).alias(shape_id), F.count("*").alias("matches"))
     )
+    return attach(points, holders, POINT).fillna(0, "matches")
 
 
 def _runs(shapes: DataFrame, shape_id: str) -> DataFrame:
-    """Runs of consecutive edges, each with the part of its ring's box from which rays can hit it."""
+    """Runs of consecutive edges, each with the part of its ring's box whose rays can hit it."""
     return (
         rings(shapes, shape_id)
         .selectExpr("*", "array_min(xs) AS min_lon")

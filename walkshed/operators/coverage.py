@@ -87,7 +87,7 @@ def _stretches(shapes: DataFrame, shape_id: str) -> DataFrame:
     crossings = f"""transform(edges, part -> transform(part,
         ring -> {geojson.crossings_at("ring", "y")}))"""
     inside = f"""exists(crossings, part -> {geojson.part_holds("part", "(s.west + s.east) / 2")})"""
-    between_crossings = "transform(lons, (x, i) -> named_struct('west', x, 'east', get(lons, i + 1)))"
+    pieces = "transform(lons, (x, i) -> named_struct('west', x, 'east', get(lons, i + 1)))"
     return (
         shapes.selectExpr(shape_id, "geography.coordinates AS parts")
         .selectExpr(shape_id, f"{edges} AS edges", f"{cuts} AS cuts")
@@ -104,6 +104,6 @@ def _stretches(shapes: DataFrame, shape_id: str) -> DataFrame:
             shape_id,
             "y",
             "height",
-            f"inline(filter({between_crossings}, s -> IF(s.east > s.west, {inside}, false)))",
+            f"inline(filter({pieces}, s -> IF(s.east > s.west, {inside}, false)))",
         )
     )

@@ -31,13 +31,15 @@ def dissolve(shapes: DataFrame, by: Sequence[str]) -> DataFrame:
     that overlap instead of sharing a border stay separate parts.
     """
     size = """aggregate(
-        transform(slice(xs, 2, size(xs) - 1), (x, i) -> (xs[i] - x) * (ys[i] + ys[i + 1] - 2 * ys[0])),
+        transform(slice(xs, 2, size(xs) - 1),
+                  (x, i) -> (xs[i] - x) * (ys[i] + ys[i + 1] - 2 * ys[0])),
         0D, (total, term) -> total + term)"""
+    turn = F.expr(f"IF(({size} > 0) = (ring_no = 0), 1, -1)")
     # Both walks of a border get the same key: its western end, or else its southern one, first.
     forward = "x1 < x2 OR (x1 = x2 AND y1 < y2)"
     ends = {"x1": "x2", "y1": "y2", "x2": "x1", "y2": "y1"}
     outline = (
-        edges(rings(shapes, *by).withColumn("turn", F.expr(f"IF(({size} > 0) = (ring_no = 0), 1, -1)")))
+        edges(rings(shapes, *by).withColumn("turn", turn))
         .where("x1 != x2 OR y1 != y2")
         .groupBy(*by, *(F.expr(f"IF({forward}, {a}, {b}) AS edge_{a}") for a, b in ends.items()))
         .agg(F.expr(f"double(sum(IF({forward}, turn, -turn))) AS walks"))

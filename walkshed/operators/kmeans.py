@@ -58,7 +58,9 @@ def _squared_distance(features: Sequence[str], centre: np.ndarray) -> str:
     return " + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(features, centre.tolist()))
 
 
-def _means(rows: DataFrame, features: Sequence[str], group: Column) -> tuple[np.ndarray, np.ndarray]:
+def _means(
+    rows: DataFrame, features: Sequence[str], group: Column
+) -> tuple[np.ndarray, np.ndarray]:
     """Mean and size of each of a bounded number of groups. Exact sums make the order irrelevant."""
     sums = (F.expr(f"double(sum(cast({name} AS decimal(24, 12))))") for name in features)
     found = rows.groupBy(group).agg(F.count("*"), *sums).collect()
@@ -77,7 +79,9 @@ def _farthest_row(rows: DataFrame, features: Sequence[str], centres: np.ndarray)
 def _seed(rows: DataFrame, features: Sequence[str], count: int) -> np.ndarray:
     """The best of several k-means++ runs on the histogram."""
     bins = max(int(_HISTOGRAM_CELLS ** (1 / len(features))) - 2, 1)
-    buckets = (f"width_bucket({f}, {-_HISTOGRAM_RANGE}, {_HISTOGRAM_RANGE}, {bins})" for f in features)
+    buckets = (
+        f"width_bucket({f}, {-_HISTOGRAM_RANGE}, {_HISTOGRAM_RANGE}, {bins})" for f in features
+    )
     cells, sizes = _means(rows, features, F.expr(f"array({', '.join(buckets)})"))
     random = np.random.default_rng(0)
 

@@ -53,7 +53,8 @@ def load_increment(
     if not table.exists():
         table.replace(latest_per_key(offered, key, order))
         return LayoutChange()
-    stored = table.read()
+    # A row is only ever replaced by a later one, so superseded rows cannot be the newest.
+    stored = table.read_with_superseded()
     if (newest := stored.selectExpr(f"string(max({order[0]}))").first()[0]) is not None:
         cut = F.lit(newest).cast(stored.schema[order[0]].dataType)
         offered = offered.where(F.col(order[0]) > cut)
@@ -66,6 +67,6 @@ def load_increment(
     if change == LayoutChange():
         table.upsert(taken, key)
     else:
-        untouched = stored.drop(*change.removed).join(taken, list(key), "left_anti")
+        untouched = table.read().drop(*change.removed).join(taken, list(key), "left_anti")
         table.replace(taken.unionByName(untouched, allowMissingColumns=True), **change._asdict())
     return change

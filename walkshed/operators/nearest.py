@@ -18,21 +18,14 @@ from pyspark.sql import functions as F
 from walkshed.functions import sphere
 from walkshed.functions.sphere import AXES, CHORD_MARGIN
 from walkshed.operators.frames import attach, top_per_key, union_all
-from walkshed.operators.point_index import (
-    CHORD,
-    CUBE,
-    FAN_OUT,
-    FAR,
-    METERS,
-    NEAR,
-    PointIndex,
-    opened,
-)
+from walkshed.operators.point_index import CHORD, CUBE, FAN_OUT, METERS, PointIndex, opened
 from walkshed.operators.radius import Totals, in_reach, spots_of, sums, zero_filled
 from walkshed.sources.scratch import materialize
 
 # Origins that share a cube of this level make the descent to it together.
 _SHARED_LEVEL = -1
+# With no more occupied cubes than this, that descent is made in a single step.
+FEW_CUBES = 2048
 _FEWEST_SPOTS_PER_TASK, _MOST_SPOTS_PER_TASK = 500, 200_000
 
 
@@ -56,11 +49,11 @@ def nearest_list(origins: DataFrame, index: PointIndex, count: int, name: str) -
     """
     key = index.spot_key
     fields = ", ".join(f"_target.{detail} AS {detail}" for detail in index.details)
-    entries = f"collect_list(IF(_target IS NULL, NULL, struct(_meters AS distance_meters, {fields})))"
+    entry = f"IF(_target IS NULL, NULL, struct(_meters AS distance_meters, {fields}))"
 
     def listed(candidates: DataFrame) -> DataFrame:
         first = top_per_key(candidates, key, [F.asc_nulls_last("_meters"), "_target"], count, "_no")
-        return first.groupBy(*key).agg(F.expr(f"sort_array({entries}) AS {name}"))
+        return first.groupBy(*key).agg(F.expr(f"sort_array(collect_list({entry})) AS {name}"))
 
     found = materialize(listed(_close_by(origins, index, {})))
     remote = found.where(f"size({name}) < {count}").drop(name)
@@ -78,10 +71,34 @@ def _close_by(origins: DataFrame, index: PointIndex, totals: Totals) -> DataFram
 
 def _candidates(spots: DataFrame, spot_count: int, index: PointIndex, count: int) -> DataFrame:
     """Per spot, a few targets among which its ``count`` nearest are certain to be."""
+    # A search takes far more work than a spot's few bytes suggest, so the tasks are counted here.
+    cores = spots.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(
+        max(min(cores, spot_count / _FEWEST_SPOTS_PER_TASK), spot_count / _MOST_SPOTS_PER_TASK)
+    )
     placed = spots.selectExpr("*", *sphere.UNIT_VECTOR)
+    probes = (
+        _shared_descent(placed, index, count, tasks)
+        .selectExpr(*placed.columns, *CUBE, "_bound", "0D AS _spread")
+        .repartition(tasks, *index.spot_key)
+    )
+    found = []
+    for level in range(_SHARED_LEVEL, index.depth + 1):
+        if level >= 0:
+            met = index.meet_targets(probes, level).where(f"{CHORD} <= _bound")
+            found.append(met.selectExpr(*spots.columns, f"{METERS} AS _meters", "_target"))
+        if level < index.depth:
+            bundles = _promising(index.meet_bundles(probes, level), index.spot_key, count)
+            probes = opened(bundles, probes.columns)
+    return union_all(found)
+
+
+def _shared_descent(placed: DataFrame, index: PointIndex, count: int, tasks: int) -> DataFrame:
+    """Each spot with the cubes of the shared level that are worth a look from its own."""
     placed = placed.selectExpr("*", *index.cube(_SHARED_LEVEL, "_home"))
     home = [*(f"_home{axis}" for axis in AXES), *index.by]
-    top = min(-math.floor(math.log(2 / index.edge(0), FAN_OUT)) - 1, _SHARED_LEVEL)
+    # At the top level, a single cube holds the whole sphere.
+    top = min(-math.floor(math.log(2 / index.edge(0), FAN_OUT)), _SHARED_LEVEL) - 1
     probes = (
         placed.groupBy(*home)
         .agg(
@@ -90,30 +107,18 @@ def _candidates(spots: DataFrame, spot_count: int, index: PointIndex, count: int
         )
         .selectExpr("*", *index.cube(top), "double('inf') AS _bound")
     )
-    for level in range(top, _SHARED_LEVEL):
-        probes = _descend(probes, home, index, level, count)
-
-    cores = spots.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, spot_count / _FEWEST_SPOTS_PER_TASK), spot_count / _MOST_SPOTS_PER_TASK)
-    probes = (
-        attach(placed, probes.select(*home, *CUBE, "_bound"), home, "inner")
-        .selectExpr(*spots.columns, *AXES, *CUBE, "_bound", "0D AS _spread")
-        .repartition(math.ceil(tasks), *index.spot_key)
-    )
-    found = []
-    for level in range(_SHARED_LEVEL, index.depth + 1):
-        if level >= 0:
-            met = index.meet_targets(probes, level).where(f"{CHORD} <= _bound")
-            found.append(met.selectExpr(*spots.columns, f"{METERS} AS _meters", "_target"))
-        if level < index.depth:
-            probes = _descend(probes, index.spot_key, index, level, count)
-    return union_all(found)
+    if index.cube_count <= FEW_CUBES:
+        step = _SHARED_LEVEL - top
+    else:
+        step, probes = 1, probes.repartition(tasks, *home)
+    for level in range(top, _SHARED_LEVEL, step):
+        bundles = _promising(index.meet_bundles(probes, level, step), home, count)
+        probes = opened(bundles, probes.columns)
+    return attach(placed, probes.select(*home, *CUBE, "_bound"), home, "inner")
 
 
-def _descend(
-    probes: DataFrame, searcher: Sequence[str], index: PointIndex, level: int, count: int
-) -> DataFrame:
-    """Probes for the next level: the bundles that start within the searcher's ``_bound``.
+def _promising(bundles: DataFrame, searcher: Sequence[str], count: int) -> DataFrame:
+    """The bundles that start within their searcher's ``_bound``.
 
     That is a distance within which ``count`` targets are known to lie, widened by the ``_spread``
     of the origins that the searcher stands for.
@@ -121,12 +126,9 @@ def _descend(
     whole = f"PARTITION BY {', '.join(searcher)}"
     enough = "true" if count == 1 else f"sum(_rows) OVER ({whole} ORDER BY _far) >= {count}"
     tighter = f"least(_bound, min(_certain) OVER ({whole}) + _spread + {CHORD_MARGIN}D)"
-    bundles = (
-        index.meet_bundles(probes, level)
-        .selectExpr("*", f"{NEAR} AS _near", f"{FAR} AS _far")
-        .where("_near <= _bound")
+    return (
+        bundles.where("_near <= _bound")
         .withColumn("_certain", F.expr(f"IF({enough}, _far, NULL)"))
         .withColumn("_bound", F.expr(tighter))
         .where("_near <= _bound")
     )
-    return opened(bundles, probes.columns)

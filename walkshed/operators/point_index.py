@@ -35,8 +35,8 @@ CUBE = tuple(f"_cube{axis}" for axis in AXES)
 # From an origin: metres to a target, and straight lines to it and to both sides of a bundle.
 METERS = sphere.distance(*POINT, "_to_lon", "_to_lat")
 CHORD = sphere.length("{axis} - _to{axis}")
-NEAR = sphere.length("greatest(_low{axis} - {axis}, {axis} - _high{axis}, 0D)")
-FAR = sphere.length("greatest({axis} - _low{axis}, _high{axis} - {axis})")
+_NEAR = sphere.length("greatest(_low{axis} - {axis}, {axis} - _high{axis}, 0D)")
+_FAR = sphere.length("greatest({axis} - _low{axis}, _high{axis} - {axis})")
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,7 @@ class PointIndex:
     by: tuple[str, ...]
     details: tuple[str, ...]
     depth: int = 0
+    cube_count: int = 0
     size_bytes: int = 0
 
     @classmethod
@@ -64,7 +65,7 @@ class PointIndex:
         weights: Mapping[str, str] | None = None,
         details: Sequence[str] = (),
     ) -> PointIndex:
-        """One target per distinct spot: enough for totals of ``weights`` and for the nearest one."""
+        """One target per distinct spot: enough to total ``weights`` and to find the nearest."""
         sums = {"targets": "1L", **(weights or {})}
         merged = [f"sum({value}) AS _weight_{name}" for name, value in sums.items()]
         if details:
@@ -111,9 +112,11 @@ class PointIndex:
                 F.expr(f"sum({row_bytes}) AS _bytes"),
                 F.expr(f"count_if(_level = {index.depth}) > {limit} AND ({can_split}) AS _crowded"),
             )
-            size_bytes, any_crowded = cubes.selectExpr("sum(_bytes)", "bool_or(_crowded)").first()
+            count, size, any_crowded = cubes.selectExpr(
+                "count(*)", "coalesce(sum(_bytes), 0)", "bool_or(_crowded)"
+            ).first()
             if not any_crowded or index.depth == MAX_DEPTH:
-                return replace(index, size_bytes=size_bytes or 0)
+                return replace(index, cube_count=count, size_bytes=size)
             lowered = attach(placed, cubes.where("_crowded"), key).withColumn(
                 "_level", F.expr("_level + int(_crowded IS TRUE)")
             )
@@ -134,7 +137,7 @@ class PointIndex:
         if self.by:
             groups = self.targets.select(*self.by).distinct()
             return attach(origins, groups, self.by, "left_semi")
-        return origins if self.size_bytes else origins.where("false")
+        return origins if self.cube_count else origins.where("false")
 
     def edge(self, level: int) -> float:
         """The edge of a level's cubes. At the base it is twice the reach."""
@@ -155,21 +158,26 @@ class PointIndex:
         )
         return self._meet(probes, targets)
 
-    def meet_bundles(self, probes: DataFrame, level: int) -> DataFrame:
-        """Each probe that names a split cube with a bundle for every occupied cube inside it."""
+    def meet_bundles(self, probes: DataFrame, level: int, step: int = 1) -> DataFrame:
+        """Each probe that names a split cube with the bundles inside it, ``step`` levels down.
+
+        ``_near`` and ``_far`` bound the straight line from the origin to the bundle's targets.
+        """
         weights = (name for name in self.targets.columns if name.startswith("_weight_"))
         bundles = (
             self.targets.where(f"_level > {level}")
-            .groupBy(*map(F.expr, self.cube(level + 1, "_inner")), *self.by)
+            .groupBy(*map(F.expr, self.cube(level + step, "_inner")), *self.by)
             .agg(
                 F.expr("count(*) AS _rows"),
                 *(F.expr(f"min({axis}) AS _low{axis}") for axis in AXES),
                 *(F.expr(f"max({axis}) AS _high{axis}") for axis in AXES),
                 *(F.expr(f"sum({name}) AS {name}") for name in weights),
             )
-            .selectExpr("*", *(f"_inner{axis} div {FAN_OUT} AS _cube{axis}" for axis in AXES))
+            .selectExpr("*", *(f"_inner{a} div {FAN_OUT**step} AS _cube{a}" for a in AXES))
         )
-        return self._meet(probes, bundles)
+        # Behind a generator, the two formulas are not copied into every filter that uses them.
+        bounds = f"stack(1, {_NEAR}, {_FAR}) AS (_near, _far)"
+        return self._meet(probes, bundles).selectExpr("*", bounds)
 
     def _meet(self, probes: DataFrame, contents: DataFrame) -> DataFrame:
         return probes.join(broadcast_if_small(contents, self.size_bytes), [*CUBE, *self.by])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from walkshed.functions import sphere
 from walkshed.functions.sphere import AXES, CHORD_MARGIN, HAS_POINT
 from walkshed.operators.frames import attach, task_count, union_all
-from walkshed.operators.point_index import CHORD, FAR, METERS, NEAR, PointIndex, opened
+from walkshed.operators.point_index import CHORD, METERS, PointIndex, opened
 
 
 class Within(NamedTuple):
@@ -40,9 +40,10 @@ def pairs_in_reach(origins: DataFrame, index: PointIndex) -> DataFrame:
     """A row for every origin and target in reach, with its details and ``distance_meters``."""
     probes, found = _probes(origins.where(HAS_POINT), index, origins.columns), []
     for level in range(index.depth + 1):
-        targets = index.meet_targets(probes, level).where(_target_within(index.reach_m))
         found.append(
-            targets.selectExpr(*origins.columns, "_target.*", f"{METERS} AS distance_meters")
+            _near_targets(probes, index, level)
+            .selectExpr(*origins.columns, "_target.*", f"{METERS} AS distance_meters")
+            .where(f"distance_meters <= {index.reach_m}")
         )
         if level < index.depth:
             bundles = index.meet_bundles(probes, level).where(_bundle_touches(index.reach_m))
@@ -58,34 +59,36 @@ def spots_of(origins: DataFrame, index: PointIndex) -> DataFrame:
 def in_reach(spots: DataFrame, index: PointIndex, totals: Totals) -> DataFrame:
     """Per spot, the targets and unopened bundles in reach, with their share of each total.
 
-    A bundle is opened only if a radius may cut through it. An unopened one has no ``_target``, and
-    its ``_meters`` is less than that of any target in it.
+    A bundle is opened only if the radius of a total may cut through it. An unopened one has no
+    ``_target``, and its ``_meters`` is less than that of any target in it.
     """
     if any(total.meters > index.reach_m for total in totals.values()):
         raise ValueError(f"the index reaches only {index.reach_m} metres")
-    radii = sorted({index.reach_m, *(total.meters for total in totals.values())})
+    radii = sorted({total.meters for total in totals.values()})
     is_cut = " OR ".join(f"({_bundle_touches(m)} AND NOT {_bundle_within(m)})" for m in radii)
-    at_least = f"({NEAR} - {CHORD_MARGIN}D) * {sphere.EARTH_RADIUS_M}D"
+    at_least = f"(_near - {CHORD_MARGIN}D) * {sphere.EARTH_RADIUS_M}D"
     key, target = index.spot_key, ["_target"] if index.details else []
 
-    def shares(within: Callable[[float], str]) -> list[str]:
-        return [
-            f"IF({within(total.meters)}, _weight_{total.weight}, NULL) AS {name}"
+    def shares(met: DataFrame, within: Callable[[float], str], *columns: str) -> DataFrame:
+        inside = (f"{within(meters)} AS _inside_{n}" for n, meters in enumerate(radii))
+        amounts = (
+            f"IF(_inside_{radii.index(total.meters)}, _weight_{total.weight}, NULL) AS {name}"
             for name, total in totals.items()
-        ]
+        )
+        return met.selectExpr("*", *inside).selectExpr(*key, *columns, *amounts)
 
     probes, found = _probes(spots, index, key), []
     for level in range(index.depth + 1):
-        targets = index.meet_targets(probes, level).where(_target_within(index.reach_m))
-        measured = targets.selectExpr("*", f"{METERS} AS _meters")
-        found.append(
-            measured.selectExpr(*key, "_meters", *target, *shares(lambda m: f"_meters <= {m}"))
-        )
-        if level < index.depth:
-            bundles = index.meet_bundles(probes, level).where(_bundle_touches(index.reach_m))
-            whole = bundles.where(f"NOT ({is_cut})")
-            found.append(whole.selectExpr(*key, f"{at_least} AS _meters", *shares(_bundle_within)))
-            probes = opened(bundles.where(is_cut), probes.columns)
+        targets = _near_targets(probes, index, level).selectExpr("*", f"{CHORD} AS _chord")
+        found.append(shares(targets, _target_within, f"{METERS} AS _meters", *target))
+        if level == index.depth:
+            break
+        bundles = index.meet_bundles(probes, level).where(_bundle_touches(index.reach_m))
+        whole = bundles.where(f"NOT ({is_cut})") if totals else bundles
+        found.append(shares(whole, _bundle_within, f"{at_least} AS _meters"))
+        if not totals:
+            break
+        probes = opened(bundles.where(is_cut), probes.columns)
     return union_all(found, allow_missing=True)
 
 
@@ -107,23 +110,27 @@ def _probes(origins: DataFrame, index: PointIndex, key: Sequence[str]) -> DataFr
     probes = origins.selectExpr("*", *sphere.UNIT_VECTOR)
     reach = sphere.chord(index.reach_m) + CHORD_MARGIN
     for axis in AXES:
-        first, last = (sphere.cube_number(f"{axis} {sign} {reach!r}D", index.edge(0)) for sign in "-+")
+        first, last = (
+            sphere.cube_number(f"{axis} {sign} {reach!r}D", index.edge(0)) for sign in "-+"
+        )
         probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS _cube{axis}")
     return probes
 
 
+def _near_targets(probes: DataFrame, index: PointIndex, level: int) -> DataFrame:
+    reach = sphere.chord(index.reach_m) + CHORD_MARGIN
+    return index.meet_targets(probes, level).where(f"{CHORD} <= {reach!r}D")
+
+
 def _target_within(meters: float) -> str:
     """Whether a target is that close. Trigonometry is needed only at the very rim."""
-    limit = sphere.chord(meters)
-    return f"""CASE
-        WHEN {CHORD} > {limit + CHORD_MARGIN!r}D THEN false
-        WHEN {CHORD} < {limit - CHORD_MARGIN!r}D THEN true
-        ELSE {METERS} <= {float(meters)!r}D END"""
+    limit = f"{sphere.chord(meters)!r}D"
+    return f"IF(abs(_chord - {limit}) > {CHORD_MARGIN}D, _chord < {limit}, {METERS} <= {meters})"
 
 
 def _bundle_touches(meters: float) -> str:
-    return f"{NEAR} <= {sphere.chord(meters) + CHORD_MARGIN!r}D"
+    return f"_near <= {sphere.chord(meters) + CHORD_MARGIN!r}D"
 
 
 def _bundle_within(meters: float) -> str:
-    return f"{FAR} < {sphere.chord(meters) - CHORD_MARGIN!r}D"
+    return f"_far < {sphere.chord(meters) - CHORD_MARGIN!r}D"

@@ -14,13 +14,15 @@ def rings(shapes: DataFrame, *kept: str) -> DataFrame:
         shapes.selectExpr(*kept, "posexplode(geography.coordinates) AS (part_no, part)")
         .selectExpr(*kept, "part_no", "posexplode(part) AS (ring_no, ring)")
         .selectExpr(
-            "* EXCEPT (ring)", "transform(ring, p -> p[0]) AS xs", "transform(ring, p -> p[1]) AS ys"
+            "* EXCEPT (ring)",
+            "transform(ring, p -> p[0]) AS xs",
+            "transform(ring, p -> p[1]) AS ys",
         )
     )
 
 
 def edges(lines: DataFrame) -> DataFrame:
-    """Each row once per edge of its ``xs`` and ``ys``, from (``x1``, ``y1``) to (``x2``, ``y2``)."""
+    """Each row once per edge of its ``xs`` and ``ys``, from ``x1, y1`` to ``x2, y2``."""
     return lines.selectExpr("*", "explode(sequence(0, size(xs) - 2)) AS edge_no").selectExpr(
         "*",
         "xs[edge_no] AS x1",

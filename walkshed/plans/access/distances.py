@@ -21,13 +21,10 @@ from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
 
 
-def gyms_in_reach(models: Models) -> DataFrame:
-    """Each populated area and gym at most a mile apart, with their ``distance_meters``."""
-    areas, gyms = materialize_while(
-        models.residents.select(AREA_ID, *POINT),
-        lambda: PointIndex.of_rows(models.gyms, MILE_M, [PLACE_ID]),
-    )
-    return pairs_in_reach(areas, gyms).drop(*POINT)
+def gyms_in_reach(areas: DataFrame, gyms: DataFrame) -> DataFrame:
+    """Each area once per gym within a mile, with its ``place_id`` and ``distance_meters``."""
+    areas, index = materialize_while(areas, lambda: PointIndex.of_rows(gyms, MILE_M, [PLACE_ID]))
+    return pairs_in_reach(areas, index).drop(*POINT)
 
 
 def with_nearest_gym_id(areas: DataFrame, gyms: DataFrame) -> DataFrame:
@@ -40,14 +37,17 @@ def with_nearest_gym_id(areas: DataFrame, gyms: DataFrame) -> DataFrame:
 
 def radius_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """List every gym within a mile of every populated area."""
-    pairs = gyms_in_reach(Models(spark, source_dir))
+    models = Models(spark, source_dir)
+    pairs = gyms_in_reach(models.residents.select(AREA_ID, *POINT), models.gyms)
     return pairs.withColumn("within_half_mile", F.expr(f"distance_meters <= {HALF_MILE_M}"))
 
 
 def radius_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the gyms within half a mile and within a mile of every populated area."""
     models = Models(spark, source_dir)
-    areas, gyms = materialize_while(models.residents, lambda: index_gyms(models.gyms, nearest=False))
+    areas, gyms = materialize_while(
+        models.residents, lambda: index_gyms(models.gyms, nearest=False)
+    )
     return with_gym_access(areas, gyms).select(
         AREA_ID, "state", "county", "total_population", WALKABLE, REACHABLE
     )

@@ -37,7 +37,7 @@ def gym_catchments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gym_competition(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count each gym's rivals within half a mile and a mile, and find its closest at any distance."""
+    """Count each gym's rivals within half a mile and a mile, and find its closest one."""
     type_no = F.array_position(F.lit(list(RULES.gym_type_labels)), F.col("gym_type")) - 1
     gyms = materialize(
         Models(spark, source_dir).gyms.select(PLACE_ID, *POINT, type_no.alias("type_no"))

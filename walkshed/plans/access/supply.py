@@ -77,7 +77,8 @@ def _count_facilities(areas: DataFrame, candidates: DataFrame, kinds: Sequence[R
         .distinct()
     )
     radii = {"within_half_mile": HALF_MILE_M, "within_1_mile": MILE_M}
-    index = PointIndex.of_spots(facilities, MILE_M, weights={flag: f"int({flag})" for flag in flags})
+    weights = {flag: f"int({flag})" for flag in flags}
+    index = PointIndex.of_spots(facilities, MILE_M, weights=weights)
     totals = {f"{name}_{flag}": Within(m, flag) for name, m in radii.items() for flag in flags}
     names = F.lit([kind.facility_kind for kind in kinds]).cast("array<string>")
     return (
@@ -112,7 +113,7 @@ def shared_supply_access(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def walkable_area_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the share of each area's surface within a walk of a gym, where a centroid misleads."""
+    """Estimate the share of each area's surface that is within a walk of a gym."""
     models = Models(spark, source_dir)
     populated = models.sources.read("census_age").where("b01001e1 > 0")
     areas = materialize(
@@ -134,13 +135,15 @@ def approx_reachable_gyms(
     Stores one small sketch per county in ``county_gym_sketches``. ``merge_sketches`` answers the
     same question from them for any other grouping of counties.
     """
+    models = Models(spark, source_dir)
+    centroids = models.residents.groupBy(code("county"), *POINT).agg(F.count("*").alias("areas"))
     sketches = (
-        gyms_in_reach(Models(spark, source_dir))
-        .groupBy(code("county"), PLACE_ID)
-        .count()
+        gyms_in_reach(centroids, models.gyms)
+        .groupBy("county_code", PLACE_ID)
+        .agg(F.sum("areas").alias("areas"))
         .groupBy("county_code")
         .agg(
-            F.sum("count").alias("pair_count"),
+            F.sum("areas").alias("pair_count"),
             F.hll_sketch_agg(F.xxhash64(PLACE_ID), SKETCH_BITS).alias("sketch"),
         )
     )

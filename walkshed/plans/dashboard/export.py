@@ -37,8 +37,9 @@ def opportunity_csv_export(
     source_dir: str,
     output_dir: str | None = None,
     filters: Filters = DEFAULT_FILTERS,
+    mart_table: str | None = None,
 ) -> DataFrame:
     """Export the shown areas as CSV with display headers, and return the files read back."""
-    shown = shown_areas(Models(spark, source_dir), filters, distances=True)
+    shown = shown_areas(Models(spark, source_dir, mart_table=mart_table), filters, distances=True)
     stored = materialize(shown.select(*CSV_HEADERS))
     return result(export_areas(stored, output_folder(spark, output_dir)).read())

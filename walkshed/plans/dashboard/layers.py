@@ -45,7 +45,9 @@ def metric_domains(shown: DataFrame, metrics: Sequence[str]) -> DataFrame:
         low = f"IF(count({metric}) > 0, 0, NULL)" if metric in RAMPS else f"min({metric})"
         return shown.selectExpr(f"double({low}) AS vmin", f"double(max({metric})) AS vmax")
 
-    return union_all(domain(metric).select(F.lit(metric).alias("metric"), "*") for metric in metrics)
+    return union_all(
+        domain(metric).select(F.lit(metric).alias("metric"), "*") for metric in metrics
+    )
 
 
 def fills(shown: DataFrame, metrics: Sequence[str]) -> Column:
@@ -93,11 +95,14 @@ def markers(gyms: DataFrame) -> DataFrame:
 
 
 def colour_domains(
-    spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS
+    spark: SparkSession,
+    source_dir: str,
+    filters: Filters = DEFAULT_FILTERS,
+    mart_table: str | None = None,
 ) -> DataFrame:
     """Find the range over which the map's colours run, for its three metrics and for income."""
     metrics = [*RAMPS, "median_household_income"]
-    shown = shown_areas(Models(spark, source_dir), filters, distances=True)
+    shown = shown_areas(Models(spark, source_dir, mart_table=mart_table), filters, distances=True)
     return metric_domains(materialize(shown.select(*metrics)), metrics)
 
 
@@ -106,9 +111,10 @@ def choropleth_layer(
     source_dir: str,
     output_dir: str | None = None,
     filters: Filters = DEFAULT_FILTERS,
+    mart_table: str | None = None,
 ) -> DataFrame:
-    """Store ``choropleth_layer``: each shown area's outline and its colour for the three metrics."""
-    models = Models(spark, source_dir)
+    """Store ``choropleth_layer``: each shown area's outline and its colour per metric."""
+    models = Models(spark, source_dir, mart_table=mart_table)
     shown = shown_areas(models, filters, distances=True)
     shown = materialize(shown.select(AREA_ID, *POINT, *RAMPS))
     layer = with_geography(models.with_boundary_text(shown)).select(
@@ -118,9 +124,14 @@ def choropleth_layer(
     return table.replace(layer).read().select(AREA_ID, F.inline("fills"))
 
 
-def area_labels(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS) -> DataFrame:
+def area_labels(
+    spark: SparkSession,
+    source_dir: str,
+    filters: Filters = DEFAULT_FILTERS,
+    mart_table: str | None = None,
+) -> DataFrame:
     """Format the tooltip and popup fields of every shown area."""
-    shown = shown_areas(Models(spark, source_dir), filters, distances=True)
+    shown = shown_areas(Models(spark, source_dir, mart_table=mart_table), filters, distances=True)
     return shown.selectExpr(AREA_ID, *labels())
 
 
@@ -145,11 +156,10 @@ def place_density_grid(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("x", "y")
         .agg(F.count("*").alias("places"), F.count_if("is_gym").alias("gyms"))
     )
+    grids = F.lit(list(GRIDS)).cast("array<bigint>")
+    cell = (F.expr(f"floor({axis} * cells_per_degree / {finest}) AS cell_{axis}") for axis in "xy")
     return (
-        fine_cells.withColumn("cells_per_degree", F.explode(F.lit(list(GRIDS)).cast("array<bigint>")))
-        .groupBy(
-            "cells_per_degree",
-            *(F.expr(f"floor({axis} * cells_per_degree / {finest}) AS cell_{axis}") for axis in "xy"),
-        )
+        fine_cells.withColumn("cells_per_degree", F.explode(grids))
+        .groupBy("cells_per_degree", *cell)
         .agg(F.sum("places").alias("place_count"), F.sum("gyms").alias("gym_count"))
     )

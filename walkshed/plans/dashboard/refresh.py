@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from walkshed.config import AREA_ID, CITY, DEFAULT_FILTERS, RULES, Filters, Region, Rules
 from walkshed.functions import geojson
+from walkshed.operators.concurrency import side_by_side
 from walkshed.plans.dashboard.export import export_areas
 from walkshed.plans.dashboard.layers import SCORE, fills, labels, markers
 from walkshed.plans.dashboard.selection import best_areas, filter_choices, is_shown
 from walkshed.plans.dashboard.summaries import headline_figures, summarise_ratings, summarise_tiers
 from walkshed.plans.geometry.boundaries import EXCLUDED_AREAS
-from walkshed.plans.marts.city import CITY_MART
-from walkshed.plans.models.mart import mart_with_boundaries
+from walkshed.plans.marts.city import CITY_MART, store_city_mart
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import output_folder
 from walkshed.sources.table import Table
@@ -41,7 +43,9 @@ def city_dashboard_refresh(
     models = Models(spark, source_dir, region, rules)
     stored = Table(spark, output_dir, CITY_MART)
     if not stored.exists():
-        stored.replace(mart_with_boundaries(models))
+        store_city_mart(models, output_dir)
+    if (stored_region := stored.manifest().notes["region"]) != str(region):
+        raise ValueError(f"{stored.path} is the mart of {stored_region}, not of {region}")
     mart = stored.read().withColumn("shown", is_shown(filters))
     if metric not in mart.columns or not isinstance(mart.schema[metric].dataType, NumericType):
         raise ValueError(f"{metric} is not a numeric column of the mart")
@@ -67,7 +71,6 @@ def city_dashboard_refresh(
         "gym_markers": markers(models.gyms).where(F.lit(show_gyms)),
     }
     folder = f"{output_dir}/dashboard"
-    for name, rows in tables.items():
-        Table(spark, folder, name).replace(rows)
-    export_areas(shown, folder)
+    writes = (partial(Table(spark, folder, name).replace, rows) for name, rows in tables.items())
+    side_by_side(spark, *writes, partial(export_areas, shown, folder))
     return Table(spark, folder, "headline_figures").read()

@@ -67,23 +67,35 @@ def best_areas(shown: DataFrame, count: int = 10) -> DataFrame:
     return result(ranked.selectExpr("i + 1L AS score_rank", "area.*").drop("sort_key"))
 
 
-def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
+def filter_options(
+    spark: SparkSession, source_dir: str, mart_table: str | None = None
+) -> DataFrame:
     """Derive the dashboard's tier choices and slider limits from the unfiltered mart."""
-    return filter_choices(mart_of(Models(spark, source_dir)))
+    return filter_choices(mart_of(Models(spark, source_dir, mart_table=mart_table)))
 
 
-def filtered_ranking(spark: SparkSession, source_dir: str, filters: Filters = PROSPECTS) -> DataFrame:
+def filtered_ranking(
+    spark: SparkSession,
+    source_dir: str,
+    filters: Filters = PROSPECTS,
+    mart_table: str | None = None,
+) -> DataFrame:
     """Rank all areas that pass an analyst's filters, best opportunity first."""
-    shown = shown_areas(Models(spark, source_dir), filters, distances=True)
+    shown = shown_areas(Models(spark, source_dir, mart_table=mart_table), filters, distances=True)
     ranked = with_rank(materialize(shown.select(*RANKING_COLUMNS)), [], best_first(), "score_rank")
     return result(ranked, "score_rank", *RANKING_COLUMNS)
 
 
 def top_opportunities(
-    spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS, count: int = 10
+    spark: SparkSession,
+    source_dir: str,
+    filters: Filters = DEFAULT_FILTERS,
+    count: int = 10,
+    mart_table: str | None = None,
 ) -> DataFrame:
     """Name the areas that are the best sites for a new gym."""
-    return best_areas(shown_areas(Models(spark, source_dir), filters, distances=True), count)
+    models = Models(spark, source_dir, mart_table=mart_table)
+    return best_areas(shown_areas(models, filters, distances=True), count)
 
 
 def market_top_opportunities(

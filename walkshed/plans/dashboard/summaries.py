@@ -50,36 +50,50 @@ def summarise_ratings(shown: DataFrame) -> DataFrame:
     )
 
 
-def kpi_rollup(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS) -> DataFrame:
+def kpi_rollup(
+    spark: SparkSession,
+    source_dir: str,
+    filters: Filters = DEFAULT_FILTERS,
+    mart_table: str | None = None,
+) -> DataFrame:
     """Precompute the headline figures of every tract, county and state, and of all areas."""
-    mart = mart_for(Models(spark, source_dir), filters)
+    mart = mart_for(Models(spark, source_dir, mart_table=mart_table), filters)
     flagged = mart.select("*", is_shown(filters).alias("shown"), code("tract"))
     return headline_figures(flagged.select("*", enclosing_levels("tract")), ["level", "code"])
 
 
 def tier_summary(
-    spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS
+    spark: SparkSession,
+    source_dir: str,
+    filters: Filters = DEFAULT_FILTERS,
+    mart_table: str | None = None,
 ) -> DataFrame:
     """Summarise the shown areas by opportunity tier."""
-    return summarise_tiers(shown_areas(Models(spark, source_dir), filters))
+    return summarise_tiers(shown_areas(Models(spark, source_dir, mart_table=mart_table), filters))
 
 
 def rating_summary(
-    spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS
+    spark: SparkSession,
+    source_dir: str,
+    filters: Filters = DEFAULT_FILTERS,
+    mart_table: str | None = None,
 ) -> DataFrame:
     """Summarise the shown areas by accessibility rating."""
-    return summarise_ratings(shown_areas(Models(spark, source_dir), filters))
+    return summarise_ratings(shown_areas(Models(spark, source_dir, mart_table=mart_table), filters))
 
 
 def approx_score_percentiles(
-    spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS
+    spark: SparkSession,
+    source_dir: str,
+    filters: Filters = DEFAULT_FILTERS,
+    mart_table: str | None = None,
 ) -> DataFrame:
     """Estimate the 5th, 50th and 95th percentile of the score per state and overall, unsorted.
 
     The sketch is of bounded size and errs by about a ten-thousandth of the areas in rank.
     """
     return (
-        shown_areas(Models(spark, source_dir), filters)
+        shown_areas(Models(spark, source_dir, mart_table=mart_table), filters)
         .select(state_and_all(), F.col("opportunity_score").cast("double").alias("score"))
         .groupBy("state_code")
         .agg(

@@ -9,8 +9,8 @@ from walkshed.config import AREA_ID, PLACE_ID
 from walkshed.functions.areas import code
 from walkshed.functions.places import is_closed
 from walkshed.functions.sphere import POINT
-from walkshed.operators.containment import points_in_shapes
-from walkshed.operators.frames import attach, spread
+from walkshed.operators.containment import with_holding_shape
+from walkshed.operators.frames import attach
 from walkshed.plans.models.staging import Models
 
 
@@ -20,13 +20,8 @@ def place_area_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
     Where areas overlap, ``matches`` counts them and the least id is given.
     """
     models = Models(spark, source_dir)
-    points = spread(models.place_rows.select(PLACE_ID, *POINT), PLACE_ID).dropDuplicates([PLACE_ID])
-    holders = (
-        points_in_shapes(points, [PLACE_ID], models.shapes, AREA_ID)
-        .groupBy(PLACE_ID)
-        .agg(F.min(AREA_ID).alias(AREA_ID), F.count("*").alias("matches"))
-    )
-    return points.select(PLACE_ID).join(holders, PLACE_ID, "left").fillna(0, "matches")
+    points = models.place_rows.select(PLACE_ID, *POINT).distinct()
+    return with_holding_shape(points, models.shapes, AREA_ID).drop(*POINT)
 
 
 def category_supply(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,11 +30,9 @@ def category_supply(spark: SparkSession, source_dir: str) -> DataFrame:
     points = models.place_rows.where(~is_closed()).selectExpr(
         PLACE_ID, *POINT, "coalesce(lower(basic_category), 'unknown') AS category"
     )
-    key = [PLACE_ID, "category"]
     supply = (
-        points_in_shapes(spread(points, PLACE_ID).distinct(), key, models.shapes, AREA_ID)
-        .groupBy(*key)
-        .agg(F.min(AREA_ID).alias(AREA_ID))
+        with_holding_shape(points.distinct(), models.shapes, AREA_ID)
+        .where(f"{AREA_ID} IS NOT NULL")
         .groupBy(code("county"), "category")
         .agg(F.count("*").alias("place_count"))
     )

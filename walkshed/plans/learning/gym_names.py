@@ -72,7 +72,9 @@ def _train(examples: DataFrame, model: Table) -> Table:
     words = (
         examples.selectExpr(f"explode({_WORDS}) AS word", "is_fitness")
         .groupBy("word")
-        .agg(F.expr("count_if(is_fitness) AS fitness"), F.expr("count_if(NOT is_fitness) AS others"))
+        .agg(
+            F.expr("count_if(is_fitness) AS fitness"), F.expr("count_if(NOT is_fitness) AS others")
+        )
         .withColumn("shift", F.expr(f"cast(ln({odds}) - ({log_odds!r}D) AS decimal(8, 5))"))
     )
     return model.replace(words, log_odds=log_odds)

@@ -27,14 +27,16 @@ _SINGULAR = 1e-12
 ship_with_tasks(__name__)
 
 
-def demand_weight_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+def demand_weight_fit(
+    spark: SparkSession, source_dir: str, mart_table: str | None = None
+) -> DataFrame:
     """Regress the gyms within a mile on the demand score's three inputs, per state and overall.
 
     One aggregation reduces each group to its means and covariances, which determine the least
     squares. The fit is null for a group that is small, has nothing to explain, or has no single
     best answer.
     """
-    complete = mart_of(Models(spark, source_dir), nearest=False).dropna(
+    complete = mart_of(Models(spark, source_dir, mart_table=mart_table), nearest=False).dropna(
         subset=["longitude", "median_household_income", "employed_population"]
     )
     variables = [*_INPUTS.values(), REACHABLE]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from walkshed.config import AREA_ID
 from walkshed.functions import scoring
 from walkshed.functions.times import moment, seconds_between
-from walkshed.operators.frames import latest_per_key
+from walkshed.operators.frames import latest_per_key, result, union_all
 from walkshed.operators.merge import load_increment
 from walkshed.operators.ordered import with_next
-from walkshed.plans.models.staging import FIGURE_COLUMNS
+from walkshed.plans.models.staging import FIGURE_COLUMNS, Models
 from walkshed.sources.reader import Sources
 from walkshed.sources.scratch import output_folder
 from walkshed.sources.table import Table
@@ -25,6 +25,8 @@ REVISION_ORDER = ("updated_at", "update_id")
 CURRENT_DEMOGRAPHICS = "current_demographics"
 # The day on which the sender dropped the income's margin of error and added the households.
 LAYOUT_CHANGE_DAY = date(2024, 10, 1)
+HISTORY = "demographics_history"
+YEAR_END = datetime(2025, 1, 1)
 
 
 def usable(updates: DataFrame) -> DataFrame:
@@ -62,8 +64,8 @@ def demographics_incremental_upsert(
     """
     table = Table(spark, output_folder(spark, output_dir), CURRENT_DEMOGRAPHICS)
     updates = Sources(spark, source_dir).read("demographic_updates")
-    quarters = sorted(updates.selectExpr("collect_set(trunc(date(loaded_at), 'quarter'))").first()[0])
-    for next_quarter in quarters[1:]:
+    quarters = updates.selectExpr("collect_set(trunc(date(loaded_at), 'quarter'))").first()[0]
+    for next_quarter in sorted(quarters)[1:]:
         earlier = F.col("loaded_at") < moment(next_quarter)
         load_increment(table, revisions(updates.where(earlier)), [AREA_ID], REVISION_ORDER)
         updates = updates.where(~earlier)
@@ -134,5 +136,25 @@ def demographics_history(
         "update_id",
         *FIGURE_COLUMNS,
     )
-    table = Table(spark, output_folder(spark, output_dir), "demographics_history")
+    table = Table(spark, output_folder(spark, output_dir), HISTORY)
     return table.replace(history).read()
+
+
+def demand_as_of(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: datetime = YEAR_END
+) -> DataFrame:
+    """Restore each populated area's figures and demand score as they stood at a past moment.
+
+    Reads the stored ``demographics_history``, and builds it if there is none yet. An area that had
+    not been revised by then keeps its census figures, and has no ``update_id``.
+    """
+    output_dir = output_folder(spark, output_dir)
+    history = Table(spark, output_dir, HISTORY)
+    if not history.exists():
+        demographics_history(spark, source_dir, output_dir)
+    then = history.read().withColumn("as_of", moment(as_of))
+    revised = then.where("valid_from <= as_of AND (is_current OR as_of < valid_to)")
+    unrevised = Models(spark, source_dir).demographics.join(revised, AREA_ID, "left_anti")
+    demand = scoring.demand_columns()
+    areas = union_all([revised, unrevised], allow_missing=True).where("total_population > 0")
+    return result(areas.withColumns(demand), AREA_ID, "update_id", *FIGURE_COLUMNS, *demand)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from walkshed.config import PLACE_ID
 from walkshed.functions.json_fields import parse_object, typed_field
 from walkshed.functions.places import PLACE_FIELDS
+from walkshed.operators.concurrency import side_by_side
 from walkshed.operators.frames import spread
 from walkshed.operators.merge import merge_latest
 from walkshed.plans.models.staging import Models
@@ -18,7 +19,7 @@ from walkshed.sources.table import Table
 CHANGE_ORDER = ("updated_at", "line_id")
 _LINE_COLUMNS = ("line_id", "file_name", "loaded_at")
 _CHANGE_COLUMNS = ("op", "updated_at", *PLACE_FIELDS)
-_UTC_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
+_UTC_TIME = r"\A(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z\z"
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
         f"{typed_field('doc', path, sql_type)} AS {name}"
         for name, (sql_type, path) in PLACE_FIELDS.items()
     )
-    time = f"IF(time_text RLIKE r'{_UTC_TIME}', try_cast(left(time_text, 19) AS timestamp_ntz), NULL)"
+    time = f"try_cast(regexp_extract(time_text, r'{_UTC_TIME}') AS timestamp_ntz)"
     status = """CASE
         WHEN doc IS NULL THEN 'unreadable'
         WHEN coalesce(place_id, '') = '' THEN 'no_id'
@@ -78,9 +79,12 @@ class FeedTables:
     def land(self, lines: DataFrame) -> None:
         """Store the lines that are not stored yet."""
         parsed = materialize(parse_feed(lines))
-        self.changes.append_new(parsed.where("status = 'ok'").drop("payload"), ["line_id"])
-        self.quarantine.append_new(
-            parsed.where("status != 'ok'").drop(*_CHANGE_COLUMNS), ["line_id"]
+        good = parsed.where("status = 'ok'").drop("payload")
+        bad = parsed.where("status != 'ok'").drop(*_CHANGE_COLUMNS)
+        side_by_side(
+            lines.sparkSession,
+            lambda: self.changes.append_new(good, ["line_id"]),
+            lambda: self.quarantine.append_new(bad, ["line_id"]),
         )
 
     def read(self) -> DataFrame:

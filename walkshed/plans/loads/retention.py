@@ -53,7 +53,8 @@ def retention_purge(
 
     affected = [f for f in manifest.folders if f.rpartition("=")[2] <= cutoff.date().isoformat()]
     survivors = archive.scan(affected, stored.schema).where(~expired)
-    folders = [f for f in manifest.folders if f not in affected] + _stage_by_month(archive, survivors)
+    folders = [f for f in manifest.folders if f not in affected]
+    folders += _stage_by_month(archive, survivors)
     archive.publish(replace(manifest, folders=folders, notes={"expired_folders": affected}))
     archive.discard(affected)
     return counts

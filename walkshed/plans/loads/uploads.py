@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkshed.config import AREA_ID
+from walkshed.functions import scoring
+from walkshed.operators.frames import result
+from walkshed.plans.models.staging import Models
 from walkshed.sources.reader import Sources
 from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
 
+CORRECTIONS = "corrections"
 UPLOAD_FIELDS = {
     AREA_ID: "string",
     "total_population": "bigint",
@@ -60,7 +64,7 @@ def manual_upload_load(
     output_dir = output_folder(spark, output_dir)
     parsed = materialize(parse_uploads(Sources(spark, source_dir).read("manual_uploads")))
     key = ["file_name", "line_no"]
-    good = Table(spark, output_dir, "corrections").append_new(
+    good = Table(spark, output_dir, CORRECTIONS).append_new(
         parsed.where("status = 'ok'").drop("raw_line"), key
     )
     bad = Table(spark, output_dir, "upload_quarantine").append_new(
@@ -68,3 +72,35 @@ def manual_upload_load(
     )
     stored = good.read().unionByName(bad.read(), allowMissingColumns=True)
     return stored.select("upload_line_id", "status", *UPLOAD_FIELDS)
+
+
+def correction_review(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Show what the uploaded corrections would do to each area's demand, for review.
+
+    Loads the uploads first. Of each figure, the last line that fills it in counts; a figure that no
+    line fills in keeps its census value. Ids that the census lacks are listed too, without scores.
+    """
+    output_dir = output_folder(spark, output_dir)
+    manual_upload_load(spark, source_dir, output_dir)
+    figures = [name for name, sql_type in UPLOAD_FIELDS.items() if sql_type == "bigint"]
+    last_filled = "max_by({0}, struct(loaded_at, upload_line_id)) FILTER (WHERE {0} IS NOT NULL)"
+    corrections = (
+        Table(spark, output_dir, CORRECTIONS)
+        .read()
+        .groupBy(AREA_ID)
+        .agg(
+            F.count("*").alias("lines"),
+            *(F.expr(last_filled.format(name)).alias(f"new_{name}") for name in figures),
+        )
+    )
+    score = F.when(F.col("pop_age_18_54").isNotNull(), scoring.demand_columns()["demand_score"])
+    reviewed = (
+        corrections.join(Models(spark, source_dir).demographics, AREA_ID, "left")
+        .withColumn("census_demand_score", score)
+        .withColumns({name: F.coalesce(f"new_{name}", name) for name in figures})
+        .withColumn("corrected_demand_score", score)
+    )
+    scores = ("census_demand_score", "corrected_demand_score")
+    return result(reviewed, AREA_ID, "lines", *figures, *scores)

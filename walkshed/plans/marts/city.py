@@ -18,6 +18,12 @@ from walkshed.sources.table import Table
 CITY_MART = "city_mart"
 
 
+def store_city_mart(models: Models, output_dir: str) -> Table:
+    """Replace the stored mart, noting which region it is of."""
+    table = Table(models.spark, output_dir, CITY_MART)
+    return table.replace(mart_with_boundaries(models), region=str(models.region))
+
+
 def city_mart_build(
     spark: SparkSession,
     source_dir: str,
@@ -36,11 +42,10 @@ def city_mart_build(
     """
     output_dir = output_folder(spark, output_dir)
     models, checks = Models(spark, source_dir, region, rules), declared_checks(rules)
-    mart = Table(spark, output_dir, CITY_MART)
 
     def build(name: str) -> DataFrame:
         if name == "mart":
-            return publish(name, mart.replace(mart_with_boundaries(models)).read())
+            return publish(name, store_city_mart(models, output_dir).read())
         return publish(name, getattr(models, name))
 
     reports, failed, skipped = [], set(), set()
@@ -61,4 +66,4 @@ def city_mart_build(
         raise ChecksFailed(
             f"failed: {sorted(failed)}; skipped: {sorted(skipped)}; see {report_table.path}"
         )
-    return result(mart.read(), *MART_COLUMNS)
+    return result(Table(spark, output_dir, CITY_MART).read(), *MART_COLUMNS)

@@ -62,7 +62,8 @@ def gated_market_build(
     passed = statuses.where("model = 'mart' AND status = 'passed'").select(MARKET)
     published = mart.drop("geography", "geometry_json").join(passed, MARKET, "left_semi")
     Table(spark, output_dir, MARKET_MARTS).upsert(published, [MARKET], clear=passed)
-    Table(spark, output_dir, "market_failed_checks").upsert(gate.failures(), [MARKET], clear=markets)
+    failed_checks = Table(spark, output_dir, "market_failed_checks")
+    failed_checks.upsert(gate.failures(), [MARKET], clear=markets)
     return statuses
 
 

@@ -67,7 +67,8 @@ def market_marts_build(
         if last is None:
             wave, progress = pending, None
         else:
-            wave, pending = pending.where(F.col(MARKET) <= last), pending.where(F.col(MARKET) > last)
+            wave = pending.where(F.col(MARKET) <= last)
+            pending = pending.where(F.col(MARKET) > last)
             progress = {"selection": selection, "done_up_to": last}
         cleared = wave.select(MARKET)
         if last is None and selection is None and table.exists():

@@ -60,7 +60,7 @@ def read_region(table: Table, state: str | None, county: str | None = None) -> D
 def mart_clustered_write(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
-    """Store the mart as ``clustered_mart``, laid out for regional readers, and list its clusters."""
+    """Store the mart as ``clustered_mart``, laid out by region, and list its clusters."""
     table = Table(spark, output_folder(spark, output_dir), "clustered_mart")
     models = Models(spark, source_dir, rules=rules)
     arranged = clustered(models.with_boundary_text(mart_of(models)))

@@ -22,7 +22,7 @@ MODELS = {
     "places": Model(PLACE_ID, "staging_places"),
     "gyms": Model(PLACE_ID, "intermediate_gyms", ("places",)),
     "demand": Model(AREA_ID, "intermediate_demand", ("boundaries", "demographics")),
-    "mart": Model(AREA_ID, "mart", ("gyms", "demand")),
+    "mart": Model(AREA_ID, "mart_opportunities", ("gyms", "demand")),
 }
 LAYERS = (("boundaries", "demographics", "places"), ("gyms", "demand"), ("mart",))
 

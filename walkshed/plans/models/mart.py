@@ -15,6 +15,7 @@ from walkshed.operators.nearest import with_nearest
 from walkshed.operators.point_index import PointIndex
 from walkshed.operators.radius import Within, with_totals
 from walkshed.plans.models.staging import DEMAND_COLUMNS, Models, with_geography
+from walkshed.sources.table import Table
 
 METERS = "distance_to_nearest_gym_meters"
 MILES = "distance_to_nearest_gym_miles"
@@ -56,7 +57,8 @@ def index_gyms(
 
     That search costs the most, and no rating, score or tier depends on it.
     """
-    return PointIndex.of_spots(gyms, rules.reach_m, by, details=list(NEAREST_GYM) if nearest else ())
+    details = list(NEAREST_GYM) if nearest else []
+    return PointIndex.of_spots(gyms, rules.reach_m, by, details=details)
 
 
 def with_gym_access(areas: DataFrame, gyms: PointIndex, rules: Rules = RULES) -> DataFrame:
@@ -81,7 +83,9 @@ def build_mart(areas: DataFrame, gyms: PointIndex, rules: Rules = RULES) -> Data
 
 
 def mart_of(models: Models, nearest: bool = True) -> DataFrame:
-    """The mart of the models' areas and gyms, with centroids but no boundaries."""
+    """The models' mart, read or built, with centroids but without boundaries."""
+    if models.mart_table:
+        return Table(models.spark, models.mart_table).read().drop("geometry_json", "geography")
     areas, gyms = materialize_while(
         models.areas, lambda: index_gyms(models.gyms, models.rules, nearest=nearest)
     )

@@ -109,6 +109,7 @@ class Models:
     """The staged sources, for one region or for everywhere. Nothing is computed until it is used.
 
     Repeated source rows count once, unless they are kept so that the checks can find them.
+    ``mart_table`` names a stored mart for reports to read instead of building one.
     """
 
     spark: SparkSession
@@ -117,6 +118,7 @@ class Models:
     rules: Rules = RULES
     keep_repeats: bool = False
     counties: DataFrame | None = None
+    mart_table: str | None = None
 
     def in_counties(self, counties: DataFrame) -> Models:
         """These models with only the areas of a table of ``state`` and ``county``."""
@@ -213,7 +215,8 @@ class Models:
 
     @property
     def _place_rows_in_box(self) -> DataFrame:
-        return self.place_rows.where(places.in_box(self.region.box if self.region else places.WORLD))
+        box = self.region.box if self.region else places.WORLD
+        return self.place_rows.where(places.in_box(box))
 
     def _once(self, rows: DataFrame, key: str) -> DataFrame:
         return rows if self.keep_repeats else rows.dropDuplicates([key])

@@ -36,7 +36,7 @@ def city_boundaries_staging(
 
 
 def city_places_staging(spark: SparkSession, source_dir: str, region: Region = CITY) -> DataFrame:
-    """Stage the places inside a box as the view ``staging_places``, with nested fields flattened."""
+    """Stage the places in a box, their nested fields flattened, as the view ``staging_places``."""
     return publish("places", Models(spark, source_dir, region).places).select(*PLACE_FIELDS)
 
 

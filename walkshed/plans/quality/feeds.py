@@ -27,13 +27,17 @@ ANOMALY_FACTOR = 2
 DAILY_CHECKS = [unique("update_id"), *not_null(AREA_ID, "updated_at", "b01001e1")]
 
 
-def feed_freshness(spark: SparkSession, source_dir: str, as_of: datetime = CHECK_MOMENT) -> DataFrame:
-    """Report the hours since each feed last loaded, as of a moment, and whether that is too long."""
+def feed_freshness(
+    spark: SparkSession, source_dir: str, as_of: datetime = CHECK_MOMENT
+) -> DataFrame:
+    """Report the hours since each feed last loaded, as of a moment, and whether it is stale."""
     sources = Sources(spark, source_dir)
     last_loads = union_all(
         sources.read(feed)
         .where(F.col("loaded_at") <= moment(as_of))
-        .selectExpr(f"'{feed}' AS feed", "count(*) AS row_count", "max(loaded_at) AS last_loaded_at")
+        .selectExpr(
+            f"'{feed}' AS feed", "count(*) AS row_count", "max(loaded_at) AS last_loaded_at"
+        )
         for feed in FEEDS
     )
     hours = f"double({seconds_between('last_loaded_at', 'as_of')}) / 3600"
@@ -45,7 +49,7 @@ def feed_freshness(spark: SparkSession, source_dir: str, as_of: datetime = CHECK
 
 
 def volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flag the days on which a feed loaded over twice, or under half, its mean of the week before."""
+    """Flag the days on which a feed loaded over twice, or under half, the previous week's mean."""
     sources = Sources(spark, source_dir)
     daily = union_all(
         sources.read(feed).selectExpr(f"'{feed}' AS feed", "date(loaded_at) AS day")
@@ -113,7 +117,7 @@ def daily_test_results(
 ) -> DataFrame:
     """Check each day's load of revisions, and track every check's pass rate over seven days.
 
-    Results are kept in ``daily_check_results``. Checking all or chosen ``days`` replaces their rows.
+    Results are kept in ``daily_check_results``. Checking a day again replaces its rows.
     """
     updates = Sources(spark, source_dir).read("demographic_updates")
     loads = updates.withColumn("load_date", F.expr("date(loaded_at)"))

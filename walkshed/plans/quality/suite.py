@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from fnmatch import fnmatchcase
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkshed.config import PLACE_ID
 from walkshed.operators.checks import Check, ChecksFailed, failing_records, run_checks
+from walkshed.operators.concurrency import materialize_while
 from walkshed.operators.frames import union_all
 from walkshed.plans.models.expectations import MODELS, declared_checks
 from walkshed.plans.models.mart import build_mart, index_gyms
@@ -96,18 +96,14 @@ def _chosen_checks(patterns: Sequence[str]) -> dict[str, list[Check]]:
 def _build(spark: SparkSession, source_dir: str, names: Collection[str]) -> dict[str, DataFrame]:
     """The named models with repeated source rows kept. Nothing is computed for the others."""
     models = Models(spark, source_dir, keep_repeats=True)
-    boundaries = cache(lambda: materialize(boundaries_for_checks(models)))
-    demand = cache(lambda: materialize(score_demand(boundaries(), models.demographics)))
-
-    def mart() -> DataFrame:
-        return build_mart(demand(), index_gyms(models.gyms.dropDuplicates([PLACE_ID]), nearest=False))
-
-    builders = {
-        "boundaries": boundaries,
-        "demographics": lambda: models.demographics,
-        "places": lambda: models.places,
-        "gyms": lambda: models.gyms,
-        "demand": demand,
-        "mart": mart,
-    }
-    return {name: builders[name]() for name in names}
+    built = {name: getattr(models, name) for name in ("demographics", "places", "gyms")}
+    if set(names) - set(built):
+        gyms = models.gyms.dropDuplicates([PLACE_ID])
+        built["boundaries"], index = materialize_while(
+            boundaries_for_checks(models),
+            lambda: index_gyms(gyms, nearest=False) if "mart" in names else None,
+        )
+        built["demand"] = score_demand(built["boundaries"], models.demographics)
+        if index:
+            built["mart"] = build_mart(materialize(built["demand"]), index)
+    return {name: built[name] for name in names}

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walkshed.config import AREA_ID, HALF_MILE_M, HIGH_OPPORTUNITY, PLACE_ID
+from walkshed.config import AREA_ID, HALF_MILE_M, HIGH_OPPORTUNITY, MILE_M, PLACE_ID
+from walkshed.functions import scoring
 from walkshed.functions.places import is_located
 from walkshed.functions.sphere import HAS_POINT, POINT
 from walkshed.operators.components import connected_components
 from walkshed.operators.concurrency import materialize_while
 from walkshed.operators.frames import result, with_group_totals
 from walkshed.operators.linkage import chain_groups
-from walkshed.plans.models.mart import build_mart, index_gyms
+from walkshed.operators.point_index import PointIndex
+from walkshed.operators.radius import Within, with_totals
+from walkshed.plans.models.mart import build_mart, gym_counts, index_gyms
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import materialize
 
@@ -66,9 +69,41 @@ def duplicate_places(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The survivor is the listing with the highest confidence, and then the least id.
     """
+    return repeated_listings(Models(spark, source_dir).place_rows)
+
+
+def duplicate_gym_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the areas whose gym counts repeated listings inflate, and their tier without those."""
+    models = Models(spark, source_dir)
+    areas, gyms = materialize_while(
+        models.areas,
+        lambda: materialize(models.gyms.select(PLACE_ID, *POINT, "confidence_score", "place_name")),
+    )
+    index = PointIndex.of_spots(
+        gyms.join(repeated_listings(gyms), PLACE_ID, "left"),
+        MILE_M,
+        weights={"kept": f"IF(survivor_id != {PLACE_ID}, 0, 1)"},
+    )
+    walkable, reachable = "distinct_within_half_mile", "distinct_within_1_mile"
+    counts = {
+        **gym_counts(), walkable: Within(HALF_MILE_M, "kept"), reachable: Within(MILE_M, "kept")
+    }
+    return (
+        with_totals(areas, index, counts)
+        .where(f"{reachable} < {scoring.REACHABLE}")
+        .select(
+            AREA_ID,
+            *counts,
+            scoring.opportunity_tier().alias("listed_tier"),
+            scoring.opportunity_tier(walkable=walkable).alias("distinct_tier"),
+        )
+    )
+
+
+def repeated_listings(flat_places: DataFrame) -> DataFrame:
+    """Each place that is listed more than once, with its ``survivor_id`` and ``group_size``."""
     listings = (
-        Models(spark, source_dir)
-        .place_rows.where(is_located())
+        flat_places.where(is_located())
         .selectExpr(PLACE_ID, *POINT, "confidence_score", "lower(trim(place_name)) AS name")
         .where("name != ''")
     )

@@ -22,7 +22,7 @@ _COUNTY = ["county_code"]
 
 
 def greedy_site_selection(spark: SparkSession, source_dir: str, count: int = 5) -> DataFrame:
-    """Pick up to ``count`` sites per county, each bringing the most unserved residents within a walk.
+    """Pick sites in each county, each bringing the most unserved residents within a walk.
 
     Sites are area centroids, and ties go to the least id. All counties make their next pick in the
     same pass, so the number of passes does not grow with the data.
@@ -58,9 +58,11 @@ def greedy_site_selection(spark: SparkSession, source_dir: str, count: int = 5)
     return union_all(picks).select(*_COUNTY, "pick_no", AREA_ID, *gains)
 
 
-def county_best_site(spark: SparkSession, source_dir: str) -> DataFrame:
+def county_best_site(
+    spark: SparkSession, source_dir: str, mart_table: str | None = None
+) -> DataFrame:
     """Find in each county the point that is closest on average to its underserved residents."""
-    mart = mart_of(Models(spark, source_dir), nearest=False)
+    mart = mart_of(Models(spark, source_dir, mart_table=mart_table), nearest=False)
     underserved = mart.where(f"is_underserved AND {HAS_POINT}")
     points = materialize(underserved.select(code("county"), *POINT, "total_population"))
     return median_points(points, _COUNTY, "total_population").withColumnRenamed("points", "areas")

@@ -31,9 +31,10 @@ def scenario_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
         by_radius = "map(" + ", ".join(f"{c.meters}L, {name}" for name, c in counts.items()) + ")"
         gyms = PointIndex.of_spots(models.gyms, radii[-1])
         demand = scoring.demand_score("cohort_weight", "income_weight", "employed_weight")
+        base_tier = scoring.opportunity_tier(walkable=f"{by_radius}[{HALF_MILE_M}]")
         return (
             with_totals(gyms.origins_with_targets(areas), gyms, counts)
-            .withColumn("base_tier", scoring.opportunity_tier(walkable=f"{by_radius}[{HALF_MILE_M}]"))
+            .withColumn("base_tier", base_tier)
             .select("*", F.inline(as_constant(batch, scenarios.schema)))
             .withColumns({"demand": demand, "gyms": F.expr(f"{by_radius}[walk_radius_m]")})
             .select(
@@ -51,9 +52,12 @@ def scenario_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def new_site_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+def new_site_impact(
+    spark: SparkSession, source_dir: str, mart_table: str | None = None
+) -> DataFrame:
     """Work out, for every area alone, whom one new gym at its centroid would serve."""
-    sites = materialize(mart_of(Models(spark, source_dir), nearest=False).where(HAS_POINT))
+    models = Models(spark, source_dir, mart_table=mart_table)
+    sites = materialize(mart_of(models, nearest=False).where(HAS_POINT))
     # An underserved area is lifted by a walkable gym, or by any gym that ends its thin supply.
     one_short = f"{REACHABLE} = {RULES.thin_supply_gyms}"
     weights = {
@@ -70,7 +74,8 @@ def new_site_impact(spark: SparkSession, source_dir: str) -> DataFrame:
         "by_walk": Within(HALF_MILE_M, "lifted_by_walk"),
         "by_reach": Within(MILE_M, "lifted_by_reach"),
     }
-    return with_totals(sites, PointIndex.of_spots(sites, MILE_M, weights=weights), totals).selectExpr(
+    served = PointIndex.of_spots(sites, MILE_M, weights=weights)
+    return with_totals(sites, served, totals).selectExpr(
         AREA_ID,
         "population_within_1_mile",
         "newly_walkable_population",

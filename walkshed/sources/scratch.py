@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """Where a job stores its tables: the caller's folder, or else a new one in the shared folder."""
+    """Where a job stores its tables: the caller's folder, or a new one in the shared folder."""
     if chosen is not None:
         return str(chosen).rstrip("/")
     return NewFolder(spark, f"{shared_folder(spark)}/walkshed-output").path

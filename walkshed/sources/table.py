@@ -21,6 +21,8 @@ from walkshed.sources.files import Folder, NewFolder
 
 # An upsert writes only the changed keys, as a patch. This many are folded into the table.
 MAX_PATCHES = 8
+# This many appended folders are merged into one, which is then left alone.
+MAX_APPENDS = 32
 _REMOVED = "_removed"
 
 
@@ -32,15 +34,16 @@ class Manifest:
     folders: list[str]
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    unmerged_appends: int = 0
     notes: dict[str, Any] = field(default_factory=dict)
 
 
 class Table:
     """A stored table. ``notes`` are small facts that are saved in the same step as the rows."""
 
-    def __init__(self, spark: SparkSession, parent: str, name: str) -> None:
+    def __init__(self, spark: SparkSession, *path: str) -> None:
         self.spark = spark
-        self._folder = Folder(spark, f"{parent}/{name}")
+        self._folder = Folder(spark, "/".join(path))
         self._written: list[NewFolder] = []
         self.path = self._folder.path
 
@@ -78,6 +81,11 @@ class Table:
         patches = [self.scan([folder], patch_schema) for folder in manifest.patches]
         return _apply_patches(rows, patches, manifest.key)
 
+    def read_with_superseded(self) -> DataFrame:
+        """The current rows and any that upserts have replaced, which is cheaper than ``read``."""
+        manifest = self.manifest()
+        return self.scan(manifest.folders + manifest.patches, StructType.fromJson(manifest.schema))
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> Table:
         """Make ``rows`` the whole table."""
         folder = self.stage(rows, partition_by)
@@ -90,7 +98,11 @@ class Table:
         manifest = self._manifest_for(rows)
         if manifest.patches:
             raise ValueError(f"{self.path} is keyed by {manifest.key}; upsert instead")
-        return self.publish(replace(manifest, folders=[*manifest.folders, self.stage(rows)]))
+        folders, unmerged = [*manifest.folders, self.stage(rows)], manifest.unmerged_appends + 1
+        if unmerged >= MAX_APPENDS:
+            merged = self.stage(self.scan(folders[-unmerged:], rows.schema).hint("rebalance"))
+            folders, unmerged = [*folders[:-unmerged], merged], 0
+        return self.publish(replace(manifest, folders=folders, unmerged_appends=unmerged))
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored yet. ``rows`` is read twice."""

@@ -35,8 +35,7 @@ def stream_feed_landing(
 ) -> DataFrame:
     """Land each line of the place feed exactly once, and summarise what is stored by file."""
     tables = FeedTables(spark, output_folder(spark, output_dir))
-    progress_dir = f"{tables.changes.path}/progress"
-    follow(Sources(spark, source_dir), "place_feed", progress_dir, tables.land, pace)
+    follow(Sources(spark, source_dir), "place_feed", tables.changes, tables.land, pace)
     return (
         tables.read()
         .groupBy("file_name")
@@ -66,7 +65,7 @@ def stream_gym_change_impact(
         pairs = pairs_in_reach(impact.unseen(materialize(changes), ["line_id"]), areas)
         impact.append(pairs.select("line_id", AREA_ID, PLACE_ID, "is_closed", "distance_meters"))
 
-    follow(models.sources, "place_feed", f"{impact.path}/progress", locate, pace)
+    follow(models.sources, "place_feed", impact, locate, pace)
     return impact.read()
 
 
@@ -118,7 +117,7 @@ def stream_radius_counts(
         points.upsert(winners, [PLACE_ID])
         counts.upsert(moved.withColumns(rating), [AREA_ID], points_version=points.version)
 
-    follow(models.sources, "place_feed", f"{counts.path}/progress", apply, pace)
+    follow(models.sources, "place_feed", counts, apply, pace)
     return counts.read().select(AREA_ID, WALKABLE, REACHABLE, *rating)
 
 
@@ -131,7 +130,9 @@ def stream_gym_transitions(
     history, so a batch recounts the places it touches from their whole log.
     """
     output_dir = output_folder(spark, output_dir)
-    transitions, log = (Table(spark, output_dir, name) for name in ("gym_transitions", "gym_states"))
+    transitions, log = (
+        Table(spark, output_dir, name) for name in ("gym_transitions", "gym_states")
+    )
     models = Models(spark, source_dir)
     if not log.exists():
         log.replace(models.gyms.selectExpr(PLACE_ID, *_BEFORE_ALL_CHANGES, "true AS is_gym"))
@@ -144,7 +145,7 @@ def stream_gym_transitions(
         history = log.append_new(states, ["line_id"]).read().join(touched, PLACE_ID, "left_semi")
         transitions.upsert(count_flips(history), [PLACE_ID])
 
-    follow(models.sources, "place_feed", f"{transitions.path}/progress", recount, pace)
+    follow(models.sources, "place_feed", transitions, recount, pace)
     return transitions.read()
 
 

@@ -33,7 +33,7 @@ def stream_demand_scores(
         scored = revisions(batch).withColumns(scoring.demand_columns())
         merge_latest(scores, scored, [AREA_ID], REVISION_ORDER)
 
-    follow(Sources(spark, source_dir), "demographic_updates", f"{scores.path}/progress", merge, pace)
+    follow(Sources(spark, source_dir), "demographic_updates", scores, merge, pace)
     return result(
         scores.read().where("total_population > 0"),
         AREA_ID,
@@ -81,5 +81,5 @@ def stream_update_windows(
         )
         weekly.upsert(figures, window)
 
-    follow(Sources(spark, source_dir), "demographic_updates", f"{weekly.path}/progress", count, pace)
+    follow(Sources(spark, source_dir), "demographic_updates", weekly, count, pace)
     return weekly.read()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from walkshed.sources.reader import Sources
 from walkshed.sources.scratch import scratch_scope
+from walkshed.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -30,11 +31,14 @@ CATCH_UP = Pace()
 def follow(
     sources: Sources,
     table: str,
-    progress_dir: str,
+    target: Table,
     handle: Callable[[DataFrame], object],
     pace: Pace = CATCH_UP,
 ) -> None:
-    """Hand each batch of new files to ``handle``, going on from where ``progress_dir`` left off."""
+    """Hand each batch of new files to ``handle``, which keeps ``target`` up to date.
+
+    The stream's progress is saved in the target's folder, and the next run goes on from there.
+    """
     if pace.files_per_batch:
         rows = sources.stream(table, maxFilesPerTrigger=pace.files_per_batch)
     else:
@@ -47,7 +51,7 @@ def follow(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         rows.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", progress_dir)
+        .option("checkpointLocation", f"{target.path}/progress")
         .trigger(**trigger)
         .start()
     )
@@ -55,3 +59,6 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
+    if not target.exists():
+        # No file has landed yet; readers get empty tables.
+        on_batch(sources.read(table).where("false"), 0)
