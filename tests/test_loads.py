@@ -177,6 +177,7 @@ def test_purges_remove_expired_rows_once_and_log_it(spark, land, out):
     assert purge() == {3: (1, 0), 4: (1, 1), 5: (0, 1)}
     assert on_disk() == {2, 3}
     assert purge() == {4: (0, 1), 5: (0, 1)}
+    Table(spark, out, "revision_archive").compact()
     assert purge(as_of=datetime(2030, 1, 1)) == {4: (1, 0), 5: (1, 0)}
 
     archive, log = Table(spark, out, "revision_archive"), rows_of(

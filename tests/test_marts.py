@@ -164,3 +164,9 @@ def test_refresh_survives_a_stop_and_writes_only_what_changed(spark, two_cities,
     assert sorted(row[AREA_ID] for row in changed) == [
         "320030000001", "990010000001", "990010000002"
     ]
+
+
+def test_the_refreshed_mart_is_empty_exactly_while_there_is_no_gym(spark, land, out):
+    land(**area_tables(area("060750000001")), places=[place("only")])
+    for line, areas in [(change(1, 1, "only"), 0), (change(2, 2, place("next")), 1)]:
+        assert mart_incremental_refresh(spark, land(place_feed=[line]), out).count() == areas

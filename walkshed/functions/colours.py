@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 
 def ramp_position(value: str, low: float | None, high: float | None) -> str:
@@ -15,12 +16,16 @@ def ramp_position(value: str, low: float | None, high: float | None) -> str:
 
 def blend(position: str, stops: Sequence[str]) -> str:
     """The ``#rrggbb`` colour at a position from 0 to 1 along evenly spaced ``#rrggbb`` stops."""
-    scaled = f"({position} * {len(stops) - 1})"
-    below = f"least(int({scaled}), {len(stops) - 2})"
+    steps = len(stops) - 1
 
     def channel(digits: slice) -> str:
-        levels = "array(" + ", ".join(str(int(stop[digits], 16)) for stop in stops) + ")"
-        start, end = f"{levels}[{below}]", f"{levels}[{below} + 1]"
-        return f"lpad(hex(int({start} + ({scaled} - {below}) * ({end} - {start}) + 0.5D)), 2, '0')"
-
-    return f"lower(concat('#', {', '.join(channel(slice(i, i + 2)) for i in (1, 3, 5))}))"
+        levels = [int(stop[digits], 16) for stop in stops]
+        rises = (
+            f"({end - start}) * least(1D, greatest(0D, {position} * {steps} - {n}))"
+            for n, (start, end) in enumerate(pairwise(levels))
+            if start != end
+        )
+        return f"lpad(hex(int({' + '.join([f'{levels[0]}.5D', *rises])})), 2, '0')"
+
+    channels = ", ".join(channel(slice(i, i + 2)) for i in (1, 3, 5))
+    return f"IF({position} IS NULL, NULL, lower(concat('#', {channels})))"

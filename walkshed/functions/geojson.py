@@ -139,37 +139,3 @@ def vertex_count(geography: str = "geography") -> Column:
 def outline(geography: str = "geography") -> Column:
     """What a map draws: the outer ring of the first part, as ``[latitude, longitude]`` pairs."""
     return F.expr(f"transform({geography}.coordinates[0][0], p -> array(p[1], p[0]))")
-
-
-def ring_box(ring: str) -> dict[str, Column]:
-    """The bounding box of a ring."""
-    return {
-        f"{end}_{name}": F.expr(f"array_{end}(transform({ring}, p -> p[{axis}]))")
-        for axis, name in enumerate(("lon", "lat"))
-        for end in ("min", "max")
-    }
-
-
-def ring_edges(ring: str) -> str:
-    """The edges of a closed ring, each ``struct<x1, y1, x2, y2>``."""
-    return f"""transform(
-        slice({ring}, 2, size({ring}) - 1),
-        (p, i) -> named_struct('x1', {ring}[i][0], 'y1', {ring}[i][1], 'x2', p[0], 'y2', p[1]))"""
-
-
-def crossings_at(edges: str, lat: str) -> str:
-    """The longitudes at which edges cross a parallel. A closed ring gives an even number."""
-    return f"""transform(
-        filter({edges}, e -> (e.y1 > {lat}) != (e.y2 > {lat})),
-        e -> e.x1 + ({lat} - e.y1) / (e.y2 - e.y1) * (e.x2 - e.x1))"""
-
-
-def part_holds(crossings: str, lon: str) -> str:
-    """Whether a part holds a point, given per ring the crossings of the point's parallel.
-
-    By the even-odd rule, the point is inside the outer ring and inside none of the holes.
-    """
-    return f"""forall(
-        transform({crossings},
-                  (xs, ring_no) -> (size(filter(xs, x -> x > {lon})) & 1) = int(ring_no = 0)),
-        as_needed -> as_needed)"""

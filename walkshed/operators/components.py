@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walkshed.operators.frames import ship_with_tasks
+from walkshed.operators.frames import core_count, ship_with_tasks
 from walkshed.sources.scratch import materialize
 
 EDGES_PER_TASK = 500_000
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The component is named by one of its nodes.
     """
     edges = materialize(edges.where("a != b").select("a", "b").distinct())
-    fewest_tasks = edges.sparkSession.sparkContext.defaultParallelism
+    fewest_tasks = core_count(edges)
     passes: list[DataFrame] = []
     while count := edges.count():
         tasks = max(math.ceil(count / EDGES_PER_TASK), 1 if passes else fewest_tasks)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from walkshed.functions.places import is_located
 from walkshed.functions.sphere import POINT
 from walkshed.operators import frames
-from walkshed.operators.frames import attach
+from walkshed.operators.frames import attach, computed_once, over_all_cores
 from walkshed.operators.rings import edges, rings
 from walkshed.sources.scratch import materialize
 
@@ -70,16 +70,12 @@ def _on_grids(boxes: DataFrame) -> DataFrame:
     }
     too_wide = f"greatest(_east - _west, _north - _south) / {4 * _FINEST_CELL!r}D"
     cell = f"{_FINEST_CELL!r}D * shiftleft(1L, 3 * int(ceil(log(8, greatest({too_wide}, 1)))))"
-    return (
-        boxes.selectExpr("*", *(f"{value} AS {name}" for name, value in on_earth.items()))
-        .where("_west <= _east AND _south <= _north")
-        .withColumn("_cell", F.expr(cell))
-        .selectExpr(
-            *boxes.columns,
-            "_cell",
-            "sequence(floor(_west / _cell), floor(_east / _cell)) AS _columns",
-            "sequence(floor(_south / _cell), floor(_north / _cell)) AS _rows",
-        )
+    clipped = computed_once(boxes, **on_earth).where("_west <= _east AND _south <= _north")
+    return computed_once(clipped, _cell=cell).selectExpr(
+        *boxes.columns,
+        "_cell",
+        "sequence(floor(_west / _cell), floor(_east / _cell)) AS _columns",
+        "sequence(floor(_south / _cell), floor(_north / _cell)) AS _rows",
     )
 
 
@@ -89,7 +85,7 @@ def with_holding_shape(points: DataFrame, shapes: DataFrame, shape_id: str) -> D
     A point is inside a ring if a ray to its east crosses an odd number of edges. A part holds it if
     it is inside the outer ring and no other. ``points`` is read twice.
     """
-    spots = points.select(*POINT).distinct()
+    spots = over_all_cores(points.select(*POINT).distinct(), *POINT)
     run_bytes = f"octet_length(string({shape_id})) + 16 * size(xs)"
     crosses_ray = """(y1 > latitude) != (y2 > latitude)
         AND longitude < x1 + try_divide(latitude - y1, y2 - y1) * (x2 - x1)"""

@@ -12,9 +12,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walkshed.functions import geojson
 from walkshed.functions.sphere import EARTH_RADIUS_M
 from walkshed.operators.containment import points_in_boxes
+from walkshed.operators.frames import attach, over_all_cores
+from walkshed.operators.rings import edges, rings
+from walkshed.sources.scratch import materialize
 
 # Each part is cut at this many even steps, and at about as many of its own corners' latitudes.
 _CUTS = 16
@@ -22,7 +24,7 @@ _BITS = 62
 
 
 def covered_share(shapes: DataFrame, shape_id: str, points: DataFrame, meters: float) -> DataFrame:
-    """Per shape, the estimated ``share``; exactly 0 if no point is that close to its surface.
+    """The estimated ``share`` of each shape; 0 or no row if no point is that close to it.
 
     ``shapes`` has a ``geography`` and is read several times.
     """
@@ -31,7 +33,7 @@ def covered_share(shapes: DataFrame, shape_id: str, points: DataFrame, meters: f
         points.select("longitude", "latitude").distinct(),
         _surroundings(shapes, shape_id, angle),
         f"octet_length(string({shape_id}))",
-    ).selectExpr(f"{shape_id} AS _shape", "longitude - turn AS longitude", "latitude")
+    ).selectExpr(shape_id, "longitude - turn AS longitude", "latitude")
 
     room = f"({math.sin(angle / 2) ** 2!r}D - pow(sin(radians(latitude - y) / 2), 2))"
     half_width = f"""degrees(2 * asin(sqrt(
@@ -41,17 +43,15 @@ def covered_share(shapes: DataFrame, shape_id: str, points: DataFrame, meters: f
         share = f"least(1D, greatest(0D, ({lon} - west) / (east - west)))"
         return f"shiftleft(1L, int({share} * {_BITS} + 0.5D))"
 
-    meets = F.expr(f"{shape_id} = _shape AND abs(latitude - y) < {math.degrees(angle)!r}D")
     covered = f"{bits_west_of('longitude + half')} - {bits_west_of('longitude - half')}"
-    surface = "(east - west) * height"
     return (
-        _stretches(shapes, shape_id)
-        .join(nearby, meets, "left")
+        attach(_stretches(shapes, shape_id), nearby, [shape_id], "inner")
+        .where(f"abs(latitude - y) < {math.degrees(angle)!r}D")
         .withColumn("half", F.expr(half_width))
-        .groupBy(shape_id, "y", "height", "west", "east")
+        .groupBy(shape_id, "y", "west", "weight")
         .agg(F.expr(f"bit_count(bit_or({covered})) / {_BITS} AS share"))
         .groupBy(shape_id)
-        .agg(F.expr(f"round(try_divide(sum(share * {surface}), sum({surface})), 6) AS share"))
+        .agg(F.expr("round(sum(share * weight), 6) AS share"))
     )
 
 
@@ -61,49 +61,58 @@ def _surroundings(shapes: DataFrame, shape_id: str, angle: float) -> DataFrame:
     polar = "greatest(abs(min_lat), abs(max_lat))"
     run = f"""IF({polar} + {rise} >= 90, 180D,
                  degrees(asin({math.sin(angle)!r}D / cos(radians({polar})))))"""
-    return (
-        shapes.selectExpr(shape_id, "explode(geography.coordinates) AS rings")
-        .withColumns(geojson.ring_box("rings[0]"))
-        .selectExpr("*", "explode(array(-360D, 0D, 360D)) AS turn")
+    widened = materialize(
+        rings(shapes, shape_id)
+        .where("ring_no = 0")
+        .selectExpr("*", "array_min(ys) AS min_lat", "array_max(ys) AS max_lat")
         .selectExpr(
             shape_id,
-            "turn",
-            f"min_lon - {run} + turn AS min_lon",
-            f"max_lon + {run} + turn AS max_lon",
+            f"array_min(xs) - {run} AS min_lon",
+            f"array_max(xs) + {run} AS max_lon",
             f"min_lat - {rise} AS min_lat",
             f"max_lat + {rise} AS max_lat",
         )
     )
+    turned = widened.selectExpr("*", "explode(array(-360D, 0D, 360D)) AS turn")
+    return turned.withColumns({edge: F.expr(f"{edge} + turn") for edge in ("min_lon", "max_lon")})
 
 
 def _stretches(shapes: DataFrame, shape_id: str) -> DataFrame:
-    """Pieces of parallel ``y``, from ``west`` to ``east``, that stand for a slab of ``height``."""
-    latitudes = "transform(parts, part -> sort_array(transform(flatten(part), p -> p[1])))"
+    """Pieces of parallel ``y``, from ``west`` to ``east``, with their ``weight`` in the shape."""
+    # By the even-odd rule, a ring holds a piece if an odd number of its crossings lie to the east.
+    around = """filter(hits, h -> h.x >= s.east AND size(filter(hits,
+        o -> o.x >= s.east AND o.part_no = h.part_no AND o.ring_no = h.ring_no)) & 1 = 1)"""
+    inside = f"""exists({around}, r -> r.ring_no = 0
+        AND NOT exists({around}, hole -> hole.part_no = r.part_no AND hole.ring_no > 0))"""
+    pieces = "transform(hits, (h, i) -> named_struct('west', h.x, 'east', get(hits, i + 1).x))"
+    held = f"filter({pieces}, s -> IF(s.east > s.west, size(hits) = 2 OR {inside}, false))"
+    surface = "(east - west) * height"
+    weight = f"try_divide({surface}, sum({surface}) OVER (PARTITION BY {shape_id}))"
+    return (
+        _scan_lines(shapes, shape_id)
+        .selectExpr(shape_id, "y", "height", f"inline({held})")
+        .withColumn("weight", F.expr(weight))
+    )
+
+
+def _scan_lines(shapes: DataFrame, shape_id: str) -> DataFrame:
+    """The middle parallel of each slab, with the ``hits`` of the edges on it from west to east."""
+    latitudes = """transform(
+        geography.coordinates, part -> sort_array(transform(flatten(part), p -> p[1])))"""
     cuts = f"""sort_array(array_distinct(flatten(transform({latitudes}, ys -> flatten(
         transform(sequence(0, {_CUTS}), step -> array(
             ys[0] + (ys[size(ys) - 1] - ys[0]) * step / {_CUTS},
             ys[int((size(ys) - 1) * step / {_CUTS})])))))))"""
-    edges = f"transform(parts, part -> transform(part, ring -> {geojson.ring_edges('ring')}))"
-    crossings = f"""transform(edges, part -> transform(part,
-        ring -> {geojson.crossings_at("ring", "y")}))"""
-    inside = f"""exists(crossings, part -> {geojson.part_holds("part", "(s.west + s.east) / 2")})"""
-    pieces = "transform(lons, (x, i) -> named_struct('west', x, 'east', get(lons, i + 1)))"
+    hit = "struct(x1 + (y - y1) / (y2 - y1) * (x2 - x1) AS x, part_no, ring_no)"
+    with_cuts = over_all_cores(shapes, shape_id).withColumn("cuts", F.expr(cuts))
+    slabs = (
+        rings(with_cuts, shape_id, "cuts")
+        .selectExpr("*", "explode(sequence(1, size(cuts) - 1)) AS n")
+        .selectExpr("*", "(cuts[n - 1] + cuts[n]) / 2 AS y", "cuts[n] - cuts[n - 1] AS height")
+    )
     return (
-        shapes.selectExpr(shape_id, "geography.coordinates AS parts")
-        .selectExpr(shape_id, f"{edges} AS edges", f"{cuts} AS cuts")
-        .selectExpr("*", "explode(sequence(1, size(cuts) - 1)) AS slab")
-        .selectExpr(
-            shape_id,
-            "edges",
-            "(cuts[slab - 1] + cuts[slab]) / 2 AS y",
-            "cuts[slab] - cuts[slab - 1] AS height",
-        )
-        .selectExpr(shape_id, "y", "height", f"{crossings} AS crossings")
-        .selectExpr("*", "sort_array(flatten(flatten(crossings))) AS lons")
-        .selectExpr(
-            shape_id,
-            "y",
-            "height",
-            f"inline(filter({pieces}, s -> IF(s.east > s.west, {inside}, false)))",
-        )
+        edges(slabs)
+        .where("(y1 > y) != (y2 > y)")
+        .groupBy(shape_id, "y", "height")
+        .agg(F.expr(f"sort_array(collect_list({hit})) AS hits"))
     )

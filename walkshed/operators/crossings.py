@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from walkshed.operators.frames import computed_once
 from walkshed.sources.scratch import materialize
 
 # A ring of up to this many positions is compared inside its own row, which needs no shuffle.
@@ -69,9 +70,7 @@ def _pairs_on_grid(rings: DataFrame, key: list[str]) -> DataFrame:
     """
     extent = "greatest(abs(xs[i + 1] - xs[i]), abs(ys[i + 1] - ys[i]))"
     grids = f"transform(sequence(0, size(xs) - 2), i -> 2 * int(ceil(log(4, {extent} + 1))))"
-    rings = rings.selectExpr("*", f"{grids} AS grids").selectExpr(
-        "*", "array_distinct(grids) AS used"
-    )
+    rings = computed_once(rings, grids=grids).selectExpr("*", "array_distinct(grids) AS used")
 
     def in_cells(edge: str, visited: str) -> DataFrame:
         edges = rings.selectExpr("*", f"posexplode(grids) AS ({edge}, {edge}_grid)").selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walkshed.functions import sphere
-from walkshed.operators.frames import task_count
+from walkshed.operators.frames import core_count
 from walkshed.operators.ordered import with_rank
 from walkshed.sources.scratch import materialize
 
@@ -28,9 +28,7 @@ def distance_matrix(
         targets.selectExpr(target_id, "longitude AS to_lon", "latitude AS to_lat").dropna()
     )
     origin_count, target_count = origins.count(), targets.count()
-    tiles = max(
-        math.ceil(origin_count * target_count / PAIRS_PER_TASK), task_count(origins.sparkSession)
-    )
+    tiles = max(math.ceil(origin_count * target_count / PAIRS_PER_TASK), core_count(origins))
     # Square tiles need the fewest copies of both sides.
     rows = min(tiles, max(1, round(math.sqrt(tiles * origin_count / max(target_count, 1)))))
     shape = {"tile_row": rows, "tile_column": math.ceil(tiles / rows)}

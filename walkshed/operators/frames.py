@@ -7,11 +7,13 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 BROADCAST_BYTES = 64 << 20
+# Spark's default number of shuffle partitions. Anything higher was chosen for large data.
+_UNTUNED_PARTITIONS = 200
 
 
 def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
@@ -27,15 +29,32 @@ def result(rows: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work that is much heavier than its input is large."""
-    return 2 * spark.sparkContext.defaultParallelism
+def computed_once(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add costly SQL expressions that later filters or joins depend on.
+
+    Spark would copy their formulas into each such condition, and the generated code can grow too
+    large for the JVM to compile. Nothing is pushed through the one-row generator used here.
+    """
+    stacked = f"stack(1, {', '.join(columns.values())}) AS ({', '.join(columns)})"
+    return rows.selectExpr("*", stacked)
+
+
+def core_count(rows: DataFrame) -> int:
+    """How many tasks the cluster runs at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def over_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out before heavy work. Spark sizes tasks by bytes, and would use too few."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(core_count(rows), configured if configured > _UNTUNED_PARTITIONS else 0)
+    # In the order of a preceding groupBy, the key would look redundant and Spark would drop it.
+    return rows.repartition(tasks, *reversed(key))
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan out over all cores if it has fewer splits than that; leave larger ones alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return over_all_cores(scan, key) if scan.rdd.getNumPartitions() < core_count(scan) else scan
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from walkshed.functions import sphere
 from walkshed.functions.sphere import AXES, CHORD_MARGIN
-from walkshed.operators.frames import attach, top_per_key, union_all
+from walkshed.operators.frames import attach, core_count, top_per_key, union_all
 from walkshed.operators.point_index import CHORD, CUBE, FAN_OUT, METERS, PointIndex, opened
 from walkshed.operators.radius import Totals, in_reach, spots_of, sums, zero_filled
 from walkshed.sources.scratch import materialize
@@ -72,10 +72,8 @@ def _close_by(origins: DataFrame, index: PointIndex, totals: Totals) -> DataFram
 def _candidates(spots: DataFrame, spot_count: int, index: PointIndex, count: int) -> DataFrame:
     """Per spot, a few targets among which its ``count`` nearest are certain to be."""
     # A search takes far more work than a spot's few bytes suggest, so the tasks are counted here.
-    cores = spots.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(
-        max(min(cores, spot_count / _FEWEST_SPOTS_PER_TASK), spot_count / _MOST_SPOTS_PER_TASK)
-    )
+    busy_cores = min(core_count(spots), spot_count / _FEWEST_SPOTS_PER_TASK)
+    tasks = math.ceil(max(busy_cores, spot_count / _MOST_SPOTS_PER_TASK))
     placed = spots.selectExpr("*", *sphere.UNIT_VECTOR)
     probes = (
         _shared_descent(placed, index, count, tasks)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from walkshed.functions import sphere
 from walkshed.functions.sphere import AXES, HAS_POINT, POINT
-from walkshed.operators.frames import attach, broadcast_if_small, top_per_key
+from walkshed.operators.frames import attach, broadcast_if_small, computed_once, top_per_key
 from walkshed.sources.scratch import materialize
 
 # Cubes along one edge of the next larger cube. A power of two, so that the levels nest exactly.
@@ -175,9 +175,7 @@ class PointIndex:
             )
             .selectExpr("*", *(f"_inner{a} div {FAN_OUT**step} AS _cube{a}" for a in AXES))
         )
-        # Behind a generator, the two formulas are not copied into every filter that uses them.
-        bounds = f"stack(1, {_NEAR}, {_FAR}) AS (_near, _far)"
-        return self._meet(probes, bundles).selectExpr("*", bounds)
+        return computed_once(self._meet(probes, bundles), _near=_NEAR, _far=_FAR)
 
     def _meet(self, probes: DataFrame, contents: DataFrame) -> DataFrame:
         return probes.join(broadcast_if_small(contents, self.size_bytes), [*CUBE, *self.by])

@@ -5,7 +5,7 @@ Origins are read more than once, so they should be stored or cheap to compute.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from walkshed.functions import sphere
 from walkshed.functions.sphere import AXES, CHORD_MARGIN, HAS_POINT
-from walkshed.operators.frames import attach, task_count, union_all
+from walkshed.operators.frames import attach, over_all_cores, union_all
 from walkshed.operators.point_index import CHORD, METERS, PointIndex, opened
 
 
@@ -38,7 +38,8 @@ def with_totals(origins: DataFrame, index: PointIndex, totals: Totals) -> DataFr
 
 def pairs_in_reach(origins: DataFrame, index: PointIndex) -> DataFrame:
     """A row for every origin and target in reach, with its details and ``distance_meters``."""
-    probes, found = _probes(origins.where(HAS_POINT), index, origins.columns), []
+    origins = over_all_cores(origins.where(HAS_POINT), *origins.columns)
+    probes, found = _probes(origins, index), []
     for level in range(index.depth + 1):
         found.append(
             _near_targets(probes, index, level)
@@ -53,7 +54,8 @@ def pairs_in_reach(origins: DataFrame, index: PointIndex) -> DataFrame:
 
 def spots_of(origins: DataFrame, index: PointIndex) -> DataFrame:
     """The distinct places from which the origins search."""
-    return origins.where(HAS_POINT).select(*index.spot_key).distinct()
+    key = index.spot_key
+    return over_all_cores(origins.where(HAS_POINT).select(*key).distinct(), *key)
 
 
 def in_reach(spots: DataFrame, index: PointIndex, totals: Totals) -> DataFrame:
@@ -77,7 +79,7 @@ def in_reach(spots: DataFrame, index: PointIndex, totals: Totals) -> DataFrame:
         )
         return met.selectExpr("*", *inside).selectExpr(*key, *columns, *amounts)
 
-    probes, found = _probes(spots, index, key), []
+    probes, found = _probes(spots, index), []
     for level in range(index.depth + 1):
         targets = _near_targets(probes, index, level).selectExpr("*", f"{CHORD} AS _chord")
         found.append(shares(targets, _target_within, f"{METERS} AS _meters", *target))
@@ -102,11 +104,8 @@ def zero_filled(rows: DataFrame, totals: Totals) -> DataFrame:
     return rows.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in totals})
 
 
-def _probes(origins: DataFrame, index: PointIndex, key: Sequence[str]) -> DataFrame:
+def _probes(origins: DataFrame, index: PointIndex) -> DataFrame:
     """Each origin once for every base cube that its reach touches."""
-    if index.depth:
-        # Origins near crowded cubes cost far more than their bytes suggest.
-        origins = origins.repartition(task_count(origins.sparkSession), *key)
     probes = origins.selectExpr("*", *sphere.UNIT_VECTOR)
     reach = sphere.chord(index.reach_m) + CHORD_MARGIN
     for axis in AXES:

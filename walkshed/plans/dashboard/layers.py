@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkshed.config import AREA_ID, DEFAULT_FILTERS, PLACE_ID, Filters
 from walkshed.functions import colours, geojson, places
 from walkshed.functions.scoring import REACHABLE, WALKABLE
 from walkshed.functions.sphere import POINT
-from walkshed.operators.frames import union_all
+from walkshed.operators.frames import computed_once, union_all
 from walkshed.operators.ordered import exact_quantiles
 from walkshed.plans.dashboard.selection import shown_areas
 from walkshed.plans.models.mart import MILES
@@ -50,18 +50,19 @@ def metric_domains(shown: DataFrame, metrics: Sequence[str]) -> DataFrame:
     )
 
 
-def fills(shown: DataFrame, metrics: Sequence[str]) -> Column:
-    """For an area, the list of each metric's value, position on the ramp and colour."""
-
-    def fill(metric: str, low: float | None, high: float | None) -> str:
-        value = f"double({metric})"
-        position = colours.ramp_position(value, low, high)
-        return f"""struct(
-            '{metric}' AS metric, {value} AS metric_value, {position} AS ramp_position,
-            {colours.blend(position, RAMPS.get(metric, RAMPS[SCORE]))} AS fill)"""
-
-    domains = metric_domains(shown, metrics).collect()
-    return F.expr(f"array({', '.join(fill(*domain) for domain in domains)})")
+def with_fills(rows: DataFrame, domains: DataFrame) -> DataFrame:
+    """Add ``fills``: for each of the domains' metrics, the value, its ramp position and colour."""
+    positions, fills = {}, []
+    for metric, low, high in domains.collect():
+        position = f"{metric}_position"
+        positions[position] = colours.ramp_position(f"double({metric})", low, high)
+        colour = colours.blend(position, RAMPS.get(metric, RAMPS[SCORE]))
+        fills.append(
+            f"""struct('{metric}' AS metric, double({metric}) AS metric_value,
+                       {position} AS ramp_position, {colour} AS fill)"""
+        )
+    filled = computed_once(rows, **positions)
+    return filled.selectExpr(*rows.columns, f"array({', '.join(fills)}) AS fills")
 
 
 def labels() -> list[str]:
@@ -117,9 +118,8 @@ def choropleth_layer(
     models = Models(spark, source_dir, mart_table=mart_table)
     shown = shown_areas(models, filters, distances=True)
     shown = materialize(shown.select(AREA_ID, *POINT, *RAMPS))
-    layer = with_geography(models.with_boundary_text(shown)).select(
-        AREA_ID, geojson.outline().alias("outline"), fills(shown, list(RAMPS)).alias("fills")
-    )
+    filled = with_fills(models.with_boundary_text(shown), metric_domains(shown, list(RAMPS)))
+    layer = with_geography(filled).select(AREA_ID, geojson.outline().alias("outline"), "fills")
     table = Table(spark, output_folder(spark, output_dir), "choropleth_layer")
     return table.replace(layer).read().select(AREA_ID, F.inline("fills"))
 

@@ -12,7 +12,7 @@ from walkshed.config import AREA_ID, CITY, DEFAULT_FILTERS, RULES, Filters, Regi
 from walkshed.functions import geojson
 from walkshed.operators.concurrency import side_by_side
 from walkshed.plans.dashboard.export import export_areas
-from walkshed.plans.dashboard.layers import SCORE, fills, labels, markers
+from walkshed.plans.dashboard.layers import SCORE, labels, markers, metric_domains, with_fills
 from walkshed.plans.dashboard.selection import best_areas, filter_choices, is_shown
 from walkshed.plans.dashboard.summaries import headline_figures, summarise_ratings, summarise_tiers
 from walkshed.plans.geometry.boundaries import EXCLUDED_AREAS
@@ -62,10 +62,10 @@ def city_dashboard_refresh(
         "tier_summary": summarise_tiers(shown),
         "rating_summary": summarise_ratings(shown),
         "top_opportunities": best_areas(shown),
-        "area_layer": shown.select(
+        "area_layer": with_fills(shown, metric_domains(shown, [metric])).select(
             AREA_ID,
             geojson.outline().alias("outline"),
-            F.inline(fills(shown, [metric])),
+            F.inline_outer("fills"),
             *map(F.expr, labels()),
         ),
         "gym_markers": markers(models.gyms).where(F.lit(show_gyms)),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from walkshed.config import AREA_ID
 from walkshed.functions.areas import code
-from walkshed.operators.frames import attach, union_all
+from walkshed.operators.frames import attach, computed_once, union_all
 from walkshed.sources.reader import Sources
 from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
@@ -68,8 +68,9 @@ def _examples(sources: Sources) -> DataFrame:
     def residents(bands: range) -> str:
         return " + ".join(f"coalesce(b01001e{b + sex}, 0)" for b in bands for sex in (0, _WOMEN))
 
+    stages = {f"stage_{n}": residents(bands) for n, bands in enumerate(_LIFE_STAGES)}
     features = [
-        *(share(residents(bands), "b01001e1") for bands in _LIFE_STAGES),
+        *(share(stage, "b01001e1") for stage in stages),
         share("b23025e2", "b23025e1"),
         share("b23025e4", "b01001e1"),
         share("b23025e5", "b23025e3"),
@@ -77,8 +78,7 @@ def _examples(sources: Sources) -> DataFrame:
         "double(isnull(b23025e4))",
     ]
     return (
-        sources.read("census_age")
-        .where("b01001e1 > 0")
+        computed_once(sources.read("census_age").where("b01001e1 > 0"), **stages)
         .join(sources.read("census_income"), AREA_ID, "left")
         .join(sources.read("census_employment"), AREA_ID, "left")
         .selectExpr(

@@ -9,7 +9,7 @@ from walkshed.config import PLACE_ID
 from walkshed.functions.json_fields import parse_object, typed_field
 from walkshed.functions.places import PLACE_FIELDS
 from walkshed.operators.concurrency import side_by_side
-from walkshed.operators.frames import spread
+from walkshed.operators.frames import computed_once, spread
 from walkshed.operators.merge import merge_latest
 from walkshed.plans.models.staging import Models
 from walkshed.sources.reader import Sources
@@ -28,27 +28,19 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     The status is ``unreadable``, ``no_id``, ``bad_op``, ``bad_time`` or ``ok``. A field of an
     unexpected type is null without spoiling its line.
     """
-    fields = (
-        f"{typed_field('doc', path, sql_type)} AS {name}"
-        for name, (sql_type, path) in PLACE_FIELDS.items()
-    )
-    time = f"try_cast(regexp_extract(time_text, r'{_UTC_TIME}') AS timestamp_ntz)"
+    fields = {name: typed_field("doc", path, kind) for name, (kind, path) in PLACE_FIELDS.items()}
+    op, time_text = (typed_field("doc", key, "string") for key in ("op", "updated_at"))
+    time = f"try_cast(regexp_extract({time_text}, r'{_UTC_TIME}') AS timestamp_ntz)"
     status = """CASE
         WHEN doc IS NULL THEN 'unreadable'
         WHEN coalesce(place_id, '') = '' THEN 'no_id'
         WHEN coalesce(op, '') NOT IN ('upsert', 'delete') THEN 'bad_op'
         WHEN updated_at IS NULL THEN 'bad_time'
         ELSE 'ok' END"""
+    headed = computed_once(json_lines(lines), place_id=fields.pop(PLACE_ID), op=op, updated_at=time)
     return (
-        json_lines(lines)
-        .selectExpr(
-            "*",
-            *fields,
-            f"{typed_field('doc', 'op', 'string')} AS op",
-            f"{typed_field('doc', 'updated_at', 'string')} AS time_text",
-        )
-        .withColumn("updated_at", F.expr(time))
-        .withColumn("status", F.expr(status))
+        computed_once(headed, status=status)
+        .selectExpr("*", *(f"{value} AS {name}" for name, value in fields.items()))
         .selectExpr(
             *_LINE_COLUMNS,
             "status",
@@ -60,8 +52,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
 
 def json_lines(lines: DataFrame) -> DataFrame:
     """Each distinct line with its payload as the variant ``doc``, null if it is not an object."""
-    # Behind a generator, the parse is not copied into every later filter on its fields.
-    return lines.distinct().selectExpr("*", f"explode(array({parse_object('payload')})) AS doc")
+    return computed_once(lines.distinct(), doc=parse_object("payload"))
 
 
 def valid_changes(lines: DataFrame) -> DataFrame:

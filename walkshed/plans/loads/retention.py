@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,15 +51,22 @@ def retention_purge(
     entry = counts.withColumns({"cutoff": moment(cutoff), "version": F.lit(archive.version)})
     Table(spark, output_dir, "purge_log").upsert(entry, ["version"])
 
-    affected = [f for f in manifest.folders if f.rpartition("=")[2] <= cutoff.date().isoformat()]
+    affected = [f for f in manifest.folders if _first_day(f) <= cutoff.date()]
     survivors = archive.scan(affected, stored.schema).where(~expired)
     folders = [f for f in manifest.folders if f not in affected]
     folders += _stage_by_month(archive, survivors)
-    archive.publish(replace(manifest, folders=folders, notes={"expired_folders": affected}))
+    retired = [*filter(archive.has_folder, manifest.notes.get("expired_folders", [])), *affected]
+    archive.publish(replace(manifest, folders=folders, notes={"expired_folders": retired}))
     archive.discard(affected)
     return counts
 
 
+def _first_day(folder: str) -> date:
+    """The earliest arrival that a folder can hold. One that is not of a month can hold any."""
+    _, is_month, month = folder.partition("load_month=")
+    return date.fromisoformat(month) if is_month else date.min
+
+
 def _stage_by_month(archive: Table, rows: DataFrame) -> list[str]:
     # Rebalancing gathers each month into few files, and splits a month that is very large.
     by_month = rows.selectExpr("*", _LOAD_MONTH).hint("rebalance", "load_month")

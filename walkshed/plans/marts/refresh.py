@@ -83,11 +83,11 @@ def mart_incremental_refresh(
     )
     entering = _locate(models, figures.join(stored, AREA_ID, "left_anti"))
     access = _refreshed_access(stored, entering, old_gyms, new_gyms)
-    refreshed = score_demand(access, figures).withColumns(scoring.standing_columns())
+    refreshed = materialize(score_demand(access, figures).withColumns(scoring.standing_columns()))
     mart.upsert(
         _differing(refreshed, stored, AREA_ID),
         [AREA_ID],
-        clear=stored.join(figures, AREA_ID, "left_anti"),
+        clear=stored.join(refreshed, AREA_ID, "left_anti"),
         gyms_version=gyms.version,
     )
     return result(mart.read(), *MART_COLUMNS)
@@ -117,15 +117,15 @@ def _refreshed_access(
     areas, index = side_by_side(stored.sparkSession, near_moves, lambda: index_gyms(new_gyms))
     still_valid = F.expr(f"(moves = 0 AND {REACHABLE} > 0) IS TRUE")
     searched = with_gym_access(areas.where(~still_valid).select(*_LOCATION_COLUMNS), index)
-    return areas.where(still_valid).drop("moves").unionByName(searched)
+    return index.origins_with_targets(areas.where(still_valid).drop("moves").unionByName(searched))
 
 
 def _differing(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows that ``others`` does not hold in exactly this form."""
     values = [name for name in others.columns if name != key]
-    same = F.expr(f"{key} = other_key AND struct({', '.join(values)}) = other_values")
-    packed = others.select(F.col(key).alias("other_key"), F.struct(*values).alias("other_values"))
-    return rows.join(packed, same, "left_anti").select(*others.columns)
+    packed = others.select(key, F.struct(*values).alias("other"))
+    is_same = F.struct(*values).eqNullSafe(F.col("other"))
+    return rows.join(packed, key, "left").where(~is_same).select(*others.columns)
 
 
 def mart_change_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Audits of the source tables: broken references, column profiles and completeness by county."""
+"""Audits of the source tables: ids without a parent, column profiles and completeness by county."""
 
 from __future__ import annotations
 

@@ -138,14 +138,17 @@ class Table:
         return self.compact() if len(patches) >= MAX_PATCHES else self
 
     def compact(self) -> Table:
-        """Rewrite the current rows as one folder of well-sized files."""
-        return self.replace(self.read().hint("rebalance"), **self.manifest().notes)
+        """Rewrite the current rows as one folder of well-sized files, if they are in several."""
+        manifest = self.manifest()
+        if len(manifest.folders) + len(manifest.patches) <= 1:
+            return self
+        return self.replace(self.read().hint("rebalance"), **manifest.notes)
 
     def restore(self, version: int) -> Table:
         """Make an earlier version the newest again. No rows are copied."""
         manifest = self.manifest(version)
         for folder in (*manifest.folders, *manifest.patches):
-            if not self._folder.exists(folder):
+            if not self.has_folder(folder):
                 raise FileNotFoundError(f"version {version} needs {self.path}/{folder}")
         return self.publish(manifest)
 
@@ -171,6 +174,10 @@ class Table:
         """The rows in some of the table's folders."""
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
 
+    def has_folder(self, folder: str) -> bool:
+        """Whether a folder that some version named is still in storage."""
+        return self._folder.exists(folder)
+
     def partitions(self, folder: str) -> list[str]:
         """The partition folders inside a staged folder."""
         return [f"{folder}/{name}" for name in self._folder.names(folder) if "=" in name]
