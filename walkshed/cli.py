@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from walkshed.config import Box, Rules
-from walkshed.jobs import JOBS, SUBJECTS, Job, summary
+from walkshed.jobs import JOBS, SUBJECTS, Job
 from walkshed.operators.checks import ChecksFailed
 from walkshed.session import get_session
 from walkshed.sources.scratch import scratch_scope
@@ -70,8 +70,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(message)s")
     logging.getLogger("walkshed").setLevel(logging.INFO)
     if options["command"] == "list":
-        for subject, jobs in SUBJECTS.items():
-            print(subject, *(f"  {job.__name__:33}{summary(job)}" for job in jobs), sep="\n")
+        print(_job_list())
         return 0
     spark = spark or get_session(options.get("master"))
     try:
@@ -80,6 +79,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except ChecksFailed as failure:
         print(f"Checks {failure}", file=sys.stderr)
         return 1
+    except FileNotFoundError as missing:
+        print(missing, file=sys.stderr)
+        return 2
     return 0
 
 
@@ -101,7 +103,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name,
             parents=[common],
-            description=inspect.getdoc(job),
+            description=_description(job),
             formatter_class=argparse.RawDescriptionHelpFormatter,
             argument_default=argparse.SUPPRESS,
         )
@@ -134,6 +136,18 @@ def job_arguments(job: Job, options: dict[str, Any]) -> dict[str, Any]:
     return arguments
 
 
+def _description(job: Job) -> str:
+    return inspect.getdoc(job).replace("``", "")
+
+
+def _job_list() -> str:
+    lines = []
+    for subject, jobs in SUBJECTS.items():
+        lines.append(subject)
+        lines += (f"  {job.__name__:33}{_description(job).splitlines()[0]}" for job in jobs)
+    return "\n".join(lines)
+
+
 def _parameters(job: Job) -> dict[str, Any]:
     """The job's optional parameters and their defaults."""
     parameters = inspect.signature(job).parameters.values()

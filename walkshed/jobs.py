@@ -133,8 +133,3 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in SUBJECTS.values() for job in jobs}
-
-
-def summary(job: Job) -> str:
-    """What a job does, in one line."""
-    return job.__doc__.partition("\n")[0]

@@ -45,7 +45,7 @@ def covered_share(shapes: DataFrame, shape_id: str, points: DataFrame, meters: f
 
     covered = f"{bits_west_of('longitude + half')} - {bits_west_of('longitude - half')}"
     return (
-        attach(_stretches(shapes, shape_id), nearby, [shape_id], "inner")
+        attach(_stretches(shapes, shape_id), nearby.hint("merge"), [shape_id], "inner")
         .where(f"abs(latitude - y) < {math.degrees(angle)!r}D")
         .withColumn("half", F.expr(half_width))
         .groupBy(shape_id, "y", "west", "weight")

@@ -46,7 +46,7 @@ def chain_groups(
     components = connected_components(
         links.selectExpr(f"{_node('root_a', by)} AS a", f"{_node('root_b', by)} AS b")
     )
-    chains = (
+    chains = materialize(
         links.selectExpr(*by, "explode(array(root_a, root_b)) AS cube")
         .union(cubes.where("box.points > 1").select(*by, "cube"))
         .distinct()

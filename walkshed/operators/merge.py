@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walkshed.operators.frames import latest_per_key
+from walkshed.sources.scratch import materialize
 from walkshed.sources.table import Table
 
 
@@ -29,8 +30,10 @@ def newer_rows(
 
     same_key = " AND ".join(f"stored.{name} = change.{name}" for name in key)
     outdated = F.expr(f"{same_key} AND {row_order('stored')} >= {row_order('change')}")
-    latest = latest_per_key(changes, key, order).alias("change")
-    return latest.join(stored.alias("stored"), outdated, "left_anti")
+    latest = materialize(latest_per_key(changes, key, order))
+    # When the changes are few, this lets Spark scan the stored rows without shuffling them.
+    rivals = stored.join(latest, list(key), "left_semi")
+    return latest.alias("change").join(rivals.alias("stored"), outdated, "left_anti")
 
 
 def merge_latest(

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from walkshed.functions import sphere
 from walkshed.functions.sphere import AXES, CHORD_MARGIN, HAS_POINT
-from walkshed.operators.frames import attach, over_all_cores, union_all
-from walkshed.operators.point_index import CHORD, METERS, PointIndex, opened
+from walkshed.operators.frames import attach, broadcast_if_small, over_all_cores, union_all
+from walkshed.operators.point_index import CHORD, CUBE, METERS, PointIndex, opened
+
+_CUBES_IN_REACH = 8
 
 
 class Within(NamedTuple):
@@ -52,6 +54,18 @@ def pairs_in_reach(origins: DataFrame, index: PointIndex) -> DataFrame:
     return union_all(found)
 
 
+def origins_near_targets(origins: DataFrame, index: PointIndex) -> DataFrame:
+    """All origins with a target in reach, and a few more. For few targets it takes no shuffle."""
+    key = [*CUBE, *index.by]
+    cubes = _probes(index.targets.select(*index.spot_key), index).select(*key).distinct()
+    placed = origins.where(HAS_POINT).selectExpr("*", *sphere.UNIT_VECTOR)
+    return (
+        placed.selectExpr("*", *index.cube(0))
+        .join(broadcast_if_small(cubes, _CUBES_IN_REACH * index.size_bytes), key, "left_semi")
+        .select(*origins.columns)
+    )
+
+
 def spots_of(origins: DataFrame, index: PointIndex) -> DataFrame:
     """The distinct places from which the origins search."""
     key = index.spot_key

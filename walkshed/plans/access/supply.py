@@ -23,7 +23,7 @@ from walkshed.operators.radius import Within, with_totals
 from walkshed.operators.settings import in_passes
 from walkshed.plans.access.distances import gyms_in_reach
 from walkshed.plans.models.mart import gym_counts
-from walkshed.plans.models.staging import Models
+from walkshed.plans.models.staging import Models, populated
 from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
 
@@ -115,12 +115,8 @@ def shared_supply_access(spark: SparkSession, source_dir: str) -> DataFrame:
 def walkable_area_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the share of each area's surface that is within a walk of a gym."""
     models = Models(spark, source_dir)
-    populated = models.sources.read("census_age").where("b01001e1 > 0")
-    areas = materialize(
-        models.shapes.join(populated, AREA_ID).selectExpr(
-            AREA_ID, "b01001e1 AS total_population", "geography"
-        )
-    )
+    shapes = models.shapes.select(AREA_ID, "geography")
+    areas = materialize(populated(shapes, models.head_counts.drop("pop_age_18_54")))
     shares = covered_share(areas, AREA_ID, models.gyms, HALF_MILE_M)
     return areas.join(shares, AREA_ID, "left").selectExpr(
         AREA_ID, "total_population", "coalesce(share, 0D) AS walkable_share"

@@ -11,7 +11,7 @@ from walkshed.functions.places import is_closed
 from walkshed.functions.sphere import POINT
 from walkshed.operators.containment import with_holding_shape
 from walkshed.operators.frames import attach
-from walkshed.plans.models.staging import Models
+from walkshed.plans.models.staging import Models, populated
 
 
 def place_area_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,12 +36,11 @@ def category_supply(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy(code("county"), "category")
         .agg(F.count("*").alias("place_count"))
     )
+    area_ids = models.sources.read("area_boundaries").select(AREA_ID).distinct()
     residents = (
-        models.sources.read("census_age")
-        .where("b01001e1 > 0")
-        .join(models.sources.read("area_boundaries").select(AREA_ID).distinct(), AREA_ID)
+        populated(area_ids, models.head_counts)
         .groupBy(code("county"))
-        .agg(F.sum("b01001e1").alias("residents"))
+        .agg(F.sum("total_population").alias("residents"))
     )
     return attach(supply, residents, ["county_code"]).selectExpr(
         "county_code",

@@ -10,7 +10,7 @@ from walkshed.functions import scoring
 from walkshed.functions.scoring import REACHABLE, WALKABLE
 from walkshed.functions.sphere import POINT
 from walkshed.operators.concurrency import materialize_while, side_by_side
-from walkshed.operators.frames import latest_per_key, result, union_all
+from walkshed.operators.frames import latest_per_key, result, spread, union_all
 from walkshed.operators.point_index import PointIndex
 from walkshed.operators.radius import Within, with_totals
 from walkshed.plans.loads.demographics import newest_revisions
@@ -52,7 +52,7 @@ def current_demographics(models: Models) -> DataFrame:
 
 def current_gyms(models: Models) -> DataFrame:
     """The gyms once the place feed is applied. Other places are dropped before any shuffle."""
-    changes = valid_changes(models.sources.read("place_feed"))
+    changes = valid_changes(spread(models.sources.read("place_feed"), "line_id"))
     winners = materialize(latest_per_key(changes, [PLACE_ID], CHANGE_ORDER))
     untouched = models.gyms.join(winners, PLACE_ID, "left_anti")
     changed = select_gyms(winners.where("op = 'upsert'"))
@@ -155,8 +155,8 @@ def compare_marts(old: DataFrame, new: DataFrame) -> DataFrame:
         "underserved": "is_underserved",
     }
     shown = {**standing, "score": "opportunity_score"}
-    change = "IF(old.opportunity_tier IS NULL, 'added', "
-    change += "IF(new.opportunity_tier IS NULL, 'removed', 'changed'))"
+    change = """CASE WHEN old.opportunity_tier IS NULL THEN 'added'
+                     WHEN new.opportunity_tier IS NULL THEN 'removed' ELSE 'changed' END"""
     return result(
         old.alias("old")
         .join(new.alias("new"), AREA_ID, "full")

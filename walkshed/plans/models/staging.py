@@ -98,10 +98,15 @@ def select_gyms(flat_places: DataFrame, rules: Rules = RULES) -> DataFrame:
     )
 
 
+def populated(areas: DataFrame, figures: DataFrame) -> DataFrame:
+    """The areas that have residents, with their figures."""
+    # Both sides have a row per area, and boundaries are far larger than their compressed files.
+    return areas.join(figures.where("total_population > 0").hint("merge"), AREA_ID)
+
+
 def score_demand(boundaries: DataFrame, demographics: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The populated areas with their figures, demand score and high-demand flag."""
-    populated = demographics.where("total_population > 0")
-    return boundaries.join(populated, AREA_ID).withColumns(scoring.demand_columns(rules))
+    return populated(boundaries, demographics).withColumns(scoring.demand_columns(rules))
 
 
 @dataclass(frozen=True)
@@ -193,13 +198,17 @@ class Models:
         return score_demand(self.centroids, self.demographics, self.rules)
 
     @cached_property
-    def residents(self) -> DataFrame:
-        """The populated areas with centroid, residents and prime-age cohort."""
+    def head_counts(self) -> DataFrame:
+        """Each area's residents and prime-age cohort, for jobs that need no other census table."""
         figures = scoring.census_figures(self.rules)
-        age = self.sources.read("census_age").select(
+        return self.sources.read("census_age").select(
             AREA_ID, *(figures[name].alias(name) for name in ("total_population", "pop_age_18_54"))
         )
-        return self.centroids.join(age.where("total_population > 0"), AREA_ID)
+
+    @cached_property
+    def residents(self) -> DataFrame:
+        """The populated areas with their centroids and head counts."""
+        return populated(self.centroids, self.head_counts)
 
     def with_boundary_text(self, areas: DataFrame) -> DataFrame:
         """Add each area's ``geometry_json``."""

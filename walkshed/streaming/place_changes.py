@@ -13,7 +13,7 @@ from walkshed.operators.concurrency import materialize_while
 from walkshed.operators.merge import newer_rows
 from walkshed.operators.ordered import with_previous
 from walkshed.operators.point_index import PointIndex
-from walkshed.operators.radius import Within, pairs_in_reach, with_totals
+from walkshed.operators.radius import Within, origins_near_targets, pairs_in_reach, with_totals
 from walkshed.plans.loads.places import CHANGE_ORDER, FeedTables, valid_changes
 from walkshed.plans.models.mart import index_gyms, with_gym_access
 from walkshed.plans.models.staging import Models
@@ -54,7 +54,7 @@ def stream_gym_change_impact(
     """Append to ``gym_change_impact`` the populated areas within a mile of each change to a gym."""
     impact = Table(spark, output_folder(spark, output_dir), "gym_change_impact")
     models = Models(spark, source_dir)
-    areas = PointIndex.of_rows(models.residents, MILE_M, [AREA_ID])
+    areas = materialize(models.residents.select(AREA_ID, *POINT))
 
     def locate(batch: DataFrame) -> None:
         changes = (
@@ -62,7 +62,9 @@ def stream_gym_change_impact(
             .where(F.expr("op = 'upsert'") & places.is_located() & places.is_fitness())
             .select("line_id", PLACE_ID, places.is_closed().alias("is_closed"), *POINT)
         )
-        pairs = pairs_in_reach(impact.unseen(materialize(changes), ["line_id"]), areas)
+        unseen = impact.unseen(materialize(changes), ["line_id"])
+        index = PointIndex.of_rows(unseen, MILE_M, ["line_id", PLACE_ID, "is_closed"])
+        pairs = pairs_in_reach(origins_near_targets(areas, index), index)
         impact.append(pairs.select("line_id", AREA_ID, PLACE_ID, "is_closed", "distance_meters"))
 
     follow(models.sources, "place_feed", impact, locate, pace)
@@ -105,7 +107,7 @@ def stream_radius_counts(
         steps = {"walk_step": Within(HALF_MILE_M, "step"), "reach_step": Within(MILE_M, "step")}
         index = PointIndex.of_spots(moves, MILE_M, weights={"step": "step"})
         moved = (
-            with_totals(counts.read(), index, steps)
+            with_totals(origins_near_targets(counts.read(), index), index, steps)
             .where("walk_step != 0 OR reach_step != 0")
             .selectExpr(
                 AREA_ID,
