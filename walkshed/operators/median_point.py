@@ -2,7 +2,7 @@
 
 Spark first condenses each group onto a grid whose cells grow with the distance from the group's
 mean. That bounds the number of cells whatever the number of points, and moves no point by more
-than a few thousandths of that distance. The median of the cells is then found by Weiszfeld's
+than about a hundredth of that distance. The median of the cells is then found by Weiszfeld's
 iteration, and its mean distance is measured against the original points.
 """
 
@@ -19,7 +19,7 @@ from walkshed.functions import sphere
 from walkshed.functions.sphere import AXES
 from walkshed.operators.frames import attach, ship_with_tasks, with_group_totals
 
-_CELLS_PER_DISTANCE = 512
+_CELLS_PER_DISTANCE = 128
 _SMALLEST_CELL = sphere.chord(0.25)
 _CLOSE_ENOUGH = sphere.chord(0.001)
 _MAX_ITERATIONS = 500

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkshed.config import AREA_ID, RULES, Rules
-from walkshed.operators.concurrency import materialize_while
+from walkshed.operators.concurrency import materialize_while, side_by_side
 from walkshed.operators.frames import union_all
 from walkshed.plans.marts.markets import (
     MARKET,
@@ -43,14 +43,16 @@ def gated_market_build(
     markets = chosen_markets(models, market_ids)
     gate = _Gate(markets.select(MARKET), rules)
 
-    boundaries, places = materialize_while(
-        in_county_of(markets, boundaries_for_checks(models)),
+    boundaries, figures, places = side_by_side(
+        spark,
+        lambda: materialize(in_county_of(markets, boundaries_for_checks(models))),
+        lambda: materialize(models.demographics),
         lambda: in_box_of(markets, models.places),
     )
-    demographics = boundaries.select(MARKET, AREA_ID).distinct().join(models.demographics, AREA_ID)
+    demographics = boundaries.select(MARKET, AREA_ID).distinct().join(figures, AREA_ID)
     gate.check({"boundaries": boundaries, "demographics": demographics, "places": places})
     demand, gyms = materialize_while(
-        score_demand(gate.admit("demand", boundaries), models.demographics, rules),
+        score_demand(gate.admit("demand", boundaries), figures, rules),
         lambda: materialize(gate.admit("gyms", select_gyms(places, rules))),
     )
     gate.check({"gyms": gyms, "demand": demand})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from walkshed.config import PLACE_ID
 from walkshed.operators.checks import Check, ChecksFailed, failing_records, run_checks
-from walkshed.operators.concurrency import materialize_while
+from walkshed.operators.concurrency import side_by_side
 from walkshed.operators.frames import union_all
 from walkshed.plans.models.expectations import MODELS, declared_checks
 from walkshed.plans.models.mart import build_mart, index_gyms
@@ -99,8 +99,11 @@ def _build(spark: SparkSession, source_dir: str, names: Collection[str]) -> dict
     built = {name: getattr(models, name) for name in ("demographics", "places", "gyms")}
     if set(names) - set(built):
         gyms = models.gyms.dropDuplicates([PLACE_ID])
-        built["boundaries"], index = materialize_while(
-            boundaries_for_checks(models),
+        # With both sides stored, Spark can split their join if one area is repeated very often.
+        built["boundaries"], built["demographics"], index = side_by_side(
+            spark,
+            lambda: materialize(boundaries_for_checks(models)),
+            lambda: materialize(models.demographics),
             lambda: index_gyms(gyms, nearest=False) if "mart" in names else None,
         )
         built["demand"] = score_demand(built["boundaries"], models.demographics)
