@@ -14,7 +14,9 @@ from walkshed.sources.scratch import scratch_scope
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # No result may depend on the session's zone, so the tests use one with summer time.

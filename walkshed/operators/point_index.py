@@ -24,6 +24,8 @@ from walkshed.functions.sphere import AXES, HAS_POINT, POINT
 from walkshed.operators.frames import attach, broadcast_if_small, computed_once, top_per_key
 from walkshed.sources.scratch import materialize
 
+# The edge of a base cube, in reaches. A radius then touches 4.6 cubes on average, and at most 8.
+BASE_EDGE = 3
 # Cubes along one edge of the next larger cube. A power of two, so that the levels nest exactly.
 FAN_OUT = 8
 # Targets above which a base cube is split, and above which the smaller ones are split again.
@@ -140,8 +142,8 @@ class PointIndex:
         return origins if self.cube_count else origins.where("false")
 
     def edge(self, level: int) -> float:
-        """The edge of a level's cubes. At the base it is twice the reach."""
-        return 2 * sphere.chord(max(self.reach_m, 1.0)) / FAN_OUT**level
+        """The edge of a level's cubes on the unit sphere."""
+        return BASE_EDGE * sphere.chord(max(self.reach_m, 1.0)) / FAN_OUT**level
 
     def cube(self, level: int, name: str = "_cube") -> list[str]:
         """The three columns that number the cube of a level which holds a point."""
