@@ -129,7 +129,7 @@ def test_validation_stores_shapes_and_quarantines_the_rest(spark, land, out):
     ]
 
 
-@pytest.mark.parametrize("short_ring", [512, 3])
+@pytest.mark.parametrize("short_ring", [crossings.SHORT_RING, 3])
 def test_self_crossings_of_rough_rings(spark, land, monkeypatch, short_ring):
     monkeypatch.setattr(crossings, "SHORT_RING", short_ring)
     draw = np.random.default_rng(1)
@@ -144,6 +144,14 @@ def test_self_crossings_of_rough_rings(spark, land, monkeypatch, short_ring):
     assert_same_rows(boundary_self_crossings(spark, source), expected)
 
 
+def test_a_very_long_ring_takes_linear_work(spark, land):
+    ring = blob(np.random.default_rng(5), (0, 0), 1, 100_000, 0)
+    twisted = [[0, 5], [2, 7], [2, 5], [0, 6], [0, 5]]
+    source = land(**numbered_areas([multipolygon([ring], [twisted])]))
+
+    assert tuple(boundary_self_crossings(spark, source).first())[1:] == (1, 1)
+
+
 def test_points_in_overlapping_shapes_of_all_sizes(spark, land, monkeypatch, as_if_large):
     monkeypatch.setattr(containment.frames, "BROADCAST_BYTES", 40_000)
     draw = np.random.default_rng(2)
@@ -258,8 +266,12 @@ def test_dissolved_sheets_cover_the_same_surface(spark, sample_dir, monkeypatch)
     }
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_walkable_share_against_dense_sampling(spark, request, folder):
+@pytest.mark.parametrize(
+    "folder, crowded", [("sample_dir", False), ("awkward_dir", False), ("awkward_dir", True)]
+)
+def test_walkable_share_against_dense_sampling(spark, request, monkeypatch, folder, crowded):
+    if crowded:
+        monkeypatch.setattr("walkshed.operators.point_index.CROWDED_BASE_CUBE", 4)
     source = request.getfixturevalue(folder)
     found = keyed(walkable_area_share(spark, source), "census_block_group")
     gyms = np.array(

@@ -9,7 +9,7 @@ from walkshed.functions.places import is_located
 from walkshed.functions.sphere import POINT
 from walkshed.operators import frames
 from walkshed.operators.frames import attach, computed_once, over_all_cores
-from walkshed.operators.rings import edges, rings
+from walkshed.operators.rings import rings
 from walkshed.sources.scratch import materialize
 
 # Grids start at this many degrees and grow eightfold, so ten of them reach the whole world.
@@ -87,10 +87,11 @@ def with_holding_shape(points: DataFrame, shapes: DataFrame, shape_id: str) -> D
     """
     spots = over_all_cores(points.select(*POINT).distinct(), *POINT)
     run_bytes = f"octet_length(string({shape_id})) + 16 * size(xs)"
-    crosses_ray = """(y1 > latitude) != (y2 > latitude)
-        AND longitude < x1 + try_divide(latitude - y1, y2 - y1) * (x2 - x1)"""
+    crosses_ray = """(ys[i] > latitude) != (ys[i + 1] > latitude) AND
+        longitude < xs[i] + try_divide(latitude - ys[i], ys[i + 1] - ys[i]) * (xs[i + 1] - xs[i])"""
     holders = (
-        edges(points_in_boxes(spots, materialize(_runs(shapes, shape_id)), run_bytes))
+        points_in_boxes(spots, materialize(_runs(shapes, shape_id)), run_bytes)
+        .withColumn("i", F.expr("explode(sequence(0, size(xs) - 2))"))
         .where(crosses_ray)
         .select(*POINT, shape_id, "part_no", "ring_no")
         .repartition(*POINT)

@@ -12,9 +12,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walkshed.functions.sphere import EARTH_RADIUS_M
+from walkshed.functions import sphere
+from walkshed.functions.sphere import EARTH_RADIUS_M, POINT
 from walkshed.operators.containment import points_in_boxes
 from walkshed.operators.frames import attach, over_all_cores
+from walkshed.operators.nearest import with_nearest
+from walkshed.operators.point_index import PointIndex
 from walkshed.operators.rings import edges, rings
 from walkshed.sources.scratch import materialize
 
@@ -23,14 +26,42 @@ _CUTS = 16
 _BITS = 62
 
 
-def covered_share(shapes: DataFrame, shape_id: str, points: DataFrame, meters: float) -> DataFrame:
-    """The estimated ``share`` of each shape; 0 or no row if no point is that close to it.
+def covered_share(shapes: DataFrame, shape_id: str, points: PointIndex) -> DataFrame:
+    """The estimated ``share`` of each shape within the points' reach; 0 or no row if there is none.
 
-    ``shapes`` has a ``geography`` and is read several times.
+    ``shapes`` has a ``geography`` and is read several times. The index has the points' ids.
     """
-    angle = meters / EARTH_RADIUS_M
+    if not points.depth:
+        return _scanned_share(shapes, shape_id, points)
+    # Small shapes among crowded points would each meet thousands, though one covers them.
+    covered = materialize(_covered_by_one(shapes, shape_id, points))
+    others = _scanned_share(shapes.join(covered, shape_id, "left_anti"), shape_id, points)
+    return others.union(covered.withColumn("share", F.lit(1.0)))
+
+
+def _covered_by_one(shapes: DataFrame, shape_id: str, points: PointIndex) -> DataFrame:
+    """The shapes whose whole bounding box is in reach of the point nearest to its middle."""
+    corners = (sphere.distance(*POINT, "east", edge) for edge in ("south", "north"))
+    boxes = materialize(
+        rings(shapes, shape_id)
+        .groupBy(shape_id)
+        .agg(
+            F.expr("min(array_min(xs)) AS west"),
+            F.expr("max(array_max(xs)) AS east"),
+            F.expr("min(array_min(ys)) AS south"),
+            F.expr("max(array_max(ys)) AS north"),
+        )
+        .selectExpr("*", "(west + east) / 2 AS longitude", "(south + north) / 2 AS latitude")
+        .selectExpr(shape_id, *POINT, f"{points.reach_m} - greatest({', '.join(corners)}) AS room")
+    )
+    small = with_nearest(boxes.where("room > 0"), points)
+    return small.where("distance_meters <= room").select(shape_id)
+
+
+def _scanned_share(shapes: DataFrame, shape_id: str, points: PointIndex) -> DataFrame:
+    angle = points.reach_m / EARTH_RADIUS_M
     nearby = points_in_boxes(
-        points.select("longitude", "latitude").distinct(),
+        points.targets.select(*POINT),
         _surroundings(shapes, shape_id, angle),
         f"octet_length(string({shape_id}))",
     ).selectExpr(shape_id, "longitude - turn AS longitude", "latitude")

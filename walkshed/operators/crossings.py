@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walkshed.operators.frames import computed_once
+from walkshed.operators.rings import edges
 from walkshed.sources.scratch import materialize
 
 # A ring of up to this many positions is compared inside its own row, which needs no shuffle.
-SHORT_RING = 512
+SHORT_RING = 128
 
 
 def self_crossings(shapes: DataFrame, shape_id: str) -> DataFrame:
@@ -68,21 +69,30 @@ def _pairs_on_grid(rings: DataFrame, key: list[str]) -> DataFrame:
     grids that its ring uses. So a detailed stretch and a long straight side each get cells that
     suit them. A grid is named by the number of bits that it shifts off a coordinate.
     """
-    extent = "greatest(abs(xs[i + 1] - xs[i]), abs(ys[i + 1] - ys[i]))"
-    grids = f"transform(sequence(0, size(xs) - 2), i -> 2 * int(ceil(log(4, {extent} + 1))))"
-    rings = computed_once(rings, grids=grids).selectExpr("*", "array_distinct(grids) AS used")
 
-    def in_cells(edge: str, visited: str) -> DataFrame:
-        edges = rings.selectExpr("*", f"posexplode(grids) AS ({edge}, {edge}_grid)").selectExpr(
-            *key, edge, f"{edge}_grid", *_ends(edge), f"explode({visited}) AS grid"
+    def grid_of(dx: str, dy: str) -> str:
+        return f"2 * int(ceil(log(4, greatest(abs({dx}), abs({dy})) + 1)))"
+
+    grid = grid_of("xs[i + 1] - xs[i]", "ys[i + 1] - ys[i]")
+    used = f"array_distinct(transform(sequence(0, size(xs) - 2), i -> {grid}))"
+    homed = computed_once(
+        edges(computed_once(rings, used=used)), home=grid_of("x2 - x1", "y2 - y1")
+    )
+
+    def in_cells(edge: str, visits: str) -> DataFrame:
+        ends = {end: f"{edge}_{end}" for end in ("x1", "y1", "x2", "y2")}
+        placed = (
+            homed.selectExpr("* EXCEPT (used)", "explode(used) AS grid")
+            .where(visits)
+            .withColumnsRenamed({"edge_no": edge, "home": f"{edge}_grid", **ends})
         )
         for axis in "xy":
             first, last = (f"shiftright({edge}_{axis}{end}, grid)" for end in (1, 2))
-            edges = edges.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
-        return edges
+            placed = placed.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
+        return placed
 
-    visitors = in_cells("a", "filter(used, grid -> grid >= a_grid)")
-    residents = in_cells("b", "array(b_grid)")
+    visitors = in_cells("a", "grid >= home")
+    residents = in_cells("b", "grid = home")
     first_shared_cell = " AND ".join(
         f"""cell_{axis} = shiftright(
             greatest(least(a_{axis}1, a_{axis}2), least(b_{axis}1, b_{axis}2)), grid)"""

@@ -22,11 +22,12 @@ def rings(shapes: DataFrame, *kept: str) -> DataFrame:
 
 
 def edges(lines: DataFrame) -> DataFrame:
-    """Each row once per edge of its ``xs`` and ``ys``, from ``x1, y1`` to ``x2, y2``."""
-    return lines.selectExpr("*", "explode(sequence(0, size(xs) - 2)) AS edge_no").selectExpr(
-        "*",
-        "xs[edge_no] AS x1",
-        "ys[edge_no] AS y1",
-        "xs[edge_no + 1] AS x2",
-        "ys[edge_no + 1] AS y2",
+    """A row per edge of ``xs`` and ``ys``, with its ``edge_no``, from ``x1, y1`` to ``x2, y2``.
+
+    The lists themselves are left behind. Copied to each edge, they would take quadratic memory.
+    """
+    ends = (
+        f"slice({values}, {start}, size(xs) - 1)" for start in (1, 2) for values in ("xs", "ys")
     )
+    zipped = f"arrays_zip(sequence(0, size(xs) - 2), {', '.join(ends)})"
+    return lines.selectExpr("* EXCEPT (xs, ys)", f"inline({zipped}) AS (edge_no, x1, y1, x2, y2)")

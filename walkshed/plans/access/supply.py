@@ -116,8 +116,11 @@ def walkable_area_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the share of each area's surface that is within a walk of a gym."""
     models = Models(spark, source_dir)
     shapes = models.shapes.select(AREA_ID, "geography")
-    areas = materialize(populated(shapes, models.head_counts.drop("pop_age_18_54")))
-    shares = covered_share(areas, AREA_ID, models.gyms, HALF_MILE_M)
+    areas, gyms = materialize_while(
+        populated(shapes, models.head_counts.drop("pop_age_18_54")),
+        lambda: PointIndex.of_spots(models.gyms, HALF_MILE_M, details=[PLACE_ID]),
+    )
+    shares = covered_share(areas, AREA_ID, gyms)
     return areas.join(shares, AREA_ID, "left").selectExpr(
         AREA_ID, "total_population", "coalesce(share, 0D) AS walkable_share"
     )
