@@ -26,7 +26,9 @@ def write_sources(folder: Path, **tables: list[dict]) -> str:
             path.mkdir(parents=True, exist_ok=True)
             schema = to_arrow_schema(StructType.fromDDL(ddl))
             rows = pa.Table.from_pylist(tables.get(table, []), schema)
-            pq.write_table(rows, path / f"part-{len(list(path.iterdir())):03d}.parquet")
+            # A running stream must never see half a file.
+            pq.write_table(rows, path / "_draft")
+            (path / "_draft").rename(path / f"part-{len(list(path.iterdir())):03d}.parquet")
     return str(folder)
 
 

@@ -3,6 +3,8 @@
 from dataclasses import replace
 from decimal import Decimal
 
+import pytest
+
 from tests.builders import place, revision
 from walkshed.cli import build_parser, job_arguments, main
 from walkshed.config import CITY, Box, Filters, Rules
@@ -29,6 +31,22 @@ def test_options_change_only_what_they_name(tmp_path):
     }
 
 
+@pytest.mark.parametrize(
+    "text, complaint",
+    [
+        ('{"walk_m": "far"}', "must be a number"),
+        ('{"walk_m": 2000}', "at most reach_m"),
+        ('{"gym_words": ["Yoga"]}', "lower case"),
+        ('{"radius": 1}', "radius"),
+    ],
+)
+def test_unusable_rules_are_refused(tmp_path, capsys, text, complaint):
+    (tmp_path / "rules.json").write_text(text)
+    with pytest.raises(SystemExit):
+        arguments("gym_directory", "--rules", str(tmp_path / "rules.json"))
+    assert complaint in capsys.readouterr().err
+
+
 def test_list_names_every_job(capsys):
     assert main(["list"]) == 0
     assert set(JOBS) <= set(capsys.readouterr().out.split())

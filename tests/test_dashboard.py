@@ -140,6 +140,10 @@ def test_dashboard_tables_follow_the_filters(spark, awkward_dir, out):
     assert len(written("top_opportunities")) == min(10, len(expected))
     assert CsvExport(spark, f"{out}/dashboard", "opportunities_csv").read().count() == len(expected)
     assert written("gym_markers")
+    assert written("map_legend")[0]["vmax"] == max(row["metric_value"] or 0 for row in layer)
+    printed = written("headline_labels")[0]
+    assert printed["total_population"] == f"{figures.total_population:,}"
+    assert printed["avg_gyms_half_mile"] == f"{figures.avg_gyms_half_mile:.1f}"
 
     figures = city_dashboard_refresh(
         spark, awkward_dir, out, filters=Filters(tiers=()), show_gyms=False

@@ -1,6 +1,8 @@
 """Streams give the same result however their input is cut up, ordered, repeated or interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -57,3 +59,26 @@ def test_only_revisions_over_a_week_late_go_to_the_side_table(spark, land, out):
 def test_a_landing_folder_without_files_gives_an_empty_result(spark, tmp_path, out):
     (tmp_path / "place_feed.parquet").mkdir()
     assert JOBS["stream_feed_landing"](spark, str(tmp_path), out).isEmpty()
+
+
+def test_a_running_stream_picks_up_files_as_they_land(spark, land, out):
+    scores = Table(spark, out, "live_demand")
+
+    def wait_for(areas):
+        deadline = time.monotonic() + 120
+        while not (scores.exists() and scores.read().count() == areas):
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    source = land(demographic_updates=[revision(1, "a", "2024-01-01")])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(JOBS["stream_demand_scores"], spark, source, out, Pace(every="1 second"))
+        try:
+            wait_for(1)
+            land(demographic_updates=[revision(2, "b", "2024-01-02")])
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result().count() == 2

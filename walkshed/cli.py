@@ -25,7 +25,10 @@ from walkshed.sources.table import Table
 
 
 def _rules_file(path: str) -> Rules:
-    return Rules.from_settings(json.loads(Path(path).read_text(), parse_float=Decimal))
+    try:
+        return Rules.from_settings(json.loads(Path(path).read_text(), parse_float=Decimal))
+    except (OSError, TypeError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from problem
 
 
 # Job parameters that one option sets.
@@ -40,7 +43,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "hide_oversized": dict(action="store_true", help="leave out the ids in excluded_areas"),
     "count": dict(type=int, help="how many to list, pick or form"),
     "tolerance": dict(type=float, metavar="DEGREES", help="greatest error of a thinned outline"),
-    "as_of": dict(type=datetime.fromisoformat, metavar="TIME", help="the moment to judge by, UTC"),
+    "as_of": dict(type=datetime.fromisoformat, required=True, help="the moment, in UTC"),
     "retention_days": dict(type=int, metavar="DAYS", help="how long revisions are kept"),
     "days": dict(nargs="+", type=date.fromisoformat, metavar="DAY", help="days to check"),
 }

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from decimal import Decimal
+from numbers import Number
 from typing import Any, NamedTuple
 
 AREA_ID = "census_block_group"
@@ -114,6 +115,17 @@ class Rules:
         Tier("Low Priority"),
     )
 
+    def __post_init__(self) -> None:
+        for setting in fields(self):
+            is_number = isinstance(getattr(self, setting.name), Number)
+            if isinstance(setting.default, Number) and not is_number:
+                raise ValueError(f"{setting.name} must be a number")
+        if not 0 < self.walk_m <= self.reach_m:
+            raise ValueError("walk_m must be positive and at most reach_m")
+        terms = [*dict(self.gym_types), *self.gym_words, *self.closed_statuses]
+        if any(term != term.lower() for term in terms):
+            raise ValueError("categories, words and statuses must be given in lower case")
+
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> Rules:
         """The default rules with some fields changed, as a JSON file would give them."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from walkshed.functions import sphere
 from walkshed.functions.sphere import AXES, CHORD_MARGIN
-from walkshed.operators.frames import attach, core_count, top_per_key, union_all
+from walkshed.operators.frames import attach, core_count, over_all_cores, top_per_key, union_all
 from walkshed.operators.point_index import CHORD, CUBE, FAN_OUT, METERS, PointIndex, opened
 from walkshed.operators.radius import Totals, in_reach, spots_of, sums, zero_filled
 from walkshed.sources.scratch import materialize
@@ -33,7 +33,7 @@ def with_nearest(origins: DataFrame, index: PointIndex, totals: Totals | None =
     """Add the details and ``distance_meters`` of the nearest target, and any ``totals``."""
     totals, key = totals or {}, index.spot_key
     best = F.expr("min(struct(_meters, _target)) FILTER (WHERE _meters IS NOT NULL) AS _best")
-    found = materialize(_close_by(origins, index, totals).groupBy(*key).agg(best, *sums(totals)))
+    found = _numbered(_close_by(origins, index, totals).groupBy(*key).agg(best, *sums(totals)))
     remote = found.where("_best._target IS NULL").drop("_best")
     if remote_count := remote.count():
         searched = _candidates(remote, remote_count, index, 1).groupBy(*remote.columns).agg(best)
@@ -51,16 +51,23 @@ def nearest_list(origins: DataFrame, index: PointIndex, count: int, name: str) -
     fields = ", ".join(f"_target.{detail} AS {detail}" for detail in index.details)
     entry = f"IF(_target IS NULL, NULL, struct(_meters AS distance_meters, {fields}))"
 
-    def listed(candidates: DataFrame) -> DataFrame:
-        first = top_per_key(candidates, key, [F.asc_nulls_last("_meters"), "_target"], count, "_no")
-        return first.groupBy(*key).agg(F.expr(f"sort_array(collect_list({entry})) AS {name}"))
+    def listed(candidates: DataFrame, spot: Sequence[str]) -> DataFrame:
+        first = top_per_key(
+            candidates, spot, [F.asc_nulls_last("_meters"), "_target"], count, "_no"
+        )
+        return first.groupBy(*spot).agg(F.expr(f"sort_array(collect_list({entry})) AS {name}"))
 
-    found = materialize(listed(_close_by(origins, index, {})))
+    found = _numbered(listed(_close_by(origins, index, {}), key))
     remote = found.where(f"size({name}) < {count}").drop(name)
     if remote_count := remote.count():
-        searched = listed(_candidates(remote, remote_count, index, count))
+        searched = listed(_candidates(remote, remote_count, index, count), remote.columns)
         found = found.where(f"size({name}) = {count}").unionByName(searched)
-    return attach(origins, found, key)
+    return attach(origins, found.drop("_spot"), key)
+
+
+def _numbered(spots: DataFrame) -> DataFrame:
+    """Stored spots, each with a ``_spot`` number. Windows over coordinates would shuffle again."""
+    return materialize(spots.withColumn("_spot", F.monotonically_increasing_id()))
 
 
 def _close_by(origins: DataFrame, index: PointIndex, totals: Totals) -> DataFrame:
@@ -76,9 +83,9 @@ def _candidates(spots: DataFrame, spot_count: int, index: PointIndex, count: int
     tasks = math.ceil(max(busy_cores, spot_count / _MOST_SPOTS_PER_TASK))
     placed = spots.selectExpr("*", *sphere.UNIT_VECTOR)
     probes = (
-        _shared_descent(placed, index, count, tasks)
+        _shared_descent(placed, index, count)
         .selectExpr(*placed.columns, *CUBE, "_bound", "0D AS _spread")
-        .repartition(tasks, *index.spot_key)
+        .repartition(tasks, "_spot")
     )
     found = []
     for level in range(_SHARED_LEVEL, index.depth + 1):
@@ -86,12 +93,12 @@ def _candidates(spots: DataFrame, spot_count: int, index: PointIndex, count: int
             met = index.meet_targets(probes, level).where(f"{CHORD} <= _bound")
             found.append(met.selectExpr(*spots.columns, f"{METERS} AS _meters", "_target"))
         if level < index.depth:
-            bundles = _promising(index.meet_bundles(probes, level), index.spot_key, count)
+            bundles = _promising(index.meet_bundles(probes, level), ["_spot"], count)
             probes = opened(bundles, probes.columns)
     return union_all(found)
 
 
-def _shared_descent(placed: DataFrame, index: PointIndex, count: int, tasks: int) -> DataFrame:
+def _shared_descent(placed: DataFrame, index: PointIndex, count: int) -> DataFrame:
     """Each spot with the cubes of the shared level that are worth a look from its own."""
     placed = placed.selectExpr("*", *index.cube(_SHARED_LEVEL, "_home"))
     home = [*(f"_home{axis}" for axis in AXES), *index.by]
@@ -108,7 +115,7 @@ def _shared_descent(placed: DataFrame, index: PointIndex, count: int, tasks: int
     if index.cube_count <= FEW_CUBES:
         step = _SHARED_LEVEL - top
     else:
-        step, probes = 1, probes.repartition(tasks, *home)
+        step, probes = 1, over_all_cores(probes, *home)
     for level in range(top, _SHARED_LEVEL, step):
         bundles = _promising(index.meet_bundles(probes, level, step), home, count)
         probes = opened(bundles, probes.columns)

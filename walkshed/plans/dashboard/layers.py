@@ -32,6 +32,11 @@ RAMPS = {
 GRIDS = (1, 8, 64)
 
 
+def ramp(metric: str) -> list[str]:
+    """The colour stops of a metric."""
+    return list(RAMPS.get(metric, RAMPS[SCORE]))
+
+
 def metric_domains(shown: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Per metric, the values ``vmin`` and ``vmax`` at the ends of its ramp.
 
@@ -56,7 +61,7 @@ def with_fills(rows: DataFrame, domains: DataFrame) -> DataFrame:
     for metric, low, high in domains.collect():
         position = f"{metric}_position"
         positions[position] = colours.ramp_position(f"double({metric})", low, high)
-        colour = colours.blend(position, RAMPS.get(metric, RAMPS[SCORE]))
+        colour = colours.blend(position, ramp(metric))
         fills.append(
             f"""struct('{metric}' AS metric, double({metric}) AS metric_value,
                        {position} AS ramp_position, {colour} AS fill)"""

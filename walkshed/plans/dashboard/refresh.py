@@ -12,13 +12,18 @@ from walkshed.config import AREA_ID, CITY, DEFAULT_FILTERS, RULES, Filters, Regi
 from walkshed.functions import geojson
 from walkshed.operators.concurrency import side_by_side
 from walkshed.plans.dashboard.export import export_areas
-from walkshed.plans.dashboard.layers import SCORE, labels, markers, metric_domains, with_fills
+from walkshed.plans.dashboard.layers import SCORE, labels, markers, metric_domains, ramp, with_fills
 from walkshed.plans.dashboard.selection import best_areas, filter_choices, is_shown
-from walkshed.plans.dashboard.summaries import headline_figures, summarise_ratings, summarise_tiers
+from walkshed.plans.dashboard.summaries import (
+    headline_figures,
+    headline_labels,
+    summarise_ratings,
+    summarise_tiers,
+)
 from walkshed.plans.geometry.boundaries import EXCLUDED_AREAS
 from walkshed.plans.marts.city import CITY_MART, store_city_mart
 from walkshed.plans.models.staging import Models
-from walkshed.sources.scratch import output_folder
+from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
 
 
@@ -56,13 +61,16 @@ def city_dashboard_refresh(
         )
 
     shown = mart.where("shown")
+    figures, domain = headline_figures(mart), materialize(metric_domains(shown, [metric]))
     tables = {
-        "headline_figures": headline_figures(mart),
+        "headline_figures": figures,
+        "headline_labels": headline_labels(figures),
         "filter_options": filter_choices(mart),
         "tier_summary": summarise_tiers(shown),
         "rating_summary": summarise_ratings(shown),
         "top_opportunities": best_areas(shown),
-        "area_layer": with_fills(shown, metric_domains(shown, [metric])).select(
+        "map_legend": domain.withColumn("stops", F.lit(ramp(metric))),
+        "area_layer": with_fills(shown, domain).select(
             AREA_ID,
             geojson.outline().alias("outline"),
             F.inline_outer("fills"),

@@ -25,6 +25,17 @@ def headline_figures(mart: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def headline_labels(figures: DataFrame) -> DataFrame:
+    """The headline figures as the dashboard prints them."""
+    return figures.selectExpr(
+        "format_number(shown_areas, 0) AS shown_areas",
+        "concat(format_number(filtered_delta, 0), ' filtered') AS filtered_delta",
+        "format_number(total_population, 0) AS total_population",
+        "format_number(avg_gyms_half_mile, '0.0') AS avg_gyms_half_mile",
+        "format_number(underserved_areas, 0) AS underserved_areas",
+    )
+
+
 def summarise_tiers(shown: DataFrame) -> DataFrame:
     """Areas, residents and the mean score, rounded half to even, of each tier."""
     # Dividing the decimals would round once before the rounding that is wanted.
