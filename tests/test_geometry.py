@@ -296,3 +296,12 @@ def test_walkable_share_against_dense_sampling(spark, request, monkeypatch, fold
         assert 0 <= share <= 1 and (len(near) or share == 0)
     assert not found
     assert np.quantile(errors, 0.95) < 0.02 and max(errors) < 0.1
+
+
+def test_walkable_share_of_a_comb_that_every_scan_line_crosses_thousands_of_times(spark, land):
+    teeth = [[round(n * 5e-6, 6), 0.0001 + 0.001 * (n & 1)] for n in range(4001)]
+    comb = polygon([[0, 0], *teeth, [0.02, 0], [0, 0]])
+    source = land(**numbered_areas([comb]), places=[place("west end", (0.0, 0.0005))])
+
+    share = walkable_area_share(spark, source).first().walkable_share
+    assert share == pytest.approx(804 / distances([(0, 0)], [(0.02, 0)])[0, 0], abs=0.005)

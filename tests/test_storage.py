@@ -44,6 +44,12 @@ def test_earlier_versions_stay_readable_and_can_be_restored(table, things):
     assert content(table.restore(1)) == [(1, "old")] and table.version == 3
 
 
+def test_unused_folders_spare_the_last_two_versions(table, things):
+    table.replace(things()).replace(things())
+    assert table.unused_folders() == []
+    assert table.upsert(things(), ["key"]).unused_folders() == table.manifest(1).folders
+
+
 def test_a_write_that_fails_changes_nothing(table, things):
     table.replace(things((1, "old")))
     doomed = things((1, "new")).repartition(2).withColumn(

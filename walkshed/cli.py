@@ -98,7 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the jobs; each is a command")
     table = commands.add_parser("table", parents=[common], help="look after a stored table")
-    table.add_argument("action", choices=["show", "describe", "restore", "compact"])
+    table.add_argument("action", choices=["show", "describe", "restore", "compact", "unused"])
     table.add_argument("path", help="the table's folder")
     table.add_argument("--version", type=int, help="default: newest, or to restore, previous")
 
@@ -170,6 +170,10 @@ def _maintain(spark: SparkSession, options: dict[str, Any]) -> None:
     if options["action"] == "show":
         table.read(version).show(options["show"])
         return
+    if options["action"] == "unused":
+        for folder in table.unused_folders():
+            print(f"{table.path}/{folder}")
+        return
     if options["action"] == "restore":
         version = table.restore(version or table.version - 1).version
     elif options["action"] == "compact":

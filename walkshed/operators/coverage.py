@@ -110,22 +110,38 @@ def _surroundings(shapes: DataFrame, shape_id: str, angle: float) -> DataFrame:
 
 def _stretches(shapes: DataFrame, shape_id: str) -> DataFrame:
     """Pieces of parallel ``y``, from ``west`` to ``east``, with their ``weight`` in the shape."""
-    # By the even-odd rule, a ring holds a piece if an odd number of its crossings lie to the east.
-    around = """filter(hits, h -> h.x >= s.east AND size(filter(hits,
-        o -> o.x >= s.east AND o.part_no = h.part_no AND o.ring_no = h.ring_no)) & 1 = 1)"""
-    inside = f"""exists({around}, r -> r.ring_no = 0
-        AND NOT exists({around}, hole -> hole.part_no = r.part_no AND hole.ring_no > 0))"""
-    pieces = "transform(hits, (h, i) -> named_struct('west', h.x, 'east', get(hits, i + 1).x))"
-    held = f"filter({pieces}, s -> IF(s.east > s.west, size(hits) = 2 OR {inside}, false))"
     surface = "(east - west) * height"
     weight = f"try_divide({surface}, sum({surface}) OVER (PARTITION BY {shape_id}))"
     return (
         _scan_lines(shapes, shape_id)
-        .selectExpr(shape_id, "y", "height", f"inline({held})")
+        .selectExpr(shape_id, "y", "height", f"inline({_inside_pieces('hits')})")
         .withColumn("weight", F.expr(weight))
     )
 
 
+def _inside_pieces(hits: str) -> str:
+    """Sweep a line from west to east. By the even-odd rule, each hit enters or leaves its ring."""
+    in_a_part = """exists(s.entered, r -> r.ring_no = 0
+        AND NOT exists(s.entered, hole -> hole.part_no = r.part_no AND hole.ring_no > 0))"""
+    sweep = f"""aggregate(
+        {hits},
+        named_struct(
+            'x', 0D,
+            'entered', cast(array() AS array<struct<part_no: int, ring_no: int>>),
+            'pieces', cast(array() AS array<struct<west: double, east: double>>)),
+        (s, hit) -> named_struct(
+            'x', hit.x,
+            'entered', IF(array_contains(s.entered, hit.ring),
+                          array_remove(s.entered, hit.ring), array_append(s.entered, hit.ring)),
+            'pieces', IF(hit.x > s.x AND {in_a_part},
+                         array_append(s.pieces, named_struct('west', s.x, 'east', hit.x)),
+                         s.pieces)),
+        s -> s.pieces)"""
+    # Most lines just pass through one outer ring.
+    return f"""IF(size({hits}) = 2 AND {hits}[0].ring.ring_no = 0 AND {hits}[0].x < {hits}[1].x,
+        array(named_struct('west', {hits}[0].x, 'east', {hits}[1].x)), {sweep})"""
+
+
 def _scan_lines(shapes: DataFrame, shape_id: str) -> DataFrame:
     """The middle parallel of each slab, with the ``hits`` of the edges on it from west to east."""
     latitudes = """transform(
@@ -134,7 +150,7 @@ def _scan_lines(shapes: DataFrame, shape_id: str) -> DataFrame:
         transform(sequence(0, {_CUTS}), step -> array(
             ys[0] + (ys[size(ys) - 1] - ys[0]) * step / {_CUTS},
             ys[int((size(ys) - 1) * step / {_CUTS})])))))))"""
-    hit = "struct(x1 + (y - y1) / (y2 - y1) * (x2 - x1) AS x, part_no, ring_no)"
+    hit = "struct(x1 + (y - y1) / (y2 - y1) * (x2 - x1) AS x, struct(part_no, ring_no) AS ring)"
     with_cuts = over_all_cores(shapes, shape_id).withColumn("cuts", F.expr(cuts))
     slabs = (
         rings(with_cuts, shape_id, "cuts")

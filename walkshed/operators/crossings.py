@@ -48,9 +48,7 @@ def _separates(line: str, edge: str) -> str:
 
 def _ends(edge: str) -> list[str]:
     """The coordinates of the edge whose number is in column ``edge``."""
-    return [
-        f"{axis}s[{edge} + {end - 1}] AS {edge}_{axis}{end}" for end in (1, 2) for axis in "xy"
-    ]
+    return [f"{axis}s[{edge} + {end - 1}] AS {edge}_{axis}{end}" for end in (1, 2) for axis in "xy"]
 
 
 def _pairs_in_row(rings: DataFrame) -> DataFrame:

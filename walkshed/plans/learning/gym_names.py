@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from walkshed.config import PLACE_ID
 from walkshed.functions.places import is_fitness
+from walkshed.operators.concurrency import side_by_side
 from walkshed.operators.ordered import running_total
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import materialize, output_folder
@@ -44,22 +45,28 @@ def uncategorised_gym_finder(
     )
     model = _train(named.where("split = 'train'"), Table(spark, output_dir, "gym_name_model"))
     scored = materialize(score_names(named, model))
-    Table(spark, output_dir, "gym_name_model_test").replace(_test(scored.where("split = 'test'")))
-    Table(spark, output_dir, "gym_candidates").replace(
+    candidates = (
         scored.where("split = 'unlabelled'")
+        .join(named, [PLACE_ID, "split"])
         .select(PLACE_ID, "place_name", "fitness_probability")
         .orderBy(F.desc("fitness_probability"), PLACE_ID)
     )
-    return scored.drop("place_name")
+    held_out = scored.where("split = 'test'")
+    side_by_side(
+        spark,
+        lambda: Table(spark, output_dir, "gym_name_model_test").replace(_test(held_out)),
+        lambda: Table(spark, output_dir, "gym_candidates").replace(candidates),
+    )
+    return scored
 
 
 def score_names(places: DataFrame, model: Table) -> DataFrame:
-    """Add ``fitness_probability`` to distinct rows, from their ``place_name`` alone."""
+    """Replace the ``place_name`` of distinct places by the ``fitness_probability`` it implies."""
     log_odds = f"{model.manifest().notes['log_odds']!r}D + coalesce(double(sum(shift)), 0)"
     return (
         places.withColumn("word", F.explode_outer(F.expr(_WORDS)))
         .join(model.read().select("word", "shift"), "word", "left")
-        .groupBy(*places.columns)
+        .groupBy(*places.drop("place_name").columns)
         .agg(F.expr(f"1 / (1 + exp(-({log_odds}))) AS fitness_probability"))
     )
 

@@ -42,15 +42,16 @@ def clustered(mart: DataFrame) -> DataFrame:
     """
     return (
         mart.repartitionByRange(*CLUSTER_KEY, AREA_ID)
-        .withColumn("state_folder", F.col("state"))
+        .withColumn("state_folder", F.url_encode("state"))
         .sortWithinPartitions("state_folder", *CLUSTER_KEY, AREA_ID)
     )
 
 
 def read_region(table: Table, state: str | None, county: str | None = None) -> DataFrame:
     """One state, or one county of it, from a clustered mart. Other states' files stay closed."""
+    folder = F.url_encode(F.lit(state or None))
     rows = table.read().where(
-        F.col("state_folder").eqNullSafe(state or None) & F.col("state").eqNullSafe(state)
+        F.col("state_folder").eqNullSafe(folder) & F.col("state").eqNullSafe(state)
     )
     if county is not None:
         rows = rows.where(F.col("county") == county)

@@ -178,6 +178,13 @@ class Table:
         """Whether a folder that some version named is still in storage."""
         return self._folder.exists(folder)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that neither the newest version nor the one before it needs."""
+        newest = self.version
+        kept = (self.manifest(version) for version in {max(newest - 1, 1), newest})
+        needed = {folder.split("/")[1] for m in kept for folder in (*m.folders, *m.patches)}
+        return [f"data/{name}" for name in self._folder.names("data") if name not in needed]
+
     def partitions(self, folder: str) -> list[str]:
         """The partition folders inside a staged folder."""
         return [f"{folder}/{name}" for name in self._folder.names(folder) if "=" in name]
