@@ -79,7 +79,7 @@ class Rules:
     closed_statuses: tuple[str, ...] = ("closed",)
 
     # Census age bands, for men and then women, that make up the prime gym ages.
-    cohort_bands: tuple[int, ...] = (*range(7, 14), *range(31, 38))
+    cohort_bands: tuple[int, ...] = (7, 8, 9, 10, 11, 12, 13, 31, 32, 33, 34, 35, 36, 37)
 
     # Demand per prime-age resident, per thousand dollars of income and per employed resident.
     cohort_weight: Decimal = Decimal("0.4")

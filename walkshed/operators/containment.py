@@ -28,6 +28,7 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, payload_bytes: str = "0
     """
     gridded = _on_grids(boxes)
     row_bytes = f"{8 * (len(boxes.columns) + 8)}L + {payload_bytes}"
+    # One row per grid in use, so ten at most.
     bytes_of = dict(
         gridded.groupBy("_cell")
         .agg(F.expr(f"sum(size(_columns) * size(_rows) * ({row_bytes}))"))

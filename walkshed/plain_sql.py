@@ -23,6 +23,6 @@ def has_statement(name: str) -> bool:
 
 
 def statement(name: str) -> str:
-    """The SQL of this name, with each ``{{other}}`` in it replaced by that statement."""
+    """The SQL of this name, with each ``{{other}}`` in it replaced by that one."""
     text = _files()[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{statement(other[1])})", text)

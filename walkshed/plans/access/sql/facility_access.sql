@@ -7,13 +7,13 @@ WITH areas AS {{scored_areas}}, facilities AS (
 ), point_pairs AS (
     SELECT census_block_group, longitude, latitude, facilities.* FROM areas, facilities
 ), counts AS (
-    SELECT census_block_group, facility_kind, count(*) FILTER (meters <= 804) AS within_half_mile,
-           count(meters) AS within_1_mile
+    SELECT census_block_group, facility_kind, count(*) FILTER (meters <= 804) AS walkable,
+           count(meters) AS reachable
     FROM areas CROSS JOIN (SELECT DISTINCT facility_kind FROM facility_rules)
     LEFT JOIN (SELECT * FROM {{measured_pairs}} WHERE meters <= 1609)
         USING (census_block_group, facility_kind)
     GROUP BY ALL
 )
-SELECT *, if(within_half_mile > 0, if(within_half_mile >= 3, 'Excellent', 'Good'),
-             ['Very Poor', 'Poor', 'Fair'][least(within_1_mile, 2) + 1]) AS accessibility_rating
+SELECT census_block_group, facility_kind, walkable AS within_half_mile, reachable AS within_1_mile,
+       {{accessibility_rating}} AS accessibility_rating
 FROM counts

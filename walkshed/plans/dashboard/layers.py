@@ -56,7 +56,10 @@ def metric_domains(shown: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 
 def with_fills(rows: DataFrame, domains: DataFrame) -> DataFrame:
-    """Add ``fills``: for each of the domains' metrics, the value, its ramp position and colour."""
+    """Add ``fills``: for each metric, the value, its ramp position and its colour.
+
+    ``domains`` has one row per metric. They become constants of the plan.
+    """
     positions, fills = {}, []
     for metric, low, high in domains.collect():
         position = f"{metric}_position"

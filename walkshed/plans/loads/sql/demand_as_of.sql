@@ -5,10 +5,7 @@ WITH known AS (
 )
 SELECT census_block_group, update_id, total_population, pop_age_18_54, median_household_income,
        employed_population,
-       (4000 * pop_age_18_54 + 3 * coalesce(median_household_income, 0)
-           + 3000 * coalesce(employed_population, 0)) / 10000 AS demand_score,
-       (pop_age_18_54 > 500 AND median_household_income > 75000 AND employed_population > 300)
-           IS TRUE AS is_high_demand_area
+       {{demand_score}}::DOUBLE AS demand_score, {{is_high_demand}} AS is_high_demand_area
 FROM known
 QUALIFY total_population > 0 AND rank() OVER (
     PARTITION BY census_block_group ORDER BY updated_at DESC NULLS LAST, update_id DESC) = 1

@@ -2,10 +2,7 @@
 SELECT census_block_group, state, county, total_population, pop_age_18_54,
        100 * pop_age_18_54 / total_population AS pct_prime_gym_age,
        median_household_income, employed_population,
-       (4000 * pop_age_18_54 + 3 * coalesce(median_household_income, 0)
-           + 3000 * coalesce(employed_population, 0)) * 0.0001 AS demand_score,
-       (pop_age_18_54 > 500 AND median_household_income > 75000 AND employed_population > 300)
-           IS TRUE AS is_high_demand_area,
+       {{demand_score}} AS demand_score, {{is_high_demand}} AS is_high_demand_area,
        longitude, latitude
 FROM (SELECT DISTINCT census_block_group, state, county FROM area_boundaries)
 JOIN figures USING (census_block_group)

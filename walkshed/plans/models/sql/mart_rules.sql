@@ -10,26 +10,21 @@ WITH point_pairs AS (
     FROM {{measured_pairs}}
     GROUP BY market_id, census_block_group
 ), counted AS (
-    SELECT a.*, coalesce(half, 0) AS h, coalesce(mile, 0) AS m, nearest_meters,
+    SELECT a.*, coalesce(half, 0) AS walkable, coalesce(mile, 0) AS reachable, nearest_meters,
            display_name, gym_type
     FROM mart_areas a
     LEFT JOIN measured USING (market_id, census_block_group)
     LEFT JOIN mart_gyms USING (market_id, place_id)
     WHERE market_id IN (SELECT market_id FROM mart_gyms)
 )
-SELECT * EXCLUDE (h, m, nearest_meters, display_name, gym_type),
-       m AS gyms_within_1_mile, h AS gyms_within_half_mile,
+SELECT * EXCLUDE (walkable, reachable, nearest_meters, display_name, gym_type),
+       reachable AS gyms_within_1_mile, walkable AS gyms_within_half_mile,
        nearest_meters AS distance_to_nearest_gym_meters,
-       floor(nearest_meters * 0.0621371 + 0.5) / 100 AS distance_to_nearest_gym_miles,
+       round(nearest_meters * 0.000621371, 2) AS distance_to_nearest_gym_miles,
        display_name AS nearest_gym_name, gym_type AS nearest_gym_type,
-       if(h > 0, if(h >= 3, 'Excellent', 'Good'), ['Very Poor', 'Poor', 'Fair'][least(m, 2) + 1])
-           AS accessibility_rating,
-       is_high_demand_area AND h = 0 AND m <= 1 AS is_underserved,
-       demand_score * if(is_high_demand_area AND h = 0, 2, if(m <= 1, 1.5, 1)) AS opportunity_score,
-       CASE
-           WHEN h >= 15 THEN 'Saturated'
-           WHEN h <= 2 AND demand_score >= 450 THEN 'High Opportunity'
-           WHEN h <= 8 AND demand_score >= if(h <= 5, 350, 550) THEN 'Medium Opportunity'
-           ELSE 'Low Priority'
-       END AS opportunity_tier
+       {{accessibility_rating}} AS accessibility_rating,
+       is_high_demand_area AND walkable = 0 AND reachable <= 1 AS is_underserved,
+       demand_score * if(is_high_demand_area AND walkable = 0, 2.0, if(reachable <= 1, 1.5, 1.0))
+           AS opportunity_score,
+       {{opportunity_tier}} AS opportunity_tier
 FROM counted

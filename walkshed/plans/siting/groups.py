@@ -86,7 +86,9 @@ def duplicate_gym_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     walkable, reachable = "distinct_within_half_mile", "distinct_within_1_mile"
     counts = {
-        **gym_counts(), walkable: Within(HALF_MILE_M, "kept"), reachable: Within(MILE_M, "kept")
+        **gym_counts(),
+        walkable: Within(HALF_MILE_M, "kept"),
+        reachable: Within(MILE_M, "kept"),
     }
     return (
         with_totals(areas, index, counts)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from walkshed.config import RULES
+
 
 def _figures(names: Iterable[str]) -> str:
     return ", ".join(f"{name} bigint" for name in names)
@@ -37,7 +39,7 @@ SCHEMAS = {
     "demographic_updates": f"""
         update_id bigint, census_block_group string,
         updated_at timestamp_ntz, loaded_at timestamp_ntz,
-        {_age_bands([1, *range(7, 14), *range(31, 38)])},
+        {_age_bands([1, *RULES.cohort_bands])},
         {_figures(["b19013e1", "b23025e3", "b19013m1", "b19001e1"])}""",
     "place_feed": "line_id bigint, file_name string, loaded_at timestamp_ntz, payload string",
     "manual_uploads": """

@@ -1,7 +1,4 @@
 SELECT census_block_group, update_id, updated_at, total_population,
-       (4000 * pop_age_18_54 + 3 * coalesce(median_household_income, 0)
-           + 3000 * coalesce(employed_population, 0)) / 10000 AS demand_score,
-       (pop_age_18_54 > 500 AND median_household_income > 75000 AND employed_population > 300)
-           IS TRUE AS is_high_demand_area
+       {{demand_score}}::DOUBLE AS demand_score, {{is_high_demand}} AS is_high_demand_area
 FROM {{demographics_full_refresh}}
 WHERE total_population > 0

@@ -4,12 +4,11 @@ WITH areas AS {{scored_areas}}, merged AS {{places_merge}}, gyms AS (
 ), point_pairs AS (
     SELECT census_block_group, longitude, latitude, lon2, lat2 FROM areas, gyms
 ), counts AS (
-    SELECT census_block_group, count(*) FILTER (meters <= 804) AS gyms_within_half_mile,
-           count(*) FILTER (meters <= 1609) AS gyms_within_1_mile
+    SELECT census_block_group, count(*) FILTER (meters <= 804) AS walkable,
+           count(*) FILTER (meters <= 1609) AS reachable
     FROM areas LEFT JOIN {{measured_pairs}} USING (census_block_group)
     GROUP BY census_block_group
 )
-SELECT *, if(gyms_within_half_mile > 0, if(gyms_within_half_mile >= 3, 'Excellent', 'Good'),
-             ['Very Poor', 'Poor', 'Fair'][least(gyms_within_1_mile, 2) + 1])
-          AS accessibility_rating
+SELECT census_block_group, walkable AS gyms_within_half_mile, reachable AS gyms_within_1_mile,
+       {{accessibility_rating}} AS accessibility_rating
 FROM counts
