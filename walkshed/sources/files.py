@@ -36,14 +36,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._resolve(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._resolve(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._resolve(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file another name, which must be free."""
+        if self.exists(new_name) or not self._fs.rename(*map(self._resolve, (name, new_name))):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def _resolve(self, name: str):
         return self._new_path(f"{self.path}/{name}")
