@@ -33,7 +33,9 @@ def pack(
                 stream.write_batch(batch)
             yield [sink.getvalue().to_pybytes()], *describe(batch["text"])
 
-    packed = map_batches(on_all_cores(docs), shards, f"rows binary, {columns}")
+    # Spark would read a dot in a column's name as a path.
+    names = ("text" if name.lower() == "text" else f"c{n}" for n, name in enumerate(docs.columns))
+    packed = map_batches(on_all_cores(docs.toDF(*names)), shards, f"rows binary, {columns}")
     return materialize(packed.withColumn("shard", F.monotonically_increasing_id()))
 
 
