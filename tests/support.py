@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -14,11 +13,10 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from walkshed.sources.schemas import SCHEMAS
 from walkshed.sources.table import Table
 
 EARTH_RADIUS_M = 6_371_008.8
@@ -27,12 +25,8 @@ EARTH_RADIUS_M = 6_371_008.8
 def run_sql(sql: str, source_dir: str | Path) -> list[dict]:
     """Run DuckDB SQL over the source tables that a folder has."""
     with duckdb.connect() as db:
-        for table in SCHEMAS:
-            path = Path(source_dir) / f"{table}.parquet"
-            if path.exists():
-                db.read_parquet(
-                    str(path / "*.parquet" if path.is_dir() else path)
-                ).create_view(table)
+        for path in Path(source_dir).glob("*.parquet"):
+            db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         found = db.sql(sql)
         return [dict(zip(found.columns, row)) for row in found.fetchall()]
 
@@ -48,9 +42,24 @@ def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
 def final_plan(rows: DataFrame) -> str:
     """The plan that the rows were in the end computed with."""
     rows.collect()
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue().partition("== Initial Plan ==")[0]
+    return _plan(rows)
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of all tables that are written inside the block, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans
+
+
+def _plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 class Stopped(Exception):

@@ -3,12 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, run_sql
+from tests.builders import DOWNTOWN, area, area_tables, change, north_of, place
+from tests.support import assert_same_rows, final_plan, recorded_plans, run_sql
 from walkshed.config import CITY
 from walkshed.jobs import JOBS
+from walkshed.operators import point_index
+from walkshed.operators.frames import over_all_cores
 from walkshed.plain_sql import statement
 from walkshed.plans.models.staging import Models
+from walkshed.sources.table import Table
 
 
 @pytest.mark.parametrize(
@@ -28,9 +33,11 @@ from walkshed.plans.models.staging import Models
 def test_large_inputs_need_no_broadcast_nested_loop_or_python(
     spark, awkward_dir, as_if_large, name
 ):
-    rows = JOBS[name](spark, awkward_dir)
+    with recorded_plans() as plans:
+        rows = JOBS[name](spark, awkward_dir)
 
-    assert not re.search("Broadcast|Cartesian|Python|SinglePartition", final_plan(rows))
+    for plan in [*plans, final_plan(rows)]:
+        assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
     assert_same_rows(rows, run_sql(statement(name), awkward_dir))
 
 
@@ -42,3 +49,44 @@ def test_region_filters_and_column_choices_reach_the_scans(spark, awkward_dir, c
     assert "GreaterThanOrEqual(geometry.lon,-122.52)" in gyms and "phones" not in gyms
     assert "EqualTo(county,San Francisco County)" in areas and "b01001e25" not in areas
     assert areas.count("from_json") == 2
+
+
+def test_the_number_of_tasks_grows_with_the_input(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+
+    def tasks(rows):
+        plan = over_all_cores(spark.range(rows), "id")._jdf.queryExecution().executedPlan()
+        return int(re.search(r"hashpartitioning\(\S+ (\d+)", plan.toString())[1])
+
+    assert tasks(10) == spark.sparkContext.defaultParallelism
+    assert tasks(10**12) > 900 * tasks(10**9) > 90_000
+
+
+def test_the_check_suite_joins_the_census_tables_once(spark, awkward_dir):
+    with recorded_plans() as plans:
+        JOBS["model_test_suite"](spark, awkward_dir)
+    assert sum("b19013e1" in plan for plan in plans) == 1
+
+
+def test_changes_piled_on_one_point_are_paired_by_several_tasks(spark, land, out, as_if_large, monkeypatch):
+    monkeypatch.setattr(point_index, "CROWDED_BASE_CUBE", 5)
+    points = [DOWNTOWN if n % 3 == 0 else (n / 10, 0.0) for n in range(600)]
+    source = land(
+        **area_tables(*(area(str(n), north_of(DOWNTOWN, 30 * n)) for n in range(20))),
+        place_feed=[change(n, 1, place(str(n), point)) for n, point in enumerate(points)],
+    )
+    name = "stream_gym_change_impact"
+
+    assert_same_rows(JOBS[name](spark, source, out), run_sql(statement(name), source))
+    by_task = Table(spark, out, "gym_change_impact").read().groupBy(F.input_file_name()).count()
+    assert by_task.agg(F.max("count")).first()[0] < 0.6 * 200 * 20
+
+
+def test_reachable_gyms_are_sketched_without_listing_their_pairs(spark, land):
+    # A listing would have 600 million rows.
+    source = land(
+        **area_tables(*(area(f"06075{n:07d}", north_of(DOWNTOWN, n / 8)) for n in range(6000))),
+        places=[place(str(n)) for n in range(100_000)],
+    )
+    row = JOBS["approx_reachable_gyms"](spark, source).first()
+    assert (row.pair_count, row.reachable_gyms) == (600_000_000, pytest.approx(100_000, rel=0.03))

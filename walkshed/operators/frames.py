@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 BROADCAST_BYTES = 64 << 20
+INPUT_BYTES_PER_TASK = 64 << 20
+# The most partitions that Spark's shuffle supports.
+_MAX_TASKS = 1 << 24
 # Spark's default number of shuffle partitions. Anything higher was chosen for large data.
 _UNTUNED_PARTITIONS = 200
 
@@ -44,10 +47,24 @@ def core_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows come from, as far as Spark knows it without a job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(leaves.apply(n).computeStats().sizeInBytes()) for n in range(leaves.size()))
+    return sum(size for size in sizes if size < sys.maxsize)
+
+
 def over_all_cores(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows out before heavy work. Spark sizes tasks by bytes, and would use too few."""
+    """Deal rows out before heavy work: to every core, and to more tasks as the input grows.
+
+    Left to itself, Spark would size the tasks by the few bytes that each row has before the work.
+    """
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(core_count(rows), configured if configured > _UNTUNED_PARTITIONS else 0)
+    tasks = max(
+        core_count(rows),
+        min(input_bytes(rows) // INPUT_BYTES_PER_TASK, _MAX_TASKS),
+        configured if configured > _UNTUNED_PARTITIONS else 0,
+    )
     # In the order of a preceding groupBy, the key would look redundant and Spark would drop it.
     return rows.repartition(tasks, *reversed(key))
 

@@ -6,7 +6,9 @@ it. So the work follows the local density and not the size of either table.
 Two things keep dense places from turning into all pairs. Targets at one spot are merged before any
 join, and so are origins. And a crowded cube is split into smaller ones, as often as needed. Each of
 those is summarised as a *bundle*, with a bounding box and totals, which a search opens only if the
-box does not settle the matter. No join key therefore has more than a bounded number of partners.
+box does not settle the matter. Rows that are listed one by one and pile up on a single spot cannot
+be told apart by cubes, so they are dealt into lots. No join key therefore has more than a bounded
+number of partners.
 
 Base cubes are at level 0, smaller ones at positive levels and larger ones at negative levels.
 """
@@ -14,14 +16,20 @@ Base cubes are at level 0, smaller ones at positive levels and larger ones at ne
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walkshed.functions import sphere
 from walkshed.functions.sphere import AXES, HAS_POINT, POINT
-from walkshed.operators.frames import attach, broadcast_if_small, computed_once, top_per_key
+from walkshed.operators.frames import (
+    attach,
+    broadcast_if_small,
+    computed_once,
+    over_all_cores,
+    top_per_key,
+)
 from walkshed.sources.scratch import materialize
 
 # The edge of a base cube, in reaches. A radius then touches 4.6 cubes on average, and at most 8.
@@ -57,6 +65,8 @@ class PointIndex:
     depth: int = 0
     cube_count: int = 0
     size_bytes: int = 0
+    # By level, the cubes that hold too many rows but cannot be split, with their number of lots.
+    piles: Mapping[int, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def of_spots(
@@ -110,14 +120,22 @@ class PointIndex:
         while True:
             placed = index.targets.selectExpr("*", *index.cube(index.depth))
             limit = CROWDED_SMALL_CUBE if index.depth else CROWDED_BASE_CUBE
+            splits = can_split if index.depth < MAX_DEPTH else "false"
             cubes = placed.groupBy(*key).agg(
                 F.expr(f"sum({row_bytes}) AS _bytes"),
-                F.expr(f"count_if(_level = {index.depth}) > {limit} AND ({can_split}) AS _crowded"),
+                F.expr(f"ceil(count_if(_level = {index.depth}) / {limit}) AS _lots"),
+                F.expr(f"{splits} AS _splits"),
             )
-            count, size, any_crowded = cubes.selectExpr(
-                "count(*)", "coalesce(sum(_bytes), 0)", "bool_or(_crowded)"
+            cubes = cubes.selectExpr(
+                "*", "_lots > 1 AND _splits AS _crowded", "_lots > 1 AND NOT _splits AS _piled"
+            )
+            count, size, any_crowded, any_piled = cubes.selectExpr(
+                "count(*)", "coalesce(sum(_bytes), 0)", "bool_or(_crowded)", "bool_or(_piled)"
             ).first()
-            if not any_crowded or index.depth == MAX_DEPTH:
+            if any_piled:
+                piles = materialize(cubes.where("_piled").select(*key, "_lots"))
+                index = replace(index, piles={**index.piles, index.depth: piles})
+            if not any_crowded:
                 return replace(index, cube_count=count, size_bytes=size)
             lowered = attach(placed, cubes.where("_crowded"), key).withColumn(
                 "_level", F.expr("_level + int(_crowded IS TRUE)")
@@ -134,6 +152,10 @@ class PointIndex:
         """The index over a subset of the rows of ``self.targets``."""
         return replace(self, targets=targets)
 
+    def for_totals(self) -> PointIndex:
+        """The same index without its details, for a search that only adds up."""
+        return replace(self, targets=self.targets.drop("_target"), details=())
+
     def origins_with_targets(self, origins: DataFrame) -> DataFrame:
         """The origins that have a target to find, however far away."""
         if self.by:
@@ -158,7 +180,17 @@ class PointIndex:
             *(f"{axis} AS _to{axis}" for axis in AXES),
             *self.cube(level),
         )
-        return self._meet(probes, targets)
+        if level not in self.piles:
+            return self._meet(probes, targets)
+        key = [*CUBE, *self.by]
+        probes, targets = (
+            attach(rows, self.piles[level], key).withColumn("_lot", F.expr(lot)).drop("_lots")
+            for rows, lot in [
+                (probes, "explode(sequence(0L, coalesce(_lots, 1) - 1))"),
+                (targets, f"pmod(xxhash64({', '.join(targets.columns)}), coalesce(_lots, 1))"),
+            ]
+        )
+        return self._meet(over_all_cores(probes, *key, "_lot"), targets, "_lot").drop("_lot")
 
     def meet_bundles(self, probes: DataFrame, level: int, step: int = 1) -> DataFrame:
         """Each probe that names a split cube with the bundles inside it, ``step`` levels down.
@@ -179,8 +211,9 @@ class PointIndex:
         )
         return computed_once(self._meet(probes, bundles), _near=_NEAR, _far=_FAR)
 
-    def _meet(self, probes: DataFrame, contents: DataFrame) -> DataFrame:
-        return probes.join(broadcast_if_small(contents, self.size_bytes), [*CUBE, *self.by])
+    def _meet(self, probes: DataFrame, contents: DataFrame, *more_keys: str) -> DataFrame:
+        contents = broadcast_if_small(contents, self.size_bytes)
+        return probes.join(contents, [*CUBE, *self.by, *more_keys])
 
 
 def opened(bundles: DataFrame, probe_columns: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from walkshed.functions import sphere
 from walkshed.functions.sphere import AXES, CHORD_MARGIN, HAS_POINT
 from walkshed.operators.frames import attach, broadcast_if_small, over_all_cores, union_all
 from walkshed.operators.point_index import CHORD, CUBE, METERS, PointIndex, opened
+from walkshed.sources.scratch import materialize
 
 _CUBES_IN_REACH = 8
 
@@ -38,6 +39,16 @@ def with_totals(origins: DataFrame, index: PointIndex, totals: Totals) -> DataFr
     return zero_filled(attach(origins, per_spot, index.spot_key), totals)
 
 
+def totals_by_group(origins: DataFrame, index: PointIndex, totals: Totals) -> DataFrame:
+    """Each origin, which has no ``by`` columns, with the totals of every group of targets near it.
+
+    All groups in reach are there; a few that are just out of reach come with totals of 0.
+    """
+    placed = origins.where(HAS_POINT).selectExpr("*", *sphere.UNIT_VECTOR)
+    near = attach(placed.selectExpr("*", *index.cube(0)), _cubes_in_reach(index), CUBE, "inner")
+    return with_totals(materialize(near.select(*origins.columns, *index.by)), index, totals)
+
+
 def pairs_in_reach(origins: DataFrame, index: PointIndex) -> DataFrame:
     """A row for every origin and target in reach, with its details and ``distance_meters``."""
     origins = over_all_cores(origins.where(HAS_POINT), *origins.columns)
@@ -56,16 +67,20 @@ def pairs_in_reach(origins: DataFrame, index: PointIndex) -> DataFrame:
 
 def origins_near_targets(origins: DataFrame, index: PointIndex) -> DataFrame:
     """All origins with a target in reach, and a few more. For few targets it takes no shuffle."""
-    key = [*CUBE, *index.by]
-    cubes = _probes(index.targets.select(*index.spot_key), index).select(*key).distinct()
     placed = origins.where(HAS_POINT).selectExpr("*", *sphere.UNIT_VECTOR)
     return (
         placed.selectExpr("*", *index.cube(0))
-        .join(broadcast_if_small(cubes, _CUBES_IN_REACH * index.size_bytes), key, "left_semi")
+        .join(_cubes_in_reach(index), [*CUBE, *index.by], "left_semi")
         .select(*origins.columns)
     )
 
 
+def _cubes_in_reach(index: PointIndex) -> DataFrame:
+    """The base cubes that each group of targets can reach."""
+    cubes = _probes(index.targets.select(*index.spot_key), index).select(*CUBE, *index.by)
+    return broadcast_if_small(cubes.distinct(), _CUBES_IN_REACH * index.size_bytes)
+
+
 def spots_of(origins: DataFrame, index: PointIndex) -> DataFrame:
     """The distinct places from which the origins search."""
     key = index.spot_key

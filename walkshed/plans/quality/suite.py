@@ -106,7 +106,7 @@ def _build(spark: SparkSession, source_dir: str, names: Collection[str]) -> dict
             lambda: materialize(models.demographics),
             lambda: index_gyms(gyms, nearest=False) if "mart" in names else None,
         )
-        built["demand"] = score_demand(built["boundaries"], models.demographics)
+        built["demand"] = score_demand(built["boundaries"], built["demographics"])
         if index:
             built["mart"] = build_mart(materialize(built["demand"]), index)
     return {name: built[name] for name in names}
