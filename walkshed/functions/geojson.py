@@ -24,18 +24,21 @@ def _read_as(text: str, kind: str) -> str:
     """The geography in ``text`` if it is strict JSON of this kind, else null."""
     depth, parts = (3, "array({})") if kind == "Polygon" else (4, "{}")
     nesting = "array<" * depth + "double" + ">" * depth
-    # The parser stops at the end of the first value. It gets to "complete" only if the text is
-    # one object with nothing after it.
+    # The text is parsed between two marks that it cannot contain, its own hash. They come out as
+    # its only neighbours just if it is one value with nothing after it.
+    mark = f"string(xxhash64({text}))"
     document = f"""from_json(
-        concat('{{"shape":', {text}, ',"complete":true}}'),
-        'shape struct<type: string, coordinates: {nesting}>, complete boolean, fault string',
+        concat('{{"items":[{{"type":"', {mark}, '"}},', {text}, ',{{"type":"', {mark}, '"}}]}}'),
+        'items array<struct<type: string, coordinates: {nesting}>>, fault string',
         map('columnNameOfCorruptRecord', 'fault',
             'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+    coordinates = parts.format("doc.items[1].coordinates")
     geography = f"""
-        IF(doc.fault IS NULL AND doc.complete AND doc.shape.type = '{kind}',
-           named_struct('type', '{kind}', 'coordinates', {parts.format("doc.shape.coordinates")}),
-           NULL)"""
-    return _let("doc", document, geography)
+        IF(doc.fault IS NULL AND doc.items.type = array({mark}, '{kind}', {mark}),
+           named_struct('type', '{kind}', 'coordinates', {coordinates}), NULL)"""
+    # Unless it uses escapes, a text of this kind spells out the kind's name.
+    named = rf"""contains({text}, '"{kind}"') OR contains({text}, '\\')"""
+    return f"IF({named}, {_let('doc', document, geography)}, NULL)"
 
 
 def read_shape(text: str) -> str:
@@ -123,6 +126,27 @@ def parse_boundary(text: str) -> str:
     return _let("shape", read_shape(text), checked)
 
 
+def clipped(parts: str, west: str, east: str, south: str, north: str) -> str:
+    """Coordinates that hold just the points which ``parts`` holds inside a box.
+
+    Each ring is cut by one side after the other (Sutherland and Hodgman, 1974). Where it left the
+    box, it now runs along the side.
+    """
+    ring = "ring"
+    for axis, keeps, bound in (0, ">=", west), (0, "<=", east), (1, ">=", south), (1, "<=", north):
+        other, before = 1 - axis, "r[greatest(i - 1, 0)]"
+        slope = f"({before}[{other}] - p[{other}]) / ({before}[{axis}] - p[{axis}])"
+        crossing = [bound, f"p[{other}] + ({bound} - p[{axis}]) * {slope}"][:: 1 - 2 * axis]
+        is_in, was_in = (f"({position}[{axis}] {keeps} {bound})" for position in ("p", before))
+        kept = f"""flatten(transform(r, (p, i) -> concat(
+            IF({is_in} != {was_in}, array(array({", ".join(crossing)})), array()),
+            IF({is_in} AND i > 0, array(p), array()))))"""
+        ring = _let("r", ring, _let("kept", kept, "concat(kept, slice(kept, 1, 1))"))
+    cut = f"transform({parts}, part -> transform(part, ring -> {ring}))"
+    left = f"filter({cut}, part -> size(part[0]) > 3)"
+    return f"transform({left}, part -> filter(part, ring -> size(ring) > 3))"
+
+
 def to_geojson(geography: str = "geography") -> Column:
     """GeoJSON text with the type and positions that were parsed; null for a null geography."""
     return F.expr(f"""

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 
-def parse_object(text: str) -> str:
-    """The variant of ``text`` if it is exactly one JSON object with distinct keys, else null."""
-    # The parser stops at the end of the first value. It reaches the marker only if the text has
-    # nothing after its object.
-    wrapped = f"""try_parse_json(concat('[', {text}, ',"complete"]'))"""
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key win in this session, where Spark would refuse the text."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_value(text: str) -> str:
+    """The variant of ``text`` if it is exactly one JSON value, else null."""
+    # The parser stops at the end of the first value. It reaches the mark, which is the text's own
+    # hash, only if the text has nothing after its value.
+    mark = f"string(xxhash64({text}))"
+    wrapped = f"""try_parse_json(concat('[', {text}, ',"', {mark}, '"]'))"""
     return f"""transform(
         array(try_cast({wrapped} AS array<variant>)),
-        items -> IF(size(items) = 2 AND string(get(items, 1)) = 'complete'
-                    AND {text} RLIKE r'^\\s*[{{]', get(items, 0), NULL))[0]"""
+        items -> IF(size(items) = 2 AND string(get(items, 1)) = {mark}, get(items, 0), NULL))[0]"""
+
+
+def parse_object(text: str) -> str:
+    """The variant of ``text`` if it is exactly one JSON object, else null."""
+    return f"IF({text} RLIKE r'^\\s*[{{]', {parse_value(text)}, NULL)"
 
 
 def json_type(schema: str) -> str:

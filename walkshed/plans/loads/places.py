@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walkshed.config import PLACE_ID
-from walkshed.functions.json_fields import parse_object, typed_field
-from walkshed.functions.places import PLACE_FIELDS
+from walkshed.config import PLACE_ID, RULES, Rules
+from walkshed.functions.json_fields import accept_repeated_keys, parse_object, typed_field
+from walkshed.functions.places import PLACE_FIELDS, is_gym
 from walkshed.operators.concurrency import side_by_side
 from walkshed.operators.frames import computed_once, spread
 from walkshed.operators.merge import merge_latest
@@ -17,6 +17,8 @@ from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
 
 CHANGE_ORDER = ("updated_at", "line_id")
+# The place of a snapshot's rows in that order.
+BEFORE_ALL_CHANGES = ("cast(NULL AS timestamp_ntz) AS updated_at", "bigint(NULL) AS line_id")
 _LINE_COLUMNS = ("line_id", "file_name", "loaded_at")
 _CHANGE_COLUMNS = ("op", "updated_at", *PLACE_FIELDS)
 _UTC_TIME = r"\A(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z\z"
@@ -26,7 +28,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     """Each distinct line with its ``status``, and its typed change or else its payload.
 
     The status is ``unreadable``, ``no_id``, ``bad_op``, ``bad_time`` or ``ok``. A field of an
-    unexpected type is null without spoiling its line.
+    unexpected type is null without spoiling its line, and of a repeated key the last value counts.
     """
     fields = {name: typed_field("doc", path, kind) for name, (kind, path) in PLACE_FIELDS.items()}
     op, time_text = (typed_field("doc", key, "string") for key in ("op", "updated_at"))
@@ -52,6 +54,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
 
 def json_lines(lines: DataFrame) -> DataFrame:
     """Each distinct line with its payload as the variant ``doc``, null if it is not an object."""
+    accept_repeated_keys(lines.sparkSession)
     return computed_once(lines.distinct(), doc=parse_object("payload"))
 
 
@@ -60,6 +63,11 @@ def valid_changes(lines: DataFrame) -> DataFrame:
     return parse_feed(lines).where("status = 'ok'").select("line_id", *_CHANGE_COLUMNS)
 
 
+def leaves_a_gym(rules: Rules = RULES) -> Column:
+    """Whether its place counts as a gym once a change is applied."""
+    return F.expr("op = 'upsert'") & is_gym(rules).eqNullSafe(True)
+
+
 class FeedTables:
     """Where feed lines land: ``place_changes`` if they parse, else ``place_feed_quarantine``."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkshed.config import AREA_ID, HALF_MILE_M, MILE_M, PLACE_ID
@@ -14,7 +14,13 @@ from walkshed.operators.merge import newer_rows
 from walkshed.operators.ordered import with_previous
 from walkshed.operators.point_index import PointIndex
 from walkshed.operators.radius import Within, origins_near_targets, pairs_in_reach, with_totals
-from walkshed.plans.loads.places import CHANGE_ORDER, FeedTables, valid_changes
+from walkshed.plans.loads.places import (
+    BEFORE_ALL_CHANGES,
+    CHANGE_ORDER,
+    FeedTables,
+    leaves_a_gym,
+    valid_changes,
+)
 from walkshed.plans.models.mart import index_gyms, with_gym_access
 from walkshed.plans.models.staging import Models
 from walkshed.sources.reader import Sources
@@ -22,13 +28,6 @@ from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
 from walkshed.streaming.runner import CATCH_UP, Pace, follow
 
-# The snapshot is older than every change.
-_BEFORE_ALL_CHANGES = ("cast(NULL AS timestamp_ntz) AS updated_at", "bigint(NULL) AS line_id")
-
-
-def _leaves_a_gym() -> Column:
-    return F.expr("op = 'upsert'") & places.is_gym().eqNullSafe(True)
-
 
 def stream_feed_landing(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
@@ -84,7 +83,7 @@ def stream_radius_counts(
     models = Models(spark, source_dir)
     rating = {"accessibility_rating": scoring.accessibility_rating()}
     if not counts.exists():
-        snapshot = models.gyms.selectExpr(PLACE_ID, *_BEFORE_ALL_CHANGES, *POINT)
+        snapshot = models.gyms.selectExpr(PLACE_ID, *BEFORE_ALL_CHANGES, *POINT)
         areas, gyms = materialize_while(
             models.residents.select(AREA_ID, *POINT),
             lambda: index_gyms(points.replace(snapshot).read(), nearest=False),
@@ -98,7 +97,7 @@ def stream_radius_counts(
             points.restore(counted_version)
         before = points.read()
         changes = valid_changes(batch).select(
-            PLACE_ID, *CHANGE_ORDER, *(F.when(_leaves_a_gym(), F.col(c)).alias(c) for c in POINT)
+            PLACE_ID, *CHANGE_ORDER, *(F.when(leaves_a_gym(), F.col(c)).alias(c) for c in POINT)
         )
         winners = materialize(newer_rows(before, changes, [PLACE_ID], CHANGE_ORDER))
         moves = winners.selectExpr(*POINT, "1 AS step").union(
@@ -137,11 +136,11 @@ def stream_gym_transitions(
     )
     models = Models(spark, source_dir)
     if not log.exists():
-        log.replace(models.gyms.selectExpr(PLACE_ID, *_BEFORE_ALL_CHANGES, "true AS is_gym"))
+        log.replace(models.gyms.selectExpr(PLACE_ID, *BEFORE_ALL_CHANGES, "true AS is_gym"))
 
     def recount(batch: DataFrame) -> None:
         states = materialize(
-            valid_changes(batch).select(PLACE_ID, *CHANGE_ORDER, _leaves_a_gym().alias("is_gym"))
+            valid_changes(batch).select(PLACE_ID, *CHANGE_ORDER, leaves_a_gym().alias("is_gym"))
         )
         touched = materialize(states.select(PLACE_ID).distinct())
         history = log.append_new(states, ["line_id"]).read().join(touched, PLACE_ID, "left_semi")
