@@ -185,4 +185,9 @@ def test_purges_remove_expired_rows_once_and_log_it(spark, land, out):
     )
     assert archive.read().isEmpty() and archive.manifest().notes["expired_folders"]
     assert sum(entry["rows_purged"] for entry in log) == 4
+    assert sum(entry["rows_awaiting_deletion"] for entry in log) == 2
+    for version in range(1, archive.version):
+        for reach_back in (archive.read, archive.restore):
+            with pytest.raises(FileNotFoundError, match="purged"):
+                reach_back(version)
     assert min(entry["cutoff"] for entry in log).date() == date(2024, 4, 15)

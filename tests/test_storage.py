@@ -47,7 +47,7 @@ def test_earlier_versions_stay_readable_and_can_be_restored(table, things):
 def test_unused_folders_spare_the_last_two_versions(table, things):
     table.replace(things()).replace(things())
     assert table.unused_folders() == []
-    assert table.upsert(things(), ["key"]).unused_folders() == table.manifest(1).folders
+    assert table.upsert(things((1, "a")), ["key"]).unused_folders() == table.manifest(1).folders
 
 
 def test_a_write_that_fails_changes_nothing(table, things):
@@ -74,16 +74,26 @@ def test_upserts_replace_and_clear_whole_keys_across_compaction(table, things, m
     assert table.manifest().patches == [] and table.manifest().notes == {"source": "first"}
 
 
+def test_empty_upserts_write_nothing_and_small_ones_leave_a_large_table_alone(spark, table, things):
+    table.replace(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    assert table.upsert(things(), ["key"]).version == len(list(Path(table.path, "data").iterdir())) == 1
+
+    for key in range(9):
+        table.upsert(things((key, "new")), ["key"], clear=things((key + 100, "")))
+    assert table.manifest().folders == table.manifest(1).folders and len(table.manifest().patches) == 2
+    assert tuple(table.read().selectExpr("count(*)", "count_if(value = 'new')").first()) == (4991, 9)
+
+
 def test_append_new_skips_stored_keys(table, things, monkeypatch):
     monkeypatch.setattr("walkshed.sources.table.MAX_APPENDS", 2)
-    for rows in (things((1, "a"), (5, "b")), things((5, "again"), (3, "c")), things()):
+    for rows in (things((1, "a"), (5, "b")), things((5, "again"), (3, "c")), things((7, "d")), things()):
         table.append_new(rows, ["key"])
-    assert content(table) == [(1, "a"), (3, "c"), (5, "b")]
+    assert content(table) == [(1, "a"), (3, "c"), (5, "b"), (7, "d")]
     assert len(table.manifest().folders) == 2
 
 
 def test_writes_that_do_not_fit_the_table_are_refused(table, things):
-    table.replace(things()).upsert(things(), ["key"])
+    table.replace(things()).upsert(things((1, "a")), ["key"])
     with pytest.raises(ValueError, match="has columns"):
         table.upsert(things().drop("value"), ["key"])
     with pytest.raises(ValueError, match="keyed by"):
@@ -105,6 +115,7 @@ def test_csv_export_round_trip(spark, out, things):
     export = CsvExport(spark, out, "export")
     export.replace(things((9, "earlier")), {"key": "Key", "value": "Value"})
     assert_same_rows(export.replace(rows, {"key": "Key (0.5)", "value": "Value"}).read(), rows)
+    assert spark.read.csv(f"{out}/export", header=True, recursiveFileLookup=True).count() == 3
 
 
 def test_scratch_scope_removes_only_what_was_made_inside(spark, things):

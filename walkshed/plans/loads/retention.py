@@ -30,12 +30,13 @@ def retention_purge(
     The archive starts as a copy of the source, with a folder per month. A purge drops whole months
     and rewrites only the one that the cutoff falls in. ``purge_log`` records cutoff and counts.
 
-    Expired files that this run wrote are deleted. Those of earlier runs leave the table too, but
-    are only listed, in the new version's ``expired_folders`` note, for the storage's owner.
+    No version from before a purge can be read or restored. Expired files that this run wrote are
+    deleted. Those of earlier runs are listed, in the ``expired_folders`` note, for the storage's
+    owner to delete, and the log counts their purged rows as ``rows_awaiting_deletion``.
     """
     output_dir = output_folder(spark, output_dir)
     archive = Table(spark, output_dir, "revision_archive")
-    if not archive.exists():
+    if not (from_earlier_run := archive.exists()):
         updates = Sources(spark, source_dir).read("demographic_updates")
         archive.publish(Manifest(updates.schema.jsonValue(), _stage_by_month(archive, updates)))
 
@@ -49,6 +50,7 @@ def retention_purge(
     )
     # Logged first and by version, so that a purge that stops is accounted for exactly once.
     entry = counts.withColumns({"cutoff": moment(cutoff), "version": F.lit(archive.version)})
+    entry = entry.withColumn("rows_awaiting_deletion", F.col("rows_purged") * int(from_earlier_run))
     Table(spark, output_dir, "purge_log").upsert(entry, ["version"])
 
     affected = [f for f in manifest.folders if _first_day(f) <= cutoff.date()]
@@ -56,7 +58,8 @@ def retention_purge(
     folders = [f for f in manifest.folders if f not in affected]
     folders += _stage_by_month(archive, survivors)
     retired = [*filter(archive.has_folder, manifest.notes.get("expired_folders", [])), *affected]
-    archive.publish(replace(manifest, folders=folders, notes={"expired_folders": retired}))
+    notes = {"expired_folders": retired}
+    archive.publish(replace(manifest, folders=folders, notes=notes, floor=archive.version + 1))
     archive.discard(affected)
     return counts
 

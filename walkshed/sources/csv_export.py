@@ -1,13 +1,13 @@
-"""CSV exports with display headers. A new export takes the place of the last in one step."""
+"""CSV exports with display headers. A new export takes the place of the last."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from walkshed.sources.table import Manifest, Table
+from walkshed.sources.published import PublishedFolder
 
 # Quotes are doubled and nothing is trimmed, as spreadsheets expect.
 _DIALECT = {
@@ -19,24 +19,19 @@ _DIALECT = {
 
 
 class CsvExport:
-    """A folder of CSV files, each with a header. In name order they keep the order of the rows."""
+    """A fixed folder of CSV files, each with a header. In name order they keep the rows' order."""
 
     def __init__(self, spark: SparkSession, parent: str, name: str) -> None:
-        self._versions = Table(spark, parent, name)
-
-    @property
-    def folder(self) -> str:
-        """Where the files of the current export are."""
-        return f"{self._versions.path}/{self._versions.manifest().folders[0]}"
+        self._published = PublishedFolder(spark, parent, name)
+        self.folder = self._published.path
 
     def replace(self, rows: DataFrame, labels: Mapping[str, str]) -> CsvExport:
         """Export the columns that ``labels`` names, each under its label."""
         rows = rows.select(*labels)
-        folder = self._versions.stage(rows.toDF(*labels.values()), file_format="csv", **_DIALECT)
-        self._versions.publish(Manifest(rows.schema.jsonValue(), [folder]))
+        write = partial(rows.toDF(*labels.values()).write.csv, **_DIALECT)
+        self._published.switch_to(self._published.stage(rows.schema, write))
         return self
 
     def read(self) -> DataFrame:
         """The exported rows with their own names and types; nothing is inferred."""
-        schema = StructType.fromJson(self._versions.manifest().schema)
-        return self._versions.spark.read.csv(self.folder, schema, **_DIALECT)
+        return self._published.spark.read.csv(self.folder, self._published.schema(), **_DIALECT)

@@ -26,6 +26,10 @@ class Folder:
         """Whether a file or folder of this name is there."""
         return self._fs.exists(self._resolve(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all the files of a folder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._resolve(name))
@@ -45,7 +49,7 @@ class Folder:
         self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give a file another name, which must be free."""
+        """Give a file or folder another name, which must be free."""
         if self.exists(new_name) or not self._fs.rename(*map(self._resolve, (name, new_name))):
             raise FileExistsError(f"{self.path}/{new_name}")
 

@@ -15,11 +15,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from walkshed.sources.files import Folder, NewFolder
 
-# An upsert writes only the changed keys, as a patch. This many are folded into the table.
+# An upsert writes only the changed keys, as a patch. At this many, the newest are merged.
 MAX_PATCHES = 8
 # This many appended folders are merged into one, which is then left alone.
 MAX_APPENDS = 32
@@ -28,7 +28,10 @@ _REMOVED = "_removed"
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table: its folders, and the patches that override them by key."""
+    """One version of a table: its folders, and the patches that override them by key.
+
+    Versions below the newest one's ``floor`` can no longer be read or restored.
+    """
 
     schema: dict[str, Any]
     folders: list[str]
@@ -36,6 +39,7 @@ class Manifest:
     key: list[str] = field(default_factory=list)
     unmerged_appends: int = 0
     notes: dict[str, Any] = field(default_factory=dict)
+    floor: int = 1
 
 
 class Table:
@@ -68,6 +72,8 @@ class Table:
         name = _manifest_name(self.version if version is None else version)
         if not self._folder.exists(name):
             raise FileNotFoundError(f"{self.path} has no version {version or 'yet'}")
+        if version is not None and version < self.manifest().floor:
+            raise FileNotFoundError(f"version {version} of {self.path} was purged")
         return Manifest(**json.loads(self._folder.read_text(name)))
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -77,9 +83,9 @@ class Table:
         rows = self.scan(manifest.folders, schema)
         if not manifest.patches:
             return rows
-        patch_schema = StructType([*schema, StructField(_REMOVED, BooleanType())])
-        patches = [self.scan([folder], patch_schema) for folder in manifest.patches]
-        return _apply_patches(rows, patches, manifest.key)
+        patched = self._merged(manifest, manifest.patches)
+        kept = rows.join(patched.select(*manifest.key).distinct(), manifest.key, "left_anti")
+        return kept.select(*rows.columns).union(patched.where(f"{_REMOVED} IS NULL").drop(_REMOVED))
 
     def read_with_superseded(self) -> DataFrame:
         """The current rows and any that upserts have replaced, which is cheaper than ``read``."""
@@ -98,7 +104,9 @@ class Table:
         manifest = self._manifest_for(rows)
         if manifest.patches:
             raise ValueError(f"{self.path} is keyed by {manifest.key}; upsert instead")
-        folders, unmerged = [*manifest.folders, self.stage(rows)], manifest.unmerged_appends + 1
+        if not (added := self._stage_unless_empty(rows)):
+            return self
+        folders, unmerged = manifest.folders + added, manifest.unmerged_appends + 1
         if unmerged >= MAX_APPENDS:
             merged = self.stage(self.scan(folders[-unmerged:], rows.schema).hint("rebalance"))
             folders, unmerged = [*folders[:-unmerged], merged], 0
@@ -132,10 +140,11 @@ class Table:
         if clear is not None:
             removals = clear.select(*key).withColumn(_REMOVED, F.lit(True))
             rows = rows.unionByName(removals, allowMissingColumns=True)
-        patches = [*manifest.patches, self.stage(rows)]
+        patches = manifest.patches + self._stage_unless_empty(rows)
         notes = {**manifest.notes, **notes}
-        self.publish(replace(manifest, patches=patches, key=list(key), notes=notes))
-        return self.compact() if len(patches) >= MAX_PATCHES else self
+        if (patches, notes) != (manifest.patches, manifest.notes):
+            self.publish(replace(manifest, patches=patches, key=list(key), notes=notes))
+        return self._merge_patches() if len(patches) >= MAX_PATCHES else self
 
     def compact(self) -> Table:
         """Rewrite the current rows as one folder of well-sized files, if they are in several."""
@@ -152,22 +161,18 @@ class Table:
                 raise FileNotFoundError(f"version {version} needs {self.path}/{folder}")
         return self.publish(manifest)
 
-    def stage(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-        **options: Any,
-    ) -> str:
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder that no version names yet, and return its relative path."""
         folder = NewFolder(self.spark, f"{self.path}/data")
         self._written.append(folder)
-        rows.write.save(folder.path, file_format, partitionBy=list(partition_by), **options)
+        rows.write.parquet(folder.path, partitionBy=list(partition_by))
         return f"data/{folder.name}"
 
     def publish(self, manifest: Manifest) -> Table:
-        """Make ``manifest`` the newest version."""
-        self._folder.create_text(_manifest_name(self.version + 1), json.dumps(asdict(manifest)))
+        """Make ``manifest`` the newest version. The floor never falls."""
+        if newest := self.version:
+            manifest = replace(manifest, floor=max(manifest.floor, self.manifest().floor))
+        self._folder.create_text(_manifest_name(newest + 1), json.dumps(asdict(manifest)))
         return self
 
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -180,8 +185,8 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders that neither the newest version nor the one before it needs."""
-        newest = self.version
-        kept = (self.manifest(version) for version in {max(newest - 1, 1), newest})
+        newest = self.manifest()
+        kept = newest, self.manifest(max(self.version - 1, newest.floor))
         needed = {folder.split("/")[1] for m in kept for folder in (*m.folders, *m.patches)}
         return [f"data/{name}" for name in self._folder.names("data") if name not in needed]
 
@@ -197,6 +202,39 @@ class Table:
             if root in own:
                 own[root].remove(folder.removeprefix(root))
 
+    def _stage_unless_empty(self, rows: DataFrame) -> list[str]:
+        folders = [self.stage(rows)]
+        if not self.scan(folders, rows.schema).isEmpty():
+            return folders
+        self.discard(folders)
+        return []
+
+    def _merge_patches(self) -> Table:
+        """Merge the newest patches, and each older layer that is not far larger than they are.
+
+        The table itself is thus rewritten only when the patches have grown to half of its size.
+        """
+        manifest = self.manifest()
+        *sizes, total = map(self._folder.size, manifest.patches)
+        total += sizes.pop()
+        while sizes and sizes[-1] <= 2 * total:
+            total += sizes.pop()
+        if not sizes and sum(map(self._folder.size, manifest.folders)) <= 2 * total:
+            return self.compact()
+        older, newer = manifest.patches[: len(sizes)], manifest.patches[len(sizes) :]
+        merged = self.stage(self._merged(manifest, newer).hint("rebalance"))
+        return self.publish(replace(manifest, patches=[*older, merged]))
+
+    def _merged(self, manifest: Manifest, patches: Sequence[str]) -> DataFrame:
+        """For each key, the rows and removals of the last of these patches that names it."""
+        schema = StructType.fromJson(manifest.schema).add(_REMOVED, BooleanType())
+        scans = [self.scan([p], schema).withColumn("_patch", F.lit(n)) for n, p in enumerate(patches)]
+        numbered = reduce(DataFrame.union, scans)
+        if len(patches) > 1:
+            last = numbered.groupBy(*manifest.key).agg(F.max("_patch").alias("_patch"))
+            numbered = numbered.join(last, [*manifest.key, "_patch"], "left_semi")
+        return numbered.select(*schema.names)
+
     def _manifest_for(self, rows: DataFrame) -> Manifest:
         manifest = self.manifest()
         stored_columns = StructType.fromJson(manifest.schema).names
@@ -207,15 +245,3 @@ class Table:
 
 def _manifest_name(version: int) -> str:
     return f"versions/{version:010d}.json"
-
-
-def _apply_patches(rows: DataFrame, patches: list[DataFrame], key: list[str]) -> DataFrame:
-    """For each key, the rows of the last patch that names it, or else its rows in ``rows``."""
-    numbered = reduce(
-        DataFrame.union, (patch.withColumn("_patch", F.lit(n)) for n, patch in enumerate(patches))
-    )
-    last = numbered.groupBy(*key).agg(F.max("_patch").alias("_patch"))
-    if len(patches) > 1:
-        numbered = numbered.join(last, [*key, "_patch"], "left_semi")
-    kept = rows.join(last, key, "left_anti").select(*rows.columns)
-    return kept.union(numbered.where(f"{_REMOVED} IS NULL").select(*rows.columns))
