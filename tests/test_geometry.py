@@ -28,6 +28,8 @@ STATUSES = {
         "null",
         f"[{polygon(UNIT)}]",
         polygon(UNIT)[:-1],
+        polygon(UNIT) + ',"properties":{}',
+        '{}],"items":[' + polygon(UNIT),
         polygon(UNIT) + " x",
         polygon(UNIT) + "}",
         polygon(UNIT) * 2,
@@ -188,7 +190,7 @@ def fewest_positions(points: np.ndarray, tolerance: float) -> int:
     return max(counts[-1], 4)
 
 
-def test_thinned_outlines_keep_the_tolerance_with_nearly_the_fewest_positions(spark, land):
+def test_thinned_outlines_keep_the_tolerance_with_the_fewest_positions(spark, land):
     draw = np.random.default_rng(3)
     rings = [
         blob(draw, (10, 50), radius, size, roughness)
@@ -196,6 +198,10 @@ def test_thinned_outlines_keep_the_tolerance_with_nearly_the_fewest_positions(sp
         for size in (3, 4, 25, 150)
         for roughness in (0, 0.00003, 0.0002)
     ]
+    for radius, noise in (0.001, 0.0001), (0.0004, 0.00015):
+        angles = np.linspace(0, 2 * np.pi, 300, endpoint=False)
+        rough = (radius * np.c_[np.cos(angles), np.sin(angles)] + draw.normal(0, noise, (300, 2))).tolist()
+        rings.append([*rough, rough[0]])
     rings.append([[0, 0], [0, 0], [0.02, 0], [0.01, 0], [0.015, 0], [0.01, 0.01], [0, 0], [0, 0]])
     source = land(**numbered_areas(map(polygon, rings)))
     found = keyed(outlines.simplified_outlines(spark, source), "census_block_group")
@@ -211,7 +217,7 @@ def test_thinned_outlines_keep_the_tolerance_with_nearly_the_fewest_positions(sp
         assert (row["vertices"], row["kept_vertices"]) == (len(ring), len(kept)) and len(kept) >= 4
         assert all(strays(np.array(original), *ends) <= 0.0002 for ends in zip(kept, kept[1:]))
         fewest += fewest_positions(np.array(original), 0.0002)
-    assert sum(row["kept_vertices"] for row in found.values()) <= 1.05 * fewest
+    assert sum(row["kept_vertices"] for row in found.values()) <= 1.005 * fewest
 
 
 def signed_size(ring) -> float:
@@ -242,8 +248,7 @@ def test_dissolve_makes_holes_and_keeps_corner_neighbours_apart(spark, land):
     assert merged["High Opportunity"]["areas"] == 18
 
 
-def test_dissolved_sheets_cover_the_same_surface(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(outlines, "VERTICES_PER_SHEET", 1000)
+def test_dissolving_gives_one_shape_per_group_with_the_same_surface(spark, sample_dir):
     merged = rows_of(outlines.county_outlines_dissolve(spark, sample_dir))
     expected = run_sql(
         f"""SELECT census_block_group[:5] AS county_code, opportunity_tier, sum(size) AS size
@@ -258,7 +263,7 @@ def test_dissolved_sheets_cover_the_same_surface(spark, sample_dir, monkeypatch)
         assert all(ring[0] == ring[-1] for ring in rings)
         assert row["vertices"] == sum(map(len, rings))
         sizes[row["county_code"], row["opportunity_tier"]] += sum(map(signed_size, rings))
-    assert max(row["sheet"] for row in merged) > 1
+    assert len(merged) == len(expected)
     # A ring that crosses itself has a small lobe that the shoelace formula counts as negative.
     assert sizes == {
         (row["county_code"], row["opportunity_tier"]): pytest.approx(row["size"], rel=0.01)
@@ -305,3 +310,13 @@ def test_walkable_share_of_a_comb_that_every_scan_line_crosses_thousands_of_time
 
     share = walkable_area_share(spark, source).first().walkable_share
     assert share == pytest.approx(804 / distances([(0, 0)], [(0.02, 0)])[0, 0], abs=0.005)
+
+
+def test_walkable_share_sees_a_thin_arm_between_many_vertices(spark, land):
+    latitudes = np.linspace(0, 0.16, 801).round(6).tolist()
+    arm = [[0.0002, 0.0805], [0.012, 0.0805], [0.012, 0.0845], [0.0002, 0.0845]]
+    below, above = ([[0.0002, y] for y in latitudes if low < y < high] for low, high in [(-1, 0.0805), (0.0845, 1)])
+    ring = [*below, *arm, *above, *([0, y] for y in reversed(latitudes)), below[0]]
+    source = land(**numbered_areas([polygon(ring)]), places=[place("on the arm", (0.006, 0.0825))])
+
+    assert walkable_area_share(spark, source).first().walkable_share == pytest.approx(0.617, abs=0.01)

@@ -61,6 +61,33 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, payload_bytes: str = "0
     return matches(light).union(matches(heavy)) if light and heavy else matches(light + heavy)
 
 
+def overlapping_boxes(boxes: DataFrame, box_id: str) -> DataFrame:
+    """The ids ``a`` < ``b`` of all boxes that share more than an edge. ``boxes`` is read thrice.
+
+    A box is at home on the grid that suits its size, and visits the coarser grids in use. A pair is
+    reported by the one cell that holds the south-west corner of what the two have in common.
+    """
+    gridded = _on_grids(boxes)
+    grids = gridded.agg(F.collect_set("_cell")).first()[0]
+
+    def in_cells(side: str, visits: str) -> DataFrame:
+        box = f"struct({box_id} AS id, _cell AS home, min_lon, max_lon, min_lat, max_lat) AS {side}"
+        placed = gridded.withColumn("grid", F.explode(F.lit(grids).cast("array<double>")))
+        for axis in ("lon", "lat"):
+            cells = f"sequence(floor(min_{axis} / grid), floor(max_{axis} / grid))"
+            placed = placed.where(visits).withColumn(axis, F.expr(f"explode({cells})"))
+        return placed.selectExpr("grid", "lon", "lat", box)
+
+    residents = in_cells("b", "grid = _cell").hint("merge")
+    pairs = in_cells("a", "grid >= _cell").join(residents, ["grid", "lon", "lat"])
+    for axis in ("lon", "lat"):
+        start = f"greatest(a.min_{axis}, b.min_{axis})"
+        pairs = pairs.where(f"{start} < least(a.max_{axis}, b.max_{axis})")
+        pairs = pairs.where(f"floor({start} / grid) = {axis}")
+    once = pairs.where("a.home < b.home OR a.id < b.id")
+    return once.selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b")
+
+
 def _on_grids(boxes: DataFrame) -> DataFrame:
     """The boxes that are not empty, with their grid's ``_cell`` size and the cells they cover."""
     on_earth = {
@@ -83,14 +110,27 @@ def _on_grids(boxes: DataFrame) -> DataFrame:
 def with_holding_shape(points: DataFrame, shapes: DataFrame, shape_id: str) -> DataFrame:
     """Add the number of shapes that hold each point, as ``matches``, and their least id.
 
+    ``points`` is read twice.
+    """
+    holders = (
+        holding_shapes(points, shapes, shape_id)
+        .groupBy(*POINT)
+        .agg(F.min(shape_id).alias(shape_id), F.count("*").alias("matches"))
+    )
+    return attach(points, holders, POINT).fillna(0, "matches")
+
+
+def holding_shapes(points: DataFrame, shapes: DataFrame, shape_id: str) -> DataFrame:
+    """A row for each distinct point and each shape that holds it.
+
     A point is inside a ring if a ray to its east crosses an odd number of edges. A part holds it if
-    it is inside the outer ring and no other. ``points`` is read twice.
+    it is inside the outer ring and no other.
     """
     spots = over_all_cores(points.select(*POINT).distinct(), *POINT)
     run_bytes = f"octet_length(string({shape_id})) + 16 * size(xs)"
     crosses_ray = """(ys[i] > latitude) != (ys[i + 1] > latitude) AND
         longitude < xs[i] + try_divide(latitude - ys[i], ys[i + 1] - ys[i]) * (xs[i + 1] - xs[i])"""
-    holders = (
+    return (
         points_in_boxes(spots, materialize(_runs(shapes, shape_id)), run_bytes)
         .withColumn("i", F.expr("explode(sequence(0, size(xs) - 2))"))
         .where(crosses_ray)
@@ -104,10 +144,7 @@ def with_holding_shape(points: DataFrame, shapes: DataFrame, shape_id: str) -> D
         .where("last_ring = 0")
         .select(*POINT, shape_id)
         .distinct()
-        .groupBy(*POINT)
-        .agg(F.min(shape_id).alias(shape_id), F.count("*").alias("matches"))
     )
-    return attach(points, holders, POINT).fillna(0, "matches")
 
 
 def _runs(shapes: DataFrame, shape_id: str) -> DataFrame:

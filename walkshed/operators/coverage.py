@@ -1,8 +1,7 @@
-"""The share of each shape's surface that lies within a distance of any point.
+"""The share of each shape's surface that lies within a distance of points.
 
-A shape is cut into thin horizontal slabs, each represented by the stretches of its middle line
-that lie inside the shape. A circle covers an interval of such a stretch, which is recorded as a
-run of bits. Overlapping circles then merge with a bitwise OR, which tasks can do independently.
+The exact trapezoids of a shape are sampled along parallels, on which a circle covers one interval.
+Lines are drawn only where a point is near, so a vast shape costs no more than a small one.
 """
 
 from __future__ import annotations
@@ -15,151 +14,184 @@ from pyspark.sql import functions as F
 from walkshed.functions import sphere
 from walkshed.functions.sphere import EARTH_RADIUS_M, POINT
 from walkshed.operators.containment import points_in_boxes
-from walkshed.operators.frames import attach, over_all_cores
+from walkshed.operators.frames import computed_once, over_all_cores, with_group_totals
 from walkshed.operators.nearest import with_nearest
 from walkshed.operators.point_index import PointIndex
-from walkshed.operators.rings import edges, rings
+from walkshed.operators.rings import with_box
+from walkshed.operators.trapezoids import CORNERS, SIZE, side_at, trapezoids
 from walkshed.sources.scratch import materialize
 
-# Each part is cut at this many even steps, and at about as many of its own corners' latitudes.
-_CUTS = 16
+# A line stands for at most this fraction of the radius, in any direction, and of the shape.
+_STEPS = 32
+# A line is cut into stretches of so many steps, one bit each.
 _BITS = 62
 
 
 def covered_share(shapes: DataFrame, shape_id: str, points: PointIndex) -> DataFrame:
-    """The estimated ``share`` of each shape within the points' reach; 0 or no row if there is none.
+    """The ``share`` of each shape within reach of any point; 0 or no row if there is none.
 
-    ``shapes`` has a ``geography`` and is read several times. The index has the points' ids.
+    The steps that a circle covers are a run of bits, so overlapping circles merge by a bitwise OR,
+    which tasks can do independently. ``shapes`` has a ``geography`` and is read several times. The
+    index has the points' ids.
     """
-    if not points.depth:
-        return _scanned_share(shapes, shape_id, points)
-    # Small shapes among crowded points would each meet thousands, though one covers them.
     covered = materialize(_covered_by_one(shapes, shape_id, points))
-    others = _scanned_share(shapes.join(covered, shape_id, "left_anti"), shape_id, points)
-    return others.union(covered.withColumn("share", F.lit(1.0)))
+    others = shapes.join(covered, shape_id, "left_anti")
+    nearby = _points_near(others, shape_id, points.targets.select(*POINT), points.reach_m)
+    met = _trapezoids_near(others, shape_id, nearby, points.reach_m)
 
+    rise = _degrees(points.reach_m)
+    step = f"({rise} / {_STEPS})"
+    extent = "greatest(north - south, abs(north_west - south_west), abs(north_east - south_east))"
 
-def _covered_by_one(shapes: DataFrame, shape_id: str, points: PointIndex) -> DataFrame:
-    """The shapes whose whole bounding box is in reach of the point nearest to its middle."""
-    corners = (sphere.distance(*POINT, "east", edge) for edge in ("south", "north"))
-    boxes = materialize(
-        rings(shapes, shape_id)
-        .groupBy(shape_id)
+    def number(value: str, low: str, high: str, count: str) -> str:
+        return f"least(floor({_share(value, low, high)} * {count}), {count} - 1)"
+
+    def bits_west_of(lon: str) -> str:
+        share = _share(f"{_share(lon, 'west', 'east')} * stretches", "stretch", "stretch + 1")
+        return f"shiftleft(1L, int({share} * {_BITS} + 0.5D))"
+
+    line_ends = (number(f"latitude {sign} {rise}", "south", "north", "lines") for sign in "-+")
+    stretch_ends = (number(f"longitude {sign} half", "west", "east", "stretches") for sign in "-+")
+    lines = computed_once(met, lines=f"ceil(greatest({extent} / {step}, weight * {_STEPS}))")
+    lines = lines.withColumn("line", F.expr(f"explode(sequence({', '.join(line_ends)}))"))
+    covering = f"{bits_west_of('longitude + half')} - {bits_west_of('longitude - half')}"
+    scanned = (
+        _with_chord(lines, "(line + 0.5D) / lines", points.reach_m)
+        .where("half > 0 AND west < east AND longitude - half < east AND longitude + half > west")
+        .withColumn("stretches", F.expr(f"ceil((east - west) / {step} / {_BITS})"))
+        .withColumn("stretch", F.expr(f"explode(sequence({', '.join(stretch_ends)}))"))
+        .groupBy(shape_id, "trapezoid", "line", "stretch")
         .agg(
-            F.expr("min(array_min(xs)) AS west"),
-            F.expr("max(array_max(xs)) AS east"),
-            F.expr("min(array_min(ys)) AS south"),
-            F.expr("max(array_max(ys)) AS north"),
+            F.expr("min((north - south) / lines * (east - west) / stretches / whole) AS weight"),
+            F.expr(f"bit_count(bit_or({covering})) / {_BITS} AS share"),
         )
-        .selectExpr("*", "(west + east) / 2 AS longitude", "(south + north) / 2 AS latitude")
-        .selectExpr(shape_id, *POINT, f"{points.reach_m} - greatest({', '.join(corners)}) AS room")
+        .groupBy(shape_id)
+        .agg(F.expr("least(round(sum(share * weight), 6), 1D) AS share"))
     )
-    small = with_nearest(boxes.where("room > 0"), points)
-    return small.where("distance_meters <= room").select(shape_id)
+    return scanned.union(covered.withColumn("share", F.lit(1.0)))
 
 
-def _scanned_share(shapes: DataFrame, shape_id: str, points: PointIndex) -> DataFrame:
-    angle = points.reach_m / EARTH_RADIUS_M
-    nearby = points_in_boxes(
-        points.targets.select(*POINT),
-        _surroundings(shapes, shape_id, angle),
-        f"octet_length(string({shape_id}))",
-    ).selectExpr(shape_id, "longitude - turn AS longitude", "latitude")
+def shares_in_circles(shapes: DataFrame, shape_id: str, spots: DataFrame, radii: list[int]) -> DataFrame:
+    """For each distinct spot, ``radius`` and shape near it, the ``share`` of the shape in the circle."""
+    nearby = _points_near(shapes, shape_id, spots, max(radii))
+    nearby = nearby.withColumn("radius", F.explode(F.lit(radii)))
+    corners = (
+        sphere.distance(*POINT, lon, lat) for lon in ("min_lon", "max_lon") for lat in ("min_lat", "max_lat")
+    )
+    narrow = "greatest(longitude - min_lon, max_lon - longitude) < 90"
+    nearby = materialize(
+        nearby.selectExpr(
+            shape_id, *POINT, "spot", "radius", f"{narrow} AND greatest({', '.join(corners)}) <= radius AS inside"
+        )
+    )
+    rise = f"degrees(radius / {EARTH_RADIUS_M}D)"
+    met = computed_once(
+        _trapezoids_near(shapes, shape_id, nearby.where("NOT inside"), max(radii)),
+        low=_share(f"latitude - {rise}", "south", "north"),
+        high=_share(f"latitude + {rise}", "south", "north"),
+    )
+    lines = met.where("low < high").withColumn("line", F.expr(f"explode(sequence(1, {_STEPS}))"))
+    lines = _with_chord(lines, f"low + (high - low) * (line - 0.5D) / {_STEPS}", "radius")
+    length = "greatest(least(east, longitude + half) - greatest(west, longitude - half), 0D)"
+    cut = lines.groupBy("spot", "latitude", "radius", shape_id).agg(
+        F.expr(f"sum({length} * (north - south) * (high - low) / {_STEPS} / whole) AS share")
+    )
+    inside = nearby.where("inside").selectExpr("spot", "latitude", "radius", shape_id, "1D AS share")
+    return cut.union(inside).withColumnRenamed("spot", "longitude")
 
-    room = f"({math.sin(angle / 2) ** 2!r}D - pow(sin(radians(latitude - y) / 2), 2))"
-    half_width = f"""degrees(2 * asin(sqrt(
-        least(1D, greatest(0D, {room}) / (cos(radians(latitude)) * cos(radians(y)))))))"""
 
-    def bits_west_of(lon: str) -> str:
-        share = f"least(1D, greatest(0D, ({lon} - west) / (east - west)))"
-        return f"shiftleft(1L, int({share} * {_BITS} + 0.5D))"
+def _degrees(meters: float) -> str:
+    return f"{math.degrees(meters / EARTH_RADIUS_M)!r}D"
 
-    covered = f"{bits_west_of('longitude + half')} - {bits_west_of('longitude - half')}"
-    return (
-        attach(_stretches(shapes, shape_id), nearby.hint("merge"), [shape_id], "inner")
-        .where(f"abs(latitude - y) < {math.degrees(angle)!r}D")
-        .withColumn("half", F.expr(half_width))
-        .groupBy(shape_id, "y", "west", "weight")
-        .agg(F.expr(f"bit_count(bit_or({covered})) / {_BITS} AS share"))
-        .groupBy(shape_id)
-        .agg(F.expr("round(sum(share * weight), 6) AS share"))
+
+def _share(value: str, low: str, high: str) -> str:
+    """How far a value lies from ``low`` towards ``high``, held between 0 and 1."""
+    return f"least(1D, greatest(0D, try_divide(({value}) - ({low}), ({high}) - ({low}))))"
+
+
+def _half_width(latitude: str, meters: float) -> str:
+    """The most degrees of longitude that a circle at this latitude reaches to either side."""
+    return f"""IF(abs({latitude}) + {_degrees(meters)} >= 90, 180D,
+        degrees(asin({math.sin(meters / EARTH_RADIUS_M)!r}D / cos(radians({latitude})))))"""
+
+
+def _with_chord(lines: DataFrame, height: str, meters: float | str) -> DataFrame:
+    """Add the ``west`` and ``east`` of a line in its trapezoid, and ``half`` the circle's width."""
+    y = f"(south + (north - south) * ({height}))"
+    room = f"pow(sin({meters} / {2 * EARTH_RADIUS_M}D), 2) - pow(sin(radians(latitude - {y}) / 2), 2)"
+    half = f"""degrees(2 * asin(sqrt(
+        least(1D, greatest(0D, {room}) / (cos(radians(latitude)) * cos(radians({y})))))))"""
+    return computed_once(lines, west=side_at("west", height), east=side_at("east", height), half=half)
+
+
+def _covered_by_one(shapes: DataFrame, shape_id: str, points: PointIndex) -> DataFrame:
+    """The shapes whose whole bounding box is in reach of the point nearest to its middle.
+
+    Small shapes among crowded points would each meet thousands, though one covers them.
+    """
+    corners = (sphere.distance(*POINT, "max_lon", edge) for edge in ("min_lat", "max_lat"))
+    boxes = materialize(
+        with_box(shapes)
+        .selectExpr("*", "(min_lon + max_lon) / 2 AS longitude", "(min_lat + max_lat) / 2 AS latitude")
+        .selectExpr(shape_id, *POINT, f"{points.reach_m} - greatest({', '.join(corners)}) AS room")
     )
+    small = with_nearest(boxes.where("room > 0"), points)
+    return small.where("distance_meters <= room").select(shape_id)
 
 
-def _surroundings(shapes: DataFrame, shape_id: str, angle: float) -> DataFrame:
-    """Each part's box widened by ``angle``, repeated a full ``turn`` away if it passes 180."""
-    rise = f"{math.degrees(angle)!r}D"
-    polar = "greatest(abs(min_lat), abs(max_lat))"
-    run = f"""IF({polar} + {rise} >= 90, 180D,
-                 degrees(asin({math.sin(angle)!r}D / cos(radians({polar})))))"""
-    widened = materialize(
-        rings(shapes, shape_id)
-        .where("ring_no = 0")
-        .selectExpr("*", "array_min(ys) AS min_lat", "array_max(ys) AS max_lat")
+def _points_near(shapes: DataFrame, shape_id: str, spots: DataFrame, meters: float) -> DataFrame:
+    """Each shape's box with the points in reach of it.
+
+    ``spot`` is the point's own longitude, and ``longitude`` the same on the shape's side of 180.
+    """
+    edges = "min_lon, max_lon, min_lat, max_lat"
+    run = _half_width("greatest(-min_lat, max_lat)", meters)
+    widened = (
+        materialize(with_box(shapes).selectExpr(shape_id, f"struct({edges}) AS box", f"{run} AS run"))
+        .selectExpr("*", "explode(array(-360D, 0D, 360D)) AS turn")
         .selectExpr(
             shape_id,
-            f"array_min(xs) - {run} AS min_lon",
-            f"array_max(xs) + {run} AS max_lon",
-            f"min_lat - {rise} AS min_lat",
-            f"max_lat + {rise} AS max_lat",
+            "box",
+            "turn",
+            "box.min_lon - run + turn AS min_lon",
+            "box.max_lon + run + turn AS max_lon",
+            f"box.min_lat - {_degrees(meters)} AS min_lat",
+            f"box.max_lat + {_degrees(meters)} AS max_lat",
         )
     )
-    turned = widened.selectExpr("*", "explode(array(-360D, 0D, 360D)) AS turn")
-    return turned.withColumns({edge: F.expr(f"{edge} + turn") for edge in ("min_lon", "max_lon")})
-
-
-def _stretches(shapes: DataFrame, shape_id: str) -> DataFrame:
-    """Pieces of parallel ``y``, from ``west`` to ``east``, with their ``weight`` in the shape."""
-    surface = "(east - west) * height"
-    weight = f"try_divide({surface}, sum({surface}) OVER (PARTITION BY {shape_id}))"
-    return (
-        _scan_lines(shapes, shape_id)
-        .selectExpr(shape_id, "y", "height", f"inline({_inside_pieces('hits')})")
-        .withColumn("weight", F.expr(weight))
+    return points_in_boxes(spots, widened, f"40 + octet_length(string({shape_id}))").selectExpr(
+        shape_id, "box.*", "longitude AS spot", "longitude - turn AS longitude", "latitude"
     )
 
 
-def _inside_pieces(hits: str) -> str:
-    """Sweep a line from west to east. By the even-odd rule, each hit enters or leaves its ring."""
-    in_a_part = """exists(s.entered, r -> r.ring_no = 0
-        AND NOT exists(s.entered, hole -> hole.part_no = r.part_no AND hole.ring_no > 0))"""
-    sweep = f"""aggregate(
-        {hits},
-        named_struct(
-            'x', 0D,
-            'entered', cast(array() AS array<struct<part_no: int, ring_no: int>>),
-            'pieces', cast(array() AS array<struct<west: double, east: double>>)),
-        (s, hit) -> named_struct(
-            'x', hit.x,
-            'entered', IF(array_contains(s.entered, hit.ring),
-                          array_remove(s.entered, hit.ring), array_append(s.entered, hit.ring)),
-            'pieces', IF(hit.x > s.x AND {in_a_part},
-                         array_append(s.pieces, named_struct('west', s.x, 'east', hit.x)),
-                         s.pieces)),
-        s -> s.pieces)"""
-    # Most lines just pass through one outer ring.
-    return f"""IF(size({hits}) = 2 AND {hits}[0].ring.ring_no = 0 AND {hits}[0].x < {hits}[1].x,
-        array(named_struct('west', {hits}[0].x, 'east', {hits}[1].x)), {sweep})"""
-
-
-def _scan_lines(shapes: DataFrame, shape_id: str) -> DataFrame:
-    """The middle parallel of each slab, with the ``hits`` of the edges on it from west to east."""
-    latitudes = """transform(
-        geography.coordinates, part -> sort_array(transform(flatten(part), p -> p[1])))"""
-    cuts = f"""sort_array(array_distinct(flatten(transform({latitudes}, ys -> flatten(
-        transform(sequence(0, {_CUTS}), step -> array(
-            ys[0] + (ys[size(ys) - 1] - ys[0]) * step / {_CUTS},
-            ys[int((size(ys) - 1) * step / {_CUTS})])))))))"""
-    hit = "struct(x1 + (y - y1) / (y2 - y1) * (x2 - x1) AS x, struct(part_no, ring_no) AS ring)"
-    with_cuts = over_all_cores(shapes, shape_id).withColumn("cuts", F.expr(cuts))
-    slabs = (
-        rings(with_cuts, shape_id, "cuts")
-        .selectExpr("*", "explode(sequence(1, size(cuts) - 1)) AS n")
-        .selectExpr("*", "(cuts[n - 1] + cuts[n]) / 2 AS y", "cuts[n] - cuts[n - 1] AS height")
+def _trapezoids_near(shapes: DataFrame, shape_id: str, nearby: DataFrame, meters: float) -> DataFrame:
+    """Each point near a shape with the trapezoids that it may reach, met by band of latitude.
+
+    A trapezoid has its number, its ``weight`` in the shape and the ``whole`` shape's size.
+    """
+    wanted = shapes.join(nearby.select(shape_id).distinct(), shape_id, "left_semi")
+    cut = materialize(
+        trapezoids(wanted, [shape_id]).withColumn("trapezoid", F.monotonically_increasing_id())
+    )
+    rise, run = _degrees(meters), _half_width("latitude", meters)
+    banded = (
+        with_group_totals(cut, [shape_id], whole=F.expr(f"sum({SIZE})"))
+        .where("whole > 0")
+        .selectExpr(
+            shape_id,
+            "trapezoid",
+            *CORNERS,
+            "whole",
+            f"{SIZE} / whole AS weight",
+            f"explode(sequence(floor(south / {rise}) - 1, floor(north / {rise}) + 1)) AS band",
+        )
     )
+    points = computed_once(nearby, band=f"floor(latitude / {rise})", run=run)
+    key = [shape_id, "band"]
     return (
-        edges(slabs)
-        .where("(y1 > y) != (y2 > y)")
-        .groupBy(shape_id, "y", "height")
-        .agg(F.expr(f"sort_array(collect_list({hit})) AS hits"))
+        over_all_cores(points, *key)
+        .join(over_all_cores(banded, *key).hint("merge"), key)
+        .where(f"latitude BETWEEN south - {rise} AND north + {rise}")
+        .where("longitude + run >= least(south_west, north_west)")
+        .where("longitude - run <= greatest(south_east, north_east)")
     )

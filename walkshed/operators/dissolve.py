@@ -1,25 +1,27 @@
 """Merging of shapes that share their vertices into the outline of the whole.
 
 With every ring turned so that its surface lies to the left, a border between two neighbours is
-walked once in each direction. Summing the edges cancels those borders on the cluster; only the
-outline reaches the task that strings it into rings.
+walked once in each direction, and summing the edges cancels it. At each vertex, the edges that
+arrive are then paired with those that leave. The connected components of these pairs are the new
+rings, which are put in order one by one; a spatial join gives each hole its outer ring.
 """
 
 from __future__ import annotations
 
-import cmath
-import json
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from operator import itemgetter
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from walkshed.functions import geojson
+from walkshed.functions.sphere import POINT
+from walkshed.operators.components import connected_components
+from walkshed.operators.containment import holding_shapes
 from walkshed.operators.frames import ship_with_tasks
 from walkshed.operators.rings import edges, rings
+from walkshed.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -27,9 +29,37 @@ ship_with_tasks(__name__)
 def dissolve(shapes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the merged ``geography`` as GeoJSON ``geometry``, with ``parts`` and ``vertices``.
 
-    A group's outline becomes one value, so groups must be of a size that fits in a row. Shapes
-    that overlap instead of sharing a border stay separate parts.
+    Only the finished text of a group's outline is ever in one place. Shapes that overlap instead of
+    sharing a border stay separate parts.
     """
+    loops = materialize(_loops(materialize(_outline(shapes, by)), by))
+    placed = loops.join(_outer_rings_of_holes(loops, by), "ring_id", "left").selectExpr(
+        *by,
+        "coalesce(outer_id, ring_id) AS part_id",
+        "outer_id IS NOT NULL AS is_hole",
+        "size(ring) AS vertices",
+        "to_json(IF(size < 0 AND outer_id IS NULL, reverse(ring), ring)) AS text",
+    )
+
+    def listed(order: str) -> str:
+        return f"concat('[', concat_ws(',', sort_array(collect_list(struct({order}))).text), ']')"
+
+    vertices = F.sum("vertices").alias("vertices")
+    opening = '{"type":"MultiPolygon","coordinates":'
+    return (
+        placed.groupBy(*by, "part_id")
+        .agg(vertices, F.expr(f"{listed('is_hole, text')} AS text"))
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("parts"),
+            vertices,
+            F.expr(f"concat('{opening}', {listed('text')}, '}}') AS geometry"),
+        )
+    )
+
+
+def _outline(shapes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The directed edges that no neighbour cancels, each with a name of its own as ``edge``."""
     size = """aggregate(
         transform(slice(xs, 2, size(xs) - 1),
                   (x, i) -> (xs[i] - x) * (ys[i] + ys[i + 1] - 2 * ys[0])),
@@ -38,84 +68,93 @@ def dissolve(shapes: DataFrame, by: Sequence[str]) -> DataFrame:
     # Both walks of a border get the same key: its western end, or else its southern one, first.
     forward = "x1 < x2 OR (x1 = x2 AND y1 < y2)"
     ends = {"x1": "x2", "y1": "y2", "x2": "x1", "y2": "y1"}
-    outline = (
+    return (
         edges(rings(shapes, *by).withColumn("turn", turn))
         .where("x1 != x2 OR y1 != y2")
-        .groupBy(*by, *(F.expr(f"IF({forward}, {a}, {b}) AS edge_{a}") for a, b in ends.items()))
-        .agg(F.expr(f"double(sum(IF({forward}, turn, -turn))) AS walks"))
+        .groupBy(*by, *(F.expr(f"IF({forward}, {a}, {b}) AS key_{a}") for a, b in ends.items()))
+        .agg(F.expr(f"sum(IF({forward}, turn, -turn)) AS walks"))
         .where("walks != 0")
-        .select(*by, F.struct(*(f"edge_{end}" for end in ends), "walks").alias("edge"))
+        .selectExpr("*", "explode(sequence(1, abs(walks)))")
+        .selectExpr(
+            *by,
+            *(f"IF(walks > 0, key_{a}, key_{b}) AS {a}" for a, b in ends.items()),
+            # Names that begin alike keep a group's edges together in the search for components.
+            f"concat(hex(hash({', '.join(by)})), ':', hex(monotonically_increasing_id())) AS edge",
+        )
     )
 
-    @F.arrow_udf("parts bigint, vertices bigint, geometry string")
-    def assemble(outlines: pa.Array) -> pa.Array:
-        return pa.array([_multipolygon(np.array(group.values.flatten())) for group in outlines])
 
+def _successors(outline: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each edge ``a`` with the edge ``b`` that follows it.
+
+    Taking the sharpest left turn keeps apart two surfaces that touch only at a corner.
+    """
+    ends = outline.selectExpr(
+        *by,
+        "edge",
+        """stack(2, true, x2, y2, atan2(y1 - y2, x1 - x2),
+                    false, x1, y1, atan2(y2 - y1, x2 - x1)) AS (arrives, x, y, angle)""",
+    )
+    clockwise = "sort_array(collect_list(struct(angle, edge)) FILTER (WHERE {}), false) AS {}"
     return (
-        outline.groupBy(*by)
-        .agg(F.collect_list("edge").alias("edges"))
-        .select(*by, assemble("edges").alias("shape"))
-        .select(*by, "shape.*")
+        ends.groupBy(*by, "x", "y")
+        .agg(*(F.expr(clockwise.format(*side)) for side in [("arrives", "ins"), ("NOT arrives", "outs")]))
+        .selectExpr("*", "int(outs[0].angle > ins[0].angle) AS shift", "posexplode(ins.edge) AS (i, a)")
+        .selectExpr("a", "outs[(i + shift) % size(outs)].edge AS b")
     )
 
 
-def _multipolygon(outline: np.ndarray) -> dict[str, int | str]:
-    """Rings that turn left are outer rings. Each hole goes to the smallest one around it."""
-    loops = map(np.array, _loops(outline[:, np.lexsort(outline)].T.tolist()))
-    sized = sorted(((_size(loop), loop) for loop in loops), key=itemgetter(0))
-    parts = [[loop] for size, loop in sized if size > 0]
-    boxes = np.array(
-        [(r.real.min(), r.imag.min(), -r.real.max(), -r.imag.max()) for (r,) in parts]
-    ).reshape(-1, 4)
-    for hole in (loop for size, loop in sized if size < 0):
-        probe = (hole[0] + hole[1]) / 2
-        near = (boxes <= (probe.real, probe.imag, -probe.real, -probe.imag)).all(axis=1)
-        around = (parts[n] for n in np.flatnonzero(near) if _encloses(parts[n][0], probe))
-        if (part := next(around, None)) is not None:
-            part.append(hole)
-        else:
-            parts.append([hole[::-1]])
-    coordinates = [[np.column_stack([r.real, r.imag]).tolist() for r in part] for part in parts]
-    return {
-        "parts": len(parts),
-        "vertices": sum(len(ring) for part in parts for ring in part),
-        "geometry": json.dumps(
-            {"type": "MultiPolygon", "coordinates": coordinates}, separators=(",", ":")
-        ),
-    }
-
-
-def _loops(outline: list[list[float]]) -> Iterator[list[complex]]:
-    """Closed rings that use each edge once and visit no position twice.
+def _loops(outline: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The closed ``ring``s of the outline, each with its ``ring_id`` and signed ``size``."""
+    links = materialize(_successors(outline, by))
+    steps = outline.join(links.toDF("edge", "next"), "edge").join(
+        connected_components(links).toDF("edge", "walk"), "edge"
+    )
 
-    Taking the sharpest left turn keeps apart two surfaces that touch only at a corner.
-    """
-    exits = defaultdict(list)
-    for x1, y1, x2, y2, walks in outline:
-        if walks > 0:
-            exits[complex(x1, y1)] += [complex(x2, y2)] * int(walks)
-        else:
-            exits[complex(x2, y2)] += [complex(x1, y1)] * int(-walks)
-    for start in list(exits):
-        path, place, here, heading = [start], {start: 0}, start, 1
-        while choices := exits[here]:
-            turns = [cmath.phase((end - here) / heading) for end in choices]
-            end = choices.pop(turns.index(max(turns)))
-            here, heading = end, end - here
-            if here not in place:
-                place[here] = len(path)
-                path.append(here)
-                continue
-            yield [*path[place[here] :], here]
-            while path[-1] != here:
-                del place[path.pop()]
-
-
-def _size(ring: np.ndarray) -> float:
-    ring = ring - ring[0]
-    return (ring[:-1].conj() * ring[1:]).imag.sum() / 2
-
-
-def _encloses(ring: np.ndarray, point: complex) -> bool:
-    spokes = ring - point
-    return abs(np.angle(spokes[1:] * spokes[:-1].conj()).sum()) > np.pi
+    @F.arrow_udf("array<array<array<double>>>")
+    def in_order(walks: pa.Array) -> pa.Array:
+        return pa.array([_simple_rings(*walk.values.flatten()) for walk in walks])
+
+    return (
+        steps.groupBy(*by, "walk")
+        .agg(F.expr("sort_array(collect_list(struct(x1, y1, edge, next))) AS steps"))
+        .select(*by, F.explode(in_order("steps")).alias("ring"))
+        .selectExpr("*", f"{geojson.ring_moments('ring')}.size AS size")
+        .withColumn("ring_id", F.monotonically_increasing_id())
+        .where("size != 0")
+    )
+
+
+def _simple_rings(xs: pa.Array, ys: pa.Array, names: pa.Array, following: pa.Array) -> list:
+    """One closed walk in order, split into rings wherever it passes a position twice."""
+    codes = pa.concat_arrays([names, following]).dictionary_encode().indices.to_numpy()
+    order, jump = np.zeros(1, int), codes[len(names) :]
+    while len(order) < len(names):
+        order, jump = np.append(order, jump[order]), jump[jump]
+    points = (xs.to_numpy() + 1j * ys.to_numpy())[order[: len(names)]]
+
+    _, kinds, visits = np.unique(points, return_inverse=True, return_counts=True)
+    on_path, last_seen, loops = np.ones(len(points), bool), {}, []
+    for at in np.flatnonzero(visits[kinds] > 1):
+        if on_path[start := last_seen.get(kinds[at], at)] and start < at:
+            loops.append(points[start:at][on_path[start:at]])
+            on_path[start:at] = False
+        last_seen[kinds[at]] = at
+    turned = (np.roll(loop, -loop.argmin()) for loop in [*loops, points[on_path]])
+    return [np.append(loop, loop[0]).view(float).reshape(-1, 2).tolist() for loop in turned]
+
+
+def _outer_rings_of_holes(loops: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each ring that turns right, the smallest ring of its group that turns left around it."""
+    probes = loops.where("size < 0").selectExpr(
+        *by, "ring_id", *(f"(ring[0][{n}] + ring[1][{n}]) / 2 AS {c}" for n, c in enumerate(POINT))
+    )
+    outers = loops.where("size > 0").selectExpr(
+        *by, "ring_id AS outer_id", "size", "struct(array(array(ring)) AS coordinates) AS geography"
+    )
+    return (
+        probes.join(holding_shapes(probes, outers, "outer_id"), list(POINT))
+        .join(outers.drop("geography"), [*by, "outer_id"])
+        .groupBy("ring_id")
+        .agg(F.min_by("outer_id", "size").alias("outer_id"))
+    )

@@ -38,7 +38,7 @@ def distance_to_centre(features: Sequence[str], centres: np.ndarray, number: str
 def kmeans(rows: DataFrame, features: Sequence[str], count: int) -> tuple[Column, np.ndarray]:
     """A column that assigns rows to up to ``count`` clusters, and the mean of each cluster.
 
-    ``rows`` is not empty and is read once per pass.
+    ``rows`` is not empty and is read once per pass. Raises if the clusters do not settle.
     """
     seeds = _seed(rows, features, count)
     for _ in range(_MAX_PASSES):
@@ -49,9 +49,9 @@ def kmeans(rows: DataFrame, features: Sequence[str], count: int) -> tuple[Column
             continue
         moved = F.avg((cluster != nearest_centre(features, means)).cast("int"))
         if len(means) == len(seeds) and rows.agg(moved).first()[0] <= _SETTLED_SHARE:
-            break
+            return cluster, means
         seeds = means
-    return cluster, means
+    raise ArithmeticError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
 
 def _squared_distance(features: Sequence[str], centre: np.ndarray) -> str:

@@ -8,6 +8,7 @@ iteration, and its mean distance is measured against the original points.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -22,8 +23,10 @@ from walkshed.operators.frames import attach, ship_with_tasks, with_group_totals
 _CELLS_PER_DISTANCE = 128
 _SMALLEST_CELL = sphere.chord(0.25)
 _CLOSE_ENOUGH = sphere.chord(0.001)
-_MAX_ITERATIONS = 500
-_STARTS = 24
+_MAX_ITERATIONS = 100_000
+# The search over the whole sphere ends when no place can be better by more than this share.
+_GLOBAL_SLACK = 0.002
+_DISTANCES_AT_ONCE = 1 << 22
 
 ship_with_tasks(__name__)
 
@@ -76,13 +79,33 @@ def _median(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The median of weighted points, as a unit vector."""
     points = points / np.linalg.norm(points, axis=1, keepdims=True)
     weights = weights / weights.sum()
-    starts = [points[weights.argmax()]]
+    start = points[weights.argmax()]
     # Points within an eighth of a turn have one minimum. A wider spread can have several.
-    if _angles(points, starts[0]).max() > np.pi / 4:
-        shares = (np.arange(_STARTS) + 0.5) / _STARTS
-        starts += list(points[np.unique(np.searchsorted(weights.cumsum(), shares))])
-    ends = (_descend(points, weights, start) for start in starts)
-    return min(ends, key=lambda end: weights @ _angles(points, end))
+    if _angles(points, start).max() > np.pi / 4:
+        start = _nearly_best(points, weights, _descend(points, weights, start))
+    return _descend(points, weights, start)
+
+
+def _nearly_best(points: np.ndarray, weights: np.ndarray, best: np.ndarray) -> np.ndarray:
+    """Branch and bound over ever smaller cubes on the sphere, starting from a known good place.
+
+    A step changes the mean distance by at most its own length, which bounds what a cube can hold.
+    """
+    corners = np.array(list(itertools.product((-1, 1), repeat=3)))
+    least, cubes, half_edge = weights @ _angles(points, best), np.zeros((1, 3)), 1.0
+    while len(cubes):
+        half_edge /= 2
+        cubes, reach = (cubes[:, None] + corners * half_edge).reshape(-1, 3), half_edge * 3**0.5
+        lengths = np.linalg.norm(cubes, axis=1, keepdims=True)
+        on_sphere = np.abs(lengths[:, 0] - 1) <= reach
+        cubes, places = cubes[on_sphere], (cubes / lengths)[on_sphere]
+        chunks = np.array_split(places, len(places) * len(points) // _DISTANCES_AT_ONCE + 1)
+        means = np.concatenate([np.arccos(np.clip(c @ points.T, -1, 1)) @ weights for c in chunks])
+        if means.min(initial=least) < least:
+            least, best = means.min(), places[means.argmin()]
+        widest_angle = np.arcsin(reach) / np.sqrt(1 - reach)
+        cubes = cubes[means - widest_angle < least * (1 - _GLOBAL_SLACK) - _SMALLEST_CELL]
+    return best
 
 
 def _descend(points: np.ndarray, weights: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -94,7 +117,7 @@ def _descend(points: np.ndarray, weights: np.ndarray, at: np.ndarray) -> np.ndar
         pull = (weights[away] / np.maximum(np.sin(angles[away]), _CLOSE_ENOUGH)) @ sideways
         excess = np.linalg.norm(pull) - weights[~away].sum()
         if excess <= 1e-5:
-            break
+            return at
         step = pull / np.linalg.norm(pull) * excess / (weights[away] / angles[away]).sum()
         start = at
         while np.linalg.norm(step) < 8:
@@ -104,8 +127,8 @@ def _descend(points: np.ndarray, weights: np.ndarray, at: np.ndarray) -> np.ndar
                 break
             at, angles, step = trial, trial_angles, 2 * step
         if at is start:
-            break
-    return at
+            return at
+    raise ArithmeticError(f"the median did not settle in {_MAX_ITERATIONS} steps")
 
 
 def _angles(points: np.ndarray, at: np.ndarray) -> np.ndarray:

@@ -31,3 +31,14 @@ def edges(lines: DataFrame) -> DataFrame:
     )
     zipped = f"arrays_zip(sequence(0, size(xs) - 2), {', '.join(ends)})"
     return lines.selectExpr("* EXCEPT (xs, ys)", f"inline({zipped}) AS (edge_no, x1, y1, x2, y2)")
+
+
+def with_box(shapes: DataFrame) -> DataFrame:
+    """Add ``min_lon``, ``max_lon``, ``min_lat`` and ``max_lat`` of each ``geography``."""
+    positions = "flatten(flatten(geography.coordinates))"
+    bounds = (
+        f"array_{end}(transform({positions}, p -> p[{number}])) AS {end}_{axis}"
+        for number, axis in enumerate(("lon", "lat"))
+        for end in ("min", "max")
+    )
+    return shapes.selectExpr("*", *bounds)

@@ -1,4 +1,4 @@
-"""Thinning of rings to nearly the fewest positions that stay within a tolerance.
+"""Thinning of rings to the fewest positions that stay within a tolerance.
 
 A shortcut is allowed if every position it skips lies close to it; the fewest positions are then a
 shortest path of shortcuts (Imai and Iri, 1988). The search advances all rings of an Arrow batch
@@ -16,9 +16,6 @@ from walkshed.operators.frames import ship_with_tasks
 
 # A closed ring needs three edges.
 _FEWEST_EDGES = 3
-# The search goes on from this many of the farthest positions reached in each ring, which keeps it
-# linear in the ring's length. The tolerance is still checked against every position.
-_FRONT = 48
 
 ship_with_tasks(__name__)
 
@@ -52,15 +49,12 @@ def _thin(points: np.ndarray, starts: np.ndarray, tolerance: float) -> np.ndarra
     while len(front):
         edges += 1
         limit = ring_end[front] - max(_FEWEST_EDGES - edges, 0)
-        source, target = _shortcuts(points, front, limit, tolerance)
-        is_new = edges_to[target] == 0
-        front, found = np.unique(target[is_new], return_index=True)
+        sources = _shortcuts(points, front, limit, tolerance, edges_to == 0)
+        front = np.flatnonzero(sources >= 0)
         # Ends of a first edge stay open, so that a tiny ring can still be given three edges.
         if edges > 1:
-            edges_to[front], came_from[front] = edges, source[is_new][found]
+            edges_to[front], came_from[front] = edges, sources[front]
         front = front[edges_to[ring_end[front]] == 0]
-        ahead = np.searchsorted(front, ring_end[front]) - np.arange(len(front))
-        front = front[ahead <= _FRONT]
 
     kept, at = [first, last], last
     while len(at):
@@ -70,18 +64,18 @@ def _thin(points: np.ndarray, starts: np.ndarray, tolerance: float) -> np.ndarra
 
 
 def _shortcuts(
-    points: np.ndarray, source: np.ndarray, limit: np.ndarray, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Allowed shortcuts from each source to positions up to its limit.
+    points: np.ndarray, source: np.ndarray, limit: np.ndarray, tolerance: float, wanted: np.ndarray
+) -> np.ndarray:
+    """For each wanted position, a source that reaches it within its limit by a shortcut, or -1.
 
-    Each skipped position narrows the fan of directions that a shortcut may take, and the shortcut
-    must be long enough to pass it. A source is finished when its fan closes.
+    Each skipped position narrows the fan of directions that a shortcut may take. A source is
+    finished when its fan closes, or when no wanted position is left before its limit.
     """
     tolerance *= 1 - 1e-9
     heading = np.ones(len(source), dtype=complex)
     low, high = np.full(len(source), -np.inf), np.full(len(source), np.inf)
     farthest = np.zeros(len(source))
-    sources, targets, step = [], [], 0
+    sources, step = np.full(len(points), -1), 0
     while len(source):
         step += 1
         offset = points[source + step] - points[source]
@@ -89,17 +83,31 @@ def _shortcuts(
         narrows = length > tolerance
         heading = np.where(narrows & (farthest == 0), offset.conj(), heading)
         angle = np.angle(offset * heading)
-        allowed = (low <= angle) & (angle <= high) & (length >= farthest)
-        sources.append(source[allowed])
-        targets.append(source[allowed] + step)
+        in_fan = (low <= angle) & (angle <= high) & (length + tolerance >= farthest)
+        allowed = in_fan & wanted[source + step]
+        # A skipped position may lie beyond the shortcut's end, which the fan cannot judge.
+        if len(short := np.flatnonzero(allowed & (length < farthest))):
+            allowed[short] = _strays(points, source[short], step) <= tolerance
+        sources[source[allowed] + step], wanted[source[allowed] + step] = source[allowed], False
 
         leeway = np.full(len(source), np.inf)
         leeway[narrows] = np.arcsin(tolerance / length[narrows])
         low, high = np.maximum(low, angle - leeway), np.minimum(high, angle + leeway)
         farthest = np.maximum(farthest, length * narrows)
         going = (low <= high) & (source + step < limit)
+        if step.bit_count() == 1 and step * len(source) > len(points):
+            wanted_so_far = np.cumsum(wanted)
+            going &= wanted_so_far[limit] > wanted_so_far[source + step]
         if not going.all():
             source, limit, heading, low, high, farthest = (
                 values[going] for values in (source, limit, heading, low, high, farthest)
             )
-    return np.concatenate(sources), np.concatenate(targets)
+    return sources
+
+
+def _strays(points: np.ndarray, source: np.ndarray, step: int) -> np.ndarray:
+    """How far the positions that each shortcut of ``step`` skips lie from it at most."""
+    offsets = points[source[:, None] + np.arange(1, step + 1)] - points[source, None]
+    line = offsets[:, -1:]
+    along = (offsets * line.conj()).real / np.maximum(np.abs(line) ** 2, np.finfo(float).tiny)
+    return np.abs(offsets - np.clip(along, 0, 1) * line).max(axis=1)

@@ -15,15 +15,14 @@ from walkshed.functions.areas import code, enclosing_levels
 from walkshed.functions.scoring import REACHABLE, WALKABLE
 from walkshed.functions.sphere import POINT
 from walkshed.operators.concurrency import materialize_while
-from walkshed.operators.coverage import covered_share
-from walkshed.operators.frames import union_all
+from walkshed.operators.coverage import covered_share, shares_in_circles
+from walkshed.operators.frames import attach, union_all
 from walkshed.operators.nearest import with_nearest
 from walkshed.operators.point_index import PointIndex
-from walkshed.operators.radius import Within, with_totals
+from walkshed.operators.radius import Within, totals_by_group, with_totals
 from walkshed.operators.settings import in_passes
-from walkshed.plans.access.distances import gyms_in_reach
 from walkshed.plans.models.mart import gym_counts
-from walkshed.plans.models.staging import Models, populated
+from walkshed.plans.models.staging import Models, populated, score_demand
 from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
 
@@ -126,25 +125,57 @@ def walkable_area_share(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def gym_trade_areas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimate the residents and the demand within half a mile and within a mile of every gym.
+
+    An area that a circle cuts counts by the share of its surface inside. Each gym is judged alone.
+    """
+    models, radii = Models(spark, source_dir), [HALF_MILE_M, MILE_M]
+    figures = {
+        "residents": "total_population",
+        "prime_age_residents": "pop_age_18_54",
+        "demand": "demand_score",
+    }
+    areas, gyms = materialize_while(
+        score_demand(models.shapes, models.demographics).select(AREA_ID, "geography", *figures.values()),
+        lambda: materialize(models.gyms.select(PLACE_ID, *POINT)),
+    )
+    circle = [*POINT, "radius"]
+    totals = (
+        shares_in_circles(areas, AREA_ID, gyms.select(*POINT).distinct(), radii)
+        .join(areas.drop("geography"), AREA_ID)
+        .groupBy(*circle)
+        .agg(*(F.expr(f"sum(share * {figure}) AS {name}") for name, figure in figures.items()))
+    )
+    return attach(gyms.withColumn("radius", F.explode(F.lit(radii))), totals, circle).selectExpr(
+        PLACE_ID, "bigint(radius) AS radius_meters", *(f"coalesce({n}, 0D) AS {n}" for n in figures)
+    )
+
+
 def approx_reachable_gyms(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate how many different gyms each county, each state and all areas can reach.
 
     Stores one small sketch per county in ``county_gym_sketches``. ``merge_sketches`` answers the
-    same question from them for any other grouping of counties.
+    same question from them for any other grouping of counties. No pair is listed: each spot with
+    gyms counts the areas of every county around it.
     """
     models = Models(spark, source_dir)
-    centroids = models.residents.groupBy(code("county"), *POINT).agg(F.count("*").alias("areas"))
+    spots, centroids = materialize_while(
+        models.gyms.groupBy(*POINT).agg(
+            F.count("*").alias("gyms"),
+            F.hll_sketch_agg(F.xxhash64(PLACE_ID), SKETCH_BITS).alias("sketch"),
+        ),
+        lambda: PointIndex.of_spots(
+            models.residents.select(code("county"), *POINT), MILE_M, by=["county_code"]
+        ),
+    )
     sketches = (
-        gyms_in_reach(centroids, models.gyms)
-        .groupBy("county_code", PLACE_ID)
-        .agg(F.sum("areas").alias("areas"))
+        totals_by_group(spots, centroids, {"areas": Within(MILE_M)})
+        .where("areas > 0")
         .groupBy("county_code")
-        .agg(
-            F.sum("areas").alias("pair_count"),
-            F.hll_sketch_agg(F.xxhash64(PLACE_ID), SKETCH_BITS).alias("sketch"),
-        )
+        .agg(F.expr("sum(areas * gyms) AS pair_count"), F.hll_union_agg("sketch").alias("sketch"))
     )
     table = Table(spark, output_folder(spark, output_dir), "county_gym_sketches")
     by_level = table.replace(sketches).read().select("*", enclosing_levels("county"))

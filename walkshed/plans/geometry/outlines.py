@@ -10,7 +10,6 @@ from walkshed.functions import geojson
 from walkshed.functions.areas import code
 from walkshed.operators.concurrency import materialize_while
 from walkshed.operators.dissolve import dissolve
-from walkshed.operators.ordered import running_total
 from walkshed.operators.simplify import with_thinned_ring
 from walkshed.plans.models.mart import build_mart, index_gyms
 from walkshed.plans.models.staging import Models
@@ -18,7 +17,6 @@ from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
 
 TOLERANCE_DEGREES = 0.0002
-VERTICES_PER_SHEET = 1_000_000
 
 
 def outlines(models: Models) -> DataFrame:
@@ -53,25 +51,19 @@ def simplified_outlines(
 def county_outlines_dissolve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge each county's areas into one GeoJSON shape per tier, for the zoomed-out map.
 
-    A county and tier with too many vertices for one row continues on further ``sheet`` numbers, in
-    order of id, which keeps tracts together. Areas without a valid boundary cannot be drawn.
+    Areas without a valid boundary cannot be drawn, and are left out of the counts too.
     """
     models = Models(spark, source_dir)
     areas, gyms = materialize_while(
-        models.demand.drop("geometry_json").withColumn("size", geojson.vertex_count()),
-        lambda: index_gyms(models.gyms, nearest=False),
+        models.demand.drop("geometry_json"), lambda: index_gyms(models.gyms, nearest=False)
     )
     group = ["county_code", "opportunity_tier"]
-    drawn = build_mart(areas.where("size > 0"), gyms).select(
-        AREA_ID, code("county"), "opportunity_tier", "total_population", "size"
-    )
-    sheets = materialize(
-        running_total(drawn, group, [AREA_ID], "size").withColumn(
-            "sheet", F.expr(f"(running_total - size) div {VERTICES_PER_SHEET} + 1")
+    drawn = materialize(
+        build_mart(areas.where("longitude IS NOT NULL"), gyms).select(
+            code("county"), "opportunity_tier", "total_population", "geography"
         )
     )
-    key = [*group, "sheet"]
-    totals = sheets.groupBy(*key).agg(
+    totals = drawn.groupBy(*group).agg(
         F.count("*").alias("areas"), F.sum("total_population").alias("total_population")
     )
-    return totals.join(dissolve(areas.select(AREA_ID, "geography").join(sheets, AREA_ID), key), key)
+    return totals.join(dissolve(drawn, group), group)
