@@ -11,9 +11,17 @@ from pyspark.sql import functions as F
 from walkshed.config import AREA_ID, PLACE_ID, RULES, Region, Rules
 from walkshed.functions import geojson, places, scoring
 from walkshed.operators.frames import attach, spread
-from walkshed.sources.reader import Sources
+from walkshed.sources.reader import Location, Sources
 
 CODE_COLUMNS = ("state_fips", "county_fips", "tract_code", "block_group")
+BOUNDARY_COLUMNS = (
+    AREA_ID,
+    "state",
+    "county",
+    *CODE_COLUMNS,
+    "geometry_json",
+    "geography IS NOT NULL AS has_geography",
+)
 FIGURE_COLUMNS = (
     "total_population",
     "pop_age_18_54",
@@ -80,17 +88,22 @@ def stage_demographics(
     )
 
 
-def flatten_places(raw: DataFrame) -> DataFrame:
+def flatten_places(raw: DataFrame, *kept: str) -> DataFrame:
     """One plain column for each nested field in use, and the point as ``geography``."""
     fields = (
         f"{places.nested_field(path)} AS {name}" for name, (_, path) in places.PLACE_FIELDS.items()
     )
-    return raw.selectExpr(*fields, "geometry AS geography")
+    return raw.selectExpr(*fields, "geometry AS geography", *kept)
 
 
 def select_gyms(flat_places: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The places that count as gyms, with a ``display_name`` and a ``gym_type``."""
-    return flat_places.where(places.is_gym(rules)).withColumns(
+    return with_gym_labels(flat_places.where(places.is_gym(rules)), rules)
+
+
+def with_gym_labels(flat_places: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Add the ``display_name`` and ``gym_type`` under which a place would be shown as a gym."""
+    return flat_places.withColumns(
         {
             "display_name": F.coalesce("common_name", "place_name"),
             "gym_type": places.gym_type(rules),
@@ -118,7 +131,7 @@ class Models:
     """
 
     spark: SparkSession
-    source_dir: str
+    source_dir: Location
     region: Region | None = None
     rules: Rules = RULES
     keep_repeats: bool = False

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walkshed.config import AREA_ID, CITY, RULES, Region, Rules
+from walkshed.config import CITY, RULES, Region, Rules
 from walkshed.functions.places import PLACE_FIELDS
 from walkshed.operators.frames import result
 from walkshed.plans.models.expectations import MODELS
-from walkshed.plans.models.staging import CODE_COLUMNS, DEMAND_COLUMNS, GYM_COLUMNS, Models
+from walkshed.plans.models.staging import BOUNDARY_COLUMNS, DEMAND_COLUMNS, GYM_COLUMNS, Models
 
 
 def publish(model: str, rows: DataFrame) -> DataFrame:
@@ -25,14 +25,7 @@ def city_boundaries_staging(
     An area whose shape is missing or broken keeps its row, with a null geography.
     """
     staged = publish("boundaries", Models(spark, source_dir, region).boundaries)
-    return staged.selectExpr(
-        AREA_ID,
-        "state",
-        "county",
-        *CODE_COLUMNS,
-        "geometry_json",
-        "geography IS NOT NULL AS has_geography",
-    )
+    return staged.selectExpr(*BOUNDARY_COLUMNS)
 
 
 def city_places_staging(spark: SparkSession, source_dir: str, region: Region = CITY) -> DataFrame:

@@ -1,72 +1,108 @@
-"""Access to the source tables, in a folder of Parquet files or in a catalog."""
+"""Access to the source tables, in Parquet files or in a catalog."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType, VariantType
 
+from walkshed.functions import points
 from walkshed.sources.schemas import SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
+# In a mapping of locations, the key for the tables that have none of their own.
+OTHER_TABLES = "*"
+_POINT = "struct<lon:double,lat:double>"
+
+Location = str | Mapping[str, str]
 
 
 class Sources:
-    """The source tables at one location.
+    """The source tables.
 
     The location is a folder that holds ``<table>.parquet``, each a file or a folder of files, or
-    ``catalog:<database>``. Catalog tables may hold their nested columns as structs, as variants
-    or as JSON text.
+    ``catalog:<database>``. It may also map each table to a path or a ``catalog:<name>`` of its own.
+    Nested columns may be structs, variants or JSON text, and a point may also be GeoJSON,
+    well-known text or well-known binary.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: Location) -> None:
         self.spark = spark
-        self.location = str(location).rstrip("/")
+        self._locations = location if isinstance(location, Mapping) else {OTHER_TABLES: location}
 
     def read(self, table: str) -> DataFrame:
         """The table in its declared schema."""
-        if self._in_catalog:
-            return _conform(self.read_all_columns(table), StructType.fromDDL(SCHEMAS[table]))
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.location}/{table}.parquet")
+        where = self._where(table)
+        if where.startswith(CATALOG_PREFIX) or "struct<" in SCHEMAS[table]:
+            return _conform(self.read_all_columns(table), table)
+        return self.spark.read.schema(SCHEMAS[table]).parquet(where)
 
     def read_all_columns(self, table: str) -> DataFrame:
         """The table with whatever columns it has, named in lower case."""
-        if self._in_catalog:
-            rows = self.spark.table(self._catalog_name(table))
+        where = self._where(table)
+        if where.startswith(CATALOG_PREFIX):
+            rows = self.spark.table(where.removeprefix(CATALOG_PREFIX))
         else:
-            rows = self.spark.read.parquet(f"{self.location}/{table}.parquet")
+            rows = self.spark.read.parquet(where)
         return rows.toDF(*(name.lower() for name in rows.columns))
 
     def stream(self, table: str, **options: int | str) -> DataFrame:
         """The table as a stream of the files that land in it, oldest first."""
-        reader = self.spark.readStream.options(**options)
-        if self._in_catalog:
-            rows = reader.table(self._catalog_name(table))
-            return _conform(rows, StructType.fromDDL(SCHEMAS[table]))
+        reader, where = self.spark.readStream.options(**options), self._where(table)
+        if where.startswith(CATALOG_PREFIX):
+            return _conform(reader.table(where.removeprefix(CATALOG_PREFIX)), table)
         # A plain path would have to be a folder; a pattern also matches a single file.
-        return reader.schema(SCHEMAS[table]).parquet(f"{self.location}/{{{table}.parquet}}")
-
-    @property
-    def _in_catalog(self) -> bool:
-        return self.location.startswith(CATALOG_PREFIX)
+        folder, slash, name = where.rpartition("/")
+        return reader.schema(SCHEMAS[table]).parquet(f"{folder}{slash}{{{name}}}")
 
-    def _catalog_name(self, table: str) -> str:
-        return f"{self.location.removeprefix(CATALOG_PREFIX)}.{table}"
+    def _where(self, table: str) -> str:
+        if table in self._locations:
+            return str(self._locations[table]).rstrip("/")
+        if OTHER_TABLES not in self._locations:
+            raise FileNotFoundError(f"no location is given for the table {table}")
+        common = str(self._locations[OTHER_TABLES]).rstrip("/")
+        return f"{common}.{table}" if common.startswith(CATALOG_PREFIX) else f"{common}/{table}.parquet"
 
 
-def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+def declared_columns(rows: DataFrame, table: str) -> dict[str, Column]:
+    """Each of a table's declared columns, converted from the form that the rows have it in."""
     found = {field.name.lower(): field.dataType for field in rows.schema}
-    return rows.select(
-        [_convert(field.name, found[field.name], field.dataType) for field in schema]
-    ).to(schema)
-
-
-def _convert(name: str, found: DataType, declared: DataType) -> Column:
-    """Type a semi-structured column. A field of another shape than declared becomes null."""
-    if isinstance(found, VariantType):
-        value = F.col(name)
-    elif isinstance(found, StringType) and isinstance(declared, (StructType, ArrayType)):
-        value = F.try_parse_json(name)
-    else:
-        return F.col(name).alias(name)
-    return F.try_variant_get(value, "$", declared.simpleString()).alias(name)
+    return {
+        field.name: _convert(field.name, found.get(field.name), field.dataType)
+        for field in StructType.fromDDL(SCHEMAS[table])
+    }
+
+
+def _conform(rows: DataFrame, table: str) -> DataFrame:
+    columns = (column.alias(name) for name, column in declared_columns(rows, table).items())
+    return rows.select(*columns).to(StructType.fromDDL(SCHEMAS[table]))
+
+
+def _convert(name: str, found: DataType | None, declared: DataType) -> Column:
+    """Type a column. One that is absent, or a field of another shape than declared, becomes null."""
+    if found is None:
+        return F.lit(None).cast(declared)
+    if found == declared:
+        return F.col(name)
+    if not isinstance(declared, (StructType, ArrayType)):
+        return F.col(name).try_cast(declared)
+    if declared.simpleString() == _POINT:
+        return _point(name, found)
+    if isinstance(found, (StringType, VariantType)):
+        value = F.try_parse_json(name) if isinstance(found, StringType) else F.col(name)
+        return F.try_variant_get(value, "$", declared.simpleString())
+    return F.col(name)
+
+
+def _point(name: str, found: DataType) -> Column:
+    as_text = {StringType: "{}", VariantType: "string({})", BinaryType: "hex({})"}
+    if type(found) in as_text:
+        return F.expr(points.parse_point(as_text[type(found)].format(name)))
+    fields = {field.lower() for field in getattr(found, "names", ())}
+    if {"lon", "lat"} <= fields:
+        return F.col(name)
+    if {"type", "coordinates"} <= fields:
+        return F.expr(points.of_geojson(name))
+    raise ValueError(f"{name} is a {found.simpleString()}, which is no known form of a point")
