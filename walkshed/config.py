@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from decimal import Decimal
@@ -133,6 +134,7 @@ class Rules:
             "gym_types": lambda types: tuple(types.items()),
             "ratings": lambda entries: tuple(Rating(**entry) for entry in entries),
             "tiers": lambda entries: tuple(Tier(**entry) for entry in entries),
+            **dict.fromkeys(["walk_m", "reach_m"], lambda m: float(m) if type(m) is Decimal else m),
         }
 
         def plain(value: Any) -> Any:
@@ -140,6 +142,24 @@ class Rules:
 
         return cls(**{name: readers.get(name, plain)(value) for name, value in settings.items()})
 
+    @classmethod
+    def from_json(cls, text: str) -> Rules:
+        """The default rules with the changes in a JSON object. Fractions are read exactly."""
+        return cls.from_settings(json.loads(text, parse_float=Decimal))
+
+    def to_json(self) -> str:
+        """All settings, in the form that ``from_json`` reads."""
+        settings = vars(self) | {
+            "gym_types": dict(self.gym_types),
+            "ratings": [rating._asdict() for rating in self.ratings],
+            "tiers": [tier._asdict() for tier in self.tiers],
+        }
+        members = (
+            f'"{name}": {value if isinstance(value, Decimal) else json.dumps(value, default=float)}'
+            for name, value in settings.items()
+        )
+        return f"{{{', '.join(members)}}}"
+
     @property
     def gym_type_labels(self) -> tuple[str, ...]:
         """Every type a gym can get."""

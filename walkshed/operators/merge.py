@@ -20,6 +20,23 @@ class LayoutChange(NamedTuple):
     removed: tuple[str, ...] = ()
 
 
+def unread_rows(
+    feed: DataFrame, row_id: str, position: dict | None
+) -> tuple[DataFrame, dict[str, int | None]]:
+    """The rows of a feed that came after a position, and the position at their end.
+
+    Ids rise with arrival. Should a row with an earlier id turn up after all, the count gives it
+    away, and the whole feed is offered again.
+    """
+    row, position = F.col(row_id), position or {"last_id": None, "rows": 0}
+    was_read = row <= F.lit(position["last_id"])
+    last_id, rows, rows_read = feed.agg(F.max(row), F.count(row), F.count_if(was_read)).first()
+    unread = feed.where(row <= F.lit(last_id))
+    if 0 < rows_read == position["rows"]:
+        unread = unread.where(~was_read)
+    return unread, {"last_id": last_id, "rows": rows}
+
+
 def newer_rows(
     stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

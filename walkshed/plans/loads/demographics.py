@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walkshed.config import AREA_ID
+from walkshed.config import AREA_ID, RULES, Rules
 from walkshed.functions import scoring
 from walkshed.functions.times import moment, seconds_between
 from walkshed.operators.frames import latest_per_key, result, union_all
@@ -34,9 +34,9 @@ def usable(updates: DataFrame) -> DataFrame:
     return updates.where(f"{AREA_ID} IS NOT NULL AND updated_at IS NOT NULL")
 
 
-def revisions(updates: DataFrame, *extra: str) -> DataFrame:
+def revisions(updates: DataFrame, *extra: str, rules: Rules = RULES) -> DataFrame:
     """The usable rows with their figures under the models' names, and any ``extra`` expressions."""
-    with_figures = usable(updates).withColumns(scoring.census_figures())
+    with_figures = usable(updates).withColumns(scoring.census_figures(rules))
     return with_figures.selectExpr(AREA_ID, "update_id", "updated_at", *FIGURE_COLUMNS, *extra)
 
 
@@ -45,6 +45,14 @@ def newest_revisions(updates: DataFrame) -> DataFrame:
     return latest_per_key(revisions(updates), [AREA_ID], REVISION_ORDER)
 
 
+def with_revisions(figures: DataFrame, revised: DataFrame) -> DataFrame:
+    """The figures of the areas in either frame. A revised area takes all of its revision."""
+    columns = [AREA_ID, *FIGURE_COLUMNS]
+    both = revised.selectExpr(*columns, "true AS is_revised").union(figures.selectExpr(*columns, "false"))
+    current = latest_per_key(both, [AREA_ID], ["is_revised"]).drop("is_revised")
+    return current.withColumn("pct_prime_gym_age", scoring.prime_age_percent())
+
+
 def demographics_full_refresh(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -146,7 +154,8 @@ def demand_as_of(
     """Restore each populated area's figures and demand score as they stood at a past moment.
 
     Reads the stored ``demographics_history``, and builds it if there is none yet. An area that had
-    not been revised by then keeps its census figures, and has no ``update_id``.
+    not been revised by then keeps its census figures, and has no ``update_id``. As in
+    ``demand_metrics``, an id without a row in the boundaries is no area.
     """
     output_dir = output_folder(spark, output_dir)
     history = Table(spark, output_dir, HISTORY)
@@ -154,7 +163,9 @@ def demand_as_of(
         demographics_history(spark, source_dir, output_dir)
     then = history.read().withColumn("as_of", moment(as_of))
     revised = then.where("valid_from <= as_of AND (is_current OR as_of < valid_to)")
-    unrevised = Models(spark, source_dir).demographics.join(revised, AREA_ID, "left_anti")
+    models = Models(spark, source_dir)
+    unrevised = models.demographics.join(revised, AREA_ID, "left_anti")
     demand = scoring.demand_columns()
     areas = union_all([revised, unrevised], allow_missing=True).where("total_population > 0")
+    areas = areas.join(models.sources.read("area_boundaries"), AREA_ID, "left_semi")
     return result(areas.withColumns(demand), AREA_ID, "update_id", *FIGURE_COLUMNS, *demand)

@@ -19,6 +19,7 @@ from walkshed.plans.models.staging import Models, with_geography
 from walkshed.sources.scratch import output_folder
 from walkshed.sources.table import Table
 
+NATIONAL_MART = "national_mart"
 CLUSTER_KEY = ("state", "county", "opportunity_tier")
 
 
@@ -27,10 +28,12 @@ def national_mart(
 ) -> DataFrame:
     """Rate gym access and score the opportunity in every populated area.
 
-    Replaces the table ``national_mart``. Gyms count across county lines and longitude 180.
+    Replaces the table ``national_mart``, and notes the rules there for later refreshes. Gyms count
+    across county lines and longitude 180.
     """
-    table = Table(spark, output_folder(spark, output_dir), "national_mart")
-    table.replace(mart_with_boundaries(Models(spark, source_dir, rules=rules)))
+    table = Table(spark, output_folder(spark, output_dir), NATIONAL_MART)
+    mart = mart_with_boundaries(Models(spark, source_dir, rules=rules))
+    table.replace(mart, rules=rules.to_json())
     return result(table.read(), *MART_COLUMNS)
 
 
@@ -86,7 +89,7 @@ def mart_geojson_extract(
     Reads the stored ``national_mart``, and builds it if there is none yet.
     """
     output_dir = output_folder(spark, output_dir)
-    mart = Table(spark, output_dir, "national_mart")
+    mart = Table(spark, output_dir, NATIONAL_MART)
     if not mart.exists():
         national_mart(spark, source_dir, output_dir)
     extract = (

@@ -1,173 +1,141 @@
-"""Keeping a stored mart in step with the two change feeds."""
+"""Keeping the stored nationwide mart in step with the two change feeds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walkshed.config import AREA_ID, MILE_M, PLACE_ID
-from walkshed.functions import scoring
-from walkshed.functions.scoring import REACHABLE, WALKABLE
-from walkshed.functions.sphere import POINT
-from walkshed.operators.concurrency import materialize_while, side_by_side
-from walkshed.operators.frames import latest_per_key, result, spread, union_all
+from walkshed.config import AREA_ID, PLACE_ID, Rules
+from walkshed.functions.scoring import REACHABLE
+from walkshed.functions.sphere import HAS_POINT, POINT
+from walkshed.operators.concurrency import side_by_side
+from walkshed.operators.frames import result, spread, union_all
+from walkshed.operators.merge import newer_rows, unread_rows
+from walkshed.operators.nearest import with_nearest
 from walkshed.operators.point_index import PointIndex
-from walkshed.operators.radius import Within, with_totals
-from walkshed.plans.loads.demographics import newest_revisions
-from walkshed.plans.loads.places import CHANGE_ORDER, valid_changes
-from walkshed.plans.models.mart import (
-    MART_COLUMNS,
-    METERS,
-    MILES,
-    NEAREST_GYM,
-    build_mart,
-    index_gyms,
-    with_gym_access,
-)
+from walkshed.operators.radius import origins_near_targets
+from walkshed.plans.loads.demographics import REVISION_ORDER, revisions, with_revisions
+from walkshed.plans.loads.places import BEFORE_ALL_CHANGES, CHANGE_ORDER, leaves_a_gym, valid_changes
+from walkshed.plans.marts.national import NATIONAL_MART, national_mart
+from walkshed.plans.models.mart import MART_COLUMNS, METERS, NEAREST_GYM, build_mart, index_gyms
 from walkshed.plans.models.staging import (
-    FIGURE_COLUMNS,
+    CODE_COLUMNS,
     Models,
     score_demand,
-    select_gyms,
     stage_boundaries,
+    with_gym_labels,
 )
 from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
 
-_GYM_COLUMNS = (*NEAREST_GYM, *POINT)
-_LOCATION_COLUMNS = (AREA_ID, "state", "county", *POINT)
-_ACCESS_COLUMNS = (WALKABLE, REACHABLE, METERS, MILES, *NEAREST_GYM.values())
-
-
-def current_demographics(models: Models) -> DataFrame:
-    """The census figures, with each revised area taking all of its newest revision."""
-    revised = newest_revisions(models.sources.read("demographic_updates"))
-    figures = [AREA_ID, *FIGURE_COLUMNS]
-    both = revised.selectExpr(*figures, "true AS is_revised").union(
-        models.demographics.selectExpr(*figures, "false")
-    )
-    current = latest_per_key(both, [AREA_ID], ["is_revised"]).drop("is_revised")
-    return current.withColumn("pct_prime_gym_age", scoring.prime_age_percent())
-
-
-def current_gyms(models: Models) -> DataFrame:
-    """The gyms once the place feed is applied. Other places are dropped before any shuffle."""
-    changes = valid_changes(spread(models.sources.read("place_feed"), "line_id"))
-    winners = materialize(latest_per_key(changes, [PLACE_ID], CHANGE_ORDER))
-    untouched = models.gyms.join(winners, PLACE_ID, "left_anti")
-    changed = select_gyms(winners.where("op = 'upsert'"))
-    return untouched.select(*_GYM_COLUMNS).union(changed.select(*_GYM_COLUMNS))
+_FEED_IDS = {"demographic_updates": "update_id", "place_feed": "line_id"}
+_GYM_VALUES = [name for name in (*NEAREST_GYM, *POINT) if name != PLACE_ID]
 
 
 def mart_incremental_refresh(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the table ``current_mart`` up to date with both feeds, writing only rows that change.
+    """Bring ``national_mart`` up to date with both feeds, under the rules that it was built with.
+
+    Builds the mart first if there is none. Only feed rows that the mart has not seen are parsed,
+    only the areas that they can affect are scored again, and only rows that change are written.
 
-    The first run stores the mart of the unchanged sources. Each version of the mart notes which
-    version of ``current_gyms`` it reflects, so a stopped refresh can simply be run again.
+    ``mart_revisions`` and ``mart_gyms`` hold each area's and place's latest change. Every version
+    of the mart notes which of their versions it reflects, so a stopped refresh can be run again.
     """
     output_dir = output_folder(spark, output_dir)
-    models = Models(spark, source_dir)
-    mart, gyms = (Table(spark, output_dir, name) for name in ("current_mart", "current_gyms"))
+    mart, figures, gyms = (
+        Table(spark, output_dir, name) for name in (NATIONAL_MART, "mart_revisions", "mart_gyms")
+    )
     if not mart.exists():
-        areas, index = materialize_while(
-            models.areas, lambda: index_gyms(gyms.replace(models.gyms.select(*_GYM_COLUMNS)).read())
+        national_mart(spark, source_dir, output_dir)
+    notes = mart.manifest().notes
+    models = Models(spark, source_dir, rules=Rules.from_json(notes.get("rules", "{}")))
+    unread, positions = {}, {}
+    for feed, row_id in _FEED_IDS.items():
+        unread[feed], positions[feed] = unread_rows(models.sources.read(feed), row_id, notes.get(feed))
+
+    if any(position != notes.get(feed) for feed, position in positions.items()):
+        revised, (moves, had_gyms) = side_by_side(
+            spark,
+            lambda: _take_revisions(figures, notes, models, unread["demographic_updates"]),
+            lambda: _take_changes(gyms, notes, models, unread["place_feed"]),
         )
-        mart.replace(build_mart(areas, index), gyms_version=gyms.version)
-
-    stored, old_gyms = mart.read(), gyms.read(mart.manifest().notes["gyms_version"])
-    figures, new_gyms = materialize_while(
-        current_demographics(models).where("total_population > 0"),
-        lambda: gyms.replace(current_gyms(models)).read(),
-    )
-    entering = _locate(models, figures.join(stored, AREA_ID, "left_anti"))
-    access = _refreshed_access(stored, entering, old_gyms, new_gyms)
-    refreshed = materialize(score_demand(access, figures).withColumns(scoring.standing_columns()))
-    mart.upsert(
-        _differing(refreshed, stored, AREA_ID),
-        [AREA_ID],
-        clear=stored.join(refreshed, AREA_ID, "left_anti"),
-        gyms_version=gyms.version,
-    )
+        notes = notes | positions | {"revisions_version": figures.version, "gyms_version": gyms.version}
+        index = index_gyms(gyms.read(), models.rules)
+        if had_gyms and index.cube_count:
+            _patch(mart, models, index, revised, moves, notes)
+        else:
+            # A mart without gyms has no rows, so the first gym and the last change every area.
+            everyone = with_revisions(models.demographics, figures.read())
+            mart.replace(_mart_rows(models, everyone, index), **notes)
     return result(mart.read(), *MART_COLUMNS)
 
 
-def _locate(models: Models, areas: DataFrame) -> DataFrame:
-    """Centroids of the given areas. No other boundary is parsed."""
-    raw = models.sources.read("area_boundaries").join(areas, AREA_ID, "left_semi")
-    return stage_boundaries(raw.dropDuplicates([AREA_ID])).select(*_LOCATION_COLUMNS)
+def _at_version(table: Table, version: int | None, initial: DataFrame) -> DataFrame:
+    """The table as the mart knows it. What a stopped refresh added since is taken back."""
+    if version is None:
+        table.replace(initial)
+    elif version != table.version:
+        table.restore(version)
+    return table.read()
 
 
-def _refreshed_access(
-    stored: DataFrame, entering: DataFrame, old_gyms: DataFrame, new_gyms: DataFrame
-) -> DataFrame:
-    """Gym access of all areas, searched again only where it may have changed.
+def _take_revisions(figures: Table, notes: dict, models: Models, updates: DataFrame) -> DataFrame:
+    """Store and return the revisions that are later than what is known of their area."""
+    offered = revisions(updates, rules=models.rules)
+    known = _at_version(figures, notes.get("revisions_version"), offered.where("false"))
+    revised = materialize(newer_rows(known, offered, [AREA_ID], REVISION_ORDER))
+    figures.upsert(revised, [AREA_ID])
+    return revised
+
 
-    That is where a gym within reach came, went or changed, and where none is within reach, since
-    the nearest gym of such an area can be displaced from any distance.
+def _take_changes(gyms: Table, notes: dict, models: Models, lines: DataFrame) -> tuple[DataFrame, bool]:
+    """Store the winning changes. Return the gyms that came or went, and whether there were any before.
+
+    A place that is no gym keeps a row without a point, so that an older change cannot make it one.
     """
-    moves = _differing(new_gyms, old_gyms, PLACE_ID).union(_differing(old_gyms, new_gyms, PLACE_ID))
-    known = stored.select(*_LOCATION_COLUMNS, *_ACCESS_COLUMNS)
-
-    def near_moves() -> DataFrame:
-        marked = with_totals(known, PointIndex.of_spots(moves, MILE_M), {"moves": Within(MILE_M)})
-        return materialize(union_all([marked, entering], allow_missing=True))
-
-    areas, index = side_by_side(stored.sparkSession, near_moves, lambda: index_gyms(new_gyms))
-    still_valid = F.expr(f"(moves = 0 AND {REACHABLE} > 0) IS TRUE")
-    searched = with_gym_access(areas.where(~still_valid).select(*_LOCATION_COLUMNS), index)
-    return index.origins_with_targets(areas.where(still_valid).drop("moves").unionByName(searched))
-
-
-def _differing(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows that ``others`` does not hold in exactly this form."""
-    values = [name for name in others.columns if name != key]
-    packed = others.select(key, F.struct(*values).alias("other"))
-    is_same = F.struct(*values).eqNullSafe(F.col("other"))
-    return rows.join(packed, key, "left").where(~is_same).select(*others.columns)
-
-
-def mart_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the areas that the feeds add, remove, or move to another tier, rating or flag."""
-    models = Models(spark, source_dir)
-    centroids, old_gyms, new_gyms = side_by_side(
-        spark,
-        lambda: materialize(models.centroids),
-        lambda: index_gyms(models.gyms, nearest=False),
-        lambda: index_gyms(current_gyms(models), nearest=False),
+    snapshot = models.gyms.selectExpr(PLACE_ID, *BEFORE_ALL_CHANGES, *_GYM_VALUES)
+    known = _at_version(gyms, notes.get("gyms_version"), snapshot)
+    values = (F.when(leaves_a_gym(models.rules), F.col(name)).alias(name) for name in _GYM_VALUES)
+    changes = with_gym_labels(valid_changes(spread(lines, "line_id")), models.rules)
+    changes = changes.select(PLACE_ID, *CHANGE_ORDER, *values)
+    winners = materialize(newer_rows(known, changes, [PLACE_ID], CHANGE_ORDER))
+    gyms.upsert(winners, [PLACE_ID])
+    old_and_new = known.join(winners, PLACE_ID, "left_semi").unionByName(winners)
+    moves = old_and_new.groupBy(PLACE_ID, *_GYM_VALUES).count().where("count = 1")
+    return moves, not known.where(HAS_POINT).isEmpty()
+
+
+def _patch(
+    mart: Table, models: Models, gyms: PointIndex, revised: DataFrame, moves: DataFrame, notes: dict
+) -> None:
+    stored = mart.read()
+    touched = materialize(_affected_by(moves, stored, models.rules).union(revised.select(AREA_ID)))
+    before = materialize(stored.join(touched, AREA_ID, "left_semi"))
+    after = materialize(_mart_rows(models, materialize(with_revisions(before, revised)), gyms))
+    values = F.struct(*(name for name in before.columns if name != AREA_ID))
+    changed = (
+        after.join(before.select(AREA_ID, values.alias("before")), AREA_ID, "left")
+        .where(~values.eqNullSafe(F.col("before")))
+        .drop("before")
     )
+    mart.upsert(changed, [AREA_ID], clear=before.join(after, AREA_ID, "left_anti"), **notes)
 
-    def mart(gyms: PointIndex, figures: DataFrame) -> DataFrame:
-        counted = with_gym_access(gyms.origins_with_targets(centroids), gyms)
-        return score_demand(counted, figures).withColumns(scoring.standing_columns())
 
-    return compare_marts(
-        mart(old_gyms, models.demographics), mart(new_gyms, current_demographics(models))
-    )
+def _affected_by(moves: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame:
+    """The areas with a move within reach, or no farther away than their nearest gym."""
+    index = PointIndex.of_spots(moves, rules.reach_m, details=[PLACE_ID])
+    areas = stored.select(AREA_ID, *POINT, REACHABLE, METERS)
+    if not index.cube_count:
+        return areas.select(AREA_ID).where("false")
+    remote = with_nearest(areas.where(f"{REACHABLE} = 0"), index)
+    affected = [origins_near_targets(areas, index), remote.where(f"distance_meters <= {METERS} + 1")]
+    return union_all(rows.select(AREA_ID) for rows in affected)
 
 
-def compare_marts(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The areas whose standing differs between two marts, such as two versions of a table."""
-    standing = {
-        "tier": "opportunity_tier",
-        "rating": "accessibility_rating",
-        "underserved": "is_underserved",
-    }
-    shown = {**standing, "score": "opportunity_score"}
-    change = """CASE WHEN old.opportunity_tier IS NULL THEN 'added'
-                     WHEN new.opportunity_tier IS NULL THEN 'removed' ELSE 'changed' END"""
-    return result(
-        old.alias("old")
-        .join(new.alias("new"), AREA_ID, "full")
-        .where(" OR ".join(f"old.{name} IS DISTINCT FROM new.{name}" for name in standing.values()))
-        .selectExpr(
-            AREA_ID,
-            f"{change} AS change_type",
-            *(
-                f"{side}.{column} AS {side}_{name}"
-                for name, column in shown.items()
-                for side in ("old", "new")
-            ),
-        )
-    )
+def _mart_rows(models: Models, figures: DataFrame, gyms: PointIndex) -> DataFrame:
+    """The mart of the areas that have these figures. No other boundary is parsed."""
+    raw = models.sources.read("area_boundaries").join(figures, AREA_ID, "left_semi")
+    boundaries = stage_boundaries(raw.dropDuplicates([AREA_ID])).drop(*CODE_COLUMNS)
+    return build_mart(materialize(score_demand(boundaries, figures, models.rules)), gyms, models.rules)
