@@ -1,6 +1,7 @@
 """What the mart builds store, and how they behave when checks fail or runs stop."""
 
 import json
+from decimal import Decimal
 
 import pytest
 
@@ -15,14 +16,27 @@ from tests.builders import (
     revision,
     write_sources,
 )
-from tests.support import Stopped, assert_same_rows, keyed, rows_in_file_order, run_sql, stop_at
-from walkshed.config import Box, Region
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    keyed,
+    recorded_plans,
+    rows_in_file_order,
+    run_sql,
+    stop_at,
+)
+from walkshed.config import Box, Region, Rules
 from walkshed.operators.checks import ChecksFailed
 from walkshed.plain_sql import statement
 from walkshed.plans.marts import markets
 from walkshed.plans.marts.city import city_mart_build
 from walkshed.plans.marts.gated import gated_market_build
-from walkshed.plans.marts.national import mart_clustered_write, mart_geojson_extract, read_region
+from walkshed.plans.marts.national import (
+    mart_clustered_write,
+    mart_geojson_extract,
+    national_mart,
+    read_region,
+)
 from walkshed.plans.marts.refresh import mart_incremental_refresh
 from walkshed.plans.models.expectations import MODELS
 from walkshed.sources.table import Table
@@ -69,15 +83,25 @@ def test_strict_build_skips_what_depends_on_a_failure_and_keeps_the_old_mart(
     assert report.count() == 23 and report.where("NOT passed").first().column_name == "display_name"
 
 
-def test_market_build_resumes_after_its_last_finished_wave(
-    spark, two_cities, land, out, monkeypatch
-):
-    monkeypatch.setattr(markets, "MARKETS_PER_WAVE", 1)
+def test_city_checks_see_repeated_rows_that_the_mart_counts_once(spark, two_cities, land, out):
+    land(area_boundaries=[area("060750000001")], places=[place("here", north_of(DOWNTOWN, 900))])
+
+    assert [row.gyms_within_1_mile for row in city_mart_build(spark, two_cities, out).collect()] == [1]
+    failed = Table(spark, out, "city_check_report").read().where("NOT passed").collect()
+    assert sorted(row.model for row in failed) == ["boundaries", "demand", "gyms", "mart", "places"]
+    with pytest.raises(ChecksFailed):
+        city_mart_build(spark, two_cities, out, strict=True)
+    assert Table(spark, out, "city_mart").version == 1
+
+
+def test_market_build_resumes_whatever_was_built_in_between(spark, two_cities, land, out):
     with stop_at("market_marts", write=2), pytest.raises(Stopped):
         markets.market_marts_build(spark, two_cities, out)
+    markets.market_marts_build(spark, two_cities, out, market_ids=[2])
     land(places=[place("new here"), place("new there", (10, 10))])
 
     assert gym_counts(markets.market_marts_build(spark, two_cities, out)) == {1: 1, 2: 2}
+    assert Table(spark, out, "market_marts").manifest().notes == {"done_up_to": {}}
 
 
 def test_rebuilding_a_market_replaces_only_its_rows_even_with_none(
@@ -153,19 +177,31 @@ def test_refresh_survives_a_stop_and_writes_only_what_changed(spark, two_cities,
             revision(2, "320030000001", "2024-05-01", residents=None),
         ],
     )
-    with stop_at("current_mart"), pytest.raises(Stopped):
+    with stop_at("national_mart"), pytest.raises(Stopped):
         mart_incremental_refresh(spark, two_cities, out)
     refreshed = mart_incremental_refresh(spark, two_cities, out)
 
     assert_same_rows(refreshed, run_sql(statement("mart_incremental_refresh"), two_cities))
-    table = Table(spark, out, "current_mart")
-    unchanged, changed = (rows_in_file_order(f"{table.path}/{p}") for p in table.manifest().patches)
-    assert unchanged == []
+    table = Table(spark, out, "national_mart")
+    (changed,) = (rows_in_file_order(f"{table.path}/{p}") for p in table.manifest().patches)
     assert sorted(row[AREA_ID] for row in changed) == [
         "320030000001", "990010000001", "990010000002"
     ]
 
 
+def test_a_refresh_keeps_the_mart_s_rules_and_is_free_when_nothing_is_new(spark, two_cities, land, out):
+    national_mart(spark, two_cities, out, Rules(cohort_weight=Decimal("1.00"), walk_m=950.5))
+    for update_id, updated, cohort in (7, "2024-05-01", 800), (3, "2024-06-01", 1000):
+        land(demographic_updates=[revision(update_id, "060750000001", updated, cohort=cohort)])
+        mart_incremental_refresh(spark, two_cities, out)
+
+    served = keyed(mart_geojson_extract(spark, two_cities, out), AREA_ID)["060750000001"]
+    assert (served["opportunity_score"], served["vertices"]) == (1.5 * (1000 + 27 + 270), 5)
+    with recorded_plans() as writes:
+        mart_incremental_refresh(spark, two_cities, out)
+    assert writes == []
+
+
 def test_the_refreshed_mart_is_empty_exactly_while_there_is_no_gym(spark, land, out):
     land(**area_tables(area("060750000001")), places=[place("only")])
     for line, areas in [(change(1, 1, "only"), 0), (change(2, 2, place("next")), 1)]:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from walkshed.config import CITY, RULES, Region, Rules
+from walkshed.config import AREA_ID, CITY, PLACE_ID, RULES, Region, Rules
 from walkshed.operators.checks import ChecksFailed
+from walkshed.operators.concurrency import materialize_while, side_by_side
 from walkshed.operators.frames import result, union_all
 from walkshed.plans.models.expectations import LAYERS, MODELS, declared_checks
-from walkshed.plans.models.mart import MART_COLUMNS, mart_with_boundaries
-from walkshed.plans.models.staging import Models
+from walkshed.plans.models.mart import MART_COLUMNS, build_mart, index_gyms, mart_with_boundaries
+from walkshed.plans.models.staging import CODE_COLUMNS, Models, score_demand, select_gyms
 from walkshed.plans.models.views import publish
 from walkshed.plans.quality.suite import check_models, failed_models
 from walkshed.sources.scratch import materialize, output_folder
@@ -18,10 +22,22 @@ from walkshed.sources.table import Table
 CITY_MART = "city_mart"
 
 
-def store_city_mart(models: Models, output_dir: str) -> Table:
-    """Replace the stored mart, noting which region it is of."""
-    table = Table(models.spark, output_dir, CITY_MART)
-    return table.replace(mart_with_boundaries(models), region=str(models.region))
+def store_city_mart(models: Models, output_dir: str, mart: DataFrame | None = None) -> Table:
+    """Replace the stored mart, by default with the models' own, noting which region it is of."""
+    mart = mart_with_boundaries(models) if mart is None else mart
+    return Table(models.spark, output_dir, CITY_MART).replace(mart, region=str(models.region))
+
+
+def _with_repeats(models: Models) -> dict[str, DataFrame]:
+    """The five upstream models with repeated source rows kept. Each source is read once."""
+    models, staging = replace(models, keep_repeats=True), LAYERS[0]
+    stores = (partial(materialize, getattr(models, name)) for name in staging)
+    built = dict(zip(staging, side_by_side(models.spark, *stores)))
+    boundaries = built["boundaries"].drop(*CODE_COLUMNS)
+    return built | {
+        "gyms": select_gyms(built["places"], models.rules),
+        "demand": score_demand(boundaries, built["demographics"], models.rules),
+    }
 
 
 def city_mart_build(
@@ -35,18 +51,27 @@ def city_mart_build(
     """Build one city's six models, store its mart and check them all.
 
     The five upstream models become views, the mart replaces the table ``city_mart`` and the checks
-    replace ``city_check_report``. Gyms outside the region's box are invisible.
+    replace ``city_check_report``. Gyms outside the region's box are invisible. Repeated source rows
+    count once in the views and the mart, but the checks see them.
 
     A failed check is only reported, unless ``strict``: then the models that depend on it are
     skipped, which leaves the earlier mart in place, and ``ChecksFailed`` is raised.
     """
     output_dir = output_folder(spark, output_dir)
     models, checks = Models(spark, source_dir, region, rules), declared_checks(rules)
+    upstream = _with_repeats(models)
 
     def build(name: str) -> DataFrame:
-        if name == "mart":
-            return publish(name, store_city_mart(models, output_dir).read())
-        return publish(name, getattr(models, name))
+        """Publish a model, and return it in the form that is checked."""
+        if name in upstream:
+            publish(name, getattr(models, name))
+            return upstream[name]
+        areas, gyms = materialize_while(
+            upstream["demand"].dropDuplicates([AREA_ID]),
+            lambda: index_gyms(upstream["gyms"].dropDuplicates([PLACE_ID]), rules),
+        )
+        mart = store_city_mart(models, output_dir, build_mart(areas, gyms, rules)).read()
+        return publish(name, mart).join(upstream["boundaries"].select(AREA_ID), AREA_ID)
 
     reports, failed, skipped = [], set(), set()
     for layer in LAYERS:

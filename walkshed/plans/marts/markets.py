@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from walkshed.functions.sphere import POINT
 from walkshed.operators.concurrency import materialize_while, side_by_side
 from walkshed.operators.containment import points_in_boxes
 from walkshed.operators.frames import result
+from walkshed.operators.point_index import PointIndex
 from walkshed.plans.models.mart import METERS, build_mart, index_gyms
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import materialize, output_folder
@@ -22,10 +22,6 @@ from walkshed.sources.table import Table
 MARKET = "market_id"
 MARKET_MARTS = "market_marts"
 
-# A build commits in waves, so that a stop loses only one of them.
-MARKETS_PER_WAVE = 5000
-MAX_WAVES = 8
-
 
 def chosen_markets(models: Models, market_ids: Sequence[int] | None = None) -> DataFrame:
     """The markets with these ids, or all."""
@@ -49,32 +45,37 @@ def market_marts_build(
     output_dir: str | None = None,
     market_ids: Sequence[int] | None = None,
     rules: Rules = RULES,
+    batches: int = 2,
 ) -> DataFrame:
     """Build the mart of all or of chosen markets, each from its own county and box.
 
-    Only the built markets' rows in the table ``market_marts`` are replaced. Progress is saved with
-    the rows, so the same call after a stop goes on with the markets that were not finished.
+    Only the built markets' rows in the table ``market_marts`` are replaced. The markets are built
+    in order of id and in so many ``batches``, each committed together with how far its selection
+    has come. The same call after a stop goes on from there, whatever was built in between.
     """
+    if batches < 1:
+        raise ValueError("there must be at least one batch")
     table = Table(spark, output_folder(spark, output_dir), MARKET_MARTS)
     models = Models(spark, source_dir, rules=rules)
-    selection = None if market_ids is None else sorted(market_ids)
-    markets = pending = chosen_markets(models, selection)
-    stopped = table.manifest().notes.get("unfinished") if table.exists() else None
-    if stopped and stopped["selection"] == selection:
-        pending = pending.where(F.col(MARKET) > stopped["done_up_to"])
-
-    for last in [*_wave_ends(pending), None]:
-        if last is None:
-            wave, progress = pending, None
-        else:
-            wave = pending.where(F.col(MARKET) <= last)
-            pending = pending.where(F.col(MARKET) > last)
-            progress = {"selection": selection, "done_up_to": last}
-        cleared = wave.select(MARKET)
-        if last is None and selection is None and table.exists():
+    selection = "all" if market_ids is None else ",".join(map(str, sorted(market_ids)))
+    markets = pending = chosen_markets(models, market_ids)
+    stopped = table.manifest().notes.get("done_up_to", {}) if table.exists() else {}
+    if (done := stopped.pop(selection, None)) is not None:
+        pending = markets.where(F.col(MARKET) > done)
+    (areas, gyms), ends = side_by_side(
+        spark, lambda: _market_inputs(pending, models), lambda: _batch_ends(pending, batches)
+    )
+
+    for after, last in zip([None, *ends], [*ends, None]):
+        outside = (F.col(MARKET) <= F.lit(after)) | (F.col(MARKET) > F.lit(last))
+        in_batch = ~outside.eqNullSafe(True)
+        cleared = pending.where(in_batch).select(MARKET)
+        if last is None and market_ids is None and table.exists():
             retired = table.read().select(MARKET).distinct().join(markets, MARKET, "left_anti")
             cleared = cleared.union(retired)
-        table.upsert(market_marts(wave, models), [MARKET], clear=cleared, unfinished=progress)
+        marts = build_mart(areas.where(in_batch), gyms.restricted_to(gyms.targets.where(in_batch)), rules)
+        progress = stopped if last is None else stopped | {selection: last}
+        table.upsert(marts, [MARKET], clear=cleared, done_up_to=progress)
 
     return result(
         table.read(),
@@ -94,21 +95,22 @@ def market_marts_build(
 
 def market_marts(markets: DataFrame, models: Models) -> DataFrame:
     """The marts of the given markets."""
+    return build_mart(*_market_inputs(markets, models), models.rules)
+
+
+def _market_inputs(markets: DataFrame, models: Models) -> tuple[DataFrame, PointIndex]:
+    """The stored areas and the indexed gyms of each market, from one pass over the sources."""
     counties = markets.select("state", "county").distinct()
-    areas, gyms = materialize_while(
+    return materialize_while(
         in_county_of(markets, models.in_counties(counties).areas),
         lambda: index_gyms(in_box_of(markets, models.gyms), models.rules, by=[MARKET]),
     )
-    return build_mart(areas, gyms, models.rules)
 
 
-def _wave_ends(markets: DataFrame) -> list[int]:
-    """The last market id of each wave but the final one."""
-    waves = min(math.ceil(markets.count() / MARKETS_PER_WAVE), MAX_WAVES)
-    if waves <= 1:
-        return []
-    shares = [wave / waves for wave in range(1, waves)]
-    return sorted(set(markets.agg(F.percentile_approx(MARKET, shares)).first()[0]))
+def _batch_ends(markets: DataFrame, batches: int) -> list[int]:
+    """The last market id of each batch but the final one."""
+    shares = [batch / batches for batch in range(1, batches + 1)]
+    return sorted(set(markets.agg(F.percentile_approx(MARKET, shares)).first()[0] or []))[:-1]
 
 
 def market_edge_effects(spark: SparkSession, source_dir: str) -> DataFrame:
