@@ -15,7 +15,14 @@ from walkshed.operators.nearest import nearest_list, with_nearest
 from walkshed.operators.ordered import running_total
 from walkshed.operators.point_index import PointIndex
 from walkshed.operators.radius import pairs_in_reach
-from walkshed.plans.models.mart import METERS, MILES, NEAREST_GYM, index_gyms, with_gym_access
+from walkshed.plans.models.mart import (
+    METERS,
+    MILES,
+    NEAREST_GYM,
+    index_gyms,
+    with_gym_access,
+    with_nearest_gym,
+)
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
@@ -59,7 +66,7 @@ def nearest_gym(spark: SparkSession, source_dir: str) -> DataFrame:
     areas, gyms = materialize_while(
         models.residents.select(AREA_ID, *POINT), lambda: index_gyms(models.gyms)
     )
-    return with_gym_access(areas, gyms).select(AREA_ID, *NEAREST_GYM.values(), METERS, MILES)
+    return with_nearest_gym(areas, gyms).select(AREA_ID, *NEAREST_GYM.values(), METERS, MILES)
 
 
 def nearest_gyms_list(

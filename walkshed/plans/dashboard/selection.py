@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkshed.config import AREA_ID, DEFAULT_FILTERS, HIGH_OPPORTUNITY, MEDIUM_OPPORTUNITY, Filters
 from walkshed.functions.scoring import WALKABLE
+from walkshed.operators.concurrency import materialize_while
 from walkshed.operators.frames import result, top_per_key
 from walkshed.operators.ordered import with_rank
 from walkshed.plans.marts.markets import MARKET, chosen_markets, market_marts
-from walkshed.plans.models.mart import MILES, best_first, mart_of
+from walkshed.plans.models.mart import (
+    MILES,
+    best_first,
+    build_mart,
+    index_gyms,
+    mart_of,
+    with_nearest_gym,
+)
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import materialize
 
@@ -50,6 +60,21 @@ def shown_areas(models: Models, filters: Filters, distances: bool = False) -> Da
     return mart_for(models, filters, distances).where(is_shown(filters))
 
 
+def shortlist(models: Models, filters: Filters, count: int | None = None) -> DataFrame:
+    """The shown areas with their distances, or at least the best ``count`` of them.
+
+    No score depends on the nearest gym, so it is searched only for the areas that are left.
+    """
+    if models.mart_table:
+        return shown_areas(models, filters)
+    areas, gyms = materialize_while(models.areas, lambda: index_gyms(models.gyms, models.rules))
+    left = build_mart(areas, gyms.for_totals(), models.rules)
+    left = left.where(is_shown(replace(filters, max_miles=None)))
+    if count is not None and filters.max_miles is None:
+        left = left.orderBy(*best_first()).limit(count)
+    return with_nearest_gym(materialize(left), gyms).where(is_shown(filters))
+
+
 def filter_choices(mart: DataFrame) -> DataFrame:
     """The tiers present, each with the greatest population and distance of the whole mart."""
     return mart.agg(
@@ -81,7 +106,7 @@ def filtered_ranking(
     mart_table: str | None = None,
 ) -> DataFrame:
     """Rank all areas that pass an analyst's filters, best opportunity first."""
-    shown = shown_areas(Models(spark, source_dir, mart_table=mart_table), filters, distances=True)
+    shown = shortlist(Models(spark, source_dir, mart_table=mart_table), filters)
     ranked = with_rank(materialize(shown.select(*RANKING_COLUMNS)), [], best_first(), "score_rank")
     return result(ranked, "score_rank", *RANKING_COLUMNS)
 
@@ -95,7 +120,7 @@ def top_opportunities(
 ) -> DataFrame:
     """Name the areas that are the best sites for a new gym."""
     models = Models(spark, source_dir, mart_table=mart_table)
-    return best_areas(shown_areas(models, filters, distances=True), count)
+    return best_areas(shortlist(models, filters, count), count)
 
 
 def market_top_opportunities(

@@ -13,7 +13,7 @@ from walkshed.functions.scoring import REACHABLE, WALKABLE
 from walkshed.operators.concurrency import materialize_while
 from walkshed.operators.nearest import with_nearest
 from walkshed.operators.point_index import PointIndex
-from walkshed.operators.radius import Within, with_totals
+from walkshed.operators.radius import Totals, Within, with_totals
 from walkshed.plans.models.staging import DEMAND_COLUMNS, Models, with_geography
 from walkshed.sources.table import Table
 
@@ -65,8 +65,13 @@ def with_gym_access(areas: DataFrame, gyms: PointIndex, rules: Rules = RULES) ->
     """Add the gym counts to stored areas, and the nearest gym if the index is made for that."""
     if not gyms.details:
         return with_totals(areas, gyms, gym_counts(rules))
+    return with_nearest_gym(areas, gyms, gym_counts(rules))
+
+
+def with_nearest_gym(areas: DataFrame, gyms: PointIndex, totals: Totals | None = None) -> DataFrame:
+    """Add the nearest gym and its distance to stored areas, and any ``totals`` on the way."""
     return (
-        with_nearest(areas, gyms, gym_counts(rules))
+        with_nearest(areas, gyms, totals)
         .withColumnsRenamed({**NEAREST_GYM, "distance_meters": METERS})
         .withColumn(MILES, scoring.miles(METERS))
     )
