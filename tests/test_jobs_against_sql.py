@@ -14,6 +14,7 @@ ROWS_WHEN_EMPTY = {
     "colour_domains": 4,
     "feed_freshness": 3,
     "census_column_profile": 57,
+    "model_catalog_publish": 71,
 }
 
 

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import json
 import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
-from decimal import Decimal
 from pathlib import Path
 from typing import Any
 
@@ -20,17 +18,26 @@ from walkshed.config import Box, Rules
 from walkshed.jobs import JOBS, SUBJECTS, Job
 from walkshed.operators.checks import ChecksFailed
 from walkshed.session import get_session
+from walkshed.sources.reader import OTHER_TABLES
+from walkshed.sources.schemas import SCHEMAS
 from walkshed.sources.scratch import scratch_scope
 from walkshed.sources.table import Table
 
 
 def _rules_file(path: str) -> Rules:
     try:
-        return Rules.from_settings(json.loads(Path(path).read_text(), parse_float=Decimal))
+        return Rules.from_json(Path(path).read_text())
     except (OSError, TypeError, ValueError) as problem:
         raise argparse.ArgumentTypeError(str(problem)) from problem
 
 
+def _table_location(text: str) -> tuple[str, str]:
+    table, _, location = text.partition("=")
+    if table not in SCHEMAS or not location:
+        raise argparse.ArgumentTypeError(f"expected TABLE=LOCATION with one of {', '.join(SCHEMAS)}")
+    return table, location
+
+
 # Job parameters that one option sets.
 _OPTIONS: dict[str, dict[str, Any]] = {
     "rules": dict(type=_rules_file, metavar="FILE", help="JSON file of scoring rules to change"),
@@ -46,6 +53,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "as_of": dict(type=datetime.fromisoformat, required=True, help="the moment, in UTC"),
     "retention_days": dict(type=int, metavar="DAYS", help="how long revisions are kept"),
     "days": dict(nargs="+", type=date.fromisoformat, metavar="DAY", help="days to check"),
+    "first_day": dict(type=date.fromisoformat, metavar="DAY", help="first daily run to fill in"),
+    "last_day": dict(type=date.fromisoformat, metavar="DAY", help="last daily run to fill in"),
+    "batches": dict(type=int, metavar="N", help="in how many steps to commit the markets"),
+    "zooms": dict(nargs="+", type=int, metavar="LEVEL", help="zoom levels of the tiles"),
+    "database": dict(help="catalog database in which to name the published models"),
 }
 # Job parameters with several fields. Each option changes one field of the job's default.
 _FIELD_OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
@@ -111,6 +123,14 @@ def build_parser() -> argparse.ArgumentParser:
             argument_default=argparse.SUPPRESS,
         )
         command.add_argument("--source", required=True, help="source folder, or catalog:DATABASE")
+        command.add_argument(
+            "--table",
+            dest="tables",
+            action="append",
+            type=_table_location,
+            metavar="TABLE=LOCATION",
+            help="a path or catalog:NAME for one source table that lies elsewhere",
+        )
         command.add_argument(
             "--output",
             dest="output_dir",
@@ -159,7 +179,8 @@ def _parameters(job: Job) -> dict[str, Any]:
 
 def _run(spark: SparkSession, options: dict[str, Any]) -> None:
     job = JOBS[options["command"]]
-    rows = job(spark, options["source"], **job_arguments(job, options))
+    sources = {OTHER_TABLES: options["source"], **dict(options.get("tables", []))}
+    rows = job(spark, sources, **job_arguments(job, options))
     if "output_dir" in options:
         rows = Table(spark, f"{options['output_dir']}/results", job.__name__).replace(rows).read()
     rows.show(options["show"])

@@ -7,13 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from walkshed.plans.access import distances, gyms, supply
-from walkshed.plans.dashboard import export, layers, selection, summaries
+from walkshed.plans.dashboard import export, layers, selection, summaries, tiles
 from walkshed.plans.dashboard.refresh import city_dashboard_refresh
-from walkshed.plans.geometry import assignment, boundaries, outlines
+from walkshed.plans.geometry import assignment, boundaries, outlines, overlaps
 from walkshed.plans.learning import gym_names, income, segments, weights
-from walkshed.plans.loads import demographics, places, retention, uploads
-from walkshed.plans.marts import city, gated, markets, national, refresh
-from walkshed.plans.models import views
+from walkshed.plans.loads import demographics, places, retention, uploads, warehouse
+from walkshed.plans.marts import changes, city, gated, history, markets, national, refresh
+from walkshed.plans.models import catalog, views
 from walkshed.plans.quality import audits, feeds, suite
 from walkshed.plans.siting import groups, sites, what_if
 from walkshed.streaming import place_changes, revisions
@@ -27,6 +27,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         views.demographics_staging,
         views.gym_directory,
         views.demand_metrics,
+        catalog.model_catalog_publish,
     ),
     "Marts": (
         city.city_mart_build,
@@ -37,7 +38,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         markets.market_edge_effects,
         gated.gated_market_build,
         refresh.mart_incremental_refresh,
-        refresh.mart_change_report,
+        changes.mart_change_report,
+        history.mart_history_backfill,
     ),
     "Dashboard": (
         city_dashboard_refresh,
@@ -54,6 +56,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         layers.area_labels,
         layers.gym_markers,
         layers.place_density_grid,
+        tiles.map_tile_export,
         export.opportunity_csv_export,
     ),
     "Access": (
@@ -67,6 +70,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         supply.facility_access,
         supply.shared_supply_access,
         supply.walkable_area_share,
+        supply.gym_trade_areas,
         supply.approx_reachable_gyms,
         gyms.gym_catchments,
         gyms.gym_competition,
@@ -76,6 +80,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         boundaries.area_centroids,
         boundaries.oversized_areas,
         boundaries.boundary_self_crossings,
+        overlaps.boundary_overlaps,
         outlines.area_outlines,
         outlines.simplified_outlines,
         outlines.county_outlines_dissolve,
@@ -104,6 +109,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         uploads.manual_upload_load,
         uploads.correction_review,
         retention.retention_purge,
+        warehouse.load_warehouse_export,
     ),
     "Streams": (
         place_changes.stream_feed_landing,
