@@ -112,6 +112,23 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
     return extract_main_text(pages).selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
+REPORTS = {
+    report.__name__: report
+    for report in (
+        archived_pages,
+        page_texts,
+        quality_verdicts,
+        toxicity_scores,
+        language_model_scores,
+        near_duplicate_components,
+        repeated_bytes,
+        benchmark_overlap,
+        token_digests,
+        shard_manifest,
+    )
+}
+
+
 def _documents(spark: SparkSession, source: str) -> DataFrame:
     return Sources(spark, source).read_all_columns("documents").select("doc_id", "text")
 
