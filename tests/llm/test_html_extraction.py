@@ -22,19 +22,28 @@ from walkshed.llm.page_layouts import MAIN_TEXT_MARK, training_pages
 A, B, C, OTHER, MORE = (prose(n, 25 + 9 * (n % 3)).replace("\n", " ") for n in range(5))
 MENU = '<a href="/">Home</a> <a href="/news">News</a> <a href="/about">About us</a>'
 LAYOUTS = {
-    "semantic": f"""<header><p>A site for all</p><nav>{MENU}</nav></header><main><article><h1>Title</h1>
-        <p>{A}<aside><p>{OTHER}</aside><p>{B}<p>{C}</article><section id=comments><h2>2 comments</h2>
-        <article><p>{OTHER} {MORE}</article><article><p>{MORE}</article></section></main><footer>{OTHER}""",
-    "named": f"""<div class="cookieBanner">{OTHER}</div><div id=nav>{MENU}</div><div class="page has-sidebar">
-        <div class="post-body"><h1>Title</h1><p>{A}</p><div class="ad-slot">{MORE}</div><p>{B}</p><p>{C}</p>
-        </div><div class=sidebar><p>{OTHER}</p></div></div><div class=site-footer><p>{MORE}</p></div>""",
-    "nameless": f"""<div class=x1>{MENU}</div><div class=x2><div class=x3><h1>Title</h1><div>{A}</div>
-        <div>{B}</div><div>{C}</div></div><div class=x4><h3>More</h3><ul><li><a href=1>One more story</a>
-        <li><a href=2>And another</a></ul></div></div><div class=x5>© 2025 Example. {MENU}</div>""",
-    "table": f"""<table><tr><td>{MENU}<td><h1>Title</h1><p>{A}<p>{B}<p>{C}<td><form><p>Join our list.
+    "semantic": f"""
+        <header><p>A site for all</p><nav>{MENU}</nav></header><main>
+        <article><h1>Title</h1><p>{A}<aside><p>{OTHER}</aside><p>{B}<p>{C}</article>
+        <section id=comments><h2>2 comments</h2><article><p>{OTHER} {MORE}</article>
+        <article><p>{MORE}</article></section></main><footer>{OTHER}""",
+    "named": f"""
+        <div class="cookieBanner">{OTHER}</div><div id=nav>{MENU}</div>
+        <div class="page has-sidebar"><div class="post-body"><h1>Title</h1><p>{A}</p>
+        <div class="ad-slot">{MORE}</div><p>{B}</p><p>{C}</p></div>
+        <div class=sidebar><p>{OTHER}</p></div></div><div class=site-footer><p>{MORE}</p></div>""",
+    "nameless": f"""
+        <div class=x1>{MENU}</div><div class=x2>
+        <div class=x3><h1>Title</h1><div>{A}</div><div>{B}</div><div>{C}</div></div>
+        <div class=x4><h3>More</h3><ul><li><a href=1>One more story</a><li><a href=2>And another</a>
+        </ul></div></div><div class=x5>© 2025 Example. {MENU}</div>""",
+    "table": f"""
+        <table><tr><td>{MENU}<td><h1>Title</h1><p>{A}<p>{B}<p>{C}<td><form><p>Join our list.
         <input name=mail><button>Go</button></form></table><p>Copyright Example""",
-    "list": f"""<nav>{MENU}</nav><article><header><h1>Title</h1></header><p>{A}</p><ul><li>{B}</li></ul>
-        <blockquote>{C}</blockquote><div class="comments"><p>{OTHER}</p><p>{MORE}</p></div></article>""",
+    "list": f"""
+        <nav>{MENU}</nav><article><header><h1>Title</h1></header>
+        <p>{A}</p><ul><li>{B}</li></ul><blockquote>{C}</blockquote>
+        <div class="comments"><p>{OTHER}</p><p>{MORE}</p></div></article>""",
 }
 
 
@@ -63,7 +72,9 @@ def test_trees_learn_an_interaction_of_features():
 def test_decoding_finds_the_best_choice_in_which_no_node_lacks_its_parent():
     draw = random.Random(0)
     for _ in range(100):
-        parents, scores = [draw.randrange(-1, n) for n in range(7)], [draw.gauss() for _ in range(7)]
+        parents, scores = [draw.randrange(-1, n) for n in range(7)], [
+            draw.gauss() for _ in range(7)
+        ]
         choices = itertools.product([False, True], repeat=7)
         allowed = (c for c in choices if all(p < 0 or c[p] for p in itertools.compress(parents, c)))
         best = max(allowed, key=lambda choice: sum(itertools.compress(scores, choice)))
@@ -72,14 +83,20 @@ def test_decoding_finds_the_best_choice_in_which_no_node_lacks_its_parent():
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_hand_written_layouts(layout):
-    assert main_texts(pa.array([LAYOUTS[layout]]), default_extractor()) == [[f"Title\n\n{A}\n\n{B}\n\n{C}"]]
+    assert main_texts(pa.array([LAYOUTS[layout]]), default_extractor()) == [
+        [f"Title\n\n{A}\n\n{B}\n\n{C}"]
+    ]
 
 
 def test_accuracy_on_layouts_that_were_not_trained_on():
     pages, shared, total = training_pages(200, seed=1), 0, 0
     for page, text in zip(pages, main_texts(pa.array(pages), default_extractor())[0]):
         forest, found = Forest([page]), set(text.split("\n\n"))
-        main = {t for t, up in zip(forest.texts, forest.parents) if MAIN_TEXT_MARK in forest.openings[up]}
+        main = {
+            t
+            for t, up in zip(forest.texts, forest.parents)
+            if MAIN_TEXT_MARK in forest.openings[up]
+        }
         shared += 2 * len("".join(found & main))
         total += len("".join(found)) + len("".join(main))
     assert shared / total > 0.98
@@ -87,7 +104,15 @@ def test_accuracy_on_layouts_that_were_not_trained_on():
 
 def test_odd_pages_on_spark(spark):
     long = [prose(n, 25) for n in range(2000)]
-    pages = [None, "", f"<nav>{MENU}</nav>", f"{'<div>' * 3000}<article><p>{A}", f"<article><p>{'<p>'.join(long)}"]
+    pages = [
+        None,
+        "",
+        f"<nav>{MENU}</nav>",
+        f"{'<div>' * 3000}<article><p>{A}",
+        f"<article><p>{'<p>'.join(long)}",
+    ]
     rows = with_clashing_columns(frame(spark, enumerate(pages * 2), "row int, html string"), "text")
 
-    assert [row.text for row in in_order(extract_main_text(rows))] == ["", "", "", A, "\n\n".join(long)] * 2
+    assert [row.text for row in in_order(extract_main_text(rows))] == [
+        "", "", "", A, "\n\n".join(long)
+    ] * 2

@@ -14,14 +14,14 @@ _PENALTY = 2.0
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees, one per row. Node 1 is the root, and node n has children 2n, 2n + 1."""
+    """Complete binary trees, one per row. Node 1 is the root; node n has children 2n, 2n + 1."""
 
     features: np.ndarray
     thresholds: np.ndarray
     leaves: np.ndarray
 
     def log_odds(self, values: np.ndarray) -> np.ndarray:
-        """The log-odds of the positive class. ``values`` has a row per feature, a column per case."""
+        """The log-odds of each case. ``values`` has a row per feature and a column per case."""
         by_case = np.ascontiguousarray(values.T).ravel()
         cases = np.arange(0, len(by_case), len(values))
         total, width = np.zeros(len(cases)), self.leaves.shape[1]
@@ -36,7 +36,7 @@ class BoostedTrees:
 def fit_boosted_trees(
     values: np.ndarray,
     labels: np.ndarray,
-    trees: int = 70,
+    trees: int = 100,
     depth: int = 6,
     rate: float = 0.35,
     cases_per_tree: int = 4000,
@@ -73,7 +73,8 @@ def _grow(bins: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: i
     for width in 2 ** np.arange(depth):
         at, shape = (cells + (nodes - width) * len(bins) * _BINS).ravel(), (width, len(bins), _BINS)
         slope, curvature = (
-            np.bincount(at, np.tile(weights, len(bins)), np.prod(shape)).reshape(shape).cumsum(axis=2)
+            np.bincount(at, np.tile(weights, len(bins)), np.prod(shape)).reshape(shape)
+            .cumsum(axis=2)
             for weights in (slopes, curvatures)
         )
         gains = slope**2 / (curvature + _PENALTY)

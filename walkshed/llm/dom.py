@@ -29,15 +29,19 @@ NAME_GROUPS = {
     "named_header": "header masthead topbar logo branding hdr",
     "named_footer": "footer copyright colophon legal contentinfo foot ftr",
     "named_sidebar": "sidebar side aside widget widgets rail complementary",
-    "named_advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo",
-    "named_notice": "cookie cookies consent gdpr notice alert banner popup modal newsletter subscribe signup",
+    "named_advert": """ad ads advert adverts advertisement advertising adsbygoogle
+        sponsor sponsored promo""",
+    "named_notice": """cookie cookies consent gdpr notice alert banner popup modal
+        newsletter subscribe signup""",
     "named_comment": "comment comments reply replies discussion respond responses feedback",
     "named_links": "related share sharing social tags recommended popular trending teaser more",
 }
 TRAITS = {name: 1 << bit for bit, name in enumerate(["text", *TAG_GROUPS, *NAME_GROUPS])}
 
 _TAG_TRAITS = {tag: TRAITS[group] for group, tags in TAG_GROUPS.items() for tag in tags.split()}
-_NAME_TRAITS = {word: TRAITS[group] for group, words in NAME_GROUPS.items() for word in words.split()}
+_NAME_TRAITS = {
+    word: TRAITS[group] for group, words in NAME_GROUPS.items() for word in words.split()
+}
 # The classes of elements that the HTML standard defines, as far as they matter here.
 _BLOCKS = {*_TAG_TRAITS, *"div section center details summary hgroup legend search".split()}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -88,7 +92,9 @@ class Forest:
         for page in pages:
             _PageParser(self).parse((page or "").removeprefix("\N{BYTE ORDER MARK}"))
 
-    def add(self, parent: int, traits: int, opening: str = "", text: str = "", links: int = 0) -> int:
+    def add(
+        self, parent: int, traits: int, opening: str = "", text: str = "", links: int = 0
+    ) -> int:
         """Append a node without children, and return its number. A root has parent -1."""
         self.parents.append(parent)
         self.depths.append(self.depths[parent] + 1 if parent >= 0 else 0)
@@ -103,7 +109,9 @@ class Forest:
     def meaning(self, attributes: str) -> tuple[int, bool]:
         """The traits that an element's attributes name, and whether they hide it."""
         if attributes not in self.meanings:
-            values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+            values = {
+                name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)
+            }
             names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
             traits = sum({_NAME_TRAITS.get(word.lower(), 0) for word in _NAME_WORD.findall(names)})
             hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
@@ -177,7 +185,9 @@ class _PageParser:
         hidden = hidden or outer.hidden or tag in _UNSHOWN
         if tag not in _BLOCKS:
             linked = outer.linked or (tag == "a" and "href" in attributes.lower())
-            opened = _Open(tag, outer.node, outer.block, outer.inline_traits | traits, linked, hidden)
+            opened = _Open(
+                tag, outer.node, outer.block, outer.inline_traits | traits, linked, hidden
+            )
         elif hidden:
             opened = _Open(tag, outer.node, len(self.stack), hidden=True)
         else:

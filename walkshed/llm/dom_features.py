@@ -65,9 +65,8 @@ class Tree:
 
     def best(self, values: np.ndarray) -> np.ndarray:
         """Marks the last node of each page that has the page's greatest value."""
-        marked = np.zeros(len(values), bool)
-        marked[np.maximum.reduceat(values.astype(int) << 32 | self.nodes, self.roots) % 2**32] = True
-        return marked
+        winners = np.maximum.reduceat(values.astype(int) << 32 | self.nodes, self.roots) % 2**32
+        return self.nodes == winners[self.pages]
 
 
 def node_features(forest: Forest, tree: Tree) -> np.ndarray:
@@ -102,8 +101,10 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     set_apart |= has("named_sidebar", "named_footer") & ~has("named_content")
     set_apart &= tree.below(has("title", "main")) == 0
     weight = np.where(tree.along(set_apart) > 0, own_prose // 20, own_prose)
-    holder = tree.above[tree.above]
-    core = tree.best(np.bincount(np.where(size[tree.above] == 2, holder, tree.above), weight, len(own)))
+    holder = np.where(runs == 1, tree.above, tree.nodes)
+    while (holder != holder[holder]).any():
+        holder = holder[holder]
+    core = tree.best(np.bincount(holder, weight, len(own)))
     place = [
         np.array(forest.depths),
         tree.before(own_prose) / page_prose,
@@ -126,6 +127,8 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     siblings = [
         np.bincount(tree.above)[tree.above],
         counts[twins],
+        tree.along(np.isin(twins, twins[core])),
+        tree.along(np.isin(twins, twins[tree.above[has("title")]])),
         paragraphs,
         paragraphs[tree.above],
         chars / (chars[tree.above] + 1),

@@ -64,7 +64,7 @@ def main_texts(pages: pa.Array, model: BoostedTrees) -> Columns:
 
 
 def consistent_choice(parents: list[int], scores: list[float]) -> list[bool]:
-    """The nodes of greatest total score among which no node lacks its parent. Parents come first."""
+    """The nodes of greatest total score among which none lacks its parent. Parents come first."""
     worth = list(scores)
     for node in range(len(parents) - 1, -1, -1):
         if parents[node] >= 0 and worth[node] > 0:

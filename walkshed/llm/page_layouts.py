@@ -22,10 +22,11 @@ _SEMANTIC_TAGS = {
     "footer": ["footer"],
     "sidebar": ["aside"],
 }
-_WRAPPERS = "wrapper container page row col inner layout has-sidebar with-ads site-content".split()
+_WRAPPERS = """wrapper container page row col inner layout
+    has-sidebar with-ads no-nav site-content""".split()
 
 
-def training_pages(count: int = 700, seed: int = 0) -> list[str]:
+def training_pages(count: int = 1200, seed: int = 0) -> list[str]:
     """So many pages in which the article's blocks bear ``MAIN_TEXT_MARK``."""
     chance = random.Random(seed)
     lexicon = ["".join(chance.choices(string.ascii_lowercase, k=n % 9 + 2)) for n in range(500)]
@@ -40,18 +41,24 @@ class _Composer:
 
     def page(self) -> str:
         beside = self._some(self._related, self._comments, self._advert, self._form, odds=0.35)
-        column = self._some(self._menu, self._advert, self._notice, odds=0.2) + self._article() + beside
+        column = self._some(self._menu, self._advert, self._notice, odds=0.2)
+        column += self._article() + beside
         if self._often(0.5):
-            column = self._tag("main", column) if self._often(self.semantic) else self._wrapped(column)
+            as_main = self._often(self.semantic)
+            column = self._tag("main", column) if as_main else self._wrapped(column)
         columns = [column, *(self._sidebar() for _ in range(self.chance.choice([0, 0, 1, 1, 2])))]
         self.chance.shuffle(columns)
         if self._often(0.1):
             middle = f"<table><tr>{''.join(self._tag('td', cell) for cell in columns)}</tr></table>"
         else:
             middle = self._wrapped("".join(columns), odds=0.5)
-        top = self._some(self._header, self._menu, odds=0.7) + self._some(self._notice, self._advert)
+        top = self._some(self._header, self._menu, odds=0.7)
+        top += self._some(self._notice, self._advert)
         bottom = self._some(self._footer, odds=0.85) + self._some(self._notice, odds=0.15)
-        body = self._blocks() if self._often(0.04) else self._wrapped(top + middle + bottom, odds=0.4)
+        if self._often(0.04):
+            body = self._blocks()
+        else:
+            body = self._wrapped(top + middle + bottom, odds=0.4)
         return self._tag("form", f"<input>{body}") if self._often(0.03) else body
 
     def _article(self) -> str:
@@ -61,6 +68,10 @@ class _Composer:
         title, body = title if self._often(0.85) else "", self._blocks()
         if self._often(0.08):
             return title + body
+        if self._often(0.08):
+            names = self._names("content")
+            halves = (self._tag("div", half, names) for half in (title + body, self._blocks()))
+            return self._advert().join(halves)
         if self._often(0.35):
             body = self._part("content", body, tag="div")
         if self._often(0.1):
@@ -70,11 +81,14 @@ class _Composer:
 
     def _blocks(self) -> str:
         tag, longest = "div" if self._often(0.12) else "p", self.chance.choice([1, 3, 6, 6, 12])
-        blocks = [self._main(tag, self._prose(1, longest))]
-        for _ in range(self.chance.choice([0, 1, 2, 3, 4, 6, 9, 16])):
-            kinds = [self._subheading, self._list, self._quote, self._table, self._remark, self._inset]
-            blocks.append(self._some(*kinds, odds=0.07) + self._main(tag, self._prose(1, longest)))
-        blocks.append(self._some(self._list, self._quote, self._table, self._remark, odds=0.1))
+        kinds = [self._subheading, self._list, self._quote, self._table, self._remark]
+        box = self.chance.choice([None] * 8 + ["div", "section"])
+        box_names = self.chance.choice(["", ' class="block"', self._names("content")])
+        blocks = []
+        for _ in range(self.chance.choice([1, 2, 3, 4, 5, 7, 10, 17])):
+            block = self._main(tag, self._prose(1, longest)) + self._some(*kinds, odds=0.07)
+            block = self._tag(box, block, box_names) if box else block
+            blocks.append(self._some(self._inset, odds=0.1 * bool(blocks)) + block)
         if len(blocks) > 3 and self._often(0.2):
             cut, section = len(blocks) // 2, self.chance.choice(["section", "div"])
             halves = (self._tag(section, "".join(half)) for half in (blocks[:cut], blocks[cut:]))
@@ -90,17 +104,23 @@ class _Composer:
         return self._main("p", f"{phrase} {self._words(1, 9)}.")
 
     def _list(self) -> str:
-        text = self.chance.choice([lambda: self._words(1, 8), lambda: self._prose(1, 2)])
+        text = self.chance.choice([lambda: self._words(1, 8), lambda: self._prose(1, 5)])
         return self._tag("ul", self._several(lambda: self._main("li", text()), 2, 6))
 
     def _quote(self) -> str:
         if self._often(0.4):
             return self._tag("blockquote", self._main("p", self._prose(1, 3)))
-        return self._main(self.chance.choice(["blockquote", "pre", "figcaption"]), self._prose(1, 3))
+        return self._main(
+            self.chance.choice(["blockquote", "pre", "figcaption"]), self._prose(1, 6)
+        )
 
     def _table(self) -> str:
+        most = self.chance.choice([3, 8, 60])
+
         def row() -> str:
-            return self._tag("tr", self._several(lambda: self._main("td", self._words(1, 5)), 2, 3))
+            return self._tag(
+                "tr", self._several(lambda: self._main("td", self._words(1, most)), 2, 3)
+            )
 
         return self._tag("table", self._several(row, 1, 4))
 
@@ -111,7 +131,8 @@ class _Composer:
         return self.chance.choice([self._related, self._form])()
 
     def _header(self) -> str:
-        logo = self._tag(self.chance.choice(["div", "div", "p", "h1"]), self._link(1, 3))
+        name = self.chance.choice([self._link, self._words])(1, 4)
+        logo = self._tag(self.chance.choice(["div", "p", "h1", "h1", "h2"]), name)
         tagline = self._line(self._prose(1, 1)) if self._often(0.5) else ""
         return self._part("header", logo + tagline + self._some(self._menu, self._form))
 
@@ -125,7 +146,9 @@ class _Composer:
     def _sidebar(self) -> str:
         def widget() -> str:
             prose = self._several(lambda: self._tag("p", self._prose(1, 4)), 1, 2)
-            return self._wrapped(self._caption() + self.chance.choice([prose, self._links(1, 7)]), 0.5)
+            return self._wrapped(
+                self._caption() + self.chance.choice([prose, self._links(1, 7)]), 0.5
+            )
 
         return self._part("sidebar", self._several(widget, 1, 3) + self._some(self._advert))
 
@@ -133,6 +156,8 @@ class _Composer:
         pitch = self.chance.choice([self._prose(1, 3), self._link(2, 9), self._words(2, 9)])
         label = self.chance.choice(["", "", "Advertisement ", "Sponsored: "])
         link = self._link(1, 3) if self._often(1.2 - self.named) else ""
+        if self._often(self.named / 4):
+            return self._part("advert", f"{label}{pitch} {link}", tag="p")
         return self._part("advert", self._line(f"{label}{pitch} {link}"))
 
     def _notice(self) -> str:
@@ -142,7 +167,9 @@ class _Composer:
 
     def _form(self) -> str:
         prompt = self._line(self._prose(0, 2))
-        fields = self._several(lambda: self._line(f"<label>{self._words(1, 3)}</label><input>"), 1, 3)
+        fields = self._several(
+            lambda: self._line(f"<label>{self._words(1, 3)}</label><input>"), 1, 3
+        )
         return self._tag("form", f"{self._caption()}{prompt}{fields}<button>Send</button>")
 
     def _related(self) -> str:
@@ -159,7 +186,8 @@ class _Composer:
         names, plain = self._names("comment") * self._often(0.8), self._often(self.named / 4)
 
         def comment() -> str:
-            author = self.chance.choice([self._link(1, 2), self._words(1, 4)]) + " says:" * self._often(0.3)
+            author = self.chance.choice([self._link(1, 2), self._words(1, 4)])
+            author += " says:" * self._often(0.3)
             text = self._several(lambda: self._tag("p", self._prose(1, 6)), 1, 2)
             reply = self._line('<a href="#">Reply</a>') if self._often(0.4) else ""
             return self._tag(tag, text if plain else self._line(author) + text + reply, names)
@@ -173,7 +201,9 @@ class _Composer:
         if tag is None and role in _SEMANTIC_TAGS and self._often(self.semantic):
             names = self._names(role) * self._often(0.3)
             return self._tag(self.chance.choice(_SEMANTIC_TAGS[role]), inside, names)
-        return self._tag(tag or self.chance.choice(["div", "div", "section"]), inside, self._names(role))
+        return self._tag(
+            tag or self.chance.choice(["div", "div", "section"]), inside, self._names(role)
+        )
 
     def _names(self, role: str) -> str:
         if not self._often(self.named):
