@@ -90,7 +90,9 @@ def basic_counts(text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     triples = [tuple(found[at : at + 3]) for at in range(len(found) - 2)]
     seen = Counter(triples)
-    repeated = {at + step for at, triple in enumerate(triples) if seen[triple] > 1 for step in range(3)}
+    repeated = {
+        at + step for at, triple in enumerate(triples) if seen[triple] > 1 for step in range(3)
+    }
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), len(repeated)
 

@@ -14,8 +14,12 @@ from walkshed.llm.text_statistics import text_statistics
 
 def test_basic_counts():
     draw = random.Random(0)
-    scraps = ["a", "A", "b ", " ", "\n", "\n", "\r", "é#", "<🙂>", "a b a ", " ", "longer-than-eight"]
-    texts = [*ODD_TEXTS, *("".join(draw.choices(scraps, k=draw.randrange(20))) for _ in range(2000))]
+    scraps = [
+        "a", "A", "b ", " ", "\n", "\n", "\r", "é#", "<🙂>", "a b a ", " ", "longer-than-eight"
+    ]
+    texts = [
+        *ODD_TEXTS, *("".join(draw.choices(scraps, k=draw.randrange(20))) for _ in range(2000))
+    ]
 
     for batch in (texts, [None], [" "], ["a"], ["a a a a"]):
         found = zip(*text_statistics(pa.array(batch, pa.string()))[:5])
@@ -32,7 +36,9 @@ def test_accuracies_are_recovered_without_labels():
     model = fit_label_model(*patterns)
 
     assert model.good_share == pytest.approx(0.7, abs=0.02)
-    assert [*model.right_on_good, *model.right_on_junk] == pytest.approx([*on_good, *on_junk], abs=0.03)
+    assert [*model.right_on_good, *model.right_on_junk] == pytest.approx(
+        [*on_good, *on_junk], abs=0.03
+    )
     with pytest.raises(ArithmeticError):
         fit_label_model(*patterns, max_steps=2)
 
@@ -52,4 +58,5 @@ def test_junk_goes_but_one_objection_condemns_nothing(spark):
 
 
 def test_a_corpus_without_junk_loses_nothing(spark):
-    assert judge_quality(documents(spark, [prose(n) for n in range(30)])).where("NOT kept").isEmpty()
+    docs = documents(spark, [prose(n) for n in range(30)])
+    assert judge_quality(docs).where("NOT kept").isEmpty()

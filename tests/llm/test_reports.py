@@ -8,6 +8,7 @@ import corpus_pipeline
 from tests.llm.texts import edited, prose
 from tests.support import assert_same_rows, frame, run_sql
 from walkshed.llm import reports
+from walkshed.llm.__main__ import main
 from walkshed.plain_sql import statement
 
 TABLES = {
@@ -42,10 +43,16 @@ def test_reports_against_plain_sql(spark, sample_dir, name):
 def test_verdicts_agree_with_the_sample_s_labels(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet").withColumnRenamed("quality", "good")
     toxicity = reports.toxicity_scores(spark, sample_dir).join(labels, "doc_id").where("held_out")
-    quality = reports.quality_verdicts(spark, sample_dir).join(labels, "doc_id").where("NOT base_failed")
-
-    caught, spared = toxicity.selectExpr("count_if(predicted + toxic = 2)", "bool_and(predicted <= toxic)").first()
-    assert caught > 0 and spared
+    quality = reports.quality_verdicts(spark, sample_dir).join(labels, "doc_id")
+    quality = quality.where("NOT base_failed")
+
+    caught, missed, wronged = toxicity.selectExpr(
+        *(
+            f"count_if({case})"
+            for case in ("predicted + toxic = 2", "predicted < toxic", "predicted > toxic")
+        )
+    ).first()
+    assert caught > missed and wronged == 0
     assert quality.selectExpr("avg(int(int(kept) = good))").first()[0] > 0.98
 
 
@@ -55,11 +62,18 @@ def test_digests_are_those_of_the_outputs(spark, tmp_path):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    assert tuple(max(reports.repeated_bytes(spark, source).collect())) == (2, 204, 201, 1, digest("é!"))
+    assert tuple(max(reports.repeated_bytes(spark, source).collect())) == (
+        2, 204, 201, 1, digest("é!")
+    )
     tokens = min(reports.token_digests(spark, source).collect())
     assert tuple(tokens) == (1, 2, digest("320 2368"), digest("a</w> cat</w>"))
 
 
+def test_the_command_line_stores_a_report(spark, sample_dir, out):
+    main(["page_texts", "--source", sample_dir, "--output", out], spark)
+    assert spark.read.parquet(out).selectExpr("min(n_chars)").first()[0] > 0
+
+
 def test_the_pipeline_removes_what_was_planted_and_nothing_else(spark, tmp_path):
     passage, question = prose("passage", 60), prose("question", 25)
     clean = {n: prose(n, 150) for n in range(80)} | {80: None, 81: ""}
@@ -76,7 +90,9 @@ def test_the_pipeline_removes_what_was_planted_and_nothing_else(spark, tmp_path)
     source = source_with(
         spark,
         tmp_path,
-        documents=[(n, text, "en", None, len(text or ""), "mine") for n, text in (clean | planted).items()],
+        documents=[
+            (n, text, "en", None, len(text or ""), "mine") for n, text in (clean | planted).items()
+        ],
         labels=[(n, int(n >= 100)) for n in [*range(60), *range(100, 115)]],
         benchmark=[(1, question)],
     )
@@ -84,5 +100,9 @@ def test_the_pipeline_removes_what_was_planted_and_nothing_else(spark, tmp_path)
 
     assert {n: row.text for n, row in rows.items() if n < 300} == clean
     assert all(row.kept == "mine" and row.n_chars == len(row.text or "") for row in rows.values())
-    assert all(row.n_tokens == len(row.ids) and bool(row.ids) == bool(row.text) for row in rows.values())
-    assert {n: row.text for n, row in rows.items() if n >= 300} == {300: f"{prose(300)}<", 301: f">{prose(301)}"}
+    assert all(
+        row.n_tokens == len(row.ids) and bool(row.ids) == bool(row.text) for row in rows.values()
+    )
+    assert {n: row.text for n, row in rows.items() if n >= 300} == {
+        300: f"{prose(300)}<", 301: f">{prose(301)}"
+    }

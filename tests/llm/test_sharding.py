@@ -14,15 +14,22 @@ def assert_even(rows, shards, leeway):
     for row in rows:
         sizes[row.shard] += row.size
         slots[row.shard].append(row.slot)
-    assert sorted(sizes) == list(range(shards)) and max(sizes.values()) - min(sizes.values()) <= leeway
+    assert sorted(sizes) == list(range(shards))
+    assert max(sizes.values()) - min(sizes.values()) <= leeway
     assert all(sorted(numbers) == list(range(len(numbers))) for numbers in slots.values())
 
 
 def test_copies_gather_unless_they_overflow_a_shard(spark):
     hot = prose("hot", 20)
-    texts = [*[hot] * 300, *(prose(n % 60, 20) for n in range(180)), *(prose(n, n % 40) for n in range(100, 500))]
+    texts = [
+        *[hot] * 300,
+        *(prose(n % 60, 20) for n in range(180)),
+        *(prose(n, n % 40) for n in range(100, 500)),
+    ]
     texts += [text for text in ODD_TEXTS if len(text or "") < 100]
-    docs = with_clashing_columns(documents(spark, texts, [None, 1, 1, *range(3, len(texts))]), "slot")
+    docs = with_clashing_columns(
+        documents(spark, texts, [None, 1, 1, *range(3, len(texts))]), "slot"
+    )
     with recorded_plans() as plans:
         rows = in_order(balanced_shards(docs, keep=["row", "digest", "slot"]))
 
@@ -34,7 +41,8 @@ def test_copies_gather_unless_they_overflow_a_shard(spark):
 
 
 def test_links_are_cut_far_less_than_by_chance(spark):
-    links = [(a, b) for a in range(400) for b in range(a // 8 * 8, a)] + [(None, 1), (2, 999), (3, 3)]
+    links = [(a, b) for a in range(400) for b in range(a // 8 * 8, a)]
+    links += [(None, 1), (2, 999), (3, 3)]
     docs = documents(spark, [f"{n:03d}" for n in range(400)])
     rows = in_order(balanced_shards(docs, 4, frame(spark, links, "a long, b long"), keep=["row"]))
 

@@ -14,7 +14,9 @@ from tests.llm.texts import ODD_TEXTS, documents, edited, in_order, prose, with_
 from walkshed.llm.substring_dedup import WINDOWS_PER_ARRAY, remove_repeats
 from walkshed.llm.suffix_array import common_prefixes, merged_order, suffix_array
 
-REPETITIVE = st.lists(st.sampled_from([b"\0", b"a", b"ab" * 20, b"\xff"]), max_size=40).map(b"".join)
+REPETITIVE = st.lists(
+    st.sampled_from([b"\0", b"a", b"ab" * 20, b"\xff"]), max_size=40
+).map(b"".join)
 
 
 @settings(deadline=None, database=None)
@@ -42,7 +44,8 @@ def found_in(rows):
 
 @pytest.mark.parametrize("division", [{}, {"shard_bytes": 1}, {"shard_bytes": 3000, "crowd": 3}])
 def test_every_division_of_the_work_gives_the_defined_result(spark, division):
-    passage, exact, short = prose("passage", 70), prose("exact").encode()[:200], "q" * 99 + "r" * 100
+    passage = prose("passage", 70)
+    exact, short = prose("exact").encode()[:200], "q" * 99 + "r" * 100
     texts = [
         *ODD_TEXTS,
         *(f"{prose(n, 20)} {passage} {prose(-n, 30)}" for n in range(1, 12)),

@@ -23,7 +23,9 @@ SCRAPS = [
 
 @pytest.fixture(scope="module")
 def library():
-    return tokenizers.Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)))
+    return tokenizers.Tokenizer.from_file(
+        str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    )
 
 
 def merged(word, merges):
@@ -47,10 +49,14 @@ def test_random_vocabularies(seed):
     words = [draw.choices(range(3), [4, 2, 1], k=length) for length in lengths]
     tokens, counts = model.encode(np.concatenate(words).astype(np.int32), np.array(lengths))
 
-    assert [w.tolist() for w in np.split(tokens, counts.cumsum()[:-1])] == [merged(w, merges) for w in words]
+    assert [w.tolist() for w in np.split(tokens, counts.cumsum()[:-1])] == [
+        merged(w, merges) for w in words
+    ]
     usable = [token for token, word in enumerate(spellings) if merged(word, merges) == [token]]
     pairs = [[left, right] for left in usable for right in usable]
-    holding = [merged(spellings[left] + spellings[right], merges) == [left, right] for left, right in pairs]
+    holding = [
+        merged(spellings[left] + spellings[right], merges) == [left, right] for left, right in pairs
+    ]
     assert model.compatible(*np.array(pairs).T).tolist() == holding
 
 
@@ -62,7 +68,9 @@ def test_awkward_texts_get_the_library_s_ids(library):
     ids = tokenizer.encode(pa.array(texts))
 
     assert ids.to_pylist() == expected
-    assert tokenizer.decode(ids).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
+    assert tokenizer.decode(ids).to_pylist() == library.decode_batch(
+        expected, skip_special_tokens=False
+    )
 
 
 def test_odd_rows_on_spark(spark, library):
@@ -75,7 +83,9 @@ def test_odd_rows_on_spark(spark, library):
 
 
 def test_decoding_skips_what_is_no_id(spark):
-    rows = frame(spark, [(0, None), (1, []), (2, [320, None, -1, 10**6, 49407])], "row int, ids array<int>")
+    rows = frame(
+        spark, [(0, None), (1, []), (2, [320, None, -1, 10**6, 49407])], "row int, ids array<int>"
+    )
     assert [row.decoded for row in in_order(decode(rows))] == ["", "", "a</w> <|endoftext|>"]
 
 

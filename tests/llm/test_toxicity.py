@@ -24,7 +24,9 @@ def sparse(dense):
 @pytest.mark.parametrize("block_size", [1, 7, 64])
 def test_the_index_finds_the_exact_neighbours_with_ties_to_the_earlier(block_size):
     draw = np.random.default_rng(0)
-    examples, queries = (draw.integers(1, 4, (n, 40)) * (draw.random((n, 40)) < 0.06) / 4 for n in (300, 90))
+    examples, queries = (
+        draw.integers(1, 4, (n, 40)) * (draw.random((n, 40)) < 0.06) / 4 for n in (300, 90)
+    )
     rows, products = BlockMaxIndex(sparse(examples), 40, block_size).search(sparse(queries), 20)
 
     all_products = queries @ examples.T
@@ -36,13 +38,15 @@ def test_the_index_finds_the_exact_neighbours_with_ties_to_the_earlier(block_siz
 def test_blocks_that_cannot_win_are_skipped(monkeypatch):
     index, visits = BlockMaxIndex(sparse(np.linspace(1, 0.1, 640)[:, None]), 1), []
     score_blocks = index._score_blocks
-    monkeypatch.setattr(index, "_score_blocks", lambda *given: visits.append(1) or score_blocks(*given))
+    monkeypatch.setattr(
+        index, "_score_blocks", lambda *given: visits.append(1) or score_blocks(*given)
+    )
 
     assert index.search(sparse(np.ones((1, 1))), 3)[0].tolist() == [[0, 1, 2]] and len(visits) == 1
 
 
 def abusive(seed):
-    return f"{prose(seed, 60)} {' '.join(random.Random(seed).choices(INSULTS, k=3))} {prose(-seed, 60)}"
+    return " ".join([prose(seed, 60), *random.Random(seed).choices(INSULTS, k=3), prose(-seed, 60)])
 
 
 def test_held_out_texts_are_judged_with_evidence(spark):

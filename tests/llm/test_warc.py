@@ -28,7 +28,9 @@ def test_round_trip_with_revisits_and_odd_rows(spark, out):
     tricky, long = "é\r\n\r\nWARC/1.1\r\n\0", prose("long", 40_000)
     pages = [(1, tricky), (5, tricky), (3, tricky), (None, tricky), (6, None), (7, ""), (8, long)]
     pages += [(9, "twin"), (9, "twin"), *((n, prose(n)) for n in range(10, 60))]
-    rows = [(n, None if n == 6 else f"http://example.org/{n} \r\n", html, "mine") for n, html in pages]
+    rows = [
+        (n, None if n == 6 else f"http://example.org/{n} \r\n", html, "mine") for n, html in pages
+    ]
     write_archives(frame(spark, rows, PAGES), out, archive_bytes=8000)
     found = read_pages(spark, out).collect()
 
@@ -61,7 +63,8 @@ def test_small_payloads_stay_responses_in_files_that_plain_zstandard_reads(spark
 def test_the_dictionary_may_be_compressed_or_absent():
     archive = archived([RECORD, RECORD])
     end = 8 + int.from_bytes(archive[4:8], "little")
-    squeezed = skippable(warc_format.DICTIONARY_MAGIC, zstandard.compress(archive[8:end])) + archive[end:]
+    squeezed = skippable(warc_format.DICTIONARY_MAGIC, zstandard.compress(archive[8:end]))
+    squeezed += archive[end:]
     bare = skippable(warc_format.SKIPPABLE_MAGIC, b"note").join([zstandard.compress(RECORD)] * 2)
 
     for variant in (archive, squeezed, bare):
@@ -93,7 +96,9 @@ def test_damaged_and_cut_frames(spark, tmp_path):
     damaged = good[:-1] + bytes([good[-1] ^ 1])
     (tmp_path / "a.warc.zst").write_bytes(damaged + good + b"junk" + good + good[:-9])
 
-    records = sorted(read_archives(spark, str(tmp_path)).collect(), key=lambda record: record.offset)
+    records = sorted(
+        read_archives(spark, str(tmp_path)).collect(), key=lambda record: record.offset
+    )
     assert [record.error is None for record in records] == [False, True, False, True, False]
     with pytest.raises(PySparkException, match="a.warc.zst at 0"):
         read_pages(spark, str(tmp_path)).collect()

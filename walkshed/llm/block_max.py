@@ -77,7 +77,8 @@ class BlockMaxIndex:
             if not len(active):
                 break
             blocks = next_blocks[active]
-            seen = np.c_[rows[active], blocks[:, None] * self.block_size + np.arange(self.block_size)]
+            in_block = blocks[:, None] * self.block_size + np.arange(self.block_size)
+            seen = np.c_[rows[active], in_block]
             scores = np.c_[products[active], self._score_blocks(queries.take(active), blocks)]
             best = np.lexsort((seen, -scores))[:, :k]
             rows[active] = np.take_along_axis(seen, best, axis=1)

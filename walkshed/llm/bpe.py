@@ -130,7 +130,9 @@ class Merges:
         while len(lengths):
             offsets = arrays.offsets_of(lengths)
             ranks[offsets[1:] - 1] = _NONE
-            best = np.minimum.reduceat(ranks.astype(int) << 32 | np.arange(len(ranks)), offsets[:-1])
+            best = np.minimum.reduceat(
+                ranks.astype(int) << 32 | np.arange(len(ranks)), offsets[:-1]
+            )
             merging = best >> 32 != _NONE
             at = best[merging] & 0xFFFFFFFF
             tokens[at] = self.made[ranks[at]]
@@ -179,7 +181,8 @@ class Merges:
             spelling[made] = spelling.get(left, [left]) + spelling.get(right, [right])
         lengths = np.array([len(symbols) for symbols in spelling.values()], int)
         flat = np.array([symbol for symbols in spelling.values() for symbol in symbols], np.int32)
-        reachable = self._merge_together(flat, lengths)[arrays.offsets_of(lengths)[:-1]] == self.made
+        merged = self._merge_together(flat, lengths)
+        reachable = merged[arrays.offsets_of(lengths)[:-1]] == self.made
 
         edges: dict[tuple[int, int], int] = {}
         token_at = np.full(len(self.born) + len(flat), -1, np.int32)

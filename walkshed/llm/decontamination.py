@@ -59,7 +59,9 @@ def _findings(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     passages = annotate(
         windows.select("passage").distinct(), _tokens, "length int, tokens array<long>", ["passage"]
     )
-    shingles = materialize(passages.selectExpr("passage", "length", "posexplode(tokens) AS (skip, token)"))
+    shingles = materialize(
+        passages.selectExpr("passage", "length", "posexplode(tokens) AS (skip, token)")
+    )
     widths = shingles.selectExpr(f"collect_set(least(length, {SHINGLE_WORDS}))").first()[0]
 
     rarest = F.expr("min(struct(coalesce(count, 0), skip, token)) AS rarest")

@@ -88,7 +88,7 @@ def log_frequency_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Counts:
-    """Exact word counts and n-gram filters: of one slice of the hashes, or of all slices in order."""
+    """Exact word counts and n-gram filters: of one slice of the hashes, or of all in order."""
 
     words: np.ndarray
     counts: np.ndarray

@@ -40,7 +40,9 @@ class Rule:
     def vote(self) -> Column:
         """1 for good, -1 for junk, and 0 in between or where the measure is null."""
         value = f"({self.measure})"
-        return F.expr(f"CASE WHEN {value} {self.junk} THEN -1 WHEN {value} {self.good} THEN 1 ELSE 0 END")
+        return F.expr(
+            f"CASE WHEN {value} {self.junk} THEN -1 WHEN {value} {self.good} THEN 1 ELSE 0 END"
+        )
 
 
 RULES = (
@@ -50,7 +52,9 @@ RULES = (
     Rule("exclamations", "try_divide(n_exclamations, n_words)", "<= 0.05", "> 0.2"),
     Rule("letterless_words", "try_divide(n_letterless_words, n_words)", "<= 0.05", "> 0.2"),
     Rule("stop_words", "try_divide(n_stop_words, n_words)", ">= 0.1", "< 0.04"),
-    Rule("word_length", "try_divide(word_chars, n_words)", "BETWEEN 3.5 AND 7", "NOT BETWEEN 3 AND 8"),
+    Rule(
+        "word_length", "try_divide(word_chars, n_words)", "BETWEEN 3.5 AND 7", "NOT BETWEEN 3 AND 8"
+    ),
     Rule("closed_lines", "try_divide(n_closed_lines, n_lines)", ">= 0.7", "< 0.2"),
     Rule("duplicate_lines", "try_divide(n_dup_lines, n_lines)", "<= 0.1", "> 0.3"),
     Rule("repeats", "try_divide(n_repeat_words, n_words)", "<= 0.15", "> 0.35"),
@@ -105,7 +109,9 @@ def judge_quality(
     order = np.lexsort(votes.T)
     model = fit_label_model(votes[order], patterns["count"].to_numpy()[order])
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    judged = voted.withColumns({"quality": model.probability("votes"), "base_failed": F.expr(failed)})
+    judged = voted.withColumns(
+        {"quality": model.probability("votes"), "base_failed": F.expr(failed)}
+    )
     kept = ~F.col("base_failed") & (F.col("quality") >= threshold)
     return corpus.attach_by_text(docs, judged.withColumn("kept", kept))
 

@@ -44,7 +44,7 @@ def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    """How many of each document's words lie in ten-word passages of which benchmark items."""
     benchmark = Sources(spark, source).read_all_columns("benchmark")
     return find_contamination(_documents(spark, source), benchmark, window=10).selectExpr(
         "doc_id",
@@ -80,7 +80,9 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     model = train_language_model(docs.where("NOT held_out"))
     trained_on = F.lit(model.tokens).cast("long").alias("train_tokens")
     scored = model.score(docs)
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", trained_on, "base_score", "score")
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", trained_on, "base_score", "score"
+    )
 
 
 def archived_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -100,16 +102,26 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def shard_manifest(spark: SparkSession, source: str) -> DataFrame:
     """Each document's place in eight shards of near-equal bytes that keep equal texts together."""
-    docs = _documents(spark, source).selectExpr("*", "crc32(binary(coalesce(text, ''))) AS text_crc32")
+    docs = _documents(spark, source).selectExpr(
+        "*", "crc32(binary(coalesce(text, ''))) AS text_crc32"
+    )
     return balanced_shards(docs, shards=8, keep=["doc_id", "text_crc32"]).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of each page."""
     pages = Sources(spark, source).read_all_columns("pages").select("page_id", "url", "html")
-    return extract_main_text(pages).selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+    return extract_main_text(pages).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars"
+    )
 
 
 REPORTS = {

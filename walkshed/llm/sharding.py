@@ -24,7 +24,7 @@ from walkshed.sources.scratch import condensed, materialize
 _ROW_BYTES = 256
 # Those who would move to a shard queue up in so many classes of gain, each with so many places.
 _GAIN_CLASSES, _PLACES = 8, 128
-# Neighbours that moved at once could swap for ever, so copies and two halves of the rest take turns.
+# Neighbours moving at once could swap for ever, so copies and two halves of the rest take turns.
 _TURNS = 3
 
 
@@ -55,7 +55,9 @@ def balanced_shards(
     ).selectExpr("*", "xxhash64(doc_id, digest) AS draw", "monotonically_increasing_id() AS node")
     with freeing_shuffles(docs.sparkSession):
         placed = condensed(lambda: _place(materialize(nodes), links, shards, passes))
-    return placed.select(*(F.col("kept")[name].alias(name) for name in keep), "size", "shard", "slot")
+    return placed.select(
+        *(F.col("kept")[name].alias(name) for name in keep), "size", "shard", "slot"
+    )
 
 
 def _place(nodes: DataFrame, links: DataFrame | None, shards: int, passes: int) -> DataFrame:
@@ -73,7 +75,9 @@ def _place(nodes: DataFrame, links: DataFrame | None, shards: int, passes: int)
             break
         last_places = _admissions(state, shards, capacity)
         admitted = F.col("place") <= F.lit(last_places)[F.col("target")]
-        state = state.withColumn("shard", F.when(admitted, F.col("target")).otherwise(F.col("shard")))
+        state = state.withColumn(
+            "shard", F.when(admitted, F.col("target")).otherwise(F.col("shard"))
+        )
         idle = 0 if max(last_places) >= 0 else idle + 1
         if idle == _TURNS:
             break
@@ -94,11 +98,13 @@ def _edges(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
         for side in "ab":
             links = attach(links, named.toDF(f"id_{side}", side), [f"id_{side}"], "inner")
         pairs = pairs.union(links.selectExpr("least(a, b)", "greatest(a, b)", "false").distinct())
-    return pairs.where("a != b").selectExpr("stack(2, a, b, is_copy, b, a, false) AS (a, b, is_copy)")
+    return pairs.where("a != b").selectExpr(
+        "stack(2, a, b, is_copy, b, a, false) AS (a, b, is_copy)"
+    )
 
 
 def _with_wishes(state: DataFrame, edges: DataFrame, state_bytes: int, number: int) -> DataFrame:
-    """Add the ``target`` with most neighbours and, if it is the node's turn, its ``place`` in line."""
+    """Add the ``target`` with most neighbours and, on the node's turn, its ``place`` in line."""
     neighbours = broadcast_if_small(state.selectExpr("node AS b", "shard AS there"), state_bytes)
     pulls = (
         edges.join(neighbours, "b")
@@ -108,7 +114,8 @@ def _with_wishes(state: DataFrame, edges: DataFrame, state_bytes: int, number: i
         .agg(F.expr("map_from_entries(collect_list(struct(there, count))) AS pulls"))
     )
     best = f"""array_max(transform(map_entries(pulls), pull -> struct(
-        pull.value, pull.key = shard, xxhash64(draw, pull.key, {number}), pull.key AS shard))).shard"""
+        pull.value, pull.key = shard, xxhash64(draw, pull.key, {number}),
+        pull.key AS shard))).shard"""
     cycle, turn = divmod(number, _TURNS)
     on_turn = f"IF(is_copy, 0, 1 + pmod(xxhash64(draw, {cycle}), {_TURNS - 1})) = {turn}"
     gain = "pulls[target] - coalesce(pulls[shard], 0)"
@@ -127,7 +134,9 @@ def _admissions(state: DataFrame, shards: int, capacity: float) -> list[int]:
 
     The quota is the capacity less the documents that are not about to leave.
     """
-    claims = state.groupBy(F.expr("IF(place IS NULL, shard, target)"), F.expr("coalesce(place, -1)"))
+    claims = state.groupBy(
+        F.expr("IF(place IS NULL, shard, target)"), F.expr("coalesce(place, -1)")
+    )
     loads, last_places = [0] * shards, [-1] * shards
     for shard, place, size in sorted(claims.sum("size").collect()):
         loads[shard] += size

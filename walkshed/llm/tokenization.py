@@ -71,18 +71,22 @@ class Tokenizer:
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         names = {number: name for name, number in (ids | self.special).items()}
         self.names = pa.array([names.get(number) for number in range(max(names) + 1)])
-        triples = [(ids[left], ids[right], ids[left + right]) for left, right in spec["model"]["merges"]]
+        triples = [
+            (ids[left], ids[right], ids[left + right]) for left, right in spec["model"]["merges"]
+        ]
         self.merges = Merges(triples, len(self.names))
         self.inner_symbol = np.array([ids[letter] for letter in _byte_letters()], np.int32)
         self.final_symbol = np.array([ids[letter + suffix] for letter in _byte_letters()], np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. No step looks across white space, so equal runs are encoded once."""
+        """The ids of each text. No step crosses white space, so equal runs are encoded once."""
         runs = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = runs.flatten().dictionary_encode()
         ids, lengths = self._encode_runs(coded.dictionary)
         ids, lengths = _repeated_as(coded.indices.to_numpy(), ids, lengths)
-        return as_lists(ids, arrays.sums(lengths, arrays.offsets_of(runs.value_lengths().to_numpy())))
+        return as_lists(
+            ids, arrays.sums(lengths, arrays.offsets_of(runs.value_lengths().to_numpy()))
+        )
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The names of the tokens joined by spaces, which is what a file without a decoder asks."""
@@ -94,7 +98,9 @@ class Tokenizer:
 
     def _encode_runs(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode strings without ASCII white space, as the lines of one text."""
-        words = pa.array(self._split(flattened(runs, b"\n")[0].decode(errors="replace")), pa.string())
+        words = pa.array(
+            self._split(flattened(runs, b"\n")[0].decode(errors="replace")), pa.string()
+        )
         line_ends = pc.equal(words, "\n").to_numpy(zero_copy_only=False)
         coded = words.filter(~line_ends).dictionary_encode()
         ids, lengths = self.merges.encode(*self._symbols(coded.dictionary))
@@ -147,7 +153,12 @@ def _check_supported(spec: dict) -> None:
         or (spec["pre_tokenizer"] or {}).get("pretokenizers") != _PRE_TOKENIZERS
         or spec["decoder"]
         or not model.get("end_of_word_suffix")
-        or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        or any(
+            model.get(option)
+            for option in ("dropout", "continuing_subword_prefix", "ignore_merges")
+        )
         or any(token[flag] for token in spec["added_tokens"] for flag in flags)
     ):
-        raise ValueError("Only lower-case byte-level BPE with word ends and no decoder is supported.")
+        raise ValueError(
+            "Only lower-case byte-level BPE with word ends and no decoder is supported."
+        )

@@ -59,7 +59,7 @@ class ToxicityModel:
         return scored.where(F.col("score") < threshold).select("row.*")
 
     def signals(self, counts: Vectors, n_words: np.ndarray, rows, cosines) -> np.ndarray:
-        """Per text: a constant, whether anyone votes, the vote's log-odds and the terms' density."""
+        """Per text: a constant, whether anyone votes, the vote's log-odds and term density."""
         weights = cosines / (1.5 - cosines)
         for_toxic = (weights * np.append(self.toxic, False)[rows]).sum(axis=1)
         vote = np.log((for_toxic + 0.25) / (weights.sum(axis=1) - for_toxic + 0.25))
@@ -95,7 +95,9 @@ def fit_toxicity(
 
         def count(texts: pa.Array) -> Columns:
             found, n_words = _term_counts(texts, vocabulary)
-            return as_lists(found.terms, found.lengths), as_lists(found.weights, found.lengths), n_words
+            return as_lists(found.terms, found.lengths), as_lists(
+                found.weights, found.lengths
+            ), n_words
 
         counted = annotate(examples, count, "terms array<int>, counts array<int>, n_words long")
         # Examples with the same leading terms share blocks, which tightens the blocks' bounds.
@@ -210,7 +212,9 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
             totals[-1] += batch.num_rows
         yield np.arange(len(totals)), totals
 
-    counted = corpus.map_batches(corpus.on_all_cores(docs.select("text")), count, "term int, n long")
+    counted = corpus.map_batches(
+        corpus.on_all_cores(docs.select("text")), count, "term int, n long"
+    )
     totals = np.zeros(len(vocabulary) + 1)
     for term, total in counted.groupBy("term").sum("n").collect():
         totals[term] = total
@@ -229,7 +233,8 @@ def _logistic_fit(signals: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
     def loss(weights: np.ndarray) -> float:
         log_odds = signals @ weights
-        return np.logaddexp(0, log_odds).sum() - log_odds @ toxic + ((weights - prior) ** 2).sum() / 2
+        penalty = ((weights - prior) ** 2).sum() / 2
+        return np.logaddexp(0, log_odds).sum() - log_odds @ toxic + penalty
 
     weights = prior
     while True:

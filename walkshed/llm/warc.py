@@ -88,7 +88,9 @@ def write_archives(
         .where("copies > 1")
     )
     paired = pages.join(broadcast_if_small(responses, 256 * responses.count()), "digest", "left")
-    rows = paired.selectExpr("page_id", "url", "payload", "nullif(response_id, page_id) AS refers_to")
+    rows = paired.selectExpr(
+        "page_id", "url", "payload", "nullif(response_id, page_id) AS refers_to"
+    )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     build = partial(_build_archives, date=date, archive_bytes=archive_bytes)
     archives = corpus.map_batches(rows, build, "archive binary")
@@ -112,13 +114,17 @@ def _bundles(items: Iterable, size_of, limit: int) -> Iterator[list]:
         yield bundle
 
 
-def _build_archives(batches: Iterator[pa.RecordBatch], date: str, archive_bytes: int) -> Iterator[Columns]:
+def _build_archives(
+    batches: Iterator[pa.RecordBatch], date: str, archive_bytes: int
+) -> Iterator[Columns]:
     records = (_record(date, **row) for batch in pieces(batches) for row in batch.to_pylist())
     for bundle in _bundles(records, len, archive_bytes):
         yield [[warc_format.archived(bundle) + _LINE_FEED_FRAME]]
 
 
-def _record(date: str, page_id: int | None, url: str, payload: bytes, refers_to: int | None) -> bytes:
+def _record(
+    date: str, page_id: int | None, url: str, payload: bytes, refers_to: int | None
+) -> bytes:
     digest = warc_format.labelled_digest(payload)
 
     def record_id(page: int | None) -> str:
