@@ -26,7 +26,8 @@ def run_sql(sql: str, source_dir: str | Path) -> list[dict]:
     """Run DuckDB SQL over the source tables that a folder has."""
     with duckdb.connect() as db:
         for path in Path(source_dir).glob("*.parquet"):
-            db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+            files = path / "*.parquet" if path.is_dir() else path
+            db.read_parquet(str(files)).create_view(path.stem)
         found = db.sql(sql)
         return [dict(zip(found.columns, row)) for row in found.fetchall()]
 

@@ -113,7 +113,9 @@ EXPECTED = {
         ("g2", "Traditional Gym", 0, 0, 0.0, None),
         ("g3", "Traditional Gym", 0, 0, 0.0, None),
     ],
-    "shared_supply_access": [(A, 0, 0.0), (B, 3, 30_000 / 1400), (C, 3, 30_000 / 1400), (D, 0, 0.0)],
+    "shared_supply_access": [
+        (A, 0, 0.0), (B, 3, 30_000 / 1400), (C, 3, 30_000 / 1400), (D, 0, 0.0)
+    ],
     "market_edge_effects": [(1, B, 2, 0, HIGH, HIGH, 230.0), (1, C, 2, 2, HIGH, MEDIUM, 227.0)],
     "new_site_impact": [(A, 4000, 4000, 910.0, 1), (B, 8000, 4000, 910.0, 1), (C, 7000, 0, 0.0, 0)],
     "opportunity_zones": [(A, A, 2, 4000, 1360.0), (B, A, 2, 4000, 1360.0)],
@@ -151,5 +153,7 @@ def test_volume_anomalies_at_their_thresholds(spark, land):
 
     judged = [(None, "no_baseline")] * 7
     judged += [(2.0, "normal"), (16 / 7, "drop"), (2.0, "normal"), (13 / 7, "spike")]
-    expected = [("demographic_updates", date(2024, 1, n + 1), per_day[n], *judged[n]) for n in range(11)]
+    expected = [
+        ("demographic_updates", date(2024, 1, n + 1), per_day[n], *judged[n]) for n in range(11)
+    ]
     assert_rows(JOBS["volume_anomalies"](spark, source), expected)

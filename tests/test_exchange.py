@@ -24,13 +24,22 @@ GEOJSON = "struct('Point' AS type, array(geometry.lon, geometry.lat) AS coordina
 
 
 def test_points_are_read_without_loss_in_every_encoding(spark):
-    cases = {"POINT(1)": None, "POINT EMPTY": None, "0101": None, '{"type":"Line","coordinates":[1,2]}': None}
-    for point in [(-122.41941234567891, 0.1), (0.0, -90.0), (5e-324, -1.7976931348623157e308), (1e-5, 181.0)]:
+    cases = {
+        "POINT(1)": None,
+        "POINT EMPTY": None,
+        "0101": None,
+        '{"type":"Line","coordinates":[1,2]}': None,
+    }
+    for point in [
+        (-122.41941234567891, 0.1), (0.0, -90.0), (5e-324, -1.7976931348623157e308), (1e-5, 181.0)
+    ]:
         cases[json.dumps({"coordinates": point, "type": "Point"})] = ("geojson", *point)
         cases[" point ( {!r} {!r} )".format(*point)] = ("wkt", *point)
         cases[struct.pack("<BIdd", 1, 1, *point).hex()] = ("wkb", *point)
         cases[struct.pack(">BIIdd", 0, 0x20000001, 4326, *point).hex().upper()] = ("wkb", *point)
-    rows = frame(spark, zip(cases), "text string").selectExpr("text", encoding("text"), parse_point("text"))
+    rows = frame(spark, zip(cases), "text string").selectExpr(
+        "text", encoding("text"), parse_point("text")
+    )
 
     assert {text: point and (kind, *point) for text, kind, point in rows.collect()} == cases
 
@@ -51,19 +60,34 @@ def test_an_unknown_form_of_point_is_an_error(spark, out):
 
 def test_a_loaded_export_serves_as_a_source_and_reports_what_was_unreadable(spark, land, out):
     # The second row is corrupted on purpose.
-    rows = [("a", "POINT(1 2)", '{"primary":" É"}', "gym"), ("b", "POINT(", '{"primary":', "gym")] * 2
-    frame(spark, rows, "ID string, GEOMETRY string, NAMES string, BASIC_CATEGORY string").write.parquet(f"{out}/x")
-    loaded = keyed(load_warehouse_export(spark, {"*": land(**area_tables(area("1"))), "places": f"{out}/x"}, out), "place_id")
-
-    assert [loaded["a"][name] for name in ("place_name", "latitude", "point_encoding")] == [" É", 2, "wkt"]
+    rows = [
+        ("a", "POINT(1 2)", '{"primary":" É"}', "gym"), ("b", "POINT(", '{"primary":', "gym")
+    ] * 2
+    export = frame(spark, rows, "ID string, GEOMETRY string, NAMES string, BASIC_CATEGORY string")
+    export.write.parquet(f"{out}/x")
+    loaded = keyed(
+        load_warehouse_export(
+            spark, {"*": land(**area_tables(area("1"))), "places": f"{out}/x"}, out
+        ),
+        "place_id",
+    )
+
+    typed = {"place_name": " É", "latitude": 2, "point_encoding": "wkt"}
+    assert typed.items() <= loaded["a"].items()
     faults = sorted(map(tuple, Table(spark, out, "unreadable_values").read().collect()))
     assert faults == [("b", "geometry", "POINT("), ("b", "names", '{"primary":')]
-    assert [job(spark, f"{out}/sources").count() for job in (gym_directory, demand_metrics)] == [1, 1]
+    assert [
+        job(spark, f"{out}/sources").count() for job in (gym_directory, demand_metrics)
+    ] == [1, 1]
 
 
-def test_published_models_are_plain_parquet_that_a_later_run_replaces(spark, land, awkward_dir, out):
+def test_published_models_are_plain_parquet_that_a_later_run_replaces(
+    spark, land, awkward_dir, out
+):
     def published(path):
-        rows = duckdb.sql(f"SELECT COLUMNS(lambda c: c != 'geometry_json') FROM '{out}/{path}/*.parquet'")
+        rows = duckdb.sql(
+            f"SELECT COLUMNS(lambda c: c != 'geometry_json') FROM '{out}/{path}/*.parquet'"
+        )
         return [dict(zip(rows.columns, row)) for row in rows.fetchall()]
 
     small = land(**area_tables(area("1")), places=[place("a")])

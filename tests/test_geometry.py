@@ -200,7 +200,9 @@ def test_thinned_outlines_keep_the_tolerance_with_the_fewest_positions(spark, la
     ]
     for radius, noise in (0.001, 0.0001), (0.0004, 0.00015):
         angles = np.linspace(0, 2 * np.pi, 300, endpoint=False)
-        rough = (radius * np.c_[np.cos(angles), np.sin(angles)] + draw.normal(0, noise, (300, 2))).tolist()
+        rough = (
+            radius * np.c_[np.cos(angles), np.sin(angles)] + draw.normal(0, noise, (300, 2))
+        ).tolist()
         rings.append([*rough, rough[0]])
     rings.append([[0, 0], [0, 0], [0.02, 0], [0.01, 0], [0.015, 0], [0.01, 0.01], [0, 0], [0, 0]])
     source = land(**numbered_areas(map(polygon, rings)))
@@ -315,8 +317,12 @@ def test_walkable_share_of_a_comb_that_every_scan_line_crosses_thousands_of_time
 def test_walkable_share_sees_a_thin_arm_between_many_vertices(spark, land):
     latitudes = np.linspace(0, 0.16, 801).round(6).tolist()
     arm = [[0.0002, 0.0805], [0.012, 0.0805], [0.012, 0.0845], [0.0002, 0.0845]]
-    below, above = ([[0.0002, y] for y in latitudes if low < y < high] for low, high in [(-1, 0.0805), (0.0845, 1)])
+    below, above = (
+        [[0.0002, y] for y in latitudes if low < y < high]
+        for low, high in [(-1, 0.0805), (0.0845, 1)]
+    )
     ring = [*below, *arm, *above, *([0, y] for y in reversed(latitudes)), below[0]]
     source = land(**numbered_areas([polygon(ring)]), places=[place("on the arm", (0.006, 0.0825))])
 
-    assert walkable_area_share(spark, source).first().walkable_share == pytest.approx(0.617, abs=0.01)
+    share = walkable_area_share(spark, source).first().walkable_share
+    assert share == pytest.approx(0.617, abs=0.01)

@@ -4,7 +4,16 @@ from datetime import date, datetime, time
 
 import pytest
 
-from tests.builders import DOWNTOWN, area, area_tables, change, north_of, place, revision, write_sources
+from tests.builders import (
+    DOWNTOWN,
+    area,
+    area_tables,
+    change,
+    north_of,
+    place,
+    revision,
+    write_sources,
+)
 from tests.support import Stopped, assert_same_rows, rows_of, run_sql, stop_at
 from walkshed.plain_sql import statement
 from walkshed.plans.marts.history import mart_history_backfill
@@ -42,18 +51,27 @@ FEEDS = {
 }
 
 
-def test_each_day_is_that_morning_s_mart_in_whatever_pieces_it_is_filled(spark, land, out, tmp_path):
+def test_each_day_is_that_morning_s_mart_however_it_is_filled(spark, land, out, tmp_path):
     source = land(**SNAPSHOT, **FEEDS)
     history = rows_of(mart_history_backfill(spark, source, first_day=day(1), last_day=day(7)))
 
     columns = [name for name in history[0] if not name.endswith("_run")]
     for run in map(day, range(1, 8)):
         morning = datetime.combine(run, time(6))
-        arrived = {feed: [r for r in rows if r["loaded_at"] <= morning] for feed, rows in FEEDS.items()}
-        mart = run_sql(statement("mart_incremental_refresh"), write_sources(tmp_path / str(run), **SNAPSHOT, **arrived))
+        arrived = {
+            feed: [r for r in rows if r["loaded_at"] <= morning] for feed, rows in FEEDS.items()
+        }
+        mart = run_sql(
+            statement("mart_incremental_refresh"),
+            write_sources(tmp_path / str(run), **SNAPSHOT, **arrived),
+        )
         current = [row for row in history if row["first_run"] <= run <= row["last_run"]]
-        assert_same_rows(*([{name: row[name] for name in columns} for row in rows] for rows in (current, mart)))
-    stretches = sorted((r["first_run"].day, r["last_run"].day) for r in history if r["census_block_group"] == "a")
+        assert_same_rows(
+            *([{name: row[name] for name in columns} for row in rows] for rows in (current, mart))
+        )
+    stretches = sorted(
+        (r["first_run"].day, r["last_run"].day) for r in history if r["census_block_group"] == "a"
+    )
     assert stretches == [(1, 1), (2, 3), (4, 4), (6, 7)]
 
     mart_history_backfill(spark, source, out, day(1), day(2))

@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import area, area_tables, north_of, place
 from tests.support import keyed, rows_in_file_order, rows_of, run_sql
+from walkshed.operators import kmeans
 from walkshed.plain_sql import statement
 from walkshed.plans.learning.gym_names import uncategorised_gym_finder
 from walkshed.plans.learning.income import income_imputation
@@ -131,6 +132,13 @@ def test_as_many_segments_are_used_as_the_rows_allow(spark, land, incomes, segme
     assert max(row["distance_to_centre"] for row in found) < 1e-9
 
 
+def test_segments_that_do_not_settle_are_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(kmeans, "_MAX_PASSES", 1)
+    monkeypatch.setattr(kmeans, "_SETTLED_SHARE", -1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        area_segments(spark, sample_dir)
+
+
 def test_names_tell_gyms_from_other_held_out_places(spark, sample_dir, out):
     found = pd.DataFrame(rows_of(uncategorised_gym_finder(spark, sample_dir, out)))
     named = f"SELECT DISTINCT * FROM ({statement('flat_places')}) WHERE place_name IS NOT NULL"

@@ -97,7 +97,9 @@ def test_feed_lines(spark, land):
     changed = place("a", names={"common": [{"primary": "x"}]}, phones=["1"], confidence=0.5)
     payload = json.dumps({**changed, "op": "upsert", "updated_at": "2024-02-29T23:59:59Z"})
     repeats = ['"x":1,"x":2', '"id":"later"', '"names":{"primary":"a","primary":"b"}']
-    texts = [*(f"{payload[:-1]},{members}}}" for members in repeats), *mangled([payload], JSON_SCRAPS)]
+    texts = [
+        *(f"{payload[:-1]},{members}}}" for members in repeats), *mangled([payload], JSON_SCRAPS)
+    ]
     source = land(place_feed=[feed_line(n, text) for n, text in enumerate(texts)])
     found = keyed(parse_feed(Sources(spark, source).read("place_feed")), "line_id")
 

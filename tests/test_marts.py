@@ -86,7 +86,9 @@ def test_strict_build_skips_what_depends_on_a_failure_and_keeps_the_old_mart(
 def test_city_checks_see_repeated_rows_that_the_mart_counts_once(spark, two_cities, land, out):
     land(area_boundaries=[area("060750000001")], places=[place("here", north_of(DOWNTOWN, 900))])
 
-    assert [row.gyms_within_1_mile for row in city_mart_build(spark, two_cities, out).collect()] == [1]
+    assert [
+        row.gyms_within_1_mile for row in city_mart_build(spark, two_cities, out).collect()
+    ] == [1]
     failed = Table(spark, out, "city_check_report").read().where("NOT passed").collect()
     assert sorted(row.model for row in failed) == ["boundaries", "demand", "gyms", "mart", "places"]
     with pytest.raises(ChecksFailed):
@@ -189,7 +191,9 @@ def test_refresh_survives_a_stop_and_writes_only_what_changed(spark, two_cities,
     ]
 
 
-def test_a_refresh_keeps_the_mart_s_rules_and_is_free_when_nothing_is_new(spark, two_cities, land, out):
+def test_a_refresh_keeps_the_mart_s_rules_and_is_free_when_nothing_is_new(
+    spark, two_cities, land, out
+):
     national_mart(spark, two_cities, out, Rules(cohort_weight=Decimal("1.00"), walk_m=950.5))
     for update_id, updated, cohort in (7, "2024-05-01", 800), (3, "2024-06-01", 1000):
         land(demographic_updates=[revision(update_id, "060750000001", updated, cohort=cohort)])

@@ -68,7 +68,9 @@ def test_the_check_suite_joins_the_census_tables_once(spark, awkward_dir):
     assert sum("b19013e1" in plan for plan in plans) == 1
 
 
-def test_changes_piled_on_one_point_are_paired_by_several_tasks(spark, land, out, as_if_large, monkeypatch):
+def test_changes_piled_on_one_point_are_paired_by_several_tasks(
+    spark, land, out, as_if_large, monkeypatch
+):
     monkeypatch.setattr(point_index, "CROWDED_BASE_CUBE", 5)
     points = [DOWNTOWN if n % 3 == 0 else (n / 10, 0.0) for n in range(600)]
     source = land(

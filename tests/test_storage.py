@@ -76,17 +76,24 @@ def test_upserts_replace_and_clear_whole_keys_across_compaction(table, things, m
 
 def test_empty_upserts_write_nothing_and_small_ones_leave_a_large_table_alone(spark, table, things):
     table.replace(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value"))
-    assert table.upsert(things(), ["key"]).version == len(list(Path(table.path, "data").iterdir())) == 1
+    assert table.upsert(things(), ["key"]).version == len(
+        list(Path(table.path, "data").iterdir())
+    ) == 1
 
     for key in range(9):
         table.upsert(things((key, "new")), ["key"], clear=things((key + 100, "")))
-    assert table.manifest().folders == table.manifest(1).folders and len(table.manifest().patches) == 2
-    assert tuple(table.read().selectExpr("count(*)", "count_if(value = 'new')").first()) == (4991, 9)
+    assert table.manifest().folders == table.manifest(1).folders
+    assert len(table.manifest().patches) == 2
+    assert tuple(
+        table.read().selectExpr("count(*)", "count_if(value = 'new')").first()
+    ) == (4991, 9)
 
 
 def test_append_new_skips_stored_keys(table, things, monkeypatch):
     monkeypatch.setattr("walkshed.sources.table.MAX_APPENDS", 2)
-    for rows in (things((1, "a"), (5, "b")), things((5, "again"), (3, "c")), things((7, "d")), things()):
+    for rows in (
+        things((1, "a"), (5, "b")), things((5, "again"), (3, "c")), things((7, "d")), things()
+    ):
         table.append_new(rows, ["key"])
     assert content(table) == [(1, "a"), (3, "c"), (5, "b"), (7, "d")]
     assert len(table.manifest().folders) == 2

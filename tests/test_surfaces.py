@@ -25,6 +25,11 @@ def lattice(low, high, count):
     return (np.c_[numbers / count, numbers * 0.6180339887 % 1] * np.subtract(high, low) + low).T
 
 
+def shapes_of(job, source):
+    both = f"FROM ({statement('valid_boundaries')}) JOIN ({statement(job)}) USING ({AREA_ID})"
+    return run_sql(both, source)
+
+
 def surface_points(shape, count=4000):
     corners = np.array(shape["positions"])
     points = lattice(corners.min(axis=0), corners.max(axis=0), count * len(shape["parts"]) ** 4)
@@ -57,21 +62,24 @@ def test_overlaps_of_tangled_shapes_against_sampling(spark, land):
         return [*corners, corners[0]]
 
     shapes = {str(n): [[square((0.5, 0.5), 0.3), ring(0.6)], [ring(1)]] for n in range(4)}
-    source = land(**area_tables(*(area(name, multipolygon(*parts)) for name, parts in shapes.items())))
+    source = land(
+        **area_tables(*(area(name, multipolygon(*parts)) for name, parts in shapes.items()))
+    )
     found = {row[:2]: row[2:] for row in boundary_overlaps(spark, source).collect()}
 
     held = {name: holds(parts, *lattice((0, 0), (1, 1), 400_000)) for name, parts in shapes.items()}
     for a, b in combinations(shapes, 2):
         both = (held[a] & held[b]).mean()
-        assert found[a, b] == pytest.approx((both, both / held[a].mean(), both / held[b].mean()), abs=5e-4)
+        assert found[a, b] == pytest.approx(
+            (both, both / held[a].mean(), both / held[b].mean()), abs=5e-4
+        )
 
 
 def test_trade_areas_against_sampling(spark, sample_dir):
     gyms = run_sql(statement("gym_directory"), sample_dir)[::4]
     points = np.array([(gym["longitude"], gym["latitude"]) for gym in gyms])
-    shapes = f"FROM ({statement('valid_boundaries')}) JOIN ({statement('demand_metrics')}) USING ({AREA_ID})"
     expected = {radius: np.zeros((len(gyms), 3)) for radius in (804, 1609)}
-    for shape in run_sql(shapes, sample_dir):
+    for shape in shapes_of("demand_metrics", sample_dir):
         corners = shape["positions"]
         near = distances(corners[:1], points)[0] < distances(corners[:1], corners).max() + 1700
         apart = distances(points[near], surface_points(shape).T) if near.any() else np.zeros((0, 1))
@@ -86,12 +94,19 @@ def test_trade_areas_against_sampling(spark, sample_dir):
 
 
 def test_a_trade_area_across_longitude_180_inside_a_vast_area(spark, land):
-    halves = [area("east", polygon(square((179.5, 0), 0.5))), area("west", polygon(square((-179.5, 0), 0.5)))]
-    source = land(**area_tables(*halves), places=[place("g", (179.999, 0.0)), place("lonely", (0.0, 0.0))])
+    halves = [
+        area("east", polygon(square((179.5, 0), 0.5))),
+        area("west", polygon(square((-179.5, 0), 0.5))),
+    ]
+    source = land(
+        **area_tables(*halves), places=[place("g", (179.999, 0.0)), place("lonely", (0.0, 0.0))]
+    )
     found = {row[:2]: row.residents for row in gym_trade_areas(spark, source).collect()}
 
     for radius in (804, 1609):
-        assert found["g", radius] == pytest.approx(2000 * math.pi * (radius / 111_195) ** 2, rel=0.005)
+        assert found["g", radius] == pytest.approx(
+            2000 * math.pi * (radius / 111_195) ** 2, rel=0.005
+        )
         assert found["lonely", radius] == 0
 
 
@@ -99,8 +114,7 @@ def test_tiles_hold_each_point_of_an_area_exactly_once(spark, sample_dir, out):
     pieces = defaultdict(dict)
     for row in rows_of(map_tile_export(spark, sample_dir, out, zooms=[0, 14])):
         pieces[row[AREA_ID], row["zoom"]][row["tile_x"], row["tile_y"]] = row
-    shown = f"FROM ({statement('valid_boundaries')}) JOIN ({statement('opportunity_csv_export')}) USING ({AREA_ID})"
-    shapes = run_sql(shown, sample_dir)
+    shapes = shapes_of("opportunity_csv_export", sample_dir)
 
     assert len(pieces) == 2 * len(shapes)
     for shape in shapes:

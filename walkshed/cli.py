@@ -34,7 +34,9 @@ def _rules_file(path: str) -> Rules:
 def _table_location(text: str) -> tuple[str, str]:
     table, _, location = text.partition("=")
     if table not in SCHEMAS or not location:
-        raise argparse.ArgumentTypeError(f"expected TABLE=LOCATION with one of {', '.join(SCHEMAS)}")
+        raise argparse.ArgumentTypeError(
+            f"expected TABLE=LOCATION with one of {', '.join(SCHEMAS)}"
+        )
     return table, location
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let the last value of a repeated key win in this session, where Spark would refuse the text."""
+    """Let the last value of a repeated key win in this session; Spark would refuse the text."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 

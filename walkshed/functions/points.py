@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 _NUMBER = r"([-+]?(?:\d+\.?\d*|\.\d+)(?:e[-+]?\d+)?)"
-_WKT = rf"(?i)^\s*(?:SRID=4326;)?POINT\s*Z?M?\s*\(\s*{_NUMBER}\s+{_NUMBER}(?:\s+{_NUMBER})*\s*\)\s*$"
+_POSITION = rf"{_NUMBER}\s+{_NUMBER}(?:\s+{_NUMBER})*"
+_WKT = rf"(?i)^\s*(?:SRID=4326;)?POINT\s*Z?M?\s*\(\s*{_POSITION}\s*\)\s*$"
 # Well-known binary in hexadecimal: the byte order, the type Point with or without the reference
 # system 4326, and two doubles.
 _WKB = r"(?i)^(?:0101000000|0000000001|0101000020E6100000|0020000001000010E6)\p{XDigit}{32}\z"
@@ -12,7 +13,8 @@ _JSON = r"^\s*\{"
 
 def encoding(text: str) -> str:
     """Which of ``geojson``, ``wkt`` and ``wkb`` a text looks like; null for none of them."""
-    return f"""CASE WHEN {text} RLIKE r'{_JSON}' THEN 'geojson' WHEN {text} RLIKE r'{_WKT}' THEN 'wkt'
+    return f"""CASE WHEN {text} RLIKE r'{_JSON}' THEN 'geojson'
+                    WHEN {text} RLIKE r'{_WKT}' THEN 'wkt'
                     WHEN {text} RLIKE r'{_WKB}' THEN 'wkb' END"""
 
 
@@ -22,11 +24,14 @@ def parse_point(text: str) -> str:
     No digit is lost, and a text that is no point gives null.
     """
     wkt = (f"double(regexp_extract({text}, r'{_WKT}', {group}))" for group in (1, 2))
-    wkb = (_double(f"substring({text}, {at}, 16)", f"startswith({text}, '01')") for at in (-32, -16))
+    wkb = (
+        _double(f"substring({text}, {at}, 16)", f"startswith({text}, '01')") for at in (-32, -16)
+    )
     members = "struct<type: string, coordinates: array<double>, lon: double, lat: double>"
     json = f"""transform(
         array(try_variant_get(try_parse_json({text}), '$', '{members}')),
-        p -> IF(coalesce(p.lon, p.lat) IS NULL, {of_geojson("p")}, {_point("p.lon", "p.lat")}))[0]"""
+        p -> IF(coalesce(p.lon, p.lat) IS NULL,
+                {of_geojson("p")}, {_point("p.lon", "p.lat")}))[0]"""
     return f"""CASE WHEN {text} RLIKE r'{_JSON}' THEN {json}
                     WHEN {text} RLIKE r'{_WKT}' THEN {_point(*wkt)}
                     WHEN {text} RLIKE r'{_WKB}' THEN {_point(*wkb)} END"""
@@ -43,7 +48,7 @@ def _point(lon: str, lat: str) -> str:
 
 
 def _double(digits: str, is_little_endian: str) -> str:
-    """The IEEE 754 number in 16 hexadecimal digits: 12 bits of sign and exponent, 52 of fraction."""
+    """The double in 16 hexadecimal digits: 12 bits of sign and exponent, 52 of fraction."""
     turned = f"regexp_replace({digits}, '{'(..)' * 8}', '$8$7$6$5$4$3$2$1')"
     head, fraction = "int(conv(left(bits, 3), 16, 10))", "double(conv(right(bits, 13), 16, 10))"
     exponent = f"nullif({head} % 2048, 2047)"

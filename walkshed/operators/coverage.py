@@ -71,19 +71,20 @@ def covered_share(shapes: DataFrame, shape_id: str, points: PointIndex) -> DataF
     return scanned.union(covered.withColumn("share", F.lit(1.0)))
 
 
-def shares_in_circles(shapes: DataFrame, shape_id: str, spots: DataFrame, radii: list[int]) -> DataFrame:
-    """For each distinct spot, ``radius`` and shape near it, the ``share`` of the shape in the circle."""
+def shares_in_circles(
+    shapes: DataFrame, shape_id: str, spots: DataFrame, radii: list[int]
+) -> DataFrame:
+    """For each distinct spot, ``radius`` and shape near it, the shape's ``share`` in the circle."""
     nearby = _points_near(shapes, shape_id, spots, max(radii))
     nearby = nearby.withColumn("radius", F.explode(F.lit(radii)))
     corners = (
-        sphere.distance(*POINT, lon, lat) for lon in ("min_lon", "max_lon") for lat in ("min_lat", "max_lat")
+        sphere.distance(*POINT, lon, lat)
+        for lon in ("min_lon", "max_lon")
+        for lat in ("min_lat", "max_lat")
     )
     narrow = "greatest(longitude - min_lon, max_lon - longitude) < 90"
-    nearby = materialize(
-        nearby.selectExpr(
-            shape_id, *POINT, "spot", "radius", f"{narrow} AND greatest({', '.join(corners)}) <= radius AS inside"
-        )
-    )
+    inside = f"{narrow} AND greatest({', '.join(corners)}) <= radius AS inside"
+    nearby = materialize(nearby.selectExpr(shape_id, *POINT, "spot", "radius", inside))
     rise = f"degrees(radius / {EARTH_RADIUS_M}D)"
     met = computed_once(
         _trapezoids_near(shapes, shape_id, nearby.where("NOT inside"), max(radii)),
@@ -96,7 +97,9 @@ def shares_in_circles(shapes: DataFrame, shape_id: str, spots: DataFrame, radii:
     cut = lines.groupBy("spot", "latitude", "radius", shape_id).agg(
         F.expr(f"sum({length} * (north - south) * (high - low) / {_STEPS} / whole) AS share")
     )
-    inside = nearby.where("inside").selectExpr("spot", "latitude", "radius", shape_id, "1D AS share")
+    inside = nearby.where("inside").selectExpr(
+        "spot", "latitude", "radius", shape_id, "1D AS share"
+    )
     return cut.union(inside).withColumnRenamed("spot", "longitude")
 
 
@@ -118,10 +121,13 @@ def _half_width(latitude: str, meters: float) -> str:
 def _with_chord(lines: DataFrame, height: str, meters: float | str) -> DataFrame:
     """Add the ``west`` and ``east`` of a line in its trapezoid, and ``half`` the circle's width."""
     y = f"(south + (north - south) * ({height}))"
-    room = f"pow(sin({meters} / {2 * EARTH_RADIUS_M}D), 2) - pow(sin(radians(latitude - {y}) / 2), 2)"
+    room = f"""pow(sin({meters} / {2 * EARTH_RADIUS_M}D), 2)
+        - pow(sin(radians(latitude - {y}) / 2), 2)"""
     half = f"""degrees(2 * asin(sqrt(
         least(1D, greatest(0D, {room}) / (cos(radians(latitude)) * cos(radians({y})))))))"""
-    return computed_once(lines, west=side_at("west", height), east=side_at("east", height), half=half)
+    return computed_once(
+        lines, west=side_at("west", height), east=side_at("east", height), half=half
+    )
 
 
 def _covered_by_one(shapes: DataFrame, shape_id: str, points: PointIndex) -> DataFrame:
@@ -132,7 +138,9 @@ def _covered_by_one(shapes: DataFrame, shape_id: str, points: PointIndex) -> Dat
     corners = (sphere.distance(*POINT, "max_lon", edge) for edge in ("min_lat", "max_lat"))
     boxes = materialize(
         with_box(shapes)
-        .selectExpr("*", "(min_lon + max_lon) / 2 AS longitude", "(min_lat + max_lat) / 2 AS latitude")
+        .selectExpr(
+            "*", "(min_lon + max_lon) / 2 AS longitude", "(min_lat + max_lat) / 2 AS latitude"
+        )
         .selectExpr(shape_id, *POINT, f"{points.reach_m} - greatest({', '.join(corners)}) AS room")
     )
     small = with_nearest(boxes.where("room > 0"), points)
@@ -147,7 +155,9 @@ def _points_near(shapes: DataFrame, shape_id: str, spots: DataFrame, meters: flo
     edges = "min_lon, max_lon, min_lat, max_lat"
     run = _half_width("greatest(-min_lat, max_lat)", meters)
     widened = (
-        materialize(with_box(shapes).selectExpr(shape_id, f"struct({edges}) AS box", f"{run} AS run"))
+        materialize(
+            with_box(shapes).selectExpr(shape_id, f"struct({edges}) AS box", f"{run} AS run")
+        )
         .selectExpr("*", "explode(array(-360D, 0D, 360D)) AS turn")
         .selectExpr(
             shape_id,
@@ -164,7 +174,9 @@ def _points_near(shapes: DataFrame, shape_id: str, spots: DataFrame, meters: flo
     )
 
 
-def _trapezoids_near(shapes: DataFrame, shape_id: str, nearby: DataFrame, meters: float) -> DataFrame:
+def _trapezoids_near(
+    shapes: DataFrame, shape_id: str, nearby: DataFrame, meters: float
+) -> DataFrame:
     """Each point near a shape with the trapezoids that it may reach, met by band of latitude.
 
     A trapezoid has its number, its ``weight`` in the shape and the ``whole`` shape's size.

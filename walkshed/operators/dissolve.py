@@ -95,11 +95,13 @@ def _successors(outline: DataFrame, by: Sequence[str]) -> DataFrame:
         """stack(2, true, x2, y2, atan2(y1 - y2, x1 - x2),
                     false, x1, y1, atan2(y2 - y1, x2 - x1)) AS (arrives, x, y, angle)""",
     )
-    clockwise = "sort_array(collect_list(struct(angle, edge)) FILTER (WHERE {}), false) AS {}"
+    clockwise = "sort_array(collect_list(struct(angle, edge)) FILTER (WHERE {}), false)"
+    ins, outs = (F.expr(clockwise.format(side)) for side in ("arrives", "NOT arrives"))
     return (
         ends.groupBy(*by, "x", "y")
-        .agg(*(F.expr(clockwise.format(*side)) for side in [("arrives", "ins"), ("NOT arrives", "outs")]))
-        .selectExpr("*", "int(outs[0].angle > ins[0].angle) AS shift", "posexplode(ins.edge) AS (i, a)")
+        .agg(ins.alias("ins"), outs.alias("outs"))
+        .withColumn("shift", F.expr("int(outs[0].angle > ins[0].angle)"))
+        .selectExpr("*", "posexplode(ins.edge) AS (i, a)")
         .selectExpr("a", "outs[(i + shift) % size(outs)].edge AS b")
     )
 

@@ -30,7 +30,11 @@ def trapezoids(
         *key,
         "south",
         "north",
-        *(f"{side}.{end} AS {end}_{side}" for end in ("south", "north") for side in ("west", "east")),
+        *(
+            f"{side}.{end} AS {end}_{side}"
+            for end in ("south", "north")
+            for side in ("west", "east")
+        ),
     )
 
 
@@ -74,7 +78,8 @@ def _slabs(shapes: DataFrame, key: Sequence[str], layers: Sequence[str]) -> Data
         .selectExpr("*", "explode(sequence(low.level, high.level - 1)) AS slab")
     )
     ends = (
-        f"IF({y} = high.y, high.x, low.x + (high.x - low.x) * ({y} - low.y) / (high.y - low.y)) AS {y}"
+        f"""IF({y} = high.y, high.x,
+               low.x + (high.x - low.x) * ({y} - low.y) / (high.y - low.y)) AS {y}"""
         for y in ("south", "north")
     )
     return (
@@ -101,25 +106,32 @@ def _without_crossings(slabs: DataFrame, key: Sequence[str]) -> DataFrame:
 
     # Two edges that meet at an end are told apart by the middle.
     by_middle = f"""sort_array(transform(hits, h -> struct({between("h.", "(low + high) / 2")},
-        struct({between("h.", "low")} AS south, {between("h.", "high")} AS north, h.ring) AS hit)))"""
+        struct({between("h.", "low")} AS south, {between("h.", "high")} AS north,
+               h.ring) AS hit)))"""
     thinner = f"""flatten(transform(array({cuts}), cuts -> zip_with(
         slice(cuts, 1, size(cuts) - 1), slice(cuts, 2, size(cuts) - 1), (low, high) -> struct(
-            {between("", "low")} AS south, {between("", "high")} AS north, {by_middle}.hit AS hits))))"""
+            {between("", "low")} AS south, {between("", "high")} AS north,
+            {by_middle}.hit AS hits))))"""
     untangled = "hits.north = sort_array(hits.north)"
-    return slabs.selectExpr(*key, f"inline(IF({untangled}, array(struct(south, north, hits)), {thinner}))")
+    return slabs.selectExpr(
+        *key, f"inline(IF({untangled}, array(struct(south, north, hits)), {thinner}))"
+    )
 
 
 def _gaps(layers: int) -> str:
     """The pairs of neighbouring hits with surface between them. A hit enters or leaves its ring."""
     in_part = """r.ring_no = 0 AND NOT exists(s.entered,
         hole -> hole.layer = r.layer AND hole.part_no = r.part_no AND hole.ring_no > 0)"""
-    inside = " AND ".join(f"exists(s.entered, r -> r.layer = {n} AND {in_part})" for n in range(layers))
+    inside = " AND ".join(
+        f"exists(s.entered, r -> r.layer = {n} AND {in_part})" for n in range(layers)
+    )
     sweep = f"""aggregate(
         sequence(0, size(hits) - 1),
         struct(cast(array() AS array<{_RING}>) AS entered, cast(array() AS array<int>) AS ends),
         (s, i) -> struct(
             IF(array_contains(s.entered, hits[i].ring),
-               array_remove(s.entered, hits[i].ring), array_append(s.entered, hits[i].ring)) AS entered,
+               array_remove(s.entered, hits[i].ring),
+               array_append(s.entered, hits[i].ring)) AS entered,
             IF({inside}, array_append(s.ends, i), s.ends) AS ends),
         s -> s.ends)"""
     # Most slabs meet a single outer ring, where every other gap is inside.

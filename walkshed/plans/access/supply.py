@@ -137,7 +137,9 @@ def gym_trade_areas(spark: SparkSession, source_dir: str) -> DataFrame:
         "demand": "demand_score",
     }
     areas, gyms = materialize_while(
-        score_demand(models.shapes, models.demographics).select(AREA_ID, "geography", *figures.values()),
+        score_demand(models.shapes, models.demographics).select(
+            AREA_ID, "geography", *figures.values()
+        ),
         lambda: materialize(models.gyms.select(PLACE_ID, *POINT)),
     )
     circle = [*POINT, "radius"]

@@ -54,7 +54,9 @@ def map_tile_export(
 
 def read_tile(table: Table, zoom: int, x: int, y: int) -> DataFrame:
     """The pieces in one tile. Other zoom levels and most other tiles stay unread."""
-    return table.read().where((F.col("zoom") == zoom) & (F.col("tile_x") == x) & (F.col("tile_y") == y))
+    return table.read().where(
+        (F.col("zoom") == zoom) & (F.col("tile_x") == x) & (F.col("tile_y") == y)
+    )
 
 
 def _pieces(shapes: DataFrame, zooms: Sequence[int]) -> DataFrame:
@@ -89,7 +91,10 @@ def _tiles_of_parts(shapes: DataFrame, zooms: Sequence[int]) -> DataFrame:
     """The tiles that the box of any of a shape's parts touches."""
 
     def span(*shares: str) -> str:
-        ends = (f"bigint(least(greatest({share}, 0D) * pow(2, zoom), pow(2, zoom) - 1))" for share in shares)
+        ends = (
+            f"bigint(least(greatest({share}, 0D) * pow(2, zoom), pow(2, zoom) - 1))"
+            for share in shares
+        )
         return f"explode(sequence({', '.join(ends)}))"
 
     across = (f"(array_{end}(xs) + 180) / 360" for end in ("min", "max"))

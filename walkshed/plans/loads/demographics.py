@@ -48,7 +48,9 @@ def newest_revisions(updates: DataFrame) -> DataFrame:
 def with_revisions(figures: DataFrame, revised: DataFrame) -> DataFrame:
     """The figures of the areas in either frame. A revised area takes all of its revision."""
     columns = [AREA_ID, *FIGURE_COLUMNS]
-    both = revised.selectExpr(*columns, "true AS is_revised").union(figures.selectExpr(*columns, "false"))
+    both = revised.selectExpr(*columns, "true AS is_revised").union(
+        figures.selectExpr(*columns, "false")
+    )
     current = latest_per_key(both, [AREA_ID], ["is_revised"]).drop("is_revised")
     return current.withColumn("pct_prime_gym_age", scoring.prime_age_percent())
 

@@ -29,9 +29,9 @@ def load_warehouse_export(
 ) -> DataFrame:
     """Store an export's five tables typed and in lower case, and return the loaded places.
 
-    The folder ``sources`` under the output then serves as the source of the other jobs. Each point's
-    encoding is recognised from its text. ``unreadable_values`` lists every point and JSON text that
-    could not be read; it is null in the loaded table.
+    The folder ``sources`` under the output then serves as the source of the other jobs. Each
+    point's encoding is recognised from its text. ``unreadable_values`` lists every point and JSON
+    text that could not be read.
     """
     output_dir = output_folder(spark, output_dir)
     export = {table: Sources(spark, source_dir).read_all_columns(table) for table in MODEL_SOURCES}
@@ -57,7 +57,7 @@ def _is_text(rows: DataFrame, column: str) -> bool:
 
 
 def _unreadable(places: DataFrame) -> DataFrame:
-    """The ``place_id``, ``column_name`` and ``text`` of each value that is there but gives nothing."""
+    """The ``place_id``, ``column_name`` and ``text`` of each value that gives nothing."""
     read = {name: parse_value(name) for name in NESTED_COLUMNS}
     read["geometry"] = f"transform(array({points.parse_point('geometry')}), p -> p.lon + p.lat)[0]"
     faults = (
@@ -65,5 +65,6 @@ def _unreadable(places: DataFrame) -> DataFrame:
         for name, value in read.items()
         if _is_text(places, name)
     )
-    listed = f"explode(cast(map({', '.join(faults)}) AS map<string, string>)) AS (column_name, text)"
-    return places.selectExpr(f"id AS {PLACE_ID}", listed).where("text IS NOT NULL").distinct()
+    listed = F.explode(F.expr(f"cast(map({', '.join(faults)}) AS map<string, string>)"))
+    values = places.select(F.col("id").alias(PLACE_ID), listed.alias("column_name", "text"))
+    return values.where("text IS NOT NULL").distinct()

@@ -70,7 +70,9 @@ def _stretches(models: Models, first_day: date, last_day: date) -> DataFrame:
         .selectExpr(PLACE_ID, *CHANGE_ORDER, *POINT, day)
         .where(in_range)
     )
-    gyms = _by_day([changes, models.gyms.selectExpr(PLACE_ID, *POINT, start)], PLACE_ID, CHANGE_ORDER, POINT)
+    gyms = _by_day(
+        [changes, models.gyms.selectExpr(PLACE_ID, *POINT, start)], PLACE_ID, CHANGE_ORDER, POINT
+    )
     areas, moves = materialize_while(models.centroids.select(AREA_ID, *POINT), lambda: _moves(gyms))
 
     index = PointIndex.of_spots(moves, MILE_M, by=["day"], weights={"step": "step"})
@@ -101,7 +103,9 @@ def _stretches(models: Models, first_day: date, last_day: date) -> DataFrame:
     )
 
 
-def _by_day(versions: list[DataFrame], key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+def _by_day(
+    versions: list[DataFrame], key: str, order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
     """For each key and day with an arrival, the latest version known by then as its ``state``."""
     daily = latest_per_key(union_all(versions, allow_missing=True), [key, "day"], order)
     latest = f"max(struct({', '.join([*order, *values])})) OVER (PARTITION BY {key} ORDER BY day)"
@@ -113,7 +117,9 @@ def _moves(gyms: DataFrame) -> DataFrame:
     return materialize(
         gyms.selectExpr("*", f"lag(state) OVER (PARTITION BY {PLACE_ID} ORDER BY day) AS before")
         .where(" OR ".join(f"state.{axis} IS DISTINCT FROM before.{axis}" for axis in POINT))
-        .selectExpr("day", "inline(array(struct(state AS at, 1 AS step), struct(before AS at, -1 AS step)))")
+        .selectExpr(
+            "day", "inline(array(struct(state AS at, 1 AS step), struct(before AS at, -1 AS step)))"
+        )
         .select("day", *(f"at.{axis}" for axis in POINT), "step")
         .where("longitude IS NOT NULL")
     )

@@ -73,7 +73,9 @@ def market_marts_build(
         if last is None and market_ids is None and table.exists():
             retired = table.read().select(MARKET).distinct().join(markets, MARKET, "left_anti")
             cleared = cleared.union(retired)
-        marts = build_mart(areas.where(in_batch), gyms.restricted_to(gyms.targets.where(in_batch)), rules)
+        marts = build_mart(
+            areas.where(in_batch), gyms.restricted_to(gyms.targets.where(in_batch)), rules
+        )
         progress = stopped if last is None else stopped | {selection: last}
         table.upsert(marts, [MARKET], clear=cleared, done_up_to=progress)
 

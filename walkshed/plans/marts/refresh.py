@@ -15,7 +15,12 @@ from walkshed.operators.nearest import with_nearest
 from walkshed.operators.point_index import PointIndex
 from walkshed.operators.radius import origins_near_targets
 from walkshed.plans.loads.demographics import REVISION_ORDER, revisions, with_revisions
-from walkshed.plans.loads.places import BEFORE_ALL_CHANGES, CHANGE_ORDER, leaves_a_gym, valid_changes
+from walkshed.plans.loads.places import (
+    BEFORE_ALL_CHANGES,
+    CHANGE_ORDER,
+    leaves_a_gym,
+    valid_changes,
+)
 from walkshed.plans.marts.national import NATIONAL_MART, national_mart
 from walkshed.plans.models.mart import MART_COLUMNS, METERS, NEAREST_GYM, build_mart, index_gyms
 from walkshed.plans.models.staging import (
@@ -53,7 +58,9 @@ def mart_incremental_refresh(
     models = Models(spark, source_dir, rules=Rules.from_json(notes.get("rules", "{}")))
     unread, positions = {}, {}
     for feed, row_id in _FEED_IDS.items():
-        unread[feed], positions[feed] = unread_rows(models.sources.read(feed), row_id, notes.get(feed))
+        unread[feed], positions[feed] = unread_rows(
+            models.sources.read(feed), row_id, notes.get(feed)
+        )
 
     if any(position != notes.get(feed) for feed, position in positions.items()):
         revised, (moves, had_gyms) = side_by_side(
@@ -61,7 +68,7 @@ def mart_incremental_refresh(
             lambda: _take_revisions(figures, notes, models, unread["demographic_updates"]),
             lambda: _take_changes(gyms, notes, models, unread["place_feed"]),
         )
-        notes = notes | positions | {"revisions_version": figures.version, "gyms_version": gyms.version}
+        notes.update(positions, revisions_version=figures.version, gyms_version=gyms.version)
         index = index_gyms(gyms.read(), models.rules)
         if had_gyms and index.cube_count:
             _patch(mart, models, index, revised, moves, notes)
@@ -90,8 +97,10 @@ def _take_revisions(figures: Table, notes: dict, models: Models, updates: DataFr
     return revised
 
 
-def _take_changes(gyms: Table, notes: dict, models: Models, lines: DataFrame) -> tuple[DataFrame, bool]:
-    """Store the winning changes. Return the gyms that came or went, and whether there were any before.
+def _take_changes(
+    gyms: Table, notes: dict, models: Models, lines: DataFrame
+) -> tuple[DataFrame, bool]:
+    """Store the winning changes; return the gyms that came or went, and if any existed before.
 
     A place that is no gym keeps a row without a point, so that an older change cannot make it one.
     """
@@ -130,7 +139,9 @@ def _affected_by(moves: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame
     if not index.cube_count:
         return areas.select(AREA_ID).where("false")
     remote = with_nearest(areas.where(f"{REACHABLE} = 0"), index)
-    affected = [origins_near_targets(areas, index), remote.where(f"distance_meters <= {METERS} + 1")]
+    affected = [
+        origins_near_targets(areas, index), remote.where(f"distance_meters <= {METERS} + 1")
+    ]
     return union_all(rows.select(AREA_ID) for rows in affected)
 
 
@@ -138,4 +149,6 @@ def _mart_rows(models: Models, figures: DataFrame, gyms: PointIndex) -> DataFram
     """The mart of the areas that have these figures. No other boundary is parsed."""
     raw = models.sources.read("area_boundaries").join(figures, AREA_ID, "left_semi")
     boundaries = stage_boundaries(raw.dropDuplicates([AREA_ID])).drop(*CODE_COLUMNS)
-    return build_mart(materialize(score_demand(boundaries, figures, models.rules)), gyms, models.rules)
+    return build_mart(
+        materialize(score_demand(boundaries, figures, models.rules)), gyms, models.rules
+    )

@@ -32,7 +32,7 @@ def model_catalog_publish(
     database: str | None = None,
     rules: Rules = RULES,
 ) -> DataFrame:
-    """Publish each model as plain Parquet in ``<output>/<layer>/<model>``, and describe its columns.
+    """Publish each model as plain Parquet in ``<output>/<layer>/<model>``, and list its columns.
 
     All six are built before any is switched, so a failed build changes nothing. With ``database``
     they also get the names ``<database>.<layer>_<model>`` in the session's catalog: the mart as a
@@ -40,14 +40,18 @@ def model_catalog_publish(
     """
     output_dir = output_folder(spark, output_dir)
     models = Models(spark, source_dir, rules=rules)
-    folders = {m: PublishedFolder(spark, f"{output_dir}/{layer}", m) for m, layer in LAYER_OF.items()}
+    folders = {
+        m: PublishedFolder(spark, f"{output_dir}/{layer}", m) for m, layer in LAYER_OF.items()
+    }
     builders = {
         "boundaries": lambda: models.boundaries.selectExpr(*BOUNDARY_COLUMNS),
         "demographics": lambda: models.demographics,
         "places": lambda: models.places.select(*PLACE_FIELDS),
         "gyms": lambda: models.gyms.select(*GYM_COLUMNS),
         "demand": lambda: result(models.demand, *DEMAND_COLUMNS, "geometry_json"),
-        "mart": lambda: result(models.with_boundary_text(mart_of(models)), *MART_COLUMNS, "geometry_json"),
+        "mart": lambda: result(
+            models.with_boundary_text(mart_of(models)), *MART_COLUMNS, "geometry_json"
+        ),
     }
 
     def stage(model: str) -> str:

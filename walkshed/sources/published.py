@@ -34,7 +34,7 @@ class PublishedFolder:
         return folder.name
 
     def switch_to(self, edition: str) -> None:
-        """Make a staged or earlier edition the current one. A stranger's folder is never touched."""
+        """Make a staged or earlier edition current. A stranger's folder is never touched."""
         if self._parent.exists(self.name):
             if not self._parent.exists(f"{self.name}/{_SCHEMA}"):
                 raise FileExistsError(f"{self.path} holds something other than an earlier edition")

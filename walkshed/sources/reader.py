@@ -35,8 +35,12 @@ class Sources:
     def read(self, table: str) -> DataFrame:
         """The table in its declared schema."""
         where = self._where(table)
-        if where.startswith(CATALOG_PREFIX) or "struct<" in SCHEMAS[table]:
-            return _conform(self.read_all_columns(table), table)
+        in_catalog = where.startswith(CATALOG_PREFIX)
+        if in_catalog or "struct<" in SCHEMAS[table]:
+            # A conversion keeps filters and pruning from the scan, so files get one only if needed.
+            found = self.read_all_columns(table)
+            if in_catalog or not _is_nested_as_declared(found, table):
+                return _conform(found, table)
         return self.spark.read.schema(SCHEMAS[table]).parquet(where)
 
     def read_all_columns(self, table: str) -> DataFrame:
@@ -63,7 +67,7 @@ class Sources:
         if OTHER_TABLES not in self._locations:
             raise FileNotFoundError(f"no location is given for the table {table}")
         common = str(self._locations[OTHER_TABLES]).rstrip("/")
-        return f"{common}.{table}" if common.startswith(CATALOG_PREFIX) else f"{common}/{table}.parquet"
+        return common + (f".{table}" if common.startswith(CATALOG_PREFIX) else f"/{table}.parquet")
 
 
 def declared_columns(rows: DataFrame, table: str) -> dict[str, Column]:
@@ -75,13 +79,28 @@ def declared_columns(rows: DataFrame, table: str) -> dict[str, Column]:
     }
 
 
+def _is_nested_as_declared(rows: DataFrame, table: str) -> bool:
+    found = {field.name: field.dataType for field in rows.schema}
+    return all(
+        _has_fields(found[field.name], "lon", "lat")
+        if field.dataType.simpleString() == _POINT
+        else isinstance(found[field.name], type(field.dataType))
+        for field in StructType.fromDDL(SCHEMAS[table])
+        if field.name in found
+    )
+
+
+def _has_fields(found: DataType, *names: str) -> bool:
+    return isinstance(found, StructType) and set(names) <= set(map(str.lower, found.names))
+
+
 def _conform(rows: DataFrame, table: str) -> DataFrame:
     columns = (column.alias(name) for name, column in declared_columns(rows, table).items())
     return rows.select(*columns).to(StructType.fromDDL(SCHEMAS[table]))
 
 
 def _convert(name: str, found: DataType | None, declared: DataType) -> Column:
-    """Type a column. One that is absent, or a field of another shape than declared, becomes null."""
+    """Type a column. An absent one, or a field of another shape than declared, becomes null."""
     if found is None:
         return F.lit(None).cast(declared)
     if found == declared:
@@ -100,9 +119,8 @@ def _point(name: str, found: DataType) -> Column:
     as_text = {StringType: "{}", VariantType: "string({})", BinaryType: "hex({})"}
     if type(found) in as_text:
         return F.expr(points.parse_point(as_text[type(found)].format(name)))
-    fields = {field.lower() for field in getattr(found, "names", ())}
-    if {"lon", "lat"} <= fields:
+    if _has_fields(found, "lon", "lat"):
         return F.col(name)
-    if {"type", "coordinates"} <= fields:
+    if _has_fields(found, "type", "coordinates"):
         return F.expr(points.of_geojson(name))
     raise ValueError(f"{name} is a {found.simpleString()}, which is no known form of a point")

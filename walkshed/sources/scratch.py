@@ -61,7 +61,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def condensed(build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``build`` returns, and remove the intermediate results it made on the way."""
+    """Materialize what ``build`` returns, and remove the intermediate results that it made."""
     outside = copy_context()
     with scratch_scope():
         return outside.run(materialize, build())

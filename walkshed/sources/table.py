@@ -228,7 +228,9 @@ class Table:
     def _merged(self, manifest: Manifest, patches: Sequence[str]) -> DataFrame:
         """For each key, the rows and removals of the last of these patches that names it."""
         schema = StructType.fromJson(manifest.schema).add(_REMOVED, BooleanType())
-        scans = [self.scan([p], schema).withColumn("_patch", F.lit(n)) for n, p in enumerate(patches)]
+        scans = [
+            self.scan([p], schema).withColumn("_patch", F.lit(n)) for n, p in enumerate(patches)
+        ]
         numbered = reduce(DataFrame.union, scans)
         if len(patches) > 1:
             last = numbered.groupBy(*manifest.key).agg(F.max("_patch").alias("_patch"))
