@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import mmap
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -22,6 +23,27 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Columns = Sequence[pa.Array | pa.ChunkedArray | np.ndarray | list]
 
 
+class SharedArray:
+    """A broadcast NumPy array of which all Python workers of an executor share one copy.
+
+    Unpickling would give each worker its own, so the broadcast's file is mapped into memory.
+    """
+
+    # Marks the start of the values. After the 7 bytes that open the pickle, it also aligns them.
+    _MARK = b"values =>"
+
+    def __init__(self, spark: SparkSession, values: np.ndarray) -> None:
+        self._type, self._count = values.dtype, len(values)
+        self._broadcast = spark.sparkContext.broadcast(b"".join([self._MARK, values.data]))
+
+    def in_task(self) -> np.ndarray:
+        """The array, read-only. Only a task can ask for it."""
+        with open(self._broadcast._path, "rb") as file:
+            mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+        start = mapped[:64].index(self._MARK) + len(self._MARK)
+        return np.frombuffer(mapped, self._type, self._count, start)
+
+
 def text_digest(column: str = "text") -> Column:
     """128 bits of the SHA-256 of a text, null counting as empty. Operators key their work by it."""
     return F.expr(f"substring(unhex(sha2(coalesce({column}, ''), 256)), 1, 16)")
@@ -79,7 +101,9 @@ def map_batches(
     """The rows, with ``columns`` given as DDL, that ``compute`` makes of each task's batches."""
     schema = StructType.fromDDL(columns)
     layout = to_arrow_schema(schema)
-    return rows.mapInArrow(lambda given: (as_batch(made, layout) for made in compute(given)), schema)
+    return rows.mapInArrow(
+        lambda given: (as_batch(made, layout) for made in compute(given)), schema
+    )
 
 
 def map_groups(
@@ -92,7 +116,8 @@ def map_groups(
     def run(*tables: pa.Table) -> pa.Table:
         return pa.Table.from_batches([as_batch(compute(*tables), layout)])
 
-    groups = [frame.groupBy(key) for frame in frames]
+    # Fresh column identities let two frames of one origin be grouped together.
+    groups = [frame.toDF(*frame.columns).groupBy(key) for frame in frames]
     if len(groups) == 1:
         return groups[0].applyInArrow(lambda table: run(table), schema)
     return groups[0].cogroup(groups[1]).applyInArrow(lambda left, right: run(left, right), schema)
