@@ -4,10 +4,8 @@ The method is that of Rong et al. ("Efficient and scalable processing of string
 2013). Sets meet on the shingles of their prefixes under the order of rarity. Such a candidate must
 also share a prefix shingle under each further order, and only then are the whole sets compared.
 
-A group of copies never becomes all its pairs. Equal sets are one node. The nodes that share a
-prefix shingle are first compared with one pivot among them, which connects most of a group, and
-later only nodes of different components are paired, in tiles of bounded size. The components are
-the same as if every link had been listed.
+This module counts the shingles, signs the texts and makes one node of equal sets; ``set_join``
+finds the links between the nodes.
 """
 
 from __future__ import annotations
@@ -23,8 +21,8 @@ from pyspark.sql import functions as F
 
 from walkshed.llm import arrays, corpus
 from walkshed.llm.corpus import Columns, annotate, pieces, text_digest
+from walkshed.llm.set_join import KEY_BYTES, SelfJoin, with_component
 from walkshed.llm.shingle_sets import SIGNATURE, Resemblance
-from walkshed.operators.components import connected_components
 from walkshed.operators.frames import attach, broadcast_if_small
 from walkshed.sources.scratch import condensed, materialize
 
@@ -32,34 +30,38 @@ from walkshed.sources.scratch import condensed, materialize
 MAX_COUNT_SLICES = 256
 _SLICE_CELLS = 1 << 16
 _TEXT_BYTES_PER_CELL = 48
-_KEY_BYTES = 256
 
 
 def near_duplicates(
-    docs: DataFrame, rule: Resemblance = Resemblance(), tile: int = 256
+    docs: DataFrame, rule: Resemblance = Resemblance(), count_links: bool = False, block: int = 256
 ) -> DataFrame:
     """Add ``n_shingles``, and as ``component_id`` the smallest ``doc_id`` reachable by links.
 
     Words are the runs between ASCII white space, with A to Z in lower case. A null or wordless text
     has no shingles and links with nothing, not even with its copies; a text of fewer words than a
     shingle is one shingle. Repeated rows get the same result, rows that share an id are judged each
-    by its own text, and a null id links like any other but names no component. ``tile`` is the
-    number of sets per side that one task pairs at once, and does not change the result.
+    by its own text, and a null id links like any other but names no component. Long texts are read
+    whole, an empty table stays empty, and columns named like an output are replaced.
+
+    ``count_links`` adds ``n_links``, the number of other rows that each one links with. That takes
+    time in the square of a group of near copies, which the components alone mostly do not.
+    ``block`` is the number of similar sets that travel together, and does not change the result.
     """
-    found = corpus.attach_by_text(docs, _groups(docs, rule, tile).drop("keeper"))
-    own_or_group = F.expr("IF(n_shingles = 0, doc_id, component_id)")
-    return found.withColumn("component_id", own_or_group)
+    found = corpus.attach_by_text(docs, _groups(docs, rule, count_links, block).drop("keeper"))
+    return found.withColumn("component_id", F.expr("IF(n_shingles = 0, doc_id, component_id)"))
 
 
-def one_per_group(docs: DataFrame, rule: Resemblance = Resemblance(), tile: int = 256) -> DataFrame:
+def one_per_group(
+    docs: DataFrame, rule: Resemblance = Resemblance(), block: int = 256
+) -> DataFrame:
     """Keep one row of each group of ``near_duplicates``: that with the smallest ``doc_id``.
 
-    Of rows that agree in id and text, one stays. Wordless documents are groups of their own.
+    Of rows that agree in id and text, one stays. Wordless documents are groups of their own. All
+    columns stay as they are, and an empty table stays empty.
     """
-    key = corpus.unused_name(docs, "_row")
-    keepers = _groups(docs, rule, tile).where("keeper AND n_shingles > 0")
+    key, chosen = corpus.unused_name(docs, "_row"), corpus.unused_name(docs, "_chosen")
+    keepers = _groups(docs, rule, False, block).where("keeper AND n_shingles > 0")
     keepers = keepers.select(F.concat_ws(":", F.hex("digest"), "component_id").alias(key))
-    chosen = corpus.unused_name(docs, "_chosen")
     return (
         docs.withColumn(key, F.concat_ws(":", F.hex(text_digest()), "doc_id"))
         .dropDuplicates([key])
@@ -69,38 +71,55 @@ def one_per_group(docs: DataFrame, rule: Resemblance = Resemblance(), tile: int
     )
 
 
-def _groups(docs: DataFrame, rule: Resemblance, tile: int) -> DataFrame:
+def _groups(docs: DataFrame, rule: Resemblance, count_links: bool, block: int) -> DataFrame:
+    """Per text digest: its set's size, its component, and whether it has the component's id."""
+
+    def build() -> DataFrame:
+        members, sets = _equal_sets(_signed(docs.select("doc_id", "text"), rule))
+        join = SelfJoin(sets, docs, rule, block)
+        found = join.components_and_links() if count_links else join.components()
+        members = with_component(members, found)
+        first = F.expr("min(struct(doc_id IS NULL, doc_id, digest)) AS first")
+        per_text = members.drop("row", "doc_id").distinct()
+        return attach(per_text, members.groupBy("component").agg(first), ["component"]).selectExpr(
+            "digest",
+            "size AS n_shingles",
+            "first.doc_id AS component_id",
+            "digest = first.digest AS keeper",
+            *["IF(size = 0, 0, copies - 1 + coalesce(links, 0)) AS n_links"] * count_links,
+        )
+
     with corpus.freeing_shuffles(docs.sparkSession):
-        return condensed(lambda: _group_texts(docs.select("doc_id", "text"), rule, tile))
+        return condensed(build)
 
 
-def _group_texts(docs: DataFrame, rule: Resemblance, tile: int) -> DataFrame:
-    """Per text digest: its set's size, its component, and whether it has the component's id."""
-    texts = corpus.on_all_cores(docs)
-    grades = docs.sparkSession.sparkContext.broadcast(_rarity_grades(texts, rule))
-    signed = materialize(
-        annotate(texts, lambda batch: rule.signatures(batch, grades.value), SIGNATURE)
+def _signed(docs: DataFrame, rule: Resemblance) -> DataFrame:
+    """Each document's id, digest and signature, under a ``row`` number."""
+    docs = corpus.on_all_cores(docs)
+    grades = corpus.SharedArray(docs.sparkSession, _rarity_grades(docs, rule))
+    return materialize(
+        annotate(docs, lambda texts: rule.signatures(texts, grades.in_task()), SIGNATURE)
         .withColumns({"digest": text_digest(), "row": F.monotonically_increasing_id()})
         .drop("text")
     )
-    grades.destroy()
+
+
+def _equal_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every row with the ``node`` and the ``copies`` of its set, and the signature of each node."""
     members = signed.select("row", "doc_id", "digest", "size", "set_key")
-    equal_sets = members.groupBy("set_key").agg(F.min("row").alias("node"))
-    members = materialize(attach(members, equal_sets, ["set_key"]).drop("set_key"))
-    copies = members.where("row != node").select("row")
-    sets = signed.join(broadcast_if_small(copies, copies.count() * _KEY_BYTES), "row", "left_anti")
-
-    components = _SelfJoin(sets.withColumnRenamed("row", "node"), docs, rule, tile).components()
-    members = _labelled(members, components)
-    first = F.expr("min(struct(doc_id IS NULL, doc_id, digest)) AS first")
-    per_text = members.select("digest", "size", "component").distinct()
-    return attach(per_text, members.groupBy("component").agg(first), ["component"]).selectExpr(
-        "digest", "size AS n_shingles", "first.doc_id AS component_id", "digest = first.digest AS keeper"
+    nodes = members.groupBy("set_key").agg(F.expr("min(row) AS node"), F.expr("count(*) AS copies"))
+    members = materialize(attach(members, nodes, ["set_key"]).drop("set_key"))
+    copied = members.where("copies > 1").select("row", "node", "copies")
+    sets = (
+        signed.join(broadcast_if_small(copied, copied.count() * KEY_BYTES), "row", "left")
+        .withColumns({"node": F.coalesce("node", "row"), "copies": F.expr("coalesce(copies, 1)")})
+        .where("node = row")
     )
+    return members, sets
 
 
 def _rarity_grades(texts: DataFrame, rule: Resemblance) -> np.ndarray:
-    """How many documents of the whole corpus hold the shingles of each hash cell, on a log scale."""
+    """How often the whole corpus holds the shingles of each hash cell, on a log scale."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = min(size // (_TEXT_BYTES_PER_CELL * _SLICE_CELLS) + 1, MAX_COUNT_SLICES)
 
@@ -126,117 +145,3 @@ def _rarity_grades(texts: DataFrame, rule: Resemblance) -> np.ndarray:
     for row in counted.groupBy("slice").applyInArrow(grade, layout).collect():
         grades[row.slice] = np.frombuffer(row.cells, np.uint8)
     return grades.ravel()
-
-
-def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.drop("component").join(components, "node", "left")
-    return joined.withColumn("component", F.coalesce("component", "node"))
-
-
-class _SelfJoin:
-    """The search for links among distinct sets. A posting is one prefix shingle of one set."""
-
-    def __init__(self, sets: DataFrame, docs: DataFrame, rule: Resemblance, tile: int) -> None:
-        self.sets, self.docs, self.rule, self.tile = sets, docs, rule, tile
-
-    def components(self) -> DataFrame:
-        """The ``component`` of each ``node`` that has a link."""
-        postings = self.sets.selectExpr("node", "size", "posexplode(prefix) AS (at, token)")
-        postings = postings.selectExpr("token", "node", "size", "size - at AS rest")
-        shared = postings.groupBy("token").count().where("count > 1").select("token").hint("merge")
-        postings = materialize(attach(postings, shared, ["token"], "inner"))
-
-        # The set with the fewest rarer shingles is the likeliest original of the others.
-        pairs = self._with_pivots(postings.withColumn("component", F.col("node")), "rest / size")
-        components, open_pairs = None, float("inf")
-        for draw in itertools.count():
-            components = self._joined(components, pairs)
-            postings = materialize(self._unsettled(postings, components))
-            outsiders = postings.where("outsider")
-            before, (count, open_pairs) = open_pairs, outsiders.selectExpr("count(*)", "sum(n)").first()
-            if not count:
-                return components
-            if open_pairs <= count * self.tile / 8 or open_pairs > before / 2:
-                return self._joined(components, self._across_components(postings))
-            pairs = self._with_pivots(outsiders, f"xxhash64(node, {draw})")
-
-    def _reachable(self) -> str:
-        """From their first common shingle on, two sets must have enough left to reach the overlap."""
-        percent = self.rule.percent
-        return f"""a.component != b.component
-            AND least(a.rest, b.rest) * {100 + percent} >= (a.size + b.size) * {percent}"""
-
-    def _with_pivots(self, postings: DataFrame, merit: str) -> DataFrame:
-        posting = "node, size, rest, component"
-        pivots = postings.groupBy("token").agg(F.expr(f"max(struct({merit}, {posting})) AS b"))
-        paired = attach(postings.selectExpr("token", f"struct({posting}) AS a"), pivots, ["token"])
-        return paired.where(self._reachable())
-
-    @staticmethod
-    def _unsettled(postings: DataFrame, components: DataFrame) -> DataFrame:
-        """The postings of tokens that span components. Outsiders are not in the token's largest."""
-        postings = _labelled(postings.select("token", "node", "size", "rest"), components)
-        tokens = (
-            postings.groupBy("token", "component")
-            .count()
-            .groupBy("token")
-            .agg(
-                F.expr("sum(count) AS n"),
-                F.expr("sum(count) - max(count) AS n_outsiders"),
-                F.expr("max(struct(count, component)).component AS largest"),
-            )
-        )
-        unsettled = attach(postings, tokens.where("n_outsiders > 0"), ["token"], "inner")
-        return unsettled.withColumn("outsider", F.expr("component != largest")).drop("largest")
-
-    def _across_components(self, postings: DataFrame) -> DataFrame:
-        def tiled(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
-            return rows.selectExpr(
-                "token",
-                f"struct(node, size, rest, component, outsider) AS {name}",
-                f"pmod(xxhash64(node), ceil({own} / {self.tile})) AS tile_of_{own}",
-                f"explode(sequence(0L, ceil({other} / {self.tile}) - 1)) AS tile_of_{other}",
-            )
-
-        outsiders = tiled(postings.where("outsider"), "a", "n_outsiders", "n")
-        everyone = tiled(postings, "b", "n", "n_outsiders").hint("merge")
-        return outsiders.join(everyone, ["token", "tile_of_n", "tile_of_n_outsiders"]).where(
-            f"(a.node < b.node OR NOT b.outsider) AND {self._reachable()}"
-        )
-
-    def _joined(self, components: DataFrame | None, pairs: DataFrame) -> DataFrame:
-        """The components once the links among these pairs of postings are added."""
-
-        def build() -> DataFrame:
-            edges = self._verified(self._filtered(pairs))
-            edges = edges if components is None else edges.union(components)
-            named = connected_components(edges.selectExpr("string(a) AS a", "string(b) AS b"))
-            return named.selectExpr("bigint(node) AS node", "bigint(component) AS component")
-
-        return condensed(build)
-
-    def _filtered(self, pairs: DataFrame) -> DataFrame:
-        """The candidates that pass under the other orders too, with the digests of their texts."""
-        pairs = pairs.selectExpr("a.node AS a", "b.node AS b").distinct()
-        tested = ["size", "other_prefixes", "parities"]
-        for side in "ab":
-            columns = (f"{name} AS {name}_{side}" for name in ["digest", *tested])
-            pairs = attach(pairs, self.sets.selectExpr(f"node AS {side}", *columns), [side], "inner")
-        inputs = [f"{name}_{side}" for side in "ab" for name in tested]
-        passed = annotate(pairs, self.rule.may_link, "passed boolean", inputs).where("passed")
-        return materialize(passed.select("a", "b", "digest_a", "digest_b"))
-
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        if not (count := pairs.count()):
-            return pairs.select("a", "b")
-        needed = pairs.selectExpr("explode(array(digest_a, digest_b)) AS digest").distinct()
-        texts = materialize(
-            self.docs.select(text_digest().alias("digest"), "text")
-            .join(broadcast_if_small(needed, 2 * count * _KEY_BYTES), "digest", "left_semi")
-            .dropDuplicates(["digest"])
-        )
-        # A pivot is side b. It joins last, when its rows are heavy enough for Spark to split them.
-        for side in "ab":
-            pairs = pairs.join(texts.toDF(f"digest_{side}", f"text_{side}"), f"digest_{side}")
-        linked = annotate(pairs, self.rule.links, "linked boolean", ["text_a", "text_b"])
-        return linked.where("linked").select("a", "b")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,7 @@ from walkshed.llm.corpus import Columns, as_lists
 from walkshed.llm.words import Words
 
 SIGNATURE = "size long, set_key binary, prefix array<long>, other_prefixes binary, parities binary"
+_MATRIX_CELLS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -57,31 +59,44 @@ class Resemblance:
         parities = [_parities(shingles) for shingles in sets]
         return sizes, keys, as_lists(np.concatenate(prefixes), lengths), others, parities
 
-    def may_link(self, *pairs: pa.Array) -> Columns:
-        """Whether pairs, given as size, other prefixes and parities of either side, can link."""
-        rows = zip(*(column.to_pylist() for column in pairs))
-        return [
-            [
-                self._meet_in_all_orders(prefixes_a, prefixes_b)
-                and self._allows(_least_difference(parities_a, parities_b), size_a + size_b)
-                for size_a, prefixes_a, parities_a, size_b, prefixes_b, parities_b in rows
-            ]
-        ]
-
-    def links(self, texts_a: pa.Array, texts_b: pa.Array) -> Columns:
-        """Whether pairs of texts link, by their whole sets."""
-        texts = pa.concat_arrays([texts_a, texts_b]).dictionary_encode()
-        sets = self.sets(texts.dictionary)
-        pairs = [(sets[a], sets[b]) for a, b in texts.indices.to_numpy().reshape(2, -1).T]
-        return [[self._allows(len(np.setxor1d(a, b, True)), len(a) + len(b)) for a, b in pairs]]
-
-    def _allows(self, unshared: int, both_sizes: int) -> bool:
+    def candidates(self, a: list[dict], b: list[dict]) -> np.ndarray:
+        """For two lists of signatures, the pairs that pass the filters of all further orders."""
+        sizes_a, sizes_b = (np.array([member["size"] for member in side]) for side in (a, b))
+        unshared = np.maximum(_least_differences(a, b), np.abs(sizes_a[:, None] - sizes_b))
+        passing = self._allows(unshared, sizes_a[:, None] + sizes_b)
+        prefixes = (np.frombuffer(member["other_prefixes"], "<u4") for member in a + b)
+        for in_one_order in zip(*(prefix.reshape(self.orders - 1, -1) for prefix in prefixes)):
+            if passing.any():
+                passing &= _intersections(in_one_order)[: len(a), len(a) :] > 0
+        return passing
+
+    def links(self, texts: pa.Array) -> np.ndarray:
+        """Which pairs of these texts link, by their whole sets."""
+        shared = _intersections(sets := self.sets(texts))
+        sizes = np.array([len(shingles) for shingles in sets])
+        return self._allows(sizes[:, None] + sizes - 2 * shared, sizes[:, None] + sizes)
+
+    def _allows(self, unshared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         """``100 * intersection >= percent * union``, in terms of the symmetric difference."""
         return unshared * (100 + self.percent) <= both_sizes * (100 - self.percent)
 
-    def _meet_in_all_orders(self, a: bytes, b: bytes) -> bool:
-        a, b = (np.frombuffer(side, "<u4").reshape(self.orders - 1, -1).tolist() for side in (a, b))
-        return not any(set(ours).isdisjoint(theirs) for ours, theirs in zip(a, b))
+
+def _intersections(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """How many values each two different sets share, as a product of incidence matrices."""
+    values = np.concatenate(sets)
+    order = np.argsort(values)
+    heads = arrays.run_heads(values[order])
+    shared = arrays.in_long_runs(heads)
+    rows = arrays.owners(np.array([len(one) for one in sets]))[order[shared]]
+    columns, width = np.cumsum(heads[shared]) - 1, _MATRIX_CELLS // len(sets)
+    counts = np.zeros((len(sets), len(sets)))
+    for part in np.split(
+        np.arange(len(rows)), np.flatnonzero(arrays.run_heads(columns // width))
+    )[1:]:
+        incidence = np.zeros((len(sets), columns[part[-1]] % width + 1), np.float32)
+        incidence[rows[part], columns[part] % width] = 1
+        counts += incidence @ incidence.T
+    return counts
 
 
 def _parities(shingles: np.ndarray) -> bytes:
@@ -91,7 +106,11 @@ def _parities(shingles: np.ndarray) -> bytes:
     return np.packbits(counts & 1).tobytes()
 
 
-def _least_difference(a: bytes, b: bytes) -> int:
-    """Each cell of unequal parity holds a shingle that only one of the two sets has."""
-    folded = np.frombuffer(a + b, np.uint64).reshape(-1, min(len(a), len(b)) // 8)
-    return int(np.bitwise_count(np.bitwise_xor.reduce(folded)).sum())
+def _least_differences(a: list[dict], b: list[dict]) -> np.ndarray:
+    """Each cell of unequal parity holds a shingle that only one of two sets has."""
+    words = [np.frombuffer(member["parities"], np.uint64) for member in a + b]
+    width = min(map(len, words))
+    folded = np.array([np.bitwise_xor.reduce(one.reshape(-1, width)) for one in words])
+    return np.array(
+        [np.bitwise_count(one ^ folded[len(a) :]).sum(1, int) for one in folded[: len(a)]]
+    )
