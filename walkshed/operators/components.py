@@ -32,16 +32,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The component is named by one of its nodes.
     """
     edges = materialize(edges.where("a != b").select("a", "b").distinct())
-    fewest_tasks = core_count(edges)
     passes: list[DataFrame] = []
     while count := edges.count():
-        tasks = max(math.ceil(count / EDGES_PER_TASK), 1 if passes else fewest_tasks)
+        full_tasks = count / EDGES_PER_TASK
+        tasks = math.ceil(max(full_tasks, 0 if passes else min(core_count(edges), 5 * full_tasks)))
+        both_ways = edges.union(edges.selectExpr("b AS a", "a AS b"))
         # Ranges of (a, b) keep a node's edges together, yet split those of a hub.
-        merged = (
-            edges.union(edges.selectExpr("b AS a", "a AS b"))
-            .repartitionByRange(tasks, "a", "b")
-            .mapInPandas(partial(_merge_locally, seed=len(passes)), "node string, label string")
-        )
+        dealt = both_ways.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.repartition(1)
+        merge = partial(_merge_locally, seed=len(passes))
+        merged = dealt.mapInPandas(merge, "node string, label string")
         # A node has at most one label per task, so this window is small.
         labels = materialize(
             merged.selectExpr("*", "min(label) OVER (PARTITION BY node) AS parent")
