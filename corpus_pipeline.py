@@ -2,12 +2,14 @@
 
 Each stage takes the session, the documents that the stage before kept, and the source folder with
 the ``labels`` and the ``benchmark``. All but the last return the columns they were given. Null and
-empty texts pass every stage and end with no tokens; an empty table stays empty.
+empty texts pass every stage and end with no tokens, long texts are read whole, and an empty table
+stays empty. Nulls in other columns, and extra columns of any name, are carried along unchanged.
+Repeated rows are judged alike, and only the stage for near duplicates reduces them to one.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,9 +72,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read by the next."""
-    docs = Sources(spark, sf_dir).read_all_columns("documents")
-    for _, stage in STAGES:
-        docs = condensed(partial(stage, spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple] = STAGES) -> DataFrame:
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet and read by the next stage, after which it is removed.
+    """
+    if not stages:
+        return Sources(spark, sf_dir).read_all_columns("documents")
+    *earlier, (_, last) = stages
+    return condensed(lambda: last(spark, run(spark, sf_dir, earlier), sf_dir))

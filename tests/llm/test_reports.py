@@ -5,7 +5,7 @@ import hashlib
 import pytest
 
 import corpus_pipeline
-from tests.llm.texts import edited, prose
+from tests.llm.texts import ODD_TEXTS, documents, edited, in_order, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, run_sql
 from walkshed.llm import reports
 from walkshed.llm.__main__ import main
@@ -106,3 +106,18 @@ def test_the_pipeline_removes_what_was_planted_and_nothing_else(spark, tmp_path)
     assert {n: row.text for n, row in rows.items() if n >= 300} == {
         300: f"{prose(300)}<", 301: f">{prose(301)}"
     }
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_on_odd_rows(spark, no_rows, name, stage):
+    texts = [*ODD_TEXTS, prose("long", 20_000), "twin", "twin"]
+    docs = documents(spark, texts, [None, *range(1, len(texts) - 1), len(texts) - 2])
+    docs = with_clashing_columns(docs, "score", "kept", "spans", "items", "component_id")
+    rows = stage(spark, docs, no_rows)
+
+    # "A" is a copy of "a" and the last row of the one before; the 5,000 letters repeat themselves.
+    dropped = {"near_duplicates": (4, 11), "repeated_passages": (7,)}.get(name, ())
+    assert [row.text for row in in_order(rows)] == [
+        t for n, t in enumerate(texts) if n not in dropped
+    ]
+    assert rows.dtypes[: len(docs.columns)] == docs.dtypes

@@ -38,6 +38,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     Words are runs of letters, digits and characters beyond ASCII, with A to Z in lower case. A word
     is hit if it lies in an occurrence of ``window`` consecutive words of an item (``item_id``,
     ``text``), or of a whole shorter item. Both lists are sorted, and empty for a clean document.
+    Long texts are read whole, an empty table stays empty, and columns named like an output are
+    replaced.
 
     Null and wordless texts neither hit nor are hit. Repeated items count once, and an item with a
     null id hits words without being listed. Document ids are not read.

@@ -28,7 +28,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     Character references are decoded, and white space inside a block, line breaks included, becomes
     one space. Null HTML and pages without an article give an empty text. Broken markup, any depth
     of nesting and any length are read whole. Each row is judged alone, and only by its HTML. The
-    default model is trained on ``page_layouts.training_pages``.
+    default model is trained on ``page_layouts.training_pages``. An empty table stays empty, and a
+    column named ``text`` is replaced.
     """
     extract = partial(main_texts, model=model or default_extractor())
     return annotate(on_all_cores(pages), extract, "text string", ["html"])

@@ -95,7 +95,8 @@ def judge_quality(
     A text of under 50 words, or with over half of its words in repeats, has ``base_failed``; null
     and empty texts are among these. Any other is kept if its ``quality``, the posterior
     probability, reaches the threshold. Repeated rows get the same verdict, and equal texts count
-    once in the estimate, so that a flood of copies cannot teach the rules.
+    once in the estimate, so that a flood of copies cannot teach the rules. Long texts are read
+    whole, an empty table stays empty, and columns named like an output are replaced.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"Give between 1 and {MAX_RULES} rules.")

@@ -42,7 +42,8 @@ def balanced_shards(
     linked, and ``links`` may add pairs ``a``, ``b`` of ``doc_id``; pairs with a null or unknown id
     are ignored. A group that does not fit into a shard is split. Repeated rows each get a slot, and
     a kept column with an output's name is replaced. More ``passes`` may cut fewer links; the sizes
-    are even after any number.
+    are even after any number. A long text is never split, and an empty table gives an empty
+    manifest.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -43,6 +43,8 @@ def encode(docs: DataFrame, vocabulary: str | None = None, round_trip: bool = Fa
     ``vocabulary`` is the file's path where the job is submitted; by default it lies in the folder
     that ``TOKENIZER_DIR`` names. Special tokens in a text are recognised, and none is added. Null,
     empty and blank texts have no ids. Nothing is truncated, however long a text or a word is.
+    Repeated rows get the same ids, an empty table stays empty, and columns named like an output are
+    replaced.
     """
     tokenizer = Tokenizer(vocabulary)
 

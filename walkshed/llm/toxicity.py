@@ -49,7 +49,9 @@ class ToxicityModel:
         """Add ``score``, the probability of being toxic, and the voting examples as ``evidence``.
 
         Only the text is read. A text with no term of the vocabulary, such as a null or empty one,
-        has no evidence, and scores the share of toxic examples among those like it.
+        has no evidence, and scores the share of toxic examples among those like it. Repeated rows
+        score alike, and equally near examples are taken in the order of the index. Long texts are
+        read whole, an empty table stays empty, and columns named like an output are replaced.
         """
         return annotate(corpus.on_all_cores(docs), self._judge, _SCORES)
 

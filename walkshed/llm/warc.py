@@ -75,7 +75,8 @@ def write_archives(
     response and the others revisit it; rows that tie for the largest id are all responses, and a
     null id counts as the smallest. Null HTML is an empty payload, a null URL becomes
     ``about:blank``, and other columns are ignored. An archive holds about ``archive_bytes`` before
-    compression. Spark commits the files, so a retried task leaves no second copy.
+    compression. Spark commits the files, so a retried task leaves no second copy. A long page is
+    stored whole, and an empty table gives no records.
     """
     pages = pages.selectExpr(
         "page_id", "coalesce(url, 'about:blank') AS url", "binary(coalesce(html, '')) AS payload"
