@@ -37,8 +37,9 @@ from walkshed.sources.scratch import condensed, materialize
 ANCHOR_BYTES = 32
 # One suffix array covers this many windows, which keeps its working set near the processor.
 WINDOWS_PER_ARRAY = 120_000
-ANCHORS_PER_BUCKET = 25_000
+ANCHORS_PER_BUCKET = 10_000
 _OFFSET_BITS = 12
+_SPANS = "array<struct<start:long,end:long>>"
 # Runs of window starts. A window is repeated if the weights of the runs that hold it exceed zero.
 _VERDICTS = "shard long, start long, end long, weight int"
 
@@ -55,7 +56,8 @@ def remove_repeats(
     Adds ``n_bytes`` of the text in UTF-8, the maximal removed ``spans`` as byte offsets (``start``
     inclusive, ``end`` exclusive) and the ``kept`` bytes. All occurrences go, also overlapping ones
     and those in the same document; no string crosses documents. With ``whole_characters`` the spans
-    grow to the ends of the characters they touch, so that ``kept`` is valid text.
+    grow to the ends of the characters they touch, so that ``kept`` is valid text. Long texts are
+    read whole, and an empty table stays empty.
 
     Null, empty and short texts lose nothing. Repeated rows are occurrences like any other, so they
     lose everything if they are long enough. Ids are not read, and other columns pass through unless
@@ -64,7 +66,7 @@ def remove_repeats(
     """
     if not 2 <= length <= 2**_OFFSET_BITS:
         raise ValueError(f"The length must lie between 2 and {2**_OFFSET_BITS}.")
-    index = "fingerprints array<long>, places array<long>, repeats array<struct<start:long,end:long>>"
+    index = f"fingerprints array<long>, places array<long>, repeats {_SPANS}"
     with freeing_shuffles(docs.sparkSession):
         shards = pack(docs, partial(_index_shard, length=length), index, shard_bytes)
         across = condensed(lambda: _repeats_across_arrays(shards, length, crowd))
@@ -73,7 +75,7 @@ def remove_repeats(
         shards,
         across.unionByName(inside),
         partial(_cut, length=length, whole_characters=whole_characters),
-        "n_bytes long, spans array<struct<start:long,end:long>>, kept binary",
+        f"n_bytes long, spans {_SPANS}, kept binary",
         docs.schema,
     )
 
@@ -87,23 +89,28 @@ def _repeats_across_arrays(shards: DataFrame, length: int, crowd: int) -> DataFr
     n_all, n_usual = shared.selectExpr("count(*)", f"count_if(count <= {crowd})").first()
 
     texts = shards.select("shard", "rows")
-    buckets = max(n_usual // ANCHORS_PER_BUCKET, 2 * core_count(shards))
+    buckets = max(n_usual // ANCHORS_PER_BUCKET, min(n_usual // 500 + 1, 64 * core_count(shards)))
     dealt = usual.selectExpr("shard", "rank", "place", f"pmod(mark, {buckets}) AS bucket")
     runs = map_groups(
         "shard", partial(_sorted_runs, length=length), "bucket long, run binary", texts, dealt
     )
     verdicts = [map_groups("bucket", partial(_merge, length=length), _VERDICTS, runs)]
     if n_all > n_usual:
-        verdicts += _crowded_verdicts(texts, crowded.select("shard", "place"), length)
+        verdicts += _crowded_verdicts(texts, crowded, length)
     return union_all(verdicts)
 
 
 def _crowded_verdicts(texts: DataFrame, crowded: DataFrame, length: int) -> list[DataFrame]:
     """Take all windows of these anchors as repeated, and then take back those that occur once."""
-    layout = "shard long, start long, end long, passage binary"
-    passages = materialize(
-        map_groups("shard", partial(_passages, length=length), layout, texts, crowded)
+    mask = 2**_OFFSET_BITS - 1
+    anchor = f"shiftright(place, {2 * _OFFSET_BITS})"
+    suspects = crowded.selectExpr(
+        "shard",
+        f"{anchor} - (place & {mask}) AS start",
+        f"{anchor} - (shiftright(place, {_OFFSET_BITS}) & {mask}) + 1 AS end",
     )
+    layout = "shard long, start long, end long, passage binary"
+    passages = map_groups("shard", partial(_passages, length=length), layout, texts, suspects)
     single = (
         passages.selectExpr("*", "explode(sequence(start, end - 1)) AS at")
         .groupBy(F.expr(f"unhex(sha2(substring(passage, int(at - start + 1), {length}), 256))"))
@@ -111,7 +118,7 @@ def _crowded_verdicts(texts: DataFrame, crowded: DataFrame, length: int) -> list
         .where("n = 1")
     )
     return [
-        passages.selectExpr("shard", "start", "end", "1 AS weight"),
+        suspects.selectExpr("*", "1 AS weight"),
         single.selectExpr("shard", "start", "start + 1 AS end", "-1 AS weight"),
     ]
 
@@ -147,7 +154,9 @@ def _index_shard(texts: pa.Array, length: int) -> Columns:
         fingerprints.append(hashes[anchors][by_suffix])
         places.append(_place(base + anchors, anchors - last, anchors - first)[by_suffix])
 
-    lists = np.concatenate(fingerprints), np.concatenate(places), _spans(*arrays.stretches(is_repeat))
+    lists = np.concatenate(fingerprints), np.concatenate(places), _spans(
+        *arrays.stretches(is_repeat)
+    )
     return [as_lists(values, np.array([len(values)])) for values in lists]
 
 
@@ -168,7 +177,7 @@ def _choose_anchors(block: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
 
 
 def _place(anchor: np.ndarray, nearest: np.ndarray, farthest: np.ndarray) -> np.ndarray:
-    """In one number, an anchor's position and how far before it its last and first windows start."""
+    """An anchor's position, packed with how far before it its last and first windows start."""
     return (anchor << _OFFSET_BITS | nearest) << _OFFSET_BITS | farthest
 
 
@@ -238,8 +247,7 @@ def _shared_with_previous(strings: np.ndarray) -> np.ndarray:
 
 def _passages(shard: pa.Table, wanted: pa.Table, length: int) -> Columns:
     data, _ = flattened(unpacked(shard)["text"])
-    anchors, nearest, farthest = _place_parts(wanted["place"].to_numpy())
-    starts, ends = anchors - farthest, anchors - nearest + 1
+    starts, ends = wanted["start"].to_numpy(), wanted["end"].to_numpy()
     passages = [data[start : end + length - 1] for start, end in zip(starts, ends)]
     return wanted["shard"], starts, ends, passages
 
