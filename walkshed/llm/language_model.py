@@ -48,15 +48,17 @@ class LanguageModel:
         """Add ``n_tokens``, ``n_known``, and the text's log10 probability in two forms.
 
         ``base_score`` uses exact word counts alone, and ``score`` the whole model. A null or empty
-        text is the end token alone. Under a model of no texts, both scores are 0.
+        text is the end token alone. Under a model of no texts, both scores are 0. Repeated rows
+        score alike. Long texts are read whole, an empty table stays empty, and columns named like
+        an output are replaced.
         """
         if self.kinds * (8 + self._count_type.itemsize) + self.n_cells * 8 > broadcast_bytes:
             return self._score_by_shuffle(docs)
-        shared = docs.sparkSession.sparkContext.broadcast(self._gathered())
+        shared = [corpus.SharedArray(docs.sparkSession, values) for values in self._gathered()]
         order, totals = self.order, (self.tokens, self.kinds)
 
         def score(texts: pa.Array) -> Columns:
-            counts = Counts(*shared.value)
+            counts = Counts(*(array.in_task() for array in shared))
             return NGrams(texts, order).scores(counts.of_words, counts.of_ngrams, *totals)
 
         return corpus.annotate(corpus.on_all_cores(docs), score, SCORES)
@@ -116,7 +118,9 @@ def train_language_model(
     )
     with corpus.freeing_shuffles(docs.sparkSession):
         slices = materialize(parts.groupBy("slice").applyInArrow(_build_slice, _SLICES))
-    totals = slices.selectExpr("sum(tokens)", "sum(length(words) DIV 8)", "sum(length(cells) DIV 8)")
+    totals = slices.selectExpr(
+        "sum(tokens)", "sum(length(words) DIV 8)", "sum(length(cells) DIV 8)"
+    )
     return LanguageModel(slices, n_slices, order, *(total or 0 for total in totals.first()))
 
 
@@ -158,7 +162,9 @@ def _build_slice(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in batches:
         for row in batch.to_pylist():
             keys, parts = np.frombuffer(row["keys"], np.uint64), buffers[row["is_word"]]
-            parts.append((keys, np.frombuffer(row["counts"], f"u{len(row['counts']) // len(keys)}")))
+            parts.append(
+                (keys, np.frombuffer(row["counts"], f"u{len(row['counts']) // len(keys)}"))
+            )
             if _entries(parts[1:]) > _BUFFERED_ENTRIES:
                 parts[:] = [_summed(parts)]
     words, counts = _summed(buffers[True])
@@ -182,13 +188,18 @@ def _answer(stored: pa.Table, asked: pa.Table) -> Columns:
     keys, is_word = hashes_of(asked["key"]), asked["is_word"].to_numpy()
     counts = np.zeros(len(keys))
     for part in map(_slice_counts, stored.to_pylist()):
-        counts[is_word], counts[~is_word] = part.of_words(keys[is_word]), part.of_ngrams(keys[~is_word])
+        counts[is_word] = part.of_words(keys[is_word])
+        counts[~is_word] = part.of_ngrams(keys[~is_word])
     return is_word[counts > 0], keys[counts > 0], counts[counts > 0]
 
 
-def _score_shard(texts: pa.Array, answers: pa.Table, order: int, totals: tuple[int, int]) -> Columns:
+def _score_shard(
+    texts: pa.Array, answers: pa.Table, order: int, totals: tuple[int, int]
+) -> Columns:
     def lookup(is_word: bool):
         found = answers.filter(pc.equal(answers["is_word"], is_word))
-        return partial(arrays.looked_up, *arrays.tally(hashes_of(found["key"]), found["count"].to_numpy()))
+        return partial(
+            arrays.looked_up, *arrays.tally(hashes_of(found["key"]), found["count"].to_numpy())
+        )
 
     return NGrams(texts, order).scores(lookup(True), lookup(False), *totals)
