@@ -1,8 +1,5 @@
 """Parsing, boosting, decoding, and the extractor on hand-written pages. The pages are made up."""
 
-import itertools
-import random
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,10 +9,10 @@ from tests.support import frame
 from walkshed.llm.boosting import fit_boosted_trees
 from walkshed.llm.dom import Forest
 from walkshed.llm.html_extraction import (
-    consistent_choice,
     default_extractor,
     extract_main_text,
     main_texts,
+    path_probabilities,
 )
 from walkshed.llm.page_layouts import MAIN_TEXT_MARK, training_pages
 
@@ -69,16 +66,17 @@ def test_trees_learn_an_interaction_of_features():
     assert ((model.log_odds(values[:, 4000:]) > 0) == labels[4000:]).mean() > 0.96
 
 
-def test_decoding_finds_the_best_choice_in_which_no_node_lacks_its_parent():
-    draw = random.Random(0)
-    for _ in range(100):
-        parents, scores = [draw.randrange(-1, n) for n in range(7)], [
-            draw.gauss() for _ in range(7)
-        ]
-        choices = itertools.product([False, True], repeat=7)
-        allowed = (c for c in choices if all(p < 0 or c[p] for p in itertools.compress(parents, c)))
-        best = max(allowed, key=lambda choice: sum(itertools.compress(scores, choice)))
-        assert consistent_choice(parents, scores) == list(best)
+def test_no_node_is_likelier_than_its_ancestors():
+    draw = np.random.default_rng(0)
+    parents = np.maximum(np.arange(300) - draw.integers(1, 9, 300), -1)
+    given_parent = draw.random(300)
+
+    def up_to_root(node):
+        return given_parent[node] * up_to_root(parents[node]) if node >= 0 else 1
+
+    found = path_probabilities(parents, given_parent)
+    assert found == pytest.approx([up_to_root(node) for node in range(300)], rel=1e-9, abs=0)
+    assert (found <= np.append(found, 1)[parents]).all()
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)

@@ -9,7 +9,7 @@ import numpy as np
 from walkshed.llm.arrays import logistic
 
 _BINS = 32
-_PENALTY = 2.0
+_PENALTY = 8.0
 
 
 @dataclass(frozen=True)
@@ -36,15 +36,15 @@ class BoostedTrees:
 def fit_boosted_trees(
     values: np.ndarray,
     labels: np.ndarray,
-    trees: int = 100,
+    trees: int = 140,
     depth: int = 6,
-    rate: float = 0.35,
-    cases_per_tree: int = 4000,
+    rate: float = 0.25,
+    cases_per_tree: int = 10_000,
 ) -> BoostedTrees:
     """Minimise the logistic loss by Newton steps. The same input gives the same trees.
 
     Each tree sees about ``cases_per_tree`` cases, drawn by how wrong the model still is about them
-    and weighted to make up for it.
+    and weighted to make up for it, and a random third of the features.
     """
     cuts = np.quantile(values, np.linspace(0, 1, _BINS)[:-1], axis=1, method="lower").T
     bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, values)], np.uint8)
@@ -54,9 +54,11 @@ def fit_boosted_trees(
         slopes, curvatures = chances - labels, chances * (1 - chances)
         odds = np.minimum(cases_per_tree * np.abs(slopes) / (np.abs(slopes).sum() + 1e-12), 1)
         seen = np.flatnonzero(random.random(len(labels)) < odds)
-        features, splits, leaves = _grow(
-            bins[:, seen], slopes[seen] / odds[seen], curvatures[seen] / odds[seen], depth
+        offered = random.permutation(len(bins))[: max(len(bins) // 3, depth + 1)]
+        chosen, splits, leaves = _grow(
+            bins[offered][:, seen], slopes[seen] / odds[seen], curvatures[seen] / odds[seen], depth
         )
+        features = offered[chosen]
         grown.append((features, cuts[features, splits], rate * leaves))
         nodes, cases = np.ones(len(labels), int), np.arange(len(labels))
         for _ in range(depth):

@@ -13,8 +13,8 @@ from walkshed.llm.dom import TRAITS, Forest
 
 # Phrases that are typical of notices, footers and the controls around comments.
 _STOCK_PHRASES = (
-    "©|copyright|all rights reserved|cookie|privacy|subscribe|newsletter|sign up|log in|"
-    "advertisement|sponsored|comment|repl(y|ies)|share|read more|related|posted by|says:|wrote:"
+    r"©|\b(copyright|all rights reserved|cookie|privacy|subscribe|newsletter|sign up|log in|"
+    r"advertisement|sponsored|comment|repl(y|ies)|share|read more|related|posted by|says:|wrote:)"
 )
 _STOCK_PHRASE_CHARS = 300
 _INHERITED = (
@@ -97,9 +97,10 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     ]
 
     # The core is the element whose own paragraphs hold most of the text outside named boilerplate.
-    set_apart = has("nav", "aside", "footer", "named_comment", "named_advert", "named_notice")
+    set_apart = has("nav", "aside", "footer", "form")
+    set_apart |= has("named_comment", "named_advert", "named_notice")
     set_apart |= has("named_sidebar", "named_footer") & ~has("named_content")
-    set_apart &= tree.below(has("title", "main")) == 0
+    set_apart &= (tree.below(has("title", "main")) == 0) & (chars < tree.of_page(chars))
     weight = np.where(tree.along(set_apart) > 0, own_prose // 20, own_prose)
     holder = np.where(runs == 1, tree.above, tree.nodes)
     while (holder != holder[holder]).any():
@@ -115,10 +116,16 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     for landmark in core, has("title"), has("article") & (tree.along(set_apart) == 0), has("main"):
         held = tree.below(landmark)
         place += [held, held[tree.above], tree.of_page(held), tree.before(landmark)]
-    place.append(tree.along(core))
+    in_core = tree.along(core)
+    place += [
+        in_core,
+        tree.of_page(tree.below(in_core * has("title"))),
+        tree.of_page(tree.below(in_core * own_prose)) / page_prose,
+    ]
 
     openings = pa.array(forest.openings, pa.string()).dictionary_encode()
-    shapes = [re.sub(r"\d+", "", opening) for opening in openings.dictionary.to_pylist()]
+    # Siblings that differ only in a serial number are of one kind.
+    shapes = [re.sub(r"\d\d+", "", opening) for opening in openings.dictionary.to_pylist()]
     kinds = pa.array(shapes, pa.string()).dictionary_encode().indices.take(openings.indices)
     _, twins, counts = np.unique(
         tree.above << 32 | kinds.to_numpy(), return_inverse=True, return_counts=True

@@ -1,9 +1,9 @@
 """The main text of web pages, chosen by gradient-boosted trees over the nodes of the DOM.
 
-The trees give each node the log-odds that it holds main text. Decoding then picks the set of nodes
-with the greatest total in which every node's parent is also picked. So a paragraph in a comment
-section goes with the section, however much it looks like prose, while an advert can still be cut
-out of an article.
+The trees give each node the probability that it holds main text, provided that its parent does.
+Decoding multiplies these along the path from the root, so no node can be kept without its
+ancestors. A paragraph in a comment section thus goes with the section, however much it looks like
+prose, while an advert can still be cut out of an article.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from walkshed.llm.arrays import logistic
 from walkshed.llm.boosting import BoostedTrees, fit_boosted_trees
 from walkshed.llm.corpus import Columns, annotate, on_all_cores
 from walkshed.llm.dom import Forest
@@ -42,7 +43,9 @@ def train_extractor(labelled_pages: Sequence[str]) -> BoostedTrees:
     marked = np.array([MAIN_TEXT_MARK in opening for opening in forest.openings])
     forest.openings = [opening.replace(f" {MAIN_TEXT_MARK}", "") for opening in forest.openings]
     is_main = marked[tree.above] & np.array([bool(text) for text in forest.texts])
-    return fit_boosted_trees(node_features(forest, tree), tree.below(is_main) > 0)
+    holds_main = tree.below(is_main) > 0
+    in_question = holds_main[tree.above] | (tree.parents < 0)
+    return fit_boosted_trees(node_features(forest, tree)[:, in_question], holds_main[in_question])
 
 
 @cache
@@ -56,7 +59,8 @@ def main_texts(pages: pa.Array, model: BoostedTrees) -> Columns:
     markup = pages.cast(pa.binary()).fill_null(b"").to_pylist()
     forest = Forest([page.decode(errors="replace") for page in markup])
     tree = Tree(forest)
-    picked = consistent_choice(forest.parents, model.log_odds(node_features(forest, tree)).tolist())
+    given_parent = logistic(model.log_odds(node_features(forest, tree)))
+    picked = (path_probabilities(tree.parents, given_parent) > 0.5).tolist()
     blocks: list[list[str]] = [[] for _ in markup]
     for page, text, wanted in zip(tree.pages.tolist(), forest.texts, picked):
         if wanted and text:
@@ -64,13 +68,9 @@ def main_texts(pages: pa.Array, model: BoostedTrees) -> Columns:
     return [["\n\n".join(page) for page in blocks]]
 
 
-def consistent_choice(parents: list[int], scores: list[float]) -> list[bool]:
-    """The nodes of greatest total score among which none lacks its parent. Parents come first."""
-    worth = list(scores)
-    for node in range(len(parents) - 1, -1, -1):
-        if parents[node] >= 0 and worth[node] > 0:
-            worth[parents[node]] += worth[node]
-    picked: list[bool] = []
-    for parent, total in zip(parents, worth):
-        picked.append(total > 0 and (parent < 0 or picked[parent]))
-    return picked
+def path_probabilities(parents: np.ndarray, given_parent: np.ndarray) -> np.ndarray:
+    """The product of the probabilities from each node up to its root, whose parent is -1."""
+    products, above = np.append(given_parent, 1.0), np.append(parents, -1)
+    while (above >= 0).any():
+        products, above = products * products[above], above[above]
+    return products[:-1]

@@ -22,11 +22,13 @@ _SEMANTIC_TAGS = {
     "footer": ["footer"],
     "sidebar": ["aside"],
 }
+# How likely a part is to get its semantic tag, and a telling name. Nameless pages are the hardest.
+_MANNERS = [(1, 1), (1, 0.3), (0, 1), (0.5, 0.6), (0, 0), (0, 0)]
 _WRAPPERS = """wrapper container page row col inner layout
     has-sidebar with-ads no-nav site-content""".split()
 
 
-def training_pages(count: int = 1200, seed: int = 0) -> list[str]:
+def training_pages(count: int = 1500, seed: int = 0) -> list[str]:
     """So many pages in which the article's blocks bear ``MAIN_TEXT_MARK``."""
     chance = random.Random(seed)
     lexicon = ["".join(chance.choices(string.ascii_lowercase, k=n % 9 + 2)) for n in range(500)]
@@ -36,7 +38,8 @@ def training_pages(count: int = 1200, seed: int = 0) -> list[str]:
 class _Composer:
     def __init__(self, chance: random.Random, lexicon: list[str]) -> None:
         self.chance, self.lexicon = chance, lexicon
-        self.semantic, self.named = chance.choice([(1, 1), (1, 0.7), (0, 1), (0, 0), (0.5, 0.6)])
+        self.semantic, self.named = chance.choice(_MANNERS)
+        self.has_classes = chance.random() < 0.6
         self.punctuated = chance.random() < 0.85
 
     def page(self) -> str:
@@ -49,27 +52,31 @@ class _Composer:
         columns = [column, *(self._sidebar() for _ in range(self.chance.choice([0, 0, 1, 1, 2])))]
         self.chance.shuffle(columns)
         if self._often(0.1):
-            middle = f"<table><tr>{''.join(self._tag('td', cell) for cell in columns)}</tr></table>"
+            rows = [[self._some(self._menu)], columns, [self._some(self._footer)]]
+            middle = self._tag("table", "".join(f"<tr><td>{'<td>'.join(row)}" for row in rows))
         else:
             middle = self._wrapped("".join(columns), odds=0.5)
         top = self._some(self._header, self._menu, odds=0.7)
-        top += self._some(self._notice, self._advert)
+        top += self._some(self._notice, self._advert, odds=0.2)
+        top = self._some(self._notice) + top
         bottom = self._some(self._footer, odds=0.85) + self._some(self._notice, odds=0.15)
-        if self._often(0.04):
-            body = self._blocks()
+        if self._often(0.06):
+            body = self.chance.choice([self._blocks, self._blocks, self._menu])()
         else:
             body = self._wrapped(top + middle + bottom, odds=0.4)
+        for _ in range(self.chance.choice([0, 0, 0, 0, 3, 9])):
+            body = self._tag("div", body)
         return self._tag("form", f"<input>{body}") if self._often(0.03) else body
 
     def _article(self) -> str:
-        title = self._main(self.chance.choice(["h1"] * 5 + ["h2"]), self._words(1, 12))
+        words = self._link(1, 12) if self._often(0.1) else self._words(1, 12)
+        title = self._main(self.chance.choice(["h1"] * 5 + ["h2"]), words)
         if self._often(0.15):
             title = self._part("header", title)
         title, body = title if self._often(0.85) else "", self._blocks()
-        if self._often(0.08):
+        if self._often(0.1):
             return title + body
-        if self._often(0.08):
-            names = self._names("content")
+        if self._often(0.08) and (names := self._names("content")):
             halves = (self._tag("div", half, names) for half in (title + body, self._blocks()))
             return self._advert().join(halves)
         if self._often(0.35):
@@ -82,13 +89,13 @@ class _Composer:
     def _blocks(self) -> str:
         tag, longest = "div" if self._often(0.12) else "p", self.chance.choice([1, 3, 6, 6, 12])
         kinds = [self._subheading, self._list, self._quote, self._table, self._remark]
-        box = self.chance.choice([None] * 8 + ["div", "section"])
+        box = self.chance.choice([None] * 10 + ["div", "section"])
         box_names = self.chance.choice(["", ' class="block"', self._names("content")])
         blocks = []
         for _ in range(self.chance.choice([1, 2, 3, 4, 5, 7, 10, 17])):
             block = self._main(tag, self._prose(1, longest)) + self._some(*kinds, odds=0.07)
             block = self._tag(box, block, box_names) if box else block
-            blocks.append(self._some(self._inset, odds=0.1 * bool(blocks)) + block)
+            blocks.append(self._some(self._inset, odds=0.15 * bool(blocks)) + block)
         if len(blocks) > 3 and self._often(0.2):
             cut, section = len(blocks) // 2, self.chance.choice(["section", "div"])
             halves = (self._tag(section, "".join(half)) for half in (blocks[:cut], blocks[cut:]))
@@ -126,9 +133,8 @@ class _Composer:
 
     def _inset(self) -> str:
         """Boilerplate between the article's paragraphs; without a name, only its shape tells."""
-        if self._often(self.named):
-            return self.chance.choice([self._advert, self._notice, self._related, self._sidebar])()
-        return self.chance.choice([self._related, self._form])()
+        named = [self._advert, self._notice, self._sidebar] * (self.named == 1)
+        return self.chance.choice([self._related, self._form, *named])()
 
     def _header(self) -> str:
         name = self.chance.choice([self._link, self._words])(1, 4)
@@ -155,20 +161,20 @@ class _Composer:
     def _advert(self) -> str:
         pitch = self.chance.choice([self._prose(1, 3), self._link(2, 9), self._words(2, 9)])
         label = self.chance.choice(["", "", "Advertisement ", "Sponsored: "])
-        link = self._link(1, 3) if self._often(1.2 - self.named) else ""
+        link = self._link(1, 3) if self._often(0.4) else ""
         if self._often(self.named / 4):
             return self._part("advert", f"{label}{pitch} {link}", tag="p")
         return self._part("advert", self._line(f"{label}{pitch} {link}"))
 
     def _notice(self) -> str:
-        phrase = self.chance.choice(["", "We use cookies. ", "Subscribe now. "])
+        phrase = self.chance.choice(["", "", "We use cookies. ", "Subscribe now. "])
         answer = self.chance.choice(["", "<button>OK</button>", self._link(1, 2)])
         return self._part("notice", self._line(phrase + self._prose(1, 3)) + answer)
 
     def _form(self) -> str:
-        prompt = self._line(self._prose(0, 2))
+        prompt = self._line(self._prose(0, 5))
         fields = self._several(
-            lambda: self._line(f"<label>{self._words(1, 3)}</label><input>"), 1, 3
+            lambda: self._line(f"<label>{self._words(0, 2)}</label><input>"), 1, 3
         )
         return self._tag("form", f"{self._caption()}{prompt}{fields}<button>Send</button>")
 
@@ -183,16 +189,23 @@ class _Composer:
 
     def _comments(self) -> str:
         tag = self.chance.choice(["div", "div", "li", "article" if self.semantic else "div"])
-        names, plain = self._names("comment") * self._often(0.8), self._often(self.named / 4)
+        names = self._names("comment") * self._often(0.8)
+        # On a page without any names, comments without authors would be just like the article.
+        plain = self._often(0.4 * (1 in (self.semantic, self.named)))
 
         def comment() -> str:
             author = self.chance.choice([self._link(1, 2), self._words(1, 4)])
             author += " says:" * self._often(0.3)
+            if tag == "article":
+                author = self._tag(self.chance.choice(["header", "footer"]), author)
             text = self._several(lambda: self._tag("p", self._prose(1, 6)), 1, 2)
             reply = self._line('<a href="#">Reply</a>') if self._often(0.4) else ""
             return self._tag(tag, text if plain else self._line(author) + text + reply, names)
 
-        thread = self._several(comment, 1, 6)
+        bare = plain and self._often(self.named / 2)
+        thread = self._several(
+            lambda: self._tag("p", self._prose(1, 9)) if bare else comment(), 1, 8
+        )
         thread = self._tag("ol", thread) if tag == "li" else thread
         return self._part("comment", self._caption("Comments") + thread + self._some(self._form))
 
@@ -207,7 +220,7 @@ class _Composer:
 
     def _names(self, role: str) -> str:
         if not self._often(self.named):
-            return f' class="{self.chance.choice(self.lexicon)}x"' * self._often(0.7)
+            return f' class="{self.chance.choice(self.lexicon)}x"' * self.has_classes
         prefix = self.chance.choice(["", "", "", "site-", "post-", "main-"])
         return f' class="{prefix}{self.chance.choice(NAME_GROUPS[f"named_{role}"].split())}"'
 
@@ -215,7 +228,8 @@ class _Composer:
         if not self._often(odds):
             return inside
         name = self.chance.choice(_WRAPPERS if self.named else self.lexicon)
-        return self._wrapped(self._tag("div", inside, f' class="{name}"'), odds=0.3)
+        names = f' class="{name}"' if self.named or self.has_classes else ""
+        return self._wrapped(self._tag("div", inside, names), odds=0.3)
 
     def _links(self, fewest: int, most: int) -> str:
         links = [self._link(fewest, most) for _ in range(self.chance.randint(2, 6))]

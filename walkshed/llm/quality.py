@@ -52,9 +52,7 @@ RULES = (
     Rule("exclamations", "try_divide(n_exclamations, n_words)", "<= 0.05", "> 0.2"),
     Rule("letterless_words", "try_divide(n_letterless_words, n_words)", "<= 0.05", "> 0.2"),
     Rule("stop_words", "try_divide(n_stop_words, n_words)", ">= 0.1", "< 0.04"),
-    Rule(
-        "word_length", "try_divide(word_chars, n_words)", "BETWEEN 3.5 AND 7", "NOT BETWEEN 3 AND 8"
-    ),
+    Rule("length", "try_divide(word_chars, n_words)", "BETWEEN 3.5 AND 7", "NOT BETWEEN 3 AND 8"),
     Rule("closed_lines", "try_divide(n_closed_lines, n_lines)", ">= 0.7", "< 0.2"),
     Rule("duplicate_lines", "try_divide(n_dup_lines, n_lines)", "<= 0.1", "> 0.3"),
     Rule("repeats", "try_divide(n_repeat_words, n_words)", "<= 0.15", "> 0.35"),
@@ -120,8 +118,8 @@ def judge_quality(
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, max_steps: int = 100_000) -> LabelModel:
     """The model under which these patterns of votes, seen so many times each, are likeliest.
 
-    The search starts from the strict filter, under which every objection halves a document's chance
-    twice over. It raises if it has not settled after ``max_steps``.
+    The search starts from the strict filter, under which every objection leaves a document a
+    quarter of its chance. It raises if it has not settled after ``max_steps``.
     """
     for_good, for_junk = (votes > 0).astype(float), (votes < 0).astype(float)
 
