@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import mmap
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -18,6 +21,8 @@ from walkshed.llm.arrays import offsets_of, portions
 
 BATCH_BYTES = 1 << 20
 _BYTES_PER_ROW = 64
+_TRANSFER_BYTES = 8 << 20
+_TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Sequence[pa.Array | pa.ChunkedArray | np.ndarray | list]
@@ -79,16 +84,16 @@ def annotate(
     compute: Callable[..., Columns],
     columns: str,
     inputs: Sequence[str] = ("text",),
-    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Add the ``columns``, given as DDL, that ``compute`` derives from batches of the inputs."""
     schema = StructType.fromDDL(columns)
     layout = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for piece in pieces(map(pa.RecordBatch.from_struct_array, batches), batch_bytes):
+        for piece in pieces(map(pa.RecordBatch.from_struct_array, _tidily(batches))):
             yield as_batch(compute(*piece.columns), layout).to_struct_array()
 
+    _limit_transfers(rows.sparkSession)
     # Spark would run a deterministic function once more for each filter on its results.
     function = F.arrow_udf(run, schema).asNondeterministic()
     found = unused_name(rows, "_found")
@@ -101,11 +106,34 @@ def map_batches(
     """The rows, with ``columns`` given as DDL, that ``compute`` makes of each task's batches."""
     schema = StructType.fromDDL(columns)
     layout = to_arrow_schema(schema)
+    _limit_transfers(rows.sparkSession)
     return rows.mapInArrow(
-        lambda given: (as_batch(made, layout) for made in compute(given)), schema
+        lambda given: (as_batch(made, layout) for made in compute(_tidily(given))), schema
     )
 
 
+def _limit_transfers(spark: SparkSession) -> None:
+    """Unless the session says otherwise, Spark hands Python 8 MB of text at a time and not 64."""
+    if spark.conf.get(_TRANSFER_LIMIT, None) is None:
+        spark.conf.set(_TRANSFER_LIMIT, _TRANSFER_BYTES)
+
+
+def _tidily(batches: Iterable) -> Iterator:
+    """The batches of a task. After a large task, the worker gives back the memory it has freed.
+
+    Workers are reused, and would otherwise keep the peaks of all the operators that they have run.
+    """
+    size = 0
+    for batch in batches:
+        size += batch.nbytes
+        yield batch
+    if size > BATCH_BYTES:
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+
 def map_groups(
     key: str, compute: Callable[..., Columns], columns: str | StructType, *frames: DataFrame
 ) -> DataFrame:

@@ -23,7 +23,6 @@ from walkshed.llm.corpus import Columns, annotate, as_lists, on_all_cores
 from walkshed.llm.words import flattened
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-_BATCH_BYTES = 3 << 20
 # The steps before the model that the file must declare: compose, drop white space, lower the case.
 _NORMALIZERS = [
     {"type": "NFC"},
@@ -53,7 +52,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, round_trip: bool = Fa
         return [ids, tokenizer.decode(ids)] if round_trip else [ids]
 
     columns = "ids array<int>, decoded string" if round_trip else "ids array<int>"
-    return annotate(on_all_cores(docs), run, columns, batch_bytes=_BATCH_BYTES)
+    return annotate(on_all_cores(docs), run, columns)
 
 
 def decode(rows: DataFrame, vocabulary: str | None = None) -> DataFrame:
