@@ -18,7 +18,7 @@ from walkshed.llm import arrays
 # Longer words would hold up the steps that all words take together, and a proposal for them is all
 # but certain to fail. They are merged one at a time with a heap.
 LOCKSTEP_SYMBOLS = 128
-_NONE = np.iinfo(np.int32).max
+NO_VALUE = np.iinfo(np.int32).max
 
 
 class PairTable:
@@ -33,11 +33,11 @@ class PairTable:
         number = np.arange(len(keys))
         slots = np.maximum.accumulate(self._home(keys)[order] - number) + number
         self.keys = np.full(self.size + len(keys) + 1, -1)
-        self.values = np.full(len(self.keys), _NONE, np.int32)
+        self.values = np.full(len(self.keys), NO_VALUE, np.int32)
         self.keys[slots], self.values[slots] = keys[order], np.array(list(entries.values()))[order]
 
     def get(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """The value of each pair, or ``_NONE``."""
+        """The value of each pair, or ``NO_VALUE``."""
         keys = first.astype(np.int64) << 32 | second
         slots, pending = self._home(keys), np.arange(len(keys))
         while len(pending):
@@ -93,7 +93,7 @@ class Merges:
         other would have merged before the undone merge, the boundary does not hold.
         """
         holds, pending = np.ones(len(left), bool), np.arange(len(left))
-        deadline = np.full(len(left), _NONE)
+        deadline = np.full(len(left), NO_VALUE)
         while len(pending):
             crossed = self.ranks.get(left, right) < deadline
             holds[pending[crossed]] = False
@@ -115,7 +115,7 @@ class Merges:
             walking, reach, at = np.arange(len(starts)), starts + 1, starts + 1
             while len(walking):
                 nodes = self.trie.get(nodes, symbols.take(at, mode="clip"))
-                onward = np.flatnonzero((nodes != _NONE) & (at < ends[walking]))
+                onward = np.flatnonzero((nodes != NO_VALUE) & (at < ends[walking]))
                 walking, nodes, at = walking[onward], nodes[onward], at[onward] + 1
                 whole = np.flatnonzero(self.token_at[nodes] >= 0)
                 tokens[starts[walking[whole]]] = self.token_at[nodes[whole]]
@@ -129,11 +129,11 @@ class Merges:
         ranks = self.ranks.get(tokens, np.roll(tokens, -1))
         while len(lengths):
             offsets = arrays.offsets_of(lengths)
-            ranks[offsets[1:] - 1] = _NONE
+            ranks[offsets[1:] - 1] = NO_VALUE
             best = np.minimum.reduceat(
                 ranks.astype(int) << 32 | np.arange(len(ranks)), offsets[:-1]
             )
-            merging = best >> 32 != _NONE
+            merging = best >> 32 != NO_VALUE
             at = best[merging] & 0xFFFFFFFF
             tokens[at] = self.made[ranks[at]]
             ranks[at - 1] = self.ranks.get(tokens[at - 1], tokens[at])
@@ -157,7 +157,8 @@ class Merges:
         def enqueue(places: np.ndarray) -> None:
             places = places[(places >= 0) & (after[places] < size)]
             ranks = self.ranks.get(tokens[places], tokens[after[places]])
-            for rank, place in zip(ranks[ranks != _NONE].tolist(), places[ranks != _NONE].tolist()):
+            known = ranks != NO_VALUE
+            for rank, place in zip(ranks[known].tolist(), places[known].tolist()):
                 if rank not in waiting:
                     heapq.heappush(due, rank)
                 waiting.setdefault(rank, []).append(place)

@@ -6,6 +6,7 @@ import ctypes
 import gc
 import mmap
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -21,6 +22,7 @@ from walkshed.llm.arrays import offsets_of, portions
 
 BATCH_BYTES = 1 << 20
 _BYTES_PER_ROW = 64
+_STRIP = 1 << 15
 _TRANSFER_BYTES = 8 << 20
 _TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -31,7 +33,8 @@ Columns = Sequence[pa.Array | pa.ChunkedArray | np.ndarray | list]
 class SharedArray:
     """A broadcast NumPy array of which all Python workers of an executor share one copy.
 
-    Unpickling would give each worker its own, so the broadcast's file is mapped into memory.
+    Unpickling would give each worker its own, so the broadcast's file is mapped into memory. Where
+    Spark encrypts its files, workers get no such file and do keep a copy each.
     """
 
     # Marks the start of the values. After the 7 bytes that open the pickle, it also aligns them.
@@ -43,10 +46,17 @@ class SharedArray:
 
     def in_task(self) -> np.ndarray:
         """The array, read-only. Only a task can ask for it."""
-        with open(self._broadcast._path, "rb") as file:
-            mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        start = mapped[:64].index(self._MARK) + len(self._MARK)
-        return np.frombuffer(mapped, self._type, self._count, start)
+        if path := getattr(self._broadcast, "_path", None):
+            with open(path, "rb") as file:
+                data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+        else:
+            data = self._broadcast.value
+        start = data[:64].index(self._MARK) + len(self._MARK)
+        return np.frombuffer(data, self._type, self._count, start)
+
+    def release(self) -> None:
+        """Drop all copies, once no task will ask for the array again."""
+        self._broadcast.destroy()
 
 
 def text_digest(column: str = "text") -> Column:
@@ -83,7 +93,7 @@ def annotate(
     rows: DataFrame,
     compute: Callable[..., Columns],
     columns: str,
-    inputs: Sequence[str] = ("text",),
+    inputs: Sequence[str | Column] = ("text",),
 ) -> DataFrame:
     """Add the ``columns``, given as DDL, that ``compute`` derives from batches of the inputs."""
     schema = StructType.fromDDL(columns)
@@ -112,6 +122,38 @@ def map_batches(
     )
 
 
+def total_of(
+    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], object], *shape: int
+) -> np.ndarray:
+    """The sum over all tasks of an array of doubles, to which ``add`` adds each batch's share.
+
+    The tasks' arrays are added up on the executors, strip by strip. However many tasks there are,
+    the driver receives a single copy.
+    """
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        total = np.zeros(shape)
+        for batch in pieces(batches):
+            add(total, batch)
+        yield from strips((at, total.flat[at : at + _STRIP]) for at in range(0, total.size, _STRIP))
+
+    def across_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        totals = defaultdict(float)
+        for batch in batches:
+            for start, values in zip(*batch.to_pydict().values()):
+                totals[start] += np.frombuffer(values)
+        yield from strips(totals.items())
+
+    def strips(parts: Iterable[tuple[int, np.ndarray]]) -> Iterator[Columns]:
+        return (([start], [values.tobytes()]) for start, values in parts)
+
+    layout, total = "start long, values binary", np.zeros(shape)
+    parts = map_batches(rows, in_task, layout).repartition("start")
+    for start, values in map_batches(parts, across_tasks, layout).collect():
+        total.flat[start : start + _STRIP] = np.frombuffer(values)
+    return total
+
+
 def _limit_transfers(spark: SparkSession) -> None:
     """Unless the session says otherwise, Spark hands Python 8 MB of text at a time and not 64."""
     if spark.conf.get(_TRANSFER_LIMIT, None) is None:

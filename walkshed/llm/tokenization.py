@@ -76,8 +76,8 @@ class Tokenizer:
             (ids[left], ids[right], ids[left + right]) for left, right in spec["model"]["merges"]
         ]
         self.merges = Merges(triples, len(self.names))
-        self.inner_symbol = np.array([ids[letter] for letter in _byte_letters()], np.int32)
-        self.final_symbol = np.array([ids[letter + suffix] for letter in _byte_letters()], np.int32)
+        self.inner_symbol = np.array([ids[letter] for letter in byte_letters()], np.int32)
+        self.final_symbol = np.array([ids[letter + suffix] for letter in byte_letters()], np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. No step crosses white space, so equal runs are encoded once."""
@@ -139,7 +139,7 @@ def _repeated_as(choices: np.ndarray, values: np.ndarray, lengths: np.ndarray):
     return as_lists(values, lengths).take(choices).flatten().to_numpy(), lengths[choices]
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The character that stands for each byte: itself if it is visible, else one from U+0100 on."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     spare = iter(range(0x100, 0x200))
