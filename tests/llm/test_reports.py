@@ -16,6 +16,7 @@ TABLES = {
     "labels": "doc_id long, toxic int",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
+    "embeddings": "vec_id long, embedding array<float>, label int",
 }
 
 
@@ -35,7 +36,9 @@ def test_empty_tables_give_no_rows(spark, no_rows, report):
     assert report(spark, no_rows).collect() == []
 
 
-@pytest.mark.parametrize("name", ["benchmark_overlap", "near_duplicate_components"])
+@pytest.mark.parametrize(
+    "name", ["benchmark_overlap", "near_duplicate_components", "training_triples"]
+)
 def test_reports_against_plain_sql(spark, sample_dir, name):
     assert_same_rows(reports.REPORTS[name](spark, sample_dir), run_sql(statement(name), sample_dir))
 

@@ -1,9 +1,9 @@
 """Each operator applied to a whole source table, with a compact result per row.
 
 The source is a folder of Parquet tables, or ``catalog:<database>``, that holds ``documents``
-(``doc_id``, ``text``), ``labels`` (``doc_id``, ``toxic``), ``benchmark`` (``item_id``, ``text``)
-and ``pages`` (``page_id``, ``url``, ``html``). Long outputs are reported as their SHA-256, so that
-two runs can be compared cheaply.
+(``doc_id``, ``text``), ``labels`` (``doc_id``, ``toxic``), ``benchmark`` (``item_id``, ``text``),
+``pages`` (``page_id``, ``url``, ``html``) and ``embeddings`` (``vec_id``, ``embedding``,
+``label``). Long outputs are reported as their SHA-256, so that two runs can be compared cheaply.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkshed.llm.decontamination import find_contamination
+from walkshed.llm.embeddings import quantised
+from walkshed.llm.hard_negatives import mine_hard_negatives
 from walkshed.llm.html_extraction import extract_main_text
 from walkshed.llm.jaccard_join import near_duplicates
 from walkshed.llm.language_model import train_language_model
@@ -19,9 +21,11 @@ from walkshed.llm.quality import judge_quality
 from walkshed.llm.sharding import balanced_shards
 from walkshed.llm.shingle_sets import Resemblance
 from walkshed.llm.substring_dedup import remove_repeats
+from walkshed.llm.token_counts import count_tokens
 from walkshed.llm.tokenization import encode
 from walkshed.llm.toxicity import fit_toxicity
 from walkshed.llm.warc import read_pages, write_archives
+from walkshed.llm.whitening import fit_whitening
 from walkshed.sources.reader import Sources
 from walkshed.sources.scratch import output_folder
 
@@ -124,6 +128,48 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def training_triples(spark: SparkSession, source: str) -> DataFrame:
+    """Ten hard negatives for each of five positives, with every hundredth id as an anchor."""
+    return mine_hard_negatives(_embeddings(spark, source), F.expr("vec_id % 100 = 0"))
+
+
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Each quantised embedding along its four leading components, whitened.
+
+    ``deviation`` is its squared distance from the mean of the ``n`` distinct vectors, times ``n``
+    squared. That is a whole number, and null where it does not fit into 64 bits.
+    """
+    rows = quantised(_embeddings(spark, source).select("vec_id", "embedding"), scale=256)
+    fitted = fit_whitening(rows, components=4)
+    n = F.lit(fitted.count).cast("long")
+    gaps = F.zip_with(
+        "embedding",
+        F.lit(fitted.sums.tolist()).cast("array<long>"),
+        lambda entry, total: F.try_subtract(F.try_multiply(n, F.coalesce(entry, F.lit(0))), total),
+    )
+    deviation = F.aggregate(gaps, n * 0, lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    measured = fitted.apply(rows).select("vec_id", deviation.alias("deviation"), "whitened")
+    return measured.selectExpr("vec_id", "deviation", "posexplode(whitened)").select(
+        "vec_id",
+        F.expr("pos + 1 AS component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(fitted.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def document_lengths(spark: SparkSession, source: str, limit: int = 1024) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overflows a context of 1,024 tokens."""
+    return count_tokens(_documents(spark, source)).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "n_tokens",
+        f"n_tokens > {int(limit)} AS over_limit",
+    )
+
+
 REPORTS = {
     report.__name__: report
     for report in (
@@ -136,7 +182,10 @@ REPORTS = {
         repeated_bytes,
         benchmark_overlap,
         token_digests,
+        document_lengths,
         shard_manifest,
+        training_triples,
+        whitened_embeddings,
     )
 }
 
@@ -145,6 +194,10 @@ def _documents(spark: SparkSession, source: str) -> DataFrame:
     return Sources(spark, source).read_all_columns("documents").select("doc_id", "text")
 
 
+def _embeddings(spark: SparkSession, source: str) -> DataFrame:
+    return Sources(spark, source).read_all_columns("embeddings")
+
+
 def _held_out(folds: int) -> Column:
     """Whether a row lies in the first of so many folds. A null id lies in none, and gives null."""
     return F.expr(f"crc32(binary(string(doc_id))) % {folds} = 0")
