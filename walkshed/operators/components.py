@@ -22,6 +22,8 @@ from walkshed.operators.frames import core_count, ship_with_tasks
 from walkshed.sources.scratch import materialize
 
 EDGES_PER_TASK = 500_000
+# A graph of up to so many edges is merged by a single task, which spares all further passes.
+SMALL_GRAPH = 100_000
 
 ship_with_tasks(__name__)
 
@@ -35,7 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     while count := edges.count():
         full_tasks = count / EDGES_PER_TASK
-        tasks = math.ceil(max(full_tasks, 0 if passes else min(core_count(edges), 5 * full_tasks)))
+        busy_cores = 0 if passes else min(core_count(edges), 5 * full_tasks)
+        tasks = 1 if count <= SMALL_GRAPH else math.ceil(max(full_tasks, busy_cores, 2))
         both_ways = edges.union(edges.selectExpr("b AS a", "a AS b"))
         # Ranges of (a, b) keep a node's edges together, yet split those of a hub.
         dealt = both_ways.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.repartition(1)
