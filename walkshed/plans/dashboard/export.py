@@ -26,9 +26,9 @@ CSV_HEADERS = {
 }
 
 
-def export_areas(shown: DataFrame, output_dir: str) -> CsvExport:
+def export_areas(shown: DataFrame, output_dir: str, database: str | None = None) -> CsvExport:
     """Replace the export ``opportunities_csv`` with stored mart rows, best first."""
-    export = CsvExport(shown.sparkSession, output_dir, "opportunities_csv")
+    export = CsvExport(shown.sparkSession, output_dir, "opportunities_csv", database)
     return export.replace(shown.orderBy(*best_first()), CSV_HEADERS)
 
 
@@ -38,8 +38,9 @@ def opportunity_csv_export(
     output_dir: str | None = None,
     filters: Filters = DEFAULT_FILTERS,
     mart_table: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Export the shown areas as CSV with display headers, and return the files read back."""
     shown = shown_areas(Models(spark, source_dir, mart_table=mart_table), filters, distances=True)
     stored = materialize(shown.select(*CSV_HEADERS))
-    return result(export_areas(stored, output_folder(spark, output_dir)).read())
+    return result(export_areas(stored, output_folder(spark, output_dir), database).read())

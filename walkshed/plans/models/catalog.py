@@ -14,7 +14,7 @@ from walkshed.operators.frames import result, union_all
 from walkshed.plans.models.expectations import LAYERS
 from walkshed.plans.models.mart import MART_COLUMNS, mart_of
 from walkshed.plans.models.staging import BOUNDARY_COLUMNS, DEMAND_COLUMNS, GYM_COLUMNS, Models
-from walkshed.sources.published import PublishedFolder
+from walkshed.sources.published import CatalogName, PublishedFolder
 from walkshed.sources.reader import Location
 from walkshed.sources.scratch import output_folder
 
@@ -34,15 +34,14 @@ def model_catalog_publish(
 ) -> DataFrame:
     """Publish each model as plain Parquet in ``<output>/<layer>/<model>``, and list its columns.
 
-    All six are built before any is switched, so a failed build changes nothing. With ``database``
-    they also get the names ``<database>.<layer>_<model>`` in the session's catalog: the mart as a
-    table and the others as views.
+    All six are built before any is switched, so a failed build changes nothing, and a stop while
+    switching leaves each with its old or its new rows. With ``database`` they get the names
+    ``<database>.<layer>_<model>`` in the session's catalog: the mart as a table and the others as
+    views.
     """
     output_dir = output_folder(spark, output_dir)
     models = Models(spark, source_dir, rules=rules)
-    folders = {
-        m: PublishedFolder(spark, f"{output_dir}/{layer}", m) for m, layer in LAYER_OF.items()
-    }
+    folders = {model: _published(spark, output_dir, model, database) for model in LAYER_OF}
     builders = {
         "boundaries": lambda: models.boundaries.selectExpr(*BOUNDARY_COLUMNS),
         "demographics": lambda: models.demographics,
@@ -62,24 +61,17 @@ def model_catalog_publish(
     published = {}
     for (model, folder), edition in zip(folders.items(), editions):
         folder.switch_to(edition)
-        published[model] = _named(folder, database) if database else spark.read.parquet(folder.path)
+        name = folder.catalog_name
+        published[model] = spark.table(str(name)) if name else spark.read.parquet(folder.path)
     return union_all(_described(model, rows) for model, rows in published.items())
 
 
-def _named(folder: PublishedFolder, database: str) -> DataFrame:
-    """Give a published folder its name in the catalog, and read it by that name."""
-    spark, name = folder.spark, f"{database}.{LAYER_OF[folder.name]}_{folder.name}"
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    if folder.name != "mart":
-        files = folder.path.replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{files}`")
-    elif spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-        if set(spark.table(name).inputFiles()) != set(spark.read.parquet(folder.path).inputFiles()):
-            raise ValueError(f"the table {name} exists, but not on {folder.path}")
-    else:
-        spark.catalog.createTable(name, folder.path, "parquet", folder.schema())
-    return spark.table(name)
+def _published(
+    spark: SparkSession, output_dir: str, model: str, database: str | None
+) -> PublishedFolder:
+    layer, table_format = LAYER_OF[model], "parquet" if model == "mart" else None
+    name = CatalogName(database, f"{layer}_{model}", table_format) if database else None
+    return PublishedFolder(spark, f"{output_dir}/{layer}", model, name)
 
 
 def _described(model: str, rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walkshed.sources.published import PublishedFolder
+from walkshed.sources.published import CatalogName, PublishedFolder
 
 # Quotes are doubled and nothing is trimmed, as spreadsheets expect.
 _DIALECT = {
@@ -19,10 +19,16 @@ _DIALECT = {
 
 
 class CsvExport:
-    """A fixed folder of CSV files, each with a header. In name order they keep the rows' order."""
+    """A fixed folder of CSV files, each with a header. In name order they keep the rows' order.
 
-    def __init__(self, spark: SparkSession, parent: str, name: str) -> None:
-        self._published = PublishedFolder(spark, parent, name)
+    With a ``database``, the export is also a table of the same name in the session's catalog.
+    """
+
+    def __init__(
+        self, spark: SparkSession, parent: str, name: str, database: str | None = None
+    ) -> None:
+        table = CatalogName(database, name, "csv", _DIALECT) if database else None
+        self._published = PublishedFolder(spark, parent, name, table)
         self.folder = self._published.path
 
     def replace(self, rows: DataFrame, labels: Mapping[str, str]) -> CsvExport:
@@ -34,4 +40,5 @@ class CsvExport:
 
     def read(self) -> DataFrame:
         """The exported rows with their own names and types; nothing is inferred."""
-        return self._published.spark.read.csv(self.folder, self._published.schema(), **_DIALECT)
+        published = self._published
+        return published.spark.read.csv(published.folder().path, published.schema(), **_DIALECT)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,16 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and from the root, as a catalog needs it."""
+        return self._fs.makeQualified(self._new_path(self.path)).toString()
+
+    @property
+    def sql_literal(self) -> str:
+        """The ``uri`` as a string in a SQL statement."""
+        return "'" + self.uri.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names inside a subfolder; none if it does not exist."""
         folder = self._resolve(subfolder)
@@ -53,6 +64,21 @@ class Folder:
         if self.exists(new_name) or not self._fs.rename(*map(self._resolve, (name, new_name))):
             raise FileExistsError(f"{self.path}/{new_name}")
 
+    def link(self, name: str, target: str) -> bool:
+        """Point a symbolic link at a subfolder in one step. False if the storage has no links."""
+        if self._fs.getUri().getScheme() != "file":
+            return False
+        link = self._fs.makeQualified(self._resolve(name)).toUri().getPath()
+        draft = os.path.join(os.path.dirname(link), f".{uuid.uuid4().hex}.draft")
+        try:
+            os.symlink(target, draft, target_is_directory=True)
+        except OSError:
+            if os.path.islink(link):
+                raise
+            return False
+        os.replace(draft, link)
+        return True
+
     def _resolve(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 

@@ -1,9 +1,20 @@
-"""Outputs at a fixed path, which any client can read without this library."""
+"""Outputs under a fixed path or catalog name, which any client can read without this library.
+
+Each edition is written to a folder of its own and never changed. Publishing it means entering it in
+a log and then turning the fixed names to it, in the safest way that the storage allows:
+
+- A catalog name turns in one step on any storage, and reads that have begun go on undisturbed.
+- On a mounted file system the fixed path is a symbolic link, which also turns in one step.
+- Elsewhere, and only if there is no catalog name, the editions trade places by two renames. If the
+  second fails, the first is undone; if the process dies between them, ``recover`` finishes.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -11,39 +22,129 @@ from pyspark.sql.types import StructType
 from walkshed.sources.files import Folder, NewFolder
 
 _SCHEMA = "_walkshed_schema.json"
+_MARK = "Published by walkshed"
+
+
+@dataclass(frozen=True)
+class CatalogName:
+    """A view on Parquet files or, with a ``table_format``, a table whose columns stay the same."""
+
+    database: str
+    name: str
+    table_format: str | None = None
+    options: Mapping[str, Any] = field(default_factory=dict)
+
+    def __str__(self) -> str:
+        return f"{self.database}.{self.name}"
+
+    def check(self, spark: SparkSession, schema: StructType) -> None:
+        """Raise unless the name is free, or is an earlier publication that can take the schema."""
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
+        if not spark.catalog.tableExists(str(self)):
+            return
+        if spark.catalog.getTable(str(self)).description != _MARK:
+            raise FileExistsError(f"{self} is something other than an earlier edition")
+        if self.table_format and _columns(spark.table(str(self)).schema) != _columns(schema):
+            raise ValueError(f"the table {self} has other columns than the new edition")
+
+    def point_at(self, spark: SparkSession, folder: Folder, schema: StructType) -> None:
+        """Make the name stand for a folder. Replacing it would drop it first; altering does not."""
+        exists = spark.catalog.tableExists(str(self))
+        if not self.table_format:
+            head = f"ALTER VIEW {self}" if exists else f"CREATE VIEW {self} COMMENT '{_MARK}'"
+            spark.sql(f"{head} AS SELECT * FROM parquet.`{folder.uri.replace('`', '``')}`")
+        elif exists:
+            spark.sql(f"ALTER TABLE {self} SET LOCATION {folder.sql_literal}")
+        else:
+            options = {key: str(value) for key, value in self.options.items()}
+            spark.catalog.createTable(
+                str(self), folder.uri, self.table_format, schema, _MARK, **options
+            )
+
+
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    return [(column.name, column.dataType.simpleString()) for column in schema]
 
 
 class PublishedFolder:
-    """A folder that holds the files of the latest edition and nothing else.
+    """A fixed path, and optionally a catalog name, that give the latest edition and nothing else.
 
-    An edition is written beside the folder and takes its name only when it is complete. The edition
-    before is kept under ``_editions``, a name that Spark and other readers skip.
+    All editions are kept under ``_editions``, a name that Spark and other readers skip. There is
+    one publisher at a time.
     """
 
-    def __init__(self, spark: SparkSession, parent: str, name: str) -> None:
-        self.spark, self.name = spark, name
+    def __init__(
+        self, spark: SparkSession, parent: str, name: str, catalog_name: CatalogName | None = None
+    ) -> None:
+        self.spark, self.name, self.catalog_name = spark, name, catalog_name
         self._parent = Folder(spark, parent)
         self.path = f"{self._parent.path}/{name}"
+        self._editions = f"_editions/{name}"
+        self._log = Folder(spark, f"{self._parent.path}/{self._editions}/log")
 
     def stage(self, schema: StructType, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new folder, and return the edition's name for ``switch_to``."""
-        folder = NewFolder(self.spark, f"{self._parent.path}/_editions/{self.name}")
+        folder = NewFolder(self.spark, f"{self._parent.path}/{self._editions}")
         write(folder.path)
         described = {"edition": folder.name, "schema": schema.jsonValue()}
         Folder(self.spark, folder.path).create_text(_SCHEMA, json.dumps(described))
         return folder.name
 
-    def switch_to(self, edition: str) -> None:
+    def switch_to(self, edition: str, **notes: Any) -> None:
         """Make a staged or earlier edition current. A stranger's folder is never touched."""
-        if self._parent.exists(self.name):
-            if not self._parent.exists(f"{self.name}/{_SCHEMA}"):
-                raise FileExistsError(f"{self.path} holds something other than an earlier edition")
-            self._parent.rename(self.name, f"_editions/{self.name}/{self._described()['edition']}")
-        self._parent.rename(f"_editions/{self.name}/{edition}", self.name)
-
-    def schema(self) -> StructType:
-        """The schema that the current edition was staged with."""
-        return StructType.fromJson(self._described()["schema"])
-
-    def _described(self) -> dict:
-        return json.loads(self._parent.read_text(f"{self.name}/{_SCHEMA}"))
+        if self._parent.exists(self.name) and not self.current():
+            raise FileExistsError(f"{self.path} holds something other than an earlier edition")
+        schema = self.schema(edition)
+        if self.catalog_name:
+            self.catalog_name.check(self.spark, schema)
+        entry = json.dumps({"edition": edition, **notes})
+        self._log.create_text(f"{len(self._entries()) + 1:010d}.json", entry)
+        self._turn_to(edition)
+
+    def recover(self) -> None:
+        """Finish the last switch, if a stop left it half done."""
+        if last := next(self.history(), None):
+            self._turn_to(last["edition"])
+
+    def history(self) -> Iterator[dict[str, Any]]:
+        """The ``edition`` and the notes of each switch, the latest first."""
+        return (json.loads(self._log.read_text(name)) for name in reversed(self._entries()))
+
+    def current(self) -> str | None:
+        """The edition that the fixed path gives now."""
+        if not self._parent.exists(f"{self.name}/{_SCHEMA}"):
+            return None
+        return json.loads(self._parent.read_text(f"{self.name}/{_SCHEMA}"))["edition"]
+
+    def folder(self, edition: str | None = None) -> Folder:
+        """Where the files of an edition lie, by default those of the one last switched to."""
+        edition = edition or next(self.history(), {}).get("edition") or self.current()
+        if self._parent.exists(f"{self._editions}/{edition}/{_SCHEMA}"):
+            return Folder(self.spark, f"{self._parent.path}/{self._editions}/{edition}")
+        if edition and edition == self.current():
+            return Folder(self.spark, self.path)
+        raise FileNotFoundError(f"{self.path} has no edition {edition or 'yet'}")
+
+    def schema(self, edition: str | None = None) -> StructType:
+        """The schema that an edition was staged with."""
+        return StructType.fromJson(json.loads(self.folder(edition).read_text(_SCHEMA))["schema"])
+
+    def _entries(self) -> list[str]:
+        return [name for name in self._log.names() if name.endswith(".json")]
+
+    def _turn_to(self, edition: str) -> None:
+        if self.catalog_name:
+            self.catalog_name.point_at(self.spark, self.folder(edition), self.schema(edition))
+        shown, home = self.current(), f"{self._editions}/{edition}"
+        if shown == edition:
+            return
+        was_moved_in = shown and self.folder(shown).path == self.path
+        if was_moved_in:
+            self._parent.rename(self.name, f"{self._editions}/{shown}")
+        try:
+            if not self._parent.link(self.name, home) and not self.catalog_name:
+                self._parent.rename(home, self.name)
+        except BaseException:
+            if was_moved_in and not self._parent.exists(self.name):
+                self._parent.rename(f"{self._editions}/{shown}", self.name)
+            raise
