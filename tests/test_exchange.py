@@ -81,6 +81,39 @@ def test_a_loaded_export_serves_as_a_source_and_reports_what_was_unreadable(spar
     ] == [1, 1]
 
 
+@pytest.mark.parametrize("repeated_keys_allowed", ["true", "false"])
+def test_loader_and_report_agree_in_any_session(spark, land, out, configure, repeated_keys_allowed):
+    configure({"spark.sql.variant.allowDuplicateKeys": repeated_keys_allowed})
+    # Most of these texts are corrupted on purpose.
+    readable = {
+        '{"primary":"D","x":1,"x":2}': "D",
+        ' {"primary":"first","primary":"last"}\n': "last",
+        '{"common":{"en":[1]},"primary":"E"}': "E",
+        '{"common":[7,{"primary":[]}],"primary":"F"}': "F",
+        "{}": None,
+        "null": None,
+    }
+    unreadable = [
+        *['"C"', "", " ", "7", '[{"primary":"G"}]', "{'primary':'H'}", '{"primary":"I",}'],
+        *['{"primary":"B"} junk', '{"primary":"B"}]', '{"primary":"B"},0]', '{"primary":"B"}{}'],
+        *['{"primary":"B"},"is_whole":true}', '{"primary":"B"},"x":1', '{"primary":"J","x":tru}'],
+    ]
+    point = '{"type":"Point","type":"Point","coordinates":[1,2]}'
+    rows = [(text, point, text, '["1"]') for text in [*readable, *unreadable]]
+    rows.append(("others", f"{point} junk", None, '{"p":"3"}'))
+    frame(spark, rows, "ID string, GEOMETRY string, NAMES string, PHONES string").write.parquet(out)
+
+    sources = {"*": land(), "places": out}
+    loaded = keyed(load_warehouse_export(spark, sources, f"{out}-loaded"), "place_id")
+
+    assert [loaded["others"][name] for name in ("phone", "latitude")] == [None, None]
+    assert {text: loaded[text]["place_name"] for text in readable} == readable
+    assert {(loaded[t]["place_name"], loaded[t]["latitude"]) for t in unreadable} == {(None, 2)}
+    report = Table(spark, f"{out}-loaded", "unreadable_values").read().drop("text").collect()
+    expected = [(text, "names") for text in unreadable]
+    assert sorted(report) == sorted([*expected, ("others", "geometry"), ("others", "phones")])
+
+
 def test_published_models_are_plain_parquet_that_a_later_run_replaces(
     spark, land, awkward_dir, out
 ):

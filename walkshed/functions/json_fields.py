@@ -1,4 +1,4 @@
-"""Strict access to JSON text: a value of the wrong type is null, never converted."""
+"""Strict access to JSON text: anything but exactly one well-formed value is null."""
 
 from __future__ import annotations
 
@@ -21,6 +21,20 @@ def parse_value(text: str) -> str:
         items -> IF(size(items) = 2 AND string(get(items, 1)) = {mark}, get(items, 0), NULL))[0]"""
 
 
+def typed_value(text: str, sql_type: str) -> str:
+    """The struct or array in ``text``; null unless it is exactly one JSON value of that kind.
+
+    A member of another shape than declared is null by itself, and of a repeated key the last value
+    counts. Unlike a variant, the result does not depend on ``accept_repeated_keys``.
+    """
+    # Text after a value could close a list or an object early, but not both.
+    member = f"""from_json(
+        concat('{{"value":', {text}, ',"is_whole":true}}'), 'value {sql_type}, is_whole boolean',
+        map('allowSingleQuotes', 'false'))"""
+    return f"""IF(json_array_length(concat('[', {text}, ',0]')) = 2,
+        get(filter(array({member}), member -> member.is_whole), 0).value, NULL)"""
+
+
 def parse_object(text: str) -> str:
     """The variant of ``text`` if it is exactly one JSON object, else null."""
     return f"IF({text} RLIKE r'^\\s*[{{]', {parse_value(text)}, NULL)"

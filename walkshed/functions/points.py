@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from walkshed.functions.json_fields import typed_value
+
 _NUMBER = r"([-+]?(?:\d+\.?\d*|\.\d+)(?:e[-+]?\d+)?)"
 _POSITION = rf"{_NUMBER}\s+{_NUMBER}(?:\s+{_NUMBER})*"
 _WKT = rf"(?i)^\s*(?:SRID=4326;)?POINT\s*Z?M?\s*\(\s*{_POSITION}\s*\)\s*$"
@@ -29,7 +31,7 @@ def parse_point(text: str) -> str:
     )
     members = "struct<type: string, coordinates: array<double>, lon: double, lat: double>"
     json = f"""transform(
-        array(try_variant_get(try_parse_json({text}), '$', '{members}')),
+        array({typed_value(text, members)}),
         p -> IF(coalesce(p.lon, p.lat) IS NULL,
                 {of_geojson("p")}, {_point("p.lon", "p.lat")}))[0]"""
     return f"""CASE WHEN {text} RLIKE r'{_JSON}' THEN {json}
@@ -39,8 +41,8 @@ def parse_point(text: str) -> str:
 
 def of_geojson(point: str) -> str:
     """``struct<lon, lat>`` from a struct with a ``type`` and ``coordinates``; null if no Point."""
-    axes = (f"double(get({point}.coordinates, {axis}))" for axis in (0, 1))
-    return f"IF({point}.type = 'Point', {_point(*axes)}, NULL)"
+    lon, lat = (f"double(get({point}.coordinates, {axis}))" for axis in (0, 1))
+    return f"IF({point}.type = 'Point' AND isnotnull({lon} + {lat}), {_point(lon, lat)}, NULL)"
 
 
 def _point(lon: str, lat: str) -> str:

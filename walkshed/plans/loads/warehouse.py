@@ -10,17 +10,17 @@ from pyspark.sql.types import StringType
 
 from walkshed.config import PLACE_ID
 from walkshed.functions import points
-from walkshed.functions.json_fields import parse_value
 from walkshed.functions.places import PLACE_FIELDS
 from walkshed.operators.concurrency import side_by_side
 from walkshed.operators.frames import spread
 from walkshed.plans.models.staging import flatten_places
 from walkshed.sources.published import PublishedFolder
 from walkshed.sources.reader import Location, Sources, declared_columns
+from walkshed.sources.schemas import AREA_TABLES
 from walkshed.sources.scratch import output_folder
 from walkshed.sources.table import Table
 
-MODEL_SOURCES = ("area_boundaries", "census_age", "census_income", "census_employment", "places")
+MODEL_SOURCES = (*AREA_TABLES, "places")
 NESTED_COLUMNS = ("names", "categories", "addresses", "phones", "websites")
 
 
@@ -31,7 +31,7 @@ def load_warehouse_export(
 
     The folder ``sources`` under the output then serves as the source of the other jobs. Each
     point's encoding is recognised from its text. ``unreadable_values`` lists every point and JSON
-    text that could not be read.
+    text that was loaded as null without saying ``null``.
     """
     output_dir = output_folder(spark, output_dir)
     export = {table: Sources(spark, source_dir).read_all_columns(table) for table in MODEL_SOURCES}
@@ -48,7 +48,7 @@ def load_warehouse_export(
     *editions, _ = side_by_side(spark, *(partial(stage, table) for table in export), report)
     for folder, edition in zip(folders.values(), editions):
         folder.switch_to(edition)
-    loaded = flatten_places(spark.read.parquet(folders["places"].path), "point_encoding")
+    loaded = flatten_places(spark.read.parquet(folders["places"].folder().path), "point_encoding")
     return loaded.select(*PLACE_FIELDS, "point_encoding").dropDuplicates([PLACE_ID])
 
 
@@ -58,13 +58,10 @@ def _is_text(rows: DataFrame, column: str) -> bool:
 
 def _unreadable(places: DataFrame) -> DataFrame:
     """The ``place_id``, ``column_name`` and ``text`` of each value that gives nothing."""
-    read = {name: parse_value(name) for name in NESTED_COLUMNS}
-    read["geometry"] = f"transform(array({points.parse_point('geometry')}), p -> p.lon + p.lat)[0]"
-    faults = (
-        f"'{name}', IF({value} IS NULL, {name}, NULL)"
-        for name, value in read.items()
-        if _is_text(places, name)
-    )
-    listed = F.explode(F.expr(f"cast(map({', '.join(faults)}) AS map<string, string>)"))
+    loaded, faults = declared_columns(places, "places"), []
+    for name in (*NESTED_COLUMNS, "geometry"):
+        if _is_text(places, name):
+            faults += [F.lit(name), F.when(loaded[name].isNull(), F.col(name))]
+    listed = F.explode(F.create_map(*faults).cast("map<string, string>"))
     values = places.select(F.col("id").alias(PLACE_ID), listed.alias("column_name", "text"))
-    return values.where("text IS NOT NULL").distinct()
+    return values.where(~F.col("text").rlike(r"\A\s*null\s*\z")).distinct()

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType, VariantType
 
 from walkshed.functions import points
-from walkshed.sources.schemas import SCHEMAS
+from walkshed.functions.json_fields import typed_value
+from walkshed.sources import buckets
+from walkshed.sources.schemas import AREA_TABLES, SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
 # In a mapping of locations, the key for the tables that have none of their own.
@@ -30,10 +32,12 @@ class Sources:
 
     def __init__(self, spark: SparkSession, location: Location) -> None:
         self.spark = spark
-        self._locations = location if isinstance(location, Mapping) else {OTHER_TABLES: location}
+        self.locations = location if isinstance(location, Mapping) else {OTHER_TABLES: location}
 
     def read(self, table: str) -> DataFrame:
         """The table in its declared schema."""
+        if self.is_bucketed(table):
+            return self.read_all_columns(table).select(*StructType.fromDDL(SCHEMAS[table]).names)
         where = self._where(table)
         in_catalog = where.startswith(CATALOG_PREFIX)
         if in_catalog or "struct<" in SCHEMAS[table]:
@@ -48,10 +52,23 @@ class Sources:
         where = self._where(table)
         if where.startswith(CATALOG_PREFIX):
             rows = self.spark.table(where.removeprefix(CATALOG_PREFIX))
+        elif self.is_bucketed(table):
+            rows = buckets.read_bucketed(self.spark, where)
         else:
             rows = self.spark.read.parquet(where)
         return rows.toDF(*(name.lower() for name in rows.columns))
 
+    def read_with_extras(self, table: str) -> DataFrame:
+        """The table's declared columns in their declared types, and its others as they are."""
+        rows = self.read_all_columns(table)
+        return rows.withColumns(declared_columns(rows, table))
+
+    def is_bucketed(self, table: str) -> bool:
+        """Whether the table comes from an area store, and so is bucketed by area id."""
+        where = self._where(table)
+        in_files = table in AREA_TABLES and not where.startswith(CATALOG_PREFIX)
+        return in_files and buckets.is_bucketed(self.spark, where)
+
     def stream(self, table: str, **options: int | str) -> DataFrame:
         """The table as a stream of the files that land in it, oldest first."""
         reader, where = self.spark.readStream.options(**options), self._where(table)
@@ -62,11 +79,11 @@ class Sources:
         return reader.schema(SCHEMAS[table]).parquet(f"{folder}{slash}{{{name}}}")
 
     def _where(self, table: str) -> str:
-        if table in self._locations:
-            return str(self._locations[table]).rstrip("/")
-        if OTHER_TABLES not in self._locations:
+        if table in self.locations:
+            return str(self.locations[table]).rstrip("/")
+        if OTHER_TABLES not in self.locations:
             raise FileNotFoundError(f"no location is given for the table {table}")
-        common = str(self._locations[OTHER_TABLES]).rstrip("/")
+        common = str(self.locations[OTHER_TABLES]).rstrip("/")
         return common + (f".{table}" if common.startswith(CATALOG_PREFIX) else f"/{table}.parquet")
 
 
@@ -109,9 +126,10 @@ def _convert(name: str, found: DataType | None, declared: DataType) -> Column:
         return F.col(name).try_cast(declared)
     if declared.simpleString() == _POINT:
         return _point(name, found)
-    if isinstance(found, (StringType, VariantType)):
-        value = F.try_parse_json(name) if isinstance(found, StringType) else F.col(name)
-        return F.try_variant_get(value, "$", declared.simpleString())
+    if isinstance(found, StringType):
+        return F.expr(typed_value(name, declared.simpleString()))
+    if isinstance(found, VariantType):
+        return F.try_variant_get(name, "$", declared.simpleString())
     return F.col(name)
 
 

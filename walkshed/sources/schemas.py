@@ -50,3 +50,5 @@ SCHEMAS = {
         income_weight decimal(3, 2), employed_weight decimal(3, 2), walk_radius_m bigint""",
     "facility_rules": "rule_id bigint, facility_kind string, match_type string, term string",
 }
+# The tables with a row per area.
+AREA_TABLES = ("area_boundaries", "census_age", "census_income", "census_employment")
