@@ -95,6 +95,8 @@ class Rules:
     # A gym is walkable within the first distance and reachable within the second.
     walk_m: float = HALF_MILE_M
     reach_m: float = MILE_M
+    # Distances start at an area's centroid: in the plane of the written degrees, or on the sphere.
+    spherical_centroids: bool = False
 
     # Demand counts extra where it is high with no walkable gym, or where supply is thin.
     unserved_factor: Decimal = Decimal("2.0")

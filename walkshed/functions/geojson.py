@@ -10,16 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from walkshed.functions.expressions import let
+
 # Square degrees below which a shape has no area, and below which a ring's size is rounding noise.
 MIN_SIZE = 1e-12
 _NOISE = 1e-14
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def _read_as(text: str, kind: str) -> str:
     """The geography in ``text`` if it is strict JSON of this kind, else null."""
     depth, parts = (3, "array({})") if kind == "Polygon" else (4, "{}")
@@ -38,7 +35,7 @@ def _read_as(text: str, kind: str) -> str:
            named_struct('type', '{kind}', 'coordinates', {coordinates}), NULL)"""
     # Unless it uses escapes, a text of this kind spells out the kind's name.
     named = rf"""contains({text}, '"{kind}"') OR contains({text}, '\\')"""
-    return f"IF({named}, {_let('doc', document, geography)}, NULL)"
+    return f"IF({named}, {let('doc', document, geography)}, NULL)"
 
 
 def read_shape(text: str) -> str:
@@ -61,10 +58,10 @@ def ring_moments(ring: str) -> str:
         'size', {_total("crosses")} / 2, 'x', {_total(x)} / 6, 'y', {_total(y)} / 6)"""
     crosses = "transform(slice(xs, 2, size(xs) - 1), (x, i) -> xs[i] * ys[i + 1] - x * ys[i])"
     xs, ys = (
-        _let("start", f"{ring}[0][{axis}]", f"transform({ring}, p -> p[{axis}] - start)")
+        let("start", f"{ring}[0][{axis}]", f"transform({ring}, p -> p[{axis}] - start)")
         for axis in (0, 1)
     )
-    return f"zip_with(array({xs}), array({ys}), (xs, ys) -> {_let('crosses', crosses, result)})[0]"
+    return f"zip_with(array({xs}), array({ys}), (xs, ys) -> {let('crosses', crosses, result)})[0]"
 
 
 def _mass(parts: str) -> str:
@@ -75,7 +72,7 @@ def _mass(parts: str) -> str:
         'size', m.size,
         'x', m.x + m.size * (ring[0][0] - {anchor}[0]),
         'y', m.y + m.size * (ring[0][1] - {anchor}[1]))"""
-    ring = _let("m", ring_moments("ring"), weighed)
+    ring = let("m", ring_moments("ring"), weighed)
     return f"""aggregate(
         flatten(transform({parts}, part -> transform(part, (ring, ring_no) -> {ring}))),
         named_struct('size', 0D, 'x', 0D, 'y', 0D),
@@ -121,9 +118,9 @@ def parse_boundary(text: str) -> str:
         'size_deg2', IF({valid}, mass.size, NULL),
         'longitude', IF({valid}, mass.lon, NULL),
         'latitude', IF({valid}, mass.lat, NULL))"""
-    measured = _let("mass", f"IF(fault IS NULL, {_mass('shape.coordinates')}, NULL)", result)
-    checked = _let("fault", _fault(text, "shape.coordinates"), measured)
-    return _let("shape", read_shape(text), checked)
+    measured = let("mass", f"IF(fault IS NULL, {_mass('shape.coordinates')}, NULL)", result)
+    checked = let("fault", _fault(text, "shape.coordinates"), measured)
+    return let("shape", read_shape(text), checked)
 
 
 def clipped(parts: str, west: str, east: str, south: str, north: str) -> str:
@@ -141,7 +138,7 @@ def clipped(parts: str, west: str, east: str, south: str, north: str) -> str:
         kept = f"""flatten(transform(r, (p, i) -> concat(
             IF({is_in} != {was_in}, array(array({", ".join(crossing)})), array()),
             IF({is_in} AND i > 0, array(p), array()))))"""
-        ring = _let("r", ring, _let("kept", kept, "concat(kept, slice(kept, 1, 1))"))
+        ring = let("r", ring, let("kept", kept, "concat(kept, slice(kept, 1, 1))"))
     cut = f"transform({parts}, part -> transform(part, ring -> {ring}))"
     left = f"filter({cut}, part -> size(part[0]) > 3)"
     return f"transform({left}, part -> filter(part, ring -> size(ring) > 3))"

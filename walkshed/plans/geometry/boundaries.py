@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkshed.config import AREA_ID
-from walkshed.functions import geojson
+from walkshed.functions import geojson, surface
 from walkshed.functions.areas import code
 from walkshed.operators.crossings import self_crossings
-from walkshed.operators.frames import attach
+from walkshed.operators.frames import attach, union_all
 from walkshed.operators.ordered import exact_quantiles
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import materialize, output_folder
@@ -58,6 +58,30 @@ def area_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
     return Models(spark, source_dir).centroids.select(AREA_ID, "longitude", "latitude")
 
 
+def spherical_surface_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measure the size and centre of every valid area, and of every county, on the globe.
+
+    Edges are great-circle arcs, so a shape may cross longitude 180 or enclose a pole. A county is
+    the sum of its areas, in which overlaps count each time. Without a positive size there is no
+    centre.
+    """
+    measured = Models(spark, source_dir).shapes.selectExpr(
+        AREA_ID, f"{surface.measure('geography.coordinates')} AS measured"
+    )
+    areas = materialize(measured)
+    totals = F.struct(*(F.sum(f"measured.{name}").alias(name) for name in surface.MEASURES))
+    counties = areas.groupBy(code("county")).agg(totals.alias("measured"))
+    return union_all(
+        rows.toDF("code", "measured").selectExpr(
+            f"'{level}' AS level",
+            "code",
+            f"measured.size * {surface.KM2_PER_STERADIAN!r}D AS area_km2",
+            *surface.centre("measured"),
+        )
+        for level, rows in (("area", areas), ("county", counties))
+    )
+
+
 def oversized_areas(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
