@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -49,14 +50,39 @@ def final_plan(rows: DataFrame) -> str:
 @contextmanager
 def recorded_plans() -> Iterator[list[str]]:
     """The plans of all tables that are written inside the block, intermediate ones included."""
-    plans, write = [], DataFrameWriter.parquet
+    plans = []
+    with _before_each_write(lambda rows: plans.append(_plan(rows))):
+        yield plans
 
-    def record_and_write(writer, *arguments, **options):
-        plans.append(_plan(writer._df))
-        write(writer, *arguments, **options)
 
-    with patch.object(DataFrameWriter, "parquet", record_and_write):
-        yield plans
+@contextmanager
+def shuffled_columns() -> Iterator[set[str]]:
+    """The names of all columns that pass through an exchange on their way to such a table."""
+    names = set()
+
+    def note(rows: DataFrame) -> None:
+        explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+        plan = explain(rows._jdf.queryExecution(), "formatted")
+        for columns in re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan):
+            names.update(re.findall(r"(\w+)#", columns))
+
+    with _before_each_write(note):
+        yield names
+
+
+@contextmanager
+def _before_each_write(note: Callable[[DataFrame], None]) -> Iterator[None]:
+    def noting(name: str):
+        write = getattr(DataFrameWriter, name)
+
+        def note_and_write(writer, *arguments, **options):
+            note(writer._df)
+            write(writer, *arguments, **options)
+
+        return patch.object(DataFrameWriter, name, note_and_write)
+
+    with noting("parquet"), noting("saveAsTable"):
+        yield
 
 
 def _plan(rows: DataFrame) -> str:

@@ -54,19 +54,23 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < sys.maxsize)
 
 
-def over_all_cores(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows out before heavy work: to every core, and to more tasks as the input grows.
-
-    Left to itself, Spark would size the tasks by the few bytes that each row has before the work.
-    """
+def task_count(rows: DataFrame) -> int:
+    """The tasks for heavy work on these rows: one per core, and more as the input grows."""
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(
+    return max(
         core_count(rows),
         min(input_bytes(rows) // INPUT_BYTES_PER_TASK, _MAX_TASKS),
         configured if configured > _UNTUNED_PARTITIONS else 0,
     )
+
+
+def over_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out to ``task_count`` tasks before heavy work.
+
+    Left to itself, Spark would size the tasks by the few bytes that each row has before the work.
+    """
     # In the order of a preceding groupBy, the key would look redundant and Spark would drop it.
-    return rows.repartition(tasks, *reversed(key))
+    return rows.repartition(task_count(rows), *reversed(key))
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

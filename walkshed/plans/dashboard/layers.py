@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from walkshed.config import AREA_ID, DEFAULT_FILTERS, PLACE_ID, Filters
 from walkshed.functions import colours, geojson, places
 from walkshed.functions.scoring import REACHABLE, WALKABLE
-from walkshed.functions.sphere import POINT
 from walkshed.operators.frames import computed_once, union_all
 from walkshed.operators.ordered import exact_quantiles
-from walkshed.plans.dashboard.selection import shown_areas
+from walkshed.plans.dashboard.selection import is_shown, shown_areas
 from walkshed.plans.models.mart import MILES
-from walkshed.plans.models.staging import Models, with_geography
+from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
 
@@ -122,14 +121,26 @@ def choropleth_layer(
     filters: Filters = DEFAULT_FILTERS,
     mart_table: str | None = None,
 ) -> DataFrame:
-    """Store ``choropleth_layer``: each shown area's outline and its colour per metric."""
-    models = Models(spark, source_dir, mart_table=mart_table)
-    shown = shown_areas(models, filters, distances=True)
-    shown = materialize(shown.select(AREA_ID, *POINT, *RAMPS))
-    filled = with_fills(models.with_boundary_text(shown), metric_domains(shown, list(RAMPS)))
-    layer = with_geography(filled).select(AREA_ID, geojson.outline().alias("outline"), "fills")
+    """Store ``choropleth_layer``: each shown area's outline and its colour per metric.
+
+    A stored mart brings its own boundaries, and then no source is read.
+    """
     table = Table(spark, output_folder(spark, output_dir), "choropleth_layer")
-    return table.replace(layer).read().select(AREA_ID, F.inline("fills"))
+    outline = geojson.outline().alias("outline")
+
+    def store(outlined: DataFrame, shown: DataFrame) -> None:
+        filled = with_fills(outlined, metric_domains(shown, list(RAMPS)))
+        table.replace(filled.select(AREA_ID, "outline", "fills"))
+
+    if mart_table:
+        shown = Table(spark, mart_table).read().where(is_shown(filters))
+        store(shown.select(AREA_ID, *RAMPS, outline), shown)
+    else:
+        with Models(spark, source_dir).parsed_once(outline) as models:
+            shown = shown_areas(models, filters, distances=True)
+            shown = materialize(shown.select(AREA_ID, *models.address, *RAMPS))
+            store(models.with_boundaries(shown), shown)
+    return table.read().select(AREA_ID, F.inline("fills"))
 
 
 def area_labels(

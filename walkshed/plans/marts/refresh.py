@@ -148,7 +148,7 @@ def _affected_by(moves: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame
 def _mart_rows(models: Models, figures: DataFrame, gyms: PointIndex) -> DataFrame:
     """The mart of the areas that have these figures. No other boundary is parsed."""
     raw = models.sources.read("area_boundaries").join(figures, AREA_ID, "left_semi")
-    boundaries = stage_boundaries(raw.dropDuplicates([AREA_ID])).drop(*CODE_COLUMNS)
+    boundaries = stage_boundaries(raw.dropDuplicates([AREA_ID]), models.rules).drop(*CODE_COLUMNS)
     return build_mart(
         materialize(score_demand(boundaries, figures, models.rules)), gyms, models.rules
     )

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkshed.config import AREA_ID, PLACE_ID, RULES, Region, Rules
-from walkshed.functions import geojson, places, scoring
+from walkshed.functions import geojson, places, scoring, surface
 from walkshed.operators.frames import attach, spread
+from walkshed.operators.parked import ADDRESS, parked
 from walkshed.sources.reader import Location, Sources
 
 CODE_COLUMNS = ("state_fips", "county_fips", "tract_code", "block_group")
@@ -54,16 +57,24 @@ GYM_COLUMNS = (
     "latitude",
     "gym_type",
 )
+_LOCATION = (AREA_ID, "state", "county", "longitude", "latitude")
 
 
-def stage_boundaries(raw: DataFrame) -> DataFrame:
+def with_parsed(raw: DataFrame) -> DataFrame:
+    """Add what ``parse_boundary`` makes of each boundary, unless it was stored as ``parsed``."""
+    if "parsed" in raw.columns:
+        return raw
+    return raw.withColumn("parsed", F.expr(geojson.parse_boundary("geometry")))
+
+
+def stage_boundaries(raw: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Add each boundary's ``geography`` and centroid, which are null if it is not valid."""
-    parsed = raw.withColumnRenamed("geometry", "geometry_json").withColumn(
-        "parsed", F.expr(geojson.parse_boundary("geometry_json"))
-    )
-    return parsed.select("*", "parsed.geography", "parsed.longitude", "parsed.latitude").drop(
-        "parsed"
-    )
+    rows, centroid = with_parsed(raw), ["parsed.longitude", "parsed.latitude"]
+    if rules.spherical_centroids:
+        rows = rows.withColumn("on_sphere", F.expr(surface.measure("parsed.geography.coordinates")))
+        centroid = surface.centre("on_sphere")
+    staged = rows.selectExpr("*", "parsed.geography", *centroid).drop("parsed", "on_sphere")
+    return staged.withColumnRenamed("geometry", "geometry_json")
 
 
 def with_geography(areas: DataFrame) -> DataFrame:
@@ -137,11 +148,33 @@ class Models:
     keep_repeats: bool = False
     counties: DataFrame | None = None
     mart_table: str | None = None
+    # Inside ``parsed_once``: the stored boundaries, and the columns by which a row finds its own.
+    stored: DataFrame | None = None
+    address: tuple[str, ...] = ()
 
     def in_counties(self, counties: DataFrame) -> Models:
         """These models with only the areas of a table of ``state`` and ``county``."""
         return replace(self, counties=counties)
 
+    @contextmanager
+    def parsed_once(self, *columns: str | Column) -> Iterator[Models]:
+        """These models, for results that are written in the block and need boundary ``columns``.
+
+        Each boundary is parsed once and stored where it was read. Only its centroid travels, and
+        ``with_boundaries`` brings the narrow results back to it.
+        """
+        staged = stage_boundaries(self.raw_boundaries, self.rules).select(*_LOCATION, *columns)
+        if self._from_area_store:
+            yield replace(self, stored=staged)
+        else:
+            with parked(staged) as stored:
+                yield replace(self, stored=stored, address=ADDRESS)
+
+    def with_boundaries(self, areas: DataFrame) -> DataFrame:
+        """Add the columns chosen in ``parsed_once`` to rows that still have their ``address``."""
+        wide = self.stored.drop(*_LOCATION[1:]).hint("merge")
+        return areas.join(wide, [*self.address, AREA_ID]).drop(*self.address)
+
     @cached_property
     def sources(self) -> Sources:
         """The source tables."""
@@ -150,7 +183,7 @@ class Models:
     @cached_property
     def raw_boundaries(self) -> DataFrame:
         """The region's source rows, dealt out for parsing."""
-        raw = spread(self._boundary_scan, AREA_ID)
+        raw = self._boundary_scan if self._from_area_store else spread(self._boundary_scan, AREA_ID)
         if self.counties is None:
             return raw
         return attach(raw, self.counties, ["state", "county"], "left_semi")
@@ -158,22 +191,22 @@ class Models:
     @cached_property
     def boundaries(self) -> DataFrame:
         """Every area with its boundary text, parsed boundary and centroid."""
-        return stage_boundaries(self._once(self.raw_boundaries, AREA_ID))
+        return stage_boundaries(self._once(self.raw_boundaries, AREA_ID), self.rules)
 
     @cached_property
     def centroids(self) -> DataFrame:
         """Every area with its centroid. Boundaries are parsed where they are read, never moved."""
-        staged = stage_boundaries(self.raw_boundaries)
-        slim = staged.select(AREA_ID, "state", "county", "longitude", "latitude")
-        return self._once(slim, AREA_ID)
+        staged = self.stored
+        if staged is None:
+            staged = stage_boundaries(self.raw_boundaries, self.rules)
+        return self._once(staged.select(*_LOCATION, *self.address), AREA_ID)
 
     @cached_property
     def shapes(self) -> DataFrame:
         """The areas with a valid boundary: ``geography``, ``size_deg2`` and centroid."""
-        parsed = f"array({geojson.parse_boundary('geometry')})"
         # Filtering the parsed column instead would make Spark parse every text twice.
-        return self._once(self.raw_boundaries, AREA_ID).selectExpr(
-            AREA_ID, f"inline(filter({parsed}, parsed -> parsed.status = 'valid'))"
+        return with_parsed(self._once(self.raw_boundaries, AREA_ID)).selectExpr(
+            AREA_ID, "inline(filter(array(parsed), shape -> shape.status = 'valid'))"
         )
 
     @cached_property
@@ -228,9 +261,15 @@ class Models:
         texts = self.raw_boundaries.selectExpr(AREA_ID, "geometry AS geometry_json")
         return areas.join(texts.dropDuplicates([AREA_ID]).hint("merge"), AREA_ID)
 
+    @cached_property
+    def _from_area_store(self) -> bool:
+        return self.sources.is_bucketed("area_boundaries")
+
     @cached_property
     def _boundary_scan(self) -> DataFrame:
         raw = self.sources.read("area_boundaries")
+        if self._from_area_store:
+            raw = self.sources.read_all_columns("area_boundaries").select(*raw.columns, "parsed")
         if self.region:
             return raw.where((raw.state == self.region.state) & (raw.county == self.region.county))
         return raw

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +22,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting: how many blocks need it changed right now, and its value before them.
+_holders: Counter[tuple[int, str]] = Counter()
+_before: dict[tuple[int, str], str | None] = {}
+_lock = threading.Lock()
+
 
 def get_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -28,3 +36,26 @@ def get_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a block. Of blocks in several threads, the last to end restores them."""
+    keys = [(id(spark), name) for name in settings]
+    with _lock:
+        for key in keys:
+            _before.setdefault(key, spark.conf.get(key[1], None))
+            _holders[key] += 1
+            spark.conf.set(key[1], settings[key[1]])
+    try:
+        yield
+    finally:
+        with _lock:
+            _holders.subtract(keys)
+            for key in keys:
+                if _holders[key]:
+                    continue
+                if (value := _before.pop(key)) is None:
+                    spark.conf.unset(key[1])
+                else:
+                    spark.conf.set(key[1], value)

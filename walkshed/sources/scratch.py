@@ -39,12 +39,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives lost executors. It also tells Spark the true size of the
     rows when it chooses a join, and lets each reader load only the columns it needs.
     """
-    spark = rows.sparkSession
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """The path of a new folder for an intermediate result, which its ``scratch_scope`` removes."""
     folder = NewFolder(spark, f"{shared_folder(spark)}/walkshed-scratch")
     if (made := _scope.get()) is not None:
         made.append(folder)
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return folder.path
 
 
 @contextmanager
