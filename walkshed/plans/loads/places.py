@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ CHANGE_ORDER = ("updated_at", "line_id")
 # The place of a snapshot's rows in that order.
 BEFORE_ALL_CHANGES = ("cast(NULL AS timestamp_ntz) AS updated_at", "bigint(NULL) AS line_id")
 _LINE_COLUMNS = ("line_id", "file_name", "loaded_at")
-_CHANGE_COLUMNS = ("op", "updated_at", *PLACE_FIELDS)
+CHANGE_COLUMNS = ("op", "updated_at", *PLACE_FIELDS)
 _UTC_TIME = r"\A(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z\z"
 
 
@@ -30,6 +32,11 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     The status is ``unreadable``, ``no_id``, ``bad_op``, ``bad_time`` or ``ok``. A field of an
     unexpected type is null without spoiling its line, and of a repeated key the last value counts.
     """
+    return parse_lines(lines.distinct(), _LINE_COLUMNS)
+
+
+def parse_lines(lines: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Every row's ``payload`` as ``parse_feed`` reads it, beside the ``kept`` columns."""
     fields = {name: typed_field("doc", path, kind) for name, (kind, path) in PLACE_FIELDS.items()}
     op, time_text = (typed_field("doc", key, "string") for key in ("op", "updated_at"))
     time = f"try_cast(regexp_extract({time_text}, r'{_UTC_TIME}') AS timestamp_ntz)"
@@ -39,14 +46,14 @@ def parse_feed(lines: DataFrame) -> DataFrame:
         WHEN coalesce(op, '') NOT IN ('upsert', 'delete') THEN 'bad_op'
         WHEN updated_at IS NULL THEN 'bad_time'
         ELSE 'ok' END"""
-    headed = computed_once(json_lines(lines), place_id=fields.pop(PLACE_ID), op=op, updated_at=time)
+    headed = computed_once(_with_doc(lines), place_id=fields.pop(PLACE_ID), op=op, updated_at=time)
     return (
         computed_once(headed, status=status)
         .selectExpr("*", *(f"{value} AS {name}" for name, value in fields.items()))
         .selectExpr(
-            *_LINE_COLUMNS,
+            *kept,
             "status",
-            *(f"IF(status = 'ok', {name}, NULL) AS {name}" for name in _CHANGE_COLUMNS),
+            *(f"IF(status = 'ok', {name}, NULL) AS {name}" for name in CHANGE_COLUMNS),
             "IF(status = 'ok', NULL, payload) AS payload",
         )
     )
@@ -54,13 +61,17 @@ def parse_feed(lines: DataFrame) -> DataFrame:
 
 def json_lines(lines: DataFrame) -> DataFrame:
     """Each distinct line with its payload as the variant ``doc``, null if it is not an object."""
+    return _with_doc(lines.distinct())
+
+
+def _with_doc(lines: DataFrame) -> DataFrame:
     accept_repeated_keys(lines.sparkSession)
-    return computed_once(lines.distinct(), doc=parse_object("payload"))
+    return computed_once(lines, doc=parse_object("payload"))
 
 
 def valid_changes(lines: DataFrame) -> DataFrame:
     """The changes on the lines that parse."""
-    return parse_feed(lines).where("status = 'ok'").select("line_id", *_CHANGE_COLUMNS)
+    return parse_feed(lines).where("status = 'ok'").select("line_id", *CHANGE_COLUMNS)
 
 
 def leaves_a_gym(rules: Rules = RULES) -> Column:
@@ -79,7 +90,7 @@ class FeedTables:
         """Store the lines that are not stored yet."""
         parsed = materialize(parse_feed(lines))
         good = parsed.where("status = 'ok'").drop("payload")
-        bad = parsed.where("status != 'ok'").drop(*_CHANGE_COLUMNS)
+        bad = parsed.where("status != 'ok'").drop(*CHANGE_COLUMNS)
         side_by_side(
             lines.sparkSession,
             lambda: self.changes.append_new(good, ["line_id"]),
@@ -97,7 +108,7 @@ def place_feed_ingest(
     """Parse the place feed into a typed table, and quarantine the lines that cannot be used."""
     tables = FeedTables(spark, output_folder(spark, output_dir))
     tables.land(spread(Sources(spark, source_dir).read("place_feed"), "line_id"))
-    return tables.read().select("line_id", "status", *_CHANGE_COLUMNS)
+    return tables.read().select("line_id", "status", *CHANGE_COLUMNS)
 
 
 def places_merge(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

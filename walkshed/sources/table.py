@@ -97,11 +97,12 @@ class Table:
         folder = self.stage(rows, partition_by)
         return self.publish(Manifest(rows.schema.jsonValue(), [folder], notes=notes))
 
-    def append(self, rows: DataFrame) -> Table:
-        """Add rows to a table that is never upserted."""
+    def append(self, rows: DataFrame, **notes: Any) -> Table:
+        """Add rows to a table that is never upserted. Without any rows, nothing is written."""
         if not self.exists():
-            return self.replace(rows)
+            return self.replace(rows, **notes)
         manifest = self._manifest_for(rows)
+        manifest = replace(manifest, notes={**manifest.notes, **notes})
         if manifest.patches:
             raise ValueError(f"{self.path} is keyed by {manifest.key}; upsert instead")
         if not (added := self._stage_unless_empty(rows)):
@@ -161,11 +162,11 @@ class Table:
                 raise FileNotFoundError(f"version {version} needs {self.path}/{folder}")
         return self.publish(manifest)
 
-    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: Any) -> str:
         """Write rows to a new folder that no version names yet, and return its relative path."""
         folder = NewFolder(self.spark, f"{self.path}/data")
         self._written.append(folder)
-        rows.write.parquet(folder.path, partitionBy=list(partition_by))
+        rows.write.options(**options).parquet(folder.path, partitionBy=list(partition_by))
         return f"data/{folder.name}"
 
     def publish(self, manifest: Manifest) -> Table:

@@ -2,6 +2,7 @@
 
 Changes may be months late and none may be dropped, so no watermark could ever release their state.
 The jobs keep it in stored tables instead, where it is not limited by executor memory and where
-others can query it. Every write can be repeated without effect, which makes a batch that is
-replayed after a stop harmless.
+others can query it. Only the digests by which resent raw lines are recognised lie in Spark's state
+store, on disk. Every write can be repeated without effect, which makes a batch that is replayed
+after a stop harmless.
 """

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from walkshed.session import configured
 from walkshed.sources.reader import Sources
 from walkshed.sources.scratch import scratch_scope
 from walkshed.sources.table import Table
@@ -24,10 +26,24 @@ class Pace:
     files_per_batch: int | None = None
     bytes_per_batch: int = 16 << 30
 
+    @property
+    def batch_limit(self) -> dict[str, int]:
+        """The option that tells a file source how much to take at once."""
+        if self.files_per_batch:
+            return {"maxFilesPerTrigger": self.files_per_batch}
+        return {"maxBytesPerTrigger": self.bytes_per_batch}
+
 
 CATCH_UP = Pace()
 
 
+class StateSize(NamedTuple):
+    """What Spark's state store holds for a stream: its keys, and its bytes in memory and files."""
+
+    keys: int
+    bytes: int
+
+
 def follow(
     sources: Sources,
     table: str,
@@ -39,26 +55,40 @@ def follow(
 
     The stream's progress is saved in the target's folder, and the next run goes on from there.
     """
-    if pace.files_per_batch:
-        rows = sources.stream(table, maxFilesPerTrigger=pace.files_per_batch)
-    else:
-        rows = sources.stream(table, maxBytesPerTrigger=pace.bytes_per_batch)
+    rows = sources.stream(table, **pace.batch_limit)
+    run_batches(rows, target, lambda batch, _: handle(batch), pace)
+    if not target.exists():
+        # No file has landed yet; readers get empty tables.
+        with scratch_scope():
+            handle(sources.read(table).where("false"))
+
+
+def run_batches(
+    stream: DataFrame,
+    target: Table,
+    handle: Callable[[DataFrame, int], object],
+    pace: Pace,
+    settings: Mapping[str, str] | None = None,
+) -> StateSize | None:
+    """Hand each batch and its number to ``handle``. The ``settings`` hold for this stream only.
+
+    Returns the size of the state after the last batch, if there was one and the stream has state.
+    """
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
+    def on_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            handle(batch)
+            handle(batch, number)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
-        rows.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{target.path}/progress")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode("update").trigger(**trigger)
+    with configured(stream.sparkSession, settings or {}):
+        query = writer.start(checkpointLocation=f"{target.path}/progress")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not target.exists():
-        # No file has landed yet; readers get empty tables.
-        on_batch(sources.read(table).where("false"), 0)
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    if not states:
+        return None
+    in_files = states[-1].customMetrics.get("rocksdbSstFileSize", 0)
+    return StateSize(states[-1].numRowsTotal, states[-1].memoryUsedBytes + in_files)
