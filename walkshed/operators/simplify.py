@@ -1,7 +1,7 @@
-"""Thinning of rings to the fewest positions that stay within a tolerance.
+"""Thinning of lines and rings to the fewest positions that stay within a tolerance.
 
 A shortcut is allowed if every position it skips lies close to it; the fewest positions are then a
-shortest path of shortcuts (Imai and Iri, 1988). The search advances all rings of an Arrow batch
+shortest path of shortcuts (Imai and Iri, 1988). The search advances all lines of an Arrow batch
 together, one shortcut at a time.
 """
 
@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from walkshed.operators.frames import ship_with_tasks
 
-# A closed ring needs three edges.
+# A closed ring needs three edges, an open line only one.
 _FEWEST_EDGES = 3
 
 ship_with_tasks(__name__)
 
 
-def with_thinned_ring(rows: DataFrame, ring: str, tolerance: float, name: str) -> DataFrame:
-    """Add a thinned copy of a closed ring of at least four positions. Both ends always stay."""
+def with_thinned_line(rows: DataFrame, line: str, tolerance: float, name: str) -> DataFrame:
+    """Add a thinned copy of a line. Both ends stay, and four positions if it is a closed ring."""
 
     @F.arrow_udf("array<int>")
     def kept_positions(rings: pa.Array) -> pa.Array:
@@ -33,8 +33,8 @@ def with_thinned_ring(rows: DataFrame, ring: str, tolerance: float, name: str) -
         inside_ring = kept - np.repeat(starts[:-1], np.diff(offsets))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), inside_ring.astype(np.int32))
 
-    return rows.withColumn(name, kept_positions(ring)).withColumn(
-        name, F.expr(f"transform({name}, i -> {ring}[i])")
+    return rows.withColumn(name, kept_positions(line)).withColumn(
+        name, F.expr(f"transform({name}, i -> {line}[i])")
     )
 
 
@@ -42,25 +42,27 @@ def _thin(points: np.ndarray, starts: np.ndarray, tolerance: float) -> np.ndarra
     """The sorted numbers of the positions to keep, for rings laid end to end as complex numbers."""
     first, last = starts[:-1], starts[1:] - 1
     ring_end = np.repeat(last, np.diff(starts))
+    closed = points[first] == points[last]
+    fewest = np.repeat(np.where(closed, _FEWEST_EDGES, 1), np.diff(starts))
     edges_to = np.zeros(len(points), dtype=int)
     came_from = np.zeros(len(points), dtype=int)
 
     front, edges = first, 0
     while len(front):
         edges += 1
-        limit = ring_end[front] - max(_FEWEST_EDGES - edges, 0)
+        limit = ring_end[front] - np.maximum(fewest[front] - edges, 0)
         sources = _shortcuts(points, front, limit, tolerance, edges_to == 0)
         front = np.flatnonzero(sources >= 0)
         # Ends of a first edge stay open, so that a tiny ring can still be given three edges.
-        if edges > 1:
-            edges_to[front], came_from[front] = edges, sources[front]
+        reached = front if edges > 1 else front[fewest[front] == 1]
+        edges_to[reached], came_from[reached] = edges, sources[reached]
         front = front[edges_to[ring_end[front]] == 0]
 
     kept, at = [first, last], last
     while len(at):
         kept.append(came_from[at])
         at = came_from[at[edges_to[at] > 2]]
-    return np.sort(np.concatenate(kept))
+    return np.unique(np.concatenate(kept))
 
 
 def _shortcuts(

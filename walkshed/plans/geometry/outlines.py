@@ -10,7 +10,7 @@ from walkshed.functions import geojson
 from walkshed.functions.areas import code
 from walkshed.operators.concurrency import materialize_while
 from walkshed.operators.dissolve import dissolve
-from walkshed.operators.simplify import with_thinned_ring
+from walkshed.operators.simplify import with_thinned_line
 from walkshed.plans.models.mart import build_mart, index_gyms
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import materialize, output_folder
@@ -40,7 +40,7 @@ def simplified_outlines(
 ) -> DataFrame:
     """Thin each outline so that no dropped position is over ``tolerance`` degrees from the line."""
     rings = outlines(Models(spark, source_dir))
-    return with_thinned_ring(rings, "outline", tolerance, "thinned").selectExpr(
+    return with_thinned_line(rings, "outline", tolerance, "thinned").selectExpr(
         AREA_ID,
         "bigint(size(outline)) AS vertices",
         "bigint(size(thinned)) AS kept_vertices",
