@@ -11,6 +11,7 @@ from walkshed.operators import settings
 from walkshed.operators.median_point import median_points
 from walkshed.plain_sql import statement
 from walkshed.plans.access.supply import approx_reachable_gyms, merge_sketches
+from walkshed.plans.siting.hot_spots import with_local_z_scores
 from walkshed.plans.siting.sites import county_best_site, greedy_site_selection
 from walkshed.sources.table import Table
 
@@ -124,3 +125,17 @@ def test_reachable_gyms_of_any_set_of_counties(spark, sample_dir, out):
 def test_more_settings_than_fit_one_pass(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(settings, "SETTINGS_PER_PASS", 3)
     assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(statement(name), awkward_dir))
+
+
+def test_hot_and_cold_spots_by_hand(spark):
+    """Four areas of 10 across longitude 180, four of 2 in another place, and one of 6 alone."""
+    points = [(179.999, 0.0), (-179.999, 0.0)] * 2 + [(5.0, 5.0)] * 4 + [(9.0, 9.0)]
+
+    def z_scores(scores, points=points):
+        rows = [(n, *point, float(score)) for n, (point, score) in enumerate(zip(points, scores))]
+        areas = frame(spark, rows, "id long, longitude double, latitude double, score double")
+        return [row.z_score for row in sorted(with_local_z_scores(areas, "score", 1609).collect())]
+
+    z = 4 * (10 - 6) / ((128 / 9) ** 0.5 * (4 * 5 / 8) ** 0.5)
+    assert z_scores([10] * 4 + [2] * 4 + [6]) == pytest.approx([z] * 4 + [-z] * 4 + [0])
+    assert z_scores([0.1] * 9) == [None] * 9 and z_scores([1, 2], points[:2]) == [None] * 2
