@@ -98,7 +98,7 @@ def test_city_checks_see_repeated_rows_that_the_mart_counts_once(spark, two_citi
 
 def test_market_build_resumes_whatever_was_built_in_between(spark, two_cities, land, out):
     with stop_at("market_marts", write=2), pytest.raises(Stopped):
-        markets.market_marts_build(spark, two_cities, out)
+        markets.market_marts_build(spark, two_cities, out, batches=2)
     markets.market_marts_build(spark, two_cities, out, market_ids=[2])
     land(places=[place("new here"), place("new there", (10, 10))])
 
@@ -106,6 +106,17 @@ def test_market_build_resumes_whatever_was_built_in_between(spark, two_cities, l
     assert Table(spark, out, "market_marts").manifest().notes == {"done_up_to": {}}
 
 
+def test_batches_follow_the_areas_and_other_rules_start_over(spark, two_cities, out, monkeypatch):
+    monkeypatch.setattr(markets, "AREAS_PER_CORE", 1 / spark.sparkContext.defaultParallelism)
+    with stop_at("market_marts", write=2), pytest.raises(Stopped):
+        markets.market_marts_build(spark, two_cities, out)
+
+    renamed = Rules(gym_types=(("gym", "Club"),))
+    markets.market_marts_build(spark, two_cities, out, rules=renamed)
+    stored = Table(spark, out, "market_marts").read().select("market_id", "nearest_gym_type")
+    assert sorted(stored.collect()) == [(1, "Club"), (2, "Club")]
+
+
 def test_rebuilding_a_market_replaces_only_its_rows_even_with_none(
     spark, two_cities, empty_dir, tmp_path, out
 ):

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -16,14 +17,31 @@ from walkshed.sources.scratch import materialize
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of all actions, in order. They keep the caller's job group and scratch scope."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-            for action in actions
-        ]
+        running = [_start(spark, pool, action) for action in actions]
         return [action.result() for action in running]
 
 
+@contextmanager
+def one_ahead[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> Iterator[Iterator[T]]:
+    """The results of the actions, in order. While the block uses one, the next is being made."""
+
+    def results(pool: ThreadPoolExecutor) -> Iterator[T]:
+        running = []
+        for action in actions:
+            running.append(_start(spark, pool, action))
+            if len(running) > 1:
+                yield running.pop(0).result()
+        yield from (action.result() for action in running)
+
+    with ThreadPoolExecutor(2) as pool:
+        yield results(pool)
+
+
 def materialize_while[T](rows: DataFrame, action: Callable[[], T]) -> tuple[DataFrame, T]:
     """Materialize rows while another action runs, and return both results."""
     stored, outcome = side_by_side(rows.sparkSession, lambda: materialize(rows), action)
     return stored, outcome
+
+
+def _start(spark: SparkSession, pool: ThreadPoolExecutor, action: Callable[[], Any]) -> Future:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))

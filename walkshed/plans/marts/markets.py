@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +13,9 @@ from pyspark.sql import functions as F
 from walkshed.config import AREA_ID, RULES, Box, Rules
 from walkshed.functions.scoring import REACHABLE, WALKABLE
 from walkshed.functions.sphere import POINT
-from walkshed.operators.concurrency import materialize_while, side_by_side
+from walkshed.operators.concurrency import materialize_while, one_ahead, side_by_side
 from walkshed.operators.containment import points_in_boxes
-from walkshed.operators.frames import result
+from walkshed.operators.frames import core_count, result
 from walkshed.operators.point_index import PointIndex
 from walkshed.plans.models.mart import METERS, build_mart, index_gyms
 from walkshed.plans.models.staging import Models
@@ -21,6 +24,8 @@ from walkshed.sources.table import Table
 
 MARKET = "market_id"
 MARKET_MARTS = "market_marts"
+# A batch of markets gives each core about this many areas, which is the work that a stop can lose.
+AREAS_PER_CORE = 100_000
 
 
 def chosen_markets(models: Models, market_ids: Sequence[int] | None = None) -> DataFrame:
@@ -45,39 +50,47 @@ def market_marts_build(
     output_dir: str | None = None,
     market_ids: Sequence[int] | None = None,
     rules: Rules = RULES,
-    batches: int = 2,
+    batches: int | None = None,
 ) -> DataFrame:
     """Build the mart of all or of chosen markets, each from its own county and box.
 
     Only the built markets' rows in the table ``market_marts`` are replaced. The markets are built
-    in order of id and in so many ``batches``, each committed together with how far its selection
-    has come. The same call after a stop goes on from there, whatever was built in between.
+    in order of id, in ``batches`` of about equally many areas; by default there are as many as the
+    areas call for. Each is committed together with how far its selection has come, while the next
+    is under way. The same call after a stop goes on from there, whatever was built in between under
+    the same rules. Under other rules it starts over.
     """
-    if batches < 1:
+    if batches is not None and batches < 1:
         raise ValueError("there must be at least one batch")
     table = Table(spark, output_folder(spark, output_dir), MARKET_MARTS)
     models = Models(spark, source_dir, rules=rules)
     selection = "all" if market_ids is None else ",".join(map(str, sorted(market_ids)))
     markets = pending = chosen_markets(models, market_ids)
-    stopped = table.manifest().notes.get("done_up_to", {}) if table.exists() else {}
+    rules_digest = hashlib.sha256(rules.to_json().encode()).hexdigest()[:16]
+    notes = table.manifest().notes if table.exists() else {}
+    # Progress under other rules is dropped, as this build may replace the markets that it counts.
+    stopped = notes.get("done_up_to", {}).get(rules_digest, {})
     if (done := stopped.pop(selection, None)) is not None:
         pending = markets.where(F.col(MARKET) > done)
-    (areas, gyms), ends = side_by_side(
-        spark, lambda: _market_inputs(pending, models), lambda: _batch_ends(pending, batches)
-    )
+    areas, gyms = _market_inputs(pending, models)
+    ends = _batch_ends(areas, batches)
 
-    for after, last in zip([None, *ends], [*ends, None]):
+    def build(after: int | None, last: int | None) -> tuple[DataFrame, DataFrame]:
         outside = (F.col(MARKET) <= F.lit(after)) | (F.col(MARKET) > F.lit(last))
         in_batch = ~outside.eqNullSafe(True)
-        cleared = pending.where(in_batch).select(MARKET)
-        if last is None and market_ids is None and table.exists():
-            retired = table.read().select(MARKET).distinct().join(markets, MARKET, "left_anti")
-            cleared = cleared.union(retired)
-        marts = build_mart(
-            areas.where(in_batch), gyms.restricted_to(gyms.targets.where(in_batch)), rules
-        )
-        progress = stopped if last is None else stopped | {selection: last}
-        table.upsert(marts, [MARKET], clear=cleared, done_up_to=progress)
+        own_gyms = gyms.restricted_to(gyms.targets.where(in_batch))
+        return build_mart(areas.where(in_batch), own_gyms, rules), pending.where(in_batch)
+
+    builds = [partial(build, *bounds) for bounds in zip([None, *ends], [*ends, None])]
+    with one_ahead(spark, builds) as built:
+        for last, (marts, batch) in zip([*ends, None], built):
+            cleared = batch.select(MARKET)
+            if last is None and market_ids is None and table.exists():
+                retired = table.read().select(MARKET).distinct().join(markets, MARKET, "left_anti")
+                cleared = cleared.union(retired)
+            progress = stopped if last is None else stopped | {selection: last}
+            noted = {rules_digest: progress} if progress else {}
+            table.upsert(marts, [MARKET], clear=cleared, done_up_to=noted)
 
     return result(
         table.read(),
@@ -109,10 +122,13 @@ def _market_inputs(markets: DataFrame, models: Models) -> tuple[DataFrame, Point
     )
 
 
-def _batch_ends(markets: DataFrame, batches: int) -> list[int]:
+def _batch_ends(areas: DataFrame, batches: int | None) -> list[int]:
     """The last market id of each batch but the final one."""
+    batches = batches or math.ceil(areas.count() / AREAS_PER_CORE / core_count(areas))
+    if batches < 2:
+        return []
     shares = [batch / batches for batch in range(1, batches + 1)]
-    return sorted(set(markets.agg(F.percentile_approx(MARKET, shares)).first()[0] or []))[:-1]
+    return sorted(set(areas.agg(F.percentile_approx(MARKET, shares)).first()[0] or []))[:-1]
 
 
 def market_edge_effects(spark: SparkSession, source_dir: str) -> DataFrame:
