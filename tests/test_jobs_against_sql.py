@@ -10,6 +10,7 @@ from walkshed.plain_sql import has_statement, statement
 # Jobs that report on a fixed list of things, and so have rows even when the sources have none.
 ROWS_WHEN_EMPTY = {
     "model_test_suite": 38,
+    "audited_model_build": 38,
     "city_dashboard_refresh": 1,
     "colour_domains": 4,
     "feed_freshness": 3,

@@ -6,9 +6,11 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
+from itertools import islice
 from pathlib import Path
 from typing import Any
 
@@ -17,11 +19,17 @@ from pyspark.sql import SparkSession
 from walkshed.config import Box, Rules
 from walkshed.jobs import JOBS, SUBJECTS, Job
 from walkshed.operators.checks import ChecksFailed
+from walkshed.plans.loads.release_diff import diff_releases
+from walkshed.plans.marts.releases import mart_releases, release_mart
 from walkshed.session import get_session
+from walkshed.sources.point_store import PointStore
+from walkshed.sources.published import PublishedFolder
 from walkshed.sources.reader import OTHER_TABLES
+from walkshed.sources.releases import ReleaseRefused
 from walkshed.sources.schemas import SCHEMAS
 from walkshed.sources.scratch import scratch_scope
 from walkshed.sources.table import Table
+from walkshed.streaming.raw_files import follow_raw_files
 
 
 def _rules_file(path: str) -> Rules:
@@ -59,7 +67,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "last_day": dict(type=date.fromisoformat, metavar="DAY", help="last daily run to fill in"),
     "batches": dict(type=int, metavar="N", help="in how many steps to commit the markets"),
     "zooms": dict(nargs="+", type=int, metavar="LEVEL", help="zoom levels of the tiles"),
-    "database": dict(help="catalog database in which to name the published models"),
+    "database": dict(help="catalog database in which to name what is published"),
+    "buckets": dict(type=int, metavar="N", help="buckets of each stored table"),
+    "first_release": dict(type=datetime.fromisoformat, metavar="MOMENT", help="its time, in UTC"),
 }
 # Job parameters with several fields. Each option changes one field of the job's default.
 _FIELD_OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
@@ -92,12 +102,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or get_session(options.get("master"))
     try:
         with scratch_scope():
-            (_maintain if options["command"] == "table" else _run)(spark, options)
+            options.get("handler", _run)(spark, options)
     except ChecksFailed as failure:
         print(f"Checks {failure}", file=sys.stderr)
         return 1
-    except FileNotFoundError as missing:
-        print(missing, file=sys.stderr)
+    except (FileNotFoundError, ReleaseRefused) as refusal:
+        print(refusal, file=sys.stderr)
         return 2
     return 0
 
@@ -111,10 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
 
     commands.add_parser("list", help="list the jobs; each is a command")
-    table = commands.add_parser("table", parents=[common], help="look after a stored table")
-    table.add_argument("action", choices=["show", "describe", "restore", "compact", "unused"])
-    table.add_argument("path", help="the table's folder")
-    table.add_argument("--version", type=int, help="default: newest, or to restore, previous")
+    _add_tools(partial(commands.add_parser, parents=[common]))
 
     for name, job in JOBS.items():
         command = commands.add_parser(
@@ -146,6 +153,51 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_tools(add_command: Callable[..., argparse.ArgumentParser]) -> None:
+    """The commands that work on stored tables and raw files instead of the source tables."""
+
+    def tool(name: str, handler: Callable, summary: str) -> Callable[..., argparse.Action]:
+        command = add_command(name, help=summary, argument_default=argparse.SUPPRESS)
+        command.set_defaults(handler=handler)
+        return command.add_argument
+
+    moment = dict(type=datetime.fromisoformat, metavar="MOMENT", required=True)
+
+    option = tool("table", _maintain, "look after a stored table")
+    option("action", choices=["show", "describe", "restore", "compact", "unused"])
+    option("path", help="the table's folder")
+    option("--version", type=int, default=None, help="default: newest, or to restore, previous")
+
+    release = tool("release", _release, "release a stored mart to its clients")
+    release("--mart-table", required=True, metavar="PATH", help="the stored mart")
+    restore = tool("restore", _release, "release the mart of an earlier moment again")
+    restore("--as-of", **moment, help="the moment whose mart comes back, in UTC")
+    for option in release, restore:
+        option("--output", required=True, help="the folder that holds released_mart")
+        option("--at", **moment, help="the moment of this release, in UTC")
+        option("--database", **_OPTIONS["database"])
+
+    option = tool("recover", _recover, "finish a stopped switch of a published folder")
+    option("path", help="the published folder")
+
+    option = tool("follow", _follow, "load raw JSON-lines files as they land")
+    option("folder", help="where the files land")
+    option("--output", required=True, help="folder for the tables and the stream's progress")
+    for name, settings in _FIELD_OPTIONS["pace"].items():
+        option(f"--{name.replace('_', '-')}", **settings)
+
+    option = tool("diff", _diff, "turn two whole releases of places into feed lines")
+    option("old", help="path or catalog:NAME of the earlier release")
+    option("new", help="path or catalog:NAME of the later release")
+    option("--at", **moment, help="the time of the later release, in UTC")
+    option("--output", required=True, help="folder for place_feed.parquet")
+
+    option = tool("box", _box, "read one box from a store of places")
+    option("path", help="the store's folder")
+    option("--box", **_FIELD_OPTIONS["region"]["box"], required=True)
+    option("--output", help="new folder for the rows")
+
+
 def job_arguments(job: Job, options: dict[str, Any]) -> dict[str, Any]:
     """The keyword arguments that the parsed options stand for."""
     given = {name: tuple(v) if isinstance(v, list) else v for name, v in options.items()}
@@ -188,6 +240,40 @@ def _run(spark: SparkSession, options: dict[str, Any]) -> None:
     rows.show(options["show"])
 
 
+def _release(spark: SparkSession, options: dict[str, Any]) -> None:
+    releases = mart_releases(spark, options["output"], options.get("database"))
+    if "as_of" in options:
+        releases.restore(options["as_of"], options["at"])
+    else:
+        release_mart(releases, Table(spark, options["mart_table"]), options["at"])
+    for release in islice(releases, options["show"]):
+        print(f"released {release.released_at}  {release.edition}")
+    for folder in releases.expired_folders(options["at"]):
+        print(f"expired  {folder}")
+
+
+def _recover(spark: SparkSession, options: dict[str, Any]) -> None:
+    parent, _, name = options["path"].rstrip("/").rpartition("/")
+    PublishedFolder(spark, parent or ".", name).recover()
+
+
+def _follow(spark: SparkSession, options: dict[str, Any]) -> None:
+    arguments = job_arguments(follow_raw_files, options)
+    follow_raw_files(spark, options["folder"], options["output"], **arguments)
+
+
+def _diff(spark: SparkSession, options: dict[str, Any]) -> None:
+    changes = diff_releases(spark, *(options[name] for name in ("old", "new", "at", "output")))
+    changes.show(options["show"])
+
+
+def _box(spark: SparkSession, options: dict[str, Any]) -> None:
+    rows = PointStore(Table(spark, options["path"])).read(Box(*options["box"]))
+    if "output" in options:
+        rows.write.parquet(options["output"])
+    rows.show(options["show"])
+
+
 def _maintain(spark: SparkSession, options: dict[str, Any]) -> None:
     table, version = Table(spark, options["path"]), options["version"]
     if options["action"] == "show":

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from walkshed.plans.access import distances, gyms, supply
 from walkshed.plans.dashboard import export, layers, selection, summaries, tiles
 from walkshed.plans.dashboard.refresh import city_dashboard_refresh
-from walkshed.plans.geometry import assignment, boundaries, outlines, overlaps
+from walkshed.plans.geometry import assignment, borders, boundaries, outlines, overlaps
 from walkshed.plans.learning import gym_names, income, segments, weights
-from walkshed.plans.loads import demographics, places, retention, uploads, warehouse
-from walkshed.plans.marts import changes, city, gated, history, markets, national, refresh
-from walkshed.plans.models import catalog, views
-from walkshed.plans.quality import audits, feeds, suite
-from walkshed.plans.siting import groups, sites, what_if
+from walkshed.plans.loads import demographics, place_store, places, retention, uploads, warehouse
+from walkshed.plans.marts import changes, city, gated, history, markets, national, refresh, releases
+from walkshed.plans.models import area_store, catalog, views
+from walkshed.plans.quality import audited, audits, feeds, suite
+from walkshed.plans.siting import groups, hot_spots, sites, what_if
 from walkshed.streaming import place_changes, revisions
 
 Job = Callable[..., DataFrame]
@@ -32,6 +32,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     "Marts": (
         city.city_mart_build,
         national.national_mart,
+        area_store.bucketed_mart_build,
         national.mart_clustered_write,
         national.mart_geojson_extract,
         markets.market_marts_build,
@@ -40,6 +41,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         refresh.mart_incremental_refresh,
         changes.mart_change_report,
         history.mart_history_backfill,
+        releases.mart_release_restore,
     ),
     "Dashboard": (
         city_dashboard_refresh,
@@ -78,11 +80,13 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     "Geometry": (
         boundaries.boundary_validation,
         boundaries.area_centroids,
+        boundaries.spherical_surface_measures,
         boundaries.oversized_areas,
         boundaries.boundary_self_crossings,
         overlaps.boundary_overlaps,
         outlines.area_outlines,
         outlines.simplified_outlines,
+        borders.shared_border_topology,
         outlines.county_outlines_dissolve,
         assignment.place_area_assignment,
         assignment.category_supply,
@@ -92,6 +96,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         what_if.new_site_impact,
         sites.greedy_site_selection,
         sites.county_best_site,
+        hot_spots.opportunity_hot_spots,
         groups.opportunity_zones,
         groups.gym_clusters,
         groups.duplicate_places,
@@ -106,6 +111,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         demographics.demand_as_of,
         places.place_feed_ingest,
         places.places_merge,
+        place_store.places_spatial_store,
         uploads.manual_upload_load,
         uploads.correction_review,
         retention.retention_purge,
@@ -121,6 +127,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     ),
     "Quality": (
         suite.model_test_suite,
+        audited.audited_model_build,
         suite.failed_check_records,
         audits.orphan_keys,
         audits.census_column_profile,
