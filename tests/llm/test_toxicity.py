@@ -1,10 +1,13 @@
 """The block-max index against dense products, and the classifier on held-out texts."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, documents, edited, in_order, prose, with_clashing_columns
 from tests.support import frame
 from walkshed.llm import arrays
@@ -23,9 +26,9 @@ def sparse(dense):
 
 @pytest.mark.parametrize("block_size", [1, 7, 64])
 def test_the_index_finds_the_exact_neighbours_with_ties_to_the_earlier(block_size):
-    draw = np.random.default_rng(0)
+    draw, shares = np.random.default_rng(0), 0.4 / np.arange(1, 41)
     examples, queries = (
-        draw.integers(1, 4, (n, 40)) * (draw.random((n, 40)) < 0.06) / 4 for n in (300, 90)
+        draw.integers(1, 4, (n, 40)) * (draw.random((n, 40)) < shares) / 4 for n in (300, 90)
     )
     rows, products = BlockMaxIndex(sparse(examples), 40, block_size).search(sparse(queries), 20)
 
@@ -37,10 +40,8 @@ def test_the_index_finds_the_exact_neighbours_with_ties_to_the_earlier(block_siz
 
 def test_blocks_that_cannot_win_are_skipped(monkeypatch):
     index, visits = BlockMaxIndex(sparse(np.linspace(1, 0.1, 640)[:, None]), 1), []
-    score_blocks = index._score_blocks
-    monkeypatch.setattr(
-        index, "_score_blocks", lambda *given: visits.append(1) or score_blocks(*given)
-    )
+    read = index._from_long_lists
+    monkeypatch.setattr(index, "_from_long_lists", lambda *given: visits.append(1) or read(*given))
 
     assert index.search(sparse(np.ones((1, 1))), 3)[0].tolist() == [[0, 1, 2]] and len(visits) == 1
 
@@ -68,6 +69,52 @@ def test_held_out_texts_are_judged_with_evidence(spark):
     assert {row.score for row in in_order(model.without_toxic(docs))} == {"mine"}
 
 
+def dense_cosines(texts, examples, toxic):
+    """The cosine of every text with every example, over all words and their four-byte stems."""
+    words = [[word.encode() for word in brute_force.plain_words(text)] for text in texts]
+    bags = [Counter([*found, *(w[:4] + b"*" for w in found if len(w) > 4)]) for found in words]
+    counts = np.array([[bag[term] for bag in bags] for term in set().union(*bags)]).T
+    held = counts > 0
+    in_all, in_toxic = held[examples].sum(axis=0), held[examples][toxic].sum(axis=0)
+    idf = 1 + np.log((2 + len(texts)) / (1 + np.where(in_all, held.sum(axis=0), 1)))
+    usual = (in_toxic.sum() + 1) / (in_all.sum() + 2)
+    odds = 0.001 * 100.0**in_toxic / (1 + 99 * usual) ** in_all
+    vectors = held * (1 + np.log(np.maximum(counts, 1))) * idf * 30 ** (odds / (1 + odds))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors @ vectors[examples].T
+
+
+def test_scores_and_evidence_are_those_of_dense_tf_idf(spark):
+    texts = [abusive(n) if n % 4 == 0 else prose(f"clean {n}", 20 + n) for n in range(1, 91)]
+    texts += texts[-2:]
+    ids = [f"doc {n:02d}" for n in [*range(90), 88, 89]]
+    docs = frame(spark, zip(ids, texts, range(92)), "doc_id string, text string, row long")
+    toxic = np.arange(60) % 4 == 3
+    labels = frame(spark, zip(ids, toxic.tolist()), "doc_id string, toxic boolean")
+    model = fit_toxicity(docs, labels, neighbours=7)
+    rows = in_order(model.score(docs))
+
+    for row, cosines in zip(rows, dense_cosines(texts, np.arange(60), toxic), strict=True):
+        nearest = np.argsort(-cosines)[:7]
+        assert [voter[:2] for voter in row.evidence] == [(ids[n], toxic[n]) for n in nearest]
+        assert [voter.cosine for voter in row.evidence] == pytest.approx(cosines[nearest], abs=1e-5)
+        weights = cosines[nearest] / (1.5 - cosines[nearest])
+        vote = math.log((weights @ toxic[nearest] + 0.1) / (weights @ ~toxic[nearest] + 0.1))
+        expected = 1 / (1 + math.exp(-model.intercept - model.slope * vote))
+        assert row.score == pytest.approx(expected, abs=1e-4)
+    assert [row[3:] for row in rows[-2:]] == [row[3:] for row in rows[-4:-2]]
+
+
+def test_the_sample_is_bounded_in_rows_and_bytes_and_keeps_the_rare_label(spark):
+    docs = documents(spark, [abusive(n) if n < 20 else prose(n) for n in range(300)])
+    labels = frame(spark, [(n, int(n < 20)) for n in range(300)], LABELS)
+
+    model = fit_toxicity(docs, labels, max_examples=50)
+    assert (len(model.doc_ids), model.voters.toxic.sum()) == (50, 20)
+    assert model.toxic_share == pytest.approx(21 / 302)
+    assert 8 < len(fit_toxicity(docs, labels, max_example_bytes=8000).doc_ids) < 13
+
+
 def test_without_examples_nothing_is_toxic(spark):
     docs = documents(spark, [abusive(1), None])
     assert fit_toxicity(docs, frame(spark, [], LABELS)).without_toxic(docs).count() == 2

@@ -2,6 +2,10 @@
 
 After Ding and Suel ("Faster top-k document retrieval using block-max indexes", 2011), with the
 posting lists cut at fixed ranges of examples so that a whole batch of queries advances at once.
+
+The short lists, of the rare terms, are read whole. The long ones hold most of all postings, and a
+query reads a block of them only if their maxima there could lift an example among its best. Inside
+a block they are stored side by side as a matrix, so reading them is one matrix product.
 """
 
 from __future__ import annotations
@@ -12,8 +16,10 @@ import numpy as np
 
 from walkshed.llm import arrays
 
-_BOUNDS_PER_STEP = 1 << 20
-_ROUNDING = 1e-12
+# A posting list is long if it holds more than this share of the examples.
+LONG_LIST = 1 / 32
+_CELLS_PER_STEP = 1 << 20
+_POSTINGS_PER_STEP = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -40,17 +46,33 @@ class Vectors:
 
 
 class BlockMaxIndex:
-    """Posting lists over ``n_terms`` terms, with the greatest weight of each term in each block."""
+    """Posting lists over ``n_terms`` terms, with the greatest weight of the long ones per block.
+
+    The bounds are tighter if similar examples follow each other.
+    """
 
-    def __init__(self, examples: Vectors, n_terms: int, block_size: int = 64) -> None:
+    def __init__(self, examples: Vectors, n_terms: int, block_size: int = 128) -> None:
         self.block_size, self.n_blocks = block_size, len(examples) // block_size + 1
-        order = np.argsort(examples.terms, kind="stable")
-        self.rows, self.weights = arrays.owners(examples.lengths)[order], examples.weights[order]
-        cells = examples.terms[order] * self.n_blocks + self.rows // block_size
-        self.offsets = arrays.offsets_of(np.bincount(cells, minlength=n_terms * self.n_blocks))
-        maxima = np.zeros(n_terms * self.n_blocks)
-        np.maximum.at(maxima, cells, self.weights)
-        self.maxima = maxima.reshape(n_terms, self.n_blocks)
+        rows, terms = arrays.owners(examples.lengths).astype(np.int32), examples.terms
+        lengths = np.bincount(terms, minlength=n_terms)
+        is_long = lengths > max(LONG_LIST * len(examples), 2)
+
+        short = np.flatnonzero(~is_long[terms])
+        short = short[np.argsort(terms[short])]
+        self.offsets = arrays.offsets_of(lengths * ~is_long)
+        self.rows, self.weights = rows[short], examples.weights[short]
+
+        self.long_lists = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
+        self.maxima = np.zeros((is_long.sum(), self.n_blocks))
+        self.blocks: list[tuple[np.ndarray, np.ndarray]] = []
+        long = np.flatnonzero(is_long[terms])
+        ends = np.searchsorted(rows[long], block_size * np.arange(1, self.n_blocks))
+        for block, at in enumerate(np.split(long, ends)):
+            lists, places = np.unique(self.long_lists[terms[at]], return_inverse=True)
+            postings = np.zeros((len(lists), block_size), self.weights.dtype)
+            postings[places, rows[at] % block_size] = examples.weights[at]
+            self.maxima[lists, block] = postings.max(axis=1)
+            self.blocks.append((lists, postings))
 
     def search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the ``k`` best examples and their products, best first.
@@ -59,38 +81,51 @@ class BlockMaxIndex:
         is filled with example -1 and product 0.
         """
         rows, products = np.full((len(queries), k), -1), np.zeros((len(queries), k))
-        asking = np.flatnonzero(queries.lengths)
-        costs = queries.lengths[asking] * (self.n_blocks + self.block_size)
-        for step in arrays.portions(costs, _BOUNDS_PER_STEP):
-            rows[asking[step]], products[asking[step]] = self._search(queries.take(asking[step]), k)
-        return rows, products
-
-    def _search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each query visits the blocks by falling bound, until none can reach its k-th best."""
-        ceilings = self.maxima[queries.terms] * queries.weights[:, None]
-        bounds = np.add.reduceat(ceilings, queries.offsets[:-1])
-        rows, products = np.full((len(queries), k), -1), np.zeros((len(queries), k))
-        active = np.arange(len(queries))
-        for next_blocks in np.argsort(-bounds, axis=1).T:
-            bound = bounds[active, next_blocks[active]]
-            active = active[(bound > 0) & (bound + _ROUNDING >= products[active, -1])]
-            if not len(active):
-                break
-            blocks = next_blocks[active]
-            in_block = blocks[:, None] * self.block_size + np.arange(self.block_size)
-            seen = np.c_[rows[active], in_block]
-            scores = np.c_[products[active], self._score_blocks(queries.take(active), blocks)]
-            best = np.lexsort((seen, -scores))[:, :k]
-            rows[active] = np.take_along_axis(seen, best, axis=1)
-            products[active] = np.take_along_axis(scores, best, axis=1)
+        step = _CELLS_PER_STEP // (self.n_blocks * self.block_size + len(self.maxima)) + 1
+        for start in range(0, len(queries), step):
+            asking = np.arange(start, min(start + step, len(queries)))
+            asker, row, product = self._contenders(queries.take(asking), k)
+            places = arrays.ranges(0, arrays.tally(asker)[1])
+            best, places = np.lexsort((row, -product, asker))[places < k], places[places < k]
+            rows[start + asker[best], places] = row[best]
+            products[start + asker[best], places] = product[best]
         return rows, products
 
-    def _score_blocks(self, queries: Vectors, blocks: np.ndarray) -> np.ndarray:
-        """Each query's products with the examples of its block."""
-        asker = arrays.owners(queries.lengths)
-        cells = queries.terms * self.n_blocks + blocks[asker]
-        counts = self.offsets[cells + 1] - self.offsets[cells]
-        postings = arrays.ranges(self.offsets[cells], counts)
-        slots = np.repeat(asker, counts) * self.block_size + self.rows[postings] % self.block_size
-        parts = np.repeat(queries.weights, counts) * self.weights[postings]
-        return np.bincount(slots, parts, len(queries) * self.block_size).reshape(len(queries), -1)
+    def _contenders(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query, example and product that is as high as that query's k-th best."""
+        scores = self._from_short_lists(queries).reshape(len(queries), self.n_blocks, -1)
+        weights = np.zeros((len(queries), len(self.maxima) + 1))
+        weights[arrays.owners(queries.lengths), self.long_lists[queries.terms]] = queries.weights
+        bounds = scores.max(axis=2) + weights[:, :-1] @ self.maxima
+
+        best, was_read = np.zeros((len(queries), k)), np.zeros(bounds.shape, bool)
+        most_promising = bounds.argmax(axis=1)[:, None] == np.arange(self.n_blocks)
+        for due in most_promising, ~most_promising:
+            for block, bound in enumerate(bounds.T):
+                active = np.flatnonzero(due[:, block] & (bound > 0) & (bound >= best[:, 0]))
+                if len(active):
+                    whole = scores[active, block] + self._from_long_lists(weights, active, block)
+                    best[active] = np.partition(np.c_[best[active], whole], -k, axis=1)[:, -k:]
+                    scores[active, block], was_read[active, block] = whole, True
+
+        floors = np.where(was_read, np.maximum(best[:, :1], np.finfo(float).tiny), np.inf)
+        cells = np.flatnonzero(scores >= floors[:, :, None])
+        return *np.divmod(cells, self.n_blocks * self.block_size), scores.ravel()[cells]
+
+    def _from_short_lists(self, queries: Vectors) -> np.ndarray:
+        """What the rare terms add to each query's product with each example."""
+        scores = np.zeros((len(queries), self.n_blocks * self.block_size))
+        starts = self.offsets[queries.terms]
+        counts = self.offsets[queries.terms + 1] - starts
+        firsts = arrays.owners(queries.lengths) * scores.shape[1]
+        for step in arrays.portions(counts, _POSTINGS_PER_STEP):
+            postings = arrays.ranges(starts[step], counts[step])
+            cells = np.repeat(firsts[step], counts[step]) + self.rows[postings]
+            parts = np.repeat(queries.weights[step].astype(float), counts[step])
+            np.add.at(scores.ravel(), cells, parts * self.weights[postings])
+        return scores
+
+    def _from_long_lists(self, weights: np.ndarray, active: np.ndarray, block: int) -> np.ndarray:
+        """What the frequent terms add to some queries' products with the examples of a block."""
+        lists, postings = self.blocks[block]
+        return weights[active].take(lists, axis=1) @ postings.astype(float)

@@ -1,15 +1,14 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-Abuse is a few words in a long text, and a cosine over all words would find neighbours in topic and
-language instead. The vectors therefore span the words and word stems that the labels single out.
-Their document frequencies are counted over the whole corpus. The examples go into a block-max
-index of bounded size, and every text is searched against it where it lies.
+A bounded sample of the labelled documents goes, with all its terms, into a block-max index. The
+terms' document frequencies are counted over the whole corpus. Every text is then searched against
+the index where it lies, and its score is the calibrated vote of its neighbours and nothing else.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,235 +16,136 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walkshed.llm import arrays, corpus
-from walkshed.llm.block_max import BlockMaxIndex, Vectors
-from walkshed.llm.corpus import Columns, annotate, as_lists, hashes_of, pieces
+from walkshed.llm.corpus import Columns, annotate, as_lists
+from walkshed.llm.neighbour_vote import Voters, calibration
+from walkshed.llm.tf_idf import TermCounts, inverse_frequencies
 from walkshed.llm.words import ALPHANUMERIC, Words
-from walkshed.operators.frames import top_per_key
+from walkshed.operators.frames import top_per_key, union_all
 from walkshed.sources.scratch import materialize, scratch_scope
 
-# A word that is longer than one of these numbers of bytes also counts as its stem of that length.
-STEM_BYTES = (4, 6)
-MAX_TERMS = 2048
-# A term is used if half of its examples are toxic, and the likelihood-ratio statistic of that share
-# against the overall one reaches this value (about p = 0.0001).
-MIN_EVIDENCE = 15.0
-_COPY_SKETCHES = 3
-_SCORES = "score double, evidence array<struct<doc_id:long,toxic:boolean,cosine:double>>"
+_COPY_SKETCHES, _COPY_WORDS = 3, 4
+# No text is called toxic without a witness, however many of the labels are.
+_MOST_WITHOUT_EVIDENCE = 0.49
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The vocabulary, the indexed examples, and the weights that turn votes into a probability."""
+    """The examples' terms, ids and index, and the line that turns their vote into log-odds."""
 
     vocabulary: np.ndarray
-    idf: np.ndarray
-    index: BlockMaxIndex
-    doc_ids: np.ndarray
-    toxic: np.ndarray
+    doc_ids: pa.Array
+    id_type: str
+    voters: Voters
     neighbours: int
-    calibration: np.ndarray | None = None
+    intercept: float
+    slope: float
+    toxic_share: float
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of being toxic, and the voting examples as ``evidence``.
 
-        Only the text is read. A text with no term of the vocabulary, such as a null or empty one,
-        has no evidence, and scores the share of toxic examples among those like it. Repeated rows
-        score alike, and equally near examples are taken in the order of the index. Long texts are
-        read whole, an empty table stays empty, and columns named like an output are replaced.
+        Only the text is read. A text that shares no term with any example, such as a null or empty
+        one, has no evidence; it scores the share of toxic labels, but less than one half. Repeated
+        rows score alike, and equally near examples are taken in the order of the index, clean ones
+        first. Long texts are read whole, an empty table stays empty, and columns named like an
+        output are replaced.
         """
-        return annotate(corpus.on_all_cores(docs), self._judge, _SCORES)
+        voter = f"struct<doc_id:{self.id_type},toxic:boolean,cosine:double>"
+        columns = f"score double, evidence array<{voter}>"
+        return annotate(corpus.on_all_cores(docs), self._judge, columns)
 
     def without_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below the threshold, with their columns unchanged."""
         scored = self.score(docs.select(F.struct("*").alias("row"), "text"))
         return scored.where(F.col("score") < threshold).select("row.*")
 
-    def signals(self, counts: Vectors, n_words: np.ndarray, rows, cosines) -> np.ndarray:
-        """Per text: a constant, whether anyone votes, the vote's log-odds and term density."""
-        weights = cosines / (1.5 - cosines)
-        for_toxic = (weights * np.append(self.toxic, False)[rows]).sum(axis=1)
-        vote = np.log((for_toxic + 0.25) / (weights.sum(axis=1) - for_toxic + 0.25))
-        density = np.log1p(100 * arrays.sums(counts.weights, counts.offsets) / (n_words + 50))
-        return np.c_[np.ones(len(counts)), rows[:, 0] >= 0, vote, density]
-
     def _judge(self, texts: pa.Array) -> Columns:
-        counts, n_words = _term_counts(texts, self.vocabulary)
-        rows, cosines = self.index.search(_unit_vectors(counts, self.idf), self.neighbours)
-        scores = arrays.logistic(self.signals(counts, n_words, rows, cosines) @ self.calibration)
-        voters = rows[rows >= 0]
+        counts = TermCounts.of(texts).numbered_by(self.vocabulary)
+        examples, cosines = self.voters.nearest(counts, self.neighbours)
+        scores = arrays.logistic(self.intercept + self.slope * self.voters.vote(examples, cosines))
+        voted = examples >= 0
+        scores[~voted[:, 0]] = min(self.toxic_share, _MOST_WITHOUT_EVIDENCE)
+        voters = examples[voted]
         evidence = pa.StructArray.from_arrays(
-            [self.doc_ids[voters], self.toxic[voters], cosines[rows >= 0]],
+            [self.doc_ids.take(voters), self.voters.toxic[voters], cosines[voted]],
             ["doc_id", "toxic", "cosine"],
         )
-        return scores, as_lists(evidence, (rows >= 0).sum(axis=1))
+        return scores, as_lists(evidence, voted.sum(axis=1))
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, neighbours: int = 15
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 3000,
+    max_example_bytes: int = 16 << 20,
+    neighbours: int = 15,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` as 0 or 1) of some of the documents.
 
-    At most ``max_examples`` labelled documents are used, drawn by a hash of their id; with
-    ``MAX_TERMS`` this bounds the model. Near copies count as one example, or all their words would
-    look telling. Labels with a null are ignored, and of repeated labels a toxic one wins. Without
-    any example, every text scores a little below one half.
+    The examples are whole labelled documents, drawn by a hash of their id: at most ``max_examples``
+    with ``max_example_bytes`` of text in all, which bounds the model. If not all fit, both labels
+    get equal room, and the scores are corrected for that. Near copies count as one example, or all
+    their words would look telling. Labels with a null are ignored, of repeated labels a toxic one
+    wins, and of documents that share an id the least text is taken. Without any example, every text
+    scores below one half.
     """
+    if neighbours < 1:
+        raise ValueError("At least one neighbour must vote.")
     with corpus.freeing_shuffles(docs.sparkSession), scratch_scope():
-        examples = _examples(docs, labels, max_examples)
-        vocabulary = _telling_terms(examples)
-        idf = _inverse_frequencies(docs, vocabulary)
-
-        def count(texts: pa.Array) -> Columns:
-            found, n_words = _term_counts(texts, vocabulary)
-            return as_lists(found.terms, found.lengths), as_lists(
-                found.weights, found.lengths
-            ), n_words
-
-        counted = annotate(examples, count, "terms array<int>, counts array<int>, n_words long")
-        # Examples with the same leading terms share blocks, which tightens the blocks' bounds.
-        table = counted.drop("text").orderBy("terms", "digest").limit(max_examples).toArrow()
-
-    terms, weights = (table[name].combine_chunks() for name in ("terms", "counts"))
-    offsets = arrays.offsets_of(terms.value_lengths().to_numpy())
-    counts = Vectors(terms.flatten().to_numpy().astype(int), weights.flatten().to_numpy(), offsets)
-    vectors, toxic = _unit_vectors(counts, idf), table["toxic"].to_numpy()
-    indexed = np.flatnonzero(counts.lengths)
-    index = BlockMaxIndex(vectors.take(indexed), len(vocabulary))
-    doc_ids = table["doc_id"].to_numpy()[indexed]
-    model = ToxicityModel(vocabulary, idf, index, doc_ids, toxic[indexed], neighbours)
-
-    # Each example is judged by the others, as a new text would be.
-    rows, cosines = index.search(vectors, neighbours + 1)
-    is_self = np.append(indexed, -1)[rows] == np.arange(len(rows))[:, None]
-    others = np.argsort(is_self, axis=1, kind="stable")[:, :neighbours]
-    rows, cosines = (np.take_along_axis(found, others, axis=1) for found in (rows, cosines))
-    signals = model.signals(counts, table["n_words"].to_numpy(), rows, cosines)
-    return replace(model, calibration=_logistic_fit(signals, toxic))
-
-
-def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    drawn = (
-        labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.expr("max(int(toxic)) = 1 AS toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
-    )
-    sketches = [f"sketch_{seed}" for seed in range(_COPY_SKETCHES)]
-    texts = corpus.on_all_cores(docs.select("doc_id", "text")).join(F.broadcast(drawn), "doc_id")
-    texts = annotate(texts, _least_shingles, ", ".join(f"{name} long" for name in sketches))
-    named = {"digest": corpus.text_digest(), "row": F.monotonically_increasing_id()}
-    texts = materialize(texts.withColumns(named))
-    kept = texts.drop("text")
-    for sketch in sketches:
-        kept = top_per_key(kept, ["toxic", sketch], ["digest", "doc_id"], 1, "place")
-    kept = kept.orderBy("digest").limit(limit).select("row")
-    examples = texts.join(F.broadcast(kept), "row", "left_semi")
-    return corpus.on_all_cores(materialize(examples.select("doc_id", "toxic", "digest", "text")))
-
-
-def _least_shingles(texts: pa.Array) -> Columns:
-    """Min-hashes of each text's shingles. Near copies are likely to agree in one of them."""
-    words = Words(texts, ALPHANUMERIC)
-    shingles, owners = words.shingles(4), words.texts()
-    least = np.full((_COPY_SKETCHES, len(texts)), np.iinfo(np.uint64).max, np.uint64)
-    for seed, sketch in enumerate(least):
-        np.minimum.at(sketch, owners, arrays.scramble(shingles, seed))
-    return list(least)
-
-
-def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The hashes of the words and then of each length of stem, with the numbers of their texts."""
-    owners = words.texts()
-    yield words.hashes, owners
-    for length in STEM_BYTES:
-        longer = np.flatnonzero(words.ends - words.starts > length)
-        starts = words.starts[longer]
-        yield ~words.hash_spans(starts, starts + length), owners[longer]
-
-
-def _telling_terms(examples: DataFrame) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in pieces(batches, 2 * corpus.BATCH_BYTES):
-            toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-            for hashes, owners in _terms(Words(batch["text"], ALPHANUMERIC)):
-                coded = pa.array(hashes.view(np.int64)).dictionary_encode()
-                pairs = arrays.distinct(owners << 32 | coded.indices.to_numpy())
-                terms, size = pairs & 0xFFFFFFFF, len(coded.dictionary)
-                in_toxic = np.bincount(terms[toxic[pairs >> 32]], minlength=size)
-                yield coded.dictionary, np.bincount(terms, minlength=size), in_toxic
-
-    overall = examples.selectExpr("(count_if(toxic) + 1) / (count(*) + 2)").first()[0]
-    evidence = f"""2 * n * (share * ln(share / {overall})
-        + coalesce((1 - share) * ln((1 - share) / (1 - {overall})), 0))"""
-    chosen = (
-        corpus.map_batches(examples.select("text", "toxic"), count, "term long, n long, toxic long")
-        .groupBy("term")
-        .agg(F.expr("sum(n) AS n"), F.expr("sum(toxic) / sum(n) AS share"))
-        .withColumn("evidence", F.expr(evidence))
-        .where(f"share >= 0.5 AND share > {overall} AND evidence >= {MIN_EVIDENCE}")
-        .orderBy(F.desc("evidence"), "term")
-        .limit(MAX_TERMS)
+        labels = materialize(
+            labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+            .groupBy("doc_id")
+            .agg(F.expr("max(int(toxic)) = 1 AS toxic"))
+        )
+        n_toxic, n_clean = labels.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+        toxic_room = min(n_toxic, max(max_examples // 2, max_examples - n_clean))
+        room = {True: toxic_room, False: max_examples - toxic_room}
+        drawn = _drawn(docs, labels, room, max_example_bytes)
+        examples = _without_near_copies(drawn.toArrow().sort_by("doc_id"))
+        terms, toxic = TermCounts.of(examples["text"]), examples["toxic"].to_numpy()
+        idf = inverse_frequencies(docs, terms.hashes)
+
+    intercept, slope = calibration(terms.counts, toxic, idf, neighbours)
+    odds, drawn_odds = (n_toxic + 1) / (n_clean + 1), (toxic.sum() + 1) / ((~toxic).sum() + 1)
+    return ToxicityModel(
+        terms.hashes,
+        examples["doc_id"].combine_chunks(),
+        drawn.schema["doc_id"].dataType.simpleString(),
+        Voters.of(terms.counts, toxic, idf),
+        neighbours,
+        intercept + math.log(odds / drawn_odds),
+        slope,
+        odds / (1 + odds),
     )
-    return np.sort(hashes_of(chosen.toArrow()["term"]))
-
-
-def _term_counts(texts: pa.Array, vocabulary: np.ndarray) -> tuple[Vectors, np.ndarray]:
-    """How often each text holds each term of the vocabulary, and its number of words."""
-    words, pairs = Words(texts, ALPHANUMERIC), []
-    occupied = np.zeros(1 << 16, bool)
-    occupied[arrays.spread_over(vocabulary, len(occupied))] = True
-    for hashes, owners in _terms(words):
-        likely = np.flatnonzero(occupied[arrays.spread_over(hashes, len(occupied))])
-        terms = arrays.looked_up(vocabulary, np.arange(len(vocabulary)), hashes[likely], -1)
-        pairs.append((owners[likely] << 32 | terms)[terms >= 0])
-    pairs, counts = arrays.tally(np.concatenate(pairs))
-    offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-    return Vectors(pairs & 0xFFFFFFFF, counts, offsets), words.counts
-
-
-def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """The smoothed IDF of each term. The documents themselves are counted as one further term."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals = np.zeros(len(vocabulary) + 1, np.int64)
-        for batch in pieces(batches):
-            np.add.at(totals, _term_counts(batch["text"], vocabulary)[0].terms, 1)
-            totals[-1] += batch.num_rows
-        yield np.arange(len(totals)), totals
-
-    counted = corpus.map_batches(
-        corpus.on_all_cores(docs.select("text")), count, "term int, n long"
+
+
+def _drawn(docs: DataFrame, labels: DataFrame, room: dict[bool, int], budget: int) -> DataFrame:
+    """For each label as many documents as it has room for, less those that overrun the bytes."""
+    chosen = union_all(
+        labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+        for label, count in room.items()
     )
-    totals = np.zeros(len(vocabulary) + 1)
-    for term, total in counted.groupBy("term").sum("n").collect():
-        totals[term] = total
-    return 1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))
-
-
-def _unit_vectors(counts: Vectors, idf: np.ndarray) -> Vectors:
-    weights = (1 + np.log(counts.weights)) * idf[counts.terms]
-    norms = np.sqrt(arrays.sums(weights**2, counts.offsets))
-    return replace(counts, weights=weights / np.repeat(norms, counts.lengths))
-
-
-def _logistic_fit(signals: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression by damped Newton steps, under a prior that the plain vote is right."""
-    prior = np.array([-0.5, 0.0, 1.0, 0.0])
-
-    def loss(weights: np.ndarray) -> float:
-        log_odds = signals @ weights
-        penalty = ((weights - prior) ** 2).sum() / 2
-        return np.logaddexp(0, log_odds).sum() - log_odds @ toxic + penalty
-
-    weights = prior
-    while True:
-        chances = arrays.logistic(signals @ weights)
-        slope = signals.T @ (chances - toxic) + weights - prior
-        curvature = (signals.T * chances * (1 - chances)) @ signals + np.eye(len(prior))
-        step, before = np.linalg.solve(curvature, slope), loss(weights)
-        while loss(weights - step) > before:
-            step /= 2
-        weights = weights - step
-        if before - loss(weights) < 1e-9:
-            return weights
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = materialize(top_per_key(texts, ["doc_id"], ["text"], 1, "place").drop("place"))
+    sizes = texts.select(F.xxhash64("doc_id"), "doc_id", F.octet_length("text")).collect()
+    left_out = []
+    for _, doc_id, size in sorted(sizes):
+        if (size or 0) > budget:
+            left_out.append(doc_id)
+        else:
+            budget -= size or 0
+    return texts.where(~F.col("doc_id").isin(left_out))
+
+
+def _without_near_copies(examples: pa.Table) -> pa.Table:
+    """Of the examples of one label that agree in a min-hash of their shingles, keep the first."""
+    words, kept = Words(examples["text"], ALPHANUMERIC), np.arange(len(examples))
+    # A text's last few words are no shingle, unless they are all that it has.
+    whole = words.remaining() >= np.repeat(np.minimum(words.counts, _COPY_WORDS), words.counts)
+    shingles, owners = words.shingles(_COPY_WORDS)[whole], words.texts()[whole]
+    for seed in range(_COPY_SKETCHES):
+        least = np.full(len(examples), np.iinfo(np.uint64).max, np.uint64)
+        np.minimum.at(least, owners, arrays.scramble(shingles, seed))
+        sketches = least ^ examples["toxic"].to_numpy()
+        kept = np.intersect1d(kept, np.unique(sketches, return_index=True)[1])
+    return examples.take(kept)
