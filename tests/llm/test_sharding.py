@@ -1,7 +1,11 @@
 """Even shards that cut few links."""
 
+import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
+
+import pytest
 
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
@@ -36,10 +40,37 @@ def test_copies_gather_unless_they_overflow_a_shard(spark):
     assert [row.size for row in rows] == [len((text or "").encode()) + 1 for text in texts]
     assert_even(rows, 8, leeway=300)
     split = brute_force.split_groups((text or "", row.shard) for text, row in zip(texts, rows))
-    assert hot in split and len(split) <= 6 and rows[0].digest == "mine"
+    assert split == [hot] and rows[0].digest == "mine"
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
 
 
+@pytest.mark.parametrize("groups, copies, singles", [(16, 100, 400), (2000, 2, 20)])
+def test_no_group_that_fits_is_split_whatever_the_order(spark, groups, copies, singles):
+    texts = [prose(n, 30) for n in range(groups)] * copies
+    texts += [prose(f"single {n}", 30) for n in range(singles)]
+    docs = documents(spark, texts)
+    rows, again = (in_order(balanced_shards(d, keep=["row"])) for d in (docs, docs.repartition(5)))
+
+    assert_even(rows, 8, leeway=500)
+    assert brute_force.split_groups((text, row.shard) for text, row in zip(texts, rows)) == []
+    assert rows == again
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_full_shards_swap_their_way_to_the_least_cut(spark, seed):
+    draw = random.Random(seed)
+    pairs = combinations(range(12), 2)
+    links = [(a, b) for a, b in pairs if draw.random() < (0.85 if a % 2 == b % 2 else 0.08)]
+    docs = documents(spark, [f"{seed}{n:02d}" for n in range(12)])
+    rows = in_order(balanced_shards(docs, 2, frame(spark, links, "a long, b long"), keep=["row"]))
+
+    def cut(half):
+        return sum((a in half) != (b in half) for a, b in links)
+
+    assert_even(rows, 2, leeway=0)
+    assert cut([row.row for row in rows if row.shard]) == min(map(cut, combinations(range(12), 6)))
+
+
 def test_links_are_cut_far_less_than_by_chance(spark):
     links = [(a, b) for a in range(400) for b in range(a // 8 * 8, a)]
     links += [(None, 1), (2, 999), (3, 3)]

@@ -1,9 +1,9 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
-After Ugander and Backstrom ("Balanced label propagation for partitioning massive graphs", 2013).
-Linked documents start in pseudo-random shards. In each pass a join tells them where their
-neighbours are, and those that gain most move there as far as the shard's quota allows. Documents
-without links cut no edge wherever they go, so they are dealt last and even out the sizes.
+Documents start in pseudo-random shards. Equal texts are linked with each other, and move as one
+weighted node to the shard where most of them are, as far as its quota allows. Further links then
+pull these nodes towards each other. Small documents without any link cut no edge wherever they go,
+so they are dealt last and even out the sizes.
 
 Everything here is DataFrame operations; no Python runs on the executors.
 """
@@ -17,15 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walkshed.llm.corpus import freeing_shuffles, text_digest
-from walkshed.operators.frames import attach, broadcast_if_small, union_all
+from walkshed.llm.label_propagation import Propagation
+from walkshed.operators.frames import attach, union_all
 from walkshed.operators.ordered import running_total, with_rank
 from walkshed.sources.scratch import condensed, materialize
 
-_ROW_BYTES = 256
-# Those who would move to a shard queue up in so many classes of gain, each with so many places.
-_GAIN_CLASSES, _PLACES = 8, 128
-# Neighbours moving at once could swap for ever, so copies and two halves of the rest take turns.
-_TURNS = 3
+# Shares of a shard: from which a lone document must book its room early, and how much the pieces of
+# a group that overflows a shard are meant to fill.
+_HEAVY, _PIECE = 1 / 64, 0.9
 
 
 def balanced_shards(
@@ -33,139 +32,107 @@ def balanced_shards(
     shards: int = 8,
     links: DataFrame | None = None,
     keep: Sequence[str] = ("doc_id",),
-    passes: int = 9,
 ) -> DataFrame:
     """A manifest with one row per document: the columns to ``keep``, ``size``, ``shard``, ``slot``.
 
     The size is the text's bytes in UTF-8 plus one; a null text counts as empty. Slots number a
-    shard's rows from 0. The shards' total sizes differ by a few documents at most. Equal texts are
-    linked, and ``links`` may add pairs ``a``, ``b`` of ``doc_id``; pairs with a null or unknown id
-    are ignored. A group that does not fit into a shard is split. Repeated rows each get a slot, and
-    a kept column with an output's name is replaced. More ``passes`` may cut fewer links; the sizes
-    are even after any number. A long text is never split, and an empty table gives an empty
-    manifest.
+    shard's rows from 0. The shards' total sizes differ by a few documents at most. Equal texts stay
+    together unless no shard has room for them, and ``links`` may add pairs ``a``, ``b`` of
+    ``doc_id``; pairs with a null or unknown id are ignored. Ties between shards are broken by a
+    hash of the text, so the same rows get the same shards in any order. Repeated rows each get a
+    slot, and a kept column with an output's name is replaced. A long text is never split, and an
+    empty table gives an empty manifest.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     keep = [name for name in keep if name.lower() not in ("size", "shard", "slot")]
-    nodes = docs.select(
+    rows = docs.select(
         F.struct(F.lit(0).alias("size"), *keep).alias("kept"),
         "doc_id",
         text_digest().alias("digest"),
         F.expr("coalesce(octet_length(text), 0) + 1L AS size"),
-    ).selectExpr("*", "xxhash64(doc_id, digest) AS draw", "monotonically_increasing_id() AS node")
+    ).selectExpr("*", "xxhash64(doc_id, digest) AS draw")
     with freeing_shuffles(docs.sparkSession):
-        placed = condensed(lambda: _place(materialize(nodes), links, shards, passes))
+        placed = condensed(lambda: _place(materialize(rows), links, shards))
     return placed.select(
         *(F.col("kept")[name].alias(name) for name in keep), "size", "shard", "slot"
     )
 
 
-def _place(nodes: DataFrame, links: DataFrame | None, shards: int, passes: int) -> DataFrame:
-    capacity = (nodes.agg(F.sum("size")).first()[0] or 0) / shards
-    edges = materialize(_edges(nodes, links))
-    linked = edges.groupBy(F.col("a").alias("node")).agg(F.max("is_copy").alias("is_copy"))
-    state = nodes.join(linked, "node").withColumn("shard", F.expr(f"int(pmod(draw, {shards}))"))
-    state = materialize(state.select("node", "size", "draw", "is_copy", "shard"))
-    state_bytes = state.count() * _ROW_BYTES
-
-    idle = 0
-    for number in range(passes):
-        state = materialize(_with_wishes(state, edges, state_bytes, number))
-        if state.where("target != shard").isEmpty():
-            break
-        last_places = _admissions(state, shards, capacity)
-        admitted = F.col("place") <= F.lit(last_places)[F.col("target")]
-        state = state.withColumn(
-            "shard", F.when(admitted, F.col("target")).otherwise(F.col("shard"))
-        )
-        idle = 0 if max(last_places) >= 0 else idle + 1
-        if idle == _TURNS:
-            break
+def _place(docs: DataFrame, links: DataFrame | None, shards: int) -> DataFrame:
+    capacity = (docs.agg(F.sum("size")).first()[0] or 1) / shards
+    docs = materialize(_with_nodes(docs, capacity))
+    edges = None if links is None else materialize(_edges(docs, links))
+    propagation = Propagation(shards, capacity, edges)
+
+    nodes = _nodes(docs, shards).withColumn("travels", F.expr(f"weight > {_HEAVY * capacity!r}D"))
+    if edges is not None:
+        linked = edges.selectExpr("node", "true AS is_linked").distinct()
+        nodes = nodes.join(linked, "node", "left")
+        nodes = nodes.withColumn("travels", F.expr("travels OR is_linked")).drop("is_linked")
+    nodes = propagation.gather(nodes.where("members > 1 OR travels").drop("travels"))
+    if edges is not None:
+        nodes = propagation.refine(nodes)
 
-    settled = broadcast_if_small(state.select("node", "shard"), state_bytes)
-    placed = _evened_out(nodes.drop("doc_id").join(settled, "node", "left"), shards, capacity)
-    ranked = with_rank(placed, ["shard"], ["digest", "draw", "node"], "slot")
+    settled = attach(docs.drop("doc_id"), nodes.select("node", "shard"), ["node"])
+    ranked = with_rank(_evened_out(settled, shards), ["shard"], ["digest", "draw", "row"], "slot")
     return ranked.selectExpr("kept", "size", "shard", "slot - 1 AS slot")
 
 
-def _edges(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
-    """Both directions of every edge. Equal texts are a star around one of them, not all pairs."""
-    hubs = nodes.groupBy("digest").agg(F.expr("min(struct(draw, node)).node AS b"))
-    pairs = attach(nodes, hubs, ["digest"]).selectExpr("node AS a", "b", "true AS is_copy")
-    if links is not None:
-        named = nodes.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("node"))
-        links = links.selectExpr("a AS id_a", "b AS id_b")
-        for side in "ab":
-            links = attach(links, named.toDF(f"id_{side}", side), [f"id_{side}"], "inner")
-        pairs = pairs.union(links.selectExpr("least(a, b)", "greatest(a, b)", "false").distinct())
-    return pairs.where("a != b").selectExpr(
-        "stack(2, a, b, is_copy, b, a, false) AS (a, b, is_copy)"
+def _with_nodes(docs: DataFrame, capacity: float) -> DataFrame:
+    """Number each ``row`` and its ``node``: its group of equal texts, or a piece of a huge one."""
+    huge = docs.groupBy("digest").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > capacity)
+    piece = f"pmod(xxhash64(draw), ceil(bytes / {_PIECE * capacity!r}D))"
+    return attach(docs, huge, ["digest"]).selectExpr(
+        *docs.columns, f"xxhash64(digest, {piece}) AS node", "monotonically_increasing_id() AS row"
     )
 
 
-def _with_wishes(state: DataFrame, edges: DataFrame, state_bytes: int, number: int) -> DataFrame:
-    """Add the ``target`` with most neighbours and, on the node's turn, its ``place`` in line."""
-    neighbours = broadcast_if_small(state.selectExpr("node AS b", "shard AS there"), state_bytes)
-    pulls = (
-        edges.join(neighbours, "b")
-        .groupBy(F.col("a").alias("node"), "there")
-        .count()
-        .groupBy("node")
-        .agg(F.expr("map_from_entries(collect_list(struct(there, count))) AS pulls"))
-    )
-    best = f"""array_max(transform(map_entries(pulls), pull -> struct(
-        pull.value, pull.key = shard, xxhash64(draw, pull.key, {number}),
-        pull.key AS shard))).shard"""
-    cycle, turn = divmod(number, _TURNS)
-    on_turn = f"IF(is_copy, 0, 1 + pmod(xxhash64(draw, {cycle}), {_TURNS - 1})) = {turn}"
-    gain = "pulls[target] - coalesce(pulls[shard], 0)"
-    place = f"""greatest({_GAIN_CLASSES - 1} - floor(log2({gain})), 0) * {_PLACES}
-        + pmod(xxhash64({number}, draw), {_PLACES})"""
+def _nodes(docs: DataFrame, shards: int) -> DataFrame:
+    """Each node with its weight, and the ``pulls`` of the shards in which its members start."""
     return (
-        state.join(pulls, "node")
-        .withColumn("target", F.expr(best))
-        .withColumn("place", F.expr(f"IF(target != shard AND {on_turn}, {place}, NULL)"))
-        .drop("pulls")
+        docs.groupBy("node", F.expr(f"int(pmod(draw, {shards})) AS start"))
+        .agg(F.sum("size").alias("weight"), F.count("*").alias("members"))
+        .groupBy("node")
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.sum("members").alias("members"),
+            F.expr("map_from_entries(collect_list(struct(start, members))) AS pulls"),
+        )
+        .withColumn("shard", F.lit(None).cast("int"))
     )
 
 
-def _admissions(state: DataFrame, shards: int, capacity: float) -> list[int]:
-    """For each shard, the last place in line that its quota admits; -1 if none.
-
-    The quota is the capacity less the documents that are not about to leave.
-    """
-    claims = state.groupBy(
-        F.expr("IF(place IS NULL, shard, target)"), F.expr("coalesce(place, -1)")
+def _edges(docs: DataFrame, links: DataFrame) -> DataFrame:
+    """Both directions of the edges between nodes, each as strong as the links it stands for."""
+    named = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("node"))
+    pairs = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    for side in "ab":
+        pairs = attach(pairs, named.toDF(side, f"node_{side}"), [side], "inner")
+    return (
+        pairs.where("node_a != node_b")
+        .selectExpr("stack(2, node_a, node_b, node_b, node_a) AS (node, neighbour)")
+        .groupBy("node", "neighbour")
+        .agg(F.count("*").alias("strength"))
     )
-    loads, last_places = [0] * shards, [-1] * shards
-    for shard, place, size in sorted(claims.sum("size").collect()):
-        loads[shard] += size
-        if loads[shard] <= capacity:
-            last_places[shard] = place
-    return last_places
 
 
-def _evened_out(nodes: DataFrame, shards: int, capacity: float) -> DataFrame:
-    """Take out what exceeds a shard's capacity, and deal it and the unplaced rows to the lightest.
+def _evened_out(docs: DataFrame, shards: int) -> DataFrame:
+    """Deal the rows that have no shard yet to the lightest ones.
 
     Rows are dealt by classes of size, the largest first, so that the last errors are the smallest.
     """
-    order, columns = ["digest", "draw", "node"], nodes.columns
-    linked = running_total(nodes.where("shard IS NOT NULL"), ["shard"], order, "size")
-    fitting = F.expr(f"IF(running_total <= {capacity}, shard, NULL)")
-    nodes = materialize(
-        linked.withColumn("shard", fitting).select(columns).union(nodes.where("shard IS NULL"))
-    ).withColumn("magnitude", F.expr("floor(log(4, size))"))
+    order, columns = ["digest", "draw", "row"], docs.columns
+    docs = materialize(docs).withColumn("magnitude", F.expr("floor(log(4, size))"))
     loads, amounts = [0] * shards, {}
-    for shard, magnitude, size in nodes.groupBy("shard", "magnitude").sum("size").collect():
+    for shard, magnitude, size in docs.groupBy("shard", "magnitude").sum("size").collect():
         if shard is None:
             amounts[magnitude] = size
         else:
             loads[shard] += size
 
-    loose = materialize(running_total(nodes.where("shard IS NULL"), ["magnitude"], order, "size"))
-    dealt = [nodes.where("shard IS NOT NULL")]
+    loose = materialize(running_total(docs.where("shard IS NULL"), ["magnitude"], order, "size"))
+    dealt = [docs.where("shard IS NOT NULL")]
     for magnitude, amount in sorted(amounts.items(), reverse=True):
         rows = loose.where(F.col("magnitude") == magnitude)
         dealt.append(rows.withColumn("shard", _shard_by_share(_shares(loads, amount))))
