@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
 from tests.support import frame
@@ -45,6 +47,17 @@ def test_few_words_and_a_filter_that_lets_everything_pass(spark, as_if_large, mo
     assert_defined_result(spark, texts, items, 5)
 
 
+def test_a_preamble_that_all_items_share_is_resolved_once(spark):
+    # Joined item by item, the hits would make 192 million rows.
+    preamble = " ".join(f"p{n}" for n in range(21))
+    items = frame(spark, [(n, f"{preamble} question{n}") for n in range(2000)], ITEMS)
+    texts = [f"text{n} {preamble} question{n if n < 5 else 'less'}" for n in range(8000)]
+
+    found = find_contamination(documents(spark, texts), items)
+    kinds = found.groupBy(F.size("hit_words"), F.size("items")).count()
+    assert sorted(kinds.collect()) == [(21, 2000, 7995), (22, 2000, 5)]
+
+
 def test_filtering_keeps_the_clean_rows_as_they_are(spark):
     docs = with_clashing_columns(documents(spark, ["a b", "b c", None]), "n_words")
     for items, kept in ([(1, "A")], [1, 2]), ([], [0, 1, 2]):

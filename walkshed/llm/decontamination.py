@@ -6,7 +6,9 @@ rarest shingle. Documents join windows on that shingle. A candidate must leave r
 before and after the shingle, and is then compared with it word for word.
 
 The benchmark may be of any size. Only a Bloom filter of its shingles is broadcast; it keeps the
-document shingles that cannot join out of the shuffle.
+document shingles that cannot join out of the shuffle. Many items may share a window, such as a
+preamble. Hits therefore name only the set of items that hold their window, and the items are listed
+once for each combination of such sets, however many texts have it.
 """
 
 from __future__ import annotations
@@ -17,13 +19,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walkshed.llm import arrays, bloom, corpus
 from walkshed.llm.corpus import Columns, annotate, as_lists, hashes_of, pieces
 from walkshed.llm.words import ALPHANUMERIC, Words
-from walkshed.operators.frames import attach
+from walkshed.operators.frames import attach, broadcast_if_small
 from walkshed.sources.scratch import condensed, materialize
 
 SHINGLE_WORDS = 3
@@ -44,34 +46,52 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     Null and wordless texts neither hit nor are hit. Repeated items count once, and an item with a
     null id hits words without being listed. Document ids are not read.
     """
-    with corpus.freeing_shuffles(docs.sparkSession):
-        findings = condensed(lambda: _findings(docs.select("text"), benchmark, window))
-    return corpus.attach_by_text(docs, findings)
+    windows = materialize(_item_windows(benchmark, window))
+    findings = _stored_findings(docs, windows, window)
+    lists = materialize(_item_lists(findings, windows))
+    size = lists.selectExpr("sum(64L + 16 * size(items) + length(string(items)))").first()[0] or 0
+
+    key, listed = corpus.unused_name(docs, "_sets"), corpus.unused_name(docs, "_items")
+    per_text = findings.select("digest", "n_words", "hit_words", _name_of("sets").alias(key))
+    return (
+        corpus.attach_by_text(docs, per_text)
+        .join(broadcast_if_small(lists.toDF(key, listed), size), key, "left")
+        .withColumn("items", F.coalesce(listed, F.array()))
+        .drop(key, listed)
+    )
 
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows in which ``find_contamination`` hits no word, with their columns unchanged."""
-    whole = docs.select(F.struct("*").alias("row"), "text")
-    return find_contamination(whole, benchmark, window).where("size(hit_words) = 0").select("row.*")
+    findings = _stored_findings(docs, materialize(_item_windows(benchmark, window)), window)
+    key = corpus.unused_name(docs, "_digest")
+    hit = findings.where("size(hit_words) > 0").select(F.col("digest").alias(key))
+    hit = broadcast_if_small(hit, 64 * hit.count())
+    return docs.join(hit, corpus.text_digest() == F.col(key), "left_anti")
+
+
+def _stored_findings(docs: DataFrame, windows: DataFrame, window: int) -> DataFrame:
+    with corpus.freeing_shuffles(docs.sparkSession):
+        return condensed(lambda: _findings(docs.select("text"), windows, window))
 
 
-def _findings(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+def _findings(texts: DataFrame, windows: DataFrame, window: int) -> DataFrame:
+    """Per distinct text: its words, those that are hit, and the ``sets`` of items that hit it."""
     texts = corpus.on_all_cores(texts)
-    windows = materialize(_item_windows(benchmark, window))
     passages = annotate(
-        windows.select("passage").distinct(), _tokens, "length int, tokens array<long>", ["passage"]
+        windows.drop("items"), _tokens, "length int, tokens array<long>", ["passage"]
     )
     shingles = materialize(
-        passages.selectExpr("passage", "length", "posexplode(tokens) AS (skip, token)")
+        passages.selectExpr("passage", "item_set", "length", "posexplode(tokens) AS (skip, token)")
     )
     widths = shingles.selectExpr(f"collect_set(least(length, {SHINGLE_WORDS}))").first()[0]
 
     rarest = F.expr("min(struct(coalesce(count, 0), skip, token)) AS rarest")
     prefixes = materialize(
         attach(shingles, _occurrences(texts, _filter_of(shingles), widths), ["token"])
-        .groupBy("passage", "length")
+        .groupBy("passage", "item_set", "length")
         .agg(rarest)
-        .select("passage", "length", "rarest.skip", "rarest.token")
+        .select("passage", "item_set", "length", "rarest.skip", "rarest.token")
     )
     wanted = _filter_of(prefixes)
     probed = annotate(texts, lambda batch: _probes(batch, wanted.value, widths, window), _PROBES)
@@ -83,22 +103,39 @@ def _findings(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         probed.selectExpr("digest", "n_words", "inline(probes)")
         .join(prefixes, "token")
         .where(f"IF(at >= skip AND at - skip + length <= n_words, {there} = passage, false)")
-        .join(windows, "passage")
         .groupBy("digest")
         .agg(
             F.expr("flatten(collect_set(sequence(at - skip, at - skip + length - 1))) AS words"),
-            F.expr("collect_set(item_id) AS items"),
+            F.expr("collect_set(item_set) AS sets"),
         )
     )
     return probed.join(hits, "digest", "left").selectExpr(
         "digest",
         "n_words",
         "sort_array(array_distinct(coalesce(words, array()))) AS hit_words",
-        "sort_array(coalesce(items, array())) AS items",
+        "sort_array(sets) AS sets",
     )
 
 
+def _item_lists(findings: DataFrame, windows: DataFrame) -> DataFrame:
+    """The name of each combination of item sets that occurs, and its sorted ``items``."""
+    combinations = findings.select("sets").where("sets IS NOT NULL").distinct()
+    named = combinations.withColumn("name", _name_of("sets"))
+    members = named.selectExpr("name", "explode(sets) AS item_set")
+    item_sets = windows.select("item_set", "items").dropDuplicates(["item_set"])
+    return (
+        attach(members, item_sets, ["item_set"], "inner")
+        .groupBy("name")
+        .agg(F.expr("sort_array(array_distinct(flatten(collect_list(items)))) AS items"))
+    )
+
+
+def _name_of(sorted_list: str) -> Column:
+    return corpus.text_digest(f"to_json({sorted_list})")
+
+
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each distinct ``passage`` with the ``items`` that hold it, and a name for that set."""
     lowered = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
     starts = f"sequence(1, greatest(size(words) - {window} + 1, 1))"
     passages = f"transform({starts}, start -> concat_ws(' ', slice(words, start, {window})))"
@@ -106,7 +143,9 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         benchmark.selectExpr("item_id", f"{_WORDS_OF.format(lowered)} AS words")
         .where("size(words) > 0")
         .selectExpr("item_id", f"explode({passages}) AS passage")
-        .distinct()
+        .groupBy("passage")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+        .withColumn("item_set", _name_of("items"))
     )
 
 
