@@ -14,6 +14,7 @@ from tests.support import frame
 from walkshed.llm import warc_format
 from walkshed.llm.warc import read_archives, read_pages, write_archives
 from walkshed.llm.warc_format import archived, records_in, serialised
+from walkshed.sources.files import Folder
 
 PAGES = "page_id long, url string, html string, payload string"
 HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2025-01-01"}
@@ -24,7 +25,8 @@ def skippable(magic, content):
     return magic + struct.pack("<I", len(content)) + content
 
 
-def test_round_trip_with_revisits_and_odd_rows(spark, out):
+def test_round_trip_with_revisits_and_odd_rows(spark, out, monkeypatch):
+    monkeypatch.delattr(Folder, "rename")
     tricky, long = "é\r\n\r\nWARC/1.1\r\n\0", prose("long", 40_000)
     pages = [(1, tricky), (5, tricky), (3, tricky), (None, tricky), (6, None), (7, ""), (8, long)]
     pages += [(9, "twin"), (9, "twin"), *((n, prose(n)) for n in range(10, 60))]
@@ -35,7 +37,7 @@ def test_round_trip_with_revisits_and_odd_rows(spark, out):
     found = read_pages(spark, out).collect()
 
     refers_to = {1: 5, 3: 5, None: 5, 6: 7}
-    assert len(found) == len(pages) and len(list(Path(out).glob("*.warc.zst"))) > 4
+    assert len(found) == len(pages) and len(list(Path(out).glob("pages.warc.zst-*"))) > 4
     for row in found:
         payload = (dict(pages)[row.page_id] or "").encode()
         assert row.payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -46,13 +48,23 @@ def test_round_trip_with_revisits_and_odd_rows(spark, out):
     headers = [record.headers for record in read_archives(spark, out).collect()]
     responses = {h["warc-record-id"] for h in headers if h["warc-type"] == "response"}
     assert {h["warc-refers-to"] for h in headers if h["warc-type"] == "revisit"} <= responses
+    assert len({h["warc-record-id"] for h in headers}) == len(pages)
+
+
+def test_pages_of_other_tools_are_named_by_their_record_ids(spark, tmp_path):
+    revisit = {"WARC-Type": "revisit", "WARC-Record-ID": "<urn:x:2>", "WARC-Refers-To": "<urn:x:1>"}
+    kinds = [{"WARC-Type": "warcinfo"}, {"WARC-Type": "response"}, revisit]
+    (tmp_path / "a.warc.zst").write_bytes(archived([serialised(HEADERS | k, b"") for k in kinds]))
+
+    first, again = read_pages(spark, str(tmp_path)).orderBy("record_type").collect()
+    assert first.refers_to is None and None is not first.page_id == again.refers_to != again.page_id
 
 
 def test_small_payloads_stay_responses_in_files_that_plain_zstandard_reads(spark, out):
     write_archives(frame(spark, [(1, "a", "abc", ""), (2, "b", "abc", "")], PAGES), out, 4)
 
     text = b""
-    for data in map(Path.read_bytes, Path(out).glob("*.warc.zst")):
+    for data in map(Path.read_bytes, Path(out).glob("pages.warc.zst-*")):
         magic, size = struct.unpack_from("<II", data)
         plain = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(data[8 : 8 + size]))
         text += plain.stream_reader(data, read_across_frames=True).read()

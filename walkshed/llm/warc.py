@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from walkshed.llm import corpus, warc_format
 from walkshed.llm.corpus import Columns, pieces
 from walkshed.operators.frames import broadcast_if_small
-from walkshed.sources.files import Folder
 from walkshed.sources.scratch import materialize
 
 ARCHIVE_BYTES = 16 << 20
-EXTENSION = ".warc.zst"
+# Spark's writer adds a number and an ending of its own to the name that it is given. Renaming the
+# files would take the driver a call for each, and could stop half way, so the reader takes both.
+_WRITTEN_NAME = "pages.warc.zst"
+_ARCHIVE_NAMES = "{*.warc.zst,*.warc.zst-*}"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORDS = """file string, offset long, headers map<string,string>,
     http_headers map<string,string>, payload binary, error string"""
@@ -38,26 +40,32 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     The dictionary may be plain, compressed or absent; an empty file has no rows. A task holds one
     compressed file at a time, so a file must fit into its memory and stay under 2 GB.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{EXTENSION}").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", _ARCHIVE_NAMES).load(path)
     return corpus.map_batches(files.select("path", "content"), _read_files, _RECORDS)
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """What ``write_archives`` stored, one row per page. A broken record fails the job.
+    """One row per page in the archives, response or revisit. A broken record fails the job.
 
     Columns: ``page_id``, ``url``, the full payload's ``payload_bytes`` and ``payload_digest``,
-    ``record_type``, the page that a revisit ``refers_to``, and the ``html`` of a response.
+    ``record_type``, the page that a revisit ``refers_to``, and the ``html`` of a response. In
+    archives that other tools wrote, a page's id is a 64-bit hash of its record's id.
     """
     intact = "assert_true(error IS NULL, concat(file, ' at ', offset, ': ', error)) IS NULL"
     records = read_archives(spark, path).where(intact)
-    return records.selectExpr(
-        "bigint(headers['warc-page-id']) AS page_id",
+
+    def page(own_header: str, record_header: str) -> str:
+        own, record = f"headers['{own_header}']", f"headers['{record_header}']"
+        return f"nvl2({own}, try_cast({own} AS bigint), nvl2({record}, xxhash64({record}), NULL))"
+
+    return records.where("nvl(headers['warc-type'] IN ('response', 'revisit'), true)").selectExpr(
+        f"{page('warc-page-id', 'warc-record-id')} AS page_id",
         "headers['warc-target-uri'] AS url",
         """IF(headers['warc-type'] = 'revisit', bigint(http_headers['content-length']),
             length(payload)) AS payload_bytes""",
         "substring_index(headers['warc-payload-digest'], ':', -1) AS payload_digest",
         "headers['warc-type'] AS record_type",
-        "bigint(headers['warc-refers-to-page-id']) AS refers_to",
+        f"{page('warc-refers-to-page-id', 'warc-refers-to')} AS refers_to",
         "IF(headers['warc-type'] = 'response', string(payload), NULL) AS html",
     )
 
@@ -76,7 +84,7 @@ def write_archives(
     null id counts as the smallest. Null HTML is an empty payload, a null URL becomes
     ``about:blank``, and other columns are ignored. An archive holds about ``archive_bytes`` before
     compression. Spark commits the files, so a retried task leaves no second copy. A long page is
-    stored whole, and an empty table gives no records.
+    stored whole, and an empty table gives no records. Every record has an id of its own.
     """
     pages = pages.selectExpr(
         "page_id", "coalesce(url, 'about:blank') AS url", "binary(coalesce(html, '')) AS payload"
@@ -84,23 +92,25 @@ def write_archives(
     pages = corpus.on_all_cores(pages).withColumn("digest", F.unhex(F.sha2("payload", 256)))
     responses = materialize(
         pages.where(F.length("payload") >= min_revisit_bytes)
+        .groupBy("digest", "page_id")
+        .count()
         .groupBy("digest")
-        .agg(F.max("page_id").alias("response_id"), F.count("*").alias("copies"))
+        .agg(F.expr("max(struct(page_id, count)) AS response"), F.sum("count").alias("copies"))
         .where("copies > 1")
     )
     paired = pages.join(broadcast_if_small(responses, 256 * responses.count()), "digest", "left")
     rows = paired.selectExpr(
-        "page_id", "url", "payload", "nullif(response_id, page_id) AS refers_to"
+        "page_id",
+        "url",
+        "payload",
+        "nullif(response.page_id, page_id) AS refers_to",
+        "response.count <=> 1 AS has_one_response",
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     build = partial(_build_archives, date=date, archive_bytes=archive_bytes)
     archives = corpus.map_batches(rows, build, "archive binary")
-    archives.selectExpr("string(archive)").write.options(maxRecordsPerFile=1).text(folder, "none")
-
-    written = Folder(pages.sparkSession, folder)
-    for name in written.names():
-        if name.endswith(".txt"):
-            written.rename(name, name.removesuffix(".txt") + EXTENSION)
+    options = {"maxRecordsPerFile": 1, "mapreduce.output.basename": _WRITTEN_NAME}
+    archives.selectExpr("string(archive)").write.options(**options).text(folder, "none")
 
 
 def _bundles(items: Iterable, size_of, limit: int) -> Iterator[list]:
@@ -124,19 +134,24 @@ def _build_archives(
 
 
 def _record(
-    date: str, page_id: int | None, url: str, payload: bytes, refers_to: int | None
+    date: str,
+    page_id: int | None,
+    url: str,
+    payload: bytes,
+    refers_to: int | None,
+    has_one_response: bool,
 ) -> bytes:
     digest = warc_format.labelled_digest(payload)
-
-    def record_id(page: int | None) -> str:
-        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{date} {page} {digest}').urn}>"
-
+    # Revisits are written by other tasks than their response, so its id must follow from what they
+    # know. Where several responses tie, the revisits name the page alone.
+    response = f"{date} {page_id if refers_to is None else refers_to} {digest}"
+    response_id = f"<{uuid.uuid5(uuid.NAMESPACE_URL, response).urn}>" if has_one_response else None
     headers = {
         "WARC-Type": "response",
-        "WARC-Record-ID": record_id(page_id),
+        "WARC-Record-ID": (refers_to is None and response_id) or f"<{uuid.uuid4().urn}>",
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda unsafe: quote(unsafe[0]), url),
-        "WARC-Page-ID": page_id,
+        "WARC-Page-ID": "" if page_id is None else page_id,
         "WARC-Payload-Digest": digest,
         "Content-Type": "application/http; msgtype=response",
     }
@@ -149,7 +164,7 @@ def _record(
     revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": REVISIT_PROFILE,
-        "WARC-Refers-To": record_id(refers_to),
+        "WARC-Refers-To": response_id,
         "WARC-Refers-To-Page-ID": refers_to,
     }
     return warc_format.serialised(headers | revisit, http_head)
