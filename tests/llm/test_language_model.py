@@ -2,15 +2,25 @@
 
 import math
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
-from walkshed.llm.arrays import scramble
+from walkshed.llm.arrays import scramble, tally
+from walkshed.llm.corpus import SharedArray
 from walkshed.llm.language_model import train_language_model
-from walkshed.llm.ngram_counts import PRIOR_STRENGTHS, Counts, log_frequency_filter
+from walkshed.llm.ngram_counts import (
+    FALSE_MASS,
+    FALSE_POSITIVE_RATE,
+    PRIOR_STRENGTHS,
+    Counts,
+    NGrams,
+    log_frequency_filter,
+)
 
 PHRASE = "red fox runs home"
 TRAINING = [*(f"{prose(n, 40)} {PHRASE}" for n in range(60)), *ODD_TEXTS, prose("long", 20_000)]
@@ -25,8 +35,33 @@ def test_the_filter_never_underestimates_a_level_and_rarely_invents_one():
         Counts(keys[:0], counts[:0], cells, np.array([0, len(cells)])).of_ngrams(keys), 2
     )
 
-    middles = (3 * 2 ** np.floor(np.log2(counts)) - 1) / 2
-    assert (held >= middles).all() and (held > middles).mean() < 0.03 and (absent > 0).mean() < 0.03
+    levels = np.floor(np.log2(counts)) + 1
+    assert (held >= levels).all() and (held > levels).mean() < 0.03
+    assert (absent > 0).mean() == pytest.approx(FALSE_POSITIVE_RATE, rel=0.2)
+
+
+def test_the_probabilities_after_a_history_add_up_to_about_one():
+    draw = np.random.default_rng(0)
+    numbers = np.minimum(draw.zipf(1.15, 200_000), draw.integers(10**5, 10**9, 200_000))
+    training = NGrams(pa.array([" ".join(map(str, numbers))]), 2)
+    cells = log_frequency_filter(*tally(training.all_longer()))
+    model = Counts(*tally(training.tokens), cells, np.array([0, len(cells)]))
+    vocabulary, totals = np.unique(numbers), []
+
+    for history in draw.choice(numbers, 60):
+        grams = NGrams(pa.array([f"{history} {word}" for word in vocabulary]), 2)
+        counts = model.of_words(grams.tokens).astype(float)
+        base = (counts + 0.1) / (len(training.tokens) + 0.1 * (len(model.words) + 1))
+        totals.append([p[1::3].sum() for p in grams.chances(counts, base, model.of_ngrams)])
+
+    assert len(vocabulary) * FALSE_POSITIVE_RATE > 1000
+    assert np.max(totals) < 1 + FALSE_MASS and np.mean(totals, axis=0).min() > 0.7
+
+
+def test_a_shared_array_is_read_from_the_value_where_workers_get_no_file():
+    values = np.arange(5, dtype=np.uint64)
+    context = SimpleNamespace(broadcast=lambda data: SimpleNamespace(value=data))
+    assert (SharedArray(SimpleNamespace(sparkContext=context), values).in_task() == values).all()
 
 
 def exact_scores(order):
@@ -41,7 +76,9 @@ def exact_scores(order):
     def log_chance(tokens, end, strength):
         chance = (counts[tokens[end - 1],] + 0.1) / total
         for gram in (tuple(tokens[end - n : end]) for n in range(2, min(order, end) + 1)):
-            chance = (counts[gram] + strength * chance) / (counts[gram[:-1]] + strength)
+            believed = 0.1 * 25 ** counts[gram].bit_length() * 50 ** (counts[gram] > 1)
+            count = min(counts[gram], believed * counts[gram[:-1]] * chance)
+            chance = (count + strength * chance) / (counts[gram[:-1]] + strength)
         return math.log(chance)
 
     for text in TEXTS:
@@ -69,6 +106,8 @@ def test_scores_follow_the_counts_whether_or_not_the_model_is_broadcast(spark, o
     assert rows[0].score > rows[0].base_score + 5 and rows[0].score > rows[1].score + 5
 
 
-def test_a_model_of_no_texts(spark):
-    scored = train_language_model(documents(spark, [])).score(documents(spark, ["a b"])).first()
+@pytest.mark.parametrize("broadcast_bytes", [1 << 30, -1])
+def test_a_model_of_no_texts(spark, broadcast_bytes):
+    model = train_language_model(documents(spark, []))
+    scored = model.score(documents(spark, ["a b"]), broadcast_bytes).first()
     assert scored[3:] == pytest.approx((3, 0, 0, 0))

@@ -54,10 +54,6 @@ class SharedArray:
         start = data[:64].index(self._MARK) + len(self._MARK)
         return np.frombuffer(data, self._type, self._count, start)
 
-    def release(self) -> None:
-        """Drop all copies, once no task will ask for the array again."""
-        self._broadcast.destroy()
-
 
 def text_digest(column: str = "text") -> Column:
     """128 bits of the SHA-256 of a text, null counting as empty. Operators key their work by it."""

@@ -3,7 +3,7 @@
 Every n-gram of every training text is counted. The hashes are cut into slices, whose number grows
 with the corpus, and one task builds each slice's filter. A model that was measured to be small
 enough is broadcast, so that scoring needs no shuffle. A larger one stays where it is, and the
-distinct n-grams of the texts travel to it. The scores are the same either way.
+distinct n-grams of the texts travel to it in packed arrays. The scores are the same either way.
 """
 
 from __future__ import annotations
@@ -14,14 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from walkshed.llm import arrays, corpus, packing
-from walkshed.llm.corpus import Columns, as_lists, hashes_of, pieces
+from walkshed.llm.corpus import Columns, pieces
 from walkshed.llm.ngram_counts import SCORES, Counts, NGrams, log_frequency_filter
-from walkshed.operators.frames import attach
 from walkshed.sources.scratch import materialize
 
 TEXT_BYTES_PER_SLICE = 8 << 20
@@ -29,6 +26,8 @@ BROADCAST_BYTES = 256 << 20
 # A task adds up this many entries before it sends them on, or before it merges what it received.
 _BUFFERED_ENTRIES = 1 << 20
 _SLICES = "slice long, tokens long, words binary, counts binary, cells binary"
+# What a shard asks of a slice, as hashes, and what it gets back: word counts and n-gram levels.
+_EXCHANGED = "shard long, slice long, words binary, ngrams binary"
 
 Tally = tuple[np.ndarray, np.ndarray]
 
@@ -84,16 +83,17 @@ class LanguageModel:
         return words, counts, cells, cell_offsets
 
     def _score_by_shuffle(self, docs: DataFrame) -> DataFrame:
-        wanted = "words array<long>, ngrams array<long>"
-        shards = packing.pack(docs, partial(_wanted, order=self.order), wanted, packing.SHARD_BYTES)
-        questions = shards.selectExpr("shard", "true AS is_word", "explode(words) AS key").union(
-            shards.selectExpr("shard", "false", "explode(ngrams)")
+        shards = packing.pack(docs, lambda texts: [[len(texts)]], "size int", packing.SHARD_BYTES)
+        ask = partial(_questions, order=self.order, n_slices=self.n_slices)
+        # A slice has no shard, so it arrives just before its questions, which then stream past it.
+        meeting = (
+            corpus.map_batches(shards, ask, _EXCHANGED)
+            .unionByName(self.slices, allowMissingColumns=True)
+            .repartition("slice")
+            .sortWithinPartitions("slice", "shard")
         )
-        home = F.expr(f"shiftright(shiftrightunsigned(key, 33) * {self.n_slices}, 31)")
-        asked = questions.select("is_word", "key").distinct().withColumn("slice", home)
-        layout = "is_word boolean, key long, count double"
-        answers = corpus.map_groups("slice", _answer, layout, self.slices, asked)
-        answered = attach(questions, answers.hint("merge"), ["is_word", "key"], "inner")
+        with corpus.freeing_shuffles(docs.sparkSession):
+            answered = materialize(corpus.map_batches(meeting, _answers, _EXCHANGED))
         score = partial(_score_shard, order=self.order, totals=(self.tokens, self.kinds))
         return packing.unpack_with(shards, answered, score, SCORES, docs.schema)
 
@@ -178,28 +178,46 @@ def _slice_counts(row) -> Counts:
     return Counts(words, np.frombuffer(row["counts"], np.int64), cells, np.array([0, len(cells)]))
 
 
-def _wanted(texts: pa.Array, order: int) -> Columns:
-    grams = NGrams(texts, order)
-    kinds = map(arrays.distinct, (grams.tokens, grams.all_longer()))
-    return [as_lists(keys, np.array([len(keys)])) for keys in kinds]
+def _kinds(grams: NGrams) -> list[np.ndarray]:
+    """The distinct words and n-grams, in the order of their hashes and so of their slices."""
+    return [arrays.distinct(grams.tokens), arrays.distinct(grams.all_longer())]
 
 
-def _answer(stored: pa.Table, asked: pa.Table) -> Columns:
-    keys, is_word = hashes_of(asked["key"]), asked["is_word"].to_numpy()
-    counts = np.zeros(len(keys))
-    for part in map(_slice_counts, stored.to_pylist()):
-        counts[is_word] = part.of_words(keys[is_word])
-        counts[~is_word] = part.of_ngrams(keys[~is_word])
-    return is_word[counts > 0], keys[counts > 0], counts[counts > 0]
+def _questions(batches: Iterator[pa.RecordBatch], order: int, n_slices: int) -> Iterator[Columns]:
+    for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        kinds = _kinds(NGrams(packing.unpacked(shard)["text"], order))
+        homes = [arrays.spread_over(keys, n_slices) for keys in kinds]
+        slices = arrays.distinct(np.concatenate(homes))
+        packed = (
+            [part.tobytes() for part in np.split(keys, np.searchsorted(home, slices[1:]))]
+            for keys, home in zip(kinds, homes)
+        )
+        yield shard["shard"].to_pylist() * len(slices), slices, *packed
+
+
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    empty = {"slice": None, "words": b"", "counts": b"", "cells": bytes(8)}
+    stored = empty
+    for batch in pieces(batches):
+        answers = []
+        for row in batch.to_pylist():
+            if row["shard"] is None:
+                stored = row
+                continue
+            counts = _slice_counts(stored if stored["slice"] == row["slice"] else empty)
+            words, ngrams = (np.frombuffer(row[kind], np.uint64) for kind in ("words", "ngrams"))
+            found = counts.of_words(words).tobytes(), counts.of_ngrams(ngrams).tobytes()
+            answers.append((row["shard"], row["slice"], *found))
+        if answers:
+            yield list(zip(*answers))
 
 
 def _score_shard(
     texts: pa.Array, answers: pa.Table, order: int, totals: tuple[int, int]
 ) -> Columns:
-    def lookup(is_word: bool):
-        found = answers.filter(pc.equal(answers["is_word"], is_word))
-        return partial(
-            arrays.looked_up, *arrays.tally(hashes_of(found["key"]), found["count"].to_numpy())
-        )
-
-    return NGrams(texts, order).scores(lookup(True), lookup(False), *totals)
+    grams, answers = NGrams(texts, order), answers.sort_by("slice")
+    lookups = (
+        partial(arrays.looked_up, keys, np.frombuffer(b"".join(answers[kind].to_pylist()), dtype))
+        for keys, kind, dtype in zip(_kinds(grams), ("words", "ngrams"), (np.int64, np.uint8))
+    )
+    return grams.scores(*lookups, *totals)

@@ -3,6 +3,11 @@
 As in Talbot and Osborne ("Smoothed Bloom filter language models", 2007), an n-gram that occurs
 ``c`` times is inserted under the levels 0 to ``floor(log2 c)``. Its count is read by probing level
 after level until one is absent.
+
+A probe errs once in fifty times. Over a vocabulary of millions that would give every history
+thousands of followers that it never had. So a count is believed only as far as its token is likely
+enough for that many lucky probes to be the worse explanation. Whether an n-gram was seen once or
+twice then matters most, so the second level is entered and probed twice.
 """
 
 from __future__ import annotations
@@ -18,6 +23,14 @@ from walkshed.llm.corpus import Columns
 from walkshed.llm.words import Words
 
 BITS_PER_ENTRY = 10
+FALSE_POSITIVE_RATE = 0.02
+# How much false positives may be expected to add, at most, to the probabilities after one history.
+FALSE_MASS = 0.1
+# By the number of levels found: the middle of their counts, and how many times the count expected
+# from the shorter history is believed. Each further level gets half of the false mass that is left.
+_LEVELS = np.arange(65)
+_MIDDLES = np.where(_LEVELS > 0, 0.75 * 2.0**_LEVELS - 0.5, 0)
+_BELIEVED = FALSE_MASS / (2 * FALSE_POSITIVE_RATE) ** _LEVELS / FALSE_POSITIVE_RATE ** (_LEVELS > 1)
 # What every word, and the one unknown word, gets on top of its count.
 ADDED_COUNT = 0.1
 # How many observations the estimate from the shorter history is worth.
@@ -49,36 +62,46 @@ class NGrams:
         """The hashes of all n-grams of two tokens or more."""
         return np.concatenate([keys[whole] for keys, whole in self.longer])
 
-    def scores(self, word_counts: Lookup, ngram_counts: Lookup, total: int, kinds: int) -> Columns:
+    def scores(self, word_counts: Lookup, ngram_levels: Lookup, total: int, kinds: int) -> Columns:
         """The ``SCORES`` of each text, given ``total`` training tokens of so many ``kinds``.
 
-        A token's probability after a history is ``(c(history, token) + s * p) / (c(history) + s)``,
-        where ``p`` is its probability after the history less its first token. Texts differ in how
-        much of them the corpus has seen, so a text's probability is the mean over the strengths
-        ``s``.
+        Texts differ in how much of them the corpus has seen, so a text's probability is the mean
+        over the ``PRIOR_STRENGTHS``.
         """
         coded = pa.array(self.tokens).dictionary_encode()
         counts = word_counts(coded.dictionary.to_numpy())[coded.indices.to_numpy()].astype(float)
-        known = arrays.sums(counts > 0, self.offsets)
         base = (counts + ADDED_COUNT) / (total + ADDED_COUNT * (kinds + 1))
+        chances = self.chances(counts, base, ngram_levels)
+        logs = [arrays.sums(np.log(chance), self.offsets) for chance in chances]
+        mixed = (np.logaddexp.reduce(logs) - np.log(len(logs))) / np.log(10)
+        base_score = arrays.sums(np.log10(base), self.offsets)
+        return np.diff(self.offsets), arrays.sums(counts > 0, self.offsets), base_score, mixed
+
+    def chances(self, counts: np.ndarray, base: np.ndarray, ngram_levels: Lookup) -> list:
+        """For each strength ``s``, each token's probability, given its count and its ``base`` one.
 
+        After a history it is ``(c(history, token) + s * p) / (c(history) + s)``, where ``p`` is the
+        token's probability after the history less its first token.
+        """
         chances = [base] * len(PRIOR_STRENGTHS)
         for keys, whole in self.longer:
             histories = np.roll(counts, 1) * whole
             # No n-gram is more frequent than its parts, which cancels many false positives.
             counts = np.minimum(histories, counts)
             possible = np.flatnonzero(counts)
-            counts[possible] = np.minimum(counts[possible], ngram_counts(keys[possible]))
-            chances = [(counts + s * p) / (histories + s) for s, p in zip(PRIOR_STRENGTHS, chances)]
-        logs = [arrays.sums(np.log(chance), self.offsets) for chance in chances]
-        mixed = (np.logaddexp.reduce(logs) - np.log(len(logs))) / np.log(10)
-        base_score = arrays.sums(np.log10(base), self.offsets)
-        return np.diff(self.offsets), known, base_score, np.minimum(mixed, 0.0)
+            levels = np.zeros(len(keys), np.uint8)
+            levels[possible] = ngram_levels(keys[possible])
+            counts, believed = np.minimum(counts, _MIDDLES[levels]), _BELIEVED[levels] * histories
+            chances = [
+                (np.minimum(counts, believed * p) + s * p) / (histories + s)
+                for s, p in zip(PRIOR_STRENGTHS, chances)
+            ]
+        return chances
 
 
 def log_frequency_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The cells of a filter that holds these distinct n-grams, sized to what they need."""
-    levels = np.frexp(counts.astype(float))[1]
+    levels = np.frexp(counts.astype(float))[1] + (counts > 1)
     cells = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, np.uint64)
     for level in range(levels.max(initial=0)):
         keys, levels = keys[levels > level], levels[levels > level]
@@ -103,13 +126,12 @@ class Counts:
         return counts
 
     def of_ngrams(self, keys: np.ndarray) -> np.ndarray:
-        """For each n-gram, the middle of the counts that have its level; 0 if it is absent."""
+        """For each n-gram, the number of levels that hold it; 0 if it is absent."""
         slices = arrays.spread_over(keys, len(self.cell_offsets) - 1)
         sizes = np.diff(self.cell_offsets)
-        counts, pending, level = np.zeros(len(keys)), np.arange(len(keys)), 0
+        found, pending, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
         while len(pending):
             hashes, at = arrays.scramble(keys[pending], level), slices[pending]
             pending = pending[bloom.holds(self.cells, hashes, self.cell_offsets[at], sizes[at])]
-            counts[pending] = (3 * 2**level - 1) / 2
-            level += 1
-        return counts
+            found[pending] = level = level + 1
+        return found - (found > 1)
