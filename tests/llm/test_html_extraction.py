@@ -1,5 +1,8 @@
 """Parsing, boosting, decoding, and the extractor on hand-written pages. The pages are made up."""
 
+from collections import defaultdict
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,6 +11,7 @@ from tests.llm.texts import in_order, prose, with_clashing_columns
 from tests.support import frame
 from walkshed.llm.boosting import fit_boosted_trees
 from walkshed.llm.dom import Forest
+from walkshed.llm.dom_features import Tree, node_features
 from walkshed.llm.html_extraction import (
     default_extractor,
     extract_main_text,
@@ -86,15 +90,74 @@ def test_hand_written_layouts(layout):
     ]
 
 
+@pytest.mark.parametrize(
+    "markup, blocks",
+    [
+        (
+            f"""<article><h1>Title</h1><p>{A}</p><section id="legal-background"><h2>The law</h2>
+            <p>{B}</p><p>{C}</p></section></article><div id="legal-notes"><p>{OTHER}</p></div>""",
+            ["Title", A, "The law", B, C],
+        ),
+        (f"<article><p>{A}</p><script src=/js/>var secret = '{B}';</script><p>{C}", [A, C]),
+        (
+            f"""<article><p>{A} <span class="ad">Buy now!</span></p>
+            <p>{B}<b class="sponsored"> Try <i>this</i></b> {C}</p></article>""",
+            [A, f"{B} {C}"],
+        ),
+        (
+            f'<article><p>{A}</p><pre>x = 1 <span class="comment"># one</span>;</pre><p>{B}',
+            [A, "x = 1 # one;", B],
+        ),
+        (
+            f"""<nav>{MENU}</nav><div class="comments"><p>{OTHER}</p><p>{MORE}</p></div>
+            <footer>© Example</footer>""",
+            [],
+        ),
+        (f"<article><p>{A} {B} Privacy matters. {C}</article>", [f"{A} {B} Privacy matters. {C}"]),
+    ],
+    ids=["topical id", "slash in a script tag", "inline adverts", "code", "no article", "phrase"],
+)
+def test_awkward_pages(markup, blocks):
+    assert main_texts(pa.array([markup]), default_extractor()) == [["\n\n".join(blocks)]]
+
+
+def test_a_phrase_counts_in_a_block_of_any_length():
+    forest = Forest([f"<p>{A * 9} {word}</p>" for word in ("cookies", "muffins")])
+    with_phrase, without = np.split(node_features(forest, Tree(forest)), 2, axis=1)
+    assert (with_phrase != without).any()
+
+
+def test_batches_equal_a_recursive_descent_through_each_page_and_tree():
+    model, pages = default_extractor(), [*LAYOUTS.values(), *training_pages(12, seed=2)]
+
+    def leaf(tree, values, at=1):
+        if at >= model.leaves.shape[1]:
+            return model.leaves[tree, at - model.leaves.shape[1]]
+        goes_right = values[model.features[tree, at]] > model.thresholds[tree, at]
+        return leaf(tree, values, 2 * at + goes_right)
+
+    def kept(forest, features, node=0, chance=1.0):
+        log_odds = sum(leaf(tree, features[:, node]) for tree in range(len(model.leaves)))
+        if (chance := chance / (1 + np.exp(-log_odds))) > 0.5:
+            yield from [node] * bool(forest.texts[node])
+            for child in np.flatnonzero(np.array(forest.parents) == node):
+                yield from kept(forest, features, child, chance)
+
+    for page, found in zip(pages, main_texts(pa.array(pages), model)[0]):
+        forest = Forest([page])
+        lines = groupby(kept(forest, node_features(forest, Tree(forest))), forest.lines.__getitem__)
+        blocks = ("".join(forest.texts[node] for node in nodes).split() for _, nodes in lines)
+        assert found == "\n\n".join(map(" ".join, blocks))
+
+
 def test_accuracy_on_layouts_that_were_not_trained_on():
     pages, shared, total = training_pages(200, seed=1), 0, 0
     for page, text in zip(pages, main_texts(pa.array(pages), default_extractor())[0]):
         forest, found = Forest([page]), set(text.split("\n\n"))
-        main = {
-            t
-            for t, up in zip(forest.texts, forest.parents)
-            if MAIN_TEXT_MARK in forest.openings[up]
-        }
+        lines = defaultdict(str)
+        for line, run, up in zip(forest.lines, forest.texts, forest.parents):
+            lines[line] += run * (MAIN_TEXT_MARK in forest.openings[up])
+        main = {" ".join(line.split()) for line in lines.values()}
         shared += 2 * len("".join(found & main))
         total += len("".join(found)) + len("".join(main))
     assert shared / total > 0.98

@@ -10,6 +10,7 @@ from collections import Counter
 TAG_GROUPS = {
     "article": "article",
     "main": "main",
+    "section": "section",
     "nav": "nav menu",
     "aside": "aside dialog",
     "header": "header",
@@ -36,14 +37,18 @@ NAME_GROUPS = {
     "named_comment": "comment comments reply replies discussion respond responses feedback",
     "named_links": "related share sharing social tags recommended popular trending teaser more",
 }
-TRAITS = {name: 1 << bit for bit, name in enumerate(["text", *TAG_GROUPS, *NAME_GROUPS])}
+# An id is often made from a heading. It is a phrase if it holds other words besides such names.
+_KINDS = ["text", "inline", "named_by_id", "id_is_phrase", *TAG_GROUPS, *NAME_GROUPS]
+TRAITS = {name: 1 << bit for bit, name in enumerate(_KINDS)}
+# The names that make even an inline element a node, which can be cut out of its line.
+_INSETS = TRAITS["named_advert"] | TRAITS["named_notice"] | TRAITS["named_comment"]
 
 _TAG_TRAITS = {tag: TRAITS[group] for group, tags in TAG_GROUPS.items() for tag in tags.split()}
 _NAME_TRAITS = {
     word: TRAITS[group] for group, words in NAME_GROUPS.items() for word in words.split()
 }
 # The classes of elements that the HTML standard defines, as far as they matter here.
-_BLOCKS = {*_TAG_TRAITS, *"div section center details summary hgroup legend search".split()}
+_BLOCKS = {*_TAG_TRAITS, *"div center details summary hgroup legend search".split()}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = set("script style title textarea iframe noscript noembed noframes".split())
 _UNSHOWN = set("template svg select button datalist object audio video canvas".split())
@@ -75,8 +80,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Forest:
     """The nodes of many pages in document order: a root per page, block elements and runs of text.
 
-    A node's subtree is the nodes from itself up to its ``ends``. Inline elements are not nodes, and
-    whatever a browser would not show as text is left out.
+    A node's subtree is the nodes from itself up to its ``ends``. An inline element is a node only
+    if its name suggests an inset. The runs around and inside it then share a number in ``lines``,
+    and keep a space at either end if they had any. What a browser would not show is left out.
     """
 
     def __init__(self, pages: list[str | None]) -> None:
@@ -86,6 +92,7 @@ class Forest:
         self.traits: list[int] = []
         self.openings: list[str] = []
         self.texts: list[str] = []
+        self.lines: list[int] = []
         self.link_lengths: list[int] = []
         self.controls: list[int] = []
         self.meanings: dict[str, tuple[int, bool]] = {}
@@ -102,6 +109,7 @@ class Forest:
         self.traits.append(traits)
         self.openings.append(opening)
         self.texts.append(text)
+        self.lines.append(len(self.lines))
         self.link_lengths.append(min(links, len(text)))
         self.controls.append(0)
         return len(self.parents) - 1
@@ -112,13 +120,21 @@ class Forest:
             values = {
                 name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)
             }
-            names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-            traits = sum({_NAME_TRAITS.get(word.lower(), 0) for word in _NAME_WORD.findall(names)})
+            names = " ".join(values.get(name, "") for name in ("class", "role", "itemprop"))
+            by_class, by_id = _named_traits(names), _named_traits(values.get("id", ""))
+            traits = sum(by_class | by_id)
+            if sum(by_id) and not sum(by_class):
+                traits |= TRAITS["named_by_id"] | TRAITS["id_is_phrase"] * (0 in by_id)
             hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
             self.meanings[attributes] = traits, hidden
         return self.meanings[attributes]
 
 
+def _named_traits(names: str) -> set[int]:
+    """The trait of each word, which is 0 for a word that names no part of a page."""
+    return {_NAME_TRAITS.get(word.lower(), 0) for word in _NAME_WORD.findall(names)}
+
+
 class _Open:
     """An open element, with what its text inherits. ``block`` is its place in the stack."""
 
@@ -136,6 +152,7 @@ class _PageParser:
         self.open_tags: Counter[str] = Counter()
         self.run: list[str] = []
         self.run_links, self.run_traits = 0, -1
+        self.last_of_line: int | None = None
 
     def parse(self, page: str) -> None:
         at = 0
@@ -151,7 +168,8 @@ class _PageParser:
             self.forest.controls[self.stack[-1].node] += tag in _CONTROLS
             if tag not in _RAW_TEXT:
                 self._start(tag, attributes)
-            elif not attributes.endswith("/"):
+            elif not (attributes.endswith("/") and self.open_tags["svg"]):
+                # Outside SVG a slash does not close these, and may just end an unquoted value.
                 end = re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(page, at)
                 at = end.start() if end else len(page)
         self._text(page[at:])
@@ -175,7 +193,7 @@ class _PageParser:
         if attributes.endswith("/") and tag not in _BLOCKS and tag != "a":
             return
         traits, hidden = self.forest.meaning(attributes)
-        if tag in _FORMATTING and not hidden:
+        if tag in _FORMATTING and not hidden and not traits & _INSETS:
             return
         if tag in _BLOCKS:
             ended = _ENDED_BY.get(tag, ())
@@ -185,9 +203,11 @@ class _PageParser:
         hidden = hidden or outer.hidden or tag in _UNSHOWN
         if tag not in _BLOCKS:
             linked = outer.linked or (tag == "a" and "href" in attributes.lower())
-            opened = _Open(
-                tag, outer.node, outer.block, outer.inline_traits | traits, linked, hidden
-            )
+            node = outer.node
+            if traits & _INSETS and not hidden:
+                self._end_run(ends_line=False)
+                node = self.forest.add(node, traits | TRAITS["inline"], tag + attributes)
+            opened = _Open(tag, node, outer.block, outer.inline_traits | traits, linked, hidden)
         elif hidden:
             opened = _Open(tag, outer.node, len(self.stack), hidden=True)
         else:
@@ -213,15 +233,25 @@ class _PageParser:
         """Close the element at this place of the stack, and all that are open inside it."""
         while len(self.stack) > place:
             closed = self.stack[-1]
-            if closed.block == len(self.stack) - 1 and not closed.hidden:
-                self._end_run()
+            is_block = closed.block == len(self.stack) - 1
+            if not closed.hidden and (is_block or closed.node != self.stack[-2].node):
+                self._end_run(ends_line=is_block)
                 self.forest.ends[closed.node] = len(self.forest.ends)
             self.open_tags[self.stack.pop().tag] -= 1
 
-    def _end_run(self) -> None:
-        if self.run and (text := " ".join("".join(self.run).split())):
+    def _end_run(self, ends_line: bool = True) -> None:
+        forest, raw, before = self.forest, "".join(self.run), self.last_of_line
+        if before is not None and raw[:1].isspace():
+            forest.texts[before] = forest.texts[before].rstrip() + " "
+        if text := " ".join(raw.split()):
+            text = " " * (before is not None and raw[0].isspace()) + text
+            text += " " * (not ends_line and raw[-1].isspace())
             traits = TRAITS["text"] | self.run_traits
-            self.forest.add(self.stack[-1].node, traits, text=text, links=self.run_links)
+            self.last_of_line = forest.add(self.stack[-1].node, traits, "", text, self.run_links)
+            if before is not None:
+                forest.lines[-1] = forest.lines[before]
+        if ends_line:
+            self.last_of_line = None
         self.run, self.run_links, self.run_traits = [], 0, -1
 
 

@@ -16,7 +16,6 @@ _STOCK_PHRASES = (
     r"©|\b(copyright|all rights reserved|cookie|privacy|subscribe|newsletter|sign up|log in|"
     r"advertisement|sponsored|comment|repl(y|ies)|share|read more|related|posted by|says:|wrote:)"
 )
-_STOCK_PHRASE_CHARS = 300
 _INHERITED = (
     ("article",),
     ("main", "named_content"),
@@ -31,6 +30,7 @@ _INHERITED = (
     ("quote",),
     ("named_menu", "named_footer", "named_sidebar", "named_links"),
     ("named_advert", "named_notice", "named_comment"),
+    ("id_is_phrase",),
 )
 
 
@@ -81,8 +81,7 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     chars, prose, runs = tree.below(own), tree.below(own_prose), tree.below(has("text"))
     page_prose, size = tree.of_page(prose) + 1, tree.ends - tree.nodes
     closed = np.array([text.endswith((".", "!", "?", "。")) for text in forest.texts])
-    brief = pc.if_else(own <= _STOCK_PHRASE_CHARS, texts, "")
-    stock = pc.match_substring_regex(brief, _STOCK_PHRASES, ignore_case=True).to_numpy(False)
+    stock = pc.match_substring_regex(texts, _STOCK_PHRASES, ignore_case=True).to_numpy(False)
     density = [
         chars,
         size,
@@ -92,6 +91,7 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
         prose / page_prose,
         tree.below(closed) / (runs + 0.1),
         tree.below(stock) / (runs + 0.1),
+        tree.below(stock) / (chars + 1),
         tree.below(own_prose < own / 2) / (runs + 0.1),
         tree.below(np.array(forest.controls)) / (runs + 1),
     ]
@@ -100,7 +100,8 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     set_apart = has("nav", "aside", "footer", "form")
     set_apart |= has("named_comment", "named_advert", "named_notice")
     set_apart |= has("named_sidebar", "named_footer") & ~has("named_content")
-    set_apart &= (tree.below(has("title", "main")) == 0) & (chars < tree.of_page(chars))
+    set_apart &= (tree.below(has("title", "main")) == 0) & ~(has("section") & has("id_is_phrase"))
+    set_apart &= (chars < tree.of_page(chars)) | has("named_comment", "nav", "aside", "footer")
     weight = np.where(tree.along(set_apart) > 0, own_prose // 20, own_prose)
     holder = np.where(runs == 1, tree.above, tree.nodes)
     while (holder != holder[holder]).any():
@@ -111,6 +112,7 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
         tree.before(own_prose) / page_prose,
         tree.below(weight) / (tree.of_page(tree.below(weight)) + 1),
         tree.along(set_apart),
+        tree.below(weight) / (prose + 1),
         *(tree.along(has(*names)) for names in _INHERITED),
     ]
     for landmark in core, has("title"), has("article") & (tree.along(set_apart) == 0), has("main"):

@@ -29,15 +29,18 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     Character references are decoded, and white space inside a block, line breaks included, becomes
     one space. Null HTML and pages without an article give an empty text. Broken markup, any depth
     of nesting and any length are read whole. Each row is judged alone, and only by its HTML. The
-    default model is trained on ``page_layouts.training_pages``. An empty table stays empty, and a
-    column named ``text`` is replaced.
+    default model is trained on ``page_layouts.training_pages``. A node that is as likely to be
+    main text as not is left out. An empty table stays empty, and a column ``text`` is replaced.
     """
     extract = partial(main_texts, model=model or default_extractor())
     return annotate(on_all_cores(pages), extract, "text string", ["html"])
 
 
 def train_extractor(labelled_pages: Sequence[str]) -> BoostedTrees:
-    """Fit trees to a sample of pages whose main blocks bear the attribute ``data-main-text``."""
+    """Fit trees to a sample of pages whose main blocks bear the attribute ``data-main-text``.
+
+    An inline element that is named like an advert, a notice or a comment needs a mark of its own.
+    """
     forest = Forest(list(labelled_pages))
     tree = Tree(forest)
     marked = np.array([MAIN_TEXT_MARK in opening for opening in forest.openings])
@@ -61,11 +64,15 @@ def main_texts(pages: pa.Array, model: BoostedTrees) -> Columns:
     tree = Tree(forest)
     given_parent = logistic(model.log_odds(node_features(forest, tree)))
     picked = (path_probabilities(tree.parents, given_parent) > 0.5).tolist()
-    blocks: list[list[str]] = [[] for _ in markup]
-    for page, text, wanted in zip(tree.pages.tolist(), forest.texts, picked):
+    blocks: list[dict[int, list[str]]] = [{} for _ in markup]
+    for page, line, text, wanted in zip(tree.pages.tolist(), forest.lines, forest.texts, picked):
         if wanted and text:
-            blocks[page].append(text)
-    return [["\n\n".join(page) for page in blocks]]
+            blocks[page].setdefault(line, []).append(text)
+    return [["\n\n".join(map(_as_block, page.values())) for page in blocks]]
+
+
+def _as_block(runs: list[str]) -> str:
+    return runs[0].strip() if len(runs) == 1 else " ".join("".join(runs).split())
 
 
 def path_probabilities(parents: np.ndarray, given_parent: np.ndarray) -> np.ndarray:

@@ -26,6 +26,8 @@ _SEMANTIC_TAGS = {
 _MANNERS = [(1, 1), (1, 0.3), (0, 1), (0.5, 0.6), (0, 0), (0, 0)]
 _WRAPPERS = """wrapper container page row col inner layout
     has-sidebar with-ads no-nav site-content""".split()
+_PHRASES = ["privacy", "comments", "share", "copyright", "related", "cookies"]
+_TOPICS = ["footer", "footer", "links", "notice", "advert", "sidebar", "header", "menu", "comment"]
 
 
 def training_pages(count: int = 1500, seed: int = 0) -> list[str]:
@@ -45,7 +47,10 @@ class _Composer:
     def page(self) -> str:
         beside = self._some(self._related, self._comments, self._advert, self._form, odds=0.35)
         column = self._some(self._menu, self._advert, self._notice, odds=0.2)
-        column += self._article() + beside
+        if self._often(0.15 * (self.named == 1)):
+            column += self._some(self._comments, odds=0.7) + beside
+        else:
+            column += self._article() + beside
         if self._often(0.5):
             as_main = self._often(self.semantic)
             column = self._tag("main", column) if as_main else self._wrapped(column)
@@ -74,6 +79,8 @@ class _Composer:
         if self._often(0.15):
             title = self._part("header", title)
         title, body = title if self._often(0.85) else "", self._blocks()
+        if self._often(0.25 * (1 in (self.semantic, self.named))):
+            body = body * self._often(0.7) + self._several(self._topic, 1, 3)
         if self._often(0.1):
             return title + body
         if self._often(0.08) and (names := self._names("content")):
@@ -93,7 +100,7 @@ class _Composer:
         box_names = self.chance.choice(["", ' class="block"', self._names("content")])
         blocks = []
         for _ in range(self.chance.choice([1, 2, 3, 4, 5, 7, 10, 17])):
-            block = self._main(tag, self._prose(1, longest)) + self._some(*kinds, odds=0.07)
+            block = self._main(tag, self._paragraph(longest)) + self._some(*kinds, odds=0.07)
             block = self._tag(box, block, box_names) if box else block
             blocks.append(self._some(self._inset, odds=0.15 * bool(blocks)) + block)
         if len(blocks) > 3 and self._often(0.2):
@@ -102,8 +109,30 @@ class _Composer:
             return self._some(self._inset).join(halves)
         return "".join(blocks)
 
+    def _paragraph(self, longest: int) -> str:
+        """Prose that may use a phrase of notices, or have an advert in the middle of a line."""
+        text = self._prose(1, longest)
+        if self._often(0.1):
+            text += f"{self._words(1, 5)} {self.chance.choice(_PHRASES)} {self._prose(1, 1)}"
+        if self._often(0.05 * (1 in (self.semantic, self.named))):
+            role = self.chance.choice(["advert", "advert", "notice", "comment"])
+            pitch = self.chance.choice([self._prose(1, 1), self._link(1, 5), self._words(1, 6)])
+            text += self._tag("span", pitch, f' class="{self._name(role)}"') + self._prose(0, 1)
+        return text
+
+    def _topic(self) -> str:
+        """A section whose id was made from its heading, and happens to hold the name of a part."""
+        paragraphs = self._several(lambda: self._main("p", self._paragraph(6)), 1, 4)
+        heading = self._subheading() if self._often(0.75) else ""
+        return self._tag("section", heading + paragraphs, self._topical_id() * self._often(0.7))
+
+    def _topical_id(self) -> str:
+        words = [self._name(self.chance.choice(_TOPICS)), *self._words(1, 2).split()]
+        return f' id="{"-".join(self.chance.sample(words, len(words)))}"'
+
     def _subheading(self) -> str:
-        return self._main(self.chance.choice(["h2", "h3"]), self._words(1, 8))
+        marks = f"{self._topical_id() * self._often(0.15)} {MAIN_TEXT_MARK}"
+        return self._tag(self.chance.choice(["h2", "h3"]), self._words(1, 8), marks)
 
     def _remark(self) -> str:
         """An article's own paragraph may use the phrases of notices, too."""
@@ -115,6 +144,9 @@ class _Composer:
         return self._tag("ul", self._several(lambda: self._main("li", text()), 2, 6))
 
     def _quote(self) -> str:
+        if self._often(0.15):
+            remark = self._tag("span", self._words(1, 9), f' class="comment" {MAIN_TEXT_MARK}')
+            return self._main("pre", f"{self._words(0, 12)} {remark} {self._words(0, 12)}")
         if self._often(0.4):
             return self._tag("blockquote", self._main("p", self._prose(1, 3)))
         return self._main(
@@ -214,15 +246,20 @@ class _Composer:
         if tag is None and role in _SEMANTIC_TAGS and self._often(self.semantic):
             names = self._names(role) * self._often(0.3)
             return self._tag(self.chance.choice(_SEMANTIC_TAGS[role]), inside, names)
-        return self._tag(
-            tag or self.chance.choice(["div", "div", "section"]), inside, self._names(role)
-        )
+        tag = tag or self.chance.choice(["div", "div", "section"])
+        return self._tag(tag, inside, self._names(role, "div" if role == "comment" else tag))
 
-    def _names(self, role: str) -> str:
+    def _names(self, role: str, tag: str = "div") -> str:
         if not self._often(self.named):
             return f' class="{self.chance.choice(self.lexicon)}x"' * self.has_classes
         prefix = self.chance.choice(["", "", "", "site-", "post-", "main-"])
-        return f' class="{prefix}{self.chance.choice(NAME_GROUPS[f"named_{role}"].split())}"'
+        attribute = "id" if self._often(0.25) else "class"
+        # On a section, such an id would read like a topic.
+        suffix = "-box" * self._often(0.3 * (attribute == "class" or tag != "section"))
+        return f' {attribute}="{prefix}{self._name(role)}{suffix}"'
+
+    def _name(self, role: str) -> str:
+        return self.chance.choice(NAME_GROUPS[f"named_{role}"].split())
 
     def _wrapped(self, inside: str, odds: float = 1.0) -> str:
         if not self._often(odds):
