@@ -1,10 +1,15 @@
 """The whole-table reports and the pipeline, on sample, planted and empty tables."""
 
+import base64
 import hashlib
+import html
+import re
+import zlib
 
 import pytest
 
 import corpus_pipeline
+from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, documents, edited, in_order, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, run_sql
 from walkshed.llm import reports
@@ -72,6 +77,48 @@ def test_digests_are_those_of_the_outputs(spark, tmp_path):
     assert tuple(tokens) == (1, 2, digest("320 2368"), digest("a</w> cat</w>"))
 
 
+def test_folds_totals_and_checksums_of_the_reports(spark, tmp_path):
+    texts = {n: prose(n % 35, n % 35) for n in range(40)} | {40: None}
+    pages = [(1, "u", "é"), (2, "u", "é"), (3, None, None)]
+    source = source_with(spark, tmp_path, documents=texts.items(), pages=pages)
+
+    held_out = {n: zlib.crc32(str(n).encode()) % 10 == 0 for n in texts}
+    training = [text for n, text in texts.items() if not held_out[n]]
+    total = sum(len(brute_force.words(text)) + 1 for text in training)
+    scores = sorted(reports.language_model_scores(spark, source).collect())
+    expected = brute_force.word_scores(training, texts.values())
+    for row, (tokens, known, base) in zip(scores, expected):
+        assert row[1:6] == (held_out[row.doc_id], tokens, known, total, pytest.approx(base))
+    assert len(scores) == len(texts) > len(training)
+
+    manifest = sorted(reports.shard_manifest(spark, source).drop("shard", "slot").collect())
+    encoded = [(n, (text or "").encode()) for n, text in texts.items()]
+    assert manifest == [(n, len(e) + 1, zlib.crc32(e), "bytes", None) for n, e in encoded]
+
+    digests = (hashlib.sha1(payload.encode()).digest() for payload in ("é", ""))
+    letter, nothing = (base64.b32encode(digest).decode() for digest in digests)
+    assert sorted(reports.archived_pages(spark, source).collect()) == [
+        (1, 2, letter, "revisit", 2),
+        (2, 2, letter, "response", None),
+        (3, 0, nothing, "response", None),
+    ]
+
+
+def test_the_sample_s_pages_give_exactly_their_articles(spark, sample_dir):
+    pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
+    for row in reports.page_texts(spark, sample_dir).join(pages, "page_id").collect():
+        article = re.search("<article>(.*)</article>", row.html, re.DOTALL)[1].replace("<br>", " ")
+        blocks = (re.sub("<[^>]*>", "", block) for block in re.split("</?(?:p|h1)>", article))
+        blocks = (" ".join(html.unescape(block).split()) for block in blocks)
+        assert row.text == "\n\n".join(filter(None, blocks)) and row.n_chars == len(row.text)
+
+
+def test_a_null_and_an_empty_text_without_ids_are_different_rows(spark, no_rows):
+    docs = documents(spark, [None, "", ""], [None] * 3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, no_rows)
+    assert [row.text for row in in_order(kept)] == [None, ""]
+
+
 def test_the_command_line_stores_a_report(spark, sample_dir, out):
     main(["page_texts", "--source", sample_dir, "--output", out], spark)
     assert spark.read.parquet(out).selectExpr("min(n_chars)").first()[0] > 0

@@ -62,8 +62,9 @@ def one_per_group(
     key, chosen = corpus.unused_name(docs, "_row"), corpus.unused_name(docs, "_chosen")
     keepers = _groups(docs, rule, False, block).where("keeper AND n_shingles > 0")
     keepers = keepers.select(F.concat_ws(":", F.hex("digest"), "component_id").alias(key))
+    unless_null = F.when(F.col("text").isNotNull(), F.hex(text_digest()))
     return (
-        docs.withColumn(key, F.concat_ws(":", F.hex(text_digest()), "doc_id"))
+        docs.withColumn(key, F.concat_ws(":", unless_null, "doc_id"))
         .dropDuplicates([key])
         .join(keepers.withColumn(chosen, F.lit(True)), key, "left")
         .where(rf"{chosen} OR NOT coalesce(text, '') RLIKE '[^ \\x09-\\x0D]'")

@@ -56,7 +56,11 @@ def encode(docs: DataFrame, vocabulary: str | None = None, round_trip: bool = Fa
 
 
 def decode(rows: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Add the text ``decoded`` from ``ids``. Null and unknown ids are skipped; no ids give ''."""
+    """Add the text ``decoded`` from ``ids``. Null and unknown ids are skipped; no ids give ''.
+
+    Lists of any length are decoded whole, and repeated rows alike. An empty table stays empty, and
+    a column named ``decoded`` is replaced.
+    """
     tokenizer = Tokenizer(vocabulary)
     return annotate(rows, lambda ids: [tokenizer.decode(ids)], "decoded string", ["ids"])
 
