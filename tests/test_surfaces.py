@@ -7,13 +7,18 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import area, area_tables, multipolygon, place, polygon, square
-from tests.support import distances, holds, rows_of, run_sql
+from tests.support import distances, holds, keyed, rows_of, run_sql
+from walkshed.functions.geojson import vertex_count
+from walkshed.operators import coverage, point_index
+from walkshed.operators.subdivide import PIECE_VERTICES, subdivided
 from walkshed.plain_sql import statement
-from walkshed.plans.access.supply import gym_trade_areas
+from walkshed.plans.access.supply import gym_trade_areas, walkable_area_share
 from walkshed.plans.dashboard.tiles import map_tile_export, read_tile
 from walkshed.plans.geometry.overlaps import boundary_overlaps
+from walkshed.plans.models.staging import Models
 from walkshed.sources.table import Table
 
 AREA_ID = "census_block_group"
@@ -128,3 +133,61 @@ def test_tiles_hold_each_point_of_an_area_exactly_once(spark, sample_dir, out):
             assert piece["opportunity_score"] == shape["opportunity_score"]
         assert sum(piece["surface_share"] for piece in tiles.values()) == pytest.approx(1, abs=1e-4)
     assert read_tile(Table(spark, out, "map_tiles"), 0, 0, 0).count() == len(shapes)
+
+
+def spy_on(monkeypatch, name, note):
+    """Have ``note`` see the arguments and the result of a step of the coverage operator."""
+    step, notes = getattr(coverage, name), []
+
+    def noted(*arguments):
+        rows = step(*arguments)
+        notes.append(note(arguments, rows))
+        return rows
+
+    monkeypatch.setattr(coverage, name, noted)
+    return notes
+
+
+def test_a_coast_of_5000_vertices_is_worked_on_in_pieces(spark, land, out, monkeypatch):
+    turns = np.linspace(0, 2 * np.pi, 5001) % (2 * np.pi)
+    coast = ((0.1 + 0.002 * np.sin(90 * turns)) * [np.cos(turns), np.sin(turns)]).T
+    size = np.sum(coast[:-1, 0] * coast[1:, 1] - coast[1:, 0] * coast[:-1, 1]) / 2
+    centres = [(x / 100 + 0.005, y / 100 + 0.005) for x in range(-11, 11) for y in range(-11, 11)]
+    plots = [area(f"plot {c}", polygon(square(c, 0.005)), residents=0) for c in centres]
+    gyms = [place(str(n), (0.02 + n * 1e-8, 0.02)) for n in range(2000)]
+    source = land(**area_tables(area("coast", polygon(coast.tolist())), *plots), places=gyms)
+
+    pieces = subdivided(Models(spark, source).shapes.where(f"{AREA_ID} = 'coast'"), AREA_ID)
+    largest, portions = pieces.agg(F.max(vertex_count()), F.sum("portion")).first()
+    assert largest <= PIECE_VERTICES and portions == pytest.approx(1)
+
+    overlaps = boundary_overlaps(spark, source).groupBy("first_area").sum().collect()
+    assert [row[:3] for row in overlaps] == [("coast", pytest.approx(size), pytest.approx(1))]
+
+    per_task = spy_on(
+        monkeypatch,
+        "_trapezoids_near",
+        lambda _, met: [row[1] for row in met.groupBy(F.spark_partition_id()).count().collect()],
+    )
+    walkable = keyed(walkable_area_share(spark, source), AREA_ID)["coast"]["walkable_share"]
+    assert walkable == pytest.approx(math.pi * (804 / 111_195) ** 2 / size, rel=0.02)
+    assert max(per_task[0]) < 0.6 * sum(per_task[0])
+
+    tiles = map_tile_export(spark, source, out, zooms=[15])
+    assert tiles.agg(F.sum("surface_share")).first()[0] == pytest.approx(1, abs=1e-4)
+    assert tiles.count() == tiles.select("tile_x", "tile_y").distinct().count() > 250
+
+
+def test_trade_areas_list_only_the_small_areas_on_their_rims(spark, land, monkeypatch):
+    monkeypatch.setattr(point_index, "CROWDED_BASE_CUBE", 10)
+    centres = [(x / 1000, y / 1000) for x in range(-18, 19) for y in range(-18, 19)]
+    plots = [area(str(centre), polygon(square(centre, 0.0005)), residents=1) for centre in centres]
+    source = land(**area_tables(*plots), places=[place(str(n), (n / 9000, 0)) for n in range(20)])
+    listed = spy_on(monkeypatch, "_shares_left", lambda arguments, _: arguments[2].count())
+
+    rows = gym_trade_areas(spark, source).collect()
+
+    for row in rows:
+        plots_inside = math.pi * (row.radius_meters / 111.195) ** 2
+        assert row.residents == pytest.approx(plots_inside, rel=1e-3)
+    assert len(rows) == 40 and listed[0] < 0.3 * sum(row.residents for row in rows)

@@ -7,16 +7,20 @@ Lines are drawn only where a point is near, so a vast shape costs no more than a
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from walkshed.config import Box
 from walkshed.functions import sphere
 from walkshed.functions.sphere import EARTH_RADIUS_M, POINT
+from walkshed.operators.concurrency import side_by_side
 from walkshed.operators.containment import points_in_boxes
-from walkshed.operators.frames import computed_once, over_all_cores, with_group_totals
+from walkshed.operators.frames import attach, computed_once, over_all_cores, with_group_totals
 from walkshed.operators.nearest import with_nearest
 from walkshed.operators.point_index import PointIndex
+from walkshed.operators.radius import Within, pairs_in_reach, with_totals
 from walkshed.operators.rings import with_box
 from walkshed.operators.trapezoids import CORNERS, SIZE, side_at, trapezoids
 from walkshed.sources.scratch import materialize
@@ -25,6 +29,8 @@ from walkshed.sources.scratch import materialize
 _STEPS = 32
 # A line is cut into stretches of so many steps, one bit each.
 _BITS = 62
+# The points near one band of a shape are dealt to tasks in lots of about this many.
+POINTS_PER_LOT = 128
 
 
 def covered_share(shapes: DataFrame, shape_id: str, points: PointIndex) -> DataFrame:
@@ -36,8 +42,8 @@ def covered_share(shapes: DataFrame, shape_id: str, points: PointIndex) -> DataF
     """
     covered = materialize(_covered_by_one(shapes, shape_id, points))
     others = shapes.join(covered, shape_id, "left_anti")
-    nearby = _points_near(others, shape_id, points.targets.select(*POINT), points.reach_m)
-    met = _trapezoids_near(others, shape_id, nearby, points.reach_m)
+    nearby = _points_near(with_box(others), shape_id, points.targets.select(*POINT), points.reach_m)
+    met = _trapezoids_near(others, shape_id, materialize(nearby), points.reach_m)
 
     rise = _degrees(points.reach_m)
     step = f"({rise} / {_STEPS})"
@@ -71,23 +77,75 @@ def covered_share(shapes: DataFrame, shape_id: str, points: PointIndex) -> DataF
     return scanned.union(covered.withColumn("share", F.lit(1.0)))
 
 
-def shares_in_circles(
-    shapes: DataFrame, shape_id: str, spots: DataFrame, radii: list[int]
+def totals_in_circles(
+    shapes: DataFrame, shape_id: str, spots: DataFrame, radii: list[int], figures: Sequence[str]
 ) -> DataFrame:
-    """For each distinct spot, ``radius`` and shape near it, the shape's ``share`` in the circle."""
-    nearby = _points_near(shapes, shape_id, spots, max(radii))
-    nearby = nearby.withColumn("radius", F.explode(F.lit(radii)))
+    """For each distinct spot and ``radius``, the shapes' ``figures`` by their share in the circle.
+
+    Small shapes can be many, so they are first counted whole wherever their middle is inside, by
+    bundles. Only those on a circle's rim are then listed with it, and corrected to their share.
+    """
+    middle = "(min_lon + max_lon) / 2 AS longitude", "(min_lat + max_lat) / 2 AS latitude"
+    boxes = with_box(shapes).selectExpr(shape_id, *figures, *Box._fields, *middle)
+    boxes = materialize(boxes.withColumn("extent", F.expr(f"{_farthest_corner()} + 0.01D")))
+    is_small, radius = F.col("extent") <= min(radii) / 2, F.explode(F.lit(radii))
+    middles, circles = side_by_side(
+        shapes.sparkSession,
+        lambda: PointIndex.of_spots(boxes.where(is_small), max(radii), (), {f: f for f in figures}),
+        lambda: PointIndex.of_rows(
+            spots.selectExpr(*POINT, "longitude AS spot", "latitude AS spot_lat"),
+            max(radii) + min(radii) / 2,
+            ["spot", "spot_lat"],
+        ),
+    )
+
+    totals = {f"{name}_{meters}": Within(meters, name) for meters in radii for name in figures}
+    by_radius = (", ".join([str(m), *(f"double({name}_{m})" for name in figures)]) for m in radii)
+    counted = with_totals(spots, middles, totals).selectExpr(
+        *POINT, f"stack({len(radii)}, {', '.join(by_radius)}) AS (radius, {', '.join(figures)})"
+    )
+    rings = boxes.where(is_small).withColumn("radius", radius)
+    rings = rings.selectExpr("*", "radius - extent AS nearest", "radius + extent AS farthest")
+    on_rim = pairs_in_reach(rings, circles, ("nearest", "farthest")).selectExpr(
+        shape_id,
+        *Box._fields,
+        "spot",
+        "spot - 360 * rint((spot - longitude) / 360) AS longitude",
+        "spot_lat AS latitude",
+        "radius",
+        "int(distance_meters <= radius) AS counted",
+    )
+    near_large = _points_near(boxes.where(~is_small), shape_id, spots, max(radii))
+    nearby = on_rim.union(near_large.withColumn("radius", radius).withColumn("counted", F.lit(0)))
+    corrections = _shares_left(shapes, shape_id, nearby, max(radii)).join(
+        boxes.select(shape_id, *figures), shape_id
+    )
+    amounts = (f"share * {name}" for name in figures)
+    return (
+        counted.union(corrections.selectExpr("spot", "latitude", "radius", *amounts))
+        .groupBy(*POINT, "radius")
+        .agg(*(F.expr(f"greatest(sum({name}), 0) AS {name}") for name in figures))
+    )
+
+
+def _farthest_corner() -> str:
+    """The greatest distance from a point to any part of a box; infinite if that is no corner."""
     corners = (
         sphere.distance(*POINT, lon, lat)
         for lon in ("min_lon", "max_lon")
         for lat in ("min_lat", "max_lat")
     )
     narrow = "greatest(longitude - min_lon, max_lon - longitude) < 90"
-    inside = f"{narrow} AND greatest({', '.join(corners)}) <= radius AS inside"
-    nearby = materialize(nearby.selectExpr(shape_id, *POINT, "spot", "radius", inside))
+    return f"IF({narrow}, greatest({', '.join(corners)}), double('inf'))"
+
+
+def _shares_left(shapes: DataFrame, shape_id: str, nearby: DataFrame, meters: float) -> DataFrame:
+    """For each circle and shape near it, the shape's ``share`` inside less what is ``counted``."""
+    inside = f"{_farthest_corner()} <= radius AS inside"
+    nearby = materialize(nearby.selectExpr(shape_id, *POINT, "spot", "radius", "counted", inside))
     rise = f"degrees(radius / {EARTH_RADIUS_M}D)"
     met = computed_once(
-        _trapezoids_near(shapes, shape_id, nearby.where("NOT inside"), max(radii)),
+        _trapezoids_near(shapes, shape_id, nearby.where("NOT inside"), meters),
         low=_share(f"latitude - {rise}", "south", "north"),
         high=_share(f"latitude + {rise}", "south", "north"),
     )
@@ -97,10 +155,9 @@ def shares_in_circles(
     cut = lines.groupBy("spot", "latitude", "radius", shape_id).agg(
         F.expr(f"sum({length} * (north - south) * (high - low) / {_STEPS} / whole) AS share")
     )
-    inside = nearby.where("inside").selectExpr(
-        "spot", "latitude", "radius", shape_id, "1D AS share"
-    )
-    return cut.union(inside).withColumnRenamed("spot", "longitude")
+    return cut.union(
+        nearby.selectExpr("spot", "latitude", "radius", shape_id, "double(inside) - counted")
+    ).where("share != 0")
 
 
 def _degrees(meters: float) -> str:
@@ -147,7 +204,7 @@ def _covered_by_one(shapes: DataFrame, shape_id: str, points: PointIndex) -> Dat
     return small.where("distance_meters <= room").select(shape_id)
 
 
-def _points_near(shapes: DataFrame, shape_id: str, spots: DataFrame, meters: float) -> DataFrame:
+def _points_near(boxes: DataFrame, shape_id: str, spots: DataFrame, meters: float) -> DataFrame:
     """Each shape's box with the points in reach of it.
 
     ``spot`` is the point's own longitude, and ``longitude`` the same on the shape's side of 180.
@@ -155,9 +212,7 @@ def _points_near(shapes: DataFrame, shape_id: str, spots: DataFrame, meters: flo
     edges = "min_lon, max_lon, min_lat, max_lat"
     run = _half_width("greatest(-min_lat, max_lat)", meters)
     widened = (
-        materialize(
-            with_box(shapes).selectExpr(shape_id, f"struct({edges}) AS box", f"{run} AS run")
-        )
+        materialize(boxes.selectExpr(shape_id, f"struct({edges}) AS box", f"{run} AS run"))
         .selectExpr("*", "explode(array(-360D, 0D, 360D)) AS turn")
         .selectExpr(
             shape_id,
@@ -200,6 +255,16 @@ def _trapezoids_near(
     )
     points = computed_once(nearby, band=f"floor(latitude / {rise})", run=run)
     key = [shape_id, "band"]
+    lots = points.groupBy(*key).agg(F.expr(f"ceil(count(*) / {POINTS_PER_LOT}) AS lots"))
+    lots = materialize(lots)
+    points, banded = (
+        attach(rows, lots, key, "inner").withColumn("lot", F.expr(lot)).drop("lots")
+        for rows, lot in [
+            (points, "pmod(xxhash64(longitude, latitude), lots)"),
+            (banded, "explode(sequence(0, lots - 1))"),
+        ]
+    )
+    key.append("lot")
     return (
         over_all_cores(points, *key)
         .join(over_all_cores(banded, *key).hint("merge"), key)

@@ -49,19 +49,30 @@ def totals_by_group(origins: DataFrame, index: PointIndex, totals: Totals) -> Da
     return with_totals(materialize(near.select(*origins.columns, *index.by)), index, totals)
 
 
-def pairs_in_reach(origins: DataFrame, index: PointIndex) -> DataFrame:
-    """A row for every origin and target in reach, with its details and ``distance_meters``."""
+def pairs_in_reach(
+    origins: DataFrame, index: PointIndex, ring: tuple[str, str] | None = None
+) -> DataFrame:
+    """A row for every origin and target in reach, with its details and ``distance_meters``.
+
+    ``ring`` names two columns of the origins, the least and the greatest distance wanted. Bundles
+    wholly inside or outside it stay closed.
+    """
+    in_ring = meets_ring = "true"
+    if ring:
+        inner, outer = (f"2 * sin({meters} / {2 * sphere.EARTH_RADIUS_M}D)" for meters in ring)
+        meets_ring = f"_far >= {inner} - {CHORD_MARGIN}D AND _near <= {outer} + {CHORD_MARGIN}D"
+        in_ring = f"distance_meters BETWEEN {ring[0]} AND {ring[1]}"
     origins = over_all_cores(origins.where(HAS_POINT), *origins.columns)
     probes, found = _probes(origins, index), []
     for level in range(index.depth + 1):
         found.append(
             _near_targets(probes, index, level)
             .selectExpr(*origins.columns, "_target.*", f"{METERS} AS distance_meters")
-            .where(f"distance_meters <= {index.reach_m}")
+            .where(f"distance_meters <= {index.reach_m} AND {in_ring}")
         )
         if level < index.depth:
             bundles = index.meet_bundles(probes, level).where(_bundle_touches(index.reach_m))
-            probes = opened(bundles, probes.columns)
+            probes = opened(bundles.where(meets_ring), probes.columns)
     return union_all(found)
 
 

@@ -15,12 +15,13 @@ from walkshed.functions.areas import code, enclosing_levels
 from walkshed.functions.scoring import REACHABLE, WALKABLE
 from walkshed.functions.sphere import POINT
 from walkshed.operators.concurrency import materialize_while
-from walkshed.operators.coverage import covered_share, shares_in_circles
+from walkshed.operators.coverage import covered_share, totals_in_circles
 from walkshed.operators.frames import attach, union_all
 from walkshed.operators.nearest import with_nearest
 from walkshed.operators.point_index import PointIndex
 from walkshed.operators.radius import Within, totals_by_group, with_totals
 from walkshed.operators.settings import in_passes
+from walkshed.operators.subdivide import PIECE, subdivided
 from walkshed.plans.models.mart import gym_counts
 from walkshed.plans.models.staging import Models, populated, score_demand
 from walkshed.sources.scratch import materialize, output_folder
@@ -119,7 +120,13 @@ def walkable_area_share(spark: SparkSession, source_dir: str) -> DataFrame:
         populated(shapes, models.head_counts.drop("pop_age_18_54")),
         lambda: PointIndex.of_spots(models.gyms, HALF_MILE_M, details=[PLACE_ID]),
     )
-    shares = covered_share(areas, AREA_ID, gyms)
+    pieces = subdivided(areas, AREA_ID)
+    shares = (
+        covered_share(pieces, PIECE, gyms)
+        .join(pieces.select(PIECE, AREA_ID, "portion"), PIECE)
+        .groupBy(AREA_ID)
+        .agg(F.expr("round(sum(share * portion), 6) AS share"))
+    )
     return areas.join(shares, AREA_ID, "left").selectExpr(
         AREA_ID, "total_population", "coalesce(share, 0D) AS walkable_share"
     )
@@ -143,12 +150,10 @@ def gym_trade_areas(spark: SparkSession, source_dir: str) -> DataFrame:
         lambda: materialize(models.gyms.select(PLACE_ID, *POINT)),
     )
     circle = [*POINT, "radius"]
-    totals = (
-        shares_in_circles(areas, AREA_ID, gyms.select(*POINT).distinct(), radii)
-        .join(areas.drop("geography"), AREA_ID)
-        .groupBy(*circle)
-        .agg(*(F.expr(f"sum(share * {figure}) AS {name}") for name, figure in figures.items()))
+    pieces = subdivided(areas, AREA_ID).selectExpr(
+        PIECE, "geography", *(f"portion * {figure} AS {name}" for name, figure in figures.items())
     )
+    totals = totals_in_circles(pieces, PIECE, gyms.select(*POINT).distinct(), radii, list(figures))
     return attach(gyms.withColumn("radius", F.explode(F.lit(radii))), totals, circle).selectExpr(
         PLACE_ID, "bigint(radius) AS radius_meters", *(f"coalesce({n}, 0D) AS {n}" for n in figures)
     )

@@ -11,8 +11,9 @@ from walkshed.config import AREA_ID, DEFAULT_FILTERS, Filters
 from walkshed.functions import geojson
 from walkshed.functions.scoring import WALKABLE
 from walkshed.operators.concurrency import side_by_side
-from walkshed.operators.frames import computed_once, over_all_cores, result
-from walkshed.operators.rings import rings, with_box
+from walkshed.operators.frames import computed_once, over_all_cores, result, union_all
+from walkshed.operators.rings import with_box
+from walkshed.operators.subdivide import PIECE, subdivided
 from walkshed.operators.trapezoids import surface
 from walkshed.plans.dashboard.selection import shown_areas
 from walkshed.plans.models.mart import MILES
@@ -22,6 +23,8 @@ from walkshed.sources.table import Table
 
 TILE = ("zoom", "tile_x", "tile_y")
 MIN_SHARE = 1e-6
+# Whole shapes are cut at no finer zoom than this. Their pieces are cut on, two zooms at a time.
+_FIRST_CUT, _ZOOM_STEP = 8, 2
 
 
 def map_tile_export(
@@ -60,54 +63,66 @@ def read_tile(table: Table, zoom: int, x: int, y: int) -> DataFrame:
 
 
 def _pieces(shapes: DataFrame, zooms: Sequence[int]) -> DataFrame:
-    shapes, key = materialize(with_box(shapes)), [*TILE, AREA_ID]
-    placed = computed_once(
-        over_all_cores(_tiles_of_parts(shapes, zooms).join(shapes, AREA_ID), *key),
+    """Each zoom is clipped from the pieces of a coarser one, so no shape goes to all its tiles."""
+    shapes, key = materialize(shapes), [*TILE, AREA_ID]
+    cut, levels = shapes.selectExpr("*", "false AS is_cut", *(f"0L AS {c}" for c in TILE)), []
+    for zoom in sorted({*zooms, *range(_FIRST_CUT, max(zooms), _ZOOM_STEP)}):
+        cut = materialize(_in_tiles(over_all_cores(cut, *key), zoom))
+        levels += [cut] * (zoom in zooms)
+    pieces = union_all(levels)
+    sizes = surface(subdivided(shapes, AREA_ID), [AREA_ID, PIECE], "size")
+    return (
+        pieces.join(surface(pieces.where("is_cut"), key, "size"), key, "left")
+        .join(sizes.groupBy(AREA_ID).agg(F.sum("size").alias("whole")), AREA_ID)
+        .withColumn("surface_share", F.expr("IF(is_cut, try_divide(size, whole), 1D)"))
+        .where(F.col("surface_share") > MIN_SHARE)
+        .select(*key, "surface_share", geojson.to_geojson().alias("geometry"))
+    )
+
+
+def _in_tiles(pieces: DataFrame, zoom: int) -> DataFrame:
+    """What the piece in each tile has in the tiles of a finer zoom."""
+    finer = computed_once(with_box(pieces), tiles=_tiles_of_parts(zoom)).selectExpr(
+        f"* EXCEPT (tiles, {', '.join(TILE)})", f"{int(zoom)}L AS zoom", "inline(tiles)"
+    )
+    framed = computed_once(
+        finer,
         west=_longitude("tile_x"),
         east=_longitude("tile_x + 1"),
         south=_latitude("tile_y + 1"),
         north=_latitude("tile_y"),
     )
-    is_cut = "min_lon < west OR max_lon > east OR min_lat < south OR max_lat > north"
+    juts_out = "min_lon < west OR max_lon > east OR min_lat < south OR max_lat > north"
     parts = geojson.clipped("geography.coordinates", "west", "east", "south", "north")
-    pieces = materialize(
-        placed.selectExpr(
-            *key,
-            f"{is_cut} AS is_cut",
-            f"""named_struct('type', 'MultiPolygon',
-                'coordinates', IF({is_cut}, {parts}, geography.coordinates)) AS geography""",
-        )
-    )
     return (
-        pieces.join(surface(pieces.where("is_cut"), key, "piece"), key, "left")
-        .join(surface(shapes, [AREA_ID], "whole"), AREA_ID)
-        .withColumn("surface_share", F.expr("IF(is_cut, try_divide(piece, whole), 1D)"))
-        .where(F.col("surface_share") > MIN_SHARE)
-        .select(*key, "surface_share", geojson.to_geojson().alias("geometry"))
+        computed_once(framed, parts=f"IF({juts_out}, {parts}, geography.coordinates)")
+        .where("size(parts) > 0")
+        .selectExpr(
+            *TILE,
+            AREA_ID,
+            f"is_cut OR {juts_out} AS is_cut",
+            "named_struct('type', 'MultiPolygon', 'coordinates', parts) AS geography",
+        )
     )
 
 
-def _tiles_of_parts(shapes: DataFrame, zooms: Sequence[int]) -> DataFrame:
-    """The tiles that the box of any of a shape's parts touches."""
+def _tiles_of_parts(zoom: int) -> str:
+    """Inside a piece's own tile, those of a finer zoom that the box of any of its parts touches."""
+    inside = f"shiftleft(1L, int({int(zoom)} - zoom))"
 
-    def span(*shares: str) -> str:
-        ends = (
-            f"bigint(least(greatest({share}, 0D) * pow(2, zoom), pow(2, zoom) - 1))"
-            for share in shares
-        )
-        return f"explode(sequence({', '.join(ends)}))"
+    def edge(end: str, axis: int) -> str:
+        return f"array_{end}(transform(part[0], p -> p[{axis}]))"
 
-    across = (f"(array_{end}(xs) + 180) / 360" for end in ("min", "max"))
-    down = (f"(1 - asinh(tan(radians(array_{end}(ys)))) / pi()) / 2" for end in ("max", "min"))
-    return (
-        rings(shapes, AREA_ID)
-        .where("ring_no = 0")
-        .withColumn("zoom", F.explode(F.lit(list(zooms)).cast("array<bigint>")))
-        .withColumn("tile_x", F.expr(span(*across)))
-        .withColumn("tile_y", F.expr(span(*down)))
-        .select(*TILE, AREA_ID)
-        .distinct()
-    )
+    def span(own: str, *shares: str) -> str:
+        first, last = f"{own} * {inside}", f"({own} + 1) * {inside} - 1"
+        ends = (f"bigint(least(greatest({at} * {2**zoom}, {first}), {last}))" for at in shares)
+        return f"sequence({', '.join(ends)})"
+
+    across = span("tile_x", *(f"({edge(end, 0)} + 180) / 360" for end in ("min", "max")))
+    down = (f"(1 - asinh(tan(radians({edge(end, 1)}))) / pi()) / 2" for end in ("max", "min"))
+    column = f"transform({span('tile_y', *down)}, y -> struct(x AS tile_x, y AS tile_y))"
+    tiles = f"transform(geography.coordinates, part -> flatten(transform({across}, x -> {column})))"
+    return f"IF(size(geography.coordinates) = 1, {tiles}[0], array_distinct(flatten({tiles})))"
 
 
 def _longitude(column: str) -> str:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walkshed.config import AREA_ID, Box
 from walkshed.operators.containment import overlapping_boxes
 from walkshed.operators.rings import with_box
+from walkshed.operators.subdivide import PIECE, subdivided
 from walkshed.operators.trapezoids import surface
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import materialize
@@ -22,16 +24,23 @@ def boundary_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     Shared borders are no overlap, nor is an exclave that fills another area's hole. Sizes are in
     the plane of the written degrees, and the lesser id comes first.
     """
-    shapes = materialize(with_box(Models(spark, source_dir).shapes.select(AREA_ID, "geography")))
+    shapes = materialize(Models(spark, source_dir).shapes.select(AREA_ID, "geography"))
+    pieces = materialize(with_box(subdivided(shapes, AREA_ID)))
     ids = [f"{side}_area" for side in _SIDES]
-    pairs = overlapping_boxes(shapes.select(AREA_ID, *Box._fields), AREA_ID).toDF(*ids)
-    for side, area in zip(_SIDES, ids):
-        pairs = pairs.join(shapes.select(AREA_ID, "geography").toDF(area, f"{side}_shape"), area)
-    common = surface(pairs, ids, "overlap", [f"{side}_shape" for side in _SIDES])
+    boxes = pieces.select(F.struct(AREA_ID, PIECE).alias("name"), *Box._fields)
+    pairs = overlapping_boxes(boxes, "name").selectExpr("a.*", "b.*")
+    key = [f"{side}_{part}" for side in _SIDES for part in ("area", PIECE)]
+    pairs = pairs.toDF(*key).where(" != ".join(ids))
+    for side in _SIDES:
+        own = pieces.select(PIECE, "geography").toDF(f"{side}_{PIECE}", f"{side}_shape")
+        pairs = pairs.join(own, f"{side}_{PIECE}")
+    common = surface(pairs, key, "size", [f"{side}_shape" for side in _SIDES])
+    common = common.groupBy(*ids).agg(F.sum("size").alias("overlap"))
     overlaps = materialize(common.where(f"overlap > {MIN_OVERLAP_DEG2}D"))
 
     involved = overlaps.selectExpr(f"explode(array({', '.join(ids)})) AS {AREA_ID}").distinct()
-    sizes = materialize(surface(shapes.join(involved, AREA_ID, "left_semi"), [AREA_ID], "size"))
+    sizes = surface(pieces.join(involved, AREA_ID, "left_semi"), [AREA_ID, PIECE], "size")
+    sizes = materialize(sizes.groupBy(AREA_ID).agg(F.sum("size").alias("size")))
     for side, area in zip(_SIDES, ids):
         overlaps = overlaps.join(sizes.toDF(area, f"{side}_size"), area)
     shares = (f"overlap / {side}_size AS {side}_share" for side in _SIDES)
