@@ -8,9 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import change, place
-from tests.support import recorded_plans, stop_at
+from tests.builders import change, place, upload
+from tests.support import assert_same_rows, recorded_plans, run_sql, stop_at
+from tests.worlds import awkward_world
 from walkshed.cli import main
+from walkshed.jobs import JOBS
+from walkshed.plain_sql import statement
 from walkshed.streaming.raw_files import RawLineTables, follow_raw_files
 from walkshed.streaming.runner import Pace
 
@@ -87,3 +90,30 @@ def test_deliveries_with_restarts_and_a_crash_never_read_the_stored_lines(
     assert not any("raw_changes/data" in plan or "raw_lines_aside" in plan for plan in plans)
     assert any(Path(out, "raw_changes/progress/state").rglob("*.changelog"))
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_other_streams_and_loads_take_raw_files_in_place_of_their_table(spark, land, tmp_path, out):
+    world, folder = awkward_world(), tmp_path / "feed"
+    lines = [" ".join((row["payload"] or "").splitlines()) for row in world["place_feed"]]
+    world["place_feed"] = [{"line_id": n, "payload": text} for n, text in enumerate(lines, 1)]
+    source, name = land(**world), "stream_gym_change_impact"
+    sources = {"*": source, "place_feed": f"lines:{folder}"}
+    folder.mkdir()
+    for second, file in enumerate("cab"):
+        part = lines[len(lines) * second // 3 : len(lines) * (second + 1) // 3]
+        (folder / file).write_text("".join(f"{text}\n" for text in part), encoding="utf-8")
+        os.utime(folder / file, (time.time() - 9 + second,) * 2)
+
+    with stop_at("gym_change_impact", write=2), pytest.raises(StreamingQueryException):
+        JOBS[name](spark, sources, out, Pace(files_per_batch=1))
+
+    for job in name, "places_merge":
+        assert_same_rows(JOBS[job](spark, sources, out), run_sql(statement(job), source))
+
+
+def test_uploads_are_read_from_the_files_themselves(spark, land, tmp_path):
+    rows = upload("fixes.csv", ['060750101001,10,,7,"one, ""two"""', "", "n/a"], first_id=1)
+    (tmp_path / "fixes.csv").write_text("\n".join(row["raw_line"] for row in rows))
+
+    loaded = JOBS["manual_upload_load"](spark, {"manual_uploads": f"lines:{tmp_path}/*.csv"})
+    assert_same_rows(loaded, run_sql(statement("manual_upload_load"), land(manual_uploads=rows)))

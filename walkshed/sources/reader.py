@@ -12,8 +12,16 @@ from walkshed.functions import points
 from walkshed.functions.json_fields import typed_value
 from walkshed.sources import buckets
 from walkshed.sources.schemas import AREA_TABLES, SCHEMAS
+from walkshed.sources.scratch import materialize
+from walkshed.sources.text_lines import in_read_order, lines_in, with_line_numbers
 
 CATALOG_PREFIX = "catalog:"
+LINES_PREFIX = "lines:"
+# The tables that hold the lines of raw files, with their names for a line's id and its text.
+_LINE_TABLES = {
+    "place_feed": {"text": "payload"},
+    "manual_uploads": {"line_id": "upload_line_id", "text": "raw_line"},
+}
 # In a mapping of locations, the key for the tables that have none of their own.
 OTHER_TABLES = "*"
 _POINT = "struct<lon:double,lat:double>"
@@ -28,6 +36,9 @@ class Sources:
     ``catalog:<database>``. It may also map each table to a path or a ``catalog:<name>`` of its own.
     Nested columns may be structs, variants or JSON text, and a point may also be GeoJSON,
     well-known text or well-known binary.
+
+    The place feed and the manual uploads may be given as ``lines:<folder>``, the senders' own text
+    files. Their lines are then numbered in the order of the files' modification times and names.
     """
 
     def __init__(self, spark: SparkSession, location: Location) -> None:
@@ -36,7 +47,7 @@ class Sources:
 
     def read(self, table: str) -> DataFrame:
         """The table in its declared schema."""
-        if self.is_bucketed(table):
+        if self.is_bucketed(table) or self.is_raw_lines(table):
             return self.read_all_columns(table).select(*StructType.fromDDL(SCHEMAS[table]).names)
         where = self._where(table)
         in_catalog = where.startswith(CATALOG_PREFIX)
@@ -52,6 +63,9 @@ class Sources:
         where = self._where(table)
         if where.startswith(CATALOG_PREFIX):
             rows = self.spark.table(where.removeprefix(CATALOG_PREFIX))
+        elif self.is_raw_lines(table):
+            lines = lines_in(self.spark.read, where.removeprefix(LINES_PREFIX))
+            rows = numbered_lines(lines, table)
         elif self.is_bucketed(table):
             rows = buckets.read_bucketed(self.spark, where)
         else:
@@ -69,9 +83,18 @@ class Sources:
         in_files = table in AREA_TABLES and not where.startswith(CATALOG_PREFIX)
         return in_files and buckets.is_bucketed(self.spark, where)
 
+    def is_raw_lines(self, table: str) -> bool:
+        """Whether the table is given as a folder of text files."""
+        return table in _LINE_TABLES and self._where(table).startswith(LINES_PREFIX)
+
     def stream(self, table: str, **options: int | str) -> DataFrame:
-        """The table as a stream of the files that land in it, oldest first."""
+        """The table as a stream of the files that land in it, oldest first.
+
+        Each batch of raw lines has yet to pass through ``numbered_lines``.
+        """
         reader, where = self.spark.readStream.options(**options), self._where(table)
+        if self.is_raw_lines(table):
+            return lines_in(reader, where.removeprefix(LINES_PREFIX))
         if where.startswith(CATALOG_PREFIX):
             return _conform(reader.table(where.removeprefix(CATALOG_PREFIX)), table)
         # A plain path would have to be a folder; a pattern also matches a single file.
@@ -87,6 +110,13 @@ class Sources:
         return common + (f".{table}" if common.startswith(CATALOG_PREFIX) else f"/{table}.parquet")
 
 
+def numbered_lines(lines: DataFrame, table: str, ids_after: int = 0) -> DataFrame:
+    """The lines of whole raw files as rows of a table of lines."""
+    numbered = with_line_numbers(materialize(in_read_order(lines)), ids_after)
+    named = numbered.withColumnsRenamed({"landed_at": "loaded_at", **_LINE_TABLES[table]})
+    return _conform(named, table)
+
+
 def declared_columns(rows: DataFrame, table: str) -> dict[str, Column]:
     """Each of a table's declared columns, converted from the form that the rows have it in."""
     found = {field.name.lower(): field.dataType for field in rows.schema}

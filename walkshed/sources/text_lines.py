@@ -1,4 +1,4 @@
-"""Raw text files as a stream of lines, each named by its file and its number in that file.
+"""Raw text files as lines, each named by its file and its number in that file.
 
 Spark reads a large file in blocks, in several tasks, and tells only at which byte a block starts.
 So the lines are counted per block, and each block starts after the lines of the blocks before it.
@@ -7,23 +7,25 @@ The numbers depend on the file alone, not on how it was split or which batch it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from walkshed.operators.frames import attach
+from walkshed.operators.ordered import running_total
 
 LINE = ("file_name", "line_no")
 _BLOCK = ["file_name", "_block"]
 
 
-def stream_lines(spark: SparkSession, folder: str, **options: int | str) -> DataFrame:
+def lines_in(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The ``text`` of each line, with its ``file_name`` and when that file ``landed_at``, in UTC.
 
     Files may be compressed, and must appear whole. Names that start with ``.`` or ``_`` are
     skipped, so a sender can write under such a name and then rename.
     """
     since_1970 = "unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND"
-    return spark.readStream.options(**options).text(folder).selectExpr(
+    return reader.text(folder).selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         f"TIMESTAMP_NTZ '1970-01-01' + {since_1970} AS landed_at",
         "_metadata.file_block_start AS _block",
@@ -31,18 +33,24 @@ def stream_lines(spark: SparkSession, folder: str, **options: int | str) -> Data
     )
 
 
-def in_read_order(batch: DataFrame) -> DataFrame:
-    """Note the order in which a batch's lines are read. Store the result before numbering it."""
-    return batch.withColumn("_read", F.monotonically_increasing_id())
+def in_read_order(lines: DataFrame) -> DataFrame:
+    """Note the order in which the lines are read. Store the result before numbering it."""
+    return lines.withColumn("_read", F.monotonically_increasing_id())
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, from 1 in each file, to all the stored lines of some files."""
-    so_far = "sum(_lines) OVER (PARTITION BY file_name ORDER BY _block)"
-    shifts = (
-        lines.groupBy(*_BLOCK)
-        .agg(F.count("*").alias("_lines"), F.max("_read").alias("_last"))
-        .selectExpr(*_BLOCK, f"{so_far} - _last AS _shift")
+def with_line_numbers(lines: DataFrame, ids_after: int | None = None) -> DataFrame:
+    """Add ``line_no``, from 1 in each file, to all the stored lines of some files.
+
+    With ``ids_after`` they also get a ``line_id``, which counts on from there through all the files
+    in the order in which they landed.
+    """
+    blocks = lines.groupBy("landed_at", *_BLOCK).agg(
+        F.count("*").alias("_lines"), F.max("_read").alias("_last")
     )
-    numbered = attach(lines, shifts, _BLOCK).withColumn("line_no", F.expr("_read + _shift"))
-    return numbered.drop("_block", "_read", "_shift")
+    ends = {"line_no": "sum(_lines) OVER (PARTITION BY file_name ORDER BY _block)"}
+    if ids_after is not None:
+        blocks = running_total(blocks, [], ["landed_at", *_BLOCK], "_lines")
+        ends["line_id"] = f"running_total + {int(ids_after)}"
+    shifts = blocks.selectExpr(*_BLOCK, *(f"{end} - _last AS {name}" for name, end in ends.items()))
+    numbers = {name: F.col(name) + F.col("_read") for name in ends}
+    return attach(lines, shifts, _BLOCK).withColumns(numbers).drop("_block", "_read")

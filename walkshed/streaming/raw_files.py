@@ -11,7 +11,7 @@ from walkshed.operators.concurrency import side_by_side
 from walkshed.plans.loads.places import CHANGE_COLUMNS, parse_lines
 from walkshed.sources.scratch import materialize
 from walkshed.sources.table import Table
-from walkshed.sources.text_lines import LINE, in_read_order, stream_lines, with_line_numbers
+from walkshed.sources.text_lines import LINE, in_read_order, lines_in, with_line_numbers
 from walkshed.streaming import repeats
 from walkshed.streaming.runner import CATCH_UP, Pace, StateSize, run_batches
 
@@ -70,7 +70,7 @@ def follow_raw_files(
     times, and those of one batch that tie in the order of their names.
     """
     tables = RawLineTables(spark, output_dir)
-    lines = stream_lines(spark, str(folder), **pace.batch_limit).withColumn(
+    lines = lines_in(spark.readStream.options(**pace.batch_limit), str(folder)).withColumn(
         "digest", F.expr("substring(unhex(sha2(text, 256)), 1, 16)")
     )
 

@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from walkshed.session import configured
-from walkshed.sources.reader import Sources
+from walkshed.sources.files import Folder
+from walkshed.sources.reader import Sources, numbered_lines
 from walkshed.sources.scratch import scratch_scope
 from walkshed.sources.table import Table
 
@@ -55,8 +56,18 @@ def follow(
 
     The stream's progress is saved in the target's folder, and the next run goes on from there.
     """
-    rows = sources.stream(table, **pace.batch_limit)
-    run_batches(rows, target, lambda batch, _: handle(batch), pace)
+    last_ids = Folder(sources.spark, f"{target.path}/progress/last_line_ids")
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        if sources.is_raw_lines(table):
+            # Each batch notes its last id, so one that is replayed gives its lines the same again.
+            before = int(last_ids.read_text(str(number - 1))) if number else 0
+            batch = numbered_lines(batch, table, before)
+            if not last_ids.exists(str(number)):
+                last_ids.create_text(str(number), str(before + batch.count()))
+        handle(batch)
+
+    run_batches(sources.stream(table, **pace.batch_limit), target, on_batch, pace)
     if not target.exists():
         # No file has landed yet; readers get empty tables.
         with scratch_scope():
