@@ -114,8 +114,9 @@ def test_hand_written_layouts(layout):
             [],
         ),
         (f"<article><p>{A} {B} Privacy matters. {C}</article>", [f"{A} {B} Privacy matters. {C}"]),
+        (f'<p class="ad">{A}</p><article><h1>Hi</h1><p>Hi</article><footer>{B}', ["Hi", "Hi"]),
     ],
-    ids=["topical id", "slash in a script tag", "inline adverts", "code", "no article", "phrase"],
+    ids=["topical id", "script", "inline adverts", "code", "no article", "phrase", "one word"],
 )
 def test_awkward_pages(markup, blocks):
     assert main_texts(pa.array([markup]), default_extractor()) == [["\n\n".join(blocks)]]

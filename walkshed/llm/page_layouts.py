@@ -79,6 +79,8 @@ class _Composer:
         if self._often(0.15):
             title = self._part("header", title)
         title, body = title if self._often(0.85) else "", self._blocks()
+        if self._often(0.08 * (self.semantic == 1)):
+            return self._tag("article", title + self._main("p", self._words(1, 4)))
         if self._often(0.25 * (1 in (self.semantic, self.named))):
             body = body * self._often(0.7) + self._several(self._topic, 1, 3)
         if self._often(0.1):
