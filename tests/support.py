@@ -81,7 +81,7 @@ def _before_each_write(note: Callable[[DataFrame], None]) -> Iterator[None]:
 
         return patch.object(DataFrameWriter, name, note_and_write)
 
-    with noting("parquet"), noting("saveAsTable"):
+    with noting("parquet"), noting("insertInto"):
         yield
 
 

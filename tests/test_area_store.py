@@ -48,6 +48,12 @@ def test_raw_boundaries_are_parsed_once_and_stay_where_they_are(
     assert not [table for table in spark.catalog.listTables() if "walkshed" in table.name]
 
 
+def test_a_mart_is_built_even_if_the_catalog_takes_no_table(spark, in_many_files, configure):
+    configure({"spark.sql.sources.bucketing.maxBuckets": "1"})
+    expected = run_sql(statement("national_mart"), in_many_files)
+    assert_same_rows(JOBS["national_mart"](spark, in_many_files), expected)
+
+
 def test_all_four_stored_tables_join_without_an_exchange(spark, store, in_many_files, as_if_large):
     plan = final_plan(Models(spark, store).demand)
 

@@ -7,6 +7,7 @@ bucket. The wide columns are written once and read once, and never cross the net
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,20 +16,26 @@ from pyspark.sql import functions as F
 
 from walkshed.operators.frames import task_count
 from walkshed.session import configured
-from walkshed.sources.buckets import MAX_BUCKETS, read_bucketed, write_bucketed
-from walkshed.sources.scratch import scratch_folder
+from walkshed.sources.buckets import MAX_BUCKETS, CatalogRefused, write_bucketed
+from walkshed.sources.scratch import materialize, scratch_folder
 
 ADDRESS = ("_parked_task", "_parked_row")
 
+log = logging.getLogger(__name__)
+
 
 @contextmanager
 def parked(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows, stored with their ``ADDRESS``. Joins on it inside the block leave them still."""
-    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
-    address = F.spark_partition_id(), F.monotonically_increasing_id()
+    spark, address = rows.sparkSession, (F.spark_partition_id(), F.monotonically_increasing_id())
+    rows = rows.withColumns(dict(zip(ADDRESS, address)))
     # Buckets are chosen by hash. With twice as many as tasks, few hold more than one task's rows.
     buckets = min(2 * task_count(rows), MAX_BUCKETS)
-    write_bucketed(rows.withColumns(dict(zip(ADDRESS, address))), folder, ADDRESS[0], buckets)
+    try:
+        stored = write_bucketed(rows, scratch_folder(spark), ADDRESS[0], buckets)
+    except CatalogRefused:
+        log.warning("Without a table in the catalog, the parked rows will have to be shuffled.")
+        stored = materialize(rows)
     # By default Spark makes use of buckets only if they are keyed by the whole join key.
     with configured(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
-        yield read_bucketed(spark, folder)
+        yield stored

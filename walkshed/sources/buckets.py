@@ -12,6 +12,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from walkshed.sources.files import Folder
@@ -21,13 +23,18 @@ MAX_BUCKETS = 100_000
 _LAYOUT = "_walkshed_buckets.json"
 
 
-def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Write a new folder. Nothing is shuffled: each task writes a file per bucket that it holds."""
-    folder = Folder(rows.sparkSession, path)
-    with _passing_name(rows.sparkSession) as name:
-        rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=folder.uri)
+class CatalogRefused(RuntimeError):
+    """The session may not create a table in its current database. No row has been written."""
+
+
+def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Write a new folder, and return its rows. Each task writes a file per bucket that it holds."""
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, path)
     layout = {"key": key, "buckets": buckets, "columns": rows.schema.toNullable().toDDL()}
     folder.create_text(_LAYOUT, json.dumps(layout))
+    with _passing_name(spark, folder, **layout) as name:
+        rows.write.insertInto(name)
+        return spark.table(name)
 
 
 def is_bucketed(spark: SparkSession, path: str) -> bool:
@@ -38,20 +45,23 @@ def is_bucketed(spark: SparkSession, path: str) -> bool:
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     """The rows of such a folder, with a partition per bucket wherever that spares a shuffle."""
     folder = Folder(spark, path)
-    layout = json.loads(folder.read_text(_LAYOUT))
-    with _passing_name(spark) as name:
-        spark.sql(f"""
-            CREATE TABLE {name} ({layout["columns"]}) USING parquet
-            CLUSTERED BY ({layout["key"]}) SORTED BY ({layout["key"]})
-            INTO {layout["buckets"]} BUCKETS LOCATION {folder.sql_literal}""")
+    with _passing_name(spark, folder, **json.loads(folder.read_text(_LAYOUT))) as name:
         return spark.table(name)
 
 
 @contextmanager
-def _passing_name(spark: SparkSession) -> Iterator[str]:
-    """A fresh name for an external table. Dropping it afterwards leaves the files in place."""
+def _passing_name(
+    spark: SparkSession, folder: Folder, key: str, buckets: int, columns: str
+) -> Iterator[str]:
+    """A fresh external table on the folder. Dropping it afterwards leaves the files in place."""
     name = f"walkshed_{uuid.uuid4().hex}"
+    try:
+        spark.sql(f"""
+            CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key})
+            INTO {buckets} BUCKETS LOCATION {folder.sql_literal}""")
+    except (PySparkException, Py4JJavaError) as refusal:
+        raise CatalogRefused(f"the catalog takes no table for {folder.path}") from refusal
     try:
         yield name
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"DROP TABLE {name}")

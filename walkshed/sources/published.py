@@ -82,7 +82,7 @@ class PublishedFolder:
         self._editions = f"_editions/{name}"
         self._log = Folder(spark, f"{self._parent.path}/{self._editions}/log")
 
-    def stage(self, schema: StructType, write: Callable[[str], None]) -> str:
+    def stage(self, schema: StructType, write: Callable[[str], object]) -> str:
         """Have ``write`` fill a new folder, and return the edition's name for ``switch_to``."""
         folder = NewFolder(self.spark, f"{self._parent.path}/{self._editions}")
         write(folder.path)
