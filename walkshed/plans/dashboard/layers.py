@@ -13,7 +13,7 @@ from walkshed.functions.scoring import REACHABLE, WALKABLE
 from walkshed.operators.frames import computed_once, union_all
 from walkshed.operators.ordered import exact_quantiles
 from walkshed.plans.dashboard.selection import is_shown, shown_areas
-from walkshed.plans.models.mart import MILES
+from walkshed.plans.models.mart import MILES, mart_beside_boundaries
 from walkshed.plans.models.staging import Models
 from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
@@ -136,10 +136,10 @@ def choropleth_layer(
         shown = Table(spark, mart_table).read().where(is_shown(filters))
         store(shown.select(AREA_ID, *RAMPS, outline), shown)
     else:
-        with Models(spark, source_dir).parsed_once(outline) as models:
-            shown = shown_areas(models, filters, distances=True)
-            shown = materialize(shown.select(AREA_ID, *models.address, *RAMPS))
-            store(models.with_boundaries(shown), shown)
+        with mart_beside_boundaries(Models(spark, source_dir), outline) as (mart, parsed):
+            shown = mart.where(is_shown(filters)).select(AREA_ID, *parsed.address, *RAMPS)
+            shown = materialize(shown)
+            store(parsed.with_boundaries(shown), shown)
     return table.read().select(AREA_ID, F.inline("fills"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,24 +62,30 @@ def city_dashboard_refresh(
         )
 
     shown = mart.where("shown")
-    figures, domain = headline_figures(mart), materialize(metric_domains(shown, [metric]))
-    tables = {
-        "headline_figures": figures,
-        "headline_labels": headline_labels(figures),
-        "filter_options": filter_choices(mart),
-        "tier_summary": summarise_tiers(shown),
-        "rating_summary": summarise_ratings(shown),
-        "top_opportunities": best_areas(shown),
-        "map_legend": domain.withColumn("stops", F.lit(ramp(metric))),
-        "area_layer": with_fills(shown, domain).select(
+    figures, folder = headline_figures(mart), f"{output_dir}/dashboard"
+
+    def writes(**tables: DataFrame) -> list[Callable[[], Table]]:
+        return [partial(Table(spark, folder, name).replace, rows) for name, rows in tables.items()]
+
+    def write_map() -> None:
+        domain = materialize(metric_domains(shown, [metric]))
+        layer = with_fills(shown, domain).select(
             AREA_ID,
             geojson.outline().alias("outline"),
             F.inline_outer("fills"),
             *map(F.expr, labels()),
-        ),
-        "gym_markers": markers(models.gyms).where(F.lit(show_gyms)),
-    }
-    folder = f"{output_dir}/dashboard"
-    writes = (partial(Table(spark, folder, name).replace, rows) for name, rows in tables.items())
-    side_by_side(spark, *writes, partial(export_areas, shown, folder))
+        )
+        legend = domain.withColumn("stops", F.lit(ramp(metric)))
+        side_by_side(spark, *writes(area_layer=layer, map_legend=legend))
+
+    others = writes(
+        headline_figures=figures,
+        headline_labels=headline_labels(figures),
+        filter_options=filter_choices(mart),
+        tier_summary=summarise_tiers(shown),
+        rating_summary=summarise_ratings(shown),
+        top_opportunities=best_areas(shown),
+        gym_markers=markers(models.gyms).where(F.lit(show_gyms)),
+    )
+    side_by_side(spark, write_map, *others, partial(export_areas, shown, folder))
     return Table(spark, folder, "headline_figures").read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 from functools import partial
 
@@ -73,17 +74,18 @@ def city_mart_build(
         mart = store_city_mart(models, output_dir, build_mart(areas, gyms, rules)).read()
         return publish(name, mart).join(upstream["boundaries"].select(AREA_ID), AREA_ID)
 
+    def checked(names: Iterable[str]) -> DataFrame:
+        return check_models({name: build(name) for name in names}, checks)
+
     reports, failed, skipped = [], set(), set()
-    for layer in LAYERS:
-        skipped |= {name for name in layer if (failed | skipped) & set(MODELS[name].depends_on)}
-        built = {name: build(name) for name in layer if name not in skipped}
-        if not built:
-            continue
-        report = check_models(built, checks)
-        if strict:
-            report = materialize(report)
-            failed |= failed_models(report)
-        reports.append(report)
+    if strict:
+        for layer in LAYERS:
+            skipped |= {name for name in layer if (failed | skipped) & set(MODELS[name].depends_on)}
+            if wanted := [name for name in layer if name not in skipped]:
+                reports.append(materialize(checked(wanted)))
+                failed |= failed_models(reports[-1])
+    else:
+        reports = materialize_while(checked(upstream), lambda: checked(LAYERS[-1]))
 
     report_table = Table(spark, output_dir, "city_check_report")
     report_table.replace(union_all(reports), skipped=sorted(skipped))

@@ -72,8 +72,10 @@ def market_marts_build(
     stopped = notes.get("done_up_to", {}).get(rules_digest, {})
     if (done := stopped.pop(selection, None)) is not None:
         pending = markets.where(F.col(MARKET) > done)
-    areas, gyms = _market_inputs(pending, models)
-    ends = _batch_ends(areas, batches)
+    sizes = in_county_of(pending, models.sources.read("area_boundaries"))
+    (areas, gyms), ends = side_by_side(
+        spark, lambda: _market_inputs(pending, models), lambda: _batch_ends(sizes, batches)
+    )
 
     def build(after: int | None, last: int | None) -> tuple[DataFrame, DataFrame]:
         outside = (F.col(MARKET) <= F.lit(after)) | (F.col(MARKET) > F.lit(last))

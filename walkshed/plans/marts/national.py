@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from walkshed.config import AREA_ID, RULES, Rules
 from walkshed.functions import geojson
 from walkshed.operators.frames import result
-from walkshed.plans.models.mart import MART_COLUMNS, NEAREST_GYM, best_first, mart_of
+from walkshed.plans.models.mart import (
+    MART_COLUMNS,
+    NEAREST_GYM,
+    best_first,
+    mart_beside_boundaries,
+    mart_of,
+)
 from walkshed.plans.models.staging import Models, with_geography
 from walkshed.sources.scratch import output_folder
 from walkshed.sources.table import Table
@@ -26,8 +32,9 @@ def national_mart(
     across county lines and longitude 180.
     """
     table = Table(spark, output_folder(spark, output_dir), NATIONAL_MART)
-    with Models(spark, source_dir, rules=rules).parsed_once("geometry_json", "geography") as models:
-        table.replace(models.with_boundaries(mart_of(models)), rules=rules.to_json())
+    models = Models(spark, source_dir, rules=rules)
+    with mart_beside_boundaries(models, "geometry_json", "geography") as (mart, parsed):
+        table.replace(parsed.with_boundaries(mart), rules=rules.to_json())
     return result(table.read(), *MART_COLUMNS)
 
 

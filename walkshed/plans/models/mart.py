@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from walkshed.config import AREA_ID, PLACE_ID, RULES, Rules
 from walkshed.functions import scoring
 from walkshed.functions.scoring import REACHABLE, WALKABLE
-from walkshed.operators.concurrency import materialize_while
+from walkshed.operators.concurrency import materialize_while, side_by_side
 from walkshed.operators.nearest import with_nearest
 from walkshed.operators.point_index import PointIndex
 from walkshed.operators.radius import Totals, Within, with_totals
 from walkshed.plans.models.staging import DEMAND_COLUMNS, Models, with_geography
+from walkshed.sources.scratch import materialize
 from walkshed.sources.table import Table
 
 METERS = "distance_to_nearest_gym_meters"
@@ -97,6 +99,23 @@ def mart_of(models: Models, nearest: bool = True) -> DataFrame:
     return build_mart(areas, gyms, models.rules)
 
 
+@contextmanager
+def mart_beside_boundaries(
+    models: Models, *columns: str | Column
+) -> Iterator[tuple[DataFrame, Models]]:
+    """The mart, and the ``parsed_once`` models that can add these boundary columns to its rows."""
+    with ExitStack() as blocks:
+
+        def parse_and_score() -> tuple[DataFrame, Models]:
+            parsed = blocks.enter_context(models.parsed_once(*columns))
+            return materialize(parsed.areas), parsed
+
+        (areas, parsed), gyms = side_by_side(
+            models.spark, parse_and_score, lambda: index_gyms(models.gyms, models.rules)
+        )
+        yield build_mart(areas, gyms, models.rules), parsed
+
+
 def mart_with_boundaries(models: Models) -> DataFrame:
     """The mart as it is stored: with each area's boundary text and parsed boundary."""
     return with_geography(models.with_boundary_text(mart_of(models)))
