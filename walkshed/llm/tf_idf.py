@@ -38,6 +38,20 @@ class TermCounts:
         offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
         return cls(hashes, Vectors(pairs & 0xFFFFFFFF, counts, offsets))
 
+    @classmethod
+    def of_table(cls, docs: pa.Table) -> TermCounts:
+        """The same for the texts of a table, which are counted a piece at a time."""
+        parts = [cls.of(piece["text"]) for piece in corpus.pieces(docs.to_batches())]
+        if not parts:
+            return cls.of(docs["text"])
+        hashes = arrays.distinct(np.concatenate([part.hashes for part in parts]))
+        numbered = [part.numbered_by(hashes) for part in parts]
+        terms, counts, lengths = (
+            np.concatenate([getattr(part, name) for part in numbered])
+            for name in ("terms", "weights", "lengths")
+        )
+        return cls(hashes, Vectors(terms, counts.astype(np.int32), arrays.offsets_of(lengths)))
+
     def numbered_by(self, vocabulary: np.ndarray) -> Vectors:
         """The counts by place in a sorted vocabulary. Each other term gets the place after it."""
         places = np.arange(len(vocabulary), dtype=np.int32)

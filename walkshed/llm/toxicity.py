@@ -102,7 +102,7 @@ def fit_toxicity(
         room = {True: toxic_room, False: max_examples - toxic_room}
         drawn = _drawn(docs, labels, room, max_example_bytes)
         examples = _without_near_copies(drawn.toArrow().sort_by("doc_id"))
-        terms, toxic = TermCounts.of(examples["text"]), examples["toxic"].to_numpy()
+        terms, toxic = TermCounts.of_table(examples), examples["toxic"].to_numpy()
         idf = inverse_frequencies(docs, terms.hashes)
 
     intercept, slope = calibration(terms.counts, toxic, idf, neighbours)
@@ -139,13 +139,21 @@ def _drawn(docs: DataFrame, labels: DataFrame, room: dict[bool, int], budget: in
 
 def _without_near_copies(examples: pa.Table) -> pa.Table:
     """Of the examples of one label that agree in a min-hash of their shingles, keep the first."""
-    words, kept = Words(examples["text"], ALPHANUMERIC), np.arange(len(examples))
+    kept = np.arange(len(examples))
+    sketches = [_least_shingles(piece["text"]) for piece in corpus.pieces(examples.to_batches())]
+    for parts in zip(*sketches):
+        with_label = np.concatenate(parts) ^ examples["toxic"].to_numpy()
+        kept = np.intersect1d(kept, np.unique(with_label, return_index=True)[1])
+    return examples.take(kept)
+
+
+def _least_shingles(texts: pa.Array) -> np.ndarray:
+    """A few min-hashes of each text. Near copies are likely to agree in one of them."""
+    words = Words(texts, ALPHANUMERIC)
     # A text's last few words are no shingle, unless they are all that it has.
     whole = words.remaining() >= np.repeat(np.minimum(words.counts, _COPY_WORDS), words.counts)
     shingles, owners = words.shingles(_COPY_WORDS)[whole], words.texts()[whole]
-    for seed in range(_COPY_SKETCHES):
-        least = np.full(len(examples), np.iinfo(np.uint64).max, np.uint64)
-        np.minimum.at(least, owners, arrays.scramble(shingles, seed))
-        sketches = least ^ examples["toxic"].to_numpy()
-        kept = np.intersect1d(kept, np.unique(sketches, return_index=True)[1])
-    return examples.take(kept)
+    least = np.full((_COPY_SKETCHES, len(texts)), np.iinfo(np.uint64).max, np.uint64)
+    for seed, sketch in enumerate(least):
+        np.minimum.at(sketch, owners, arrays.scramble(shingles, seed))
+    return least
