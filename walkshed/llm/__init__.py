@@ -1,6 +1,6 @@
-"""Operators that turn web pages and raw text into training data for language models.
+"""Operators that turn web pages, raw text and embeddings into training data for language models.
 
-They take a DataFrame with a ``text`` column, or ``html`` for pages, and return it with their
+They take a DataFrame with a ``text`` column, or ``html`` or ``embedding``, and return it with their
 findings as further columns. Unless an operator says otherwise:
 
 - a null text counts as an empty one, and a text of any length is read whole;
