@@ -1,6 +1,7 @@
 """Refined eigenvectors against known ones, and whitening against plain NumPy."""
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -44,8 +45,8 @@ def test_refinement_reaches_double_precision(name, seed):
 
 def test_sub_solves_part_what_single_precision_cannot(monkeypatch):
     matrix, basis = with_spectrum(np.array([7, 3 + 2e-9, 3 + 1e-9, 3, 1]))
-    solve, solved = np.linalg.eigh, []
-    monkeypatch.setattr(eigen.np.linalg, "eigh", lambda m: solved.append(m) or solve(m))
+    solve, solved = eigen.rough_eigenvectors, []
+    monkeypatch.setattr(eigen, "rough_eigenvectors", lambda m: solved.append(m) or solve(m))
 
     vectors = refined_eigenvectors(matrix)[1]
 
@@ -54,6 +55,24 @@ def test_sub_solves_part_what_single_precision_cannot(monkeypatch):
     assert [len(m) for m in solved[:2]] == [5, 3] and {m.dtype.name for m in solved} == {"float32"}
 
 
+def test_the_first_decomposition_is_no_rounded_double_one():
+    matrix = with_spectrum(SPECTRA["separate"])[0].astype(np.float32)
+    vectors, rounded = eigen.rough_eigenvectors(matrix)[1], np.linalg.eigh(matrix)[1]
+
+    assert vectors.dtype == np.float32
+    assert np.finfo(np.float32).eps < np.abs(np.abs(vectors) - np.abs(rounded)).max() < 1e-3
+
+
+@pytest.mark.parametrize(
+    "routines", [None, SimpleNamespace(eigh_lo=lambda m, signature: (m[0] * np.nan, m * np.nan))]
+)
+def test_refinement_survives_a_missing_or_failing_single_precision_routine(monkeypatch, routines):
+    matrix = with_spectrum(SPECTRA["separate"])[0]
+    monkeypatch.setattr(np.linalg, "_umath_linalg", routines)
+
+    assert refined_eigenvectors(matrix)[0] == pytest.approx(SPECTRA["separate"], abs=1e-12)
+
+
 def test_the_report_against_numpy(spark, tmp_path):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(600, 9)) @ draw.normal(size=(9, 9)) + 5000

@@ -15,6 +15,20 @@ _EPSILON = np.finfo(np.float64).eps
 _MOST_STEPS = 30
 
 
+def rough_eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues, rising, and eigenvectors of a float32 matrix, in float32 arithmetic.
+
+    ``np.linalg.eigh`` would compute in double and round afterwards, so the routine behind it is
+    called directly. It stands in where NumPy lacks that routine or the routine does not converge.
+    """
+    if solve := getattr(getattr(np.linalg, "_umath_linalg", None), "eigh_lo", None):
+        with np.errstate(all="ignore"):
+            values, vectors = solve(matrix, signature="f->ff")
+        if np.isfinite(vectors).all():
+            return values, vectors
+    return np.linalg.eigh(matrix)
+
+
 def refined_eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The eigenvalues, falling, and unit eigenvectors as columns, to double precision."""
     scale = np.abs(matrix).max(initial=0)
@@ -23,7 +37,7 @@ def refined_eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not scale:
         return np.zeros(len(matrix)), np.eye(len(matrix))
     matrix = (matrix / scale + matrix.T / scale) / 2
-    rough, vectors = np.linalg.eigh(matrix.astype(np.float32))
+    rough, vectors = rough_eigenvectors(matrix.astype(np.float32))
     vectors, size = vectors.astype(np.float64), float(np.abs(rough).max())
     noise = 8 * _EPSILON * np.sqrt(len(matrix))
 
