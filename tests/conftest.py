@@ -5,7 +5,7 @@ import pytest
 
 from tests.builders import write_sources
 from tests.worlds import awkward_world
-from walkshed.operators import components, frames
+from walkshed.operators import components, frames, nearest
 from walkshed.session import get_session
 from walkshed.sources.scratch import scratch_scope
 
@@ -79,6 +79,7 @@ def as_if_large(configure, monkeypatch):
     """Take the paths that large inputs take: nothing is broadcast and no partitions are merged."""
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(components, "SMALL_GRAPH", 0)
+    monkeypatch.setattr(nearest, "FEW_MEETINGS", 0)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

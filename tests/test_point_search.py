@@ -45,7 +45,12 @@ def layout(request, monkeypatch):
     return request.param
 
 
-def test_totals_and_nearest(spark, layout):
+@pytest.fixture(params=["shared", "direct"])
+def descent(request, monkeypatch, layout):
+    monkeypatch.setattr(nearest, "FEW_MEETINGS", 0 if request.param == "shared" else np.inf)
+
+
+def test_totals_and_nearest(spark, layout, descent):
     origins, targets = scattered(1, 40), scattered(2, 60)
     index = PointIndex.of_spots(
         points_frame(spark, targets, "target"), 1609, weights={"ids": "target"}, details=["target"]
@@ -70,7 +75,7 @@ def test_pairs(spark, layout):
     assert sorted([row["origin"], row["target"]] for row in found) == expected
 
 
-def test_nearest_list(spark, layout):
+def test_nearest_list(spark, layout, descent):
     origins, targets = scattered(5, 30), scattered(6, 25)
     index = PointIndex.of_rows(points_frame(spark, targets, "target"), 900, ["target"], nearest=4)
     found = keyed(nearest_list(points_frame(spark, origins, "origin"), index, 4, "near"), "origin")
@@ -79,7 +84,8 @@ def test_nearest_list(spark, layout):
         assert [t["target"] for t in found[n]["near"]] == list(meters.argsort(kind="stable")[:4])
 
 
-def test_the_only_target_is_found_from_the_far_side_of_the_earth(spark):
+@pytest.mark.parametrize("layout", ["ordinary"], indirect=True)
+def test_the_only_target_is_found_from_the_far_side_of_the_earth(spark, descent):
     origins = frame(
         spark, [(0, 57.58, -37.77), (1, None, None)], "n int, longitude double, latitude double"
     )

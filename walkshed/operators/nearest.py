@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from walkshed.sources.scratch import materialize
 _SHARED_LEVEL = -1
 # With no more occupied cubes than this, that descent is made in a single step.
 FEW_CUBES = 2048
+# With no more origins times occupied cubes than this, sharing costs more shuffles than it saves.
+FEW_MEETINGS = 100_000
 _FEWEST_SPOTS_PER_TASK, _MOST_SPOTS_PER_TASK = 500, 200_000
 
 
@@ -82,36 +85,35 @@ def _candidates(spots: DataFrame, spot_count: int, index: PointIndex, count: int
     busy_cores = min(core_count(spots), spot_count / _FEWEST_SPOTS_PER_TASK)
     tasks = math.ceil(max(busy_cores, spot_count / _MOST_SPOTS_PER_TASK))
     placed = spots.selectExpr("*", *sphere.UNIT_VECTOR)
-    probes = (
-        _shared_descent(placed, index, count)
-        .selectExpr(*placed.columns, *CUBE, "_bound", "0D AS _spread")
-        .repartition(tasks, "_spot")
-    )
-    found = []
-    for level in range(_SHARED_LEVEL, index.depth + 1):
-        if level >= 0:
-            met = index.meet_targets(probes, level).where(f"{CHORD} <= _bound")
-            found.append(met.selectExpr(*spots.columns, f"{METERS} AS _meters", "_target"))
-        if level < index.depth:
-            bundles = _promising(index.meet_bundles(probes, level), ["_spot"], count)
-            probes = opened(bundles, probes.columns)
+    if spot_count * index.cube_count <= FEW_MEETINGS:
+        start, probes = _at_top(placed, index)
+    else:
+        start, probes = _SHARED_LEVEL, _shared_descent(placed, index, count)
+    probes = probes.selectExpr(*placed.columns, *CUBE, "_bound", "0D AS _spread")
+    probes, found = probes.repartition(tasks, "_spot"), []
+    for above, level in pairwise([start, *range(index.depth + 1)]):
+        bundles = _promising(index.meet_bundles(probes, above, level - above), ["_spot"], count)
+        probes = opened(bundles, probes.columns)
+        met = index.meet_targets(probes, level).where(f"{CHORD} <= _bound")
+        found.append(met.selectExpr(*spots.columns, f"{METERS} AS _meters", "_target"))
     return union_all(found)
 
 
+def _at_top(searchers: DataFrame, index: PointIndex) -> tuple[int, DataFrame]:
+    """The level at which one cube holds the whole sphere, and unbounded probes of that cube."""
+    top = min(-math.floor(math.log(2 / index.edge(0), FAN_OUT)), _SHARED_LEVEL) - 1
+    return top, searchers.selectExpr("*", *index.cube(top), "double('inf') AS _bound")
+
+
 def _shared_descent(placed: DataFrame, index: PointIndex, count: int) -> DataFrame:
     """Each spot with the cubes of the shared level that are worth a look from its own."""
     placed = placed.selectExpr("*", *index.cube(_SHARED_LEVEL, "_home"))
     home = [*(f"_home{axis}" for axis in AXES), *index.by]
-    # At the top level, a single cube holds the whole sphere.
-    top = min(-math.floor(math.log(2 / index.edge(0), FAN_OUT)), _SHARED_LEVEL) - 1
-    probes = (
-        placed.groupBy(*home)
-        .agg(
-            F.expr(f"{sphere.length('max({axis}) - min({axis})')} AS _spread"),
-            *(F.expr(f"(min({axis}) + max({axis})) / 2 AS {axis}") for axis in AXES),
-        )
-        .selectExpr("*", *index.cube(top), "double('inf') AS _bound")
+    homes = placed.groupBy(*home).agg(
+        F.expr(f"{sphere.length('max({axis}) - min({axis})')} AS _spread"),
+        *(F.expr(f"(min({axis}) + max({axis})) / 2 AS {axis}") for axis in AXES),
     )
+    top, probes = _at_top(homes, index)
     if index.cube_count <= FEW_CUBES:
         step = _SHARED_LEVEL - top
     else:
