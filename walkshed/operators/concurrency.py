@@ -44,4 +44,10 @@ def materialize_while[T](rows: DataFrame, action: Callable[[], T]) -> tuple[Data
 
 
 def _start(spark: SparkSession, pool: ThreadPoolExecutor, action: Callable[[], Any]) -> Future:
-    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+    def in_session() -> Any:
+        # A thread without an active session sees Spark's default settings. Were it the first to
+        # generate code, the cache of compiled classes would keep its default size for good.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(in_session))
