@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.builders import DOWNTOWN, north_of
-from tests.support import distances, frame, groups_of, keyed, rows_of
+from tests.support import distances, frame, groups_of, keyed, recorded_plans, rows_of
 from walkshed.operators import components, distance_matrix, linkage, nearest, point_index
 from walkshed.operators.nearest import nearest_list, with_nearest
 from walkshed.operators.point_index import PointIndex
@@ -66,6 +66,26 @@ def test_totals_and_nearest(spark, layout, descent):
         assert found[n]["distance_meters"] == pytest.approx(meters.min())
 
 
+def test_the_pairs_in_reach_are_neither_sorted_nor_given_details(spark):
+    index = PointIndex.of_spots(
+        points_frame(spark, scattered(2, 60), "target"), 1609, details=["target"]
+    )
+    with recorded_plans() as plans:
+        with_nearest(points_frame(spark, scattered(1, 40), "origin"), index, {"walk": Within(804)})
+
+    [folding] = [plan for plan in plans if "Join" in plan]
+    assert "HashAggregate" in folding and "Sort" not in folding and "_target#" not in folding
+
+
+@pytest.mark.parametrize("offset", [0.004, 3.0])
+def test_of_two_equally_distant_spots_the_lesser_id_wins(spark, offset):
+    targets = [(offset, 10), (-offset, 10), (-offset, 40), (offset, 40)]
+    index = PointIndex.of_spots(points_frame(spark, targets, "target"), 1609, details=["target"])
+    found = with_nearest(points_frame(spark, [(0, 10), (0, 40)], "origin"), index)
+
+    assert {row["origin"]: row["target"] for row in rows_of(found)} == {0: 0, 1: 2}
+
+
 def test_pairs(spark, layout):
     origins, targets = scattered(3, 20), scattered(4, 30)
     index = PointIndex.of_rows(points_frame(spark, targets, "target"), 1609, ["target"])

@@ -1,8 +1,9 @@
 """The nearest targets of each origin, exactly and at any distance.
 
-A radius join settles most origins. The others descend from the whole Earth through ever smaller
-bundles, dropping at each level those that cannot beat the best one (branch and bound, after
-Roussopoulos, Kelley and Vincent, 1995). A far-off city thus costs a few bundles, not its targets.
+A radius join tells most origins how far they need to look. The others descend from the whole Earth
+through ever smaller bundles, dropping at each level those that cannot beat the best one (branch and
+bound, after Roussopoulos, Kelley and Vincent, 1995). A far-off city thus costs a few bundles, not
+its targets.
 
 Origins are read more than once, so they should be stored or cheap to compute.
 """
@@ -20,7 +21,7 @@ from walkshed.functions import sphere
 from walkshed.functions.sphere import AXES, CHORD_MARGIN
 from walkshed.operators.frames import attach, core_count, over_all_cores, top_per_key, union_all
 from walkshed.operators.point_index import CHORD, CUBE, FAN_OUT, METERS, PointIndex, opened
-from walkshed.operators.radius import Totals, in_reach, spots_of, sums, zero_filled
+from walkshed.operators.radius import Totals, in_reach, probes_within, spots_of, sums, zero_filled
 from walkshed.sources.scratch import materialize
 
 # Origins that share a cube of this level make the descent to it together.
@@ -33,14 +34,21 @@ _FEWEST_SPOTS_PER_TASK, _MOST_SPOTS_PER_TASK = 500, 200_000
 
 
 def with_nearest(origins: DataFrame, index: PointIndex, totals: Totals | None = None) -> DataFrame:
-    """Add the details and ``distance_meters`` of the nearest target, and any ``totals``."""
+    """Add the details and ``distance_meters`` of the nearest target, and any ``totals``.
+
+    The many pairs in reach yield only numbers, which Spark folds in a hash table; to pick details
+    there, it would sort them all. A second look, only as far as the least distance found, fetches
+    the winner and whatever ties with it.
+    """
     totals, key = totals or {}, index.spot_key
-    best = F.expr("min(struct(_meters, _target)) FILTER (WHERE _meters IS NOT NULL) AS _best")
-    found = _numbered(_close_by(origins, index, totals).groupBy(*key).agg(best, *sums(totals)))
-    remote = found.where("_best._target IS NULL").drop("_best")
+    bound = F.expr(f"min(_far) + {CHORD_MARGIN}D AS _bound")
+    spots = _numbered(_close_by(origins, index, totals).groupBy(*key).agg(bound, *sums(totals)))
+    probes = probes_within(spots.where("_bound IS NOT NULL"), index, "_bound")
+    remote = spots.where("_bound IS NULL").drop("_bound")
     if remote_count := remote.count():
-        searched = _candidates(remote, remote_count, index, 1).groupBy(*remote.columns).agg(best)
-        found = found.where("_best._target IS NOT NULL").unionByName(searched)
+        probes = probes.unionByName(_remote_probes(remote, remote_count, index, 1))
+    best = F.expr("min(struct(_meters, _target)) AS _best")
+    found = _candidates(probes, remote.columns, index, 1).groupBy(*remote.columns).agg(best)
     found = found.selectExpr(*key, *totals, "_best._target.*", "_best._meters AS distance_meters")
     return zero_filled(attach(origins, found, key), totals)
 
@@ -63,7 +71,8 @@ def nearest_list(origins: DataFrame, index: PointIndex, count: int, name: str) -
     found = _numbered(listed(_close_by(origins, index, {}), key))
     remote = found.where(f"size({name}) < {count}").drop(name)
     if remote_count := remote.count():
-        searched = listed(_candidates(remote, remote_count, index, count), remote.columns)
+        probes = _remote_probes(remote, remote_count, index, count)
+        searched = listed(_candidates(probes, remote.columns, index, count), remote.columns)
         found = found.where(f"size({name}) = {count}").unionByName(searched)
     return attach(origins, found.drop("_spot"), key)
 
@@ -79,8 +88,20 @@ def _close_by(origins: DataFrame, index: PointIndex, totals: Totals) -> DataFram
     return union_all([in_reach(spots, index, totals), spots], allow_missing=True)
 
 
-def _candidates(spots: DataFrame, spot_count: int, index: PointIndex, count: int) -> DataFrame:
-    """Per spot, a few targets among which its ``count`` nearest are certain to be."""
+def _candidates(probes: DataFrame, spot: Sequence[str], index: PointIndex, count: int) -> DataFrame:
+    """From probes of base cubes, a few targets per spot that include its ``count`` nearest."""
+    found = []
+    for level in range(index.depth + 1):
+        met = index.meet_targets(probes, level).where(f"{CHORD} <= _bound")
+        found.append(met.selectExpr(*spot, f"{METERS} AS _meters", "_target"))
+        if level < index.depth:
+            bundles = _promising(index.meet_bundles(probes, level), ["_spot"], count)
+            probes = opened(bundles, probes.columns)
+    return union_all(found)
+
+
+def _remote_probes(spots: DataFrame, spot_count: int, index: PointIndex, count: int) -> DataFrame:
+    """Each spot with a ``_bound``, and with the base cubes that may hold its ``count`` nearest."""
     # A search takes far more work than a spot's few bytes suggest, so the tasks are counted here.
     busy_cores = min(core_count(spots), spot_count / _FEWEST_SPOTS_PER_TASK)
     tasks = math.ceil(max(busy_cores, spot_count / _MOST_SPOTS_PER_TASK))
@@ -89,14 +110,9 @@ def _candidates(spots: DataFrame, spot_count: int, index: PointIndex, count: int
         start, probes = _at_top(placed, index)
     else:
         start, probes = _SHARED_LEVEL, _shared_descent(placed, index, count)
-    probes = probes.selectExpr(*placed.columns, *CUBE, "_bound", "0D AS _spread")
-    probes, found = probes.repartition(tasks, "_spot"), []
-    for above, level in pairwise([start, *range(index.depth + 1)]):
-        bundles = _promising(index.meet_bundles(probes, above, level - above), ["_spot"], count)
-        probes = opened(bundles, probes.columns)
-        met = index.meet_targets(probes, level).where(f"{CHORD} <= _bound")
-        found.append(met.selectExpr(*spots.columns, f"{METERS} AS _meters", "_target"))
-    return union_all(found)
+    probes = probes.select(*placed.columns, *CUBE, "_bound").repartition(tasks, "_spot")
+    bundles = _promising(index.meet_bundles(probes, start, step=-start), ["_spot"], count)
+    return opened(bundles, probes.columns)
 
 
 def _at_top(searchers: DataFrame, index: PointIndex) -> tuple[int, DataFrame]:
@@ -119,20 +135,22 @@ def _shared_descent(placed: DataFrame, index: PointIndex, count: int) -> DataFra
     else:
         step, probes = 1, over_all_cores(probes, *home)
     for level in range(top, _SHARED_LEVEL, step):
-        bundles = _promising(index.meet_bundles(probes, level, step), home, count)
+        bundles = _promising(index.meet_bundles(probes, level, step), home, count, "_spread")
         probes = opened(bundles, probes.columns)
     return attach(placed, probes.select(*home, *CUBE, "_bound"), home, "inner")
 
 
-def _promising(bundles: DataFrame, searcher: Sequence[str], count: int) -> DataFrame:
+def _promising(
+    bundles: DataFrame, searcher: Sequence[str], count: int, spread: str = "0D"
+) -> DataFrame:
     """The bundles that start within their searcher's ``_bound``.
 
-    That is a distance within which ``count`` targets are known to lie, widened by the ``_spread``
+    That is a distance within which ``count`` targets are known to lie, widened by the ``spread``
     of the origins that the searcher stands for.
     """
     whole = f"PARTITION BY {', '.join(searcher)}"
     enough = "true" if count == 1 else f"sum(_rows) OVER ({whole} ORDER BY _far) >= {count}"
-    tighter = f"least(_bound, min(_certain) OVER ({whole}) + _spread + {CHORD_MARGIN}D)"
+    tighter = f"least(_bound, min(_certain) OVER ({whole}) + {spread} + {CHORD_MARGIN}D)"
     return (
         bundles.where("_near <= _bound")
         .withColumn("_certain", F.expr(f"IF({enough}, _far, NULL)"))

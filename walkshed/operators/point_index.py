@@ -44,7 +44,7 @@ MAX_DEPTH = 8
 CUBE = tuple(f"_cube{axis}" for axis in AXES)
 # From an origin: metres to a target, and straight lines to it and to both sides of a bundle.
 METERS = sphere.distance(*POINT, "_to_lon", "_to_lat")
-CHORD = sphere.length("{axis} - _to{axis}")
+CHORD = "sqrt(" + " + ".join(f"({a} - _to{a}) * ({a} - _to{a})" for a in AXES) + ")"
 _NEAR = sphere.length("greatest(_low{axis} - {axis}, {axis} - _high{axis}, 0D)")
 _FAR = sphere.length("greatest({axis} - _low{axis}, _high{axis} - {axis})")
 

@@ -102,7 +102,8 @@ def in_reach(spots: DataFrame, index: PointIndex, totals: Totals) -> DataFrame:
     """Per spot, the targets and unopened bundles in reach, with their share of each total.
 
     A bundle is opened only if the radius of a total may cut through it. An unopened one has no
-    ``_target``, and its ``_meters`` is less than that of any target in it.
+    ``_target``, and its ``_meters`` is less than that of any target in it. In a straight line, none
+    of a row's targets is beyond its ``_far``.
     """
     if any(total.meters > index.reach_m for total in totals.values()):
         raise ValueError(f"the index reaches only {index.reach_m} metres")
@@ -122,12 +123,13 @@ def in_reach(spots: DataFrame, index: PointIndex, totals: Totals) -> DataFrame:
     probes, found = _probes(spots, index), []
     for level in range(index.depth + 1):
         targets = _near_targets(probes, index, level).selectExpr("*", f"{CHORD} AS _chord")
-        found.append(shares(targets, _target_within, f"{METERS} AS _meters", *target))
+        measures = f"{METERS} AS _meters", "_chord AS _far"
+        found.append(shares(targets, _target_within, *measures, *target))
         if level == index.depth:
             break
         bundles = index.meet_bundles(probes, level).where(_bundle_touches(index.reach_m))
         whole = bundles.where(f"NOT ({is_cut})") if totals else bundles
-        found.append(shares(whole, _bundle_within, f"{at_least} AS _meters"))
+        found.append(shares(whole, _bundle_within, f"{at_least} AS _meters", "_far"))
         if not totals:
             break
         probes = opened(bundles.where(is_cut), probes.columns)
@@ -144,18 +146,20 @@ def zero_filled(rows: DataFrame, totals: Totals) -> DataFrame:
     return rows.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in totals})
 
 
-def _probes(origins: DataFrame, index: PointIndex) -> DataFrame:
-    """Each origin once for every base cube that its reach touches."""
+def probes_within(origins: DataFrame, index: PointIndex, chord: str) -> DataFrame:
+    """Each origin once for every base cube that a straight line of this length can touch."""
     probes = origins.selectExpr("*", *sphere.UNIT_VECTOR)
-    reach = sphere.chord(index.reach_m) + CHORD_MARGIN
     for axis in AXES:
-        first, last = (
-            sphere.cube_number(f"{axis} {sign} {reach!r}D", index.edge(0)) for sign in "-+"
-        )
+        first, last = (sphere.cube_number(f"{axis} {sign} {chord}", index.edge(0)) for sign in "-+")
         probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS _cube{axis}")
     return probes
 
 
+def _probes(origins: DataFrame, index: PointIndex) -> DataFrame:
+    """Each origin once for every base cube that its reach touches."""
+    return probes_within(origins, index, f"{sphere.chord(index.reach_m) + CHORD_MARGIN!r}D")
+
+
 def _near_targets(probes: DataFrame, index: PointIndex, level: int) -> DataFrame:
     reach = sphere.chord(index.reach_m) + CHORD_MARGIN
     return index.meet_targets(probes, level).where(f"{CHORD} <= {reach!r}D")
