@@ -326,3 +326,16 @@ def test_walkable_share_sees_a_thin_arm_between_many_vertices(spark, land):
 
     share = walkable_area_share(spark, source).first().walkable_share
     assert share == pytest.approx(0.617, abs=0.01)
+
+
+def test_walkable_share_where_edges_cross_within_rounding_of_a_vertex(spark, land):
+    block = [[0, 40], [0.02, 40], [0.02, 40.02], [0, 40.02], [0, 40]]
+    almost_level = [[0.01, 40.01], [0.03, math.nextafter(40.01, 90)]]
+    wing = [*almost_level, [0.03, 40.02], [0.01, 40.02], almost_level[0]]
+    source = land(
+        **numbered_areas([multipolygon([block], [wing])]), places=[place("middle", (0.01, 40.01))]
+    )
+
+    circle = math.pi * (804 / 111_195) ** 2 / math.cos(math.radians(40.01))
+    share = walkable_area_share(spark, source).first().walkable_share
+    assert share == pytest.approx(circle / 0.0005, abs=0.005)

@@ -234,7 +234,8 @@ def _trapezoids_near(
 ) -> DataFrame:
     """Each point near a shape with the trapezoids that it may reach, met by band of latitude.
 
-    A trapezoid has its number, its ``weight`` in the shape and the ``whole`` shape's size.
+    A trapezoid has its number, its ``weight`` in the shape and the ``whole`` shape's size. Where
+    edges cross within rounding of a vertex, it can be flat, and then has no line to be scanned on.
     """
     wanted = shapes.join(nearby.select(shape_id).distinct(), shape_id, "left_semi")
     cut = materialize(
@@ -243,7 +244,7 @@ def _trapezoids_near(
     rise, run = _degrees(meters), _half_width("latitude", meters)
     banded = (
         with_group_totals(cut, [shape_id], whole=F.expr(f"sum({SIZE})"))
-        .where("whole > 0")
+        .where(f"whole > 0 AND {SIZE} > 0")
         .selectExpr(
             shape_id,
             "trapezoid",
