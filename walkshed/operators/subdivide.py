@@ -39,7 +39,7 @@ def subdivided(shapes: DataFrame, shape_id: str) -> DataFrame:
         return whole
 
     pieces = union_all([*done, large])
-    sizes = materialize(surface(pieces, [shape_id, PIECE], "size").where("size > 0"))
+    sizes = materialize(pieces.select(shape_id, PIECE, surface().alias("size")).where("size > 0"))
     portions = with_group_totals(sizes, [shape_id], total=F.sum("size"))
     pieces = pieces.join(portions.selectExpr(PIECE, "size / total AS portion"), PIECE)
     return whole.unionByName(materialize(pieces))

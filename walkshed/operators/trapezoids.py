@@ -4,45 +4,58 @@ A shape is cut into slabs at the latitude of every vertex and of every crossing
 a slab the edges keep their order from west to east, so one sweep tells which gaps between them
 belong to the surface: those inside a part's outer ring and none of its holes, by the even-odd rule.
 An edge goes only to the slabs that it spans.
+
+The slabs take many times the bytes of their shape, so they are never shuffled: each row is swept in
+the task that holds it, a bounded portion at a time. ``subdivide`` spreads large shapes over tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walkshed.operators.frames import over_all_cores
+from walkshed.operators.frames import ship_with_tasks
 
 # A trapezoid's size in square degrees, from its latitudes and the longitudes of its four corners.
 SIZE = "(north - south) * (south_east - south_west + north_east - north_west) / 2"
 CORNERS = ("south", "north", "south_west", "south_east", "north_west", "north_east")
-_RING = "struct<layer: int, part_no: int, ring_no: int>"
+# The rows that are taken apart at once, and about how many hits of edges on slabs are held at once.
+_ROWS = 512
+PORTION = 1 << 16
+
+ship_with_tasks(__name__)
+
+
+def trapezoids(shapes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row's key with the ``CORNERS`` of every trapezoid of its ``geography``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, corners in swept(batch["coordinates"]):
+                keys = (batch[name].take(rows) for name in key)
+                yield pa.record_batch([*keys, *corners], [*key, *CORNERS])
+
+    schema = shapes.selectExpr(*key, *(f"double(NULL) AS {name}" for name in CORNERS)).schema
+    return shapes.select(*key, "geography.coordinates").mapInArrow(cut, schema)
 
 
-def trapezoids(
-    shapes: DataFrame, key: Sequence[str], layers: Sequence[str] = ("geography",)
-) -> DataFrame:
-    """For each key, the ``CORNERS`` of the ground that lies in all of these geography columns."""
-    slabs = _without_crossings(_slabs(shapes, key, layers), key)
-    return slabs.selectExpr(*key, "south", "north", f"inline({_gaps(len(layers))})").selectExpr(
-        *key,
-        "south",
-        "north",
-        *(
-            f"{side}.{end} AS {end}_{side}"
-            for end in ("south", "north")
-            for side in ("west", "east")
-        ),
-    )
+def surface(layers: Sequence[str] = ("geography",)) -> Column:
+    """The size in square degrees of the ground that lies in all of these geography columns."""
 
+    @F.arrow_udf("double")
+    def common_size(*shapes: pa.Array) -> pa.Array:
+        totals = np.zeros(len(shapes[0]))
+        for rows, corners in swept(*shapes):
+            np.add.at(totals, rows, sizes(corners))
+        return pa.array(totals)
 
-def surface(
-    shapes: DataFrame, key: Sequence[str], name: str, layers: Sequence[str] = ("geography",)
-) -> DataFrame:
-    """For each key that has any ``trapezoids``, their total size in square degrees."""
-    return trapezoids(shapes, key, layers).groupBy(*key).agg(F.expr(f"sum({SIZE}) AS {name}"))
+    # Unless it is marked like this, Spark sweeps once more for every filter on the size.
+    return common_size.asNondeterministic()(*(f"{layer}.coordinates" for layer in layers))
 
 
 def side_at(side: str, height: str) -> str:
@@ -50,93 +63,108 @@ def side_at(side: str, height: str) -> str:
     return f"(south_{side} + (north_{side} - south_{side}) * ({height}))"
 
 
-def _slabs(shapes: DataFrame, key: Sequence[str], layers: Sequence[str]) -> DataFrame:
-    """The slabs between vertex latitudes, with the ``hits`` of the edges that pass through them."""
-    parts = ", ".join(f"{layer}.coordinates" for layer in layers)
-    shape = f"PARTITION BY {', '.join(key)}"
-    vertices = (
-        shapes.selectExpr(*key, f"posexplode(array({parts})) AS (layer, parts)")
-        .selectExpr(*key, "layer", "posexplode(parts) AS (part_no, part)")
-        .selectExpr(*key, "layer", "part_no", "posexplode(part) AS (ring_no, positions)")
-        .selectExpr(*key, "struct(layer, part_no, ring_no) AS ring", "posexplode(positions)")
-        .selectExpr(*key, "ring", "pos", "col[0] AS x", "col[1] AS y")
-    )
-    vertices = over_all_cores(vertices, *key).selectExpr(
-        "*", f"dense_rank() OVER ({shape} ORDER BY y) AS level"
-    )
-    bounds = (
-        vertices.groupBy(*key, F.col("level").alias("slab"))
-        .agg(F.min("y").alias("south"))
-        .selectExpr("*", f"lead(south) OVER ({shape} ORDER BY slab) AS north")
-    )
+def sizes(corners: np.ndarray) -> np.ndarray:
+    """The ``SIZE`` of the trapezoids from ``swept``."""
+    south, north, south_west, south_east, north_west, north_east = corners
+    return (north - south) * ((south_east - south_west) + (north_east - north_west)) / 2
+
+
+def swept(*layers: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions, the row numbers and ``CORNERS`` of the ground that all coordinates hold."""
+    for start in range(0, len(layers[0]), _ROWS):
+        shapes = pa.concat_arrays([layer.slice(start, _ROWS) for layer in layers])
+        nested = shapes, shapes.flatten(), shapes.flatten().flatten()
+        shape_of, part_of, ring_of = (lists.value_parent_indices().to_numpy() for lists in nested)
+        if not len(ring_of):
+            continue
+        x, y = nested[2].flatten().flatten().to_numpy().reshape(-1, 2).T
+        layer_of, row_of = np.divmod(shape_of[part_of], len(shapes) // len(layers))
+        for passing in _slabs(x, y, ring_of, layer_of[ring_of], row_of[ring_of]):
+            for ring, hits in _without_crossings(*passing):
+                gap = _gaps(ring, part_of, layer_of, len(layers))
+                gap = gap[(hits[2:, gap] < hits[2:, gap + 1]).any(axis=0)]
+                west, east = hits[:, gap], hits[:, gap + 1]
+                yield start + row_of[ring[gap]], np.array([*west[:3], east[2], west[3], east[3]])
+
+
+def spans(first: np.ndarray, last: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each item with every step from its first to before its last, in portions of whole steps."""
+    filled = np.flatnonzero(first < last)
+    if not len(filled):
+        return
+    first, last = first[filled], last[filled]
+    steps = last.max()
+    items_at = np.cumsum(np.bincount(first, minlength=steps) - np.bincount(last)[:steps])
+    breaks = np.flatnonzero(np.diff(np.cumsum(items_at) // PORTION)) + 1
+    for start, stop in pairwise([0, *breaks, steps]):
+        items = np.flatnonzero((first < stop) & (last > start))
+        low = np.maximum(first[items], start)
+        counts = np.minimum(last[items], stop) - low
+        shift = np.repeat(low + counts - np.cumsum(counts), counts)
+        yield np.repeat(filled[items], counts), np.arange(len(shift)) + shift
+
+
+def _slabs(
+    x: np.ndarray, y: np.ndarray, ring: np.ndarray, layer: np.ndarray, row: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """From vertices, the slab, the ring and the hit of every edge that passes through a slab.
+
+    A hit is the slab's southern and northern latitude, and the edge's longitudes at these.
+    """
+    # Complex numbers sort by their real part first, so the levels of a row follow each other.
+    levels, level = np.unique(row + 1j * y, return_inverse=True)
+    bottom, top = (np.full((layer.max() + 1, row.max() + 1), end) for end in (len(levels), 0))
+    np.minimum.at(bottom, (layer, row), level)
+    np.maximum.at(top, (layer, row), level)
     # Every edge is taken from its southern end, so that neighbours agree exactly on a shared one.
-    passing = (
-        vertices.selectExpr("*", "struct(level, x, y) AS here")
-        .selectExpr("*", f"lead(here) OVER ({shape}, ring ORDER BY pos) AS next")
-        .where("here.level != next.level")
-        .selectExpr(*key, "ring", "least(here, next) AS low", "greatest(here, next) AS high")
-        .selectExpr("*", "explode(sequence(low.level, high.level - 1)) AS slab")
-    )
-    ends = (
-        f"""IF({y} = high.y, high.x,
-               low.x + (high.x - low.x) * ({y} - low.y) / (high.y - low.y)) AS {y}"""
-        for y in ("south", "north")
-    )
-    return (
-        passing.join(bounds.hint("merge"), [*key, "slab"])
-        .groupBy(*key, "slab")
-        .agg(
-            F.min("south").alias("south"),
-            F.min("north").alias("north"),
-            F.expr(f"sort_array(collect_list(struct({', '.join(ends)}, ring))) AS hits"),
-        )
-        .where(f"size(array_distinct(hits.ring.layer)) = {len(layers)}")
-    )
-
-
-def _without_crossings(slabs: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Cut a slab again wherever two of its edges cross."""
-    crossed = "filter(hits, b -> a.south < b.south AND a.north > b.north)"
-    height = "(b.south - a.south) / ((b.south - a.south) + (a.north - b.north))"
-    cuts = f"""sort_array(array_union(
-        array(0D, 1D), flatten(transform(hits, a -> transform({crossed}, b -> {height})))))"""
-
-    def between(of: str, share: str) -> str:
-        return f"{of}south + ({of}north - {of}south) * {share}"
-
-    # Two edges that meet at an end are told apart by the middle.
-    by_middle = f"""sort_array(transform(hits, h -> struct({between("h.", "(low + high) / 2")},
-        struct({between("h.", "low")} AS south, {between("h.", "high")} AS north,
-               h.ring) AS hit)))"""
-    thinner = f"""flatten(transform(array({cuts}), cuts -> zip_with(
-        slice(cuts, 1, size(cuts) - 1), slice(cuts, 2, size(cuts) - 1), (low, high) -> struct(
-            {between("", "low")} AS south, {between("", "high")} AS north,
-            {by_middle}.hit AS hits))))"""
-    untangled = "hits.north = sort_array(hits.north)"
-    return slabs.selectExpr(
-        *key, f"inline(IF({untangled}, array(struct(south, north, hits)), {thinner}))"
-    )
-
-
-def _gaps(layers: int) -> str:
-    """The pairs of neighbouring hits with surface between them. A hit enters or leaves its ring."""
-    in_part = """r.ring_no = 0 AND NOT exists(s.entered,
-        hole -> hole.layer = r.layer AND hole.part_no = r.part_no AND hole.ring_no > 0)"""
-    inside = " AND ".join(
-        f"exists(s.entered, r -> r.layer = {n} AND {in_part})" for n in range(layers)
-    )
-    sweep = f"""aggregate(
-        sequence(0, size(hits) - 1),
-        struct(cast(array() AS array<{_RING}>) AS entered, cast(array() AS array<int>) AS ends),
-        (s, i) -> struct(
-            IF(array_contains(s.entered, hits[i].ring),
-               array_remove(s.entered, hits[i].ring),
-               array_append(s.entered, hits[i].ring)) AS entered,
-            IF({inside}, array_append(s.ends, i), s.ends) AS ends),
-        s -> s.ends)"""
-    # Most slabs meet a single outer ring, where every other gap is inside.
-    one_ring = "forall(hits, h -> h.ring = hits[0].ring AND h.ring.ring_no = 0)"
-    return f"""filter(
-        transform(IF({one_ring}, sequence(1, size(hits) - 1, 2), {sweep}),
-                  i -> struct(hits[i - 1] AS west, hits[i] AS east)),
-        gap -> gap.west.south < gap.east.south OR gap.west.north < gap.east.north)"""
+    edges = np.flatnonzero(np.diff(ring) == 0)
+    falls = level[edges] > level[edges + 1]
+    low, high = edges + falls, edges + ~falls
+    first = np.maximum(level[low], bottom.max(axis=0)[row[edges]])
+    last = np.minimum(level[high], top.min(axis=0)[row[edges]])
+    for edge, slab in spans(first, last):
+        (x1, y1), (x2, y2) = ((x[end], y[end]) for end in (low[edge], high[edge]))
+        at = levels.imag[np.array([slab, slab + 1])]
+        passes = np.where(at == y2, x2, x1 + (x2 - x1) * (at - y1) / (y2 - y1))
+        yield _west_to_east(slab, ring[low[edge]], np.concatenate([at, passes]))
+
+
+def _west_to_east(slab: np.ndarray, ring: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each slab's hits in order. Two edges that meet at an end are told apart by the middle."""
+    order = np.argsort(slab + 1j * (hits[2] + hits[3]), kind="stable")
+    return slab[order], ring[order], hits.take(order, axis=1)
+
+
+def _without_crossings(
+    slab: np.ndarray, ring: np.ndarray, hits: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The rings and hits, after a slab is cut again wherever two of its edges cross."""
+    swapped = (np.diff(slab) == 0) & (np.diff(hits[2:]) < 0).any(axis=0)
+    tangled = np.isin(slab, slab[1:][swapped])
+    yield ring[~tangled], hits.compress(~tangled, axis=1)
+
+    slab, ring, hits = slab[tangled], ring[tangled], hits[:, tangled]
+    cuts = [slab + 0j, slab + 1j]
+    for a, b in spans(np.arange(len(slab)) + 1, slab.searchsorted(slab, "right")):
+        below, above = hits[2:, b] - hits[2:, a]
+        crossed = np.sign(below) * np.sign(above) < 0
+        cuts.append(slab[a[crossed]] + 1j * (below[crossed] / (below - above)[crossed]))
+    cuts = np.unique(np.concatenate(cuts))
+    for hit, thinner in spans(cuts.searchsorted(slab + 0j), cuts.searchsorted(slab + 1j)):
+        south, north = hits[0::2, hit], hits[1::2, hit]
+        low, high = (south + (north - south) * cuts.imag[thinner + end] for end in (0, 1))
+        yield _west_to_east(thinner, ring[hit], np.array([low[0], high[0], low[1], high[1]]))[1:]
+
+
+def _gaps(ring: np.ndarray, part_of: np.ndarray, layer_of: np.ndarray, layers: int) -> np.ndarray:
+    """The hits with surface between them and the next one. A hit enters or leaves its ring.
+
+    Whatever is entered in a slab is also left in it, so one running sum serves all slabs.
+    """
+    # An outer ring counts 1 and a hole 2, so a part holds just the ground where its sum is 1.
+    step = np.where(np.diff(part_of, prepend=-1), 1, 2)[ring]
+    step[np.argsort(ring, kind="stable")[1::2]] *= -1
+    by_part = np.argsort(part_of[ring], kind="stable")
+    step[by_part] = np.diff((np.cumsum(step[by_part]) == 1).astype(int), prepend=0)
+    held = [np.cumsum(step * (layer_of[ring] == layer)) > 0 for layer in range(layers)]
+    return np.flatnonzero(np.all(held, axis=0))

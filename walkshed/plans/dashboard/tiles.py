@@ -70,9 +70,9 @@ def _pieces(shapes: DataFrame, zooms: Sequence[int]) -> DataFrame:
         cut = materialize(_in_tiles(over_all_cores(cut, *key), zoom))
         levels += [cut] * (zoom in zooms)
     pieces = union_all(levels)
-    sizes = surface(subdivided(shapes, AREA_ID), [AREA_ID, PIECE], "size")
+    sizes = subdivided(shapes, AREA_ID).select(AREA_ID, surface().alias("size"))
     return (
-        pieces.join(surface(pieces.where("is_cut"), key, "size"), key, "left")
+        pieces.withColumn("size", surface())
         .join(sizes.groupBy(AREA_ID).agg(F.sum("size").alias("whole")), AREA_ID)
         .withColumn("surface_share", F.expr("IF(is_cut, try_divide(size, whole), 1D)"))
         .where(F.col("surface_share") > MIN_SHARE)

@@ -34,12 +34,12 @@ def boundary_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     for side in _SIDES:
         own = pieces.select(PIECE, "geography").toDF(f"{side}_{PIECE}", f"{side}_shape")
         pairs = pairs.join(own, f"{side}_{PIECE}")
-    common = surface(pairs, key, "size", [f"{side}_shape" for side in _SIDES])
-    common = common.groupBy(*ids).agg(F.sum("size").alias("overlap"))
+    common = pairs.select(*ids, surface([f"{side}_shape" for side in _SIDES]).alias("size"))
+    common = common.where("size != 0").groupBy(*ids).agg(F.sum("size").alias("overlap"))
     overlaps = materialize(common.where(f"overlap > {MIN_OVERLAP_DEG2}D"))
 
     involved = overlaps.selectExpr(f"explode(array({', '.join(ids)})) AS {AREA_ID}").distinct()
-    sizes = surface(pieces.join(involved, AREA_ID, "left_semi"), [AREA_ID, PIECE], "size")
+    sizes = pieces.join(involved, AREA_ID, "left_semi").select(AREA_ID, surface().alias("size"))
     sizes = materialize(sizes.groupBy(AREA_ID).agg(F.sum("size").alias("size")))
     for side, area in zip(_SIDES, ids):
         overlaps = overlaps.join(sizes.toDF(area, f"{side}_size"), area)
