@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from walkshed.config import Box
 from walkshed.functions import sphere
 from walkshed.functions.sphere import EARTH_RADIUS_M, POINT
+from walkshed.operators.circle_shares import shares_in_circles
 from walkshed.operators.concurrency import side_by_side
 from walkshed.operators.containment import points_in_boxes
 from walkshed.operators.frames import attach, computed_once, over_all_cores, with_group_totals
@@ -31,6 +32,8 @@ _STEPS = 32
 _BITS = 62
 # The points near one band of a shape are dealt to tasks in lots of about this many.
 POINTS_PER_LOT = 128
+# The circles that may cut a shape are brought to it in lists of about this many.
+CIRCLES_PER_LOT = 1024
 
 
 def covered_share(shapes: DataFrame, shape_id: str, points: PointIndex) -> DataFrame:
@@ -108,7 +111,6 @@ def totals_in_circles(
     rings = rings.selectExpr("*", "radius - extent AS nearest", "radius + extent AS farthest")
     on_rim = pairs_in_reach(rings, circles, ("nearest", "farthest")).selectExpr(
         shape_id,
-        *Box._fields,
         "spot",
         "spot - 360 * rint((spot - longitude) / 360) AS longitude",
         "spot_lat AS latitude",
@@ -116,10 +118,9 @@ def totals_in_circles(
         "int(distance_meters <= radius) AS counted",
     )
     near_large = _points_near(boxes.where(~is_small), shape_id, spots, max(radii))
+    near_large = near_large.drop(*Box._fields)
     nearby = on_rim.union(near_large.withColumn("radius", radius).withColumn("counted", F.lit(0)))
-    corrections = _shares_left(shapes, shape_id, nearby, max(radii)).join(
-        boxes.select(shape_id, *figures), shape_id
-    )
+    corrections = _shares_left(shapes, shape_id, nearby, figures)
     amounts = (f"share * {name}" for name in figures)
     return (
         counted.union(corrections.selectExpr("spot", "latitude", "radius", *amounts))
@@ -139,25 +140,30 @@ def _farthest_corner() -> str:
     return f"IF({narrow}, greatest({', '.join(corners)}), double('inf'))"
 
 
-def _shares_left(shapes: DataFrame, shape_id: str, nearby: DataFrame, meters: float) -> DataFrame:
-    """For each circle and shape near it, the shape's ``share`` inside less what is ``counted``."""
-    inside = f"{_farthest_corner()} <= radius AS inside"
-    nearby = materialize(nearby.selectExpr(shape_id, *POINT, "spot", "radius", "counted", inside))
-    rise = f"degrees(radius / {EARTH_RADIUS_M}D)"
-    met = computed_once(
-        _trapezoids_near(shapes, shape_id, nearby.where("NOT inside"), meters),
-        low=_share(f"latitude - {rise}", "south", "north"),
-        high=_share(f"latitude + {rise}", "south", "north"),
+def _shares_left(
+    shapes: DataFrame, shape_id: str, nearby: DataFrame, figures: Sequence[str]
+) -> DataFrame:
+    """Each circle with the ``figures`` of a shape near it, and its ``share`` not yet ``counted``.
+
+    A shape meets a whole list of circles in one row, so its trapezoids never become rows.
+    """
+    circle = [*POINT, "spot", "radius", "counted"]
+    nearby = materialize(nearby.select(shape_id, *circle))
+    lots = nearby.groupBy(shape_id).agg(F.expr(f"ceil(count(*) / {CIRCLES_PER_LOT}) AS lots"))
+    lists = (
+        attach(nearby, materialize(lots.where("lots > 1")), [shape_id])
+        .groupBy(shape_id, F.expr("pmod(xxhash64(spot, latitude), coalesce(lots, 1)) AS lot"))
+        .agg(F.collect_list(F.struct(*circle)).alias("circles"))
     )
-    lines = met.where("low < high").withColumn("line", F.expr(f"explode(sequence(1, {_STEPS}))"))
-    lines = _with_chord(lines, f"low + (high - low) * (line - 0.5D) / {_STEPS}", "radius")
-    length = "greatest(least(east, longitude + half) - greatest(west, longitude - half), 0D)"
-    cut = lines.groupBy("spot", "latitude", "radius", shape_id).agg(
-        F.expr(f"sum({length} * (north - south) * (high - low) / {_STEPS} / whole) AS share")
+    met = lists.join(shapes.select(shape_id, "geography", *figures).hint("merge"), shape_id)
+    # Zipped first, the lists are left behind instead of being copied to each of their circles.
+    return (
+        over_all_cores(met, shape_id, "lot")
+        .select(*figures, "circles", shares_in_circles("circles", _STEPS).alias("shares"))
+        .selectExpr(*figures, "inline(arrays_zip(circles, shares)) AS (circle, share)")
+        .selectExpr(*figures, "circle.*", "share - circle.counted AS share")
+        .where("share != 0")
     )
-    return cut.union(
-        nearby.selectExpr("spot", "latitude", "radius", shape_id, "double(inside) - counted")
-    ).where("share != 0")
 
 
 def _degrees(meters: float) -> str:
@@ -175,7 +181,7 @@ def _half_width(latitude: str, meters: float) -> str:
         degrees(asin({math.sin(meters / EARTH_RADIUS_M)!r}D / cos(radians({latitude})))))"""
 
 
-def _with_chord(lines: DataFrame, height: str, meters: float | str) -> DataFrame:
+def _with_chord(lines: DataFrame, height: str, meters: float) -> DataFrame:
     """Add the ``west`` and ``east`` of a line in its trapezoid, and ``half`` the circle's width."""
     y = f"(south + (north - south) * ({height}))"
     room = f"""pow(sin({meters} / {2 * EARTH_RADIUS_M}D), 2)
