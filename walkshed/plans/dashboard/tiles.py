@@ -13,7 +13,7 @@ from walkshed.functions.scoring import WALKABLE
 from walkshed.operators.concurrency import side_by_side
 from walkshed.operators.frames import computed_once, over_all_cores, result, union_all
 from walkshed.operators.rings import with_box
-from walkshed.operators.subdivide import PIECE, subdivided
+from walkshed.operators.subdivide import subdivided
 from walkshed.operators.trapezoids import surface
 from walkshed.plans.dashboard.selection import shown_areas
 from walkshed.plans.models.mart import MILES
@@ -25,6 +25,7 @@ TILE = ("zoom", "tile_x", "tile_y")
 MIN_SHARE = 1e-6
 # Whole shapes are cut at no finer zoom than this. Their pieces are cut on, two zooms at a time.
 _FIRST_CUT, _ZOOM_STEP = 8, 2
+_JUTS_OUT = "min_lon < west OR max_lon > east OR min_lat < south OR max_lat > north"
 
 
 def map_tile_export(
@@ -42,14 +43,13 @@ def map_tile_export(
     """
     models = Models(spark, source_dir, mart_table=mart_table)
     metrics = ["opportunity_score", "opportunity_tier", WALKABLE, MILES]
-    shown, pieces = side_by_side(
+    shown, (shapes, sizes) = side_by_side(
         spark,
         lambda: materialize(shown_areas(models, filters, distances=True).select(AREA_ID, *metrics)),
-        lambda: materialize(_pieces(models.shapes.select(AREA_ID, "geography"), zooms)),
-    )
-    laid_out = (
-        pieces.join(shown, AREA_ID).repartitionByRange(*TILE, AREA_ID).sortWithinPartitions(*TILE)
+        lambda: _measured(models.shapes.select(AREA_ID, "geography")),
     )
+    pieces = _pieces(shapes.join(shown.join(sizes, AREA_ID).hint("merge"), AREA_ID), zooms, metrics)
+    laid_out = pieces.repartitionByRange(*TILE, AREA_ID).sortWithinPartitions(*TILE)
     table = Table(spark, output_folder(spark, output_dir), "map_tiles")
     stored = table.replace(laid_out, partition_by=["zoom"]).read()
     return result(stored, *TILE, AREA_ID, "surface_share", *metrics[:2], "geometry")
@@ -62,22 +62,51 @@ def read_tile(table: Table, zoom: int, x: int, y: int) -> DataFrame:
     )
 
 
-def _pieces(shapes: DataFrame, zooms: Sequence[int]) -> DataFrame:
-    """Each zoom is clipped from the pieces of a coarser one, so no shape goes to all its tiles."""
-    shapes, key = materialize(shapes), [*TILE, AREA_ID]
-    cut, levels = shapes.selectExpr("*", "false AS is_cut", *(f"0L AS {c}" for c in TILE)), []
-    for zoom in sorted({*zooms, *range(_FIRST_CUT, max(zooms), _ZOOM_STEP)}):
-        cut = materialize(_in_tiles(over_all_cores(cut, *key), zoom))
-        levels += [cut] * (zoom in zooms)
-    pieces = union_all(levels)
+def _measured(shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored shapes, and the ``whole`` size of each that has any surface."""
+    shapes = materialize(shapes)
     sizes = subdivided(shapes, AREA_ID).select(AREA_ID, surface().alias("size"))
-    return (
-        pieces.withColumn("size", surface())
-        .join(sizes.groupBy(AREA_ID).agg(F.sum("size").alias("whole")), AREA_ID)
-        .withColumn("surface_share", F.expr("IF(is_cut, try_divide(size, whole), 1D)"))
-        .where(F.col("surface_share") > MIN_SHARE)
-        .select(*key, "surface_share", geojson.to_geojson().alias("geometry"))
+    return shapes, sizes.groupBy(AREA_ID).agg(F.sum("size").alias("whole")).where("whole > 0")
+
+
+def _pieces(shapes: DataFrame, zooms: Sequence[int], kept: Sequence[str]) -> DataFrame:
+    """Each zoom is clipped from the pieces of a coarser one, so no shape goes to all its tiles.
+
+    Most shapes lie within one tile of the finest zoom, and so of all. They are stored just once.
+    The ``kept`` columns and the ``whole`` size travel along, so the pieces need no join.
+    """
+    finest = int(max(zooms))
+    corner = {"tile_x": _across("min_lon"), "tile_y": _down("max_lat")}
+    placed = computed_once(
+        with_box(shapes),
+        zoom=f"{finest}L",
+        **{name: _number(at, finest, "0L", f"{2**finest - 1}L") for name, at in corner.items()},
+    )
+    own = [AREA_ID, *kept, "whole"]
+    placed = materialize(
+        _with_frame(placed).selectExpr(
+            *own, *corner, _multipolygon("geography.coordinates"), f"{_JUTS_OUT} AS juts_out"
+        )
+    )
+    geometry = geojson.to_geojson().alias("geometry")
+    levels = [
+        placed.where("NOT juts_out")
+        .select(*own, *corner, geometry, F.lit(1.0).alias("surface_share"))
+        .withColumn("zoom", F.explode(F.lit(sorted({*zooms})).cast("array<bigint>")))
+        .withColumns({c: F.expr(f"shiftright({c}, int({finest} - zoom))") for c in corner})
+    ]
+    cut = placed.where("juts_out").selectExpr(
+        *own, "geography", "false AS is_cut", *(f"0L AS {c}" for c in TILE)
     )
+    share = F.expr("IF(is_cut, size / whole, 1D) AS surface_share")
+    for zoom in sorted({*zooms, *range(_FIRST_CUT, finest, _ZOOM_STEP)}):
+        cut = _in_tiles(over_all_cores(cut.drop("size"), *TILE, AREA_ID), zoom)
+        cut = materialize(cut.withColumn("size", surface()) if zoom in zooms else cut)
+        if zoom in zooms:
+            levels.append(cut.select("*", geometry, share))
+    columns = [*TILE, AREA_ID, "surface_share", "geometry", *kept]
+    pieces = union_all(level.select(*columns) for level in levels)
+    return pieces.where(F.col("surface_share") > MIN_SHARE)
 
 
 def _in_tiles(pieces: DataFrame, zoom: int) -> DataFrame:
@@ -85,25 +114,27 @@ def _in_tiles(pieces: DataFrame, zoom: int) -> DataFrame:
     finer = computed_once(with_box(pieces), tiles=_tiles_of_parts(zoom)).selectExpr(
         f"* EXCEPT (tiles, {', '.join(TILE)})", f"{int(zoom)}L AS zoom", "inline(tiles)"
     )
-    framed = computed_once(
-        finer,
+    parts = geojson.clipped("geography.coordinates", "west", "east", "south", "north")
+    changed = {"is_cut": f"is_cut OR {_JUTS_OUT} AS is_cut", "geography": _multipolygon("parts")}
+    return (
+        computed_once(_with_frame(finer), parts=f"IF({_JUTS_OUT}, {parts}, geography.coordinates)")
+        .where("size(parts) > 0")
+        .selectExpr(*(changed.get(name, name) for name in pieces.columns))
+    )
+
+
+def _with_frame(tiles: DataFrame) -> DataFrame:
+    return computed_once(
+        tiles,
         west=_longitude("tile_x"),
         east=_longitude("tile_x + 1"),
         south=_latitude("tile_y + 1"),
         north=_latitude("tile_y"),
     )
-    juts_out = "min_lon < west OR max_lon > east OR min_lat < south OR max_lat > north"
-    parts = geojson.clipped("geography.coordinates", "west", "east", "south", "north")
-    return (
-        computed_once(framed, parts=f"IF({juts_out}, {parts}, geography.coordinates)")
-        .where("size(parts) > 0")
-        .selectExpr(
-            *TILE,
-            AREA_ID,
-            f"is_cut OR {juts_out} AS is_cut",
-            "named_struct('type', 'MultiPolygon', 'coordinates', parts) AS geography",
-        )
-    )
+
+
+def _multipolygon(parts: str) -> str:
+    return f"named_struct('type', 'MultiPolygon', 'coordinates', {parts}) AS geography"
 
 
 def _tiles_of_parts(zoom: int) -> str:
@@ -115,16 +146,28 @@ def _tiles_of_parts(zoom: int) -> str:
 
     def span(own: str, *shares: str) -> str:
         first, last = f"{own} * {inside}", f"({own} + 1) * {inside} - 1"
-        ends = (f"bigint(least(greatest({at} * {2**zoom}, {first}), {last}))" for at in shares)
-        return f"sequence({', '.join(ends)})"
+        return f"sequence({', '.join(_number(at, zoom, first, last) for at in shares)})"
 
-    across = span("tile_x", *(f"({edge(end, 0)} + 180) / 360" for end in ("min", "max")))
-    down = (f"(1 - asinh(tan(radians({edge(end, 1)}))) / pi()) / 2" for end in ("max", "min"))
+    across = span("tile_x", *(_across(edge(end, 0)) for end in ("min", "max")))
+    down = (_down(edge(end, 1)) for end in ("max", "min"))
     column = f"transform({span('tile_y', *down)}, y -> struct(x AS tile_x, y AS tile_y))"
     tiles = f"transform(geography.coordinates, part -> flatten(transform({across}, x -> {column})))"
     return f"IF(size(geography.coordinates) = 1, {tiles}[0], array_distinct(flatten({tiles})))"
 
 
+def _across(longitude: str) -> str:
+    return f"({longitude} + 180) / 360"
+
+
+def _down(latitude: str) -> str:
+    return f"(1 - asinh(tan(radians({latitude}))) / pi()) / 2"
+
+
+def _number(share: str, zoom: int, first: str, last: str) -> str:
+    """The column or row of tiles at a share of the map, held between the first and the last."""
+    return f"bigint(least(greatest({share} * {2**zoom}, {first}), {last}))"
+
+
 def _longitude(column: str) -> str:
     return f"({column}) / pow(2, zoom) * 360 - 180"
 
