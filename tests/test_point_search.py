@@ -5,7 +5,7 @@ import pytest
 
 from tests.builders import DOWNTOWN, north_of
 from tests.support import distances, frame, groups_of, keyed, recorded_plans, rows_of
-from walkshed.operators import components, distance_matrix, linkage, nearest, point_index
+from walkshed.operators import components, distance_matrix, linkage, nearest, point_index, radius
 from walkshed.operators.nearest import nearest_list, with_nearest
 from walkshed.operators.point_index import PointIndex
 from walkshed.operators.radius import Within, pairs_in_reach, with_totals
@@ -166,3 +166,30 @@ def test_distance_matrix_with_more_targets_than_one_task_ranks(spark, monkeypatc
     ranked = distances(origins, targets).argsort(axis=1, kind="stable")
     expected = [(o, rank + 1, t) for (o, rank), t in np.ndenumerate(ranked)]
     assert sorted((row["o"], row["rank"], row["t"]) for row in rows_of(matrix)) == expected
+
+
+@pytest.mark.parametrize("crowded_cube", [2048, 3])
+def test_totals_by_group_search_once_for_all_groups(spark, monkeypatch, as_if_large, crowded_cube):
+    monkeypatch.setattr(point_index, "CROWDED_BASE_CUBE", crowded_cube)
+    origins, targets = scattered(11, 5), scattered(12, 100)
+    days = np.arange(len(targets)) % 40
+    dated = [(*point, day) for point, day in zip(targets.tolist(), days.tolist())]
+    index = PointIndex.of_spots(
+        frame(spark, dated, "longitude double, latitude double, day int"), 1609, by=["day"]
+    )
+    probe, searches = radius._probes, []
+    monkeypatch.setattr(
+        radius, "_probes", lambda rows, index: searches.append(rows.count()) or probe(rows, index)
+    )
+
+    totals = {"near": Within(804), "far": Within(1609)}
+    rows = radius.totals_by_group(points_frame(spark, origins, "o"), index, totals)
+
+    assert sum(searches) <= len(origins)
+    expected = [
+        (o, day, (apart[days == day] <= 804).sum(), far)
+        for o, apart in enumerate(distances(origins, targets))
+        for day in range(40)
+        if (far := (apart[days == day] <= 1609).sum())
+    ]
+    assert sorted(rows.where("far > 0").select("o", "day", *totals).collect()) == expected

@@ -182,9 +182,12 @@ class PointIndex:
         )
         if level not in self.piles:
             return self._meet(probes, targets)
-        key = [*CUBE, *self.by]
+        key = self._meeting_key(probes)
+        piles = self.piles[level]
+        if key != [*CUBE, *self.by]:
+            piles = piles.groupBy(*key).agg(F.max("_lots").alias("_lots"))
         probes, targets = (
-            attach(rows, self.piles[level], key).withColumn("_lot", F.expr(lot)).drop("_lots")
+            attach(rows, piles, key).withColumn("_lot", F.expr(lot)).drop("_lots")
             for rows, lot in [
                 (probes, "explode(sequence(0L, coalesce(_lots, 1) - 1))"),
                 (targets, f"pmod(xxhash64({', '.join(targets.columns)}), coalesce(_lots, 1))"),
@@ -213,7 +216,11 @@ class PointIndex:
 
     def _meet(self, probes: DataFrame, contents: DataFrame, *more_keys: str) -> DataFrame:
         contents = broadcast_if_small(contents, self.size_bytes)
-        return probes.join(contents, [*CUBE, *self.by, *more_keys])
+        return probes.join(contents, [*self._meeting_key(probes), *more_keys])
+
+    def _meeting_key(self, probes: DataFrame) -> list[str]:
+        """A probe that names no group meets the contents of its cube in every group."""
+        return [*CUBE, *(name for name in self.by if name in probes.columns)]
 
 
 def opened(bundles: DataFrame, probe_columns: Sequence[str]) -> DataFrame:

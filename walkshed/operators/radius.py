@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walkshed.functions import sphere
-from walkshed.functions.sphere import AXES, CHORD_MARGIN, HAS_POINT
+from walkshed.functions.sphere import AXES, CHORD_MARGIN, HAS_POINT, POINT
 from walkshed.operators.frames import attach, broadcast_if_small, over_all_cores, union_all
 from walkshed.operators.point_index import CHORD, CUBE, METERS, PointIndex, opened
-from walkshed.sources.scratch import materialize
 
 _CUBES_IN_REACH = 8
 
@@ -42,11 +41,12 @@ def with_totals(origins: DataFrame, index: PointIndex, totals: Totals) -> DataFr
 def totals_by_group(origins: DataFrame, index: PointIndex, totals: Totals) -> DataFrame:
     """Each origin, which has no ``by`` columns, with the totals of every group of targets near it.
 
-    All groups in reach are there; a few that are just out of reach come with totals of 0.
+    All groups in reach are there; a few that are just out of reach come with totals of 0. A spot
+    searches once for all groups, and learns each group from the targets that it meets.
     """
-    placed = origins.where(HAS_POINT).selectExpr("*", *sphere.UNIT_VECTOR)
-    near = attach(placed.selectExpr("*", *index.cube(0)), _cubes_in_reach(index), CUBE, "inner")
-    return with_totals(materialize(near.select(*origins.columns, *index.by)), index, totals)
+    spots = over_all_cores(origins.where(HAS_POINT).select(*POINT).distinct(), *POINT)
+    per_group = in_reach(spots, index, totals).groupBy(*index.spot_key).agg(*sums(totals))
+    return zero_filled(attach(origins, per_group.hint("merge"), POINT, "inner"), totals)
 
 
 def pairs_in_reach(
@@ -103,7 +103,7 @@ def in_reach(spots: DataFrame, index: PointIndex, totals: Totals) -> DataFrame:
 
     A bundle is opened only if the radius of a total may cut through it. An unopened one has no
     ``_target``, and its ``_meters`` is less than that of any target in it. In a straight line, none
-    of a row's targets is beyond its ``_far``.
+    of a row's targets is beyond its ``_far``. Spots without the ``by`` columns meet every group.
     """
     if any(total.meters > index.reach_m for total in totals.values()):
         raise ValueError(f"the index reaches only {index.reach_m} metres")
@@ -121,6 +121,7 @@ def in_reach(spots: DataFrame, index: PointIndex, totals: Totals) -> DataFrame:
         return met.selectExpr("*", *inside).selectExpr(*key, *columns, *amounts)
 
     probes, found = _probes(spots, index), []
+    in_group = list(dict.fromkeys([*probes.columns, *index.by]))
     for level in range(index.depth + 1):
         targets = _near_targets(probes, index, level).selectExpr("*", f"{CHORD} AS _chord")
         measures = f"{METERS} AS _meters", "_chord AS _far"
@@ -132,7 +133,7 @@ def in_reach(spots: DataFrame, index: PointIndex, totals: Totals) -> DataFrame:
         found.append(shares(whole, _bundle_within, f"{at_least} AS _meters", "_far"))
         if not totals:
             break
-        probes = opened(bundles.where(is_cut), probes.columns)
+        probes = opened(bundles.where(is_cut), in_group)
     return union_all(found, allow_missing=True)
 
 

@@ -77,16 +77,19 @@ def _stretches(models: Models, first_day: date, last_day: date) -> DataFrame:
 
     index = PointIndex.of_spots(moves, MILE_M, by=["day"], weights={"step": "step"})
     steps = {WALKABLE: Within(HALF_MILE_M, "step"), REACHABLE: Within(MILE_M, "step")}
+    any_step = " OR ".join(f"{name} != 0" for name in steps)
     flips = F.explode(F.lit(_days_when_gyms_appear_or_vanish(moves)).cast("array<date>"))
     events = [
         figures,
-        totals_by_group(areas, index, steps).drop(*POINT),
+        totals_by_group(areas, index, steps).where(any_step).drop(*POINT),
         areas.select(AREA_ID, flips.alias("day"), F.lit(1).alias("flips")),
     ]
     so_far = f"OVER (PARTITION BY {AREA_ID} ORDER BY day)"
     sums = (WALKABLE, REACHABLE, "flips")
+    # An area has few events on one day, so one shuffle serves both their sum and the windows.
     return (
         union_all(events, allow_missing=True)
+        .repartition(AREA_ID)
         .groupBy(AREA_ID, "day")
         .agg(F.max("state").alias("state"), *(F.sum(name).alias(name) for name in sums))
         .selectExpr(
