@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from walkshed.sources.scratch import materialize
 EDGES_PER_TASK = 500_000
 # A graph of up to so many edges is merged by a single task, which spares all further passes.
 SMALL_GRAPH = 100_000
+# Names stay in Arrow. As Python strings they are several times larger, so few are made at once.
+_NAMES_AT_ONCE = 10_000
 
 ship_with_tasks(__name__)
 
@@ -43,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Ranges of (a, b) keep a node's edges together, yet split those of a hub.
         dealt = both_ways.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.repartition(1)
         merge = partial(_merge_locally, seed=len(passes))
-        merged = dealt.mapInPandas(merge, "node string, label string")
+        merged = dealt.mapInArrow(merge, "node string, label string")
         # A node has at most one label per task, so this window is small.
         labels = materialize(
             merged.selectExpr("*", "min(label) OVER (PARTITION BY node) AS parent")
@@ -62,20 +65,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _merge_locally(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
+def _merge_locally(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Label each node of one task's edges with the node of least hash that it is linked to."""
-    ends = [batch[["a", "b"]].to_numpy().ravel() for batch in batches]
-    if not ends:
+    nodes, pairs = _numbered(batches)
+    if not len(nodes):
         return
-    codes, nodes = pd.factorize(np.concatenate(ends))
-    by_hash = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False))
-    nodes, pairs = nodes[by_hash], np.argsort(by_hash)[codes].reshape(-1, 2)
+    portions = [slice(at, at + _NAMES_AT_ONCE) for at in range(0, len(nodes), _NAMES_AT_ONCE)]
+    names = (nodes[some].to_numpy(zero_copy_only=False) for some in portions)
+    hashes = [pd.util.hash_array(some, hash_key=f"{seed:016d}", categorize=False) for some in names]
+    by_hash = np.argsort(np.concatenate(hashes))
+    pairs = np.argsort(by_hash).astype(np.int32)[pairs]
 
-    root = np.arange(len(nodes))
+    root = np.arange(len(nodes), dtype=np.int32)
     while len(pairs):
         np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
         while not np.array_equal(root, root[root]):
             root = root[root]
         pairs = root[pairs]
         pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-    yield pd.DataFrame({"node": nodes, "label": nodes[root]})
+    for some in portions:
+        labelled = [nodes.take(by_hash[some]), nodes.take(by_hash[root[some]])]
+        yield pa.record_batch(labelled, ["node", "label"])
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct nodes, and each edge as their two numbers. A batch keeps each name just once."""
+    coded = [pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode() for batch in batches]
+    if not coded:
+        return pa.array([], pa.string()), np.zeros((0, 2), np.int32)
+    coded = pa.chunked_array(coded).unify_dictionaries().chunks
+    pairs = [ends.indices.to_numpy().reshape(2, -1).T for ends in coded]
+    return coded[0].dictionary, np.concatenate(pairs)

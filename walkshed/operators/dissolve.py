@@ -115,7 +115,7 @@ def _loops(outline: DataFrame, by: Sequence[str]) -> DataFrame:
 
     @F.arrow_udf("array<array<array<double>>>")
     def in_order(walks: pa.Array) -> pa.Array:
-        return pa.array([_simple_rings(*walk.values.flatten()) for walk in walks])
+        return _rings_of(walks)
 
     return (
         steps.groupBy(*by, "walk")
@@ -127,8 +127,19 @@ def _loops(outline: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _rings_of(walks: pa.Array) -> pa.Array:
+    """The rings of each walk. As Python lists, their positions would take eight times the room."""
+    found = [_simple_rings(*walk.values.flatten()) for walk in walks]
+    loops = [loop for walk in found for loop in walk]
+    values = np.concatenate([np.zeros(0, complex), *loops]).view(float)
+    nested = pa.ListArray.from_arrays(np.arange(0, len(values) + 1, 2, np.int32), values)
+    for lists in loops, found:
+        nested = pa.ListArray.from_arrays(np.cumsum([0, *map(len, lists)]), nested)
+    return nested
+
+
 def _simple_rings(xs: pa.Array, ys: pa.Array, names: pa.Array, following: pa.Array) -> list:
-    """One closed walk in order, split into rings wherever it passes a position twice."""
+    """One closed walk in order, as ``x + iy``, split wherever it passes a position twice."""
     codes = pa.concat_arrays([names, following]).dictionary_encode().indices.to_numpy()
     order, jump = np.zeros(1, int), codes[len(names) :]
     while len(order) < len(names):
@@ -143,7 +154,7 @@ def _simple_rings(xs: pa.Array, ys: pa.Array, names: pa.Array, following: pa.Arr
             on_path[start:at] = False
         last_seen[kinds[at]] = at
     turned = (np.roll(loop, -loop.argmin()) for loop in [*loops, points[on_path]])
-    return [np.append(loop, loop[0]).view(float).reshape(-1, 2).tolist() for loop in turned]
+    return [np.append(loop, loop[0]) for loop in turned]
 
 
 def _outer_rings_of_holes(loops: DataFrame, by: Sequence[str]) -> DataFrame:
