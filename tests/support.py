@@ -55,6 +55,12 @@ def recorded_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def scans_of(column: str, plans: Iterable[str]) -> int:
+    """How many file scans in the plans read a column."""
+    scans = re.findall(r"FileScan parquet \S*?\[(.*?)\] Batched", "\n".join(plans))
+    return sum(column in re.findall(r"(\w+)#", columns) for columns in scans)
+
+
 @contextmanager
 def shuffled_columns() -> Iterator[set[str]]:
     """The names of all columns that pass through an exchange on their way to such a table."""

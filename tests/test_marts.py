@@ -10,6 +10,7 @@ from tests.builders import (
     area,
     area_tables,
     change,
+    feed_line,
     market,
     north_of,
     place,
@@ -23,6 +24,7 @@ from tests.support import (
     recorded_plans,
     rows_in_file_order,
     run_sql,
+    scans_of,
     stop_at,
 )
 from walkshed.config import Box, Region, Rules
@@ -217,6 +219,68 @@ def test_a_refresh_keeps_the_mart_s_rules_and_is_free_when_nothing_is_new(
     assert writes == []
 
 
+def test_a_refresh_that_builds_the_mart_reads_the_places_once(spark, two_cities, land, out):
+    land(place_feed=[change(1, 1, "here")])
+    with recorded_plans() as plans:
+        refreshed = mart_incremental_refresh(spark, two_cities, out)
+
+    assert scans_of("basic_category", plans) == 1
+    assert_same_rows(refreshed, run_sql(statement("mart_incremental_refresh"), two_cities))
+
+
+def test_a_refresh_needs_only_the_boundaries_of_entering_areas(spark, land, tmp_path, out):
+    stays, enters = area("stays"), area("enters", (10, 10), residents=0)
+    source = land(
+        **area_tables(stays, enters),
+        places=[place("old")],
+        place_feed=[change(1, 1, place("new"))],
+        demographic_updates=[revision(1, "enters", "2024-05-01")],
+    )
+    national_mart(spark, source, out)
+    only_new = write_sources(tmp_path / "new", area_boundaries=[enters])
+    sources = {"*": source, "area_boundaries": f"{only_new}/area_boundaries.parquet"}
+    refreshed = mart_incremental_refresh(spark, sources, out)
+
+    assert_same_rows(refreshed, run_sql(statement("mart_incremental_refresh"), source))
+    stored = keyed(Table(spark, out, "national_mart").read(), AREA_ID)
+    for given in stays, enters:
+        row = stored[given[AREA_ID]]
+        assert row["geometry_json"] == given["geometry"]
+        assert row["geography"]["coordinates"] == [json.loads(given["geometry"])["coordinates"]]
+
+
+def test_refreshes_keep_null_values_and_count_repeated_rows_once(spark, land, out, as_if_large):
+    # The boundary of "broken" is corrupted on purpose.
+    areas = [
+        area("served", state=None, county=None),
+        area("remote", (10, 10), income=None),
+        area("broken", '{"type":'),
+        area("shapeless", None, residents=None),
+        area("leaves"),
+    ]
+    source = land(**area_tables(*areas * 2), places=[place("a", name=None), place("b", None)] * 2)
+    first = [
+        revision(1, None, "2024-05-01"),
+        revision(2, "no such area", "2024-05-01"),
+        revision(3, "shapeless", "2024-05-01", income=None),
+        revision(4, "broken", "2024-05-01", cohort=None),
+        revision(5, "leaves", "2024-05-01", residents=None),
+    ]
+    second = [
+        revision(6, "leaves", "2024-06-01"),
+        revision(7, "shapeless", "2024-06-01", residents=0),
+        revision(8, "broken", "2024-04-01", residents=0),
+    ]
+    for updates, lines in [
+        (first, [change(1, 1, place("c", (11, 11), name=None)), feed_line(2, None)]),
+        (second, [change(3, 2, "a")]),
+    ]:
+        land(demographic_updates=updates * 2, place_feed=lines * 2)
+        refreshed = mart_incremental_refresh(spark, source, out)
+
+        assert_same_rows(refreshed, run_sql(statement("mart_incremental_refresh"), source))
+
+
 def test_the_refreshed_mart_is_empty_exactly_while_there_is_no_gym(spark, land, out):
     land(**area_tables(area("060750000001")), places=[place("only")])
     for line, areas in [(change(1, 1, "only"), 0), (change(2, 2, place("next")), 1)]:

@@ -17,7 +17,7 @@ from walkshed.sources.csv_export import CsvExport
 from walkshed.sources.files import Folder
 from walkshed.sources.reader import Sources
 from walkshed.sources.scratch import materialize, scratch_scope, shared_folder
-from walkshed.sources.table import Table
+from walkshed.sources.table import MAX_PATCHES, Table
 
 
 @pytest.fixture
@@ -44,6 +44,17 @@ def test_earlier_versions_stay_readable_and_can_be_restored(table, things):
     assert content(table.restore(1)) == [(1, "old")] and table.version == 3
 
 
+def test_upserted_rows_come_back_alone_even_when_patches_are_merged(table, things):
+    table.replace(things((0, "first")))
+    for key in range(MAX_PATCHES):
+        written = table.upserted(things((key, "new")), ["key"])
+        assert written.inputFiles() and written.collect() == [(key, "new")]
+
+    assert len(table.manifest().patches) < MAX_PATCHES
+    assert table.upserted(things(), ["key"]).isEmpty()
+    assert content(table) == [(key, "new") for key in range(MAX_PATCHES)]
+
+
 def test_unused_folders_spare_the_last_two_versions(table, things):
     table.replace(things()).replace(things())
     assert table.unused_folders() == []

@@ -55,6 +55,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "select": dict(nargs="+", metavar="PATTERN", help="checks to run, like gyms.* or *.unique"),
     "market_ids": dict(nargs="+", type=int, metavar="ID", help="markets to build"),
     "mart_table": dict(metavar="PATH", help="a stored mart to read instead of building one"),
+    "keep_gyms": dict(action="store_true", help="store the gyms too, for the first refresh"),
     "metric": dict(help="mart column that colours the map"),
     "show_gyms": dict(action=argparse.BooleanOptionalAction, help="write the gym markers"),
     "hide_oversized": dict(action="store_true", help="leave out the ids in excluded_areas"),

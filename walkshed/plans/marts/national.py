mart_incremental_refresh: reuse stored gyms and boundaries

Symptom: A refresh redid what the build had just done: it read all places again, parsed the boundary of every touched area again and carried those boundaries through four shuffles.
Evidence: On 0.09 GB, places was scanned twice (751,751 rows each time), 93,643 boundaries were parsed a second time, and the four steps that moved them wrote 349 of 532 MB of shuffle.
Fix: The build can keep its gyms for the refresh (keep_gyms), touched areas are scored from their stored centroids and meet their boundaries in one last join, only entering areas are parsed, and accepted changes are read back from their patch instead of being copied first.
Effect: at 1 GB of input CPU 1434 -> 1055 s, shuffle 5.67 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 2.94 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 348 -> 348 MB; at 6 GB of input CPU 4280 -> 3099 s, shuffle 41.19 -> 27.89 GB, spill 2.31 -> 1.93 GB, read 29.82 -> 17.33 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 1107 -> 1174 MB; with hot keys, at 1 GB of input CPU 1197 -> 930 s, shuffle 5.65 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.90 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 348 -> 348 MB.

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walkshed.config import AREA_ID, RULES, Rules
+from walkshed.config import AREA_ID, PLACE_ID, RULES, Rules
 from walkshed.functions import geojson
+from walkshed.functions.sphere import POINT
 from walkshed.operators.frames import result
+from walkshed.plans.loads.places import BEFORE_ALL_CHANGES
 from walkshed.plans.models.mart import (
     MART_COLUMNS,
     NEAREST_GYM,
@@ -20,24 +22,42 @@ from walkshed.sources.scratch import output_folder
 from walkshed.sources.table import Table
 
 NATIONAL_MART = "national_mart"
+MART_GYMS = "mart_gyms"
+GYM_VALUES = tuple(name for name in (*NEAREST_GYM, *POINT) if name != PLACE_ID)
+SHAPE_COLUMNS = ("geometry_json", "geography")
 CLUSTER_KEY = ("state", "county", "opportunity_tier")
 
 
 def national_mart(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, rules: Rules = RULES
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = RULES,
+    keep_gyms: bool = False,
 ) -> DataFrame:
     """Rate gym access and score the opportunity in every populated area.
 
     Replaces the table ``national_mart``, and notes the rules there for later refreshes. Gyms count
-    across county lines and longitude 180.
+    across county lines and longitude 180. With ``keep_gyms`` they are stored as ``mart_gyms``, so
+    that the first refresh need not read the places again.
     """
-    table = Table(spark, output_folder(spark, output_dir), NATIONAL_MART)
+    output_dir = output_folder(spark, output_dir)
+    table = Table(spark, output_dir, NATIONAL_MART)
     models = Models(spark, source_dir, rules=rules)
-    with mart_beside_boundaries(models, "geometry_json", "geography") as (mart, parsed):
-        table.replace(parsed.with_boundaries(mart), rules=rules.to_json())
+    notes, gyms = {"rules": rules.to_json()}, None
+    if keep_gyms:
+        kept = Table(spark, output_dir, MART_GYMS).replace(gym_snapshot(models))
+        notes["gyms_version"], gyms = kept.version, kept.read()
+    with mart_beside_boundaries(models, *SHAPE_COLUMNS, gyms=gyms) as (mart, parsed):
+        table.replace(parsed.with_boundaries(mart), **notes)
     return result(table.read(), *MART_COLUMNS)
 
 
+def gym_snapshot(models: Models) -> DataFrame:
+    """The rows that ``mart_gyms`` starts with, before any change from the place feed."""
+    return models.gyms.selectExpr(PLACE_ID, *BEFORE_ALL_CHANGES, *GYM_VALUES)
+
+
 def clustered(mart: DataFrame) -> DataFrame:
     """Arrange a mart for a ``state_folder`` per state, with files sorted by county and tier.
 

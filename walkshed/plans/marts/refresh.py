@@ -9,22 +9,25 @@ from walkshed.config import AREA_ID, PLACE_ID, Rules
 from walkshed.functions.scoring import REACHABLE
 from walkshed.functions.sphere import HAS_POINT, POINT
 from walkshed.operators.concurrency import side_by_side
-from walkshed.operators.frames import result, spread, union_all
+from walkshed.operators.frames import latest_per_key, result, spread, union_all
 from walkshed.operators.merge import newer_rows, unread_rows
 from walkshed.operators.nearest import with_nearest
 from walkshed.operators.point_index import PointIndex
 from walkshed.operators.radius import origins_near_targets
 from walkshed.plans.loads.demographics import REVISION_ORDER, revisions, with_revisions
-from walkshed.plans.loads.places import (
-    BEFORE_ALL_CHANGES,
-    CHANGE_ORDER,
-    leaves_a_gym,
-    valid_changes,
+from walkshed.plans.loads.places import CHANGE_ORDER, leaves_a_gym, valid_changes
+from walkshed.plans.marts.national import (
+    GYM_VALUES,
+    MART_GYMS,
+    NATIONAL_MART,
+    SHAPE_COLUMNS,
+    gym_snapshot,
+    national_mart,
 )
-from walkshed.plans.marts.national import NATIONAL_MART, national_mart
-from walkshed.plans.models.mart import MART_COLUMNS, METERS, NEAREST_GYM, build_mart, index_gyms
+from walkshed.plans.models.mart import MART_COLUMNS, METERS, build_mart, index_gyms
 from walkshed.plans.models.staging import (
     CODE_COLUMNS,
+    FIGURE_COLUMNS,
     Models,
     score_demand,
     stage_boundaries,
@@ -34,7 +37,7 @@ from walkshed.sources.scratch import materialize, output_folder
 from walkshed.sources.table import Table
 
 _FEED_IDS = {"demographic_updates": "update_id", "place_feed": "line_id"}
-_GYM_VALUES = [name for name in (*NEAREST_GYM, *POINT) if name != PLACE_ID]
+_LOCATION = (AREA_ID, "state", "county", *POINT)
 
 
 def mart_incremental_refresh(
@@ -50,10 +53,10 @@ def mart_incremental_refresh(
     """
     output_dir = output_folder(spark, output_dir)
     mart, figures, gyms = (
-        Table(spark, output_dir, name) for name in (NATIONAL_MART, "mart_revisions", "mart_gyms")
+        Table(spark, output_dir, name) for name in (NATIONAL_MART, "mart_revisions", MART_GYMS)
     )
     if not mart.exists():
-        national_mart(spark, source_dir, output_dir)
+        national_mart(spark, source_dir, output_dir, keep_gyms=True)
     notes = mart.manifest().notes
     models = Models(spark, source_dir, rules=Rules.from_json(notes.get("rules", "{}")))
     unread, positions = {}, {}
@@ -75,15 +78,14 @@ def mart_incremental_refresh(
         else:
             # A mart without gyms has no rows, so the first gym and the last change every area.
             everyone = with_revisions(models.demographics, figures.read())
-            mart.replace(_mart_rows(models, everyone, index), **notes)
+            boundaries = _boundaries_of(models, everyone)
+            mart.replace(_mart_rows(models, boundaries, everyone, index), **notes)
     return result(mart.read(), *MART_COLUMNS)
 
 
-def _at_version(table: Table, version: int | None, initial: DataFrame) -> DataFrame:
+def _at_version(table: Table, version: int) -> DataFrame:
     """The table as the mart knows it. What a stopped refresh added since is taken back."""
-    if version is None:
-        table.replace(initial)
-    elif version != table.version:
+    if version != table.version:
         table.restore(version)
     return table.read()
 
@@ -91,10 +93,10 @@ def _at_version(table: Table, version: int | None, initial: DataFrame) -> DataFr
 def _take_revisions(figures: Table, notes: dict, models: Models, updates: DataFrame) -> DataFrame:
     """Store and return the revisions that are later than what is known of their area."""
     offered = revisions(updates, rules=models.rules)
-    known = _at_version(figures, notes.get("revisions_version"), offered.where("false"))
-    revised = materialize(newer_rows(known, offered, [AREA_ID], REVISION_ORDER))
-    figures.upsert(revised, [AREA_ID])
-    return revised
+    if "revisions_version" not in notes:
+        return figures.replace(latest_per_key(offered, [AREA_ID], REVISION_ORDER)).read()
+    known = _at_version(figures, notes["revisions_version"])
+    return figures.upserted(newer_rows(known, offered, [AREA_ID], REVISION_ORDER), [AREA_ID])
 
 
 def _take_changes(
@@ -104,51 +106,71 @@ def _take_changes(
 
     A place that is no gym keeps a row without a point, so that an older change cannot make it one.
     """
-    snapshot = models.gyms.selectExpr(PLACE_ID, *BEFORE_ALL_CHANGES, *_GYM_VALUES)
-    known = _at_version(gyms, notes.get("gyms_version"), snapshot)
-    values = (F.when(leaves_a_gym(models.rules), F.col(name)).alias(name) for name in _GYM_VALUES)
+    version = notes.get("gyms_version") or gyms.replace(gym_snapshot(models)).version
+    known = _at_version(gyms, version)
+    values = (F.when(leaves_a_gym(models.rules), F.col(name)).alias(name) for name in GYM_VALUES)
     changes = with_gym_labels(valid_changes(spread(lines, "line_id")), models.rules)
     changes = changes.select(PLACE_ID, *CHANGE_ORDER, *values)
-    winners = materialize(newer_rows(known, changes, [PLACE_ID], CHANGE_ORDER))
-    gyms.upsert(winners, [PLACE_ID])
+    winners = gyms.upserted(newer_rows(known, changes, [PLACE_ID], CHANGE_ORDER), [PLACE_ID])
     old_and_new = known.join(winners, PLACE_ID, "left_semi").unionByName(winners)
-    moves = old_and_new.groupBy(PLACE_ID, *_GYM_VALUES).count().where("count = 1")
+    moves = old_and_new.groupBy(PLACE_ID, *GYM_VALUES).count().where("count = 1")
     return moves, not known.where(HAS_POINT).isEmpty()
 
 
 def _patch(
     mart: Table, models: Models, gyms: PointIndex, revised: DataFrame, moves: DataFrame, notes: dict
 ) -> None:
+    """Score the touched areas again from their stored centroids, and upsert those that differ.
+
+    Boundaries don't change, so only those of entering areas are parsed. They are nearly all of a
+    row's bytes, and join it last.
+    """
     stored = mart.read()
-    touched = materialize(_affected_by(moves, stored, models.rules).union(revised.select(AREA_ID)))
-    before = materialize(stored.join(touched, AREA_ID, "left_semi"))
-    after = materialize(_mart_rows(models, materialize(with_revisions(before, revised)), gyms))
-    values = F.struct(*(name for name in before.columns if name != AREA_ID))
+    areas = stored.select(*_LOCATION, *FIGURE_COLUMNS, REACHABLE, METERS)
+    touched = [_affected_by(moves, areas, models.rules), areas.join(revised, AREA_ID, "left_semi")]
+    before = materialize(union_all(touched).drop(REACHABLE, METERS).distinct())
+    entering, leaving = _turnover(before, revised)
+    newcomers = materialize(_boundaries_of(models, entering))
+    centroids = before.select(*_LOCATION).union(newcomers.select(*_LOCATION))
+    after = materialize(_mart_rows(models, centroids, with_revisions(before, revised), gyms))
+
+    values = F.struct(*(name for name in after.columns if name != AREA_ID))
+    old = stored.unionByName(newcomers, allowMissingColumns=True)
     changed = (
-        after.join(before.select(AREA_ID, values.alias("before")), AREA_ID, "left")
+        after.join(old.select(AREA_ID, *SHAPE_COLUMNS, values.alias("before")), AREA_ID)
         .where(~values.eqNullSafe(F.col("before")))
         .drop("before")
     )
-    mart.upsert(changed, [AREA_ID], clear=before.join(after, AREA_ID, "left_anti"), **notes)
+    mart.upsert(changed, [AREA_ID], clear=leaving, **notes)
 
 
-def _affected_by(moves: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame:
+def _affected_by(moves: DataFrame, areas: DataFrame, rules: Rules) -> DataFrame:
     """The areas with a move within reach, or no farther away than their nearest gym."""
     index = PointIndex.of_spots(moves, rules.reach_m, details=[PLACE_ID])
-    areas = stored.select(AREA_ID, *POINT, REACHABLE, METERS)
     if not index.cube_count:
-        return areas.select(AREA_ID).where("false")
-    remote = with_nearest(areas.where(f"{REACHABLE} = 0"), index)
+        return areas.where("false")
+    remote = with_nearest(materialize(areas.where(f"{REACHABLE} = 0")), index)
     affected = [
-        origins_near_targets(areas, index), remote.where(f"distance_meters <= {METERS} + 1")
+        origins_near_targets(areas.where(f"{REACHABLE} > 0"), index),
+        remote.where(f"distance_meters <= {METERS} + 1"),
     ]
-    return union_all(rows.select(AREA_ID) for rows in affected)
+    return union_all(rows.select(*areas.columns) for rows in affected)
 
 
-def _mart_rows(models: Models, figures: DataFrame, gyms: PointIndex) -> DataFrame:
-    """The mart of the areas that have these figures. No other boundary is parsed."""
-    raw = models.sources.read("area_boundaries").join(figures, AREA_ID, "left_semi")
-    boundaries = stage_boundaries(raw.dropDuplicates([AREA_ID]), models.rules).drop(*CODE_COLUMNS)
-    return build_mart(
-        materialize(score_demand(boundaries, figures, models.rules)), gyms, models.rules
-    )
+def _turnover(before: DataFrame, revised: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ids that their revision makes populated, and the mart's areas that it leaves empty."""
+    now = revised.selectExpr(AREA_ID, "(total_population > 0) IS TRUE AS is_in")
+    both = now.join(before.selectExpr(AREA_ID, "true AS was_in"), AREA_ID, "left")
+    turned = materialize(both.where("is_in != (was_in IS TRUE)"))
+    return turned.where("is_in"), turned.where("was_in")
+
+
+def _boundaries_of(models: Models, areas: DataFrame) -> DataFrame:
+    """The staged boundaries of these areas. No other boundary is parsed."""
+    raw = models.sources.read("area_boundaries").join(areas, AREA_ID, "left_semi")
+    return stage_boundaries(raw.dropDuplicates([AREA_ID]), models.rules).drop(*CODE_COLUMNS)
+
+
+def _mart_rows(models: Models, areas: DataFrame, figures: DataFrame, gyms: PointIndex) -> DataFrame:
+    """The mart of the located areas that have these figures."""
+    return build_mart(materialize(score_demand(areas, figures, models.rules)), gyms, models.rules)

@@ -101,19 +101,24 @@ def mart_of(models: Models, nearest: bool = True) -> DataFrame:
 
 @contextmanager
 def mart_beside_boundaries(
-    models: Models, *columns: str | Column
+    models: Models, *columns: str | Column, gyms: DataFrame | None = None
 ) -> Iterator[tuple[DataFrame, Models]]:
-    """The mart, and the ``parsed_once`` models that can add these boundary columns to its rows."""
+    """The mart, and the ``parsed_once`` models that can add these boundary columns to its rows.
+
+    ``gyms`` are the models' gyms, if the caller has stored them.
+    """
     with ExitStack() as blocks:
 
         def parse_and_score() -> tuple[DataFrame, Models]:
             parsed = blocks.enter_context(models.parsed_once(*columns))
             return materialize(parsed.areas), parsed
 
-        (areas, parsed), gyms = side_by_side(
-            models.spark, parse_and_score, lambda: index_gyms(models.gyms, models.rules)
+        (areas, parsed), index = side_by_side(
+            models.spark,
+            parse_and_score,
+            lambda: index_gyms(models.gyms if gyms is None else gyms, models.rules),
         )
-        yield build_mart(areas, gyms, models.rules), parsed
+        yield build_mart(areas, index, models.rules), parsed
 
 
 def mart_with_boundaries(models: Models) -> DataFrame:

@@ -147,6 +147,14 @@ class Table:
             self.publish(replace(manifest, patches=patches, key=list(key), notes=notes))
         return self._merge_patches() if len(patches) >= MAX_PATCHES else self
 
+    def upserted(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Upsert rows into an existing table, and return them as read from their patch."""
+        version, before = self.version, self.manifest()
+        self.upsert(rows, key)
+        # Patches may have been merged since, but not in the version that follows directly.
+        after = self.manifest(min(version + 1, self.version))
+        return self.scan(after.patches[len(before.patches) :], rows.schema)
+
     def compact(self) -> Table:
         """Rewrite the current rows as one folder of well-sized files, if they are in several."""
         manifest = self.manifest()
