@@ -13,8 +13,9 @@ import duckdb
 import pytest
 
 from tests.builders import area, area_tables, change, place, revision
-from tests.support import Stopped, frame
+from tests.support import Stopped, assert_same_rows, frame, recorded_plans, run_sql, scans_of
 from walkshed.cli import main
+from walkshed.plain_sql import statement
 from walkshed.plans.marts.releases import mart_release_restore, mart_releases
 from walkshed.sources.csv_export import CsvExport
 from walkshed.sources.files import Folder
@@ -217,6 +218,32 @@ def test_the_rehearsal_restores_without_its_sources(spark, land, out):
     assert "geometry_json" in spark.read.parquet(f"{out}/released_mart").columns
 
 
+@pytest.mark.parametrize("named_by", ["link", "catalog", "rename"])
+def test_the_rehearsal_reads_places_once_and_copies_only_editions_that_move(
+    spark, land, out, request, named_by
+):
+    database = request.getfixturevalue("database") if named_by == "catalog" else None
+    if named_by != "link":
+        request.getfixturevalue("without_links")
+    source = land(
+        **area_tables(*[area("leaves"), area("comes", residents=0), area("shapeless", None)] * 2),
+        places=[place("a", name=None)] * 2,
+        place_feed=[change(1, 1, place("b"))] * 2,
+        demographic_updates=[
+            revision(1, "leaves", "2024-01-01", residents=None),
+            revision(2, "comes", "2024-01-01"),
+            revision(3, None, "2024-01-01"),
+        ],
+    )
+    with recorded_plans() as plans:
+        rows = mart_release_restore(spark, source, out, database)
+    mart_releases(spark, out, database).publish(lambda: spark.range(1), MONDAY + 2 * DAY)
+
+    assert_same_rows(rows, run_sql(statement("mart_release_restore"), source))
+    assert scans_of("basic_category", plans) == 1
+    assert sum("release_no" in plan for plan in plans) == (3 if named_by == "rename" else 0)
+
+
 def test_the_command_line_releases_restores_and_refuses(spark, out):
     def run(*command, at):
         return main([*command, "--output", out, "--at", at], spark)

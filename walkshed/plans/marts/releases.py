@@ -63,27 +63,33 @@ def mart_release_restore(
     second = first_release + timedelta(days=1)
     third = second + timedelta(minutes=30)
 
-    def built_by(job) -> DataFrame:
-        job(spark, source_dir, output_dir)
+    def built_by(job, **options) -> DataFrame:
+        job(spark, source_dir, output_dir, **options)
         return result(Table(spark, output_dir, NATIONAL_MART).read())
 
     steps = (
-        partial(releases.publish, partial(built_by, national_mart), first_release),
+        partial(releases.publish, partial(built_by, national_mart, keep_gyms=True), first_release),
         partial(releases.publish, partial(built_by, mart_incremental_refresh), second),
         partial(releases.restore, third - timedelta(hours=1), third),
     )
-    found = []
+    published, found = releases.published, []
     for number, step in enumerate(steps, 1):
         release_no = F.lit(number).cast("long").alias("release_no")
-        found.append(materialize(_as_found(releases, step()).select(release_no, *_COMPARED)))
+        rows = _as_found(releases, step()).select(release_no, *_COMPARED)
+        # An edition never changes. Its rows need a copy only where the next release moves them.
+        editions_move = published.folder().path == published.path
+        found.append(materialize(rows) if editions_move else rows)
     return union_all(found)
 
 
 def _as_found(releases: Releases, release: Release) -> DataFrame:
-    """The standing release as a client reads it, by name; an earlier one as it is kept."""
+    """The standing release as a client finds it by name; an earlier one as it is kept.
+
+    The name is resolved at once, so that turning it to another edition does not alter the rows.
+    """
     published = releases.published
     if release.replaced_at:
         return releases.read(release)
     if published.catalog_name:
         return published.spark.table(str(published.catalog_name))
-    return published.spark.read.parquet(published.path)
+    return published.spark.read.parquet(published.folder(published.current()).path)
