@@ -8,9 +8,10 @@ import duckdb
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.builders import area, area_tables, place
-from tests.support import assert_same_rows, frame, keyed, run_sql
+from tests.support import assert_same_rows, frame, keyed, recorded_plans, run_sql, scans_of
 from walkshed.functions.points import encoding, parse_point
 from walkshed.plain_sql import statement
 from walkshed.plans.loads.warehouse import NESTED_COLUMNS, load_warehouse_export
@@ -18,6 +19,7 @@ from walkshed.plans.models.catalog import model_catalog_publish
 from walkshed.plans.models.views import demand_metrics, gym_directory
 from walkshed.sources.csv_export import CsvExport
 from walkshed.sources.reader import Sources
+from walkshed.sources.schemas import SCHEMAS
 from walkshed.sources.table import Table
 
 GEOJSON = "struct('Point' AS type, array(geometry.lon, geometry.lat) AS coordinates)"
@@ -114,6 +116,36 @@ def test_loader_and_report_agree_in_any_session(spark, land, out, configure, rep
     assert sorted(report) == sorted([*expected, ("others", "geometry"), ("others", "phones")])
 
 
+@pytest.mark.parametrize("names", ['{"primary":"A"}', '{"primary":'])
+def test_only_columns_with_unreadable_values_are_parsed_again(spark, land, out, names):
+    # These rows are made up for the test, and the second name is corrupted on purpose.
+    rows = [("a", "POINT(1 2)", names, "x"), (None, None, names, "y"), ("b", " null", None, None)]
+    frame(spark, rows * 2, "ID string, GEOMETRY string, NAMES string, X string").write.parquet(out)
+
+    with recorded_plans() as plans:
+        loaded = load_warehouse_export(spark, {"*": land(), "places": out}, f"{out}-loaded")
+
+    faults = [] if names.endswith("}") else [("a", "names", names), (None, "names", names)]
+    assert scans_of("GEOMETRY", plans) == 1
+    assert scans_of("NAMES", plans) == (2 if faults else 1)
+    report = Table(spark, f"{out}-loaded", "unreadable_values").read()
+    assert report.columns == ["place_id", "column_name", "text"]
+    assert sorted(map(tuple, report.collect()), key=repr) == faults
+    assert set(keyed(loaded, "place_id")) == {"a", "b", None}
+    stored = spark.read.parquet(f"{out}-loaded/sources/places.parquet")
+    assert stored.count() == 6
+    declared = StructType.fromDDL(SCHEMAS["places"]).names
+    assert set(stored.columns) == {*declared, "x", "point_encoding"}
+
+
+@pytest.mark.parametrize("columns", ["ID string, NAMES string", "ID string"])
+def test_an_empty_export_loads_with_an_empty_report(spark, land, out, columns):
+    frame(spark, [], columns).write.parquet(out)
+
+    assert load_warehouse_export(spark, {"*": land(), "places": out}, f"{out}-loaded").isEmpty()
+    assert Table(spark, f"{out}-loaded", "unreadable_values").read().isEmpty()
+
+
 def test_published_models_are_plain_parquet_that_a_later_run_replaces(
     spark, land, awkward_dir, out
 ):

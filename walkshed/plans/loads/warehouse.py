warehouse_export_load: count unreadable values while loading

Symptom: The report of unreadable values read the exported places a second time and parsed every JSON and point text again, even in columns without a fault.
Evidence: On 0.07 GB, the report's scan read 751,751 rows and took 28 s of JVM CPU, beside 33 s for the load that had parsed the same texts.
Fix: The write of the typed places counts the unreadable values of each column, and the report reads only the columns that have any. The stored tables and the report keep their columns and rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 959 -> 749 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.39 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 4654 -> 3326 s, shuffle 7.67 -> 7.67 GB, spill 0.00 -> 0.00 GB, read 18.99 -> 14.37 GB, longest task 47 -> 55 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 939 -> 843 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.39 GB, longest task 28 -> 35 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -44,8 +44,12 @@ def load_warehouse_export(
         typed = export[table].withColumns(declared_columns(export[table], table))
         return folders[table].stage(typed.schema, typed.write.parquet)
 
-    report = partial(Table(spark, output_dir, "unreadable_values").replace, _unreadable(places))
-    *editions, _ = side_by_side(spark, *(partial(stage, table) for table in export), report)
+    report = Table(spark, output_dir, "unreadable_values")
+    editions = side_by_side(
+        spark,
+        *(partial(stage, table) for table in AREA_TABLES),
+        partial(_stage_places, export["places"], folders["places"], report),
+    )
     for folder, edition in zip(folders.values(), editions):
         folder.switch_to(edition)
     loaded = flatten_places(spark.read.parquet(folders["places"].folder().path), "point_encoding")
@@ -56,12 +60,33 @@ def _is_text(rows: DataFrame, column: str) -> bool:
     return column in rows.columns and isinstance(rows.schema[column].dataType, StringType)
 
 
-def _unreadable(places: DataFrame) -> DataFrame:
-    """The ``place_id``, ``column_name`` and ``text`` of each value that gives nothing."""
+def _stage_places(places: DataFrame, folder: PublishedFolder, report: Table) -> str:
+    """Stage the typed places, replace the report of unreadable values, and return the edition.
+
+    The write counts each column's unreadable values. Only columns that have any are parsed again.
+    """
+    texts = {c: f"_text_of_{c}" for c in (*NESTED_COLUMNS, "geometry") if _is_text(places, c)}
+    typed = places.withColumns({text: F.col(name) for name, text in texts.items()})
+    typed = typed.withColumns(declared_columns(places, "places"))
+    faults = Observation()
+    if texts:
+        counts = (F.count(_lost(F.col(text), F.col(c))).alias(c) for c, text in texts.items())
+        typed = typed.observe(faults, *counts).drop(*texts.values())
+    edition = folder.stage(typed.schema, typed.write.parquet)
+    report.replace(_unreadable(places, [name for name in texts if faults.get.get(name) != 0]))
+    return edition
+
+
+def _lost(text: Column, loaded: Column) -> Column:
+    """The text if it was loaded as null without saying ``null``; otherwise null."""
+    return F.when(loaded.isNull() & ~text.rlike(r"\A\s*null\s*\z"), text)
+
+
+def _unreadable(places: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``place_id``, ``column_name`` and ``text`` of each value there that gives nothing."""
     loaded, faults = declared_columns(places, "places"), []
-    for name in (*NESTED_COLUMNS, "geometry"):
-        if _is_text(places, name):
-            faults += [F.lit(name), F.when(loaded[name].isNull(), F.col(name))]
+    for name in columns:
+        faults += [F.lit(name), _lost(F.col(name), loaded[name])]
     listed = F.explode(F.create_map(*faults).cast("map<string, string>"))
     values = places.select(F.col("id").alias(PLACE_ID), listed.alias("column_name", "text"))
-    return values.where(~F.col("text").rlike(r"\A\s*null\s*\z")).distinct()
+    return values.where("text IS NOT NULL").distinct() if columns else values.limit(0)
